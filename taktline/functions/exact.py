@@ -36,7 +36,7 @@ def hundredths(value: ColumnOrName) -> Column:
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The ratio of two non-negative integers with two decimals; 0 where it is undefined."""
     top, bottom = wide(numerator), wide(denominator)
-    return F.coalesce(F.when(bottom > 0, quotient(top * 200 + bottom, bottom * 2) / 100), F.lit(0.0))
+    return F.zeroifnull(F.when(bottom > 0, quotient(top * 200 + bottom, bottom * 2))) / 100
 
 
 def scatter(count: ColumnOrName, total: ColumnOrName, squares: ColumnOrName) -> Column:
@@ -56,4 +56,4 @@ def rounded_deviation(
     divisor = as_column(count) * per_unit
     lower = F.floor(F.try_divide(F.sqrt(spread) * 100, divisor))
     reaches_midpoint = spread * 200**2 >= squared(wide(lower * 2 + 1) * divisor)
-    return F.coalesce((lower + reaches_midpoint.cast("int")) / 100, F.lit(0.0))
+    return F.zeroifnull(lower + reaches_midpoint.cast("int")) / 100

@@ -97,7 +97,9 @@ def correlate_backlog(
     store_cursors(warehouse.cursors, latest_requests(backlog.windows))
 
 
-def correlate_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def correlate_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Link requests, scans and readings by time, store them as facts and return that table."""
     warehouse = Warehouse(spark, output_dir)
     correlate_backlog(warehouse, PlantEvents.read(spark, data_dir), CATALOG.read(spark, data_dir))
@@ -143,7 +145,8 @@ def recover_cursor(spark: SparkSession, data_dir: str, output_dir: str | None =
     import_cursor_writes(warehouse.cursors, CURSOR_WRITES.read(spark, data_dir))
     facts = _stored_or_fresh_facts(warehouse, data_dir)
     recovered = materialize(reconcile_cursors(warehouse.cursors.read(), facts))
-    store_cursors(warehouse.cursors, recovered.where(~F.col("outcome").isin("unchanged", "no_facts")))
+    moved = ~F.col(CURSOR).eqNullSafe(F.col("saved_cursor"))
+    store_cursors(warehouse.cursors, recovered.where(moved))
     return recovered
 
 

@@ -6,5 +6,6 @@ WITH load_1 AS (
 )
 SELECT * FROM (FROM load_1 UNION ALL SELECT *, 2 FROM ${correlate_events})
 QUALIFY row_number() OVER (
-    PARTITION BY line_id, timestamp_conveyor, code_timestamp, timestamp_equipment ORDER BY first_load
+    PARTITION BY line_id, timestamp_conveyor, code_timestamp, timestamp_equipment
+    ORDER BY first_load
 ) = 1

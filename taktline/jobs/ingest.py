@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from taktline.functions.columns import named
 from taktline.plans.catalog import apply_edits
-from taktline.sinks.table import Partitioning, TableSpec, by_date, by_hash
+from taktline.sinks.table import TableSpec, by_date, by_hash, by_month
 from taktline.sinks.warehouse import Warehouse
 from taktline.sources.files import CATALOG, CATALOG_UPDATES
 from taktline.sources.logs import ALL_LOGS, Log, stack_logs
@@ -23,10 +23,12 @@ QUARANTINE = TableSpec(
     operator_id string, work_order string, status_field double, date_field date,
     time_field string, logged_at timestamp_ntz""",
     key=("source_table", "source_id"),
-    partitioning=Partitioning("logged_month", "date", "trunc(to_date(logged_at), 'month')"),
+    partitioning=by_month("logged_at"),
 )
 
-MERGED_CATALOG = TableSpec(CATALOG.name, CATALOG.columns, ("product_code",), by_hash("product_code"))
+MERGED_CATALOG = TableSpec(
+    CATALOG.name, CATALOG.columns, key=("product_code",), partitioning=by_hash("product_code")
+)
 
 
 def clean_table(log: Log) -> TableSpec:
@@ -42,7 +44,7 @@ def count_copies(log: Log, rows: DataFrame) -> DataFrame:
 
 
 def profile_logs(counted: Iterable[tuple[Log, DataFrame]]) -> DataFrame:
-    """From ``count_copies``: per log and line, how many rows were repeated, rejected or accepted."""
+    """From ``count_copies``: the repeated, rejected and accepted rows per log and line."""
     untimed = F.isnull("event_time")
     return (
         stack_logs(counted)

@@ -34,10 +34,10 @@ def _cycle_count(table: Table) -> Column:
 
 
 def rows_per_date(tables: Sequence[Table]) -> DataFrame:
-    """The stored rows and the cycles behind them per table and date, to check one against another."""
+    """The stored rows and the cycles behind them per table and date, to reconcile the tables."""
     counts = (
         table.scan()
-        .groupBy(F.col(table.spec.partitioning.column).alias("process_date"))
+        .groupBy(F.to_date(table.spec.partitioning.source).alias("process_date"))
         .agg(*named(row_count=F.count("*"), cycles=_cycle_count(table)))
         for table in tables
     )

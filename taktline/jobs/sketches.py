@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taktline.functions.columns import named
 from taktline.operators.periods import PERIOD, join_periods, valid_periods
-from taktline.sinks.table import TableSpec, by_date
+from taktline.sinks.table import TableSpec, by_month
 from taktline.sinks.warehouse import Warehouse
 from taktline.sources.files import REPORT_PERIODS
 from taktline.sources.logs import SCANS
@@ -21,7 +21,7 @@ SCAN_SKETCHES = TableSpec(
     "scan_sketches",
     "event_date date, scan_count bigint, operators binary, products binary, orders binary",
     key=("event_date",),
-    partitioning=by_date("event_date"),
+    partitioning=by_month("event_date"),
 )
 
 
@@ -52,5 +52,5 @@ def approx_period_distincts(
 ) -> DataFrame:
     """Estimate the different workers, products and orders in every requested period."""
     table = Warehouse(spark, output_dir).open(SCAN_SKETCHES)
-    table.replace(sketch_days(SCANS.read_events(spark, data_dir)))
+    table.upsert(sketch_days(SCANS.read_events(spark, data_dir)))
     return estimate_periods(table.read(), REPORT_PERIODS.read(spark, data_dir))

@@ -1,7 +1,7 @@
 """Keep the four statistics tables up to date.
 
 A date is always recomputed as a whole. Its stored rows are updated in place and keep their
-``created_at``, and rows that late events have made obsolete are dropped. Other dates stay as they are.
+``created_at``, and rows that late events have made obsolete are dropped. Other dates are kept.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline import defaults
+from taktline.operators.lookup import Lookup
 from taktline.plans.cycles import build_process_rows, build_stored_cycles, read_cycles
-from taktline.plans.statistics import daily_figures, operator_figures, product_figures
+from taktline.plans.statistics import daily_figures, date_table, operator_figures, product_figures
 from taktline.sinks.warehouse import Warehouse
 from taktline.sources.files import CATALOG
 from taktline.workspace import materialize, materialize_measuring, side_by_side
@@ -29,7 +30,7 @@ def refresh_statistics(
     cycles = materialize(cycles)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.days.replace(daily_figures(cycles, dates), dates),
+        lambda: warehouse.days.upsert(daily_figures(cycles, dates)),
         lambda: _refresh_details(warehouse, cycles, catalog, dates),
     )
 
@@ -60,7 +61,11 @@ def _refresh_calendar(
     ordinals = range(min(active).toordinal(), max(active).toordinal() + 1) if active else ()
     calendar = {dt.date.fromordinal(ordinal) for ordinal in ordinals}
     outdated = changed | (calendar ^ stored.keys())
-    warehouse.days.replace(daily_figures(cycles, outdated & calendar), outdated)
+    rows = daily_figures(cycles, outdated & calendar)
+    if stored.keys() <= calendar:
+        warehouse.days.upsert(rows)
+    else:
+        warehouse.days.replace(rows, scope=Lookup(date_table(warehouse.spark, outdated), ["date"]))
 
 
 def _refresh_details(
@@ -96,8 +101,8 @@ def daily_statistics(
 ) -> DataFrame:
     """Store per day how many cycles ran, how long they took and waited, and how many completed."""
     table = Warehouse(spark, output_dir).days
-    table.replace(daily_figures(read_cycles(spark, data_dir, dates), dates), dates)
-    return table.read(dates)
+    table.upsert(daily_figures(read_cycles(spark, data_dir, dates), dates))
+    return table.read() if dates is None else table.read().where(F.col("date").isin(*dates))
 
 
 def operator_statistics(

@@ -44,14 +44,12 @@ def finish_probabilities(steps: DataFrame) -> DataFrame:
         return F.transform(digits, count_to)
 
     def eliminate(matrix: Column, state: Column) -> Column:
-        onward = F.transform(matrix[state], lambda flow, to: F.when(to == state, 0.0).otherwise(flow))
+        def elsewhere(row: Column) -> Column:
+            return F.transform(row, lambda flow, to: F.when(to == state, 0.0).otherwise(flow))
 
         def bypass(row: Column) -> Column:
-            share = F.zeroifnull(F.try_divide(row[state], _total(onward)))
-            return F.transform(
-                row,
-                lambda flow, to: F.when(to == state, 0.0).otherwise(flow + share * matrix[state][to]),
-            )
+            share = F.zeroifnull(F.try_divide(row[state], _total(elsewhere(matrix[state]))))
+            return elsewhere(F.zip_with(row, matrix[state], lambda own, more: own + share * more))
 
         return F.transform(matrix, bypass)
 

@@ -19,7 +19,7 @@ FACTOR = ["factor", "factor_code"]
 def fit_effects(cycles: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Fit ``total_seconds = mean + operator effect + product effect`` by ridge regression.
 
-    The normal equations need only the count and sum of each operator and product that occur together.
+    The normal equations need only a count and a sum per operator and product that occur together.
     """
     count, seconds = F.col("cycles"), F.col("seconds")
     cells, overall = materialize_measuring(

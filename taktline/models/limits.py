@@ -21,8 +21,8 @@ STEPS_PER_JOB = 6
 
 def _kept_sums() -> list[Column]:
     """The count, sum and sum of squares of the times that have not been set aside."""
-    weight = F.when(F.isnull("removed_in"), F.col("cycles"))
-    return [F.sum(weight * power) for power in (1, F.col("total_seconds"), squared("total_seconds"))]
+    weight, time = F.when(F.isnull("removed_in"), F.col("cycles")), F.col("total_seconds")
+    return [F.sum(weight * power) for power in (1, time, squared(time))]
 
 
 def _trim(histogram: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def daily_pace(cycles: DataFrame) -> DataFrame:
 
 
 def fit_trends(days: DataFrame) -> DataFrame:
-    """From ``daily_pace``: each line's least-squares line of ratio against date, at both its ends."""
+    """From ``daily_pace``: each line's least-squares trend of ratio against date, at both ends."""
     line, cycles, day = Window.partitionBy("line_id"), F.col("cycles"), F.col("day")
     number = F.unix_date("process_date")
     centred = number - F.sum(cycles * number).over(line) / F.sum(cycles).over(line)

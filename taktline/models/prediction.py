@@ -51,9 +51,9 @@ MODELS = TableSpec(
 
 def with_scan_features(cycles: DataFrame) -> DataFrame:
     """The cycles with what was known at their scan, and the outcomes to learn from."""
-    known = ["timestamp_conveyor", "code_timestamp", "process_date", "product_code", "operator_code"]
-    outcomes = ["process_end", "total_seconds"]
-    cycles = materialize(cycles.select("line_id", *known, *outcomes))
+    codes = ["line_id", "product_code", "operator_code"]
+    times = ["timestamp_conveyor", "code_timestamp", "process_date"]
+    cycles = materialize(cycles.select(*codes, *times, "process_end", "total_seconds"))
     delay = seconds_between("timestamp_conveyor", "code_timestamp")
     stray = delay > STRAY_SCAN_SECONDS
     product = F.struct("product_code")
@@ -103,7 +103,8 @@ class Predictor:
         rows = F.lit(found["rows"]).cast("bigint")
         entry = named(model=F.lit(self.name), path=F.lit(path), training_cycles=rows)
         warehouse.open(MODELS).upsert(warehouse.spark.range(1).select(entry))
-        return model
+        # Unlike the fitted model, its saved copy holds no session and can be sent to executors.
+        return PipelineModel.load(path)
 
     def load(self, warehouse: Warehouse) -> PipelineModel | None:
         """The model that was last saved at this location, if any."""

@@ -60,8 +60,8 @@ def build_profiles(cycles: DataFrame) -> DataFrame:
 
 def _distances(centres: Sequence[Sequence[float]]) -> Column:
     """The squared distance from a row's profile to each centre."""
-    profile = F.col("profile")
-    return F.array(*(sum((profile[axis] - centre[axis]) ** 2 for axis in AXES) for centre in centres))
+    own = F.col("profile")
+    return F.array(*(sum((own[axis] - centre[axis]) ** 2 for axis in AXES) for centre in centres))
 
 
 def find_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> tuple[DataFrame, DataFrame]:
@@ -117,7 +117,7 @@ def fit_line_profiles(profiles: DataFrame) -> DataFrame:
     model = named(
         training_cycles=F.count("*"),
         mean=F.array(*(F.avg(profile[axis]) for axis in AXES)),
-        covariance=F.array(*(F.array(*(covariance(row, column) for column in AXES)) for row in AXES)),
+        covariance=F.array(*(F.array(*(covariance(i, j) for j in AXES)) for i in AXES)),
     )
     lines = profiles.groupBy("line_id").agg(*model)
     return lines.where(F.col("training_cycles") >= MIN_TRAINING_CYCLES)

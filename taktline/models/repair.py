@@ -18,7 +18,7 @@ from taktline.functions.status import current_phase, status_word
 from taktline.operators.lookup import Lookup
 from taktline.operators.ranking import medians
 from taktline.operators.timeline import collapse_runs, look_ahead, look_back
-from taktline.plans.correlation import LINE, build_windows, place_in_windows, reading_per_second
+from taktline.plans.correlation import LINE, build_windows, place_in_windows
 from taktline.plans.cycles import (
     SCAN_LABELS,
     WORK_MILESTONES,
@@ -43,15 +43,16 @@ def infer_lost_requests(events: PlantEvents) -> DataFrame:
     the machine starts afresh and advances before the window closes. A stale reading does not
     advance, and a controller whose clock is early advances only in the next window.
     """
-    word, phase, time = status_word("status_field"), F.col("phase"), F.col("event_time")
-    phases = (
-        reading_per_second(events.readings)
-        .where(word.isNotNull())
-        .withColumn("phase", F.zeroifnull(current_phase(word)))
+    word, phase, time = status_word("status_field"), F.col("run_value"), F.col("event_time")
+    runs = collapse_runs(
+        events.readings.where(word.isNotNull()),
+        LINE,
+        time="event_time",
+        value=F.zeroifnull(current_phase(word)),
+        first_by="record_id",
     )
-    runs = collapse_runs(phases, LINE, time="event_time", value="phase")
     scans = events.scans.select("line_id", time, F.lit(True).alias("has_scan"))
-    details = ["phase", "run_end", "next_start", "next_value", "has_scan"]
+    details = ["run_value", "run_end", "next_start", "next_value", "has_scan"]
     marks = (
         runs.withColumnRenamed("run_start", "event_time")
         .unionByName(scans, allowMissingColumns=True)
@@ -125,7 +126,7 @@ def infer_milestones(units: DataFrame, typical: DataFrame) -> DataFrame:
         bounded = F.least(estimate, *WORK_MILESTONES[place + 1 :], "next_conveyor")
         inferred = F.when(F.col("done") & estimate.isNotNull(), bounded)
         units = units.withColumn(milestone, F.coalesce(milestone, inferred))
-    filled = (F.when(F.isnull(f"seen.{name}") & F.isnotnull(name), name) for name in WORK_MILESTONES)
+    filled = (F.when(F.isnull(f"seen.{name}") & F.isnotnull(name), name) for name in estimates)
     return units.withColumn("inferred_milestones", F.concat_ws(" ", *filled))
 
 
@@ -137,14 +138,13 @@ def repair_cycles(events: PlantEvents) -> DataFrame:
     units = materialize(
         build_request_ledger(replace(events, requests=requests)).where(F.col("is_cycle") | saw_work)
     )
-    inferred = lost.toDF("line_id", "timestamp_conveyor").withColumn("request_inferred", F.lit(True))
+    request = ["line_id", "timestamp_conveyor"]
     close = F.coalesce("process_end", "last_equipment")
     return (
         infer_milestones(infer_labels(units), typical_phases(units))
-        .join(inferred, ["line_id", "timestamp_conveyor"], "left")
+        .join(lost.toDF(*request).withColumn("request_inferred", F.lit(True)), request, "left")
         .select(
-            "line_id",
-            "timestamp_conveyor",
+            *request,
             F.isnotnull("request_inferred").alias("request_inferred"),
             "code_timestamp",
             *SCAN_LABELS,

@@ -47,4 +47,4 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the least of those neighbours."""
     least = Lookup(links.groupBy("high").agg(F.min("low").alias("least")), ["high"])
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return least.join(links, spread_by="low").select(moved.alias("high"), F.col("least").alias("low"))
+    return least.join(links, spread_by="low").select(moved, "least").toDF("high", "low")

@@ -25,7 +25,9 @@ def conjugate_gradient(
     the struct ``row``, and its ``weight``. Both stay distributed. Each step is one job, from which
     only four sums come back; it ends when the residual has fallen by the factor ``tolerance``.
     """
-    diagonal, residual, direction, image = map(F.col, ("diagonal", "residual", "direction", "image"))
+    diagonal, residual = F.col("diagonal"), F.col("residual")
+    # The image is the matrix times the search direction.
+    direction, image = F.col("direction"), F.col("image")
     sums = {
         "error": F.sum(residual * residual / diagonal),
         "overlap": F.sum(residual * image / diagonal),

@@ -27,11 +27,15 @@ def join_periods(
     join gives a row of nulls for every month without a match, so aggregate the result.
     """
     first, last = (F.trunc(bound, "month") for bound in PERIOD)
-    months = periods.withColumn(_MONTH, F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+    each_month = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    day_keys = {key: f"_day_{key}" for key in keys}
     covered = [
-        *(F.col(key) == F.col(f"_day_{key}") for key in keys),
+        *(F.col(key) == F.col(day_key) for key, day_key in day_keys.items()),
         F.col(_MONTH) == F.trunc(date, "month"),
         F.col(date).between(F.col("start_date"), F.col("end_date")),
     ]
-    renamed = {key: f"_day_{key}" for key in keys}
-    return months.join(days.withColumnsRenamed(renamed), covered, how).drop(_MONTH, *renamed.values())
+    return (
+        periods.withColumn(_MONTH, each_month)
+        .join(days.withColumnsRenamed(day_keys), covered, how)
+        .drop(_MONTH, *day_keys.values())
+    )

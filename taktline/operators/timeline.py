@@ -2,8 +2,9 @@
 
 A window over all rows of one key would give the busiest key to a single task. These operators cut
 each key's timeline into calendar days instead, and copy into every day the little that it needs to
-know about the others. Their inputs are first reduced to a row or two per key and second, so a day
-is bounded by its 86,400 seconds no matter how many raw rows the key has.
+know about the others. A day is bounded by its 86,400 seconds however many raw rows its key has:
+inputs either come reduced to a row or two per second, or name a ``first_by`` column and are thinned
+here.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import floor_time, plus_seconds, seconds_between
+from taktline.functions.clock import DAY, floor_time, plus_seconds, seconds_between
 from taktline.functions.columns import named
 from taktline.functions.exact import quotient
+from taktline.operators.lookup import Lookup
 
 Keep = Literal["matches", "events", "intervals"]
 
 _DAY = "_day"
-_IS_EVENT = "_is_event"
 
 
 def look_back(rows: DataFrame, keys: Sequence[str], time: str, **values: Column) -> DataFrame:
@@ -50,7 +51,7 @@ def _carry(
         passed = passed.rowsBetween(Window.unboundedPreceding, -1)
         return {name: F.last(name, ignorenulls=True).over(passed) for name in values}
 
-    rows = rows.withColumns({_DAY: F.to_date(time), **values})
+    rows = rows.withColumns({_DAY: _day_number(time), **values})
     handed_on = rows.groupBy(*keys, _DAY).agg(
         *(outermost(name, F.when(F.isnotnull(name), F.col(time))).alias(name) for name in values)
     )
@@ -72,99 +73,99 @@ def interval_join(
     start: str,
     end: str,
     time: str,
+    first_by: str | None = None,
     keep: Keep = "matches",
 ) -> DataFrame:
     """Give each event the columns of the interval ``(start, end]`` of its key that holds it.
 
     A key's intervals must not overlap. Each is announced on every day it touches and sorted in
-    among that day's events, so no pairs are compared.
+    among that day's events, so no pairs are compared and the events are shuffled once. Of events in
+    the same second, ``first_by`` keeps only the one that is least in that column.
 
     ``keep="events"`` also returns the events outside all intervals, with null interval columns.
     ``keep="intervals"`` also returns the announcements, with null event columns, which lets a
     following aggregation see the empty intervals too.
     """
-    bounds = (start, end)
-    carried = [name for name in intervals.columns if name not in keys]
-    # Wrapping tells an interval's own null from the gap on an event row. One wrapper per column
-    # lets the optimizer drop the columns that the caller never uses.
+    payload = F.struct(*(name for name in intervals.columns if name not in keys))
     announcements = intervals.select(
         *keys,
         F.explode(F.sequence(_day_number(start), _day_number(end))).alias(_DAY),
-        *(name if name in bounds else F.struct(name).alias(name) for name in carried),
+        *named(_at=F.col(start), _announces=F.lit(True), _interval=payload),
     )
-    # An event in an interval's opening second has a null start and so sorts before that interval.
-    so_far = (
-        Window.partitionBy(*keys, _DAY)
-        .orderBy(F.coalesce(time, start), F.asc_nulls_first(start))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-
-    def latest(name: str) -> Column:
-        seen = F.last(name, ignorenulls=True).over(so_far)
-        return seen if name in bounds else seen[name]
-
     merged = (
-        events.withColumns({_DAY: _day_number(time), _IS_EVENT: F.lit(True)})
+        _by_day(events, keys, time, first_by)
+        .withColumns({"_at": F.col(time), "_announces": F.lit(False)})
         .unionByName(announcements, allowMissingColumns=True)
-        .withColumns({name: latest(name) for name in carried})
     )
-    inside = F.col(time) <= F.col(end)
+    # An event in an interval's opening second sorts before the announcement, as it is not inside.
+    at, announces = F.col("_at"), F.col("_announces")
+    in_order = Window.partitionBy(*keys, _DAY).orderBy(at, announces, *filter(None, [first_by]))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = merged.withColumns(
+        {
+            time: F.when(~announces, at),
+            "_interval": F.last("_interval", ignorenulls=True).over(so_far),
+            "_counts": ~announces & _opens_second(at, in_order) if first_by else ~announces,
+        }
+    )
+    inside = F.col("_counts") & (at <= F.col("_interval")[end])
     if keep == "events":
-        blanked = {name: F.when(inside, F.col(name)) for name in carried}
-        merged = merged.where(_IS_EVENT).withColumns(blanked)
+        swept = swept.where("_counts").withColumn("_interval", F.when(inside, F.col("_interval")))
     else:
-        merged = merged.where(inside | F.isnull(_IS_EVENT) if keep == "intervals" else inside)
-    return merged.drop(_DAY, _IS_EVENT)
-
-
-def _day_number(time: str) -> Column:
-    return F.unix_date(F.to_date(time))
+        swept = swept.where(inside | announces if keep == "intervals" else inside)
+    return swept.select(*events.columns, "_interval.*")
 
 
 def collapse_runs(
-    rows: DataFrame, keys: Sequence[str], *, time: str, value: str, end: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    time: str,
+    value: Column,
+    end: str | None = None,
+    first_by: str | None = None,
 ) -> DataFrame:
     """One row per longest stretch of a key's consecutive rows with the same non-null ``value``.
 
-    A run has ``run_start``, ``run_end`` (the greatest ``end``, by default ``time``), ``run_rows``
-    and its successor's ``next_start`` and ``next_value``. ``time`` must be unique within ``keys``.
+    A run has ``run_value``, ``run_start``, ``run_end`` (the greatest ``end``, by default ``time``),
+    ``run_rows`` and its successor's ``next_start`` and ``next_value``. Rows that share a second
+    need ``first_by``, as in ``interval_join``.
 
     Runs are found within each day. Only a day's first and last run can continue on another day,
     so just those two go on to a second pass over the whole key.
     """
     in_day = Window.partitionBy(*keys, _DAY).orderBy("run_start")
     in_key = Window.partitionBy(*keys).orderBy("run_start")
+    opening = F.struct(*named(next_start=F.col("run_start"), next_value=F.col("run_value")))
     extent = named(
         run_start=F.min("run_start"), run_end=F.max("run_end"), run_rows=F.sum("run_rows")
     )
 
     def numbered(pieces: DataFrame, order: WindowSpec, adjacent: Column) -> DataFrame:
-        continues = adjacent & F.lag(value).over(order).eqNullSafe(F.col(value))
-        opening = pieces.withColumn("_opens", ~continues)
-        return opening.withColumn("_run", F.count_if("_opens").over(order))
-
-    singles = rows.select(
-        *keys,
-        value,
-        F.to_date(time).alias(_DAY),
-        *named(run_start=F.col(time), run_end=F.col(end or time), run_rows=F.lit(1)),
-    )
-    opening = F.struct(*named(next_start=F.col("run_start"), next_value=F.col(value)))
+        continues = adjacent & F.lag("run_value").over(order).eqNullSafe(F.col("run_value"))
+        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        marked = pieces.withColumn("_opens", ~continues)
+        return marked.withColumn("_run", F.count_if("_opens").over(so_far))
+
+    rows = _by_day(rows, keys, time, first_by)
+    if first_by:
+        in_order = Window.partitionBy(*keys, _DAY).orderBy(time, first_by)
+        rows = rows.withColumn("_counts", _opens_second(F.col(time), in_order)).where("_counts")
+    single = named(run_value=value, run_start=F.col(time), run_end=F.col(end or time))
     pieces = (
-        numbered(singles, in_day, adjacent=F.lit(True))
-        .groupBy(*keys, _DAY, "_run", value)
+        numbered(rows.select(*keys, _DAY, *single, F.lit(1).alias("run_rows")), in_day, F.lit(True))
+        .groupBy(*keys, _DAY, "_run", "run_value")
         .agg(*extent)
-        .withColumn("_first", F.col("_run") == 1)
-        .withColumn("_next", F.lead(opening).over(in_day))
+        .withColumns({"_first": F.col("_run") == 1, "_next": F.lead(opening).over(in_day)})
     )
     at_edge = F.col("_first") | F.isnull("_next")
     stitched = (
         numbered(pieces.where(at_edge), in_key, adjacent=F.col("_first"))
         .withColumn("_next", F.coalesce("_next", F.lead(opening).over(in_key)))
-        .groupBy(*keys, "_run", value)
+        .groupBy(*keys, "_run", "run_value")
         .agg(*extent, F.max_by("_next", "run_start").alias("_next"))
     )
-    columns = [*keys, value, "run_start", "run_end", "run_rows", "_next.*"]
+    columns = [*keys, "run_value", "run_start", "run_end", "run_rows", "_next.*"]
     return pieces.where(~at_edge).select(columns).unionByName(stitched.select(columns))
 
 
@@ -182,3 +183,33 @@ def split_spans(spans: DataFrame, start: str, end: str, step_seconds: int, slot:
             {start: F.greatest(start, slot), end: F.least(end, plus_seconds(slot, step_seconds))}
         )
     )
+
+
+def _by_day(rows: DataFrame, keys: Sequence[str], time: str, first_by: str | None) -> DataFrame:
+    """Add each row's day. With ``first_by``, see to it that no day has more rows than seconds.
+
+    Nearly every row has its second to itself, so aggregating them all would shuffle the whole input
+    once more for nothing. A count finds the crowded days, and only their rows are aggregated.
+    """
+    rows = rows.withColumn(_DAY, _day_number(time))
+    if first_by is None:
+        return rows
+    day = [*keys, _DAY]
+    crowded = Lookup(rows.groupBy(day).count().where(F.col("count") > DAY), day, days=F.count("*"))
+    if not crowded.measured["days"]:
+        return rows
+    others = [name for name in rows.columns if name not in (*day, time)]
+    thinned = (
+        crowded.join(rows, "semi", spread_by=time)
+        .groupBy(*day, time)
+        .agg(*(F.min_by(name, first_by).alias(name) for name in others))
+    )
+    return crowded.join(rows, "anti", spread_by=time).unionByName(thinned)
+
+
+def _day_number(time: str) -> Column:
+    return F.unix_date(F.to_date(time))
+
+
+def _opens_second(time: Column, in_order: WindowSpec) -> Column:
+    return ~F.lag(time).over(in_order).eqNullSafe(time)

@@ -1,8 +1,8 @@
 """Plain SQL statements of what the queries return.
 
-A ``.sql`` file beside a query's module states its result in DuckDB's dialect, over views named after
-the input tables. These statements use whole-line windows and direct range joins, with no regard for
-scale, so they serve as readable definitions and as an independent check of the Spark plans.
+A ``.sql`` file beside a query's module states its result in DuckDB's dialect, over views named
+after the input tables. These statements use whole-line windows and direct range joins with no
+regard for scale, so they serve as readable definitions and as a check of the Spark plans.
 ``${name}`` in a file stands for another statement, as a subquery.
 """
 

@@ -8,7 +8,8 @@ made and by whom, and each second in it with an equipment reading becomes a *fac
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,15 +38,19 @@ def build_windows(requests: DataFrame, open_seconds: int = OPEN_WINDOW_SECONDS)
 
 
 def windows_with_scans(
-    requests: DataFrame, scans: DataFrame, open_seconds: int = OPEN_WINDOW_SECONDS
+    requests: DataFrame,
+    scans: DataFrame,
+    open_seconds: int = OPEN_WINDOW_SECONDS,
+    scan_fields: Sequence[str] = SCAN_FIELDS,
 ) -> DataFrame:
     """Every window with its matched scan's time (``code_timestamp``) and fields, null if none.
 
     The matched scan is the first one after the request, provided it comes before the window ends;
-    within a second the lowest ``scan_id`` is first. One pass finds both the next request and it.
+    within a second the lowest id, the first of the fields, wins. One pass finds both this scan and
+    the next request.
     """
     request = F.col("event_time").alias("timestamp_conveyor")
-    scan = F.struct(F.col("event_time").alias("code_timestamp"), *SCAN_FIELDS).alias("scan")
+    scan = F.struct(F.col("event_time").alias("code_timestamp"), *scan_fields).alias("scan")
     seconds = (
         requests.select("line_id", "event_time", request)
         .unionByName(scans.select("line_id", "event_time", scan), allowMissingColumns=True)
@@ -62,11 +67,9 @@ def windows_with_scans(
     )
 
 
-def match_scans(
-    requests: DataFrame, scans: DataFrame, open_seconds: int = OPEN_WINDOW_SECONDS
-) -> DataFrame:
-    """The windows that have a matched scan."""
-    return windows_with_scans(requests, scans, open_seconds).where(F.isnotnull("code_timestamp"))
+def match_scans(requests: DataFrame, scans: DataFrame, **options: Any) -> DataFrame:
+    """Those of the ``windows_with_scans`` that have a matched scan."""
+    return windows_with_scans(requests, scans, **options).where(F.isnotnull("code_timestamp"))
 
 
 def _with_window_end(windows: DataFrame, open_seconds: int) -> DataFrame:
@@ -74,17 +77,12 @@ def _with_window_end(windows: DataFrame, open_seconds: int) -> DataFrame:
     return windows.withColumn("window_end", F.coalesce("next_conveyor", still_open))
 
 
-def reading_per_second(readings: DataFrame) -> DataFrame:
-    """One ``status_field`` per line and second: that of the lowest ``record_id``."""
-    return readings.groupBy("line_id", "event_time").agg(
-        F.min_by("status_field", "record_id").alias("status_field")
-    )
-
-
-def place_in_windows(windows: DataFrame, seconds: DataFrame, keep: Keep = "matches") -> DataFrame:
-    """Give rows that are already reduced per line and ``event_time`` their window's columns."""
-    bounds = {"start": "timestamp_conveyor", "end": "window_end"}
-    return interval_join(windows, seconds, LINE, **bounds, time="event_time", keep=keep)
+def place_in_windows(
+    windows: DataFrame, events: DataFrame, *, first_by: str | None = None, keep: Keep = "matches"
+) -> DataFrame:
+    """Give events their window's columns; ``interval_join`` explains the options."""
+    times = {"start": "timestamp_conveyor", "end": "window_end", "time": "event_time"}
+    return interval_join(windows, events, LINE, **times, first_by=first_by, keep=keep)
 
 
 def join_windows(rows: DataFrame, windows: DataFrame, how: str = "inner") -> DataFrame:
@@ -101,9 +99,10 @@ def join_windows(rows: DataFrame, windows: DataFrame, how: str = "inner") -> Dat
 def build_facts(windows: DataFrame, readings: DataFrame, keep: Keep = "matches") -> DataFrame:
     """One decoded row per second with a reading in each of the given windows with scans.
 
-    With ``keep="intervals"`` every window also yields rows without a reading, so none goes unseen.
+    Within a second the lowest ``record_id`` counts. With ``keep="intervals"`` every window also
+    yields rows without a reading, so that none goes unseen.
     """
-    placed = place_in_windows(windows, reading_per_second(readings), keep)
+    placed = place_in_windows(windows.drop("scan_id"), readings, first_by="record_id", keep=keep)
     return placed.select(
         "line_id",
         "timestamp_conveyor",
@@ -147,6 +146,32 @@ def correlate(events: PlantEvents, dates: Collection[dt.date] | None = None) ->
     return build_facts(*narrow_to(wanted, events.readings))
 
 
+def correlate_single_line(requests: DataFrame, scans: DataFrame, readings: DataFrame) -> DataFrame:
+    """Correlate logs that have no line key, only an ``event_id`` and a time ``ts``.
+
+    Each fact names the events it came from. The one long timeline is still worked on day by day.
+    """
+
+    def on_one_line(rows: DataFrame, id_name: str) -> DataFrame:
+        return rows.where(F.isnotnull("ts")).select(
+            F.col("event_id").alias(id_name), *named(line_id=F.lit(0), event_time=floor_time("ts"))
+        )
+
+    windows = match_scans(
+        on_one_line(requests, "request_event_id"),
+        on_one_line(scans, "scan_event_id"),
+        scan_fields=["scan_event_id"],
+    )
+    readings = on_one_line(readings, "reading_event_id")
+    return place_in_windows(windows, readings, first_by="reading_event_id").select(
+        F.col("event_time").alias("timestamp_equipment"),
+        "timestamp_conveyor",
+        "code_timestamp",
+        "scan_event_id",
+        "reading_event_id",
+    )
+
+
 def read_facts(
     spark: SparkSession, data_dir: str, dates: Collection[dt.date] | None = None
 ) -> DataFrame:
@@ -178,27 +203,3 @@ def interval_join_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
         "window_end",
         "status_word",
     )
-
-
-def correlate_single_line(requests: DataFrame, scans: DataFrame, readings: DataFrame) -> DataFrame:
-    """Correlate logs that have no line key, only an ``event_id`` and a time ``ts``.
-
-    Each fact names the events it came from. The one long timeline is still worked on day by day.
-    """
-
-    def earliest_per_second(rows: DataFrame) -> DataFrame:
-        second = floor_time("ts").alias("event_time")
-        return rows.where(F.isnotnull("ts")).groupBy(second).agg(F.min("event_id").alias("event_id"))
-
-    line = {"line_id": F.lit(0)}
-    blank = dict.fromkeys(SCAN_FIELDS, F.lit(None).cast("string"))
-    windows = match_scans(
-        earliest_per_second(requests).withColumns(line),
-        earliest_per_second(scans).withColumns(line | blank | {"scan_id": F.col("event_id")}),
-    )
-    return place_in_windows(windows, earliest_per_second(readings).withColumns(line)).select(
-        F.col("event_time").alias("timestamp_equipment"),
-        "timestamp_conveyor",
-        "code_timestamp",
-        *named(scan_event_id=F.col("scan_id"), reading_event_id=F.col("event_id")),
-    )

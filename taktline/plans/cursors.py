@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.functions.clock import clock_time, floor_time, parse_timestamp, seconds_between
-from taktline.functions.columns import named
 from taktline.operators.lookup import Lookup
 from taktline.plans.correlation import LINE
 from taktline.sources.files import CURSOR_WRITES
@@ -70,7 +69,7 @@ def reconcile_cursors(saved: DataFrame, facts: DataFrame) -> DataFrame:
     return (
         saved.select("line_id", after.alias("saved_cursor"))
         .join(latest_requests(facts), "line_id", "full")
-        .select("line_id", before, F.coalesce(after, before).alias(CURSOR), outcome.alias("outcome"))
+        .withColumns({CURSOR: F.coalesce(after, before), "outcome": outcome})
     )
 
 

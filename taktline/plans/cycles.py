@@ -123,7 +123,7 @@ def calendar_keys() -> dict[str, Column]:
 
 
 def overall_minutes() -> dict[str, Column]:
-    """Total and production time. Both run to the last fact if their closing milestone is missing."""
+    """Total and production time. Without its closing milestone, each runs to the last fact."""
     work_end = F.coalesce("side_b_end", "last_equipment")
     return {
         "total_time_minutes": elapsed_minutes("first_equipment", "closed_at"),
@@ -136,9 +136,10 @@ def wait_minutes() -> dict[str, Column]:
     line_day = Window.partitionBy("line_id", "process_date").orderBy(
         "timestamp_conveyor", "code_timestamp"
     )
+    previous_end = F.lag("process_end").over(line_day)
     to_equipment = elapsed_minutes("timestamp_conveyor", "first_equipment")
     return {
-        "wait_time_minutes": elapsed_minutes(F.lag("process_end").over(line_day), "timestamp_conveyor"),
+        "wait_time_minutes": elapsed_minutes(previous_end, "timestamp_conveyor"),
         "conveyor_to_code_minutes": elapsed_minutes("timestamp_conveyor", "code_timestamp"),
         "conveyor_to_equipment_minutes": to_equipment,
         "code_to_start_minutes": elapsed_minutes("code_timestamp", "first_equipment"),
@@ -164,7 +165,10 @@ def phase_minutes() -> dict[str, Column]:
 
 def quality_flags() -> dict[str, Column]:
     """Marks for unfinished and overlong cycles. Marked cycles stay in every figure."""
-    return {"is_incomplete": (~is_finished()).cast("int"), "is_discarded": is_overlong().cast("int")}
+    return {
+        "is_incomplete": (~is_finished()).cast("int"),
+        "is_discarded": is_overlong().cast("int"),
+    }
 
 
 def time_cycles(cycles: DataFrame) -> DataFrame:
@@ -216,7 +220,8 @@ def cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cycle_phase_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time each cycle's phases: side A, the flip, side B, finishing and trailing activity."""
-    return read_cycles(spark, data_dir).select("line_id", "code_timestamp", *named(**phase_minutes()))
+    phases = named(**phase_minutes())
+    return read_cycles(spark, data_dir).select("line_id", "code_timestamp", *phases)
 
 
 def cycle_waits(spark: SparkSession, data_dir: str) -> DataFrame:

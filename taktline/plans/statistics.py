@@ -9,7 +9,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import ColumnOrName, named
@@ -52,6 +53,11 @@ def _one_day_period() -> list[Column]:
     return [F.col("process_date").alias(bound) for bound in PERIOD]
 
 
+def date_table(spark: SparkSession, dates: Collection[dt.date]) -> DataFrame:
+    """The distinct ``dates`` as a column named ``date``."""
+    return spark.createDataFrame(pa.table({"date": pa.array(sorted(set(dates)), pa.date32())}))
+
+
 def daily_figures(cycles: DataFrame, dates: Collection[dt.date] | None = None) -> DataFrame:
     """One row for each of ``dates``, by default from the first to the last date with a cycle.
 
@@ -65,8 +71,7 @@ def daily_figures(cycles: DataFrame, dates: Collection[dt.date] | None = None) -
     if dates is None:
         days, span = materialize_measuring(days, dates=F.sequence(F.min("date"), F.max("date")))
         dates = span["dates"] or []
-    listed = F.lit(sorted(set(dates))).cast("array<date>")
-    calendar = cycles.sparkSession.tvf.explode(listed).toDF("date")
+    calendar = date_table(cycles.sparkSession, dates)
     return calendar.join(days, "date", "left").select(
         "date",
         *_span_figures(),

@@ -8,8 +8,8 @@ WITH intervals AS (
            first_equipment - code_timestamp AS code_to_start_span,
            first_equipment - timestamp_conveyor AS pre_production_time_span,
            side_a_end - side_a_start AS time_side_a_span,
-           CASE WHEN auto_flip IS NOT NULL THEN side_b_start - side_a_end END AS auto_flip_time_span,
-           CASE WHEN auto_flip IS NULL THEN side_b_start - side_a_end END AS manual_flip_time_span,
+           if(auto_flip IS NULL, NULL, side_b_start - side_a_end) AS auto_flip_time_span,
+           if(auto_flip IS NULL, side_b_start - side_a_end, NULL) AS manual_flip_time_span,
            side_b_end - side_b_start AS time_side_b_span,
            process_end - side_b_end AS final_time_span,
            last_equipment - coalesce(process_end, side_b_end) AS post_production_time_span

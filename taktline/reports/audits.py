@@ -22,14 +22,13 @@ from taktline.sources.logs import READINGS, REQUESTS, SCANS, PlantEvents
 
 
 def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the requests for which nothing was scanned, with the seconds of readings lost by that."""
+    """List the requests for which nothing was scanned, with the readings lost through that."""
     events = PlantEvents.read(spark, data_dir)
     window = ["line_id", "timestamp_conveyor", "window_end"]
     windows = windows_with_scans(events.requests, events.scans)
     unmatched = windows.where(F.isnull("code_timestamp")).select(window)
-    seconds = events.readings.select("line_id", "event_time").distinct()
     return (
-        place_in_windows(unmatched, seconds, keep="intervals")
+        place_in_windows(unmatched, events.readings, first_by="record_id", keep="intervals")
         .groupBy(window)
         .agg(F.count("event_time").alias("lost_readings"))
     )

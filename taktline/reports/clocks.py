@@ -27,7 +27,7 @@ def arrival_lags(events: PlantEvents) -> DataFrame:
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile how late each log arrives per line, to judge how far back a refresh must reach."""
+    """Profile how late each log arrives per line, to decide how far back a refresh must reach."""
     estimates = F.percentile_approx("lag", list(LAG_QUANTILES.values()), LAG_ACCURACY)
     return (
         arrival_lags(PlantEvents.read(spark, data_dir))
@@ -66,7 +66,7 @@ def clock_offsets(events: PlantEvents) -> DataFrame:
 
 
 def count_misplaced(events: PlantEvents, offsets: DataFrame) -> DataFrame:
-    """Per line with a wrong controller clock, the readings whose window changes once it is right."""
+    """Per line with a wrong controller clock, the readings that belong in another window."""
     offset = F.col("controller_offset_seconds")
     wrong_clocks = Lookup(offsets.where(offset != 0).select("line_id", offset), LINE)
     requests = wrong_clocks.join(events.requests, "semi", spread_by="event_time")

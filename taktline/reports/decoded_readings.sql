@@ -6,8 +6,9 @@ WITH words AS (
     FROM equipment_records
 ), labelled AS (
     SELECT *,
-           ['start_phase_' || n FOR n IN range(1, 7) IF status_word & (1 << (n - 1)) <> 0] AS labels,
-           CASE WHEN status_field IS NOT NULL AND status_word IS NULL THEN 'invalid_value' END AS bad
+           ['start_phase_' || n FOR n IN range(1, 7) IF status_word & (1 << (n - 1)) <> 0]
+               AS labels,
+           if(status_field IS NOT NULL AND status_word IS NULL, 'invalid_value', NULL) AS bad
     FROM words
 )
 SELECT record_id, line_id, event_time, status_word,

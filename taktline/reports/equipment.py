@@ -13,7 +13,7 @@ from taktline.functions.columns import named
 from taktline.functions.status import current_label, current_phase, history_text, status_word
 from taktline.operators.ranking import medians
 from taktline.operators.timeline import collapse_runs
-from taktline.plans.correlation import LINE, read_facts, reading_per_second
+from taktline.plans.correlation import LINE, read_facts
 from taktline.plans.paths import state_paths
 from taktline.sources.logs import READINGS
 from taktline.workspace import materialize_measuring
@@ -56,13 +56,15 @@ def equipment_time_range(
 
 
 def dwell_intervals(readings: DataFrame) -> DataFrame:
-    """Each stretch that a line spent in one state, with the state that followed (``next_label``)."""
-    states = reading_per_second(readings).withColumn("current_label", current_label("status_field"))
-    return collapse_runs(states, LINE, time="event_time", value="current_label").select(
+    """Each stretch that a line spent in one state, with the ``next_label`` that followed."""
+    state = current_label("status_field")
+    runs = collapse_runs(readings, LINE, time="event_time", value=state, first_by="record_id")
+    return runs.select(
         "line_id",
-        *named(interval_start=F.col("run_start"), interval_end=F.col("next_start")),
-        "current_label",
         *named(
+            interval_start=F.col("run_start"),
+            interval_end=F.col("next_start"),
+            current_label=F.col("run_value"),
             readings=F.col("run_rows"),
             dwell_seconds=seconds_between("run_start", "next_start"),
             next_label=F.col("next_value"),

@@ -119,9 +119,8 @@ def find_stoppages(ledger: DataFrame, longer_than: int = STOPPAGE_SECONDS) -> Da
     ones that failed after it, followed by the next cycle.
     """
     cycle = F.struct("timestamp_conveyor", "closed_at", "product_code", is_finished().alias("done"))
-    requests = materialize(
-        ledger.select("line_id", "timestamp_conveyor", F.when(F.col("is_cycle"), cycle).alias("own"))
-    )
+    own = F.when(F.col("is_cycle"), cycle).alias("own")
+    requests = materialize(ledger.select("line_id", "timestamp_conveyor", own))
     gaps = (
         look_back(requests, LINE, "timestamp_conveyor", before=F.col("own"))
         .groupBy("line_id", "before")
@@ -173,21 +172,22 @@ def phase_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_product_runs(cycles: DataFrame) -> DataFrame:
     """Each line's numbered runs of one product, with the changeover from the run before."""
-    coded = cycles.where(F.isnotnull("product_code"))
-    runs = collapse_runs(coded, LINE, time="timestamp_conveyor", value="product_code", end="closed_at")
+    product = F.col("product_code")
+    coded = cycles.where(product.isNotNull())
+    runs = collapse_runs(coded, LINE, time="timestamp_conveyor", value=product, end="closed_at")
     runs = number_rows(runs.drop("next_start", "next_value"), LINE, ["run_start"], "run_number")
     handovers = runs.select(
         "line_id",
         *named(
             run_number=F.col("run_number") + 1,
-            previous_product=F.col("product_code"),
+            previous_product=F.col("run_value"),
             previous_end=F.col("run_end"),
         ),
     )
     return runs.join(handovers, ["line_id", "run_number"], "left").select(
         "line_id",
         "run_number",
-        "product_code",
+        F.col("run_value").alias("product_code"),
         "run_start",
         "run_end",
         F.col("run_rows").alias("cycles"),

@@ -55,7 +55,8 @@ def group_linked_lines(scans: DataFrame) -> DataFrame:
     """
     order = F.nullif("work_order", F.lit("")).alias("work_order")
     uses = materialize(scans.select("line_id", order).distinct())
-    hubs = Lookup(uses.dropna().groupBy("work_order").agg(F.min("line_id").alias("hub")), ["work_order"])
+    lowest_lines = uses.dropna().groupBy("work_order").agg(F.min("line_id").alias("hub"))
+    hubs = Lookup(lowest_lines, ["work_order"])
     links = hubs.join(uses, spread_by="line_id").select("line_id", "hub")
     roots = connected_components(links).toDF("line_id", "root")
     orders = hubs.table.groupBy(F.col("hub").alias("line_id")).agg(F.count("*").alias("orders"))

@@ -28,7 +28,7 @@ TIME_ACCURACY = 2_000
 TRACKED_PRODUCTS = 10_000
 
 
-def finished_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def _finished_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cycles that reached their process end and have a product."""
     return read_cycles(spark, data_dir).where(is_finished() & all_present(*PRODUCT))
 
@@ -80,13 +80,14 @@ def slowest_cycles_per_product(spark: SparkSession, data_dir: str, limit: int =
     """Pick the slowest finished cycles of every product for a closer look."""
     details = ["line_id", "timestamp_conveyor", "operator_code", "order_id", "total_seconds"]
     slowest_first = [F.desc("total_seconds"), "timestamp_conveyor", "line_id"]
-    slowest = top_rows(finished_cycles(spark, data_dir), PRODUCT, slowest_first, limit, "slow_rank")
+    cycles = _finished_cycles(spark, data_dir)
+    slowest = top_rows(cycles, PRODUCT, slowest_first, limit, "slow_rank")
     described = describe_products(slowest, CATALOG.read(spark, data_dir), spread_by="slow_rank")
     return described.select("product_code", "slow_rank", "code_description", *details)
 
 
 def find_outliers(cycles: DataFrame, threshold: float) -> DataFrame:
-    """The cycles further than ``threshold`` median absolute deviations from their product's median."""
+    """The cycles over ``threshold`` median absolute deviations from their product's median."""
 
     def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
         table = medians(rows, PRODUCT, value).select(*PRODUCT, F.col("median").alias(name))
@@ -109,21 +110,21 @@ def find_outliers(cycles: DataFrame, threshold: float) -> DataFrame:
 
 def cycle_time_outliers(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
     """Flag cycles that are unusually slow or fast for their product, which a flat limit misses."""
-    return find_outliers(finished_cycles(spark, data_dir), threshold)
+    return find_outliers(_finished_cycles(spark, data_dir), threshold)
 
 
 def approx_cycle_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each product's median and tail cycle times over the whole history."""
     estimates = F.percentile_approx("total_seconds", list(TIME_QUANTILES.values()), TIME_ACCURACY)
     quantiles = (estimates[place].alias(name) for place, name in enumerate(TIME_QUANTILES))
-    by_product = finished_cycles(spark, data_dir).groupBy("product_code")
+    by_product = _finished_cycles(spark, data_dir).groupBy("product_code")
     return by_product.agg(F.count("*").alias("cycles"), *quantiles)
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Find the products that had at least ``share`` of a week's scans, from a mergeable sketch.
 
-    The cut is made a quarter below ``share``, so that the sketch's error never hides such a product.
+    The cut is made a quarter below ``share``, so the sketch's error never hides such a product.
     """
     cut = 0.75 * share
     most = math.ceil(1 / cut)

@@ -17,8 +17,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, fixed overheads outweigh the data: keep the heap compact, reuse generated code
-# between queries, and list partition folders without starting a job.
+# On one machine, fixed overheads outweigh the data: keep the heap compact, use all cores for small
+# shuffles, reuse generated code between queries, and list partition folders without starting a job.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": (
@@ -26,6 +26,7 @@ LOCAL_SETTINGS = {
         "-Xms3g -Xmn1g -XX:ReservedCodeCacheSize=512m"
     ),
     "spark.buffer.pageSize": "2m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
 }

@@ -31,21 +31,30 @@ _IS_NEW = "_is_new"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column and the SQL expression that gives it. A key never changes partition."""
+    """A partition column, and the SQL expression that derives it from the column ``source``.
+
+    All versions of a key must fall in the same partition.
+    """
 
     column: str
     data_type: str
+    source: str
     expression: str
 
 
 def by_date(column: str, of: str | None = None) -> Partitioning:
     """One partition per date: the column itself, or a new one holding the date ``of`` another."""
-    return Partitioning(column, "date", f"to_date({of or column})")
+    return Partitioning(column, "date", of or column, f"to_date({of or column})")
+
+
+def by_month(of: str) -> Partitioning:
+    """One partition per month, for tables with few rows per date."""
+    return Partitioning("month", "date", of, f"trunc(to_date({of}), 'month')")
 
 
 def by_hash(column: str, buckets: int = 4) -> Partitioning:
     """A fixed number of partitions, for tables without a date."""
-    return Partitioning("bucket", "int", f"pmod(hash({column}), {buckets})")
+    return Partitioning("bucket", "int", column, f"pmod(hash({column}), {buckets})")
 
 
 @dataclass(frozen=True)
@@ -120,10 +129,6 @@ class Table:
             F.count("*").alias("rows")
         )
 
-    def partitions_of(self, rows: DataFrame) -> list[Any]:
-        """The partitions that rows with these keys belong to."""
-        return rows.agg(F.collect_set(F.expr(self.spec.partitioning.expression))).first()[0]
-
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored keys."""
         self._append(self._shaped(rows))
@@ -159,21 +164,24 @@ class Table:
     ) -> None:
         """Upsert ``rows`` and drop the other stored rows of ``partitions``.
 
-        The partitions must include all those that the rows fall in, which is the default. With a
-        ``scope``, stored rows that do not match one of its keys stay.
+        With a ``scope``, stored rows that match none of its keys stay. The partitions must include
+        all that the rows fall in; by default they are those of the scope, or else of the rows.
         """
         if self.is_empty():
             return self.append(rows)
         rows = self._shaped(rows)
-        if partitions is None:
+        if partitions is None and scope is None:
             rows, partitions = self._staged(rows)
+        elif partitions is None:
+            partition = F.expr(self.spec.partitioning.expression)
+            partitions = scope.table.agg(F.collect_set(partition)).first()[0]
         stored = self.scan(partitions)
         if self.spec.audited:
             rows = self._merged(stored, rows).where(_IS_NEW).drop(_IS_NEW)
         if scope is not None:
             rows = rows.unionByName(scope.join(stored, "anti", spread_by=F.struct(*self.spec.key)))
-        for partition in set(partitions) - self._overwrite(rows):
-            self._clear(partition)
+        for emptied in set(partitions) - self._overwrite(rows):
+            self._clear(emptied)
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
         """Rewrite, unchanged, the partitions that are scattered over small files."""
@@ -251,11 +259,12 @@ class Table:
         if not self._holds(f"{self._partition}={partition}"):
             return
         view = f"table_{uuid.uuid4().hex}"
+        no_values = ", ".join("NULL" for name in self._schema.names if name != self._partition)
         self.scan().createTempView(view)
         try:
             self.spark.sql(
                 f"INSERT OVERWRITE {view} PARTITION ({self._partition} = '{partition}') "
-                f"SELECT * EXCEPT ({self._partition}) FROM {view} WHERE false"
+                f"SELECT {no_values} WHERE false"
             )
         finally:
             self.spark.catalog.dropTempView(view)

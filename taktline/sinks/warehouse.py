@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from taktline.sinks.table import Table, TableSpec, by_date, by_hash
+from taktline.sinks.table import Table, TableSpec, by_date, by_hash, by_month
 from taktline.workspace import output_folder
 
 FACTS = TableSpec(
@@ -49,7 +49,7 @@ DAYS = TableSpec(
     incomplete_processes bigint, average_efficiency double, average_wait_time_seconds double,
     max_wait_time_seconds double, min_wait_time_seconds double""",
     key=("date",),
-    partitioning=by_date("date"),
+    partitioning=by_month("date"),
     audited=True,
 )
 

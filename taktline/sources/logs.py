@@ -103,7 +103,7 @@ ALL_LOGS = (REQUESTS, SCANS, READINGS)
 def stack_logs(logs: Iterable[tuple[Log, DataFrame]]) -> DataFrame:
     """Rows of several logs in one table, told apart by ``source_table`` and ``source_id``."""
     labelled = (
-        rows.withColumnRenamed(log.id_column, "source_id").withColumn("source_table", F.lit(log.name))
+        rows.withColumns({"source_table": F.lit(log.name), "source_id": F.col(log.id_column)})
         for log, rows in logs
     )
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
@@ -111,7 +111,7 @@ def stack_logs(logs: Iterable[tuple[Log, DataFrame]]) -> DataFrame:
 
 @dataclass(frozen=True)
 class PlantEvents:
-    """The timed rows of the three logs, each with ``line_id``, ``event_time`` and ``event_date``."""
+    """The timed rows of the three logs, with ``line_id``, ``event_time`` and ``event_date``."""
 
     requests: DataFrame
     scans: DataFrame
@@ -131,14 +131,15 @@ class PlantEvents:
     @classmethod
     def from_stacked(cls, rows: DataFrame) -> PlantEvents:
         """The inverse of ``stacked``."""
-        return cls(
-            *(
-                rows.where(F.col("source_table") == log.name).withColumnRenamed(
-                    "source_id", log.id_column
-                )
-                for log in ALL_LOGS
+
+        def part(log: Log) -> DataFrame:
+            own = {*log.schema.names, "event_time", "event_date"}
+            return rows.where(F.col("source_table") == log.name).select(
+                F.col("source_id").alias(log.id_column),
+                *(name for name in rows.columns if name in own - {log.id_column}),
             )
-        )
+
+        return cls(*map(part, ALL_LOGS))
 
     def stacked(self) -> DataFrame:
         """All events in one table; see ``stack_logs``."""

@@ -19,12 +19,13 @@ from taktline.functions.clock import plus_seconds
 from taktline.functions.columns import named
 from taktline.operators.lookup import Lookup
 from taktline.plans.correlation import OPEN_WINDOW_SECONDS, windows_with_scans
-from taktline.sinks.table import Partitioning, Table, TableSpec, by_date
+from taktline.sinks.table import Table, TableSpec, by_date, by_month
 from taktline.sinks.warehouse import Warehouse
 from taktline.sources.logs import REQUESTS, PlantEvents
 from taktline.workspace import materialize, materialize_measuring, side_by_side
 
 LINE_DAY = ["line_id", "process_date"]
+EVENT_DAY = ["line_id", "event_date"]
 
 EVENTS = TableSpec(
     "events",
@@ -39,7 +40,7 @@ REQUEST_DAYS = TableSpec(
     "request_days",
     "line_id bigint, process_date date, first_request timestamp_ntz, last_request timestamp_ntz",
     key=tuple(LINE_DAY),
-    partitioning=Partitioning("month", "date", "trunc(process_date, 'month')"),
+    partitioning=by_month("process_date"),
 )
 
 
@@ -81,7 +82,7 @@ class EventArchive:
         self.events = state.open(EVENTS)
 
     def revise_days(self, batch: DataFrame, reach_back_seconds: int = 0) -> Revision:
-        """Archive a batch, for results that each depend on a fixed stretch of time from their start.
+        """Archive a batch, for results that each cover a fixed stretch of time.
 
         An event outdates its own date, and the one before if that is within ``reach_back_seconds``.
         """
@@ -100,14 +101,15 @@ class EventArchive:
         """
         arrivals = self._store(batch)
         first_new, last_new = F.col("first_new"), F.col("last_new")
-        next_day = F.lead("first_request").over(Window.partitionBy("line_id").orderBy("process_date"))
+        by_date = Window.partitionBy("line_id").orderBy("process_date")
+        next_day = F.lead("first_request").over(by_date)
         span_end = F.coalesce(next_day, plus_seconds("last_request", OPEN_WINDOW_SECONDS))
         return self._revision(
             self._request_days(arrivals)
             .withColumn("span_end", span_end)
             .withColumn("last_needed", F.to_date("span_end"))
             .transform(_per_needed_date)
-            .join(arrivals.drop("first_request", "last_request"), ["line_id", "event_date"])
+            .join(arrivals.drop("first_request", "last_request"), EVENT_DAY)
             .where((last_new >= F.col("first_request")) & (first_new <= F.col("span_end")))
         )
 
@@ -115,7 +117,7 @@ class EventArchive:
         """Append the batch, and return the times it covers per line and date."""
         time = F.col("event_time")
         request = F.when(F.col("source_table") == REQUESTS.name, time)
-        arrivals = batch.groupBy("line_id", "event_date").agg(
+        arrivals = batch.groupBy(EVENT_DAY).agg(
             *named(first_new=F.min(time), last_new=F.max(time)),
             *named(first_request=F.min(request), last_request=F.max(request)),
         )
@@ -126,7 +128,8 @@ class EventArchive:
     def _request_days(self, arrivals: DataFrame) -> DataFrame:
         """Each line's first and last request per date, kept so that no batch rereads them all."""
         table = self.state.open(REQUEST_DAYS)
-        new = arrivals.withColumnRenamed("event_date", "process_date").select(table.columns).dropna()
+        dated = arrivals.withColumnRenamed("event_date", "process_date")
+        new = dated.select(table.columns).dropna()
         both = new.unionByName(table.read().join(new, LINE_DAY, "semi"))
         extent = named(first_request=F.min("first_request"), last_request=F.max("last_request"))
         table.upsert(both.groupBy(LINE_DAY).agg(*extent))
@@ -141,7 +144,7 @@ class EventArchive:
         line_days, needed = side_by_side(
             self.state.spark,
             lambda: Lookup(needs.select(LINE_DAY).distinct(), LINE_DAY),
-            lambda: Lookup(needs.select("line_id", "event_date").distinct(), ["line_id", "event_date"]),
+            lambda: Lookup(needs.select(EVENT_DAY).distinct(), EVENT_DAY),
         )
         events = needed.join(self.events.read(found["needed"]), "semi", spread_by="event_time")
         return Revision(line_days, found["outdated"], PlantEvents.from_stacked(events))

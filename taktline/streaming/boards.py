@@ -116,12 +116,14 @@ class WorkOrderProgressStream(StreamingJob):
         )
         # Every scan that has just won or lost a window is among the revision's events.
         changed = Lookup(revision.events.scans.select(ORDER_ITEM).dropna().distinct(), ORDER_ITEM)
-        totals = named(units=F.sum("units"), first_scan=F.min("first_scan"), last_scan=F.max("last_scan"))
-        units = changed.join(subtotals.read(), "semi", spread_by="line_id")
-        progress = describe_products(
-            units.groupBy(ORDER_ITEM).agg(*totals), self.catalog(), spread_by="work_order", missing=""
+        extent = named(first_scan=F.min("first_scan"), last_scan=F.max("last_scan"))
+        totals = (
+            changed.join(subtotals.read(), "semi", spread_by="line_id")
+            .groupBy(ORDER_ITEM)
+            .agg(F.sum("units").alias("units"), *extent)
         )
-        self.table.replace(progress, self.table.partitions_of(changed.table), scope=changed)
+        progress = describe_products(totals, self.catalog(), spread_by="work_order", missing="")
+        self.table.replace(progress, scope=changed)
 
 
 def stream_line_status(
