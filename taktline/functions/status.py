@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ NO_STATUS = "no_status"
 NO_STATES = "no_states"
 INVALID_VALUE = "invalid_value"
 
+# A state's number is its place in this list.
+STATE_LABELS = (NO_STATUS, *PHASE_LABELS, INVALID_VALUE)
+
 _WORD_LIMIT = float(2**63)
 
 
@@ -47,28 +52,37 @@ def phase_bits(word: ColumnOrName) -> Column:
 
 
 def current_phase(word: ColumnOrName) -> Column:
-    """The number, 1 to 6, of the highest phase bit that is set; null if none is."""
-    bits = phase_bits(word)
-    return F.when(bits > 0, F.length(F.bin(bits)))
+    """The number, 1 to 6, of the highest phase bit that is set; 0 if none is."""
+    return _entry([bits.bit_length() for bits in range(PHASE_MASK + 1)], phase_bits(word))
+
+
+def current_state(status: ColumnOrName) -> Column:
+    """The state number of a raw status. A missing status reads as one without any bit."""
+    invalid = F.lit(STATE_LABELS.index(INVALID_VALUE))
+    return F.coalesce(current_phase(status_word(F.zeroifnull(status))), invalid)
+
+
+def state_label(state: ColumnOrName) -> Column:
+    """The label of a state number."""
+    return _entry(STATE_LABELS, as_column(state))
 
 
 def current_label(status: ColumnOrName) -> Column:
     """The label of the furthest phase in a raw status."""
-    return _describe(status, [labels[-1] if labels else NO_STATUS for labels in _labels_by_bits()])
+    return state_label(current_state(status))
 
 
 def history_text(status: ColumnOrName) -> Column:
     """The labels of all phases in a raw status, low to high, separated by spaces."""
-    return _describe(status, [" ".join(labels) or NO_STATES for labels in _labels_by_bits()])
-
-
-def _labels_by_bits() -> list[list[str]]:
     phases = list(zip(PHASE_LABELS, MILESTONE_BITS.values()))
-    return [[label for label, bit in phases if bits & bit] for bits in range(PHASE_MASK + 1)]
+    texts = [
+        " ".join(label for label, bit in phases if bits & bit) or NO_STATES
+        for bits in range(PHASE_MASK + 1)
+    ]
+    known = _entry(texts, phase_bits(status_word(F.zeroifnull(status))))
+    return F.coalesce(known, F.lit(INVALID_VALUE))
 
 
-def _describe(status: ColumnOrName, text_by_bits: list[str]) -> Column:
-    """Look the text up in a constant array. A missing status reads as one without any bit."""
-    bits = phase_bits(status_word(F.coalesce(status, F.lit(0.0)))).cast("int")
-    texts = F.split(F.lit(",".join(text_by_bits)), ",")
-    return F.coalesce(F.get(texts, bits), F.lit(INVALID_VALUE))
+def _entry(constants: Sequence[int | str], index: Column) -> Column:
+    """Look a value up in a constant array, which is cheaper per row than a chain of tests."""
+    return F.get(F.expr(f"array({', '.join(map(repr, constants))})"), index.cast("int"))

@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import named
-from taktline.functions.status import INVALID_VALUE, NO_STATUS, PHASE_LABELS
+from taktline.functions.status import PHASE_LABELS, STATE_LABELS, state_label
 from taktline.plans.correlation import read_facts
 from taktline.plans.paths import state_paths
 
-# A state's digit is its place in this list. The last one is success; failure comes after it.
-STATES = (NO_STATUS, INVALID_VALUE, *PHASE_LABELS)
-SUCCESS = len(STATES) - 1
-FAILURE = len(STATES)
+# Success is the state of the last phase. Failure takes the first digit that no state has.
+SUCCESS = STATE_LABELS.index(PHASE_LABELS[-1])
+FAILURE = len(STATE_LABELS)
 
 
 def count_steps(facts: DataFrame) -> DataFrame:
@@ -21,11 +20,11 @@ def count_steps(facts: DataFrame) -> DataFrame:
 
     A walk stops at its first success, and otherwise takes one last step to failure.
     """
-    digit = F.array_position(F.lit(list(STATES)), F.col("v24_description")) - 1
+    paths = state_paths(facts, F.col("state"))
     ended = F.concat("path", F.lit(str(FAILURE)))
     walk = F.regexp_replace(ended, f"{SUCCESS}.*", str(SUCCESS))
     steps = F.explode(F.regexp_extract_all(walk, F.lit("(?=(..))"))).alias("step")
-    return state_paths(facts, digit).select("line_id", steps).groupBy("line_id", "step").count()
+    return paths.select("line_id", steps).groupBy("line_id", "step").count()
 
 
 def finish_probabilities(steps: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def finish_probabilities(steps: DataFrame) -> DataFrame:
     state leads. In the end every row flows only to success and to failure.
     """
     digits = F.sequence(F.lit(0), F.lit(FAILURE))
-    open_digits = F.sequence(F.lit(0), F.lit(SUCCESS - 1))
+    open_digits = F.lit([digit for digit in range(FAILURE) if digit != SUCCESS])
 
     def counts_from(source: Column) -> Column:
         def count_to(target: Column) -> Column:
@@ -58,12 +57,12 @@ def finish_probabilities(steps: DataFrame) -> DataFrame:
     return (
         steps.groupBy("line_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("step", "count"))).alias("counts"))
-        .select("line_id", F.transform(open_digits, counts_from).alias("matrix"))
+        .select("line_id", F.transform(digits, counts_from).alias("matrix"))
         .select("*", F.posexplode(solved).alias("state", "outcome"))
         .select(
             "line_id",
             *named(
-                current_label=F.lit(list(STATES))[state],
+                current_label=state_label(state),
                 visits=_total(F.col("matrix")[state]).cast("bigint"),
                 finish_probability=F.try_divide(outcome[SUCCESS], _total(outcome)),
             ),

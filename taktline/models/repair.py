@@ -26,10 +26,10 @@ from taktline.plans.cycles import (
     build_request_ledger,
     is_worked_through,
 )
-from taktline.sources.logs import PlantEvents
+from taktline.sources.logs import READINGS, PlantEvents
 from taktline.workspace import materialize
 
-# Phases as ``current_phase`` numbers them, and 0 for a controller that has been reset.
+# Phases as ``current_phase`` numbers them.
 IDLE, SIDE_A_RUNNING, SIDE_B_DONE, ENDED = 0, 1, 5, 6
 
 # How long before a unit's first sign of life its lost request is placed.
@@ -48,8 +48,8 @@ def infer_lost_requests(events: PlantEvents) -> DataFrame:
         events.readings.where(word.isNotNull()),
         LINE,
         time="event_time",
-        value=F.zeroifnull(current_phase(word)),
-        first_by="record_id",
+        value=current_phase(word),
+        raw=READINGS.raw_rows(),
     )
     scans = events.scans.select("line_id", time, F.lit(True).alias("has_scan"))
     details = ["run_value", "run_end", "next_start", "next_value", "has_scan"]

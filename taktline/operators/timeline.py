@@ -3,13 +3,13 @@
 A window over all rows of one key would give the busiest key to a single task. These operators cut
 each key's timeline into calendar days instead, and copy into every day the little that it needs to
 know about the others. A day is bounded by its 86,400 seconds however many raw rows its key has:
-inputs either come reduced to a row or two per second, or name a ``first_by`` column and are thinned
-here.
+inputs either come reduced to a row or two per second, or are declared as ``RawRows``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -23,6 +23,29 @@ from taktline.operators.lookup import Lookup
 Keep = Literal["matches", "events", "intervals"]
 
 _DAY = "_day"
+_PART = "_part"
+_NO_DAY = -(2**31)
+
+
+@dataclass(frozen=True)
+class RawRows:
+    """Declares that any number of rows may share a second, and which of them count.
+
+    By default that is the one with the least ``id_column``; with ``every_id``, one row per id. A
+    ``date_column`` that already holds each row's date saves working it out from the time.
+
+    Nearly every row has its second to itself, so aggregating them all would shuffle the whole input
+    once more for nothing. Instead a count finds the days with more rows than seconds. Only these
+    are aggregated ahead; on the others, surplus rows are skipped in the sort that is made anyway.
+    """
+
+    id_column: str
+    date_column: str | None = None
+    every_id: bool = False
+
+    def identity(self, time: str) -> str:
+        """The column in which rows of a key are equal if only one of them counts."""
+        return self.id_column if self.every_id else time
 
 
 def look_back(rows: DataFrame, keys: Sequence[str], time: str, **values: Column) -> DataFrame:
@@ -73,14 +96,13 @@ def interval_join(
     start: str,
     end: str,
     time: str,
-    first_by: str | None = None,
+    raw: RawRows | None = None,
     keep: Keep = "matches",
 ) -> DataFrame:
     """Give each event the columns of the interval ``(start, end]`` of its key that holds it.
 
     A key's intervals must not overlap. Each is announced on every day it touches and sorted in
-    among that day's events, so no pairs are compared and the events are shuffled once. Of events in
-    the same second, ``first_by`` keeps only the one that is least in that column.
+    among that day's events, so no pairs are compared and the events are shuffled once.
 
     ``keep="events"`` also returns the events outside all intervals, with null interval columns.
     ``keep="intervals"`` also returns the announcements, with null event columns, which lets a
@@ -90,29 +112,36 @@ def interval_join(
     announcements = intervals.select(
         *keys,
         F.explode(F.sequence(_day_number(start), _day_number(end))).alias(_DAY),
-        *named(_at=F.col(start), _announces=F.lit(True), _interval=payload),
-    )
-    merged = (
-        _by_day(events, keys, time, first_by)
-        .withColumns({"_at": F.col(time), "_announces": F.lit(False)})
-        .unionByName(announcements, allowMissingColumns=True)
+        F.col(start).alias(time),
+        *named(_announces=F.lit(True), _interval=payload),
     )
+    dated, crowded = _by_day(events, keys, time, raw)
+    sweep = [*keys, _DAY]
+    if crowded and raw.every_id:
+        # A day that is still crowded is split by id, and each part hears all its announcements.
+        parts = F.coalesce("_parts", F.lit(1))
+        dated = dated.withColumn(_PART, F.pmod(F.hash(raw.id_column), parts))
+        announcements = crowded.join(announcements, "left", spread_by=time)
+        announcements = announcements.withColumn(_PART, F.explode(F.sequence(F.lit(0), parts - 1)))
+        sweep.append(_PART)
+
     # An event in an interval's opening second sorts before the announcement, as it is not inside.
-    at, announces = F.col("_at"), F.col("_announces")
-    in_order = Window.partitionBy(*keys, _DAY).orderBy(at, announces, *filter(None, [first_by]))
+    announces = F.col("_announces")
+    in_order = Window.partitionBy(sweep).orderBy(time, announces, *([raw.id_column] if raw else []))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = merged.withColumns(
-        {
-            time: F.when(~announces, at),
-            "_interval": F.last("_interval", ignorenulls=True).over(so_far),
-            "_counts": ~announces & _opens_second(at, in_order) if first_by else ~announces,
-        }
+    counts = ~announces & _changes(raw.identity(time), in_order) if raw else ~announces
+    swept = (
+        dated.withColumn("_announces", F.lit(False))
+        .unionByName(announcements, allowMissingColumns=True)
+        .withColumns({"_interval": F.last("_interval", True).over(so_far), "_counts": counts})
     )
-    inside = F.col("_counts") & (at <= F.col("_interval")[end])
+    inside = F.col("_counts") & (F.col(time) <= F.col("_interval")[end])
     if keep == "events":
         swept = swept.where("_counts").withColumn("_interval", F.when(inside, F.col("_interval")))
+    elif keep == "intervals":
+        swept = swept.where(inside | announces).withColumn(time, F.when(~announces, F.col(time)))
     else:
-        swept = swept.where(inside | announces if keep == "intervals" else inside)
+        swept = swept.where(inside)
     return swept.select(*events.columns, "_interval.*")
 
 
@@ -123,50 +152,52 @@ def collapse_runs(
     time: str,
     value: Column,
     end: str | None = None,
-    first_by: str | None = None,
+    raw: RawRows | None = None,
 ) -> DataFrame:
-    """One row per longest stretch of a key's consecutive rows with the same non-null ``value``.
+    """One row per longest stretch of a key's consecutive seconds with the same non-null ``value``.
 
-    A run has ``run_value``, ``run_start``, ``run_end`` (the greatest ``end``, by default ``time``),
-    ``run_rows`` and its successor's ``next_start`` and ``next_value``. Rows that share a second
-    need ``first_by``, as in ``interval_join``.
+    A run has ``run_value``, ``run_start``, ``run_end`` (its last row's ``end``, by default its
+    ``time``), ``run_rows``, and its successor's ``next_start`` and ``next_value``.
 
     Runs are found within each day. Only a day's first and last run can continue on another day,
     so just those two go on to a second pass over the whole key.
     """
-    in_day = Window.partitionBy(*keys, _DAY).orderBy("run_start")
-    in_key = Window.partitionBy(*keys).orderBy("run_start")
-    opening = F.struct(*named(next_start=F.col("run_start"), next_value=F.col("run_value")))
-    extent = named(
-        run_start=F.min("run_start"), run_end=F.max("run_end"), run_rows=F.sum("run_rows")
+    rows, _ = _by_day(rows, keys, time, raw)
+    if raw:
+        in_order = Window.partitionBy(*keys, _DAY).orderBy(time, raw.id_column)
+        rows = rows.withColumn("_counts", _changes(time, in_order)).where("_counts")
+    single = named(
+        run_value=value, run_start=F.col(time), run_end=F.col(end or time), run_rows=F.lit(1)
     )
+    unknown = {"next_start": F.lit(None), "next_value": F.lit(None)}
+    pieces = _join_pieces(rows.select(*keys, _DAY, *single).withColumns(unknown), [*keys, _DAY])
+    at_edge = F.col("_is_first") | F.isnull("next_start")
+    runs = pieces.where(~at_edge).unionByName(_join_pieces(pieces.where(at_edge), keys))
+    return runs.drop(_DAY, "_is_first")
 
-    def numbered(pieces: DataFrame, order: WindowSpec, adjacent: Column) -> DataFrame:
-        continues = adjacent & F.lag("run_value").over(order).eqNullSafe(F.col("run_value"))
-        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        marked = pieces.withColumn("_opens", ~continues)
-        return marked.withColumn("_run", F.count_if("_opens").over(so_far))
-
-    rows = _by_day(rows, keys, time, first_by)
-    if first_by:
-        in_order = Window.partitionBy(*keys, _DAY).orderBy(time, first_by)
-        rows = rows.withColumn("_counts", _opens_second(F.col(time), in_order)).where("_counts")
-    single = named(run_value=value, run_start=F.col(time), run_end=F.col(end or time))
-    pieces = (
-        numbered(rows.select(*keys, _DAY, *single, F.lit(1).alias("run_rows")), in_day, F.lit(True))
-        .groupBy(*keys, _DAY, "_run", "run_value")
-        .agg(*extent)
-        .withColumns({"_first": F.col("_run") == 1, "_next": F.lead(opening).over(in_day)})
-    )
-    at_edge = F.col("_first") | F.isnull("_next")
-    stitched = (
-        numbered(pieces.where(at_edge), in_key, adjacent=F.col("_first"))
-        .withColumn("_next", F.coalesce("_next", F.lead(opening).over(in_key)))
-        .groupBy(*keys, "_run", "run_value")
-        .agg(*extent, F.max_by("_next", "run_start").alias("_next"))
-    )
-    columns = [*keys, "run_value", "run_start", "run_end", "run_rows", "_next.*"]
-    return pieces.where(~at_edge).select(columns).unionByName(stitched.select(columns))
+
+def _join_pieces(pieces: DataFrame, partition: Sequence[str]) -> DataFrame:
+    """Merge neighbouring pieces of equal value into the last of them.
+
+    A piece that already knows its successor is complete, even if that successor is not present.
+    """
+    in_order = Window.partitionBy(*partition).orderBy("run_start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = {
+        "_following": F.lead("run_start").over(in_order),
+        "next_value": F.coalesce("next_value", F.lead("run_value").over(in_order)),
+        "_origin": F.first("run_start").over(so_far),
+        "_rows": F.sum("run_rows").over(so_far),
+    }
+    rows_before = F.lag("_rows").over(in_order)
+    merged = {
+        "run_start": F.coalesce(F.lag("_following").over(in_order), "_origin"),
+        "next_start": F.coalesce("next_start", "_following"),
+        "run_rows": F.col("_rows") - F.coalesce(rows_before, F.lit(0)),
+        "_is_first": rows_before.isNull(),
+    }
+    closing = pieces.withColumns(ahead).where(~F.col("run_value").eqNullSafe(F.col("next_value")))
+    return closing.withColumns(merged).drop("_following", "_origin", "_rows")
 
 
 def split_spans(spans: DataFrame, start: str, end: str, step_seconds: int, slot: str) -> DataFrame:
@@ -185,31 +216,30 @@ def split_spans(spans: DataFrame, start: str, end: str, step_seconds: int, slot:
     )
 
 
-def _by_day(rows: DataFrame, keys: Sequence[str], time: str, first_by: str | None) -> DataFrame:
-    """Add each row's day. With ``first_by``, see to it that no day has more rows than seconds.
-
-    Nearly every row has its second to itself, so aggregating them all would shuffle the whole input
-    once more for nothing. A count finds the crowded days, and only their rows are aggregated.
-    """
-    rows = rows.withColumn(_DAY, _day_number(time))
-    if first_by is None:
-        return rows
+def _by_day(
+    rows: DataFrame, keys: Sequence[str], time: str, raw: RawRows | None
+) -> tuple[DataFrame, Lookup | None]:
+    """The rows with their day, those of crowded days aggregated; and those days, if any."""
+    date = (raw and raw.date_column) or time
+    rows = rows.withColumn(_DAY, F.coalesce(_day_number(date), F.lit(_NO_DAY)))
+    if raw is None:
+        return rows, None
     day = [*keys, _DAY]
-    crowded = Lookup(rows.groupBy(day).count().where(F.col("count") > DAY), day, days=F.count("*"))
+    sizes = rows.groupBy(day).agg(F.ceil(F.count("*") / DAY).alias("_parts"))
+    crowded = Lookup(sizes.where(F.col("_parts") > 1), day, days=F.count("*"))
     if not crowded.measured["days"]:
-        return rows
-    others = [name for name in rows.columns if name not in (*day, time)]
-    thinned = (
-        crowded.join(rows, "semi", spread_by=time)
-        .groupBy(*day, time)
-        .agg(*(F.min_by(name, first_by).alias(name) for name in others))
-    )
-    return crowded.join(rows, "anti", spread_by=time).unionByName(thinned)
+        return rows, None
+    group = [*day, "_parts", raw.identity(time)]
+    others = (name for name in rows.columns if name not in group)
+    firsts = (F.min_by(name, raw.id_column).alias(name) for name in others)
+    thinned = crowded.join(rows, spread_by=raw.id_column).groupBy(group).agg(*firsts)
+    calm = crowded.join(rows, "anti", spread_by=raw.id_column)
+    return calm.unionByName(thinned, allowMissingColumns=True), crowded
 
 
 def _day_number(time: str) -> Column:
     return F.unix_date(F.to_date(time))
 
 
-def _opens_second(time: Column, in_order: WindowSpec) -> Column:
-    return ~F.lag(time).over(in_order).eqNullSafe(time)
+def _changes(column: str, in_order: WindowSpec) -> Column:
+    return ~F.lag(column).over(in_order).eqNullSafe(F.col(column))

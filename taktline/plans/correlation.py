@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from taktline.functions.clock import MINUTE, floor_time, plus_seconds
 from taktline.functions.columns import named
-from taktline.functions.status import current_label, history_text, status_word
-from taktline.operators.timeline import Keep, interval_join, look_ahead
+from taktline.functions.status import current_label, current_state, history_text, status_word
+from taktline.operators.timeline import Keep, RawRows, interval_join, look_ahead
 from taktline.plans.catalog import describe_products
 from taktline.sources.logs import READINGS, REQUESTS, SCANS, PlantEvents
 from taktline.workspace import materialize_measuring
@@ -78,22 +78,11 @@ def _with_window_end(windows: DataFrame, open_seconds: int) -> DataFrame:
 
 
 def place_in_windows(
-    windows: DataFrame, events: DataFrame, *, first_by: str | None = None, keep: Keep = "matches"
+    windows: DataFrame, events: DataFrame, *, raw: RawRows | None = None, keep: Keep = "matches"
 ) -> DataFrame:
     """Give events their window's columns; ``interval_join`` explains the options."""
     times = {"start": "timestamp_conveyor", "end": "window_end", "time": "event_time"}
-    return interval_join(windows, events, LINE, **times, first_by=first_by, keep=keep)
-
-
-def join_windows(rows: DataFrame, windows: DataFrame, how: str = "inner") -> DataFrame:
-    """Give raw events their window's columns, however many of them share a second.
-
-    Only the distinct seconds are sorted. The events come back through an equi-join, in which
-    adaptive execution splits a crowded second over several tasks.
-    """
-    second = ["line_id", "event_time"]
-    seconds = rows.select(*second).where(F.isnotnull("event_time")).distinct()
-    return rows.join(place_in_windows(windows, seconds), second, how)
+    return interval_join(windows, events, LINE, **times, raw=raw, keep=keep)
 
 
 def build_facts(windows: DataFrame, readings: DataFrame, keep: Keep = "matches") -> DataFrame:
@@ -102,7 +91,7 @@ def build_facts(windows: DataFrame, readings: DataFrame, keep: Keep = "matches")
     Within a second the lowest ``record_id`` counts. With ``keep="intervals"`` every window also
     yields rows without a reading, so that none goes unseen.
     """
-    placed = place_in_windows(windows.drop("scan_id"), readings, first_by="record_id", keep=keep)
+    placed = place_in_windows(windows, readings, raw=READINGS.raw_rows(), keep=keep)
     return placed.select(
         "line_id",
         "timestamp_conveyor",
@@ -114,6 +103,7 @@ def build_facts(windows: DataFrame, readings: DataFrame, keep: Keep = "matches")
             order_id=F.col("work_order"),
             timestamp_equipment=F.col("event_time"),
             field_24=status_word("status_field"),
+            state=current_state("status_field"),
             v24_description=current_label("status_field"),
             is_completed=history_text("status_field"),
         ),
@@ -163,7 +153,7 @@ def correlate_single_line(requests: DataFrame, scans: DataFrame, readings: DataF
         scan_fields=["scan_event_id"],
     )
     readings = on_one_line(readings, "reading_event_id")
-    return place_in_windows(windows, readings, first_by="reading_event_id").select(
+    return place_in_windows(windows, readings, raw=RawRows("reading_event_id")).select(
         F.col("event_time").alias("timestamp_equipment"),
         "timestamp_conveyor",
         "code_timestamp",
@@ -192,14 +182,12 @@ def asof_first_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interval_join_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every distinct reading to the request whose window holds it, scanned or not."""
-    readings = READINGS.read_events(spark, data_dir).select(
-        "record_id", "line_id", "event_time", status_word("status_field").alias("status_word")
-    )
-    return join_windows(readings.distinct(), request_windows(spark, data_dir)).select(
+    windows, readings = request_windows(spark, data_dir), READINGS.read_events(spark, data_dir)
+    return place_in_windows(windows, readings, raw=READINGS.raw_rows(every_id=True)).select(
         "record_id",
         "line_id",
         F.col("event_time").alias("timestamp_equipment"),
         "timestamp_conveyor",
         "window_end",
-        "status_word",
+        status_word("status_field").alias("status_word"),
     )

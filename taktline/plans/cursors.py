@@ -84,16 +84,13 @@ def since_cursors(
     if cursors is None:
         return events if start_day is None else events.where(F.col("event_date") >= start_day)
     lookup = Lookup(cursors.select("line_id", CURSOR), LINE)
-    if start_day is None:
-        start = F.coalesce(CURSOR, "event_time")
-    else:
-        start = F.coalesce(CURSOR, clock_time(start_day))
+    if start_day is not None:
         oldest = lookup.table.agg(F.least(F.min(F.to_date(CURSOR)), F.lit(start_day))).first()[0]
         events = events.where(F.col("event_date") >= oldest)
+    start = F.coalesce(CURSOR, clock_time(start_day or dt.date.min))
+    is_due = F.col("event_time") >= start
     return events.transform(
-        lambda rows: lookup.join(rows, "left", spread_by="event_time")
-        .where(F.col("event_time") >= start)
-        .drop(CURSOR)
+        lambda rows: lookup.join(rows, "left", spread_by="event_time").where(is_due).drop(CURSOR)
     )
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from taktline.functions.columns import named
 from taktline.operators.lookup import Lookup
-from taktline.plans.correlation import join_windows, place_in_windows, windows_with_scans
+from taktline.operators.timeline import RawRows
+from taktline.plans.correlation import place_in_windows, windows_with_scans
 from taktline.plans.cycles import (
     build_request_ledger,
     is_finished,
@@ -28,7 +29,7 @@ def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = windows_with_scans(events.requests, events.scans)
     unmatched = windows.where(F.isnull("code_timestamp")).select(window)
     return (
-        place_in_windows(unmatched, events.readings, first_by="record_id", keep="intervals")
+        place_in_windows(unmatched, events.readings, raw=READINGS.raw_rows(), keep="intervals")
         .groupBy(window)
         .agg(F.count("event_time").alias("lost_readings"))
     )
@@ -89,7 +90,7 @@ def ignored_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the scans that no request matched, and where they contradict the scan that won."""
     raw = SCANS.read(spark, data_dir)
     fields = ["scan_id", "product_code", "operator_id"]
-    scans = raw.select("line_id", SCANS.event_time().alias("event_time"), *fields).distinct()
+    scans = raw.select("line_id", SCANS.event_time().alias("event_time"), *fields)
     windows = windows_with_scans(REQUESTS.read_events(spark, data_dir), SCANS.events(raw)).select(
         "line_id", "timestamp_conveyor", "window_end", F.struct(*fields).alias("matched")
     )
@@ -97,7 +98,7 @@ def ignored_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     differs = {name: ~F.col(name).eqNullSafe(F.col("matched")[name]) for name in fields}
     reason = F.when(F.isnull("event_time"), "no_time").when(in_window, "not_first")
     return (
-        join_windows(scans, windows, "left")
+        place_in_windows(windows, scans, raw=RawRows("scan_id", every_id=True), keep="events")
         .where(differs["scan_id"])
         .select(
             "scan_id",

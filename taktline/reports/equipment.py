@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from taktline import defaults
 from taktline.functions.clock import clock_time, seconds_between
 from taktline.functions.columns import named
-from taktline.functions.status import current_label, current_phase, history_text, status_word
+from taktline.functions.status import (
+    current_label,
+    current_phase,
+    current_state,
+    history_text,
+    state_label,
+    status_word,
+)
 from taktline.operators.ranking import medians
 from taktline.operators.timeline import collapse_runs
 from taktline.plans.correlation import LINE, read_facts
@@ -55,40 +62,36 @@ def equipment_time_range(
     return readings.select("record_id", "line_id", "event_time", word).distinct()
 
 
-def dwell_intervals(readings: DataFrame) -> DataFrame:
-    """Each stretch that a line spent in one state, with the ``next_label`` that followed."""
-    state = current_label("status_field")
-    runs = collapse_runs(readings, LINE, time="event_time", value=state, first_by="record_id")
-    return runs.select(
+def state_runs(readings: DataFrame) -> DataFrame:
+    """Each stretch that a line spent in one state, as ``collapse_runs`` gives it."""
+    state = current_state("status_field")
+    runs = collapse_runs(readings, LINE, time="event_time", value=state, raw=READINGS.raw_rows())
+    return runs.withColumn("dwell_seconds", seconds_between("run_start", "next_start"))
+
+
+def status_dwell_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress the controller log into intervals during which each line stayed in one state."""
+    return state_runs(READINGS.read_events(spark, data_dir)).select(
         "line_id",
         *named(
             interval_start=F.col("run_start"),
             interval_end=F.col("next_start"),
-            current_label=F.col("run_value"),
+            current_label=state_label("run_value"),
             readings=F.col("run_rows"),
-            dwell_seconds=seconds_between("run_start", "next_start"),
-            next_label=F.col("next_value"),
         ),
+        "dwell_seconds",
     )
 
 
-def status_dwell_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compress the controller log into intervals during which each line stayed in one state."""
-    return dwell_intervals(READINGS.read_events(spark, data_dir)).drop("next_label")
-
-
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each controller's moves between states, to expose skipped steps and faulty sensors."""
-    moves = (
-        dwell_intervals(READINGS.read_events(spark, data_dir))
-        .where(F.isnotnull("next_label"))
-        .withColumnsRenamed({"current_label": "from_label", "next_label": "to_label"})
-    )
-    move = ["line_id", "from_label", "to_label"]
-    moves_out = F.sum("value_count").over(Window.partitionBy("line_id", "from_label"))
-    return medians(moves, move, "dwell_seconds").select(
-        *move,
+    moves = state_runs(READINGS.read_events(spark, data_dir)).where(F.isnotnull("next_value"))
+    moves_out = F.sum("value_count").over(Window.partitionBy("line_id", "run_value"))
+    return medians(moves, ["line_id", "run_value", "next_value"], "dwell_seconds").select(
+        "line_id",
         *named(
+            from_label=state_label("run_value"),
+            to_label=state_label("next_value"),
             transitions=F.col("value_count"),
             from_share=F.col("value_count") / moves_out,
             median_dwell_seconds=F.col("median"),
@@ -98,7 +101,7 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cycle_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the paths that cycles really take through the phases, and how common each one is."""
-    paths = state_paths(read_facts(spark, data_dir), current_phase("field_24"))
+    paths = state_paths(read_facts(spark, data_dir), F.nullifzero(current_phase("field_24")))
     variants = paths.groupBy("path").agg(
         *named(
             cycles=F.count("*"),

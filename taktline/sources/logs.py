@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.functions.clock import at_time_of_day, clock_time, floor_time, is_time_of_day
+from taktline.operators.timeline import RawRows
 from taktline.sources.files import Source
 from taktline.workspace import side_by_side
 
@@ -42,6 +43,10 @@ class Log(Source):
         timing = {"event_time": self._time(), "event_date": self._date()}
         return rows.where(self.is_timed()).withColumns(timing)
 
+    def raw_rows(self, *, every_id: bool = False) -> RawRows:
+        """How timeline operators should take its events: one per second, or else one per id."""
+        return RawRows(self.id_column, "event_date", every_id)
+
     def read_events(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the log and keep its ``events``."""
         return self.events(self.read(spark, data_dir))

@@ -40,7 +40,7 @@ def test_statuses_without_a_phase(spark, values, expected):
 
 def test_current_phase_is_the_highest_low_bit(spark):
     words = range(-70, 200)
-    expected = [(word & 63).bit_length() or None for word in words]
+    expected = [(word & 63).bit_length() for word in words]
     assert evaluate(spark, "bigint", words, status.current_phase("x")) == expected
 
 

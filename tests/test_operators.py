@@ -13,6 +13,7 @@ from taktline.operators.components import connected_components
 from taktline.operators.least_squares import conjugate_gradient
 from taktline.operators.ranking import medians, number_rows, rank_by_count
 from taktline.operators.timeline import (
+    RawRows,
     collapse_runs,
     interval_join,
     look_ahead,
@@ -95,11 +96,25 @@ def test_a_crowded_day_is_thinned_to_the_same_first_rows(spark, join_strategy):
     )
     whole_day = [(key, at("00:00"), at("+00:00")) for key in (0, 1)]
     intervals = table(spark, whole_day, "key int, opens timestamp_ntz, closes timestamp_ntz")
-    joined = interval_join(intervals, events, ["key"], **BOUNDS, first_by="rank")
+    joined = interval_join(intervals, events, ["key"], **BOUNDS, raw=RawRows("rank"))
     expected = [(0, 99_998), (0, 99_999), (1, 99_988), (1, None)]
     assert_same_rows(joined.select("key", "value"), expected)
 
 
+def test_a_crowded_second_is_split_without_losing_or_doubling_an_id(spark, join_strategy):
+    events = spark.range(300_000).select(
+        F.lit(1).alias("key"),
+        F.lit("2024-01-01 12:00:00").cast("timestamp_ntz").alias("time"),
+        F.greatest("id", F.lit(100_000)).alias("id"),
+    )
+    halves = [(1, at("2023-12-30 00:00"), at("12:00")), (1, at("12:00"), at("+00:00"))]
+    intervals = table(spark, halves, "key int, opens timestamp_ntz, closes timestamp_ntz")
+    joined = interval_join(intervals, events, ["key"], **BOUNDS, raw=RawRows("id", every_id=True))
+    tasks = joined.groupBy(F.spark_partition_id(), "closes").count().collect()
+    assert {task.closes for task in tasks} == {at("12:00")}
+    assert sum(task["count"] for task in tasks) == 200_000 and len(tasks) > 1
+
+
 @pytest.mark.parametrize("values", [[1, 2], [1] * 15 + [2], [1]])
 def test_runs_are_stitched_across_days(spark, values):
     rows = timeline(3, values)
