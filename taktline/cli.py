@@ -7,6 +7,7 @@ import datetime as dt
 import inspect
 import json
 import logging
+import signal
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -62,6 +63,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     query, save, cores = (options.pop(name) for name in ("query", "save", "local"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("taktline").setLevel(logging.INFO)
+    # A service manager stops a live stream with SIGTERM; treat that like an interrupt.
+    if options.get("live"):
+        signal.signal(signal.SIGTERM, signal.default_int_handler)
 
     result = query(local_session(cores) if cores else build_session(), **options)
     if save:

@@ -18,8 +18,9 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# The plant's three eight-hour shifts, in order from the first, which starts at six.
+# The plant's shifts, in order from the first of the day.
 SHIFTS = ("early", "late", "night")
+SHIFT_HOURS = 8
 FIRST_SHIFT_HOUR = 6
 
 # Accepted text: HH:mm:ss, alone or after yyyy-MM-dd, with an optional fraction of 1 to 6 digits.
@@ -65,10 +66,16 @@ def week_start(date: ColumnOrName) -> Column:
     return F.trunc(date, "week")
 
 
+def shift_start(time: ColumnOrName) -> Column:
+    """When the shift began during which ``time`` falls."""
+    offset = FIRST_SHIFT_HOUR * HOUR
+    return plus_seconds(floor_time(plus_seconds(time, -offset), SHIFT_HOURS * HOUR), offset)
+
+
 def shift_name(time: ColumnOrName) -> Column:
-    """The shift during which ``time`` falls."""
-    hours_into_day = F.pmod(F.hour(time) - FIRST_SHIFT_HOUR, 24)
-    return F.lit(list(SHIFTS))[(hours_into_day * len(SHIFTS) / 24).cast("int")]
+    """The name of the shift during which ``time`` falls."""
+    hours_worked = F.pmod(F.hour(time) - FIRST_SHIFT_HOUR, 24)
+    return F.lit(list(SHIFTS))[(hours_worked / SHIFT_HOURS).cast("int")]
 
 
 def time_of_day(time: ColumnOrName) -> Column:

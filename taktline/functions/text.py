@@ -1,26 +1,19 @@
-"""Text normalisation that Spark has no built-in function for."""
+"""Text normalisation."""
 
 from __future__ import annotations
 
-import unicodedata
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from taktline.functions.columns import ColumnOrName
-
+from taktline.functions.columns import ColumnOrName, as_column
 
-def fold_spelling(text: ColumnOrName) -> Column:
-    """``text`` without accents or trailing spaces, in upper case.
+# Spark has no function for Unicode decomposition, but ships this class for its collations.
+_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
-    Unicode decomposition runs in Python, so apply this to aggregated rows, not to whole logs.
-    """
 
-    def fold(value: str | None) -> str | None:
-        if value is None:
-            return None
-        parts = unicodedata.normalize("NFD", value)
-        letters = (part for part in parts if not unicodedata.category(part).startswith("M"))
-        return "".join(letters).upper().rstrip(" ")
-
-    return F.udf(fold, "string", useArrow=True)(text)
+def fold_spelling(text: ColumnOrName) -> Column:
+    """``text`` without accents or trailing spaces, in upper case."""
+    text = as_column(text)
+    compatibility_forms = F.lit(False)
+    decomposed = F.reflect(F.lit(_NORMALIZER), F.lit("decompose"), text, compatibility_forms)
+    return F.when(text.isNotNull(), F.rtrim(F.upper(F.regexp_replace(decomposed, r"\p{M}", ""))))

@@ -67,6 +67,15 @@ class Backlog:
         """The request dates that may have gained facts."""
         return self.windows.agg(F.collect_set(F.to_date("timestamp_conveyor"))).first()[0]
 
+    def store(self, facts: Table, cursors: Table) -> None:
+        """Add the new facts, and only then move the cursors.
+
+        A pass that fails leaves the cursors, so the next one covers the same requests again and
+        skips whatever was stored already.
+        """
+        facts.insert_new(self.facts)
+        store_cursors(cursors, latest_requests(self.windows))
+
 
 def load_cursors(table: Table) -> DataFrame | None:
     """The stored cursors, or None before any were stored."""
@@ -75,6 +84,8 @@ def load_cursors(table: Table) -> DataFrame | None:
 
 def store_cursors(table: Table, cursors: DataFrame, *, forward: bool = False) -> None:
     """Set the cursors of the given lines; with ``forward``, only where that moves them on."""
+    if not table.is_empty():
+        cursors = cursors.join(table.read(), ["line_id", CURSOR], "anti")
     origin = {"write_id": F.lit(None).cast("bigint"), "updated_at": F.localtimestamp()}
     table.upsert(cursors.withColumns(origin), order=[CURSOR] if forward else [])
 
@@ -84,25 +95,20 @@ def import_cursor_writes(table: Table, writes: DataFrame) -> None:
     table.upsert(valid_writes(writes), order=("updated_at", "write_id"))
 
 
-def correlate_backlog(
-    warehouse: Warehouse, events: PlantEvents, catalog: DataFrame, start_day: dt.date | None = None
-) -> None:
-    """One pass: add the facts from the cursors on, and only then move the cursors.
-
-    A pass that fails leaves the cursors, so the next one covers the same requests again and skips
-    whatever was stored already.
-    """
-    backlog = Backlog.find(events, catalog, load_cursors(warehouse.cursors), start_day)
-    warehouse.facts.insert_new(backlog.facts)
-    store_cursors(warehouse.cursors, latest_requests(backlog.windows))
-
-
 def correlate_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start_day: dt.date | None = None,
 ) -> DataFrame:
-    """Link requests, scans and readings by time, store them as facts and return that table."""
+    """Link requests, scans and readings by time, store them as facts and return that table.
+
+    Each line is taken up at its stored cursor, else on ``start_day``, else at its first request.
+    """
     warehouse = Warehouse(spark, output_dir)
-    correlate_backlog(warehouse, PlantEvents.read(spark, data_dir), CATALOG.read(spark, data_dir))
+    events, catalog = PlantEvents.read(spark, data_dir), CATALOG.read(spark, data_dir)
+    backlog = Backlog.find(events, catalog, load_cursors(warehouse.cursors), start_day)
+    backlog.store(warehouse.facts, warehouse.cursors)
     return warehouse.facts.read()
 
 
@@ -115,9 +121,7 @@ def resume_from_cursor(
     """Pick up each line at its saved checkpoint, else on ``start_day``, and store the backlog."""
     warehouse = Warehouse(spark, output_dir)
     import_cursor_writes(warehouse.cursors, CURSOR_WRITES.read(spark, data_dir))
-    events, catalog = PlantEvents.read(spark, data_dir), CATALOG.read(spark, data_dir)
-    correlate_backlog(warehouse, events, catalog, start_day)
-    return warehouse.facts.read()
+    return correlate_events(spark, data_dir, warehouse.root, start_day)
 
 
 def upsert_cursor_state(
@@ -130,7 +134,10 @@ def upsert_cursor_state(
 
 
 def advance_cursor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Move each cursor to its line's latest scanned request, and count the unscanned ones."""
+    """Move each cursor to its line's latest scanned request, and count the unscanned ones.
+
+    No facts are stored, so later passes at the same location skip everything before these cursors.
+    """
     requests, scans = REQUESTS.read_events(spark, data_dir), SCANS.read_events(spark, data_dir)
     windows = windows_with_scans(requests, scans)
     times = materialize(windows.select("line_id", "timestamp_conveyor", "code_timestamp"))
@@ -143,10 +150,9 @@ def recover_cursor(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Rebuild cursors that were lost or ran ahead of the facts, and say what happened to each."""
     warehouse = Warehouse(spark, output_dir)
     import_cursor_writes(warehouse.cursors, CURSOR_WRITES.read(spark, data_dir))
-    facts = _stored_or_fresh_facts(warehouse, data_dir)
+    facts = _stored_or_fresh_facts(spark, data_dir, output_dir)
     recovered = materialize(reconcile_cursors(warehouse.cursors.read(), facts))
-    moved = ~F.col(CURSOR).eqNullSafe(F.col("saved_cursor"))
-    store_cursors(warehouse.cursors, recovered.where(moved))
+    store_cursors(warehouse.cursors, recovered)
     return recovered
 
 
@@ -154,13 +160,12 @@ def processing_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Summarize all facts in one row, for the status report at start-up and shutdown."""
-    return fact_totals(_stored_or_fresh_facts(Warehouse(spark, output_dir), data_dir))
+    return fact_totals(_stored_or_fresh_facts(spark, data_dir, output_dir))
 
 
-def _stored_or_fresh_facts(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """The stored facts; at a location that holds none yet, those that the logs give."""
-    facts = warehouse.facts
-    return read_facts(warehouse.spark, data_dir) if facts.is_empty() else facts.read()
+def _stored_or_fresh_facts(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    """The facts stored at ``output_dir``; for a trial without one, those that the logs give."""
+    return Warehouse(spark, output_dir).facts.read() if output_dir else read_facts(spark, data_dir)
 
 
 def late_event_handling(

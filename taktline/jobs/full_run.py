@@ -18,7 +18,9 @@ from taktline.sources.logs import PlantEvents
 logger = logging.getLogger(__name__)
 
 
-def process_logs(warehouse: Warehouse, events: PlantEvents, catalog: DataFrame) -> None:
+def process_logs(
+    warehouse: Warehouse, events: PlantEvents, catalog: DataFrame, start_day: dt.date | None = None
+) -> None:
     """Store the facts from the cursors on, refresh the dates they touch, then move the cursors.
 
     The cursors come last, so a run that stops at any step is simply made again. If they are lost,
@@ -32,9 +34,10 @@ def process_logs(warehouse: Warehouse, events: PlantEvents, catalog: DataFrame)
     if cursors is None and facts.has_finished_write():
         cursors = latest_requests(facts.read())
 
-    backlog = Backlog.find(events, catalog, cursors)
+    backlog = Backlog.find(events, catalog, cursors, start_day)
     facts.insert_new(backlog.facts)
-    refresh_from_facts(warehouse, catalog, None if refresh_all else backlog.dates())
+    dates = None if refresh_all else backlog.dates()
+    refresh_from_facts(warehouse, facts.scan(dates), catalog, dates)
     store_cursors(warehouse.cursors, latest_requests(backlog.windows))
     log_fact_totals(warehouse, "end")
 
@@ -48,11 +51,18 @@ def log_fact_totals(warehouse: Warehouse, moment: str) -> None:
 
 
 def full_processing_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start_day: dt.date | None = None,
 ) -> DataFrame:
-    """Run the whole system once, and count the rows and cycles stored per table and date."""
+    """Run the whole system once, and count the rows and cycles stored per table and date.
+
+    Lines without a cursor start on ``start_day``, or else at their first request.
+    """
     warehouse = Warehouse(spark, output_dir)
-    process_logs(warehouse, PlantEvents.read(spark, data_dir), CATALOG.read(spark, data_dir))
+    events, catalog = PlantEvents.read(spark, data_dir), CATALOG.read(spark, data_dir)
+    process_logs(warehouse, events, catalog, start_day)
     return rows_per_date(warehouse.data_tables())
 
 

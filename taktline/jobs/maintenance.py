@@ -1,4 +1,4 @@
-"""Look after stored tables: count, measure, compact and repair them."""
+"""Look after stored tables: count, measure and compact them."""
 
 from __future__ import annotations
 
@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from taktline.functions.columns import named
 from taktline.sinks.table import Table
-from taktline.sinks.warehouse import FACTS
-from taktline.workspace import materialize, materialize_measuring, side_by_side
+from taktline.workspace import side_by_side
 
 MEBIBYTE = 1024**2
 
@@ -46,11 +45,7 @@ def rows_per_date(tables: Sequence[Table]) -> DataFrame:
 
 def measure_tables(tables: Sequence[Table]) -> DataFrame:
     """Each table's ``row_count`` and ``size_mb``, numbered by falling size."""
-    totals = named(
-        row_count=F.zeroifnull(F.sum("rows")),
-        size_mb=F.round(F.zeroifnull(F.sum("bytes")) / MEBIBYTE, 2),
-    )
-    sizes = _per_table(tables, (table.files().agg(*totals) for table in tables))
+    sizes = _per_table(tables, map(_size, tables))
     entry = F.struct((-F.col("size_mb")).alias("falling_size"), *sizes.columns)
     ranked = sizes.agg(F.sort_array(F.collect_list(entry)).alias("tables"))
     return ranked.select(F.posexplode("tables").alias("place", "entry")).select(
@@ -58,6 +53,11 @@ def measure_tables(tables: Sequence[Table]) -> DataFrame:
     )
 
 
+def _size(table: Table) -> DataFrame:
+    size = table.files().agg(F.round(F.zeroifnull(F.sum("bytes")) / MEBIBYTE, 2))
+    return table.scan().agg(F.count("*").alias("row_count")).withColumn("size_mb", size.scalar())
+
+
 def compact_all(tables: Sequence[Table]) -> DataFrame:
     """Compact each table where it is, and report its rows and files before and after.
 
@@ -68,7 +68,7 @@ def compact_all(tables: Sequence[Table]) -> DataFrame:
 
 
 def _compact(table: Table) -> DataFrame:
-    files, rows = table.files().agg(F.count("*"), F.zeroifnull(F.sum("rows"))).first()
+    rows, files = table.scan().count(), table.files().count()
     table.compact()
     return table.scan().agg(
         *named(
@@ -76,37 +76,6 @@ def _compact(table: Table) -> DataFrame:
             rows_after=F.count("*"),
             cycles=_cycle_count(table),
             files_before=F.lit(files).cast("bigint"),
-            files_after=F.count_distinct("_metadata.file_path"),
+            files_after=F.lit(table.files().count()).cast("bigint"),
         )
     )
-
-
-def compare_facts(stored: DataFrame, true: DataFrame) -> DataFrame:
-    """Per line and request date on which they differ, what would turn ``stored`` into ``true``."""
-    values = F.struct(*(name for name in FACTS.names if name not in FACTS.key))
-    pairs = stored.select(*FACTS.key, values.alias("old")).join(
-        true.select(*FACTS.key, values.alias("new")), list(FACTS.key), "full"
-    )
-    changes = {
-        "facts_added": F.count_if(F.isnull("old")),
-        "facts_removed": F.count_if(F.isnull("new")),
-        "facts_changed": F.count_if(F.col("old") != F.col("new")),
-    }
-    return (
-        pairs.groupBy("line_id", F.to_date("timestamp_conveyor").alias("process_date"))
-        .agg(*named(**changes, facts_after=F.count("new")))
-        .where(F.greatest(*changes) > 0)
-    )
-
-
-def repair_facts(table: Table, true: DataFrame) -> DataFrame:
-    """Overwrite the dates on which the stored facts differ from the ``true`` ones.
-
-    Returns what differed. A repair that stopped midway finds just the remaining dates next time.
-    """
-    true = materialize(true.select(table.columns))
-    differences, found = materialize_measuring(
-        compare_facts(table.read(), true), dates=F.collect_set("process_date")
-    )
-    table.replace(true.where(F.to_date("timestamp_conveyor").isin(found["dates"])), found["dates"])
-    return differences

@@ -36,15 +36,29 @@ def sketch_days(scans: DataFrame) -> DataFrame:
 
 
 def estimate_periods(sketches: DataFrame, periods: DataFrame) -> DataFrame:
-    """Merge the daily sketches of each valid period; zeros for a period without scans."""
-    estimates = {
+    """Merge the daily sketches of each valid period; zeros for a period without scans.
+
+    Periods are first cut down to the dates that have sketches, and those that then coincide are
+    merged only once.
+    """
+    first, last = sketches.agg(F.min("event_date"), F.max("event_date")).first()
+    covered = named(
+        start_date=F.greatest("start_date", F.lit(first)), end_date=F.least("end_date", F.lit(last))
+    )
+    periods = valid_periods(periods).withColumn("covered", F.struct(covered))
+    # A range is a small row but much work, so its size says nothing about the tasks it needs.
+    tasks = sketches.sparkSession.sparkContext.defaultParallelism
+    ranges = valid_periods(periods.select("covered.*")).repartition(tasks, *PERIOD)
+    figures = {"scan_count": F.sum("scan_count")} | {
         f"approx_{name}": F.hll_sketch_estimate(F.hll_union_agg(name)) for name in SKETCHED_COLUMNS
     }
-    return (
-        join_periods(valid_periods(periods), sketches, [], "event_date", "left")
-        .groupBy(*PERIOD)
-        .agg(*named(scan_count=F.zeroifnull(F.sum("scan_count")), **estimates))
+    estimates = (
+        join_periods(ranges, sketches, [], "event_date")
+        .groupBy(PERIOD)
+        .agg(*named(**figures))
+        .select(F.struct(PERIOD).alias("covered"), *figures)
     )
+    return periods.join(estimates, "covered", "left").drop("covered").fillna(0)
 
 
 def approx_period_distincts(

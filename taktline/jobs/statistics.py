@@ -35,13 +35,15 @@ def refresh_statistics(
     )
 
 
-def refresh_from_facts(warehouse: Warehouse, catalog: DataFrame, dates: Dates = None) -> None:
-    """Bring the four tables in line with the stored facts after ``dates`` have changed there.
+def refresh_from_facts(
+    warehouse: Warehouse, facts: DataFrame, catalog: DataFrame, dates: Dates = None
+) -> None:
+    """Bring the four tables in line with ``facts``: all of the table's rows for ``dates``.
 
     The daily table is kept as one unbroken run from the first to the last date with a cycle.
     """
     cycles, found = materialize_measuring(
-        build_stored_cycles(warehouse.facts.scan(dates)), dates=F.collect_set("process_date")
+        build_stored_cycles(facts), dates=F.collect_set("process_date")
     )
     active = set(found["dates"])
     changed = active if dates is None else set(dates)

@@ -16,7 +16,7 @@ from taktline.workspace import materialize
 WEEK = 7
 
 # A line's own record for a weekday is blended with this many weeks of the plant's rhythm.
-PRIOR_WEEKS = 5.0
+PRIOR_WEEKS = 2.0
 
 
 def forecast_week(cycles: DataFrame, start: dt.date) -> DataFrame:

@@ -37,7 +37,7 @@ NUMBER_FEATURES = ["changeover", "scan_delay", "stray_scan"]
 USUAL_SCAN_SECONDS = 20
 STRAY_SCAN_SECONDS = 240
 
-SLOTS_PER_CODE = 32
+SLOTS_PER_CODE = 16
 MAX_SLOTS = 2**22
 
 MODELS = TableSpec(
@@ -94,7 +94,7 @@ class Predictor:
             numFeatures=min(2 ** (SLOTS_PER_CODE * found["codes"]).bit_length(), MAX_SLOTS),
         )
         penalty = self.prior_cycles / found["rows"]
-        estimator = self.estimator(regParam=penalty, standardization=False, tol=1e-5)
+        estimator = self.estimator(regParam=penalty, standardization=False, tol=1e-4, maxIter=40)
         model = Pipeline(stages=[hasher, estimator]).fit(examples)
 
         # Each fit gets a folder of its own, and is listed as current only once it is complete.
@@ -128,7 +128,7 @@ CYCLE_TIME = Predictor(
     "predicted_seconds",
     label=lambda: F.log("total_seconds"),
     estimator=lambda **settings: LinearRegression(solver="l-bfgs", **settings),
-    prior_cycles=0.5,
+    prior_cycles=0.25,
     output=lambda: F.exp("prediction"),
 )
 

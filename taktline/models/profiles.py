@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -18,13 +19,16 @@ from taktline.plans.correlation import LINE
 from taktline.plans.cycles import WORK_MILESTONES, WORK_PHASES, is_overlong, read_cycles
 from taktline.sinks.table import TableSpec, by_hash
 from taktline.sinks.warehouse import Warehouse
-from taktline.workspace import materialize
+from taktline.workspace import materialize, side_by_side
 
 GAPS = [f"{phase}_seconds" for phase in WORK_PHASES]
 AXES = range(len(GAPS))
 
 CLUSTERS = 4
 
+# K-means can settle on a poor grouping, so the best of several starts is taken.
+RESTARTS = 3
+
 # Added to each variance, so that a phase which never varied still gives a finite score.
 VARIANCE_FLOOR = 0.001
 MIN_TRAINING_CYCLES = 10
@@ -64,17 +68,21 @@ def _distances(centres: Sequence[Sequence[float]]) -> Column:
     return F.array(*(sum((own[axis] - centre[axis]) ** 2 for axis in AXES) for centre in centres))
 
 
+def _fit_centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
+    points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
+    attempts = (KMeans(k=clusters, maxIter=50, tol=1e-3, seed=seed) for seed in range(RESTARTS))
+    models = side_by_side(profiles.sparkSession, *(partial(each.fit, points) for each in attempts))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in tightest.clusterCenters()]
+
+
 def find_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> tuple[DataFrame, DataFrame]:
     """Cluster materialized profiles by k-means: the rows with ``cluster_id``, and the clusters.
 
     K-means can leave a cluster empty when a few profiles hold nearly all the cycles. Such a cluster
-    is restarted at the profile that lies farthest from every centre.
+    is restarted at the outermost profile of the widest other one.
     """
-    centres = [[0.0] * len(GAPS)]
-    if not profiles.isEmpty():
-        points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-        model = KMeans(k=clusters, maxIter=50, tol=1e-3, seed=1).fit(points)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
+    centres = [[0.0] * len(GAPS)] if profiles.isEmpty() else _fit_centres(profiles, clusters)
     while True:
         nearest = F.array_min("distances")
         assigned = profiles.withColumn("distances", _distances(centres)).withColumn(

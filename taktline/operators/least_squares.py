@@ -57,6 +57,8 @@ def conjugate_gradient(
 
         # The next residual's size follows from these sums, which saves a second job per step.
         found = state.measured
+        if not found["error"]:
+            return state.table.select(*unknowns.columns, "solution")
         stride = found["error"] / found["curvature"]
         error = found["error"] - 2 * stride * found["overlap"] + stride**2 * found["stretch"]
         momentum = error / found["error"]

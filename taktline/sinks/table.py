@@ -96,38 +96,40 @@ class Table:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         folder = self._hadoop_path(self.path)
         self._file_system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-        if self.is_empty():
-            self._file_system.mkdirs(folder)
+        if existing := self._matching(f"{self._partition}=*"):
+            newest = existing[len(existing) - 1].getPath().toString()
+            found = spark.read.option("basePath", self.path).parquet(newest).schema
+            require_columns(spec.name, found, self._schema)
         else:
-            require_columns(spec.name, spark.read.parquet(self.path).schema, self._schema)
+            self._file_system.mkdirs(folder)
 
     def is_empty(self) -> bool:
-        """Whether the table has no rows, judged from its folder alone."""
-        return not self._holds(f"{self._partition}=*")
+        """Whether the table has no rows, as its folder alone tells."""
+        return not self._matching(f"{self._partition}=*")
 
     def has_finished_write(self) -> bool:
         """Whether any write has run to its end, unlike a first load that stopped halfway."""
-        return self._holds("_SUCCESS")
+        return bool(self._matching("_SUCCESS"))
 
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """The declared columns of the given partitions, or of all. Read again after a write."""
         return self.scan(partitions).select(self.columns)
 
     def scan(self, partitions: Collection[Any] | None = None) -> DataFrame:
-        """Like ``read``, with the partition and audit columns too."""
-        rows = self.spark.read.schema(self._schema).parquet(self.path)
-        return rows if partitions is None else rows.where(F.col(self._partition).isin(*partitions))
+        """Like ``read``, with the partition and audit columns. Other partitions are not listed."""
+        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
+        if partitions is None:
+            return reader.parquet(self.path)
+        folders = f"{self._partition}={{{','.join(map(str, set(partitions)))}}}"
+        if self._matching(folders):
+            return reader.parquet(f"{self.path}/{folders}")
+        return self.spark.range(0).select().to(self._schema)
 
     def files(self) -> DataFrame:
-        """One row per data file with its ``partition``, ``bytes`` and ``rows``."""
-        file = named(
-            partition=F.col(self._partition),
-            path=F.col("_metadata.file_path"),
-            bytes=F.col("_metadata.file_size"),
-        )
-        return self.scan().select(file).groupBy("partition", "path", "bytes").agg(
-            F.count("*").alias("rows")
-        )
+        """One row per data file with its ``partition`` and ``bytes``, from the listing alone."""
+        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+        partition = F.regexp_extract("path", f"/{self._partition}=([^/]+)/[^/]+$", 1)
+        return reader.load(self.path).select(*named(partition=partition, bytes=F.col("length")))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored keys."""
@@ -194,8 +196,9 @@ class Table:
         if partitions := [row.partition for row in scattered.collect()]:
             self._overwrite(self.scan(partitions))
 
-    def _holds(self, pattern: str) -> bool:
-        return bool(self._file_system.globStatus(self._hadoop_path(self.path, pattern)))
+    def _matching(self, pattern: str) -> Sequence[Any]:
+        """The Hadoop file statuses of the folder's entries that match a glob pattern."""
+        return self._file_system.globStatus(self._hadoop_path(self.path, pattern)) or ()
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the stored columns."""
@@ -256,7 +259,7 @@ class Table:
 
     def _clear(self, partition: Any) -> None:
         """Overwrite a partition with no rows, which a dynamic overwrite cannot express."""
-        if not self._holds(f"{self._partition}={partition}"):
+        if not self._matching(f"{self._partition}={partition}"):
             return
         view = f"table_{uuid.uuid4().hex}"
         no_values = ", ".join("NULL" for name in self._schema.names if name != self._partition)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from taktline.plans.cycles import is_overlong, is_worked_through, summarize_windows
 from taktline.sinks.table import TableSpec, by_date
 from taktline.sources.logs import ALL_LOGS, REQUESTS, SCANS
-from taktline.streaming.archive import EventArchive
 from taktline.streaming.job import StreamingJob
 
 
@@ -25,7 +24,7 @@ class UnmatchedRequestsStream(StreamingJob):
     )
 
     def update(self, batch: DataFrame) -> None:
-        revision = EventArchive(self.state).revise_windows(batch)
+        revision = self.archive.revise_windows(batch)
         revision.apply(self.table, revision.windows().where(F.isnull("code_timestamp")))
 
 
@@ -43,7 +42,7 @@ class CycleAlertsStream(StreamingJob):
     )
 
     def update(self, batch: DataFrame) -> None:
-        revision = EventArchive(self.state).revise_windows(batch)
+        revision = self.archive.revise_windows(batch)
         ledger = summarize_windows(revision.matched_windows(), revision.events.readings)
         alerts = F.array(
             F.when(is_overlong(), "overlong"),

@@ -12,7 +12,7 @@ from taktline.operators.lookup import Lookup
 from taktline.plans.catalog import describe_products
 from taktline.sinks.table import TableSpec, by_date, by_hash
 from taktline.sources.logs import READINGS, REQUESTS, SCANS
-from taktline.streaming.archive import LINE_DAY, EventArchive
+from taktline.streaming.archive import LINE_DAY
 from taktline.streaming.job import StreamingJob
 
 SPAN_SECONDS = HOUR
@@ -79,7 +79,7 @@ class ScanThroughputStream(StreamingJob):
     )
 
     def update(self, batch: DataFrame) -> None:
-        revision = EventArchive(self.state).revise_days(batch, reach_back_seconds=SPAN_SECONDS)
+        revision = self.archive.revise_days(batch, reach_back_seconds=SPAN_SECONDS)
         spans = count_scans_per_span(revision.events.scans, self.catalog())
         revision.apply(self.table, revision.restrict(spans, "span_start"))
 
@@ -104,7 +104,7 @@ class WorkOrderProgressStream(StreamingJob):
     )
 
     def update(self, batch: DataFrame) -> None:
-        revision = EventArchive(self.state).revise_windows(batch)
+        revision = self.archive.revise_windows(batch)
         subtotals = self.state.open(self.subtotals)
         scan = F.col("code_timestamp")
         revision.apply(

@@ -11,7 +11,7 @@ from taktline.plans.correlation import build_facts, describe_facts
 from taktline.plans.cursors import latest_requests
 from taktline.sinks.warehouse import DAYS, FACTS
 from taktline.sources.logs import ALL_LOGS
-from taktline.streaming.archive import EventArchive, Revision
+from taktline.streaming.archive import Revision
 from taktline.streaming.job import StreamingJob
 from taktline.workspace import materialize, side_by_side
 
@@ -23,7 +23,7 @@ class FactsStream(StreamingJob):
     result = FACTS
 
     def update(self, batch: DataFrame) -> None:
-        revision = EventArchive(self.state).revise_windows(batch)
+        revision = self.archive.revise_windows(batch)
         self.revise_facts(revision, revision.matched_windows())
 
     def revise_facts(self, revision: Revision, windows: DataFrame) -> None:
@@ -38,13 +38,14 @@ class PlantStream(FactsStream):
     result = DAYS
 
     def update(self, batch: DataFrame) -> None:
-        revision = EventArchive(self.state).revise_windows(batch)
+        revision = self.archive.revise_windows(batch)
         windows = materialize(revision.matched_windows())
         self.revise_facts(revision, windows)
+        facts = self.warehouse.facts.scan(revision.dates)
         side_by_side(
             self.spark,
             lambda: store_cursors(self.warehouse.cursors, latest_requests(windows), forward=True),
-            lambda: refresh_from_facts(self.warehouse, self.catalog(), revision.dates),
+            lambda: refresh_from_facts(self.warehouse, facts, self.catalog(), revision.dates),
         )
 
 

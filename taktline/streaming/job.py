@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+import threading
+import time
 from abc import ABC, abstractmethod
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +16,15 @@ from taktline.sinks.table import TableSpec
 from taktline.sinks.warehouse import Warehouse
 from taktline.sources.files import CATALOG
 from taktline.sources.logs import Log, stack_logs
+from taktline.streaming.archive import EventArchive
+
+logger = logging.getLogger(__name__)
 
 POLL_SECONDS = 120
 
+# Every batch adds small files to the archive, which are merged after this many batches.
+COMPACT_EVERY = 30
+
 
 class StreamingJob(ABC):
     """Keeps one result table current from the logs in ``data_dir``.
@@ -32,6 +42,13 @@ class StreamingJob(ABC):
         self.warehouse = Warehouse(spark, output_dir)
         self.table = self.warehouse.open(self.result)
         self.state = Warehouse(spark, f"{self.warehouse.root}/streams/{self.result.name}")
+        self._writing = threading.Lock()
+        self._stopping = False
+
+    @cached_property
+    def archive(self) -> EventArchive:
+        """The events that this job has taken in."""
+        return EventArchive(self.state)
 
     def catalog(self) -> DataFrame:
         """The product catalog as it is now."""
@@ -52,23 +69,42 @@ class StreamingJob(ABC):
             for log in self.logs
         )
         trigger = {"processingTime": f"{POLL_SECONDS} seconds"} if live else {"availableNow": True}
+        self._stopping = False
         return (
             self.prepare(events)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: self.update(batch))
+            .foreachBatch(self._take_batch)
             .option("checkpointLocation", f"{self.state.root}/progress")
             .trigger(**trigger)
             .start()
         )
 
+    def stop(self, query: StreamingQuery) -> None:
+        """Let the batch in hand finish its writes, begin no other, and stop the query."""
+        self._stopping = True
+        with self._writing:
+            logger.info("%s: stopping", self.result.name)
+        query.stop()
+
     def run(self, *, live: bool = False, files_per_batch: int | None = None) -> DataFrame:
         """Run until the input is exhausted, or if ``live`` until interrupted; return the table."""
         query = self.start(live=live, files_per_batch=files_per_batch)
         try:
+            # Python cannot take an interrupt cleanly while it waits inside a call to Spark.
+            while live and query.isActive:
+                time.sleep(1)
             query.awaitTermination()
         except KeyboardInterrupt:
+            self.stop(query)
             if not live:
                 raise
-        finally:
-            query.stop()
         return self.table.read()
+
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with self._writing:
+            if self._stopping:
+                raise InterruptedError(f"batch {batch_id} is left for the next start")
+            self.update(batch)
+            if (batch_id + 1) % COMPACT_EVERY == 0:
+                self.archive.events.compact()
+        logger.info("%s: batch %d is stored", self.result.name, batch_id)

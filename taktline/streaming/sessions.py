@@ -15,7 +15,6 @@ from taktline.functions.columns import named
 from taktline.operators.lookup import Lookup
 from taktline.sinks.table import TableSpec, by_date
 from taktline.sources.logs import SCANS
-from taktline.streaming.archive import EventArchive
 from taktline.streaming.job import StreamingJob
 from taktline.workspace import materialize_measuring
 
@@ -79,7 +78,7 @@ class OperatorSessionsStream(StreamingJob):
     )
 
     def update(self, batch: DataFrame) -> None:
-        revision = EventArchive(self.state).revise_days(batch)
+        revision = self.archive.revise_days(batch)
         slots = self.state.open(SLOTS)
         revision.apply(slots, count_slots(revision.events.scans))
         if not revision.dates:

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,12 +31,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _setup:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
         if not folder:
             if not is_local(spark):
                 raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
             folder = tempfile.mkdtemp(prefix="taktline-")
-        if not context.getCheckpointDir():
+        if not in_use or urlparse(folder).path not in in_use:
             context.setCheckpointDir(folder)
     return folder
 

@@ -114,5 +114,5 @@ def test_figures_are_exact_on_and_near_rounding_ties(spark):
 
 def test_spellings_are_folded(spark):
     folded = {"óp1  ": "OP1", " op1": " OP1", "Straße": "STRASSE", "a\t": "A\t", " ": ""}
-    folded[None] = None
+    folded |= {None: None, "ｘ²": "Ｘ²", "e\u0301\u20dd": "E", "한": "\u1112\u1161\u11ab"}
     assert evaluate(spark, "string", folded, fold_spelling("x")) == list(folded.values())

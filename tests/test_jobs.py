@@ -7,16 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from taktline import defaults
+from taktline.jobs.backfill import backfill_late_dates
 from taktline.jobs.facts import correlate_events, recover_cursor
-from taktline.jobs.full_run import full_processing_run, table_size_report
+from taktline.jobs.full_run import full_processing_run, process_logs, table_size_report
 from taktline.jobs.ingest import QUARANTINE, clean_table, ingest_source_logs
-from taktline.jobs.replay import backfill_late_dates, upsert_process_statistics
+from taktline.jobs.replay import upsert_process_statistics
 from taktline.jobs.statistics import process_statistics, refresh_one_day
 from taktline.registry import available_queries
 from taktline.sinks.table import Table
 from taktline.sinks.warehouse import Warehouse
-from taktline.sources.files import SchemaMismatch
-from taktline.sources.logs import ALL_LOGS, READINGS
+from taktline.sources.files import CATALOG, SchemaMismatch
+from taktline.sources.logs import ALL_LOGS, READINGS, PlantEvents
 from tests.helpers import assert_same_rows, assert_tables_match, data_files, rows_of, stated
 from tests.plants import ODD_TIMES, Plant, at, worked_day
 
@@ -101,10 +102,16 @@ def test_an_idle_day_stores_only_a_row_of_zeros(spark, data):
     assert warehouse.operators.is_empty() and warehouse.products.is_empty()
 
 
-def test_backfill_repairs_the_facts_and_then_finds_nothing(spark, data):
+def test_backfill_repairs_facts_and_statistics_and_then_finds_nothing(spark, data):
     warehouse = Warehouse(spark)
+    events, catalog = PlantEvents.read(spark, data["awkward"]), CATALOG.read(spark, data["awkward"])
+    for cutoff in (defaults.CUTOFF, None):
+        process_logs(warehouse, events.known_before(cutoff), catalog)
+    untouched = data_files(f"{warehouse.facts.path}/process_date=2024-02-18")
+
     assert not backfill_late_dates(spark, data["awkward"], warehouse.root).isEmpty()
-    assert_same_rows(warehouse.facts.read(), stated("correlate_events", data["awkward"]))
+    assert_tables_match(warehouse, data["awkward"])
+    assert untouched and untouched < data_files(warehouse.facts.path)
 
     repaired = data_files(warehouse.root)
     assert backfill_late_dates(spark, data["awkward"], warehouse.root).isEmpty()

@@ -82,7 +82,7 @@ def test_a_late_scan_joins_sessions_that_span_several_days(spark, tmp_path):
     assert len(sessions) == 2 and tuple(sessions[0]) == ("OP1", times[0], times[-1], 300, 3)
 
 
-def test_a_batch_that_is_repeated_after_a_failure_counts_once(spark, tmp_path):
+def test_a_batch_that_is_repeated_after_a_failure_counts_once(spark, tmp_path, monkeypatch):
     class FailsAfterWriting(ScanThroughputStream):
         def update(self, batch):
             super().update(batch)
@@ -93,8 +93,12 @@ def test_a_batch_that_is_repeated_after_a_failure_counts_once(spark, tmp_path):
         logs = plant.deliver(tmp_path, str(part), lambda row: row[0] % 2 == part)
     with pytest.raises(StreamingQueryException, match="made to fail"):
         FailsAfterWriting(spark, logs, output).run(files_per_batch=1)
-    counts = ScanThroughputStream(spark, logs, output).run(files_per_batch=1)
-    assert_same_rows(counts, stated("stream_scan_throughput", logs))
+
+    monkeypatch.setattr("taktline.streaming.job.COMPACT_EVERY", 2)
+    job = ScanThroughputStream(spark, logs, output)
+    assert_same_rows(job.run(files_per_batch=1), stated("stream_scan_throughput", logs))
+    archived = data_files(job.archive.events.path)
+    assert len(archived) == len({path.parent for path in archived})
 
 
 def test_a_live_stream_keeps_polling(spark, data):
@@ -105,5 +109,5 @@ def test_a_live_stream_keeps_polling(spark, data):
             assert not query.awaitTermination(1)
         assert query.isActive
     finally:
-        query.stop()
+        job.stop(query)
     assert_same_rows(job.table.read(), stated("stream_line_status", data["worked"]))
