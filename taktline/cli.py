@@ -35,6 +35,14 @@ _OPTION_STYLES = {
     "Database | None": {"type": _database_file, "metavar": "JSON_FILE"},
 }
 
+_OPTION_HELP = {
+    "output_dir": "where the tables are kept; without it, a trial in a new scratch folder",
+    "dates": "the request dates to work on; all by default",
+    "live": "keep polling for new files until interrupted",
+    "cutoffs": "the moments at which runs are replayed before the final one",
+    "database": 'a file holding {"url": ..., "properties": {...}}; without it, a trial',
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per query."""
@@ -49,7 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 default=parameter.default,
-                help="default: %(default)s",
+                help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
                 **_OPTION_STYLES[parameter.annotation],
             )
         command.add_argument("--save", metavar="NEW_DIR", help="write the result there as Parquet")

@@ -120,9 +120,9 @@ class Table:
         reader = self.spark.read.schema(self._schema).option("basePath", self.path)
         if partitions is None:
             return reader.parquet(self.path)
-        folders = f"{self._partition}={{{','.join(map(str, set(partitions)))}}}"
-        if self._matching(folders):
-            return reader.parquet(f"{self.path}/{folders}")
+        wanted = ",".join(map(str, set(partitions)))
+        if folders := self._matching(f"{self._partition}={{{wanted}}}"):
+            return reader.parquet(*(folder.getPath().toString() for folder in folders))
         return self.spark.range(0).select().to(self._schema)
 
     def files(self) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import threading
 import time
 from abc import ABC, abstractmethod
 from functools import cached_property
@@ -42,7 +41,6 @@ class StreamingJob(ABC):
         self.warehouse = Warehouse(spark, output_dir)
         self.table = self.warehouse.open(self.result)
         self.state = Warehouse(spark, f"{self.warehouse.root}/streams/{self.result.name}")
-        self._writing = threading.Lock()
         self._stopping = False
 
     @cached_property
@@ -80,10 +78,10 @@ class StreamingJob(ABC):
         )
 
     def stop(self, query: StreamingQuery) -> None:
-        """Let the batch in hand finish its writes, begin no other, and stop the query."""
+        """Let the batch in hand finish and save its progress, begin no other, and stop."""
         self._stopping = True
-        with self._writing:
-            logger.info("%s: stopping", self.result.name)
+        while query.isActive and query.status["isTriggerActive"]:
+            time.sleep(0.2)
         query.stop()
 
     def run(self, *, live: bool = False, files_per_batch: int | None = None) -> DataFrame:
@@ -101,10 +99,9 @@ class StreamingJob(ABC):
         return self.table.read()
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with self._writing:
-            if self._stopping:
-                raise InterruptedError(f"batch {batch_id} is left for the next start")
-            self.update(batch)
-            if (batch_id + 1) % COMPACT_EVERY == 0:
-                self.archive.events.compact()
+        if self._stopping:
+            raise InterruptedError(f"batch {batch_id} is left for the next start")
+        self.update(batch)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            self.archive.events.compact()
         logger.info("%s: batch %d is stored", self.result.name, batch_id)

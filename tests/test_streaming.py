@@ -1,5 +1,7 @@
 """Streams are current after every batch, whatever the order of arrival and wherever they stop."""
 
+import threading
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -101,13 +103,20 @@ def test_a_batch_that_is_repeated_after_a_failure_counts_once(spark, tmp_path, m
     assert len(archived) == len({path.parent for path in archived})
 
 
-def test_a_live_stream_keeps_polling(spark, data):
-    job = LineStatusStream(spark, data["worked"])
+def test_a_live_stream_finishes_its_batch_before_it_stops(spark, data):
+    batch_begun = threading.Event()
+
+    class Watched(LineStatusStream):
+        def update(self, batch):
+            batch_begun.set()
+            super().update(batch)
+
+    job = Watched(spark, data["worked"])
     query = job.start(live=True)
-    try:
-        while not query.lastProgress:
-            assert not query.awaitTermination(1)
-        assert query.isActive
-    finally:
-        job.stop(query)
+    assert batch_begun.wait(120)
+    job.stop(query)
     assert_same_rows(job.table.read(), stated("stream_line_status", data["worked"]))
+
+    batch_begun.clear()
+    job.run()
+    assert not batch_begun.is_set()
