@@ -1,4 +1,4 @@
-"""Run any query or job from the command line. Its keyword parameters become options."""
+"""Run any query or job from the command line. Its parameters become arguments and options."""
 
 from __future__ import annotations
 
@@ -11,10 +11,16 @@ import signal
 from collections.abc import Sequence
 from pathlib import Path
 
+from taktline.jobs.export import publish_tables
+from taktline.jobs.ingest import ingest_databases
+from taktline.jobs.maintenance import compact_warehouse
 from taktline.registry import available_queries
 from taktline.session import build_session, local_session
 from taktline.sources.database import Database
 
+# The jobs that start from databases or from stored tables instead of a folder of logs.
+OPERATIONS = (ingest_databases, publish_tables, compact_warehouse)
+
 
 def _database_file(path: str) -> Database:
     return Database(**json.loads(Path(path).read_text(encoding="utf-8")))
@@ -30,17 +36,22 @@ _OPTION_STYLES = {
     "dt.date": {"type": dt.date.fromisoformat},
     "dt.date | None": {"type": dt.date.fromisoformat},
     "dt.datetime": {"type": dt.datetime.fromisoformat},
+    "dt.datetime | None": {"type": dt.datetime.fromisoformat},
     "Dates": {"type": dt.date.fromisoformat, "nargs": "+"},
     "Sequence[dt.datetime]": {"type": dt.datetime.fromisoformat, "nargs": "*"},
-    "Database | None": {"type": _database_file, "metavar": "JSON_FILE"},
+    "Database": {"type": _database_file},
+    "Database | None": {"type": _database_file},
 }
 
+_CONNECTION_HELP = 'a JSON file holding {"url": ..., "properties": {...}}'
 _OPTION_HELP = {
-    "output_dir": "where the tables are kept; without it, a trial in a new scratch folder",
+    "data_dir": "the folder that holds the input tables",
+    "output_dir": "where the tables are kept",
     "dates": "the request dates to work on; all by default",
     "live": "keep polling for new files until interrupted",
     "cutoffs": "the moments at which runs are replayed before the final one",
-    "database": 'a file holding {"url": ..., "properties": {...}}; without it, a trial',
+    "since": "take only the rows logged from this moment on",
+    **dict.fromkeys(("database", "equipment", "scanner"), _CONNECTION_HELP),
 }
 
 
@@ -48,14 +59,14 @@ def build_parser() -> argparse.ArgumentParser:
     """One sub-command per query."""
     parser = argparse.ArgumentParser(prog="taktline", description="Production-cycle analytics.")
     commands = parser.add_subparsers(title="queries and jobs", metavar="NAME", required=True)
-    for name, query in available_queries().items():
+    for name, query in (available_queries() | {job.__name__: job for job in OPERATIONS}).items():
         text = inspect.getdoc(query)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(query=query)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
-        for parameter in list(inspect.signature(query).parameters.values())[2:]:
+        for parameter in list(inspect.signature(query).parameters.values())[1:]:
+            is_required = parameter.default is parameter.empty
             command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
+                parameter.name if is_required else f"--{parameter.name.replace('_', '-')}",
                 default=parameter.default,
                 help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
                 **_OPTION_STYLES[parameter.annotation],

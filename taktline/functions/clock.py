@@ -8,6 +8,7 @@ here is built on interval arithmetic, which does not.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,6 +67,18 @@ def week_start(date: ColumnOrName) -> Column:
     return F.trunc(date, "week")
 
 
+def within_dates(date: str, ranges: Iterable[tuple[dt.date, dt.date]]) -> Column:
+    """Whether a date column lies in any of the inclusive ranges, in a form that file scans take."""
+    merged: list[list[dt.date]] = []
+    for first, last in sorted(ranges):
+        if merged and (first - merged[-1][1]).days <= 1:
+            merged[-1][1] = max(merged[-1][1], last)
+        else:
+            merged.append([first, last])
+    tests = (f"`{date}` >= DATE '{first}' AND `{date}` <= DATE '{last}'" for first, last in merged)
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def shift_start(time: ColumnOrName) -> Column:
     """When the shift began during which ``time`` falls."""
     offset = FIRST_SHIFT_HOUR * HOUR

@@ -3,32 +3,31 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline import defaults
+from taktline.operators.lookup import Lookup
 from taktline.plans.correlation import (
-    build_facts,
+    WindowSelection,
     describe_facts,
     match_scans,
-    narrow_to,
     read_facts,
     windows_with_scans,
 )
 from taktline.plans.cursors import (
     CURSOR,
+    StartingPoints,
     behind_cursors,
     cursor_progress,
     latest_requests,
     reconcile_cursors,
-    since_cursors,
     valid_writes,
 )
 from taktline.plans.statistics import fact_totals
 from taktline.sinks.table import Table, TableSpec, by_date
-from taktline.sinks.warehouse import Warehouse
+from taktline.sinks.warehouse import FACTS, Warehouse
 from taktline.sources.files import CATALOG, CURSOR_WRITES
 from taktline.sources.logs import REQUESTS, SCANS, PlantEvents
 from taktline.workspace import materialize
@@ -42,39 +41,34 @@ LATE_EVENTS = TableSpec(
 )
 
 
-@dataclass(frozen=True)
 class Backlog:
-    """The matched windows from each line's cursor on, and their facts."""
-
-    windows: DataFrame
-    facts: DataFrame
-
-    @classmethod
-    def find(
-        cls,
-        events: PlantEvents,
-        catalog: DataFrame,
-        cursors: DataFrame | None,
-        start_day: dt.date | None = None,
-    ) -> Backlog:
-        """Correlate the events that ``since_cursors`` leaves."""
-        pending = since_cursors(events, cursors, start_day)
-        matched = match_scans(pending.requests, pending.scans)
-        windows, readings = narrow_to(matched, pending.readings)
-        return cls(windows, describe_facts(build_facts(windows, readings), catalog))
-
-    def dates(self) -> list[dt.date]:
-        """The request dates that may have gained facts."""
-        return self.windows.agg(F.collect_set(F.to_date("timestamp_conveyor"))).first()[0]
-
-    def store(self, facts: Table, cursors: Table) -> None:
-        """Add the new facts, and only then move the cursors.
-
-        A pass that fails leaves the cursors, so the next one covers the same requests again and
-        skips whatever was stored already.
+    """One pass's work: the matched windows from each line's starting point on, and their facts."""
+
+    def __init__(self, events: PlantEvents, catalog: DataFrame, starts: StartingPoints) -> None:
+        pending = starts.pending(events)
+        self._starts = starts
+        self._selection = WindowSelection.of(match_scans(pending.requests, pending.scans))
+        self._facts = describe_facts(self._selection.facts(pending.readings), catalog)
+        self.dates = self._selection.dates()
+
+    def add_facts(self, table: Table, **marks: Column) -> None:
+        """Append the facts whose key is not stored yet, with any further columns.
+
+        Only stored facts from the starting points on can collide. Those are usually one window per
+        line, so the new facts are checked against a broadcast instead of being shuffled.
+        """
+        new = self._facts
+        if not table.is_empty():
+            stored = self._starts.due(table.read(self.dates), "timestamp_conveyor")
+            new = Lookup(stored.select(*FACTS.key), FACTS.key).join(new, "anti", spread_by=None)
+        table.append(new.withColumns(marks))
+
+    def move_cursors(self, table: Table) -> None:
+        """Mark the pass as done, which must come after everything else it stores.
+
+        A pass that fails then leaves the cursors, so the next one covers the same requests again.
         """
-        facts.insert_new(self.facts)
-        store_cursors(cursors, latest_requests(self.windows))
+        store_cursors(table, latest_requests(self._selection.windows))
 
 
 def load_cursors(table: Table) -> DataFrame | None:
@@ -107,8 +101,9 @@ def correlate_events(
     """
     warehouse = Warehouse(spark, output_dir)
     events, catalog = PlantEvents.read(spark, data_dir), CATALOG.read(spark, data_dir)
-    backlog = Backlog.find(events, catalog, load_cursors(warehouse.cursors), start_day)
-    backlog.store(warehouse.facts, warehouse.cursors)
+    backlog = Backlog(events, catalog, StartingPoints(load_cursors(warehouse.cursors), start_day))
+    backlog.add_facts(warehouse.facts)
+    backlog.move_cursors(warehouse.cursors)
     return warehouse.facts.read()
 
 

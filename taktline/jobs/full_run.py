@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taktline.jobs.facts import Backlog, load_cursors, store_cursors
+from taktline.jobs.facts import Backlog, load_cursors
 from taktline.jobs.maintenance import measure_tables, rows_per_date
-from taktline.jobs.statistics import refresh_from_facts
-from taktline.plans.cursors import latest_requests
+from taktline.jobs.statistics import outdated_dates, refresh_from_facts
+from taktline.plans.cursors import StartingPoints, latest_requests
 from taktline.plans.statistics import fact_totals
 from taktline.sinks.warehouse import Warehouse
 from taktline.sources.files import CATALOG
@@ -21,24 +22,22 @@ logger = logging.getLogger(__name__)
 def process_logs(
     warehouse: Warehouse, events: PlantEvents, catalog: DataFrame, start_day: dt.date | None = None
 ) -> None:
-    """Store the facts from the cursors on, refresh the dates they touch, then move the cursors.
+    """Store the facts from the cursors on, refresh the dates that gained any, and move the cursors.
 
     The cursors come last, so a run that stops at any step is simply made again. If they are lost,
-    they are recovered from the facts; nothing then tells how far the statistics had got, and all
-    dates are refreshed.
+    they are recovered from the facts, and every date is checked for statistics that lag behind.
     """
     facts, *_ = warehouse.data_tables()
     log_fact_totals(warehouse, "start")
-    cursors = load_cursors(warehouse.cursors)
-    refresh_all = cursors is None
-    if cursors is None and facts.has_finished_write():
+    cursors = saved = load_cursors(warehouse.cursors)
+    if saved is None and facts.has_finished_write():
         cursors = latest_requests(facts.read())
 
-    backlog = Backlog.find(events, catalog, cursors, start_day)
-    facts.insert_new(backlog.facts)
-    dates = None if refresh_all else backlog.dates()
-    refresh_from_facts(warehouse, facts.scan(dates), catalog, dates)
-    store_cursors(warehouse.cursors, latest_requests(backlog.windows))
+    backlog = Backlog(events, catalog, StartingPoints(cursors, start_day))
+    backlog.add_facts(facts)
+    if dates := outdated_dates(warehouse, None if saved is None else backlog.dates):
+        refresh_from_facts(warehouse, facts.scan(dates), catalog, dates)
+    backlog.move_cursors(warehouse.cursors)
     log_fact_totals(warehouse, "end")
 
 

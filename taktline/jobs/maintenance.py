@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import named
 from taktline.sinks.table import Table
+from taktline.sinks.warehouse import Warehouse
 from taktline.workspace import side_by_side
 
 MEBIBYTE = 1024**2
 
 
-def _per_table(tables: Sequence[Table], summaries: Iterable[DataFrame]) -> DataFrame:
+def per_table(tables: Sequence[Table], summaries: Iterable[DataFrame]) -> DataFrame:
+    """The tables' summaries in one, each row with its ``table_name``."""
     labelled = (
         summary.select(F.lit(table.spec.name).alias("table_name"), "*")
         for table, summary in zip(tables, summaries)
@@ -36,16 +38,16 @@ def rows_per_date(tables: Sequence[Table]) -> DataFrame:
     """The stored rows and the cycles behind them per table and date, to reconcile the tables."""
     counts = (
         table.scan()
-        .groupBy(F.to_date(table.spec.partitioning.source).alias("process_date"))
+        .groupBy(F.col(table.spec.date_column).alias("process_date"))
         .agg(*named(row_count=F.count("*"), cycles=_cycle_count(table)))
         for table in tables
     )
-    return _per_table(tables, counts)
+    return per_table(tables, counts)
 
 
 def measure_tables(tables: Sequence[Table]) -> DataFrame:
     """Each table's ``row_count`` and ``size_mb``, numbered by falling size."""
-    sizes = _per_table(tables, map(_size, tables))
+    sizes = per_table(tables, map(_size, tables))
     entry = F.struct((-F.col("size_mb")).alias("falling_size"), *sizes.columns)
     ranked = sizes.agg(F.sort_array(F.collect_list(entry)).alias("tables"))
     return ranked.select(F.posexplode("tables").alias("place", "entry")).select(
@@ -64,7 +66,12 @@ def compact_all(tables: Sequence[Table]) -> DataFrame:
     A table that fails keeps its files. The others are still compacted before the error is raised.
     """
     steps = (partial(_compact, table) for table in tables)
-    return _per_table(tables, side_by_side(tables[0].spark, *steps))
+    return per_table(tables, side_by_side(tables[0].spark, *steps))
+
+
+def compact_warehouse(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Merge the small files that frequent runs leave in the five data tables."""
+    return compact_all(Warehouse(spark, output_dir).data_tables())
 
 
 def _compact(table: Table) -> DataFrame:

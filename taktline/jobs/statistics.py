@@ -36,22 +36,36 @@ def refresh_statistics(
 
 
 def refresh_from_facts(
-    warehouse: Warehouse, facts: DataFrame, catalog: DataFrame, dates: Dates = None
+    warehouse: Warehouse, facts: DataFrame, catalog: DataFrame, dates: Collection[dt.date]
 ) -> None:
-    """Bring the four tables in line with ``facts``: all of the table's rows for ``dates``.
+    """Bring the four tables and the stored cycles in line with ``facts``: all those of ``dates``.
 
-    The daily table is kept as one unbroken run from the first to the last date with a cycle.
+    The daily table is kept as one unbroken run from the first to the last date with a cycle. The
+    cycles are written last, as they tell ``outdated_dates`` that a date is done.
     """
     cycles, found = materialize_measuring(
         build_stored_cycles(facts), dates=F.collect_set("process_date")
     )
-    active = set(found["dates"])
-    changed = active if dates is None else set(dates)
     side_by_side(
         warehouse.spark,
-        lambda: _refresh_calendar(warehouse, cycles, changed, active),
-        lambda: _refresh_details(warehouse, cycles, catalog, changed),
+        lambda: _refresh_calendar(warehouse, cycles, set(dates), set(found["dates"])),
+        lambda: _refresh_details(warehouse, cycles, catalog, dates),
+    )
+    warehouse.cycles.replace(cycles, dates)
+
+
+def outdated_dates(warehouse: Warehouse, candidates: Dates = None) -> list[dt.date]:
+    """Of the candidates, by default all dates, those that gained facts since their last refresh.
+
+    Passes only ever add facts, so a date is up to date if its stored cycles account for as many
+    facts as it has. Counting those reads none of their columns.
+    """
+    stored = warehouse.facts.scan(candidates).select("process_date", F.lit(1).alias("surplus"))
+    counted = warehouse.cycles.scan(candidates).select(
+        "process_date", -F.col("equipment_records_count")
     )
+    balances = stored.union(counted).groupBy("process_date").agg(F.sum("surplus").alias("surplus"))
+    return [row.process_date for row in balances.where(F.col("surplus") != 0).collect()]
 
 
 def _refresh_calendar(

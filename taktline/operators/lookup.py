@@ -32,14 +32,19 @@ class Lookup:
         self.table, self.measured = materialize_measuring(table, _bytes=size, **measures)
         self.is_small = self.measured.pop("_bytes") <= BROADCAST_LIMIT_BYTES
 
-    def join(self, rows: DataFrame, how: str = "inner", *, spread_by: Column | str) -> DataFrame:
+    def join(
+        self, rows: DataFrame, how: str = "inner", *, spread_by: Column | str | None
+    ) -> DataFrame:
         """An inner, left, semi or anti join of ``rows`` to the table.
 
         ``spread_by`` is a column of ``rows`` that varies within a key. It is hashed for the salt,
-        so a retried task sends every row where the first attempt did.
+        so a retried task sends every row where the first attempt did. Pass None if ``rows`` has few
+        rows per key and so needs no salt.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        if spread_by is None:
+            return rows.join(self.table, self.keys, how)
         copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(SALTS)))
         return salted.join(copies, [*self.keys, _SALT], how).drop(_SALT)

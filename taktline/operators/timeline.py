@@ -32,7 +32,8 @@ class RawRows:
     """Declares that any number of rows may share a second, and which of them count.
 
     By default that is the one with the least ``id_column``; with ``every_id``, one row per id. A
-    ``date_column`` that already holds each row's date saves working it out from the time.
+    ``date_column`` that already holds each row's date saves working it out from the time. A row
+    whose time is null lies in no interval and in no run.
 
     Nearly every row has its second to itself, so aggregating them all would shuffle the whole input
     once more for nothing. Instead a count finds the days with more rows than seconds. Only these

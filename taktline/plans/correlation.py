@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import MINUTE, floor_time, plus_seconds
+from taktline.functions.clock import MINUTE, floor_time, plus_seconds, within_dates
 from taktline.functions.columns import named
 from taktline.functions.status import current_label, current_state, history_text, status_word
 from taktline.operators.timeline import Keep, RawRows, interval_join, look_ahead
@@ -115,12 +116,27 @@ def describe_facts(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     return describe_products(facts, catalog, spread_by="timestamp_equipment", missing="")
 
 
-def narrow_to(windows: DataFrame, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Materialize a selection of windows, and limit the scan of readings to the dates they span."""
-    windows, span = materialize_measuring(
-        windows, first=F.min(F.to_date("timestamp_conveyor")), last=F.max(F.to_date("window_end"))
-    )
-    return windows, readings.where(F.col("event_date").between(span["first"], span["last"]))
+@dataclass(frozen=True)
+class WindowSelection:
+    """Some of the matched windows, materialized, and the first and last date of their spans."""
+
+    windows: DataFrame
+    spans: list[tuple[dt.date, dt.date]]
+
+    @classmethod
+    def of(cls, windows: DataFrame) -> WindowSelection:
+        """Compute the windows. Only their distinct pairs of dates leave the cluster."""
+        span = F.array(F.to_date("timestamp_conveyor"), F.to_date("window_end"))
+        windows, found = materialize_measuring(windows, spans=F.collect_set(span))
+        return cls(windows, [tuple(span) for span in found["spans"]])
+
+    def dates(self) -> set[dt.date]:
+        """The dates of the requests."""
+        return {first for first, _ in self.spans}
+
+    def facts(self, readings: DataFrame) -> DataFrame:
+        """The windows' facts. Readings of dates that no window touches are skipped in the scan."""
+        return build_facts(self.windows, readings.where(within_dates("event_date", self.spans)))
 
 
 def correlate(events: PlantEvents, dates: Collection[dt.date] | None = None) -> DataFrame:
@@ -133,7 +149,7 @@ def correlate(events: PlantEvents, dates: Collection[dt.date] | None = None) ->
     events = events.where(F.col("event_date") >= min(dates, default=None))
     windows = match_scans(events.requests, events.scans)
     wanted = windows.where(F.to_date("timestamp_conveyor").isin(list(dates)))
-    return build_facts(*narrow_to(wanted, events.readings))
+    return WindowSelection.of(wanted).facts(events.readings)
 
 
 def correlate_single_line(requests: DataFrame, scans: DataFrame, readings: DataFrame) -> DataFrame:
@@ -182,7 +198,7 @@ def asof_first_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interval_join_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every distinct reading to the request whose window holds it, scanned or not."""
-    windows, readings = request_windows(spark, data_dir), READINGS.read_events(spark, data_dir)
+    windows, readings = request_windows(spark, data_dir), READINGS.read_dated(spark, data_dir)
     return place_in_windows(windows, readings, raw=READINGS.raw_rows(every_id=True)).select(
         "record_id",
         "line_id",

@@ -73,25 +73,33 @@ def reconcile_cursors(saved: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def since_cursors(
-    events: PlantEvents, cursors: DataFrame | None, start_day: dt.date | None = None
-) -> PlantEvents:
-    """The events at or after their line's cursor. A line without one starts on ``start_day``.
+class StartingPoints:
+    """Where a pass takes up each line: at its cursor, else on ``start_day``, else at its beginning.
 
     The cursor's own request is read again, so that a cycle which was still running gains its rows.
-    With a ``start_day`` every line has a lower bound, and older files are not read at all.
     """
-    if cursors is None:
-        return events if start_day is None else events.where(F.col("event_date") >= start_day)
-    lookup = Lookup(cursors.select("line_id", CURSOR), LINE)
-    if start_day is not None:
-        oldest = lookup.table.agg(F.least(F.min(F.to_date(CURSOR)), F.lit(start_day))).first()[0]
-        events = events.where(F.col("event_date") >= oldest)
-    start = F.coalesce(CURSOR, clock_time(start_day or dt.date.min))
-    is_due = F.col("event_time") >= start
-    return events.transform(
-        lambda rows: lookup.join(rows, "left", spread_by="event_time").where(is_due).drop(CURSOR)
-    )
+
+    def __init__(self, cursors: DataFrame | None, start_day: dt.date | None = None) -> None:
+        self._fallback = clock_time(start_day or dt.date.min)
+        self._first_date = start_day
+        self._cursors = None
+        if cursors is not None:
+            oldest = F.least(F.min(F.to_date(CURSOR)), F.lit(start_day))
+            self._cursors = Lookup(cursors.select("line_id", CURSOR), LINE, oldest=oldest)
+            self._first_date = start_day and self._cursors.measured["oldest"]
+
+    def pending(self, events: PlantEvents) -> PlantEvents:
+        """The events that are ``due``. Given a ``start_day``, older files are not read at all."""
+        if self._first_date is not None:
+            events = events.where(F.col("event_date") >= self._first_date)
+        return events.transform(lambda rows: self.due(rows, "event_time"))
+
+    def due(self, rows: DataFrame, time: str) -> DataFrame:
+        """Of rows on pending dates, those whose ``time`` is not before their line's start."""
+        if self._cursors is None:
+            return rows
+        is_due = F.col(time) >= F.coalesce(CURSOR, self._fallback)
+        return self._cursors.join(rows, "left", spread_by=time).where(is_due).drop(CURSOR)
 
 
 def behind_cursors(events: PlantEvents, cursors: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ from taktline.functions.exact import quotient
 from taktline.functions.status import COMPLETED_WORDS, MILESTONE_BITS, has_milestone, phase_bits
 from taktline.plans.catalog import describe_products
 from taktline.plans.correlation import build_facts, read_facts, windows_with_scans
-from taktline.sources.logs import PlantEvents
+from taktline.sources.files import CYCLES
+from taktline.sources.logs import READINGS, PlantEvents
 
 # A cycle that takes longer than this is flagged as discarded.
 OVERLONG_SECONDS = 30 * MINUTE
@@ -185,8 +186,15 @@ def build_process_rows(cycles: DataFrame, catalog: DataFrame) -> DataFrame:
 def read_cycles(
     spark: SparkSession, data_dir: str, dates: Collection[dt.date] | None = None
 ) -> DataFrame:
-    """The cycles of the logs in ``data_dir``, on all request dates or the given ones."""
-    return build_cycles(read_facts(spark, data_dir, dates))
+    """The cycles of ``data_dir``, on all request dates or the given ones.
+
+    A folder of logs is correlated. The output location of a full run or a stream has its cycles
+    ready, which spares every report the logs and their shuffle.
+    """
+    if READINGS.exists(spark, data_dir) or not CYCLES.exists(spark, data_dir):
+        return build_cycles(read_facts(spark, data_dir, dates))
+    cycles = CYCLES.read(spark, data_dir)
+    return cycles if dates is None else cycles.where(F.col("process_date").isin(list(dates)))
 
 
 def cycle_milestones(spark: SparkSession, data_dir: str) -> DataFrame:

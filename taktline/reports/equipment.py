@@ -71,7 +71,7 @@ def state_runs(readings: DataFrame) -> DataFrame:
 
 def status_dwell_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compress the controller log into intervals during which each line stayed in one state."""
-    return state_runs(READINGS.read_events(spark, data_dir)).select(
+    return state_runs(READINGS.read_dated(spark, data_dir)).select(
         "line_id",
         *named(
             interval_start=F.col("run_start"),
@@ -85,7 +85,7 @@ def status_dwell_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each controller's moves between states, to expose skipped steps and faulty sensors."""
-    moves = state_runs(READINGS.read_events(spark, data_dir)).where(F.isnotnull("next_value"))
+    moves = state_runs(READINGS.read_dated(spark, data_dir)).where(F.isnotnull("next_value"))
     moves_out = F.sum("value_count").over(Window.partitionBy("line_id", "run_value"))
     return medians(moves, ["line_id", "run_value", "next_value"], "dwell_seconds").select(
         "line_id",

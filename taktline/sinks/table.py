@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from taktline.functions.columns import named
 from taktline.operators.lookup import Lookup
 from taktline.sources.files import require_columns
-from taktline.workspace import materialize_measuring
+from taktline.workspace import find_paths, has_path, make_folder, materialize_measuring
 
 AUDIT_COLUMNS = "created_at timestamp, updated_at timestamp"
 SMALL_FILE_BYTES = 16 * 1024**2
@@ -74,6 +74,12 @@ class TableSpec:
     def names(self) -> list[str]:
         return StructType.fromDDL(self.columns).names
 
+    @property
+    def date_column(self) -> str:
+        """The column that dates the rows of a table which is partitioned by date or by month."""
+        layout = self.partitioning
+        return layout.source if layout == by_month(layout.source) else layout.column
+
     def extended(self, name: str, columns: str) -> TableSpec:
         """Another table like this one, with further columns."""
         return replace(self, name=name, columns=f"{self.columns}, {columns}")
@@ -93,23 +99,19 @@ class Table:
             stored.append(f"{self._partition} {spec.partitioning.data_type}")
         self._schema = StructType.fromDDL(", ".join(stored))
 
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        folder = self._hadoop_path(self.path)
-        self._file_system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-        if existing := self._matching(f"{self._partition}=*"):
-            newest = existing[len(existing) - 1].getPath().toString()
-            found = spark.read.option("basePath", self.path).parquet(newest).schema
+        if folders := find_paths(spark, self.path, f"{self._partition}=*"):
+            found = spark.read.option("basePath", self.path).parquet(folders[-1]).schema
             require_columns(spec.name, found, self._schema)
         else:
-            self._file_system.mkdirs(folder)
+            make_folder(spark, self.path)
 
     def is_empty(self) -> bool:
         """Whether the table has no rows, as its folder alone tells."""
-        return not self._matching(f"{self._partition}=*")
+        return not has_path(self.spark, self.path, f"{self._partition}=*")
 
     def has_finished_write(self) -> bool:
         """Whether any write has run to its end, unlike a first load that stopped halfway."""
-        return bool(self._matching("_SUCCESS"))
+        return has_path(self.spark, self.path, "_SUCCESS")
 
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """The declared columns of the given partitions, or of all. Read again after a write."""
@@ -121,8 +123,8 @@ class Table:
         if partitions is None:
             return reader.parquet(self.path)
         wanted = ",".join(map(str, set(partitions)))
-        if folders := self._matching(f"{self._partition}={{{wanted}}}"):
-            return reader.parquet(*(folder.getPath().toString() for folder in folders))
+        if folders := find_paths(self.spark, self.path, f"{self._partition}={{{wanted}}}"):
+            return reader.parquet(*folders)
         return self.spark.range(0).select().to(self._schema)
 
     def files(self) -> DataFrame:
@@ -196,10 +198,6 @@ class Table:
         if partitions := [row.partition for row in scattered.collect()]:
             self._overwrite(self.scan(partitions))
 
-    def _matching(self, pattern: str) -> Sequence[Any]:
-        """The Hadoop file statuses of the folder's entries that match a glob pattern."""
-        return self._file_system.globStatus(self._hadoop_path(self.path, pattern)) or ()
-
     def _shaped(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the stored columns."""
         added = {self._partition: F.expr(self.spec.partitioning.expression)}
@@ -259,7 +257,7 @@ class Table:
 
     def _clear(self, partition: Any) -> None:
         """Overwrite a partition with no rows, which a dynamic overwrite cannot express."""
-        if not self._matching(f"{self._partition}={partition}"):
+        if not has_path(self.spark, self.path, f"{self._partition}={partition}"):
             return
         view = f"table_{uuid.uuid4().hex}"
         no_values = ", ".join("NULL" for name in self._schema.names if name != self._partition)

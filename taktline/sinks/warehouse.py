@@ -1,4 +1,4 @@
-"""The stored tables of the plant: facts, cursors and the four statistics tables."""
+"""The stored tables of the plant: facts, cursors, cycles and the four statistics tables."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from taktline.sinks.table import Table, TableSpec, by_date, by_hash, by_month
+from taktline.sources.files import CYCLES
 from taktline.workspace import output_folder
 
 FACTS = TableSpec(
@@ -26,6 +27,13 @@ CURSORS = TableSpec(
     partitioning=by_hash("line_id"),
 )
 
+STORED_CYCLES = TableSpec(
+    CYCLES.name,
+    CYCLES.columns,
+    key=("line_id", "timestamp_conveyor", "code_timestamp"),
+    partitioning=by_date("process_date"),
+)
+
 PROCESSES = TableSpec(
     "process_statistics",
     """line_id bigint, code_timestamp timestamp_ntz, process_date date, start_time string,
@@ -99,6 +107,10 @@ class Warehouse:
     def cursors(self) -> Table:
         return self.open(CURSORS)
 
+    @cached_property
+    def cycles(self) -> Table:
+        return self.open(STORED_CYCLES)
+
     @cached_property
     def processes(self) -> Table:
         return self.open(PROCESSES)

@@ -1,12 +1,25 @@
-"""Input tables with declared schemas, kept as ``<name>.parquet`` files or folders."""
+"""Input tables with declared schemas.
+
+A table is the file or folder ``<name>.parquet``, or else the folder ``<name>`` in which the jobs
+store it, so one job's output location can be the next one's input.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from taktline.workspace import has_path
+
+# A stream works off a backlog in batches of this size, and saves its progress after each.
+BYTES_PER_BATCH = 1024**4
+
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -32,27 +45,52 @@ class Source:
     name: str
     columns: str
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    def exists(self, spark: SparkSession, data_dir: str) -> bool:
+        """Whether ``data_dir`` holds this table."""
+        return has_path(spark, data_dir, self._entry(spark, data_dir))
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The declared columns, after a check: Parquet alone reads a missing column as nulls."""
-        path = f"{data_dir}/{self.name}.parquet"
-        require_columns(self.name, spark.read.parquet(path).schema, self.schema)
-        return spark.read.schema(self.columns).parquet(path)
+        """The declared columns of the table."""
+        path = f"{data_dir}/{self._checked_entry(spark, data_dir)}"
+        return spark.read.schema(self.columns).parquet(path).selectExpr(*self.schema.names)
 
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """The table as a stream of its present and future files."""
+        entry = self._checked_entry(spark, data_dir)
         reader = spark.readStream.schema(self.columns)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # By default a file stamped a week before the newest one is skipped, however new its rows.
         reader = reader.option("maxFileAge", "36500d")
+        # The folders of a stored log only repeat its dates, and need not exist yet.
+        reader = reader.option("recursiveFileLookup", entry == self.name)
         # A plain path must be a folder, whereas a pattern matches a single file as well.
-        return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        return reader.parquet(f"{data_dir}/{{{entry}}}")
+
+    def _checked_entry(self, spark: SparkSession, data_dir: str) -> str:
+        """The table's name in the folder, after a check: Parquet reads a missing column as null."""
+        entry = self._entry(spark, data_dir)
+        try:
+            found = spark.read.parquet(f"{data_dir}/{entry}").schema
+        except AnalysisException as error:
+            if error.getCondition() != _NO_FILES_YET:
+                raise
+        else:
+            require_columns(self.name, found, self.schema)
+        return entry
+
+    def _entry(self, spark: SparkSession, data_dir: str) -> str:
+        supplied = f"{self.name}.parquet"
+        present = (entry for entry in (supplied, self.name) if has_path(spark, data_dir, entry))
+        return next(present, supplied)
 
 
 CATALOG = Source("product_catalog", "product_code string, code_description string")
@@ -68,6 +106,16 @@ REPORT_PERIODS = Source(
     "report_periods",
     "report_id bigint, subject_type string, subject_code string, start_date date, end_date date",
 )
+CYCLES = Source(
+    "cycles",
+    """line_id bigint, timestamp_conveyor timestamp_ntz, code_timestamp timestamp_ntz,
+    product_code string, operator_code string, order_id string, equipment_records_count bigint,
+    first_equipment timestamp_ntz, last_equipment timestamp_ntz, side_a_start timestamp_ntz,
+    side_a_end timestamp_ntz, auto_flip timestamp_ntz, side_b_start timestamp_ntz,
+    side_b_end timestamp_ntz, process_end timestamp_ntz, fresh_start timestamp_ntz,
+    is_completed int, process_date date, closed_at timestamp_ntz, total_seconds bigint,
+    time_minutes bigint, wait_time_seconds bigint""",
+)
 
 
 def read_requested_periods(spark: SparkSession, data_dir: str, subject: str) -> DataFrame:

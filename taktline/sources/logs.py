@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -43,6 +43,14 @@ class Log(Source):
         timing = {"event_time": self._time(), "event_date": self._date()}
         return rows.where(self.is_timed()).withColumns(timing)
 
+    def dated(self, rows: DataFrame) -> DataFrame:
+        """Like ``events``, but a row with a date and a malformed time stays, with a null time.
+
+        The timeline operators pass over such rows, and can size the days without parsing any text.
+        """
+        timing = {"event_time": self.event_time(), "event_date": self._date()}
+        return rows.withColumns(timing).where(F.isnotnull("event_date"))
+
     def raw_rows(self, *, every_id: bool = False) -> RawRows:
         """How timeline operators should take its events: one per second, or else one per id."""
         return RawRows(self.id_column, "event_date", every_id)
@@ -51,6 +59,10 @@ class Log(Source):
         """Read the log and keep its ``events``."""
         return self.events(self.read(spark, data_dir))
 
+    def read_dated(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Read the log and keep its ``dated`` rows."""
+        return self.dated(self.read(spark, data_dir))
+
     def _time(self) -> Column:
         return floor_time(self.time_column)
 
@@ -116,7 +128,10 @@ def stack_logs(logs: Iterable[tuple[Log, DataFrame]]) -> DataFrame:
 
 @dataclass(frozen=True)
 class PlantEvents:
-    """The timed rows of the three logs, with ``line_id``, ``event_time`` and ``event_date``."""
+    """The rows of the three logs, with ``line_id``, ``event_time`` and ``event_date``.
+
+    Requests and scans all have a time. A reading's is null if malformed; see ``Log.dated``.
+    """
 
     requests: DataFrame
     scans: DataFrame
@@ -125,17 +140,17 @@ class PlantEvents:
     @classmethod
     def from_logs(cls, requests: DataFrame, scans: DataFrame, readings: DataFrame) -> PlantEvents:
         """From raw log rows, wherever they were read."""
-        return cls(REQUESTS.events(requests), SCANS.events(scans), READINGS.events(readings))
+        return cls(REQUESTS.events(requests), SCANS.events(scans), READINGS.dated(readings))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> PlantEvents:
         """From the Parquet logs in ``data_dir``."""
-        readers = (partial(log.read_events, spark, data_dir) for log in ALL_LOGS)
-        return cls(*side_by_side(spark, *readers))
+        readers = (partial(log.read, spark, data_dir) for log in ALL_LOGS)
+        return cls.from_logs(*side_by_side(spark, *readers))
 
     @classmethod
     def from_stacked(cls, rows: DataFrame) -> PlantEvents:
-        """The inverse of ``stacked``."""
+        """From the events of several logs in one table, as ``stack_logs`` gives them."""
 
         def part(log: Log) -> DataFrame:
             own = {*log.schema.names, "event_time", "event_date"}
@@ -147,12 +162,9 @@ class PlantEvents:
         return cls(*map(part, ALL_LOGS))
 
     def stacked(self) -> DataFrame:
-        """All events in one table; see ``stack_logs``."""
-        return stack_logs(self.by_log())
-
-    def by_log(self) -> Iterator[tuple[Log, DataFrame]]:
-        """Each log with its events."""
-        return zip(ALL_LOGS, (self.requests, self.scans, self.readings))
+        """All log rows that have a usable time, in one table; see ``stack_logs``."""
+        logs = zip(ALL_LOGS, (self.requests, self.scans, self.readings))
+        return stack_logs((log, log.events(rows)) for log, rows in logs)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> PlantEvents:
         """Apply the same step to all three logs."""

@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -47,6 +48,29 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     return output_dir or f"{shared_folder(spark).rstrip('/')}/output-{uuid.uuid4().hex}"
 
 
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The entries of a folder, on any of Spark's file systems, that match a glob pattern."""
+    file_system, glob = _resolve(spark, f"{folder}/{pattern}")
+    return [entry.getPath().toString() for entry in file_system.globStatus(glob) or ()]
+
+
+def has_path(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether ``find_paths`` would find anything, without fetching the names."""
+    file_system, glob = _resolve(spark, f"{folder}/{pattern}")
+    return bool(file_system.globStatus(glob))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for plans that read them repeatedly."""
     shared_folder(rows.sparkSession)

@@ -18,6 +18,14 @@ def evaluate(spark, kind, values, *expressions):
     return [tuple(row) if len(row) > 1 else row[0] for row in rows]
 
 
+@pytest.mark.parametrize("ranges", [[], [(3, 3)], [(9, 12), (2, 6), (3, 4), (7, 7), (12, 13)]])
+def test_date_ranges_may_overlap_touch_and_leave_gaps(spark, ranges):
+    days = {day: dt.date(2024, 1, day) for day in range(1, 16)}
+    test = clock.within_dates("x", [(days[first], days[last]) for first, last in ranges])
+    expected = [any(first <= day <= last for first, last in ranges) for day in days]
+    assert evaluate(spark, "date", days.values(), test) == expected
+
+
 def test_status_is_decoded_bit_by_bit(spark):
     phases = {1: "1", 2: "2", 3: "12", 4: "3", 7: "123", 15: "1234", 31: "12345", 63: "123456"}
     phases |= {59: "12456", 65: "1", -1: "123456", 2.7: "2", -2.5: "23456"}

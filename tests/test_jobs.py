@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,6 +39,21 @@ REPEATABLE = [
 ]
 
 
+@contextmanager
+def failing_write(table_name):
+    """Expect the job inside to stop at its write to the named table."""
+    save = Table._save
+
+    def save_or_fail(table, *arguments):
+        if table.spec.name == table_name:
+            raise OSError("made to fail")
+        save(table, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        patch.setattr(Table, "_save", save_or_fail)
+        yield
+
+
 @pytest.mark.parametrize("name", REPEATABLE)
 def test_a_second_run_changes_nothing(spark, data, overlapped, name):
     def run_twice(name):
@@ -48,17 +64,10 @@ def test_a_second_run_changes_nothing(spark, data, overlapped, name):
     assert_same_rows(overlapped(run_twice), stated(name, data["awkward"]))
 
 
-@pytest.mark.parametrize("failing", ["combined_data", "process_statistics", "cursors"])
-def test_a_run_that_stopped_is_completed_by_the_next(spark, data, monkeypatch, failing):
-    warehouse, save = Warehouse(spark), Table._save
-
-    def save_or_fail(table, *arguments):
-        if table.spec.name == failing:
-            raise OSError("made to fail")
-        save(table, *arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "_save", save_or_fail)
+@pytest.mark.parametrize("failing", ["combined_data", "process_statistics", "cycles", "cursors"])
+def test_a_run_that_stopped_is_completed_by_the_next(spark, data, failing):
+    warehouse = Warehouse(spark)
+    with failing_write(failing):
         full_processing_run(spark, data["worked"], warehouse.root)
     assert warehouse.cursors.is_empty()
 
@@ -81,6 +90,29 @@ def test_scheduled_runs_extend_an_open_cycle_and_report_totals(spark, tmp_path,
     assert "start: total_records=9," in caplog.text and "end: total_records=29," in caplog.text
 
 
+def test_an_idle_line_costs_its_old_date_nothing_until_it_gains_a_reading(spark, tmp_path):
+    plant, warehouse = Plant(), Warehouse(spark)
+
+    def old_files():
+        return {path for path in data_files(warehouse.root) if "date=2024-01-01" in str(path)}
+
+    plant.cycle(at("08:00"), gaps=(60, 10, 60), line=1)
+    plant.cycle(at("+++08:00"), line=2)
+    logs = plant.deliver(tmp_path, "all")
+    full_processing_run(spark, logs, warehouse.root)
+    before = old_files()
+    plant.cycle(at("+++09:00"), line=2)
+    full_processing_run(spark, plant.deliver(tmp_path, "all"), warehouse.root)
+    assert len(before) == 5 and old_files() == before
+
+    # The pass that stores this reading moves no cursor and stops before the statistics are done.
+    plant.reading(at("08:05"), 59, line=1)
+    with failing_write("product_statistics"):
+        full_processing_run(spark, plant.deliver(tmp_path, "all"), warehouse.root)
+    full_processing_run(spark, logs, warehouse.root)
+    assert_tables_match(warehouse, logs)
+
+
 def test_refreshing_a_day_leaves_the_other_dates_alone(spark, data):
     warehouse = Warehouse(spark)
     refresh_one_day(spark, data["awkward"], warehouse.root, dt.date(2024, 3, 4))
