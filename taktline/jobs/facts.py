@@ -60,7 +60,7 @@ class Backlog:
         new = self._facts
         if not table.is_empty():
             stored = self._starts.due(table.read(self.dates), "timestamp_conveyor")
-            new = Lookup(stored.select(*FACTS.key), FACTS.key).join(new, "anti", spread_by=None)
+            new = Lookup(stored.select(*FACTS.key), FACTS.key).join(new, "anti", skewed=False)
         table.append(new.withColumns(marks))
 
     def move_cursors(self, table: Table) -> None:

@@ -60,6 +60,8 @@ def outdated_dates(warehouse: Warehouse, candidates: Dates = None) -> list[dt.da
     Passes only ever add facts, so a date is up to date if its stored cycles account for as many
     facts as it has. Counting those reads none of their columns.
     """
+    if warehouse.cycles.is_empty():
+        return warehouse.facts.dates()
     stored = warehouse.facts.scan(candidates).select("process_date", F.lit(1).alias("surplus"))
     counted = warehouse.cycles.scan(candidates).select(
         "process_date", -F.col("equipment_records_count")

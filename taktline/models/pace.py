@@ -27,7 +27,7 @@ def daily_pace(cycles: DataFrame) -> DataFrame:
     usual = cells.groupBy("product_code").agg((F.sum("seconds") / F.sum("cycles")).alias("usual"))
     return (
         Lookup(usual, ["product_code"])
-        .join(cells, spread_by="line_id")
+        .join(cells)
         .groupBy("line_id", "process_date")
         .agg(*named(cycles=F.sum("cycles"), ratios=F.sum(F.col("seconds") / F.col("usual"))))
     )

@@ -152,7 +152,7 @@ def score_profiles(profiles: DataFrame, models: DataFrame) -> DataFrame:
     )
     return (
         Lookup(models, LINE)
-        .join(profiles, spread_by="timestamp_conveyor")
+        .join(profiles)
         .select("line_id", "timestamp_conveyor", "training_cycles", score.alias("anomaly_score"))
         .withColumn("is_anomaly", F.col("anomaly_score") > ANOMALY_SCORE)
     )

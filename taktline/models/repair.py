@@ -116,7 +116,7 @@ def infer_milestones(units: DataFrame, typical: DataFrame) -> DataFrame:
     A milestone is placed a typical phase after the one before it, but never after the next one
     seen. A unit that stopped before the end of side B was abandoned, and is left as it is.
     """
-    units = Lookup(typical, LINE).join(units, "left", spread_by="timestamp_conveyor")
+    units = Lookup(typical, LINE).join(units, "left")
     units = units.withColumns({"seen": F.struct(*WORK_MILESTONES), "done": is_worked_through()})
     first = WORK_MILESTONES[0]
     estimates = {first: F.col("first_equipment")} | {

@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = Lookup(_neighbourhoods(links), ["low"])
         if least.table.where("is_tangled").isEmpty():
             return links.toDF("node", "root")
-        lifted = least.join(links, spread_by="high").select("high", F.col("least").alias("low"))
+        lifted = least.join(links).select("high", F.col("least").alias("low"))
         links = _small_star(lifted)
 
 
@@ -47,4 +47,4 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the least of those neighbours."""
     least = Lookup(links.groupBy("high").agg(F.min("low").alias("least")), ["high"])
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return least.join(links, spread_by="low").select(moved, "least").toDF("high", "low")
+    return least.join(links).select(moved, "least").toDF("high", "low")

@@ -49,7 +49,7 @@ def conjugate_gradient(
         heading = remainder / diagonal + momentum * direction
         moved = {"solution": solution, "residual": remainder, "direction": heading}
         own_terms = state.table.withColumns({**moved, "image": diagonal * heading})
-        other_terms = state.join(couplings, spread_by="row").select(
+        other_terms = state.join(couplings).select(
             "row.*", (F.col("weight") * heading).alias("image")
         )
         terms = own_terms.unionByName(other_terms, allowMissingColumns=True)

@@ -8,12 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
-from taktline.workspace import materialize_measuring
+from taktline.functions.columns import all_present
+from taktline.workspace import materialize, materialize_measuring
 
 BROADCAST_LIMIT_BYTES = 64 * 1024**2
-SALTS = 32
+
+# A key is split into one salt per this many rows.
+ROWS_PER_SALT = 1_000_000
+
+# Only this many of the largest keys are split, which bounds the broadcast that names them. Any
+# other key is joined whole, and holds less than one part in this many of the rows.
+SPLIT_KEYS = 20_000
 
 _SALT = "_salt"
+_SALTS = "_salts"
 _SLOT_BYTES = 8
 
 
@@ -21,9 +29,9 @@ class Lookup:
     """A table that has been computed and measured once, ready to be joined to others.
 
     Within ``BROADCAST_LIMIT_BYTES`` it is broadcast, and the other side is not shuffled at all.
-    Beyond that, each key's rows are spread over ``SALTS`` partitions, which adaptive execution
-    splits further if they are still skewed. Any ``measures`` are aggregates that are taken in the
-    same pass and left in ``measured``.
+    Beyond that, the other side's keys are counted and the hot ones are salted in proportion to
+    their size. Any ``measures`` are aggregates that are taken in the same pass and left in
+    ``measured``.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **measures: Column) -> None:
@@ -32,23 +40,37 @@ class Lookup:
         self.table, self.measured = materialize_measuring(table, _bytes=size, **measures)
         self.is_small = self.measured.pop("_bytes") <= BROADCAST_LIMIT_BYTES
 
-    def join(
-        self, rows: DataFrame, how: str = "inner", *, spread_by: Column | str | None
-    ) -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", *, skewed: bool = True) -> DataFrame:
         """An inner, left, semi or anti join of ``rows`` to the table.
 
-        ``spread_by`` is a column of ``rows`` that varies within a key. It is hashed for the salt,
-        so a retried task sends every row where the first attempt did. Pass None if ``rows`` has few
-        rows per key and so needs no salt.
+        If no key can have many ``rows``, ``skewed=False`` saves counting them.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        if spread_by is None:
+        if not skewed:
             return rows.join(self.table, self.keys, how)
-        copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(SALTS)))
+        salted, copies = self._split_hot_keys(rows)
         return salted.join(copies, [*self.keys, _SALT], how).drop(_SALT)
 
+    def _split_hot_keys(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``rows`` with a salt each, and the table with a copy of each row per salt of its key.
+
+        The salt comes from a row's input partition. That parts even exact copies of a row, and a
+        retried task, which reads the same partition, sends every row where the first attempt did.
+        """
+        sizes = rows.groupBy(self.keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(_SALTS))
+        largest = sizes.where(F.col(_SALTS) > 1).orderBy(F.desc(_SALTS)).limit(SPLIT_KEYS)
+        hot = F.broadcast(materialize(largest))
+        salts, origin = F.coalesce(_SALTS, F.lit(1)), F.spark_partition_id()
+
+        def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+            return side.join(hot, self.keys, "left").withColumn(_SALT, salt).drop(_SALTS)
+
+        # Rows with a null key match nothing, so they can go anywhere.
+        own_salt = F.when(all_present(*self.keys), origin % salts).otherwise(origin)
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        return with_salt(rows, own_salt), with_salt(self.table, every_salt)
+
 
 def _row_bytes(schema: StructType) -> Column:
     size = F.lit(_SLOT_BYTES * (len(schema) + 1)).cast("bigint")

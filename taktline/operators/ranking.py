@@ -28,15 +28,13 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     shifts = stretches.select(*keys, "_stretch", (rows_so_far - F.col("last")).alias("_shift"))
     return (
         Lookup(shifts, [*keys, "_stretch"])
-        .join(placed, spread_by=name)
+        .join(placed)
         .withColumn(name, F.col(name) + F.col("_shift"))
         .drop("_stretch", "_shift")
     )
 
 
-def rank_by_count(
-    rows: DataFrame, keys: Sequence[str], count: str, name: str, *, spread_by: str
-) -> DataFrame:
+def rank_by_count(rows: DataFrame, keys: Sequence[str], count: str, name: str) -> DataFrame:
     """Rank each key's rows by a falling ``count``; ties share a rank and leave gaps.
 
     Only the distinct counts are sorted, and counts that add up to n have at most about the square
@@ -45,7 +43,7 @@ def rank_by_count(
     ties = rows.groupBy(*keys, count).agg(F.count("*").alias("_ties"))
     at_least = F.sum("_ties").over(Window.partitionBy(*keys).orderBy(F.desc(count)))
     ranks = ties.select(*keys, count, (at_least - F.col("_ties") + 1).alias(name))
-    return Lookup(ranks, [*keys, count]).join(rows, spread_by=spread_by)
+    return Lookup(ranks, [*keys, count]).join(rows)
 
 
 def top_rows(

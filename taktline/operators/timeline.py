@@ -122,7 +122,7 @@ def interval_join(
         # A day that is still crowded is split by id, and each part hears all its announcements.
         parts = F.coalesce("_parts", F.lit(1))
         dated = dated.withColumn(_PART, F.pmod(F.hash(raw.id_column), parts))
-        announcements = crowded.join(announcements, "left", spread_by=time)
+        announcements = crowded.join(announcements, "left")
         announcements = announcements.withColumn(_PART, F.explode(F.sequence(F.lit(0), parts - 1)))
         sweep.append(_PART)
 
@@ -233,8 +233,8 @@ def _by_day(
     group = [*day, "_parts", raw.identity(time)]
     others = (name for name in rows.columns if name not in group)
     firsts = (F.min_by(name, raw.id_column).alias(name) for name in others)
-    thinned = crowded.join(rows, spread_by=raw.id_column).groupBy(group).agg(*firsts)
-    calm = crowded.join(rows, "anti", spread_by=raw.id_column)
+    thinned = crowded.join(rows).groupBy(group).agg(*firsts)
+    calm = crowded.join(rows, "anti")
     return calm.unionByName(thinned, allowMissingColumns=True), crowded
 
 

@@ -12,11 +12,11 @@ NO_DESCRIPTION = "NO DESCRIPTION"
 
 
 def describe_products(
-    rows: DataFrame, catalog: DataFrame, *, spread_by: str, missing: str = NO_DESCRIPTION
+    rows: DataFrame, catalog: DataFrame, missing: str = NO_DESCRIPTION
 ) -> DataFrame:
     """Add ``code_description`` for exactly each row's ``product_code``, else ``missing``."""
     descriptions = Lookup(catalog.select("product_code", "code_description"), ["product_code"])
-    return descriptions.join(rows, "left", spread_by=spread_by).withColumn(
+    return descriptions.join(rows, "left").withColumn(
         "code_description", F.coalesce("code_description", F.lit(missing))
     )
 

@@ -113,7 +113,7 @@ def build_facts(windows: DataFrame, readings: DataFrame, keep: Keep = "matches")
 
 def describe_facts(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the product's description to facts; empty text if the catalog has none."""
-    return describe_products(facts, catalog, spread_by="timestamp_equipment", missing="")
+    return describe_products(facts, catalog, missing="")
 
 
 @dataclass(frozen=True)

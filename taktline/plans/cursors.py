@@ -47,7 +47,7 @@ def cursor_progress(windows: DataFrame) -> DataFrame:
     request, unmatched = F.col("timestamp_conveyor"), F.isnull("code_timestamp")
     cursors = Lookup(latest_requests(windows.where(~unmatched)), LINE)
     return (
-        cursors.join(windows, "left", spread_by="timestamp_conveyor")
+        cursors.join(windows, "left")
         .groupBy("line_id", CURSOR)
         .agg(
             F.count_if(F.isnull(CURSOR) | (request > F.col(CURSOR))).alias("pending_requests"),
@@ -99,7 +99,7 @@ class StartingPoints:
         if self._cursors is None:
             return rows
         is_due = F.col(time) >= F.coalesce(CURSOR, self._fallback)
-        return self._cursors.join(rows, "left", spread_by=time).where(is_due).drop(CURSOR)
+        return self._cursors.join(rows, "left").where(is_due).drop(CURSOR)
 
 
 def behind_cursors(events: PlantEvents, cursors: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def behind_cursors(events: PlantEvents, cursors: DataFrame) -> DataFrame:
     lookup = Lookup(cursors.select("line_id", F.col(CURSOR).alias("cursor_time")), LINE)
     least_delay = F.when(F.col("source_table") == REQUESTS.name, 1).otherwise(0)
     return (
-        lookup.join(events.stacked(), spread_by="source_id")
+        lookup.join(events.stacked())
         .select("source_table", "source_id", "line_id", "event_time", "cursor_time")
         .withColumn("seconds_behind", seconds_between("event_time", "cursor_time"))
         .where(F.col("seconds_behind") >= least_delay)

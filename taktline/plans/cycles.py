@@ -180,7 +180,7 @@ def time_cycles(cycles: DataFrame) -> DataFrame:
 
 def build_process_rows(cycles: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows of the process table: timed cycles with their product's description."""
-    return describe_products(time_cycles(cycles), catalog, spread_by="code_timestamp")
+    return describe_products(time_cycles(cycles), catalog)
 
 
 def read_cycles(

@@ -176,7 +176,7 @@ def _product_days(process_rows: DataFrame) -> DataFrame:
 def _finish_product(totals: DataFrame, catalog: DataFrame) -> DataFrame:
     """The product table's figures, from subtotals counted in hundredths of a minute."""
     cycles = F.col("total_processes")
-    return describe_products(totals, catalog, spread_by="start_date").select(
+    return describe_products(totals, catalog).select(
         "product_code",
         *PERIOD,
         "code_description",

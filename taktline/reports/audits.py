@@ -145,7 +145,7 @@ def unknown_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = SCANS.read(spark, data_dir).where(F.isnotnull("product_code"))
     time = SCANS.event_time()
     return (
-        listed.join(coded, "anti", spread_by="scan_id")
+        listed.join(coded, "anti")
         .groupBy("product_code", "line_id")
         .agg(*named(scans=F.count_distinct("scan_id"), first=F.min(time), last=F.max(time)))
         .groupBy("product_code")

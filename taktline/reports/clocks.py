@@ -69,10 +69,10 @@ def count_misplaced(events: PlantEvents, offsets: DataFrame) -> DataFrame:
     """Per line with a wrong controller clock, the readings that belong in another window."""
     offset = F.col("controller_offset_seconds")
     wrong_clocks = Lookup(offsets.where(offset != 0).select("line_id", offset), LINE)
-    requests = wrong_clocks.join(events.requests, "semi", spread_by="event_time")
+    requests = wrong_clocks.join(events.requests, "semi")
     both_times = F.array("reported", plus_seconds("reported", -offset))
     probes = (
-        wrong_clocks.join(events.readings, spread_by="record_id")
+        wrong_clocks.join(events.readings)
         .groupBy("line_id", offset, F.col("event_time").alias("reported"))
         .agg(F.count_distinct("record_id").alias("records"))
         .select("line_id", "reported", "records", F.explode(both_times).alias("event_time"))

@@ -166,7 +166,7 @@ def phase_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
         plant_ratio=F.try_divide(mean, "plant_mean"),
         phase_rank=F.row_number().over(line.orderBy(F.desc("seconds"), "phase")),
     )
-    compared = Lookup(plant, ["phase"]).join(by_line, spread_by="line_id")
+    compared = Lookup(plant, ["phase"]).join(by_line)
     return compared.select("line_id", "phase", "cycles", *figures)
 
 

@@ -57,7 +57,7 @@ def group_linked_lines(scans: DataFrame) -> DataFrame:
     uses = materialize(scans.select("line_id", order).distinct())
     lowest_lines = uses.dropna().groupBy("work_order").agg(F.min("line_id").alias("hub"))
     hubs = Lookup(lowest_lines, ["work_order"])
-    links = hubs.join(uses, spread_by="line_id").select("line_id", "hub")
+    links = hubs.join(uses).select("line_id", "hub")
     roots = connected_components(links).toDF("line_id", "root")
     orders = hubs.table.groupBy(F.col("hub").alias("line_id")).agg(F.count("*").alias("orders"))
     lines = materialize(
@@ -70,7 +70,7 @@ def group_linked_lines(scans: DataFrame) -> DataFrame:
     groups = lines.groupBy("group_line_id").agg(
         *named(group_lines=F.count("*"), group_orders=F.zeroifnull(F.sum("orders")))
     )
-    grouped = Lookup(groups, ["group_line_id"]).join(lines, spread_by="line_id")
+    grouped = Lookup(groups, ["group_line_id"]).join(lines)
     return grouped.select("line_id", *groups.columns)
 
 

@@ -82,7 +82,7 @@ def slowest_cycles_per_product(spark: SparkSession, data_dir: str, limit: int =
     slowest_first = [F.desc("total_seconds"), "timestamp_conveyor", "line_id"]
     cycles = _finished_cycles(spark, data_dir)
     slowest = top_rows(cycles, PRODUCT, slowest_first, limit, "slow_rank")
-    described = describe_products(slowest, CATALOG.read(spark, data_dir), spread_by="slow_rank")
+    described = describe_products(slowest, CATALOG.read(spark, data_dir))
     return described.select("product_code", "slow_rank", "code_description", *details)
 
 
@@ -91,7 +91,7 @@ def find_outliers(cycles: DataFrame, threshold: float) -> DataFrame:
 
     def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
         table = medians(rows, PRODUCT, value).select(*PRODUCT, F.col("median").alias(name))
-        return Lookup(table, PRODUCT).join(rows, spread_by="timestamp_conveyor")
+        return Lookup(table, PRODUCT).join(rows)
 
     columns = ["line_id", "timestamp_conveyor", "product_code", "total_seconds"]
     excess, spread = F.col("total_seconds") - F.col("median_seconds"), F.col("mad_seconds")

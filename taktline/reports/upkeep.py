@@ -40,7 +40,7 @@ def shift_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     return (
         Lookup(standards, ["product_code"])
-        .join(cycles, "left", spread_by=request)
+        .join(cycles, "left")
         .groupBy("line_id", *named(shift_start=shift_start(request), shift=shift_name(request)))
         .agg(*named(cycles=F.count("*"), **parts, effectiveness=math.prod(parts.values())))
     )
@@ -92,5 +92,5 @@ def sensor_miss_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     plant = sensors.groupBy("milestone").agg((F.sum(missed) / F.sum(due)).alias("plant_rate"))
     excess = F.try_divide(missed - due * usual, F.sqrt(due * usual * (1 - usual)))
     rates = named(miss_rate=missed / due, plant_rate=usual, excess_score=excess)
-    compared = Lookup(plant, ["milestone"]).join(sensors, spread_by="line_id")
+    compared = Lookup(plant, ["milestone"]).join(sensors)
     return compared.select(*sensors.columns, *rates)

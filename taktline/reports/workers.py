@@ -67,9 +67,7 @@ def operator_weekly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("finished_per_hour", F.col("finished_cycles") / F.col("active_hours"))
     )
-    ranked = rank_by_count(
-        weeks, ["week_start"], "finished_cycles", "week_rank", spread_by="operator_code"
-    )
+    ranked = rank_by_count(weeks, ["week_start"], "finished_cycles", "week_rank")
     career = Window.partitionBy("operator_code").orderBy(F.unix_date("week_start"))
     previous_rank = F.max("week_rank").over(career.rangeBetween(-7, -7))
     return ranked.select(*weeks.columns, "week_rank", previous_rank.alias("previous_rank"))
@@ -86,7 +84,7 @@ def operator_pace_index(spark: SparkSession, data_dir: str) -> DataFrame:
     standards = Lookup(medians(cycles, ["product_code"], "total_seconds"), ["product_code"])
     actual, standard = F.sum("total_seconds"), F.sum("median")
     return (
-        standards.join(cycles, spread_by="total_seconds")
+        standards.join(cycles)
         .groupBy("operator_code")
         .agg(
             *named(

@@ -8,6 +8,7 @@ rename per partition and not a transaction, so a table takes one writer at a tim
 
 from __future__ import annotations
 
+import datetime as dt
 import secrets
 import uuid
 from collections.abc import Collection, Sequence
@@ -109,6 +110,11 @@ class Table:
         """Whether the table has no rows, as its folder alone tells."""
         return not has_path(self.spark, self.path, f"{self._partition}=*")
 
+    def dates(self) -> list[dt.date]:
+        """The partitions of a table that is partitioned by date, from its folder alone."""
+        folders = find_paths(self.spark, self.path, f"{self._partition}=*")
+        return [dt.date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
+
     def has_finished_write(self) -> bool:
         """Whether any write has run to its end, unlike a first load that stopped halfway."""
         return has_path(self.spark, self.path, "_SUCCESS")
@@ -183,7 +189,7 @@ class Table:
         if self.spec.audited:
             rows = self._merged(stored, rows).where(_IS_NEW).drop(_IS_NEW)
         if scope is not None:
-            rows = rows.unionByName(scope.join(stored, "anti", spread_by=F.struct(*self.spec.key)))
+            rows = rows.unionByName(scope.join(stored, "anti"))
         for emptied in set(partitions) - self._overwrite(rows):
             self._clear(emptied)
 

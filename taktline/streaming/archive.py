@@ -22,7 +22,7 @@ from taktline.plans.correlation import OPEN_WINDOW_SECONDS, windows_with_scans
 from taktline.sinks.table import Table, TableSpec, by_date, by_month
 from taktline.sinks.warehouse import Warehouse
 from taktline.sources.logs import REQUESTS, PlantEvents
-from taktline.workspace import materialize, materialize_measuring, side_by_side
+from taktline.workspace import materialize, side_by_side
 
 LINE_DAY = ["line_id", "process_date"]
 EVENT_DAY = ["line_id", "event_date"]
@@ -49,7 +49,7 @@ class Revision:
     """The lines and dates whose results are outdated, and the events to recompute them from."""
 
     line_days: Lookup
-    dates: list[dt.date]
+    dates: set[dt.date]
     events: PlantEvents
 
     def restrict(self, rows: DataFrame, time: str) -> DataFrame:
@@ -58,7 +58,7 @@ class Revision:
         The events reach a little further than these dates, but are complete only for them.
         """
         dated = rows.withColumn("process_date", F.to_date(time))
-        return self.line_days.join(dated, "semi", spread_by=time)
+        return self.line_days.join(dated, "semi")
 
     def windows(self) -> DataFrame:
         """The outdated windows, with their scans as they are now."""
@@ -136,18 +136,18 @@ class EventArchive:
         return table.read()
 
     def _revision(self, outdated: DataFrame) -> Revision:
-        needs, found = materialize_measuring(
-            _per_needed_date(outdated.select(*LINE_DAY, "last_needed").distinct()),
-            outdated=F.collect_set("process_date"),
-            needed=F.collect_set("event_date"),
-        )
-        line_days, needed = side_by_side(
-            self.state.spark,
-            lambda: Lookup(needs.select(LINE_DAY).distinct(), LINE_DAY),
-            lambda: Lookup(needs.select(EVENT_DAY).distinct(), EVENT_DAY),
-        )
-        events = needed.join(self.events.read(found["needed"]), "semi", spread_by="event_time")
-        return Revision(line_days, found["outdated"], PlantEvents.from_stacked(events))
+        span = F.array("process_date", "last_needed")
+        outdated = outdated.select(*LINE_DAY, "last_needed").distinct()
+        line_days = Lookup(outdated, LINE_DAY, spans=F.collect_set(span))
+        spans = line_days.measured["spans"]
+        needed = Lookup(_per_needed_date(line_days.table).select(EVENT_DAY), EVENT_DAY)
+        dates = [
+            date
+            for date in self.events.dates()
+            if any(first <= date <= last for first, last in spans)
+        ]
+        events = needed.join(self.events.read(dates), "semi")
+        return Revision(line_days, {first for first, _ in spans}, PlantEvents.from_stacked(events))
 
 
 def _per_needed_date(line_days: DataFrame) -> DataFrame:

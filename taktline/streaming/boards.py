@@ -58,7 +58,7 @@ def count_scans_per_span(scans: DataFrame, catalog: DataFrame) -> DataFrame:
     distinct = scans.select("scan_id", "line_id", "event_time", "product_code").distinct()
     span = F.window("event_time", f"{SPAN_SECONDS} seconds", f"{SPAN_STEP_SECONDS} seconds")
     return (
-        listed.join(distinct, "left", spread_by="scan_id")
+        listed.join(distinct, "left")
         .groupBy("line_id", span)
         .agg(*named(scan_count=F.count("*"), unknown_scans=F.count_if(F.isnull("listed"))))
         .withColumns({"span_start": F.col("window.start"), "span_end": F.col("window.end")})
@@ -118,11 +118,11 @@ class WorkOrderProgressStream(StreamingJob):
         changed = Lookup(revision.events.scans.select(ORDER_ITEM).dropna().distinct(), ORDER_ITEM)
         extent = named(first_scan=F.min("first_scan"), last_scan=F.max("last_scan"))
         totals = (
-            changed.join(subtotals.read(), "semi", spread_by="line_id")
+            changed.join(subtotals.read(), "semi")
             .groupBy(ORDER_ITEM)
             .agg(F.sum("units").alias("units"), *extent)
         )
-        progress = describe_products(totals, self.catalog(), spread_by="work_order", missing="")
+        progress = describe_products(totals, self.catalog(), missing="")
         self.table.replace(progress, scope=changed)
 
 

@@ -99,7 +99,7 @@ class OperatorSessionsStream(StreamingJob):
         oldest = starts.table.agg(F.min("since")).first()[0]
         recent = slots.scan().where(F.col("process_date") >= oldest)
         needed, found = materialize_measuring(
-            starts.join(recent, spread_by="line_id").where(F.col("process_date") >= F.col("since")),
+            starts.join(recent).where(F.col("process_date") >= F.col("since")),
             dates=F.collect_set(F.when(F.col("process_date") >= eve, F.col("process_date"))),
         )
         sessions = chain_sessions(needed).where(F.to_date("session_end") >= eve)

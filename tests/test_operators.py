@@ -42,6 +42,7 @@ def timeline(seed, values):
 def join_strategy(request, monkeypatch):
     if request.param == "salted":
         monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+        monkeypatch.setattr(lookup, "ROWS_PER_SALT", 5)
     return request.param
 
 
@@ -141,7 +142,24 @@ def test_lookup_joins_like_a_plain_join(spark, join_strategy):
     measured = lookup.Lookup(names, ["key"])
     assert measured.is_small == (join_strategy == "broadcast")
     for how in ("inner", "left", "semi", "anti"):
-        assert_same_rows(measured.join(rows, how, spread_by="n"), rows.join(names, "key", how))
+        assert_same_rows(measured.join(rows, how), rows.join(names, "key", how))
+
+
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_copies_of_one_row_are_joined_in_many_tasks(spark, monkeypatch, hot_key):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 1_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    key = F.when(F.col("id") % 100 == 0, F.col("id")).otherwise(hot_key).alias("key")
+    rows = session.range(0, 32_000, numPartitions=32).select(key)
+    names = session.range(200).select(F.col("id").alias("key"), F.lit("listed").alias("name"))
+
+    joined = lookup.Lookup(names, ["key"]).join(rows, "left")
+    assert_same_rows(joined, rows.join(names, "key", "left"))
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("name")).collect()
+    assert max(size for _, size, _ in tasks) < 32_000 / 3
 
 
 def test_lookup_size_counts_text_and_nested_values(spark, monkeypatch):
@@ -160,7 +178,7 @@ def test_rows_are_numbered_across_partitions(spark, join_strategy):
 
 def test_tied_counts_share_a_rank(spark):
     rows = table(spark, [(1, 0, 9), (1, 1, 9), (1, 2, 4), (1, 3, 0)], "k int, n int, c int")
-    ranked = rank_by_count(rows, ["k"], "c", "place", spread_by="n")
+    ranked = rank_by_count(rows, ["k"], "c", "place")
     assert rows_of(ranked.select("n", "place")) == [(0, 1), (1, 1), (2, 3), (3, 4)]
 
 

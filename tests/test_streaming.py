@@ -9,7 +9,7 @@ from taktline.registry import available_queries
 from taktline.sinks.warehouse import Warehouse
 from taktline.streaming.alerts import UnmatchedRequestsStream
 from taktline.streaming.boards import LineStatusStream, ScanThroughputStream
-from taktline.streaming.facts import continuous_processing
+from taktline.streaming.facts import continuous_processing, stream_correlate_events
 from taktline.streaming.sessions import stream_operator_sessions
 from tests.helpers import assert_same_rows, assert_tables_match, data_files, rows_of, stated
 from tests.plants import Plant, at, awkward_plant, seconds
@@ -54,6 +54,18 @@ def test_a_late_request_moves_the_only_cycle_of_a_date(spark, tmp_path):
     assert data_files(f"{warehouse.facts.path}/process_date=2024-01-04") == unaffected
 
 
+def test_a_window_may_last_for_decades(spark, tmp_path):
+    plant, output = Plant(), Warehouse(spark).root
+    plant.cycle(at("1970-01-01 08:00"))
+    plant.reading(at("08:00"), 63)
+    stream_correlate_events(spark, plant.deliver(tmp_path, "early"), output)
+    plant.request(at("2099-01-01 08:00"))
+    logs = plant.deliver(tmp_path, "everything_again")
+    facts = stream_correlate_events(spark, logs, output)
+    assert facts.count() == 6
+    assert_same_rows(facts, stated("correlate_events", logs))
+
+
 def test_a_warning_is_raised_once_and_cleared_by_its_scan(spark, tmp_path):
     plant = Plant()
     for time in ("08:00", "08:10"):
