@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from taktline.functions.columns import named
 from taktline.jobs.replay import PASS_CUTOFFS, replay_passes
 from taktline.jobs.statistics import Dates, refresh_from_facts
-from taktline.plans.correlation import correlate, describe_facts
+from taktline.plans.catalog import ProductCatalog
+from taktline.plans.correlation import correlate, describe_facts, read_inputs
 from taktline.sinks.warehouse import FACTS, Warehouse
-from taktline.sources.files import CATALOG
 from taktline.sources.logs import PlantEvents
 from taktline.workspace import materialize, materialize_measuring
 
@@ -37,7 +37,7 @@ def compare_facts(stored: DataFrame, true: DataFrame) -> DataFrame:
 
 
 def backfill(
-    warehouse: Warehouse, events: PlantEvents, catalog: DataFrame, dates: Dates = None
+    warehouse: Warehouse, events: PlantEvents, catalog: ProductCatalog, dates: Dates = None
 ) -> DataFrame:
     """Correlate ``dates``, by default all, afresh and overwrite those that turn out different.
 
@@ -67,7 +67,7 @@ def backfill_late_dates(
 
     Without ``output_dir`` this is a trial on the facts that passes at ``cutoffs`` would have left.
     """
-    events, catalog = PlantEvents.read(spark, data_dir), CATALOG.read(spark, data_dir)
+    events, catalog = read_inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
     if output_dir is None:
         replay_passes(warehouse.facts, warehouse.cursors, events, catalog, cutoffs)

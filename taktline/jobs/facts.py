@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from taktline import defaults
 from taktline.operators.lookup import Lookup
+from taktline.plans.catalog import ProductCatalog
 from taktline.plans.correlation import (
     WindowSelection,
     describe_facts,
     match_scans,
     read_facts,
+    read_inputs,
     windows_with_scans,
 )
 from taktline.plans.cursors import (
@@ -28,7 +30,7 @@ from taktline.plans.cursors import (
 from taktline.plans.statistics import fact_totals
 from taktline.sinks.table import Table, TableSpec, by_date
 from taktline.sinks.warehouse import FACTS, Warehouse
-from taktline.sources.files import CATALOG, CURSOR_WRITES
+from taktline.sources.files import CURSOR_WRITES
 from taktline.sources.logs import REQUESTS, SCANS, PlantEvents
 from taktline.workspace import materialize
 
@@ -44,7 +46,9 @@ LATE_EVENTS = TableSpec(
 class Backlog:
     """One pass's work: the matched windows from each line's starting point on, and their facts."""
 
-    def __init__(self, events: PlantEvents, catalog: DataFrame, starts: StartingPoints) -> None:
+    def __init__(
+        self, events: PlantEvents, catalog: ProductCatalog, starts: StartingPoints
+    ) -> None:
         pending = starts.pending(events)
         self._starts = starts
         self._selection = WindowSelection.of(match_scans(pending.requests, pending.scans))
@@ -100,7 +104,7 @@ def correlate_events(
     Each line is taken up at its stored cursor, else on ``start_day``, else at its first request.
     """
     warehouse = Warehouse(spark, output_dir)
-    events, catalog = PlantEvents.read(spark, data_dir), CATALOG.read(spark, data_dir)
+    events, catalog = read_inputs(spark, data_dir)
     backlog = Backlog(events, catalog, StartingPoints(load_cursors(warehouse.cursors), start_day))
     backlog.add_facts(warehouse.facts)
     backlog.move_cursors(warehouse.cursors)

@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from taktline.jobs.facts import Backlog, load_cursors
 from taktline.jobs.maintenance import measure_tables, rows_per_date
 from taktline.jobs.statistics import outdated_dates, refresh_from_facts
+from taktline.plans.catalog import ProductCatalog
+from taktline.plans.correlation import read_inputs
 from taktline.plans.cursors import StartingPoints, latest_requests
 from taktline.plans.statistics import fact_totals
 from taktline.sinks.warehouse import Warehouse
-from taktline.sources.files import CATALOG
 from taktline.sources.logs import PlantEvents
 
 logger = logging.getLogger(__name__)
 
 
 def process_logs(
-    warehouse: Warehouse, events: PlantEvents, catalog: DataFrame, start_day: dt.date | None = None
+    warehouse: Warehouse,
+    events: PlantEvents,
+    catalog: ProductCatalog,
+    start_day: dt.date | None = None,
 ) -> None:
     """Store the facts from the cursors on, refresh the dates that gained any, and move the cursors.
 
@@ -60,8 +64,7 @@ def full_processing_run(
     Lines without a cursor start on ``start_day``, or else at their first request.
     """
     warehouse = Warehouse(spark, output_dir)
-    events, catalog = PlantEvents.read(spark, data_dir), CATALOG.read(spark, data_dir)
-    process_logs(warehouse, events, catalog, start_day)
+    process_logs(warehouse, *read_inputs(spark, data_dir), start_day)
     return rows_per_date(warehouse.data_tables())
 
 
@@ -70,5 +73,5 @@ def table_size_report(
 ) -> DataFrame:
     """Bring the five data tables up to date and report their rows and sizes, largest first."""
     warehouse = Warehouse(spark, output_dir)
-    process_logs(warehouse, PlantEvents.read(spark, data_dir), CATALOG.read(spark, data_dir))
+    process_logs(warehouse, *read_inputs(spark, data_dir))
     return measure_tables(warehouse.data_tables())

@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 
 from taktline import defaults
 from taktline.operators.lookup import Lookup
+from taktline.plans.catalog import ProductCatalog
 from taktline.plans.cycles import build_process_rows, build_stored_cycles, read_cycles
 from taktline.plans.statistics import daily_figures, date_table, operator_figures, product_figures
 from taktline.sinks.warehouse import Warehouse
-from taktline.sources.files import CATALOG
 from taktline.workspace import materialize, materialize_measuring, side_by_side
 
 Dates = Collection[dt.date] | None
 
 
 def refresh_statistics(
-    warehouse: Warehouse, cycles: DataFrame, catalog: DataFrame, dates: Dates = None
+    warehouse: Warehouse, cycles: DataFrame, catalog: ProductCatalog, dates: Dates = None
 ) -> None:
     """Recompute ``dates``, by default all that have cycles, in all four tables."""
     cycles = materialize(cycles)
@@ -36,7 +36,7 @@ def refresh_statistics(
 
 
 def refresh_from_facts(
-    warehouse: Warehouse, facts: DataFrame, catalog: DataFrame, dates: Collection[dt.date]
+    warehouse: Warehouse, facts: DataFrame, catalog: ProductCatalog, dates: Collection[dt.date]
 ) -> None:
     """Bring the four tables and the stored cycles in line with ``facts``: all those of ``dates``.
 
@@ -87,7 +87,7 @@ def _refresh_calendar(
 
 
 def _refresh_details(
-    warehouse: Warehouse, cycles: DataFrame, catalog: DataFrame, dates: Dates
+    warehouse: Warehouse, cycles: DataFrame, catalog: ProductCatalog, dates: Dates
 ) -> None:
     side_by_side(
         warehouse.spark,
@@ -97,7 +97,7 @@ def _refresh_details(
 
 
 def _refresh_processes_and_products(
-    warehouse: Warehouse, cycles: DataFrame, catalog: DataFrame, dates: Dates
+    warehouse: Warehouse, cycles: DataFrame, catalog: ProductCatalog, dates: Dates
 ) -> None:
     """Product figures are taken from the stored process rows, so those are written first."""
     warehouse.processes.replace(build_process_rows(cycles, catalog), dates)
@@ -110,7 +110,7 @@ def process_statistics(
     """Break every cycle down into its times, waits, phases and flags, and store the result."""
     table = Warehouse(spark, output_dir).processes
     cycles = read_cycles(spark, data_dir, dates)
-    table.replace(build_process_rows(cycles, CATALOG.read(spark, data_dir)), dates)
+    table.replace(build_process_rows(cycles, ProductCatalog.read(spark, data_dir)), dates)
     return table.read(dates)
 
 
@@ -138,7 +138,7 @@ def product_statistics(
     """Store each product's daily count, times and throughput, after updating the process rows."""
     warehouse = Warehouse(spark, output_dir)
     cycles = read_cycles(spark, data_dir, dates)
-    _refresh_processes_and_products(warehouse, cycles, CATALOG.read(spark, data_dir), dates)
+    _refresh_processes_and_products(warehouse, cycles, ProductCatalog.read(spark, data_dir), dates)
     return warehouse.products.read(dates)
 
 
@@ -151,5 +151,5 @@ def refresh_one_day(
     """Recompute all four statistics tables for one date, and return that date's process rows."""
     warehouse = Warehouse(spark, output_dir)
     cycles = read_cycles(spark, data_dir, [date])
-    refresh_statistics(warehouse, cycles, CATALOG.read(spark, data_dir), [date])
+    refresh_statistics(warehouse, cycles, ProductCatalog.read(spark, data_dir), [date])
     return warehouse.processes.read([date])

@@ -47,10 +47,11 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        # The hints keep Spark from broadcasting anyway, on an estimate that the measure refutes.
         if not skewed:
-            return rows.join(self.table, self.keys, how)
+            return rows.join(self.table.hint("merge"), self.keys, how)
         salted, copies = self._split_hot_keys(rows)
-        return salted.join(copies, [*self.keys, _SALT], how).drop(_SALT)
+        return salted.join(copies.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
 
     def _split_hot_keys(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``rows`` with a salt each, and the table with a copy of each row per salt of its key.

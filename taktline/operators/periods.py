@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taktline.workspace import materialize_measuring
+
 PERIOD = ["start_date", "end_date"]
 
 _MONTH = "_month"
@@ -23,15 +25,19 @@ def join_periods(
 ) -> DataFrame:
     """Pair each valid period with the rows of its keys whose ``date`` it covers, ends included.
 
-    Periods are cut into calendar months, which makes this an equi-join even without keys. A left
-    join gives a row of nulls for every month without a match, so aggregate the result.
+    Periods are cut into calendar months, which makes this an equi-join even without keys. Only the
+    months that ``days`` spans are made, so an open-ended period costs no more than any other. A
+    left join gives a row of nulls for every month without a match, so aggregate the result.
     """
-    first, last = (F.trunc(bound, "month") for bound in PERIOD)
-    each_month = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    month = _month_number(date)
+    days, span = materialize_measuring(days, first=F.min(month), last=F.max(month))
+    first = F.greatest(_month_number("start_date"), F.lit(span["first"]))
+    last = F.least(_month_number("end_date"), F.lit(span["last"] or 0))
+    each_month = F.explode(F.sequence(first, F.greatest(first, last)))
     day_keys = {key: f"_day_{key}" for key in keys}
     covered = [
         *(F.col(key) == F.col(day_key) for key, day_key in day_keys.items()),
-        F.col(_MONTH) == F.trunc(date, "month"),
+        F.col(_MONTH) == month,
         F.col(date).between(F.col("start_date"), F.col("end_date")),
     ]
     return (
@@ -39,3 +45,7 @@ def join_periods(
         .join(days.withColumnsRenamed(day_keys), covered, how)
         .drop(_MONTH, *day_keys.values())
     )
+
+
+def _month_number(date: str) -> Column:
+    return 12 * F.year(date) + F.month(date)

@@ -22,6 +22,9 @@ from taktline.operators.lookup import Lookup
 
 Keep = Literal["matches", "events", "intervals"]
 
+# A key's day is crowded if it has more raw rows than this.
+ROWS_PER_DAY = DAY
+
 _DAY = "_day"
 _PART = "_part"
 _NO_DAY = -(2**31)
@@ -226,7 +229,7 @@ def _by_day(
     if raw is None:
         return rows, None
     day = [*keys, _DAY]
-    sizes = rows.groupBy(day).agg(F.ceil(F.count("*") / DAY).alias("_parts"))
+    sizes = rows.groupBy(day).agg(F.ceil(F.count("*") / ROWS_PER_DAY).alias("_parts"))
     crowded = Lookup(sizes.where(F.col("_parts") > 1), day, days=F.count("*"))
     if not crowded.measured["days"]:
         return rows, None

@@ -2,23 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.operators.lookup import Lookup
+from taktline.sources.files import CATALOG
 
 # What the statistics show for a product that the catalog does not describe.
 NO_DESCRIPTION = "NO DESCRIPTION"
 
 
-def describe_products(
-    rows: DataFrame, catalog: DataFrame, missing: str = NO_DESCRIPTION
-) -> DataFrame:
-    """Add ``code_description`` for exactly each row's ``product_code``, else ``missing``."""
-    descriptions = Lookup(catalog.select("product_code", "code_description"), ["product_code"])
-    return descriptions.join(rows, "left").withColumn(
-        "code_description", F.coalesce("code_description", F.lit(missing))
-    )
+class ProductCatalog:
+    """A snapshot of the catalog, taken once so that all tables of a run describe products alike."""
+
+    def __init__(self, entries: DataFrame) -> None:
+        listed = entries.select("product_code", "code_description", F.lit(True).alias("_listed"))
+        self._entries = Lookup(listed, ["product_code"])
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> ProductCatalog:
+        """The catalog in ``data_dir`` as it is now."""
+        return cls(CATALOG.read(spark, data_dir))
+
+    def describe(self, rows: DataFrame, missing: str = NO_DESCRIPTION) -> DataFrame:
+        """Look up each row's exact ``product_code``.
+
+        Adds ``is_listed`` and ``code_description``, which is ``missing`` where there is none.
+        """
+        found = {
+            "code_description": F.coalesce("code_description", F.lit(missing)),
+            "is_listed": F.isnotnull("_listed"),
+        }
+        return self._entries.join(rows, "left").withColumns(found).drop("_listed")
 
 
 def apply_edits(catalog: DataFrame, edits: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,9 @@ from taktline.functions.clock import MINUTE, floor_time, plus_seconds, within_da
 from taktline.functions.columns import named
 from taktline.functions.status import current_label, current_state, history_text, status_word
 from taktline.operators.timeline import Keep, RawRows, interval_join, look_ahead
-from taktline.plans.catalog import describe_products
+from taktline.plans.catalog import ProductCatalog
 from taktline.sources.logs import READINGS, REQUESTS, SCANS, PlantEvents
-from taktline.workspace import materialize_measuring
+from taktline.workspace import materialize_measuring, side_by_side
 
 # How long a line's newest window stays open while no further request closes it.
 OPEN_WINDOW_SECONDS = 10 * MINUTE
@@ -111,9 +112,9 @@ def build_facts(windows: DataFrame, readings: DataFrame, keep: Keep = "matches")
     )
 
 
-def describe_facts(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+def describe_facts(facts: DataFrame, catalog: ProductCatalog) -> DataFrame:
     """Add the product's description to facts; empty text if the catalog has none."""
-    return describe_products(facts, catalog, missing="")
+    return catalog.describe(facts, missing="")
 
 
 @dataclass(frozen=True)
@@ -178,6 +179,12 @@ def correlate_single_line(requests: DataFrame, scans: DataFrame, readings: DataF
     )
 
 
+def read_inputs(spark: SparkSession, data_dir: str) -> tuple[PlantEvents, ProductCatalog]:
+    """The logs and the catalog in ``data_dir``."""
+    readers = (partial(kind.read, spark, data_dir) for kind in (PlantEvents, ProductCatalog))
+    return tuple(side_by_side(spark, *readers))
+
+
 def read_facts(
     spark: SparkSession, data_dir: str, dates: Collection[dt.date] | None = None
 ) -> DataFrame:

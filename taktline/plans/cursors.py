@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import clock_time, floor_time, parse_timestamp, seconds_between
+from taktline.functions.clock import floor_time, parse_timestamp, seconds_between, time_of_day
+from taktline.functions.columns import named
 from taktline.operators.lookup import Lookup
 from taktline.plans.correlation import LINE
 from taktline.sources.files import CURSOR_WRITES
-from taktline.sources.logs import REQUESTS, PlantEvents
+from taktline.sources.logs import READINGS, REQUESTS, PlantEvents
 
 CURSOR = "last_processed_time"
 
@@ -80,26 +81,37 @@ class StartingPoints:
     """
 
     def __init__(self, cursors: DataFrame | None, start_day: dt.date | None = None) -> None:
-        self._fallback = clock_time(start_day or dt.date.min)
-        self._first_date = start_day
-        self._cursors = None
+        self._start_day = start_day
+        self._starts = None
         if cursors is not None:
-            oldest = F.least(F.min(F.to_date(CURSOR)), F.lit(start_day))
-            self._cursors = Lookup(cursors.select("line_id", CURSOR), LINE, oldest=oldest)
-            self._first_date = start_day and self._cursors.measured["oldest"]
+            parts = named(_start=F.col(CURSOR), _date=F.to_date(CURSOR), _clock=time_of_day(CURSOR))
+            oldest = F.least(F.min("_date"), F.lit(start_day))
+            self._starts = Lookup(cursors.select("line_id", *parts), LINE, oldest=oldest)
 
     def pending(self, events: PlantEvents) -> PlantEvents:
-        """The events that are ``due``. Given a ``start_day``, older files are not read at all."""
-        if self._first_date is not None:
-            events = events.where(F.col("event_date") >= self._first_date)
-        return events.transform(lambda rows: self.due(rows, "event_time"))
+        """The events from each line's start on. Given a ``start_day``, older files are not read."""
+        date = F.col("event_date")
+        if self._start_day is not None:
+            oldest = self._starts.measured["oldest"] if self._starts else self._start_day
+            events = events.where(date >= oldest)
+        # Usable time text sorts like the time, so readings that are done need not be parsed.
+        later_that_day = (date == F.col("_date")) & (F.col(READINGS.time_column) >= F.col("_clock"))
+        return PlantEvents(
+            self.due(events.requests, "event_time"),
+            self.due(events.scans, "event_time"),
+            self._keep(events.readings, date, (date > F.col("_date")) | later_that_day),
+        )
 
     def due(self, rows: DataFrame, time: str) -> DataFrame:
-        """Of rows on pending dates, those whose ``time`` is not before their line's start."""
-        if self._cursors is None:
-            return rows
-        is_due = F.col(time) >= F.coalesce(CURSOR, self._fallback)
-        return self._cursors.join(rows, "left").where(is_due).drop(CURSOR)
+        """The rows whose ``time`` is not before their line's start."""
+        return self._keep(rows, F.to_date(time), F.col(time) >= F.col("_start"))
+
+    def _keep(self, rows: DataFrame, date: Column, reaches_cursor: Column) -> DataFrame:
+        reaches_start_day = date >= self._start_day if self._start_day else F.lit(True)
+        if self._starts is None:
+            return rows.where(reaches_start_day)
+        is_due = F.when(F.isnull("_start"), reaches_start_day).otherwise(reaches_cursor)
+        return self._starts.join(rows, "left").where(is_due).drop("_start", "_date", "_clock")
 
 
 def behind_cursors(events: PlantEvents, cursors: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from taktline.functions.clock import (
 from taktline.functions.columns import named
 from taktline.functions.exact import quotient
 from taktline.functions.status import COMPLETED_WORDS, MILESTONE_BITS, has_milestone, phase_bits
-from taktline.plans.catalog import describe_products
+from taktline.plans.catalog import ProductCatalog
 from taktline.plans.correlation import build_facts, read_facts, windows_with_scans
 from taktline.sources.files import CYCLES
 from taktline.sources.logs import READINGS, PlantEvents
@@ -178,9 +178,9 @@ def time_cycles(cycles: DataFrame) -> DataFrame:
     return cycles.withColumns(calendar_keys() | minutes | quality_flags())
 
 
-def build_process_rows(cycles: DataFrame, catalog: DataFrame) -> DataFrame:
+def build_process_rows(cycles: DataFrame, catalog: ProductCatalog) -> DataFrame:
     """The rows of the process table: timed cycles with their product's description."""
-    return describe_products(time_cycles(cycles), catalog)
+    return catalog.describe(time_cycles(cycles))
 
 
 def read_cycles(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from taktline.functions.columns import ColumnOrName, named
 from taktline.functions.exact import hundredths, rounded_deviation, rounded_ratio, squared
 from taktline.operators.periods import PERIOD, join_periods, valid_periods
-from taktline.plans.catalog import describe_products
+from taktline.plans.catalog import ProductCatalog
 from taktline.workspace import materialize_measuring
 
 
@@ -142,13 +142,13 @@ def _finish_operator(totals: DataFrame) -> DataFrame:
     )
 
 
-def product_figures(process_rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def product_figures(process_rows: DataFrame, catalog: ProductCatalog) -> DataFrame:
     """One row per product and date, from the two-decimal minutes of the process rows."""
     return _finish_product(_product_days(process_rows).select("*", *_one_day_period()), catalog)
 
 
 def product_period_figures(
-    process_rows: DataFrame, catalog: DataFrame, periods: DataFrame
+    process_rows: DataFrame, catalog: ProductCatalog, periods: DataFrame
 ) -> DataFrame:
     """One row per valid ``product_code``, ``start_date`` and ``end_date`` that covers a cycle."""
     product = ["product_code"]
@@ -173,10 +173,10 @@ def _product_days(process_rows: DataFrame) -> DataFrame:
     )
 
 
-def _finish_product(totals: DataFrame, catalog: DataFrame) -> DataFrame:
+def _finish_product(totals: DataFrame, catalog: ProductCatalog) -> DataFrame:
     """The product table's figures, from subtotals counted in hundredths of a minute."""
     cycles = F.col("total_processes")
-    return describe_products(totals, catalog).select(
+    return catalog.describe(totals).select(
         "product_code",
         *PERIOD,
         "code_description",

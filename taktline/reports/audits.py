@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import named
-from taktline.operators.lookup import Lookup
 from taktline.operators.timeline import RawRows
+from taktline.plans.catalog import ProductCatalog
 from taktline.plans.correlation import place_in_windows, windows_with_scans
 from taktline.plans.cycles import (
     build_request_ledger,
@@ -18,7 +18,6 @@ from taktline.plans.cycles import (
     is_worked_through,
     read_cycles,
 )
-from taktline.sources.files import CATALOG
 from taktline.sources.logs import READINGS, REQUESTS, SCANS, PlantEvents
 
 
@@ -141,11 +140,12 @@ def equipment_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find scanned product codes that the catalog lacks, to fix the catalog or the scanners."""
-    listed = Lookup(CATALOG.read(spark, data_dir).select("product_code"), ["product_code"])
+    catalog = ProductCatalog.read(spark, data_dir)
     coded = SCANS.read(spark, data_dir).where(F.isnotnull("product_code"))
     time = SCANS.event_time()
     return (
-        listed.join(coded, "anti")
+        catalog.describe(coded)
+        .where(~F.col("is_listed"))
         .groupBy("product_code", "line_id")
         .agg(*named(scans=F.count_distinct("scan_id"), first=F.min(time), last=F.max(time)))
         .groupBy("product_code")

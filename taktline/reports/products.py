@@ -11,10 +11,10 @@ from taktline.functions.clock import elapsed_seconds, week_start
 from taktline.functions.columns import all_present, named
 from taktline.operators.lookup import Lookup
 from taktline.operators.ranking import medians, top_rows
-from taktline.plans.catalog import describe_products
+from taktline.plans.catalog import ProductCatalog
 from taktline.plans.cycles import is_finished, is_overlong, read_cycles, time_cycles
 from taktline.plans.statistics import product_period_figures
-from taktline.sources.files import CATALOG, read_requested_periods
+from taktline.sources.files import read_requested_periods
 from taktline.sources.logs import SCANS
 from taktline.workspace import materialize
 
@@ -42,7 +42,7 @@ def product_period_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every requested product report: one product's figures over a range of dates."""
     process_rows = time_cycles(read_cycles(spark, data_dir))
     periods = read_requested_periods(spark, data_dir, "product")
-    return product_period_figures(process_rows, CATALOG.read(spark, data_dir), periods)
+    return product_period_figures(process_rows, ProductCatalog.read(spark, data_dir), periods)
 
 
 def discarded_product_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def slowest_cycles_per_product(spark: SparkSession, data_dir: str, limit: int =
     slowest_first = [F.desc("total_seconds"), "timestamp_conveyor", "line_id"]
     cycles = _finished_cycles(spark, data_dir)
     slowest = top_rows(cycles, PRODUCT, slowest_first, limit, "slow_rank")
-    described = describe_products(slowest, CATALOG.read(spark, data_dir))
+    described = ProductCatalog.read(spark, data_dir).describe(slowest)
     return described.select("product_code", "slow_rank", "code_description", *details)
 
 

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from taktline.workspace import is_local
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -17,6 +19,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Adaptive execution merges small shuffle partitions but cannot split those of a sort or an
+# aggregation, so on a cluster shuffles start out with many, unless the submitter has sized them.
+CLUSTER_PARTITIONS = 20_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # On one machine, fixed overheads outweigh the data: keep the heap compact, use all cores for small
 # shuffles, reuse generated code between queries, and list partition folders without starting a job.
 LOCAL_SETTINGS = {
@@ -37,7 +44,12 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. No result depends on these settings, so any session will do."""
     builder = SparkSession.builder.appName("taktline").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    is_sized = any(map(submitted.contains, ("spark.sql.shuffle.partitions", _INITIAL_PARTITIONS)))
+    if not is_sized and not is_local(spark):
+        spark.conf.set(_INITIAL_PARTITIONS, CLUSTER_PARTITIONS)
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:

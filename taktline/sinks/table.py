@@ -98,7 +98,8 @@ class Table:
         stored = [spec.columns, AUDIT_COLUMNS] if spec.audited else [spec.columns]
         if self._partition not in self.columns:
             stored.append(f"{self._partition} {spec.partitioning.data_type}")
-        self._schema = StructType.fromDDL(", ".join(stored))
+        self._ddl = ", ".join(stored)
+        self._schema = StructType.fromDDL(self._ddl)
 
         if folders := find_paths(spark, self.path, f"{self._partition}=*"):
             found = spark.read.option("basePath", self.path).parquet(folders[-1]).schema
@@ -121,11 +122,11 @@ class Table:
 
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """The declared columns of the given partitions, or of all. Read again after a write."""
-        return self.scan(partitions).select(self.columns)
+        return self.scan(partitions).selectExpr(*self.columns)
 
     def scan(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """Like ``read``, with the partition and audit columns. Other partitions are not listed."""
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
+        reader = self.spark.read.schema(self._ddl).option("basePath", self.path)
         if partitions is None:
             return reader.parquet(self.path)
         wanted = ",".join(map(str, set(partitions)))
@@ -148,8 +149,10 @@ class Table:
         if self.is_empty():
             return self.append(rows)
         rows, partitions = self._staged(self._shaped(rows))
-        stored = self.scan(partitions).select(F.struct(*self.spec.key).alias("_key"))
-        self._append(rows.join(stored, F.struct(*self.spec.key) == F.col("_key"), "anti"))
+        key = F.struct(*self.spec.key)
+        # Sorted keys compress so well that Spark would take millions of them for a small table.
+        stored = self.scan(partitions).select(key.alias("_key")).hint("merge")
+        self._append(rows.join(stored, key == F.col("_key"), "anti"))
 
     def upsert(
         self, rows: DataFrame, *, keep: Sequence[str] = (), order: Sequence[str] = ()
@@ -211,7 +214,7 @@ class Table:
             added |= {"created_at": F.current_timestamp(), "updated_at": F.current_timestamp()}
         rows = rows.withColumns(added)
         require_columns(self.spec.name, rows.schema, self._schema)
-        return rows.select(self._schema.names)
+        return rows.selectExpr(*self._schema.names)
 
     def _staged(self, rows: DataFrame) -> tuple[DataFrame, list[Any]]:
         """``rows`` computed once, and the partitions they fall in."""
@@ -255,7 +258,7 @@ class Table:
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows; adaptive execution splits the large ones over tasks."""
-        return rows.select(self._schema.names).hint("rebalance", self._partition)
+        return rows.selectExpr(*self._schema.names).hint("rebalance", self._partition)
 
     def _save(self, rows: DataFrame, mode: str, options: dict[str, str]) -> None:
         writer = rows.sortWithinPartitions(self._partition, *self.spec.key).write.options(**options)

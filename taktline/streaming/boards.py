@@ -9,7 +9,7 @@ from taktline.functions.clock import HOUR, MINUTE
 from taktline.functions.columns import all_present, named
 from taktline.functions.status import current_label, has_milestone, history_text, status_word
 from taktline.operators.lookup import Lookup
-from taktline.plans.catalog import describe_products
+from taktline.plans.catalog import ProductCatalog
 from taktline.sinks.table import TableSpec, by_date, by_hash
 from taktline.sources.logs import READINGS, REQUESTS, SCANS
 from taktline.streaming.archive import LINE_DAY
@@ -52,15 +52,14 @@ class LineStatusStream(StreamingJob):
         self.table.upsert(batch.select("*", "latest.*", *decoded))
 
 
-def count_scans_per_span(scans: DataFrame, catalog: DataFrame) -> DataFrame:
+def count_scans_per_span(scans: DataFrame, catalog: ProductCatalog) -> DataFrame:
     """Each line's distinct scans, and those of unlisted products, in every sliding span."""
-    listed = Lookup(catalog.select("product_code", F.lit(True).alias("listed")), ["product_code"])
     distinct = scans.select("scan_id", "line_id", "event_time", "product_code").distinct()
     span = F.window("event_time", f"{SPAN_SECONDS} seconds", f"{SPAN_STEP_SECONDS} seconds")
     return (
-        listed.join(distinct, "left")
+        catalog.describe(distinct)
         .groupBy("line_id", span)
-        .agg(*named(scan_count=F.count("*"), unknown_scans=F.count_if(F.isnull("listed"))))
+        .agg(*named(scan_count=F.count("*"), unknown_scans=F.count_if(~F.col("is_listed"))))
         .withColumns({"span_start": F.col("window.start"), "span_end": F.col("window.end")})
         .drop("window")
     )
@@ -122,7 +121,7 @@ class WorkOrderProgressStream(StreamingJob):
             .groupBy(ORDER_ITEM)
             .agg(F.sum("units").alias("units"), *extent)
         )
-        progress = describe_products(totals, self.catalog(), missing="")
+        progress = self.catalog().describe(totals, missing="")
         self.table.replace(progress, scope=changed)
 
 

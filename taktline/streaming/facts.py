@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from taktline.jobs.facts import store_cursors
 from taktline.jobs.full_run import log_fact_totals
 from taktline.jobs.statistics import refresh_from_facts
+from taktline.plans.catalog import ProductCatalog
 from taktline.plans.correlation import build_facts, describe_facts
 from taktline.plans.cursors import latest_requests
 from taktline.sinks.warehouse import DAYS, FACTS
@@ -24,12 +25,12 @@ class FactsStream(StreamingJob):
 
     def update(self, batch: DataFrame) -> None:
         revision = self.archive.revise_windows(batch)
-        self.revise_facts(revision, revision.matched_windows())
+        self.revise_facts(revision, revision.matched_windows(), self.catalog())
 
-    def revise_facts(self, revision: Revision, windows: DataFrame) -> None:
+    def revise_facts(self, revision: Revision, windows: DataFrame, catalog: ProductCatalog) -> None:
         """Replace the outdated facts by those of the matched ``windows``."""
         facts = build_facts(windows, revision.events.readings)
-        revision.apply(self.warehouse.facts, describe_facts(facts, self.catalog()))
+        revision.apply(self.warehouse.facts, describe_facts(facts, catalog))
 
 
 class PlantStream(FactsStream):
@@ -39,13 +40,15 @@ class PlantStream(FactsStream):
 
     def update(self, batch: DataFrame) -> None:
         revision = self.archive.revise_windows(batch)
-        windows = materialize(revision.matched_windows())
-        self.revise_facts(revision, windows)
+        windows, catalog = side_by_side(
+            self.spark, lambda: materialize(revision.matched_windows()), self.catalog
+        )
+        self.revise_facts(revision, windows, catalog)
         facts = self.warehouse.facts.scan(revision.dates)
         side_by_side(
             self.spark,
             lambda: store_cursors(self.warehouse.cursors, latest_requests(windows), forward=True),
-            lambda: refresh_from_facts(self.warehouse, facts, self.catalog(), revision.dates),
+            lambda: refresh_from_facts(self.warehouse, facts, catalog, revision.dates),
         )
 
 

@@ -11,9 +11,9 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from taktline.plans.catalog import ProductCatalog
 from taktline.sinks.table import TableSpec
 from taktline.sinks.warehouse import Warehouse
-from taktline.sources.files import CATALOG
 from taktline.sources.logs import Log, stack_logs
 from taktline.streaming.archive import EventArchive
 
@@ -50,7 +50,7 @@ class StreamingJob(ABC):
 
     def catalog(self) -> DataFrame:
         """The product catalog as it is now."""
-        return CATALOG.read(self.spark, self.data_dir)
+        return ProductCatalog.read(self.spark, self.data_dir)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         """The streaming plan over the stacked events; by default they are passed on as they are."""

@@ -14,11 +14,12 @@ from taktline.jobs.full_run import full_processing_run, process_logs, table_size
 from taktline.jobs.ingest import QUARANTINE, clean_table, ingest_source_logs
 from taktline.jobs.replay import upsert_process_statistics
 from taktline.jobs.statistics import process_statistics, refresh_one_day
+from taktline.plans.correlation import read_inputs
 from taktline.registry import available_queries
 from taktline.sinks.table import Table
 from taktline.sinks.warehouse import Warehouse
-from taktline.sources.files import CATALOG, SchemaMismatch
-from taktline.sources.logs import ALL_LOGS, READINGS, PlantEvents
+from taktline.sources.files import SchemaMismatch
+from taktline.sources.logs import ALL_LOGS, READINGS
 from tests.helpers import assert_same_rows, assert_tables_match, data_files, rows_of, stated
 from tests.plants import ODD_TIMES, Plant, at, worked_day
 
@@ -136,7 +137,7 @@ def test_an_idle_day_stores_only_a_row_of_zeros(spark, data):
 
 def test_backfill_repairs_facts_and_statistics_and_then_finds_nothing(spark, data):
     warehouse = Warehouse(spark)
-    events, catalog = PlantEvents.read(spark, data["awkward"]), CATALOG.read(spark, data["awkward"])
+    events, catalog = read_inputs(spark, data["awkward"])
     for cutoff in (defaults.CUTOFF, None):
         process_logs(warehouse, events.known_before(cutoff), catalog)
     untouched = data_files(f"{warehouse.facts.path}/process_date=2024-02-18")

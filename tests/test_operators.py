@@ -1,8 +1,9 @@
 """The general operators against brute force, on random rows in which one key holds most."""
 
+import datetime as dt
 import random
 import statistics
-from itertools import groupby, pairwise
+from itertools import combinations_with_replacement, groupby, pairwise
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from taktline.operators import lookup
 from taktline.operators.components import connected_components
 from taktline.operators.least_squares import conjugate_gradient
+from taktline.operators.periods import join_periods
 from taktline.operators.ranking import medians, number_rows, rank_by_count
 from taktline.operators.timeline import (
     RawRows,
@@ -136,6 +138,19 @@ def test_a_span_ending_on_a_boundary_does_not_enter_the_next_slot(spark):
     )
 
 
+@pytest.mark.parametrize("dates", [[], ["2024-01-31", "2024-02-01", "2024-04-15"]])
+def test_periods_are_cut_only_into_months_that_have_rows(spark, dates):
+    bounds = ["1900-01-01", "2024-01-31", "2024-02-01", "2024-03-10", "2025-01-01", "9999-12-31"]
+    days = [(dt.date.fromisoformat(date),) for date in dates]
+    periods = list(combinations_with_replacement(map(dt.date.fromisoformat, bounds), 2))
+    asked = table(spark, periods, "start_date date, end_date date")
+    joined = join_periods(asked, table(spark, days, "day date"), [], "day", "left")
+
+    expected = [(start, end, sum(start <= day <= end for (day,) in days)) for start, end in periods]
+    assert_same_rows(joined.groupBy(asked.columns).agg(F.count("day")), expected)
+    assert joined.count() <= 4 * len(periods)
+
+
 def test_lookup_joins_like_a_plain_join(spark, join_strategy):
     rows = table(spark, [(n, (1, 1, 1, 2, 3, None)[n % 6]) for n in range(300)], "n int, key int")
     names = table(spark, [(1, "one"), (2, None), (4, "four")], "key int, name string")

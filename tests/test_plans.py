@@ -2,15 +2,19 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from taktline import defaults
 from taktline.functions.clock import clock_time, plus_seconds
+from taktline.models.limits import cycle_time_control_limits
 from taktline.plans.correlation import correlate_single_line, read_facts
 from taktline.plans.cycles import cycle_milestones
 from taktline.reports.equipment import equipment_time_range
+from taktline.reports.lines import cycle_timeline
+from taktline.reports.orders import linked_line_groups
 from taktline.reports.products import slowest_cycles_per_product
-from tests.helpers import rows_of, table
+from tests.helpers import assert_same_rows, rows_of, table
 from tests.plants import at
 
 
@@ -60,3 +64,22 @@ def test_logs_without_a_line_are_linked_by_time_alone(spark):
         log((8, "++08:00:00.2"), (7, "++08:00:00.4"), (7, "++08:00:00.4"), (9, "++08:01")),
     )
     assert rows_of(facts) == [(at("++08:00"), at("23:00"), at("+10:00"), 4, 7)]
+
+
+@pytest.mark.parametrize("query", [cycle_timeline, linked_line_groups, cycle_time_control_limits])
+def test_steps_depend_on_nothing_that_executors_hold(spark, data, monkeypatch, query):
+    """After every step, drop cached blocks and shuffle output, as losing the executors would."""
+    context, frame = spark.sparkContext._jsc, type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def checkpoint_then_lose_executors(rows):
+        saved = checkpoint(rows)
+        for cached in context.getPersistentRDDs().values():
+            cached.unpersist(True)
+        host = context.sc().env().blockManager().blockManagerId().host()
+        context.sc().env().mapOutputTracker().removeOutputsOnHost(host)
+        return saved
+
+    undisturbed = query(spark, data["awkward"]).collect()
+    monkeypatch.setattr(frame, "checkpoint", checkpoint_then_lose_executors)
+    assert_same_rows(query(spark, data["awkward"]), undisturbed)
