@@ -72,6 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
                 **_OPTION_STYLES[parameter.annotation],
             )
         command.add_argument("--save", metavar="NEW_DIR", help="write the result there as Parquet")
+        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="0 shows none")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     return parser
 
@@ -79,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the named query, then save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
-    query, save, cores = (options.pop(name) for name in ("query", "save", "local"))
+    query, save, shown, cores = (options.pop(name) for name in ("query", "save", "show", "local"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("taktline").setLevel(logging.INFO)
     # A service manager stops a live stream with SIGTERM; treat that like an interrupt.
@@ -89,5 +90,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = query(local_session(cores) if cores else build_session(), **options)
     if save:
         result.write.parquet(save)
-    else:
-        result.show(truncate=40)
+    elif shown:
+        result.show(shown, truncate=40)

@@ -158,7 +158,7 @@ def recover_cursor(spark: SparkSession, data_dir: str, output_dir: str | None =
 def processing_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Summarize all facts in one row, for the status report at start-up and shutdown."""
+    """Summarize all facts in one row: their number, their requests and scans, and their span."""
     return fact_totals(_stored_or_fresh_facts(spark, data_dir, output_dir))
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taktline.jobs.facts import Backlog, load_cursors
 from taktline.jobs.maintenance import measure_tables, rows_per_date
@@ -13,7 +14,6 @@ from taktline.jobs.statistics import outdated_dates, refresh_from_facts
 from taktline.plans.catalog import ProductCatalog
 from taktline.plans.correlation import read_inputs
 from taktline.plans.cursors import StartingPoints, latest_requests
-from taktline.plans.statistics import fact_totals
 from taktline.sinks.warehouse import Warehouse
 from taktline.sources.logs import PlantEvents
 
@@ -46,11 +46,21 @@ def process_logs(
 
 
 def log_fact_totals(warehouse: Warehouse, moment: str) -> None:
-    """Report the size and time range of the facts. The scan is skipped if nobody listens."""
+    """Report the size and time range of the facts, if anybody listens.
+
+    Row counts come from file footers and times from the two outermost dates, so a long history is
+    not read again on every run. ``processing_statistics`` makes the full count.
+    """
     if logger.isEnabledFor(logging.INFO):
-        totals = fact_totals(warehouse.facts.read()).first().asDict()
-        figures = ", ".join(f"{name}={value}" for name, value in totals.items())
-        logger.info("facts at the %s: %s", moment, figures)
+        dates, request = sorted(warehouse.facts.dates()), "timestamp_conveyor"
+        outermost = warehouse.facts.read(dates[:1] + dates[-1:])
+        logger.info(
+            "facts at the %s: total_records=%d, cycles=%d, requests from %s to %s",
+            moment,
+            warehouse.facts.scan().count(),
+            warehouse.cycles.scan().count(),
+            *outermost.agg(F.min(request), F.max(request)).first(),
+        )
 
 
 def full_processing_run(

@@ -13,7 +13,7 @@ from taktline.plans.cursors import latest_requests
 from taktline.sinks.warehouse import DAYS, FACTS
 from taktline.sources.logs import ALL_LOGS
 from taktline.streaming.archive import Revision
-from taktline.streaming.job import StreamingJob
+from taktline.streaming.job import POLL_SECONDS, StreamingJob
 from taktline.workspace import materialize, side_by_side
 
 
@@ -60,11 +60,15 @@ def stream_correlate_events(
 
 
 def continuous_processing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    live: bool = False,
+    poll_seconds: int = POLL_SECONDS,
 ) -> DataFrame:
     """Keep the facts and all four statistics tables current, and return the daily table."""
     job = PlantStream(spark, data_dir, output_dir)
     log_fact_totals(job.warehouse, "start")
-    days = job.run(live=live)
+    days = job.run(live=live, poll_seconds=poll_seconds)
     log_fact_totals(job.warehouse, "end")
     return days

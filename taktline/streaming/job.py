@@ -60,13 +60,19 @@ class StreamingJob(ABC):
     def update(self, batch: DataFrame) -> None:
         """Bring the stored tables up to date with one batch of the prepared stream."""
 
-    def start(self, *, live: bool = False, files_per_batch: int | None = None) -> StreamingQuery:
-        """Start polling every ``POLL_SECONDS`` if ``live``, else work off the files there are."""
+    def start(
+        self,
+        *,
+        live: bool = False,
+        poll_seconds: int = POLL_SECONDS,
+        files_per_batch: int | None = None,
+    ) -> StreamingQuery:
+        """Start polling every ``poll_seconds`` if ``live``, else work off the files there are."""
         events = stack_logs(
             (log, log.events(log.stream(self.spark, self.data_dir, files_per_batch)))
             for log in self.logs
         )
-        trigger = {"processingTime": f"{POLL_SECONDS} seconds"} if live else {"availableNow": True}
+        trigger = {"processingTime": f"{poll_seconds} seconds"} if live else {"availableNow": True}
         self._stopping = False
         return (
             self.prepare(events)
@@ -84,9 +90,9 @@ class StreamingJob(ABC):
             time.sleep(0.2)
         query.stop()
 
-    def run(self, *, live: bool = False, files_per_batch: int | None = None) -> DataFrame:
+    def run(self, *, live: bool = False, **options: int) -> DataFrame:
         """Run until the input is exhausted, or if ``live`` until interrupted; return the table."""
-        query = self.start(live=live, files_per_batch=files_per_batch)
+        query = self.start(live=live, **options)
         try:
             # Python cannot take an interrupt cleanly while it waits inside a call to Spark.
             while live and query.isActive:
