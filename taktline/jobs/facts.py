@@ -164,7 +164,9 @@ def processing_statistics(
 
 def _stored_or_fresh_facts(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     """The facts stored at ``output_dir``; for a trial without one, those that the logs give."""
-    return Warehouse(spark, output_dir).facts.read() if output_dir else read_facts(spark, data_dir)
+    if output_dir is None:
+        return read_facts(spark, data_dir)
+    return Warehouse(spark, output_dir, read_only=True).facts.read()
 
 
 def late_event_handling(

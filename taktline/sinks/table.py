@@ -3,7 +3,8 @@
 A table is an ordinary partitioned folder that any tool can read. Changes go through Spark's dynamic
 partition overwrite: only the partitions concerned are read and rewritten, and they are swapped in
 after all tasks have succeeded, so a failed job leaves the stored rows as they were. The swap is a
-rename per partition and not a transaction, so a table takes one writer at a time.
+rename per partition and not a transaction, so a table takes one writer at a time. If that writer is
+killed during the swap, the next one to open the table completes it.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ AUDIT_COLUMNS = "created_at timestamp, updated_at timestamp"
 SMALL_FILE_BYTES = 16 * 1024**2
 
 _IS_NEW = "_is_new"
+_SWAPPED = "_SWAPPED"
 
 
 @dataclass(frozen=True)
@@ -87,9 +89,14 @@ class TableSpec:
 
 
 class Table:
-    """A stored table under ``root``. Opening creates it if absent, or else checks its columns."""
+    """A stored table under ``root``. Opening checks its columns, and creates it if absent.
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
+    A table opened ``read_only`` is left exactly as it is found, which is safe beside its writer.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, spec: TableSpec, *, read_only: bool = False
+    ) -> None:
         self.spark = spark
         self.spec = spec
         self.path = f"{root.rstrip('/')}/{spec.name}"
@@ -104,8 +111,9 @@ class Table:
         if folders := find_paths(spark, self.path, f"{self._partition}=*"):
             found = spark.read.option("basePath", self.path).parquet(folders[-1]).schema
             require_columns(spec.name, found, self._schema)
-        else:
+        if not read_only:
             make_folder(spark, self.path)
+            self._complete_swaps()
 
     def is_empty(self) -> bool:
         """Whether the table has no rows, as its folder alone tells."""
@@ -256,6 +264,19 @@ class Table:
         self._save(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
         return set(written.get["partitions"])
 
+    def _complete_swaps(self) -> None:
+        """Swap in the partitions that a killed writer had fully written but not yet put in place.
+
+        Spark keeps them in a staging folder, which it marks as a success before it starts the swap.
+        """
+        for marker in find_paths(self.spark, self.path, ".spark-staging-*/_SUCCESS"):
+            staging = marker.rpartition("/")[0]
+            waiting = find_paths(self.spark, staging, f"{self._partition}=*")
+            if waiting and not has_path(self.spark, staging, _SWAPPED):
+                reader = self.spark.read.schema(self._ddl).option("basePath", staging)
+                self._overwrite(reader.parquet(*waiting))
+                make_folder(self.spark, f"{staging}/{_SWAPPED}")
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows; adaptive execution splits the large ones over tasks."""
         return rows.selectExpr(*self._schema.names).hint("rebalance", self._partition)

@@ -88,16 +88,20 @@ PRODUCTS = TableSpec(
 class Warehouse:
     """An output location. Its tables are created, or checked, when they are first used.
 
-    Without ``output_dir`` it is a new folder inside the session's shared folder.
+    Without ``output_dir`` it is a new folder inside the session's shared folder. Jobs that only
+    look at the tables open them ``read_only``.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str | None = None, *, read_only: bool = False
+    ) -> None:
         self.spark = spark
+        self.read_only = read_only
         self.root = output_folder(spark, output_dir)
 
     def open(self, spec: TableSpec) -> Table:
         """Any table at this location."""
-        return Table(self.spark, self.root, spec)
+        return Table(self.spark, self.root, spec, read_only=self.read_only)
 
     @cached_property
     def facts(self) -> Table:

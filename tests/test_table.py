@@ -119,6 +119,21 @@ def test_task_files_of_a_killed_run_are_not_committed(notes, rows):
     assert notes.read().count() == len(FIRST_LOAD) + 1
 
 
+def test_a_swap_that_was_killed_halfway_is_completed_once(spark, notes, rows, tmp_path):
+    # What a writer leaves that had taken Monday's old files away but not yet moved the new ones in.
+    staging = Path(notes.path, ".spark-staging-killed")
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    Path(notes.path, f"day={MONDAY}").rename(staging / f"day={MONDAY}")
+
+    assert Table(spark, str(tmp_path), NOTES, read_only=True).dates() == [TUESDAY]
+    assert_same_rows(Table(spark, str(tmp_path), NOTES).read(), FIRST_LOAD)
+
+    later = (MONDAY, "b", "second", 6)
+    notes.replace(rows(later))
+    assert rows_of(Table(spark, str(tmp_path), NOTES).read([MONDAY])) == [later]
+
+
 def test_compaction_keeps_every_value_and_skips_tidy_partitions(notes, rows):
     for code in "bcd":
         notes.append(rows((MONDAY, code, "later", 6)))
