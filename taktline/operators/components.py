@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.operators.lookup import Lookup
-from taktline.workspace import materialize
+from taktline.workspace import materialize_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     links = links.where(F.col("high") != F.col("low"))
     while True:
-        links = materialize(links.distinct())
+        links = materialize_as_table(links.distinct())
         least = Lookup(_neighbourhoods(links), ["low"])
         if least.table.where("is_tangled").isEmpty():
             return links.toDF("node", "root")

@@ -216,6 +216,11 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert_same_rows(connected_components(table(spark, links, "a int, b int")), expected)
 
 
+def test_a_chain_of_thousands_of_links_is_one_component(spark):
+    roots = connected_components(spark.range(10_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert rows_of(roots.groupBy("root").count()) == [(0, 10_000)]
+
+
 def test_conjugate_gradient_solves_the_system(spark):
     matrix = np.array([[5.0, 2, 0, 1], [2, 7, 3, 0], [0, 3, 4, 0], [1, 0, 0, 9]])
     target = [1.0, -2.0, 0.5, 4.0]
