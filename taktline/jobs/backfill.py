@@ -63,9 +63,10 @@ def backfill_late_dates(
     dates: Dates = None,
     cutoffs: Sequence[dt.datetime] = PASS_CUTOFFS,
 ) -> DataFrame:
-    """Repair the stored facts after late rows, and report what changed per line and date.
+    """Correct the stored facts for rows that came behind a cursor, and count the corrections.
 
-    Without ``output_dir`` this is a trial on the facts that passes at ``cutoffs`` would have left.
+    A line and date is listed only if facts were added, removed or changed. Without ``output_dir``
+    this is a trial on the facts that passes at ``cutoffs`` would have left.
     """
     events, catalog = read_inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)

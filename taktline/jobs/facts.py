@@ -99,9 +99,10 @@ def correlate_events(
     output_dir: str | None = None,
     start_day: dt.date | None = None,
 ) -> DataFrame:
-    """Link requests, scans and readings by time, store them as facts and return that table.
+    """Turn the three logs into the facts table, on which all statistics rest, and return it.
 
     Each line is taken up at its stored cursor, else on ``start_day``, else at its first request.
+    Stored facts are never changed, so the job can be repeated at will.
     """
     warehouse = Warehouse(spark, output_dir)
     events, catalog = read_inputs(spark, data_dir)
@@ -117,7 +118,10 @@ def resume_from_cursor(
     output_dir: str | None = None,
     start_day: dt.date = defaults.START_DAY,
 ) -> DataFrame:
-    """Pick up each line at its saved checkpoint, else on ``start_day``, and store the backlog."""
+    """Carry on from the checkpoints that an interrupted run wrote, and return the stored facts.
+
+    A line with no readable checkpoint starts on ``start_day``. Earlier requests are not revisited.
+    """
     warehouse = Warehouse(spark, output_dir)
     import_cursor_writes(warehouse.cursors, CURSOR_WRITES.read(spark, data_dir))
     return correlate_events(spark, data_dir, warehouse.root, start_day)
@@ -126,16 +130,21 @@ def resume_from_cursor(
 def upsert_cursor_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fold all checkpoint writes into the table that holds one current cursor per line."""
+    """Reduce the history of checkpoint writes to one stored cursor per line.
+
+    The newest readable write counts, even if it goes back in time, as that is how a line is
+    rewound.
+    """
     cursors = Warehouse(spark, output_dir).cursors
     import_cursor_writes(cursors, CURSOR_WRITES.read(spark, data_dir))
     return cursors.read()
 
 
 def advance_cursor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Move each cursor to its line's latest scanned request, and count the unscanned ones.
+    """Set each cursor to its line's latest scanned request, and count the unscanned ones.
 
-    No facts are stored, so later passes at the same location skip everything before these cursors.
+    Those after the cursor may still get their scan; those before it are given up. No facts are
+    stored, so later passes at the same location skip everything before these cursors.
     """
     requests, scans = REQUESTS.read_events(spark, data_dir), SCANS.read_events(spark, data_dir)
     windows = windows_with_scans(requests, scans)
@@ -146,7 +155,10 @@ def advance_cursor(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def recover_cursor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild cursors that were lost or ran ahead of the facts, and say what happened to each."""
+    """Reset each cursor to its line's latest stored fact, and say which way it moved.
+
+    A cursor that ran ahead would leave a gap for good. A line without facts keeps what it had.
+    """
     warehouse = Warehouse(spark, output_dir)
     import_cursor_writes(warehouse.cursors, CURSOR_WRITES.read(spark, data_dir))
     facts = _stored_or_fresh_facts(spark, data_dir, output_dir)
@@ -175,7 +187,10 @@ def late_event_handling(
     output_dir: str | None = None,
     cutoff: dt.datetime = defaults.CUTOFF,
 ) -> DataFrame:
-    """Set aside the rows logged from ``cutoff`` on that lie behind the cursors of that moment."""
+    """Store the rows logged from ``cutoff`` on that lie behind the cursors of that moment.
+
+    No later pass will see them, so this table tells how much a backfill would bring.
+    """
     events = PlantEvents.read(spark, data_dir)
     known = events.known_before(cutoff)
     cursors = latest_requests(match_scans(known.requests, known.scans))

@@ -69,9 +69,11 @@ def full_processing_run(
     output_dir: str | None = None,
     start_day: dt.date | None = None,
 ) -> DataFrame:
-    """Run the whole system once, and count the rows and cycles stored per table and date.
+    """Bring every stored table up to date with the logs; this is the job to schedule.
 
-    Lines without a cursor start on ``start_day``, or else at their first request.
+    Lines without a cursor start on ``start_day``, or else at their first request. The result counts
+    the stored rows and cycles per table and date, so that the tables can be checked against each
+    other.
     """
     warehouse = Warehouse(spark, output_dir)
     process_logs(warehouse, *read_inputs(spark, data_dir), start_day)

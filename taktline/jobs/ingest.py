@@ -85,7 +85,11 @@ def ingest_logs(warehouse: Warehouse, logs: Iterable[tuple[Log, DataFrame]]) ->
 def ingest_source_logs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Validate the three raw logs, store clean copies and set unusable rows aside with a reason."""
+    """Store each usable log row once, by date, and quarantine the others with a reason.
+
+    Only a missing or malformed time rejects a row. The result accounts for every row per log and
+    line, and the output location can serve as ``data_dir`` for the other jobs.
+    """
     logs = [(log, log.read(spark, data_dir)) for log in ALL_LOGS]
     return ingest_logs(Warehouse(spark, output_dir), logs)
 
@@ -105,7 +109,10 @@ def ingest_databases(
 
 
 def catalog_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the pending edits to the product catalog, store it, and give each code's outcome."""
+    """Store the catalog with each code's latest edit applied, and say which codes changed.
+
+    Codes compare exactly, so an edit with a lost leading zero shows up as a new code.
+    """
     edits = CATALOG_UPDATES.read(spark, data_dir)
     merged = materialize(apply_edits(CATALOG.read(spark, data_dir), edits))
     Warehouse(spark, output_dir).open(MERGED_CATALOG).upsert(merged)

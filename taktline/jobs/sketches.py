@@ -64,7 +64,11 @@ def estimate_periods(sketches: DataFrame, periods: DataFrame) -> DataFrame:
 def approx_period_distincts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the different workers, products and orders in every requested period."""
+    """Estimate the different workers, products and orders scanned in every requested period.
+
+    Distinct counts do not add up over days, but sketches do. One row of sketches is stored per
+    date, and all periods are answered from those.
+    """
     table = Warehouse(spark, output_dir).open(SCAN_SKETCHES)
     table.upsert(sketch_days(SCANS.read_events(spark, data_dir)))
     return estimate_periods(table.read(), REPORT_PERIODS.read(spark, data_dir))

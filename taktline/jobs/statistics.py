@@ -107,7 +107,11 @@ def _refresh_processes_and_products(
 def process_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None
 ) -> DataFrame:
-    """Break every cycle down into its times, waits, phases and flags, and store the result."""
+    """Store the process table: every cycle with its minutes per phase, its waits and its flags.
+
+    Unfinished and overlong cycles are flagged, not removed. Returns the rows of ``dates``, by
+    default all.
+    """
     table = Warehouse(spark, output_dir).processes
     cycles = read_cycles(spark, data_dir, dates)
     table.replace(build_process_rows(cycles, ProductCatalog.read(spark, data_dir)), dates)
@@ -117,7 +121,11 @@ def process_statistics(
 def daily_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None
 ) -> DataFrame:
-    """Store per day how many cycles ran, how long they took and waited, and how many completed."""
+    """Store the daily table: the plant's output, cycle times, waits and completion rate per date.
+
+    Without ``dates`` it covers every date from the first cycle to the last. An idle date is a row
+    of zeros, so that it cannot be mistaken for one that was never computed.
+    """
     table = Warehouse(spark, output_dir).days
     table.upsert(daily_figures(read_cycles(spark, data_dir, dates), dates))
     return table.read() if dates is None else table.read().where(F.col("date").isin(*dates))
@@ -126,7 +134,10 @@ def daily_statistics(
 def operator_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None
 ) -> DataFrame:
-    """Store each worker's daily cycle count, times, completion rate and product variety."""
+    """Store the operator table: each worker's output, times and completion rate per date.
+
+    Badges compare exactly, and cycles scanned without one are left out.
+    """
     table = Warehouse(spark, output_dir).operators
     table.replace(operator_figures(read_cycles(spark, data_dir, dates)), dates)
     return table.read(dates)
@@ -135,7 +146,11 @@ def operator_statistics(
 def product_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None
 ) -> DataFrame:
-    """Store each product's daily count, times and throughput, after updating the process rows."""
+    """Store the product table: each product's output, times and hourly rate per date.
+
+    The process table is refreshed first and the figures come from its rounded minutes, so the two
+    always agree.
+    """
     warehouse = Warehouse(spark, output_dir)
     cycles = read_cycles(spark, data_dir, dates)
     _refresh_processes_and_products(warehouse, cycles, ProductCatalog.read(spark, data_dir), dates)
@@ -148,7 +163,11 @@ def refresh_one_day(
     output_dir: str | None = None,
     date: dt.date = defaults.TARGET_DATE,
 ) -> DataFrame:
-    """Recompute all four statistics tables for one date, and return that date's process rows."""
+    """Redo a single date in the four statistics tables, and return its process rows.
+
+    This is the cheap way to take in corrected logs. Work that ran past midnight stays with its
+    request's date.
+    """
     warehouse = Warehouse(spark, output_dir)
     cycles = read_cycles(spark, data_dir, [date])
     refresh_statistics(warehouse, cycles, ProductCatalog.read(spark, data_dir), [date])

@@ -76,5 +76,9 @@ def _total(row: Column) -> Column:
 
 
 def completion_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per line and state the chance that a cycle in that state reaches its process end."""
+    """Give each line's chance of finishing a unit from every machine state.
+
+    The chances come from how that line's cycles have moved between states, and show where units get
+    stuck.
+    """
     return finish_probabilities(count_steps(read_facts(spark, data_dir)))

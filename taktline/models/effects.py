@@ -52,6 +52,10 @@ def _level(factor: str) -> list[Column]:
 def operator_product_effects(
     spark: SparkSession, data_dir: str, penalty: float = PENALTY
 ) -> DataFrame:
-    """Give each worker and each product a cycle time that is adjusted for the other."""
+    """Give each worker and each product a cycle time that is adjusted for the other.
+
+    Workers get different mixes of products, so neither's plain mean says much. ``penalty`` pulls
+    codes with few cycles toward the plant's mean.
+    """
     usable = is_finished() & has_plausible_time() & all_present("operator_code", "product_code")
     return fit_effects(read_cycles(spark, data_dir).where(usable), penalty)

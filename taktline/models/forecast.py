@@ -63,5 +63,8 @@ def forecast_week(cycles: DataFrame, start: dt.date) -> DataFrame:
 def forecast_line_output(
     spark: SparkSession, data_dir: str, start: dt.date = defaults.HOLDOUT_START
 ) -> DataFrame:
-    """Forecast each line's daily number of cycles for the week from ``start``."""
+    """Estimate each line's cycles on the seven days from ``start``, from the dates before.
+
+    The true counts and those of a week earlier are given too, to judge the forecast by.
+    """
     return forecast_week(read_cycles(spark, data_dir), start)

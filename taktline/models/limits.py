@@ -69,6 +69,10 @@ def control_limits(cycles: DataFrame) -> DataFrame:
 
 
 def cycle_time_control_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each product's control limits by removing outlying cycles until the limits are stable."""
+    """Compute three-sigma limits of each product's cycle time, for a control chart.
+
+    Cycles beyond the limits would widen them, so they are set aside and the limits recomputed until
+    none is left outside.
+    """
     cycles = read_cycles(spark, data_dir)
     return control_limits(cycles.where(is_finished() & F.isnotnull("product_code")))

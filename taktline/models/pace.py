@@ -90,10 +90,17 @@ def find_change_points(days: DataFrame) -> DataFrame:
 
 
 def cycle_time_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a trend per line to see which machines are slowing down."""
+    """Show each line's pace at both ends of its history, from a straight-line fit.
+
+    Times are taken relative to their product's mean, so a rising ratio means wear and not a harder
+    mix.
+    """
     return fit_trends(daily_pace(read_cycles(spark, data_dir)))
 
 
 def detect_pace_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the date on which each line's pace shifted most, such as after a fault or a repair."""
+    """Give each line the date that best divides its cycles into a faster and a slower period.
+
+    Every line with two dates gets one, so judge by the two ratios whether something happened then.
+    """
     return find_change_points(daily_pace(read_cycles(spark, data_dir)))

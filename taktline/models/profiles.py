@@ -107,7 +107,10 @@ def find_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> tuple[DataFr
 def cluster_cycle_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = CLUSTERS
 ) -> DataFrame:
-    """Group cycles by the shape of their phase times, to reveal typical ways of running."""
+    """Sort the regular cycles into a few groups with similar phase times, and store the centres.
+
+    Times are compared as logarithms, so a slow flip weighs as much as a slow side.
+    """
     profiles = materialize(build_profiles(read_cycles(spark, data_dir).where(~is_overlong())))
     assigned, summary = find_clusters(profiles, clusters)
     Warehouse(spark, output_dir).open(CLUSTER_CENTRES).replace(summary)
@@ -164,7 +167,11 @@ def score_cycle_anomalies(
     output_dir: str | None = None,
     start: dt.date = defaults.HOLDOUT_START,
 ) -> DataFrame:
-    """Learn each line's normal mix of phase times before ``start``, and score the later cycles."""
+    """Score how unusual the phase times of each cycle from ``start`` on are for its line.
+
+    The models are fitted on the earlier cycles and stored. They catch a cycle whose total is normal
+    but whose phases are not.
+    """
     profiles = materialize(build_profiles(read_cycles(spark, data_dir)))
     earlier = F.col("process_date") < start
     models = materialize(fit_line_profiles(profiles.where(earlier & ~is_overlong())))

@@ -193,18 +193,28 @@ def read_facts(
 
 
 def request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each conveyor request the span of time whose scans and readings belong to it."""
+    """Cut each line's time into windows, one per conveyor request.
+
+    Every other job uses these to decide which unit a scan or reading is about. Presses within one
+    second are one request, and the newest window, which nothing has closed yet, gets ten minutes.
+    """
     return build_windows(REQUESTS.read_events(spark, data_dir))
 
 
 def asof_first_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each conveyor request with the first scan after it, up to the next request."""
+    """Say what was made in each window, and by whom, from its earliest scan.
+
+    Windows without a scan give no row. All fields come from the one winning scan, nulls included.
+    """
     matched = match_scans(REQUESTS.read_events(spark, data_dir), SCANS.read_events(spark, data_dir))
     return matched.select("line_id", "timestamp_conveyor", "code_timestamp", *SCAN_FIELDS)
 
 
 def interval_join_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every distinct reading to the request whose window holds it, scanned or not."""
+    """List each distinct reading with the window it fell in, whether that was scanned or not.
+
+    Unlike the facts, this keeps all readings of a second, so it suits tracing single records.
+    """
     windows, readings = request_windows(spark, data_dir), READINGS.read_dated(spark, data_dir)
     return place_in_windows(windows, readings, raw=READINGS.raw_rows(every_id=True)).select(
         "record_id",

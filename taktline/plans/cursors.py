@@ -18,7 +18,11 @@ CURSOR = "last_processed_time"
 
 
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the text of each checkpoint write into a timestamp, and flag text that is not one."""
+    """Parse the saved checkpoints' text strictly, and mark each write as valid or not.
+
+    A misread cursor would skip or repeat work, so nothing is trimmed or guessed. Bad text gives
+    nulls and never stops the job.
+    """
     writes = CURSOR_WRITES.read(spark, data_dir)
     parsed = writes.select("write_id", "line_id", parse_timestamp(CURSOR).alias("parsed_time"))
     return parsed.distinct().select(

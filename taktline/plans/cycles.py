@@ -198,7 +198,10 @@ def read_cycles(
 
 
 def cycle_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each production cycle: who made what, and when each step was first seen."""
+    """One row per cycle: its product, worker and order, and when each status bit first showed.
+
+    Milestones are reported as seen, so they can be missing or out of order.
+    """
     return read_cycles(spark, data_dir).select(
         "line_id",
         "timestamp_conveyor",
@@ -214,7 +217,11 @@ def cycle_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each cycle the span, start wait and completed flag behind the daily figures."""
+    """Show the three per-cycle figures that the daily and operator tables are made of.
+
+    They are whole minutes between the outermost facts, seconds from the request until side A alone
+    was running, and whether a completed word was seen. Use it to explain a day's average.
+    """
     return read_cycles(spark, data_dir).select(
         "line_id",
         "code_timestamp",
@@ -227,13 +234,20 @@ def cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cycle_phase_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time each cycle's phases: side A, the flip, side B, finishing and trailing activity."""
+    """Split each cycle's machine time into its phases, in minutes.
+
+    The gap between the sides is booked as an automatic or a manual flip. A phase with a missing end
+    counts as 0; ``phase_minutes`` has the one exception.
+    """
     phases = named(**phase_minutes())
     return read_cycles(spark, data_dir).select("line_id", "code_timestamp", *phases)
 
 
 def cycle_waits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the idle time before each cycle and the delays until its first reading."""
+    """Show how long each cycle was waited for, and how slowly it got going, in minutes.
+
+    The idle time is 0 for a line's first cycle of a date and after an unfinished cycle.
+    """
     return read_cycles(spark, data_dir).select(
         "line_id", "code_timestamp", "process_date", *named(**wait_minutes())
     )

@@ -22,7 +22,10 @@ from taktline.sources.logs import READINGS, REQUESTS, SCANS, PlantEvents
 
 
 def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the requests for which nothing was scanned, with the readings lost through that."""
+    """List the windows in which nothing was scanned, and how many seconds of readings they hold.
+
+    Many ``lost_readings`` mean that a unit was made but is missing from every statistic.
+    """
     events = PlantEvents.read(spark, data_dir)
     window = ["line_id", "timestamp_conveyor", "window_end"]
     windows = windows_with_scans(events.requests, events.scans)
@@ -35,7 +38,10 @@ def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cycle_completion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each request that has a successor whether its work was done before that came."""
+    """Say for each closed window whether its unit got through side B before the next request.
+
+    A window without facts counts as not complete. The audit has no effect on any table.
+    """
     ledger = build_request_ledger(PlantEvents.read(spark, data_dir))
     is_cycle = F.col("is_cycle")
     return ledger.where(F.isnotnull("next_conveyor")).select(
@@ -48,7 +54,10 @@ def cycle_completion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per line and day where requests drop out on the way to a finished unit."""
+    """Count per line and date how many requests survive each step up to a finished unit.
+
+    Each column is a subset of the one before, so the largest drop names the device to look at.
+    """
     steps = {
         "requests": F.lit(True),
         "scanned": F.isnotnull("code_timestamp"),
@@ -66,7 +75,10 @@ def request_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completion_definitions_compared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each line's cycles under the four meanings that "complete" has in the reports."""
+    """Count each line's cycles under the four meanings that "complete" has in the reports.
+
+    Rows whose flags disagree are the cycles that make one table's rate differ from another's.
+    """
     both_sides = (F.col("side_a_end") > F.col("side_a_start")) & (
         F.col("side_b_end") > F.col("side_b_start")
     )
@@ -86,7 +98,11 @@ def completion_definitions_compared(spark: SparkSession, data_dir: str) -> DataF
 
 
 def ignored_scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the scans that no request matched, and where they contradict the scan that won."""
+    """List every scan that matched no request, with the reason.
+
+    A second scan in a window is set against the first, since a different product or badge there
+    suggests that the cycle carries the wrong labels.
+    """
     raw = SCANS.read(spark, data_dir)
     fields = ["scan_id", "product_code", "operator_id"]
     scans = raw.select("line_id", SCANS.event_time().alias("event_time"), *fields)
@@ -113,7 +129,11 @@ def ignored_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def equipment_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the equipment log with the facts: say for each line where every raw row went."""
+    """Account for every row of each line's equipment log, as a fact or by why it is not one.
+
+    A row gets the first reason that applies, in column order, so the columns add up to
+    ``rows_read``.
+    """
     requests, scans = REQUESTS.read_events(spark, data_dir), SCANS.read_events(spark, data_dir)
     seconds = (
         READINGS.read(spark, data_dir)
@@ -139,7 +159,10 @@ def equipment_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find scanned product codes that the catalog lacks, to fix the catalog or the scanners."""
+    """List the scanned codes that are not in the catalog, with how often and when they were seen.
+
+    A code on many lines is probably a missing entry, and one on a single line a misread.
+    """
     catalog = ProductCatalog.read(spark, data_dir)
     coded = SCANS.read(spark, data_dir).where(F.isnotnull("product_code"))
     time = SCANS.event_time()

@@ -27,7 +27,11 @@ def arrival_lags(events: PlantEvents) -> DataFrame:
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile how late each log arrives per line, to decide how far back a refresh must reach."""
+    """Estimate per log and line how long rows take to arrive.
+
+    The tail says how far back a refresh must reach. The counts are exact and the quantiles come
+    from a sketch.
+    """
     estimates = F.percentile_approx("lag", list(LAG_QUANTILES.values()), LAG_ACCURACY)
     return (
         arrival_lags(PlantEvents.read(spark, data_dir))
@@ -89,7 +93,11 @@ def count_misplaced(events: PlantEvents, offsets: DataFrame) -> DataFrame:
 
 
 def estimate_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect clocks that disagree with the conveyor's, and count the readings they misplace."""
+    """Measure each line's controller and scanner clocks against its conveyor's.
+
+    Time is all that links the logs, so ``misplaced_readings`` counts the readings that a correct
+    clock would have given to another window.
+    """
     events = PlantEvents.read(spark, data_dir)
     offsets = materialize(clock_offsets(events))
     misplaced = count_misplaced(events, offsets)

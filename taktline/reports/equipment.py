@@ -30,7 +30,10 @@ STANDARD_PATHS = ("1>2>3>4>5>6", "1>2>4>5>6")
 
 
 def decode_equipment_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every equipment reading its event time, current state and list of states reached."""
+    """Show the equipment log in words: each row's time, furthest phase and all phases reached.
+
+    Every row is kept, also repeats and those whose time or status is unusable.
+    """
     return READINGS.read(spark, data_dir).select(
         "record_id",
         "line_id",
@@ -70,7 +73,10 @@ def state_runs(readings: DataFrame) -> DataFrame:
 
 
 def status_dwell_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compress the controller log into intervals during which each line stayed in one state."""
+    """List the stretches for which each machine stayed in one state, and how long each lasted.
+
+    A stretch ends only when another state is reported, so a line's newest one has no end yet.
+    """
     return state_runs(READINGS.read_dated(spark, data_dir)).select(
         "line_id",
         *named(
@@ -84,7 +90,10 @@ def status_dwell_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each controller's moves between states, to expose skipped steps and faulty sensors."""
+    """Tabulate per line which state follows which, how often and after how long.
+
+    A frequent move that skips a phase or goes backward is the mark of a bad sensor.
+    """
     moves = state_runs(READINGS.read_dated(spark, data_dir)).where(F.isnotnull("next_value"))
     moves_out = F.sum("value_count").over(Window.partitionBy("line_id", "run_value"))
     return medians(moves, ["line_id", "run_value", "next_value"], "dwell_seconds").select(
@@ -100,7 +109,10 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cycle_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the paths that cycles really take through the phases, and how common each one is."""
+    """Group the cycles by the sequence of phases they showed, such as ``1>2>4>5>6``.
+
+    The share of paths that are not standard measures rework, aborts and lost readings.
+    """
     paths = state_paths(read_facts(spark, data_dir), F.nullifzero(current_phase("field_24")))
     variants = paths.groupBy("path").agg(
         *named(

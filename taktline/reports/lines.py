@@ -27,7 +27,10 @@ STOPPAGE_SECONDS = 10 * MINUTE
 
 
 def cycle_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every day's cycles in request order, numbered across the plant and within each line."""
+    """Give the order in which each date's cycles were requested, in the plant and on their line.
+
+    The rows come sorted, ready to be printed as a production log.
+    """
     line_day = Window.partitionBy("line_id", "process_date").orderBy("timestamp_conveyor")
     details = ["timestamp_conveyor", "product_code", "operator_code", "total_seconds"]
     line_position = F.row_number().over(line_day).cast("bigint").alias("line_position")
@@ -40,7 +43,10 @@ def cycle_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare lines by day, week and month on output, cycle time and variety."""
+    """Total each line's cycles by day, week and month, one ``grain`` per row.
+
+    Products and workers are counted anew for each period, as they cannot be added up from days.
+    """
     date = F.col("process_date")
     starts = {"day": date, "week": week_start(date), "month": F.trunc(date, "month")}
     periods = (F.struct(*named(grain=F.lit(g), period_start=start)) for g, start in starts.items())
@@ -71,7 +77,10 @@ def line_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_line_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each line's trailing seven days of output and pace against the seven days before."""
+    """For each line and working date, set the week up to it against the week before that.
+
+    Whole calendar weeks cancel out the weekend, so ``output_ratio`` shows real change.
+    """
     calendar = Window.partitionBy("line_id").orderBy("day_number")
     week, prior_week = calendar.rangeBetween(-6, 0), calendar.rangeBetween(-13, -7)
     week_cycles, prior_cycles = F.sum("cycles").over(week), F.sum("cycles").over(prior_week)
@@ -94,7 +103,11 @@ def rolling_line_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_line_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every clock hour how much of it each line spent working on cycles."""
+    """Measure the share of each clock hour in which a line's machine was busy.
+
+    A cycle is divided among the hours it covers. Overlong cycles are left out, since they mostly
+    stand for a machine that was left idle.
+    """
     cycles = read_cycles(spark, data_dir).where(has_plausible_time())
     busy = cycles.withColumn("busy_from", F.col("first_equipment"))
     busy_seconds = F.sum(seconds_between("busy_from", "closed_at"))
@@ -143,12 +156,20 @@ def find_stoppages(ledger: DataFrame, longer_than: int = STOPPAGE_SECONDS) -> Da
 def line_stoppages(
     spark: SparkSession, data_dir: str, longer_than: int = STOPPAGE_SECONDS
 ) -> DataFrame:
-    """Find every long stretch between two cycles of a line, with what came before it."""
+    """List the pauses of more than ``longer_than`` seconds between a line's cycles.
+
+    Each comes with its likely causes: an unfinished unit, a change of product, or requests that led
+    to nothing.
+    """
     return find_stoppages(build_request_ledger(PlantEvents.read(spark, data_dir)), longer_than)
 
 
 def phase_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which phase takes most of the time on each line, and how it compares with all lines."""
+    """Rank the five phases of each line by their mean time, beside the plant's mean.
+
+    Only cycles with every milestone and a normal length count, so the phases describe the same
+    units.
+    """
     phases = {"lead_in": ("timestamp_conveyor", "side_a_start"), **WORK_PHASES}
     seconds = {phase: F.sum(elapsed_seconds(*bounds)) for phase, bounds in phases.items()}
     by_line = materialize(
@@ -197,5 +218,8 @@ def find_product_runs(cycles: DataFrame) -> DataFrame:
 
 
 def product_changeovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each line's history into runs of one product and measure the changeover before each."""
+    """List each line's batches of one product, with the time lost in switching to each.
+
+    Only another product ends a batch; a pause or a cycle without a code does not.
+    """
     return find_product_runs(read_cycles(spark, data_dir))

@@ -15,7 +15,11 @@ from taktline.workspace import materialize
 
 
 def work_order_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each work order across lines and workers: units made, machine time and lead time."""
+    """Sum up each work order: its units, the lines and workers involved, and how long it took.
+
+    ``lead_seconds`` is elapsed time and ``machine_seconds`` the total over all lines, so either can
+    be the greater.
+    """
     first_request, last_close = F.min("first_request"), F.max("last_close")
     return (
         read_cycles(spark, data_dir)
@@ -75,5 +79,8 @@ def group_linked_lines(scans: DataFrame) -> DataFrame:
 
 
 def linked_line_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the lines tied together by shared work orders, to scope a quality hold or a plan."""
+    """Find the sets of lines that are connected through work orders they both worked on.
+
+    A fault in an order can have reached any line of its group, and none outside it.
+    """
     return group_linked_lines(asof_first_scan(spark, data_dir))

@@ -39,14 +39,21 @@ def active_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_period_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every requested product report: one product's figures over a range of dates."""
+    """Compute the product table's figures for each product and date range that users asked for.
+
+    Means are taken over the range's cycles, not over its days. An ask that covers no cycle gives no
+    row.
+    """
     process_rows = time_cycles(read_cycles(spark, data_dir))
     periods = read_requested_periods(spark, data_dir, "product")
     return product_period_figures(process_rows, ProductCatalog.read(spark, data_dir), periods)
 
 
 def discarded_product_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report once each product and date that had an overlong cycle."""
+    """Count the overlong cycles per product and date, with the longest of them.
+
+    They stay in the averages, so this says which rows of the product table to doubt.
+    """
     return (
         read_cycles(spark, data_dir)
         .where(is_overlong())
@@ -56,7 +63,10 @@ def discarded_product_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flip_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per product how often units are flipped by hand, and what that costs in time."""
+    """Set each product's flips by hand against its automatic ones, in number and in time.
+
+    A high share and a high ratio together mark the products worth adapting the machine for.
+    """
     flip, by_hand = elapsed_seconds("side_a_end", "side_b_start"), F.isnull("auto_flip")
     auto_mean, manual_mean = F.avg(F.when(~by_hand, flip)), F.avg(F.when(by_hand, flip))
     return (
@@ -109,12 +119,18 @@ def find_outliers(cycles: DataFrame, threshold: float) -> DataFrame:
 
 
 def cycle_time_outliers(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
-    """Flag cycles that are unusually slow or fast for their product, which a flat limit misses."""
+    """List the finished cycles whose time is far from what their product usually takes.
+
+    Distance is counted in median absolute deviations, which the outliers themselves cannot inflate.
+    """
     return find_outliers(_finished_cycles(spark, data_dir), threshold)
 
 
 def approx_cycle_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each product's median and tail cycle times over the whole history."""
+    """Estimate the time within which half, 90 and 99 percent of a product's cycles finish.
+
+    Planners need the slow tail as well as the typical time. Each estimate is a time that occurred.
+    """
     estimates = F.percentile_approx("total_seconds", list(TIME_QUANTILES.values()), TIME_ACCURACY)
     quantiles = (estimates[place].alias(name) for place, name in enumerate(TIME_QUANTILES))
     by_product = _finished_cycles(spark, data_dir).groupBy("product_code")

@@ -28,13 +28,21 @@ def active_operators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def operator_period_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every requested operator report: one worker's figures over a range of dates."""
+    """Compute the operator table's figures for each worker and date range that users asked for.
+
+    Means are taken over the range's cycles, not over its days. An idle or unknown worker gets
+    zeros.
+    """
     periods = read_requested_periods(spark, data_dir, "operator")
     return operator_period_figures(read_cycles(spark, data_dir), periods)
 
 
 def operator_statistics_folded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily figures per worker, ignoring case, accents and trailing spaces in the badge."""
+    """Daily figures per worker, ignoring case, accents and trailing spaces in the badge.
+
+    Many databases compare text this way. More than one in ``spellings`` means that the operator
+    table shows this worker as several.
+    """
     totals = named(cycles=F.count("*"), minutes=F.sum("time_minutes"), done=F.sum("is_completed"))
     cycles = F.sum("cycles")
     return (
@@ -54,7 +62,11 @@ def operator_statistics_folded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def operator_weekly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the workers each week by finished units, with their hourly pace and previous place."""
+    """Build the weekly league table of workers by finished units.
+
+    The hourly rate counts only the hours in which the worker had a request, so part-timers compare
+    fairly.
+    """
     weeks = materialize(
         _staffed_cycles(spark, data_dir)
         .groupBy(week_start("process_date").alias("week_start"), "operator_code")
@@ -74,7 +86,10 @@ def operator_weekly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def operator_pace_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each worker's cycle times against their products' medians; above 1 is faster."""
+    """Rate each worker's speed against the median times of their products; above 1 is faster.
+
+    A plain mean would favour whoever is given the easy products.
+    """
     codes = ["operator_code", "product_code"]
     cycles = materialize(
         read_cycles(spark, data_dir)
@@ -134,6 +149,9 @@ def measure_overlaps(cycles: DataFrame) -> DataFrame:
 
 
 def operator_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find badges that worked on several lines at once, which distorts the operator figures."""
+    """List the badges that had two or more cycles running at the same moment.
+
+    Such a badge is shared or was left logged in, so its figures do not describe one person.
+    """
     cycles = _staffed_cycles(spark, data_dir).where(has_plausible_time())
     return measure_overlaps(cycles).where(F.col("peak_lines") >= 2)

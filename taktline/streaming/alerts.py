@@ -55,12 +55,20 @@ class CycleAlertsStream(StreamingJob):
 def stream_unmatched_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Warn once about each request without a scan, and clear the warning when its scan turns up."""
+    """Keep a table of the requests that are still without a scan.
+
+    A row's ``created_at`` is when it was first warned about. It goes when a scan arrives, however
+    late, and a late request that splits a window can add one.
+    """
     return UnmatchedRequestsStream(spark, data_dir, output_dir).run(live=live)
 
 
 def stream_cycle_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Raise alerts for cycles that run too long or are interrupted by the next request."""
+    """Keep a table of the cycles that need attention: overlong ones and interrupted ones.
+
+    A cycle is interrupted if the next request came before the end of side B. An alert is withdrawn
+    when further rows disprove it.
+    """
     return CycleAlertsStream(spark, data_dir, output_dir).run(live=live)

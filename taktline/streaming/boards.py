@@ -128,19 +128,31 @@ class WorkOrderProgressStream(StreamingJob):
 def stream_line_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Keep a board of every line's latest machine state."""
+    """Keep one row per line with what its machine reported last, for a shop-floor display.
+
+    Readings are ordered by their own time, so an old one that arrives late changes nothing.
+    ``last_end_seen`` shows how long ago the line finished a unit.
+    """
     return LineStatusStream(spark, data_dir, output_dir).run(live=live)
 
 
 def stream_scan_throughput(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Keep each line's scans per hour current, in spans that advance every 15 minutes."""
+    """Keep each line's scan rate current, as counts over a sliding hour.
+
+    All distinct scans count, matched or not. A rise in ``unknown_scans`` points to a failing
+    scanner or a gap in the catalog.
+    """
     return ScanThroughputStream(spark, data_dir, output_dir).run(live=live)
 
 
 def stream_work_order_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Keep a count of the units started per work order and product, ignoring second scans."""
+    """Keep the number of units begun for each work order and product current.
+
+    Only a window's matched scan is a unit, so scanning a label twice adds nothing. A late scan can
+    move a unit to another order.
+    """
     return WorkOrderProgressStream(spark, data_dir, output_dir).run(live=live)

@@ -55,7 +55,11 @@ class PlantStream(FactsStream):
 def stream_correlate_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Correlate the three streams into a facts table that corrects itself after late rows."""
+    """Keep the facts table current while the logs stream in.
+
+    After every batch it holds what a batch run over all rows so far would give, whatever order they
+    came in.
+    """
     return FactsStream(spark, data_dir, output_dir).run(live=live)
 
 
@@ -66,7 +70,11 @@ def continuous_processing(
     live: bool = False,
     poll_seconds: int = POLL_SECONDS,
 ) -> DataFrame:
-    """Keep the facts and all four statistics tables current, and return the daily table."""
+    """Run the whole system as one stream, and return the daily table when it stops.
+
+    Facts, cycles, statistics and cursors follow each batch, on every date that it touches. With the
+    same ``output_dir`` it resumes where it left off.
+    """
     job = PlantStream(spark, data_dir, output_dir)
     log_fact_totals(job.warehouse, "start")
     days = job.run(live=live, poll_seconds=poll_seconds)
