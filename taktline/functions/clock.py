@@ -35,6 +35,20 @@ def clock_time(moment: dt.date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def date_literal(date: dt.date | None) -> Column:
+    """A Python date as a literal. Unlike ``lit``, this also takes years before 1000."""
+    return F.lit(date and date.isoformat()).cast("date")
+
+
+def bounded_date(time: ColumnOrName) -> Column:
+    """The date of a non-null ``time``, held within the years 1 to 9999 that Python can represent.
+
+    Devices log either end of that range for "unset", and a step beyond it must not stop a job.
+    """
+    earliest, latest = date_literal(dt.date.min), date_literal(dt.date.max)
+    return F.least(F.greatest(F.to_date(time), earliest), latest)
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds from ``start`` to ``end``, truncated toward zero."""
     return (as_column(end) - as_column(start)).cast("bigint")
@@ -79,6 +93,11 @@ def within_dates(date: str, ranges: Iterable[tuple[dt.date, dt.date]]) -> Column
     return F.expr(" OR ".join(tests) or "false")
 
 
+def on_dates(date: str, dates: Iterable[dt.date]) -> Column:
+    """Whether a date column holds one of ``dates``."""
+    return within_dates(date, ((each, each) for each in dates))
+
+
 def shift_start(time: ColumnOrName) -> Column:
     """When the shift began during which ``time`` falls."""
     offset = FIRST_SHIFT_HOUR * HOUR

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taktline.functions.clock import on_dates
 from taktline.functions.columns import named
 from taktline.jobs.replay import PASS_CUTOFFS, replay_passes
 from taktline.jobs.statistics import Dates, refresh_from_facts
@@ -49,7 +50,7 @@ def backfill(
     differences, found = materialize_measuring(
         compare_facts(warehouse.facts.read(dates), true), dates=F.collect_set("process_date")
     )
-    corrected = true.where(F.col("process_date").isin(found["dates"]))
+    corrected = true.where(on_dates("process_date", found["dates"]))
     if not warehouse.processes.is_empty():
         refresh_from_facts(warehouse, corrected, catalog, found["dates"])
     warehouse.facts.replace(corrected, found["dates"])

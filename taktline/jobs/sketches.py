@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taktline.functions.clock import date_literal
 from taktline.functions.columns import named
 from taktline.operators.periods import PERIOD, join_periods, valid_periods
 from taktline.sinks.table import TableSpec, by_month
@@ -41,10 +42,8 @@ def estimate_periods(sketches: DataFrame, periods: DataFrame) -> DataFrame:
     Periods are first cut down to the dates that have sketches, and those that then coincide are
     merged only once.
     """
-    first, last = sketches.agg(F.min("event_date"), F.max("event_date")).first()
-    covered = named(
-        start_date=F.greatest("start_date", F.lit(first)), end_date=F.least("end_date", F.lit(last))
-    )
+    first, last = map(date_literal, sketches.agg(F.min("event_date"), F.max("event_date")).first())
+    covered = named(start_date=F.greatest("start_date", first), end_date=F.least("end_date", last))
     periods = valid_periods(periods).withColumn("covered", F.struct(covered))
     # A range is a small row but much work, so its size says nothing about the tasks it needs.
     tasks = sketches.sparkSession.sparkContext.defaultParallelism

@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import MINUTE, floor_time, plus_seconds, within_dates
+from taktline.functions.clock import MINUTE, bounded_date, floor_time, plus_seconds, within_dates
 from taktline.functions.columns import named
 from taktline.functions.status import current_label, current_state, history_text, status_word
 from taktline.operators.timeline import Keep, RawRows, interval_join, look_ahead
@@ -127,7 +127,7 @@ class WindowSelection:
     @classmethod
     def of(cls, windows: DataFrame) -> WindowSelection:
         """Compute the windows. Only their distinct pairs of dates leave the cluster."""
-        span = F.array(F.to_date("timestamp_conveyor"), F.to_date("window_end"))
+        span = F.array(F.to_date("timestamp_conveyor"), bounded_date("window_end"))
         windows, found = materialize_measuring(windows, spans=F.collect_set(span))
         return cls(windows, [tuple(span) for span in found["spans"]])
 

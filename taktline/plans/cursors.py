@@ -7,7 +7,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import floor_time, parse_timestamp, seconds_between, time_of_day
+from taktline.functions.clock import (
+    date_literal,
+    floor_time,
+    parse_timestamp,
+    seconds_between,
+    time_of_day,
+)
 from taktline.functions.columns import named
 from taktline.operators.lookup import Lookup
 from taktline.plans.correlation import LINE
@@ -97,7 +103,7 @@ class StartingPoints:
         date = F.col("event_date")
         if self._start_day is not None:
             oldest = self._starts.measured["oldest"] if self._starts else self._start_day
-            events = events.where(date >= oldest)
+            events = events.where(date >= date_literal(oldest))
         # Usable time text sorts like the time, so readings that are done need not be parsed.
         later_that_day = (date == F.col("_date")) & (F.col(READINGS.time_column) >= F.col("_clock"))
         return PlantEvents(

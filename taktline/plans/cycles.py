@@ -17,6 +17,7 @@ from taktline.functions.clock import (
     MINUTE,
     at_time_of_day,
     elapsed_minutes,
+    on_dates,
     seconds_between,
     time_of_day,
 )
@@ -194,7 +195,7 @@ def read_cycles(
     if READINGS.exists(spark, data_dir) or not CYCLES.exists(spark, data_dir):
         return build_cycles(read_facts(spark, data_dir, dates))
     cycles = CYCLES.read(spark, data_dir)
-    return cycles if dates is None else cycles.where(F.col("process_date").isin(list(dates)))
+    return cycles if dates is None else cycles.where(on_dates("process_date", dates))
 
 
 def cycle_milestones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ class Partitioning:
 
 def by_date(column: str, of: str | None = None) -> Partitioning:
     """One partition per date: the column itself, or a new one holding the date ``of`` another."""
-    return Partitioning(column, "date", of or column, f"to_date({of or column})")
+    derived = f"greatest(to_date({of}), DATE '{dt.date.min}')"
+    return Partitioning(column, "date", of or column, derived if of else column)
 
 
 def by_month(of: str) -> Partitioning:

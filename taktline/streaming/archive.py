@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import plus_seconds
+from taktline.functions.clock import bounded_date, plus_seconds
 from taktline.functions.columns import named
 from taktline.operators.lookup import Lookup
 from taktline.plans.correlation import OPEN_WINDOW_SECONDS, windows_with_scans
@@ -57,7 +57,7 @@ class Revision:
 
         The events reach a little further than these dates, but are complete only for them.
         """
-        dated = rows.withColumn("process_date", F.to_date(time))
+        dated = rows.withColumn("process_date", bounded_date(time))
         return self.line_days.join(dated, "semi")
 
     def windows(self) -> DataFrame:
@@ -86,10 +86,10 @@ class EventArchive:
 
         An event outdates its own date, and the one before if that is within ``reach_back_seconds``.
         """
-        earliest = F.to_date(plus_seconds("first_new", -reach_back_seconds))
+        earliest = bounded_date(plus_seconds("first_new", -reach_back_seconds))
         dates = F.explode(F.sequence(earliest, "event_date")).alias("process_date")
         outdated = self._store(batch).select("line_id", dates)
-        last_needed = F.date_add("process_date", 1 if reach_back_seconds else 0)
+        last_needed = bounded_date(F.date_add("process_date", 1 if reach_back_seconds else 0))
         return self._revision(outdated.withColumn("last_needed", last_needed))
 
     def revise_windows(self, batch: DataFrame) -> Revision:
@@ -107,7 +107,7 @@ class EventArchive:
         return self._revision(
             self._request_days(arrivals)
             .withColumn("span_end", span_end)
-            .withColumn("last_needed", F.to_date("span_end"))
+            .withColumn("last_needed", bounded_date("span_end"))
             .transform(_per_needed_date)
             .join(arrivals.drop("first_request", "last_request"), EVENT_DAY)
             .where((last_new >= F.col("first_request")) & (first_new <= F.col("span_end")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import MINUTE, floor_time, seconds_between
+from taktline.functions.clock import MINUTE, bounded_date, date_literal, floor_time, seconds_between
 from taktline.functions.columns import named
 from taktline.operators.lookup import Lookup
 from taktline.sinks.table import TableSpec, by_date
@@ -86,7 +86,7 @@ class OperatorSessionsStream(StreamingJob):
 
         # Sessions that ended before the eve of the batch's first date are out of its reach. The
         # others are chained anew, for the batch's workers, from where the earliest of them began.
-        eve = F.date_sub(F.lit(min(revision.dates)), 1)
+        eve = bounded_date(F.date_sub(date_literal(min(revision.dates)), 1))
         reopened = self.table.scan().where(F.col("end_date") >= eve)
         starts = Lookup(
             batch.select(OPERATOR)
@@ -95,8 +95,9 @@ class OperatorSessionsStream(StreamingJob):
             .groupBy(OPERATOR)
             .agg(F.least(F.min(F.to_date("session_start")), eve).alias("since")),
             OPERATOR,
+            oldest=F.min("since"),
         )
-        oldest = starts.table.agg(F.min("since")).first()[0]
+        oldest = date_literal(starts.measured["oldest"])
         recent = slots.scan().where(F.col("process_date") >= oldest)
         needed, found = materialize_measuring(
             starts.join(recent).where(F.col("process_date") >= F.col("since")),

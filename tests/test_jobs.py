@@ -18,10 +18,10 @@ from taktline.plans.correlation import read_inputs
 from taktline.registry import available_queries
 from taktline.sinks.table import Table
 from taktline.sinks.warehouse import Warehouse
-from taktline.sources.files import SchemaMismatch
+from taktline.sources.files import CURSOR_WRITES, SchemaMismatch
 from taktline.sources.logs import ALL_LOGS, READINGS
 from tests.helpers import assert_same_rows, assert_tables_match, data_files, rows_of, stated
-from tests.plants import ODD_TIMES, Plant, at, worked_day
+from tests.plants import ODD_TIMES, Plant, at, seconds, worked_day
 
 REPEATABLE = [
     "correlate_events",
@@ -76,6 +76,23 @@ def test_a_run_that_stopped_is_completed_by_the_next(spark, data, failing):
     assert_tables_match(warehouse, data["worked"])
 
 
+@pytest.mark.parametrize(
+    "name", ["resume_from_cursor", "full_processing_run", "stream_operator_sessions"]
+)
+def test_times_at_the_ends_of_the_calendar_stop_no_job(spark, tmp_path_factory, overlapped, name):
+    def run_with_unset_times(name):
+        plant, logged = Plant(), at("2024-03-05 08:00")
+        plant.cycle(logged)
+        for line, unset in enumerate((dt.datetime.min, at("9999-12-31 23:59:58")), start=2):
+            plant.request(unset, line, logged)
+            plant.scan(unset + seconds(1), line=line, logged=logged)
+            plant.add(CURSOR_WRITES, line, str(unset), logged)
+        logs = plant.write(tmp_path_factory.mktemp(name))
+        assert_same_rows(available_queries()[name](spark, logs).toArrow(), stated(name, logs))
+
+    overlapped(run_with_unset_times)
+
+
 def test_scheduled_runs_extend_an_open_cycle_and_report_totals(spark, tmp_path, caplog):
     plant, warehouse = worked_day(), Warehouse(spark)
     plant.cycle(at("+++08:00"))
