@@ -1,10 +1,13 @@
 import datetime as dt
+import re
+from pathlib import Path
 from unittest.mock import Mock
 
 import pandas as pd
 import pytest
 
-from taktline.cli import build_parser, main
+from taktline.cli import OPERATIONS, build_parser, main
+from taktline.registry import available_queries
 from taktline.workspace import materialize, output_folder, shared_folder
 
 
@@ -24,6 +27,12 @@ def test_options_follow_the_parameters():
         parse(["refresh_one_day", "logs", "--date", "tomorrow"])
 
 
+def test_every_command_is_listed_in_the_documentation():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    listed = re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)
+    assert sorted(listed) == sorted([*available_queries(), *(job.__name__ for job in OPERATIONS)])
+
+
 def test_working_space_lies_in_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir")
     assert materialize(spark.range(3)).count() == 3
