@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,9 @@ SPLIT_KEYS = 20_000
 
 _SALT = "_salt"
 _SALTS = "_salts"
+_ROWS = "_rows"
 _SLOT_BYTES = 8
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 
 class Lookup:
@@ -40,29 +43,44 @@ class Lookup:
         self.table, self.measured = materialize_measuring(table, _bytes=size, **measures)
         self.is_small = self.measured.pop("_bytes") <= BROADCAST_LIMIT_BYTES
 
-    def join(self, rows: DataFrame, how: str = "inner", *, skewed: bool = True) -> DataFrame:
+    def join(
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        *,
+        skewed: bool = True,
+        rows_per_key: str | None = None,
+    ) -> DataFrame:
         """An inner, left, semi or anti join of ``rows`` to the table.
 
-        If no key can have many ``rows``, ``skewed=False`` saves counting them.
+        Counting the ``rows`` of each key is saved by ``skewed=False`` if no key can have many, or
+        by ``rows_per_key`` if that column of the table already holds the counts.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         # The hints keep Spark from broadcasting anyway, on an estimate that the measure refutes.
         if not skewed:
             return rows.join(self.table.hint("merge"), self.keys, how)
-        salted, copies = self._split_hot_keys(rows)
+        if rows_per_key:
+            counts = self.table.select(*self.keys, F.col(rows_per_key).alias(_ROWS))
+        else:
+            counts = rows.groupBy(self.keys).agg(F.count("*").alias(_ROWS))
+        salted, copies = self._split_hot_keys(rows, counts)
         return salted.join(copies.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
 
-    def _split_hot_keys(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _split_hot_keys(self, rows: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``rows`` with a salt each, and the table with a copy of each row per salt of its key.
 
-        The salt comes from a row's input partition. That parts even exact copies of a row, and a
-        retried task, which reads the same partition, sends every row where the first attempt did.
+        The salt is a hash of a row and of its input partition. The first parts the rows of a key
+        that arrive together, the second even exact copies. A retried task reads the same partition
+        and sends every row where the first attempt did.
         """
-        sizes = rows.groupBy(self.keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(_SALTS))
+        sizes = counts.select(*self.keys, F.ceil(F.col(_ROWS) / ROWS_PER_SALT).alias(_SALTS))
         largest = sizes.where(F.col(_SALTS) > 1).orderBy(F.desc(_SALTS)).limit(SPLIT_KEYS)
         hot = F.broadcast(materialize(largest))
-        salts, origin = F.coalesce(_SALTS, F.lit(1)), F.spark_partition_id()
+        hashable = [name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+        salts = F.coalesce(_SALTS, F.lit(1))
+        origin = F.shiftrightunsigned(F.xxhash64(F.spark_partition_id(), *hashable), 1)
 
         def with_salt(side: DataFrame, salt: Column) -> DataFrame:
             return side.join(hot, self.keys, "left").withColumn(_SALT, salt).drop(_SALTS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import threading
 import uuid
@@ -66,6 +67,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """``location`` with the scheme and host that Spark takes it to have."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -97,6 +104,15 @@ def materialize_measuring(
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished steps now, not at its next half-hourly sweep.
+
+    It frees them when their plans are garbage-collected, so anything still in use stays.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], _Result]) -> list[_Result]:
     """Submit independent Spark actions together; once all have ended, raise the first failure."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
