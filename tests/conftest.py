@@ -25,17 +25,25 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class _Folders(dict):
+    """Generated inputs by name. A test that asks for a sample is skipped if there are none."""
+
+    SAMPLES = {"small": "sf0.001", "medium": "sf0.01"}
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("set TEST_DATA_DIR to the folder that holds the sample inputs")
+        return os.path.join(os.environ["TEST_DATA_DIR"], self.SAMPLES[name])
+
+
 @pytest.fixture(scope="session")
 def data(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The input folders by name."""
-    samples = os.environ["TEST_DATA_DIR"]
-    return {
-        "worked": worked_day().write(tmp_path_factory.mktemp("worked")),
-        "awkward": awkward_plant(seed=1).write(tmp_path_factory.mktemp("awkward")),
-        "empty": Plant().write(tmp_path_factory.mktemp("empty")),
-        "small": os.path.join(samples, "sf0.001"),
-        "medium": os.path.join(samples, "sf0.01"),
-    }
+    return _Folders(
+        worked=worked_day().write(tmp_path_factory.mktemp("worked")),
+        awkward=awkward_plant(seed=1).write(tmp_path_factory.mktemp("awkward")),
+        empty=Plant().write(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(scope="session")
