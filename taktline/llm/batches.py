@@ -28,6 +28,11 @@ def in_slices(batches: Iterable[pa.RecordBatch], text_bytes: int = 2**20) -> Bat
             yield batch.slice(first, size)
 
 
+def to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Tuples as the rows of a batch."""
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """Each text in UTF-8."""
     return texts.cast(pa.large_binary()).to_pylist()

@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.llm import credentials, pii
+from taktline.llm.ctw import context_tree_scores, unigram_scores
+from taktline.llm.decontamination import find_leaks
 from taktline.llm.documents import identity, span_list
+from taktline.llm.mixing import plan_mix
 from taktline.llm.quality import assess_quality
 from taktline.llm.simhash import find_near_duplicates
+from taktline.llm.substrings import find_repeated_passages, first_occurrences
 from taktline.operators.lookup import Lookup
+from taktline.workspace import materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -19,6 +24,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document and benchmark item that it holds, with the evidence. Clean ones have no row."""
+    leaks = find_leaks(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return leaks.select("doc.doc_id", *leaks.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of a passage that several documents share, with the one that it repeats.
+
+    A first occurrence names itself as its origin. Documents that share nothing have no row.
+    """
+    repeats = materialize(find_repeated_passages(read_table(spark, data_dir)))
+    return repeats.unionByName(first_occurrences(repeats))
+
+
 def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its candidate secrets, and how many are live or widely copied examples.
 
@@ -46,6 +66,12 @@ def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each draw of a document into the training mix, with its source's weight and quota."""
+    plan = plan_mix(read_table(spark, data_dir))
+    return plan.select("doc.doc_id", *plan.columns[1:])
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its length, symbol, stop-word and line counts, and the verdict of the rules.
 
@@ -85,6 +111,24 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def code_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its score under context-tree weighting, beside that of a unigram model.
+
+    Both models learn from six sevenths of the documents, and score all of them.
+    """
+    docs = read_table(spark, data_dir)
+    train = ~_is_held_out(F.col("doc_id"))
+    baseline = materialize(unigram_scores(docs, train))
+    scores = Lookup(baseline.join(context_tree_scores(docs, train), "doc"), ["doc"])
+    return scores.join(docs.select(identity())).select(
+        "doc.doc_id", _is_held_out(F.col("doc.doc_id")).alias("held_out"), *scores.table.columns[1:]
+    )
+
+
+def _is_held_out(doc_id: Column) -> Column:
+    return (F.crc32(doc_id.cast("string").cast("binary")) % 7).eqNullSafe(2)
+
+
 def _digest(spans: Column, kinds: Sequence[str]) -> list[Column]:
     """A count of the spans of each kind, and a checksum of them all."""
 
