@@ -34,14 +34,17 @@ class Lookup:
     Within ``BROADCAST_LIMIT_BYTES`` it is broadcast, and the other side is not shuffled at all.
     Beyond that, the other side's keys are counted and the hot ones are salted in proportion to
     their size. Any ``measures`` are aggregates that are taken in the same pass and left in
-    ``measured``.
+    ``measured``. A table that ``grows`` in step with the other side is never broadcast, so that a
+    trial on a sample runs the same plan as the real job.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], **measures: Column) -> None:
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], *, grows: bool = False, **measures: Column
+    ) -> None:
         self.keys = list(keys)
         size = F.zeroifnull(F.sum(_row_bytes(table.schema)))
         self.table, self.measured = materialize_measuring(table, _bytes=size, **measures)
-        self.is_small = self.measured.pop("_bytes") <= BROADCAST_LIMIT_BYTES
+        self.is_small = self.measured.pop("_bytes") <= BROADCAST_LIMIT_BYTES and not grows
 
     def join(
         self,
