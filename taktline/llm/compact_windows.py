@@ -106,3 +106,22 @@ def similar_runs(one: np.ndarray, other: np.ndarray, span: int, least: float) ->
 
 def _distinct_per_row(rows: np.ndarray) -> np.ndarray:
     return np.count_nonzero(np.diff(np.sort(rows, axis=1), axis=1), axis=1) + 1
+
+
+def departures(
+    one: np.ndarray, other: np.ndarray, span: int, reach: int
+) -> list[tuple[int, int, int]]:
+    """Where ``one`` leaves the wording of ``other``.
+
+    Each place comes with a hash of the wording up to ``reach`` shingles on, and with the number of
+    shingles within a passage of it that the two do share.
+    """
+    if np.array_equal(one, other):
+        return []
+    is_shared = np.isin(one, other, kind="sort")
+    places = np.flatnonzero(is_shared[:-1] & ~is_shared[1:]) + 1
+    places = places[places + reach < len(one)]
+    wording = (one[places].astype(np.int64) << 32) | one[places + reach]
+    so_far = np.cumsum(is_shared)
+    around = so_far.take(places + span, mode="clip") - so_far.take(places - span, mode="clip")
+    return list(zip(places.tolist(), wording.tolist(), around.tolist()))

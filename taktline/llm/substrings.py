@@ -6,7 +6,9 @@
 3. An interval join of a document's collisions keeps the passages on which enough hash functions
    point at the same place of the same origin.
 4. Those are verified by their Jaccard similarity.
-5. A third document that holds only part of a passage can be the first holder of its min-hashes, and
+5. The first holder may itself be an edited copy. Documents that depart from it in the same words are
+   therefore also compared with the one among them that is least edited there.
+6. A third document that holds only part of a passage can be the first holder of its min-hashes, and
    hide its true origin. Passages that collided without a match are therefore compared whole, by
    hash, which recovers the exact repeats.
 """
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from taktline.llm.batches import Batches, hash_words, in_slices, to_batch
-from taktline.llm.compact_windows import compact_windows, hash_shingles, similar_runs
+from taktline.llm.compact_windows import compact_windows, departures, hash_shingles, similar_runs
 from taktline.llm.documents import WORD, rewrite_texts, whole_text
 from taktline.operators.lookup import Lookup
 from taktline.workspace import materialize_as_table, release_shuffles
@@ -33,11 +35,15 @@ PIECE_PASSAGES = 4096
 
 _SHINGLE = np.dtype("<u4")
 _ALIGNMENT = ["doc_id", "origin_id", "shift"]
-_MATCH = pa.schema(
+_RUN = dict.fromkeys(["first", "last", "start_word", "end_word"], pa.int32())
+_DEPARTURE = {"centre": pa.int32(), "signature": pa.int64(), "agreement": pa.int32()}
+_COMPARISON = pa.schema(
     {
-        **dict.fromkeys(["doc_id", "origin_id"], pa.int64()),
-        **dict.fromkeys(["shift", "first", "last", "start_word", "end_word"], pa.int32()),
-        "similarity": pa.float64(),
+        "doc_id": pa.int64(),
+        "origin_id": pa.int64(),
+        "shift": pa.int32(),
+        "runs": pa.list_(pa.struct({**_RUN, "similarity": pa.float64()})),
+        "departures": pa.list_(pa.struct(_DEPARTURE)),
     }
 )
 
@@ -64,10 +70,9 @@ class Likeness(NamedTuple):
 def find_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Each stretch of a document that repeats one of a document with a lower id.
 
-    The stretch runs from ``start_word`` to ``end_word``, exclusive, and begins at about
-    ``origin_start_word`` in ``origin_id``. Its ``similarity`` is that of its closest passage.
-    Stretches with different origins may overlap. Words are split at ASCII white space and compared
-    with A-Z lower-cased.
+    The stretch runs from ``start_word`` to ``end_word``, exclusive, and likewise in ``origin_id``.
+    Its ``similarity`` is that of its closest passage. Stretches with different origins may overlap.
+    Words are split at ASCII white space and compared with A-Z lower-cased.
 
     Texts shorter than a passage, null ones too, have no stretches. Rows with the same id are taken
     to be copies and count once. Rows without an id have no rank among the others and take no part.
@@ -83,24 +88,19 @@ def find_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
     shingles = _shingles(texts, candidates, claimed, likeness)
     release_shuffles(docs.sparkSession)
 
-    verified = materialize_as_table(_verify(candidates, shingles, likeness))
-    release_shuffles(docs.sparkSession)
+    compared = _compare(candidates, shingles, likeness)
+    compared = compared.union(_compare(_variant_pairs(compared, likeness), shingles, likeness))
+    verified = compared.select(*_ALIGNMENT, F.inline("runs"))
     unexplained = _overlaps(claimed, ["doc_id"], 1, without=verified)
     return _merge(verified.unionByName(_exact_matches(unexplained, shingles, likeness)))
 
 
 def first_occurrences(repeats: DataFrame) -> DataFrame:
     """The stretches that ``repeats`` refer to, merged, as rows of that table with their own origin."""
-    start, words = F.col("origin_start_word"), F.col("end_word") - F.col("start_word")
-    cited = repeats.select("origin_id", start, start + words - 1).toDF("doc_id", "first", "last")
-    return _overlaps(cited.distinct(), ["doc_id"], 1).select(
-        "doc_id",
-        F.col("first").alias("start_word"),
-        (F.col("last") + 1).alias("end_word"),
-        F.col("doc_id").alias("origin_id"),
-        F.col("first").alias("origin_start_word"),
-        F.lit(1.0).alias("similarity"),
-    )
+    cited = repeats.select("origin_id", "origin_start_word", F.col("origin_end_word") - 1).distinct()
+    merged = _overlaps(cited.toDF("doc_id", "first", "last"), ["doc_id"], 1)
+    place = ("first", F.col("last") + 1)
+    return merged.select("doc_id", "doc_id", *place, *place, F.lit(1.0)).toDF(*repeats.columns)
 
 
 def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -132,14 +132,17 @@ def _windows(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return texts.mapInArrow(cut, "signature long, doc_id long, centre int, first int, last int")
 
 
-def _collide(windows: DataFrame) -> DataFrame:
-    """Align each window with the first one of its ``signature``, if several documents have it."""
+def _collide(windows: DataFrame, *preference: Column) -> DataFrame:
+    """Align each window with the first one of its ``signature``, if several documents have it.
+
+    That is the one with the least ``preference``, if any is given, and then the earliest.
+    """
     holders = windows.groupBy("signature").agg(
-        F.min(F.struct("doc_id", "centre")).alias("origin"),
-        F.max("doc_id").alias("latest"),
+        F.min(F.struct(*preference, "doc_id", "centre")).alias("origin"),
+        (F.min("doc_id") != F.max("doc_id")).alias("is_shared"),
         F.count("*").alias("holders"),
     )
-    shared = holders.where(F.col("origin.doc_id") != F.col("latest")).select(
+    shared = holders.where("is_shared").select(
         "signature",
         F.col("origin.doc_id").alias("origin_id"),
         F.col("origin.centre").alias("origin_centre"),
@@ -205,28 +208,56 @@ def _cut(packed: str, first: Column, count: Column) -> Column:
     return F.substring(packed, first * _SHINGLE.itemsize + 1, count * _SHINGLE.itemsize)
 
 
-def _verify(candidates: DataFrame, shingles: Lookup, likeness: Likeness) -> DataFrame:
+def _compare(candidates: DataFrame, shingles: Lookup, likeness: Likeness) -> DataFrame:
+    """For each piece of a candidate, its similar ``runs`` and its ``departures`` from the origin."""
     first, last, shift = F.col("first"), F.col("last"), F.col("shift")
     inside = candidates.withColumn("first", F.greatest(first, -shift)).where(first <= last)
-    count = last - first + likeness.span
+    span = likeness.span
+    count = last - first + span
     pairs = shingles.join(_in_pieces(inside).withColumn("holder", F.col("origin_id")))
     pairs = pairs.withColumn("theirs", _cut("shingles", first + shift, count)).drop("shingles")
     pairs = shingles.join(pairs.withColumn("holder", F.col("doc_id")), skewed=False)
 
-    def compare(alignment: tuple, first: int, ours: bytes, theirs: bytes):
-        sides = (np.frombuffer(side, _SHINGLE) for side in (ours, theirs))
-        for run in similar_runs(*sides, likeness.span, likeness.similarity):
-            places = (run.first, run.last, run.first_shared, run.last_shared + likeness.shingle_words)
-            yield *alignment, *(first + place for place in places), run.similarity
+    def compare(first: int, *packed: bytes) -> tuple[list[tuple], list[tuple]]:
+        sides, words = [np.frombuffer(side, _SHINGLE) for side in packed], likeness.shingle_words
+        runs = [
+            (*(first + place for place in places), first + last_shared + words, similarity)
+            for *places, last_shared, similarity in similar_runs(*sides, span, likeness.similarity)
+        ]
+        leaving = departures(*sides, span, reach=max(words - 2, 0))
+        return runs, [(first + place, *rest) for place, *rest in leaving]
 
     def compare_all(batches: Batches) -> Batches:
         for batch in batches:
             rows = zip(*(column.to_pylist() for column in batch.columns))
-            matches = [match for row in rows for match in compare(row[:3], *row[3:])]
-            yield to_batch(matches, _MATCH)
+            yield to_batch([(*row[:3], *compare(*row[3:])) for row in rows], _COMPARISON)
+
+    ours = _cut("shingles", first, count).alias("ours")
+    sides = pairs.select(*_ALIGNMENT, "first", ours, "theirs")
+    compared = materialize_as_table(sides.mapInArrow(compare_all, from_arrow_schema(_COMPARISON)))
+    release_shuffles(compared.sparkSession)
+    return compared
 
-    sides = pairs.select(*_ALIGNMENT, "first", _cut("shingles", first, count).alias("ours"), "theirs")
-    return sides.mapInArrow(compare_all, from_arrow_schema(_MATCH))
+
+def _variant_pairs(compared: DataFrame, likeness: Likeness) -> DataFrame:
+    """Candidates around each wording that several documents have in place of their origin's."""
+    centre, shift = F.col("centre"), F.col("shift")
+    around = {
+        "first": F.greatest(centre - likeness.span, F.lit(0)),
+        "last": centre + likeness.shingle_words,
+    }
+    wordings = compared.select("doc_id", F.inline("departures")).withColumns(around)
+    pairs = _collide(wordings, -F.col("agreement")).where(F.col("doc_id") != F.col("origin_id"))
+    # The least edited holder may be the later one, and is then the one that repeats.
+    turn = F.when(F.col("doc_id") < F.col("origin_id"), shift).otherwise(0)
+    turned = {
+        "doc_id": F.greatest("doc_id", "origin_id"),
+        "origin_id": F.least("doc_id", "origin_id"),
+        "shift": shift - 2 * turn,
+        "first": F.greatest(F.col("first") + turn, F.lit(0)),
+        "last": F.col("last") + turn,
+    }
+    return materialize_as_table(_overlaps(pairs.withColumns(turned), _ALIGNMENT, 1))
 
 
 def _exact_matches(ranges: DataFrame, shingles: Lookup, likeness: Likeness) -> DataFrame:
@@ -248,17 +279,20 @@ def _exact_matches(ranges: DataFrame, shingles: Lookup, likeness: Likeness) -> D
 
 
 def _merge(matches: DataFrame) -> DataFrame:
-    """Join the matches of one alignment that touch, such as the pieces of a long candidate."""
-    along = Window.partitionBy(_ALIGNMENT).orderBy("start_word")
-    reached = F.max("end_word").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    marked = matches.withColumn("follows_gap", F.col("start_word") > reached)
-    numbered = marked.withColumn("stretch", F.count_if("follows_gap").over(along))
-    merged = numbered.groupBy(*_ALIGNMENT, "stretch").agg(
-        F.min("start_word").alias("start_word"),
-        F.max("end_word").alias("end_word"),
-        (F.min("start_word") + F.col("shift")).alias("origin_start_word"),
-        F.max("similarity").alias("similarity"),
-    )
-    return merged.select(
-        "doc_id", "start_word", "end_word", "origin_id", "origin_start_word", "similarity"
-    )
+    """Join matches that touch and continue one alignment, or that cite one place over and over."""
+    ends = {"start_word": F.min, "end_word": F.max}
+    matches = matches.withColumns({f"origin_{end}": F.col(end) + F.col("shift") for end in ends})
+    extent = ends | {f"origin_{end}": pick for end, pick in ends.items()} | {"similarity": F.max}
+    matches = matches.repartition("doc_id")
+    for same in (F.col("shift"), F.struct("origin_start_word", "origin_end_word")):
+        keys = ["doc_id", "origin_id", "same"]
+        along = Window.partitionBy(keys).orderBy("start_word")
+        reached = F.max("end_word").over(along.rowsBetween(Window.unboundedPreceding, -1))
+        matches = (
+            matches.withColumn("same", same)
+            .withColumn("follows_gap", F.col("start_word") > reached)
+            .withColumn("stretch", F.count_if("follows_gap").over(along))
+            .groupBy(*keys, "stretch")
+            .agg(*(pick(name).alias(name) for name, pick in extent.items()))
+        )
+    return matches.drop("same", "stretch")
