@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from taktline.jobs.export import publish_tables
-from taktline.jobs.ingest import ingest_databases
 from taktline.jobs.maintenance import compact_warehouse
+from taktline.jobs.polling import ingest_databases
 from taktline.registry import available_queries
+from taktline.rules import Rules
 from taktline.session import build_session, local_session
 from taktline.sources.database import Database
 
@@ -22,8 +23,20 @@ from taktline.sources.database import Database
 OPERATIONS = (ingest_databases, publish_tables, compact_warehouse)
 
 
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _database_file(path: str) -> Database:
-    return Database(**json.loads(Path(path).read_text(encoding="utf-8")))
+    return Database(**_json_file(path))
+
+
+def _rules_file(path: str) -> Rules:
+    return Rules(**_json_file(path))
+
+
+def _rule_sets_file(path: str) -> dict[str, Rules]:
+    return {name: Rules(**fields) for name, fields in _json_file(path).items()}
 
 
 # How an option is parsed, by the annotation of its parameter.
@@ -39,6 +52,8 @@ _OPTION_STYLES = {
     "dt.datetime | None": {"type": dt.datetime.fromisoformat},
     "Dates": {"type": dt.date.fromisoformat, "nargs": "+"},
     "Sequence[dt.datetime]": {"type": dt.datetime.fromisoformat, "nargs": "*"},
+    "Rules": {"type": _rules_file},
+    "Mapping[str, Rules]": {"type": _rule_sets_file},
     "Database": {"type": _database_file},
     "Database | None": {"type": _database_file},
 }
@@ -50,7 +65,9 @@ _OPTION_HELP = {
     "dates": "the request dates to work on; all by default",
     "live": "keep polling for new files until interrupted",
     "cutoffs": "the moments at which runs are replayed before the final one",
-    "since": "take only the rows logged from this moment on",
+    "since": "where a log without saved progress starts; by default at its beginning",
+    "rules": 'a JSON file with the rules to change, such as {"overlong_seconds": 900}',
+    "rule_sets": 'a JSON file of named rules, such as {"now": {}, "strict": {"audit_bits": [32]}}',
     **dict.fromkeys(("database", "equipment", "scanner"), _CONNECTION_HELP),
 }
 

@@ -17,7 +17,8 @@ from taktline.functions.columns import ColumnOrName, as_column
 
 MINUTE = 60
 HOUR = 60 * MINUTE
-DAY = 24 * HOUR
+DAY_HOURS = 24
+DAY = DAY_HOURS * HOUR
 
 # The plant's shifts, in order from the first of the day.
 SHIFTS = ("early", "late", "night")
@@ -76,6 +77,23 @@ def floor_time(time: ColumnOrName, step_seconds: int = 1) -> Column:
     return plus_seconds(origin, seconds if step_seconds == 1 else seconds - seconds % step_seconds)
 
 
+def hour_number(time: ColumnOrName) -> Column:
+    """The clock hour of a non-null ``time``, counted from year 1 and held like ``bounded_date``."""
+    hours = F.floor(seconds_between(clock_time(dt.date.min), time) / HOUR)
+    last = first_hour_of(dt.date.max) + DAY_HOURS - 1
+    return F.least(F.greatest(hours, F.lit(0)), F.lit(last)).cast("int")
+
+
+def first_hour_of(date: dt.date) -> int:
+    """The ``hour_number`` of a date's midnight."""
+    return (date.toordinal() - 1) * DAY_HOURS
+
+
+def date_of_hour(hour: int) -> dt.date:
+    """The date of an ``hour_number``."""
+    return dt.date.fromordinal(hour // DAY_HOURS + 1)
+
+
 def week_start(date: ColumnOrName) -> Column:
     """The Monday on or before ``date``."""
     return F.trunc(date, "week")
@@ -98,12 +116,6 @@ def on_dates(date: str, dates: Iterable[dt.date]) -> Column:
     return within_dates(date, ((each, each) for each in dates))
 
 
-def shift_start(time: ColumnOrName) -> Column:
-    """When the shift began during which ``time`` falls."""
-    offset = FIRST_SHIFT_HOUR * HOUR
-    return plus_seconds(floor_time(plus_seconds(time, -offset), SHIFT_HOURS * HOUR), offset)
-
-
 def shift_name(time: ColumnOrName) -> Column:
     """The name of the shift during which ``time`` falls."""
     hours_worked = F.pmod(F.hour(time) - FIRST_SHIFT_HOUR, 24)

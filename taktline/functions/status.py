@@ -20,9 +20,6 @@ MILESTONE_BITS = {
 }
 PHASE_MASK = sum(MILESTONE_BITS.values())
 
-# Whole words of a finished unit: flipped by hand, flipped automatically.
-COMPLETED_WORDS = (59, 63)
-
 # Labels shown for a state: phases 1 to 6, no bit set, and a value that is not a word.
 PHASE_LABELS = tuple(f"start_phase_{number}" for number in range(1, len(MILESTONE_BITS) + 1))
 NO_STATUS = "no_status"

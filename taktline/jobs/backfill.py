@@ -5,36 +5,98 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import on_dates
+from taktline import defaults
 from taktline.functions.columns import named
+from taktline.jobs.full_run import process_logs
+from taktline.jobs.maintenance import per_table
 from taktline.jobs.replay import PASS_CUTOFFS, replay_passes
-from taktline.jobs.statistics import Dates, refresh_from_facts
+from taktline.jobs.statistics import refresh_from_facts
+from taktline.operators.lookup import Lookup
 from taktline.plans.catalog import ProductCatalog
-from taktline.plans.correlation import correlate, describe_facts, read_inputs
+from taktline.plans.correlation import (
+    Choice,
+    Dates,
+    WindowSelection,
+    chosen_windows,
+    correlate,
+    describe_facts,
+    read_inputs,
+)
+from taktline.plans.cycles import build_process_rows, build_stored_cycles
+from taktline.plans.statistics import daily_figures, operator_figures, product_figures
+from taktline.rules import USUAL_RULES, Rules
+from taktline.sinks.table import Table
 from taktline.sinks.warehouse import FACTS, Warehouse
 from taktline.sources.logs import PlantEvents
-from taktline.workspace import materialize, materialize_measuring
+from taktline.workspace import materialize, materialize_measuring, side_by_side
 
+LINE_DAY = ["line_id", "process_date"]
 
-def compare_facts(stored: DataFrame, true: DataFrame) -> DataFrame:
-    """Per line and request date on which they differ, what would turn ``stored`` into ``true``."""
-    values = F.struct(*(name for name in FACTS.names if name not in FACTS.key))
-    pairs = stored.select(*FACTS.key, values.alias("old")).join(
-        true.select(*FACTS.key, values.alias("new")), list(FACTS.key), "full"
-    )
+
+def _versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key the ``old`` and the ``new`` row as structs, in which null equals null."""
+    row = F.struct(*old.columns)
+    sides = old.select(*key, row.alias("old")), new.select(*key, row.alias("new"))
+    return sides[0].join(sides[1], list(key), "full")
+
+
+def _count_changes(versions: DataFrame, groups: Sequence[Column | str], noun: str) -> DataFrame:
+    """Per group in which the versions differ, what would turn the old into the new."""
     changes = {
-        "facts_added": F.count_if(F.isnull("old")),
-        "facts_removed": F.count_if(F.isnull("new")),
-        "facts_changed": F.count_if(F.col("old") != F.col("new")),
+        f"{noun}_added": F.count_if(F.isnull("old")),
+        f"{noun}_removed": F.count_if(F.isnull("new")),
+        f"{noun}_changed": F.count_if(F.col("old") != F.col("new")),
     }
-    return (
-        pairs.groupBy("line_id", F.to_date("timestamp_conveyor").alias("process_date"))
-        .agg(*named(**changes, facts_after=F.count("new")))
-        .where(F.greatest(*changes) > 0)
-    )
+    after = F.count("new").alias(f"{noun}_after")
+    return versions.groupBy(*groups).agg(*named(**changes), after).where(F.greatest(*changes) > 0)
+
+
+def _dated(facts: DataFrame) -> DataFrame:
+    return facts.select(*FACTS.names, F.to_date("timestamp_conveyor").alias("process_date"))
+
+
+def _unequal_line_days(stored: DataFrame, true: DataFrame) -> DataFrame:
+    """The lines and dates on which the facts differ. The hashes of equal facts cancel out."""
+    content = F.xxhash64(*FACTS.names, *map(F.isnull, FACTS.names))
+    both = _dated(stored).union(_dated(true)).groupBy(LINE_DAY)
+    return both.agg(F.bit_xor(content).alias("digest")).where("digest != 0").drop("digest")
+
+
+class Repair:
+    """The true facts of the lines and ``dates`` on which the stored ones are wrong.
+
+    These are found by one digest per line and date, so only their facts are kept and compared.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, events: PlantEvents, catalog: ProductCatalog, dates: Dates = None
+    ) -> None:
+        self._table, rules = warehouse.facts, warehouse.rules
+        true = describe_facts(correlate(events, dates, rules), catalog)
+        unequal = _unequal_line_days(self._table.read(dates), true)
+        self._scope = Lookup(unequal, LINE_DAY, dates=F.collect_set("process_date"))
+        self.dates = self._scope.measured["dates"]
+        windows = self._scope.join(chosen_windows(events, Choice.of(self.dates), rules), "semi")
+        corrected = describe_facts(WindowSelection.of(windows).facts(events.readings), catalog)
+        self._corrected = materialize(_dated(corrected))
+        self._stored = _dated(self._table.read(self.dates))
+
+    def changes(self) -> DataFrame:
+        """Per line and date, the facts that ``store`` will add, remove and change."""
+        wrong = self._scope.join(self._stored, "semi")
+        versions = _versions(wrong, self._corrected, [*FACTS.key, "process_date"])
+        return materialize(_count_changes(versions, LINE_DAY, "facts"))
+
+    def outcome(self) -> DataFrame:
+        """All facts of the dates as ``store`` will leave them."""
+        return self._scope.join(self._stored, "anti").unionByName(self._corrected)
+
+    def store(self) -> None:
+        """Overwrite the dates."""
+        self._table.replace(self._corrected, self.dates, scope=self._scope)
 
 
 def backfill(
@@ -43,18 +105,48 @@ def backfill(
     """Correlate ``dates``, by default all, afresh and overwrite those that turn out different.
 
     Statistics that the location keeps are corrected too. The facts are written last, so a repair
-    that stopped midway finds the unfinished dates again. Returns ``compare_facts``.
+    that stopped midway finds the unfinished dates again. Returns ``Repair.changes``.
+    """
+    repair = Repair(warehouse, events, catalog, dates)
+    changes = repair.changes()
+    if repair.dates:
+        if not warehouse.processes.is_empty():
+            refresh_from_facts(warehouse, repair.outcome(), catalog, repair.dates)
+        repair.store()
+    return changes
+
+
+def restate(warehouse: Warehouse, events: PlantEvents, catalog: ProductCatalog) -> DataFrame:
+    """Make the facts, cycles and statistics what the whole logs give, and count what changed.
+
+    Every table is compared with what it should hold, so a run that stopped is simply made again.
     """
-    true = describe_facts(correlate(events, dates), catalog).select(FACTS.names)
-    true = materialize(true).withColumn("process_date", F.to_date("timestamp_conveyor"))
-    differences, found = materialize_measuring(
-        compare_facts(warehouse.facts.read(dates), true), dates=F.collect_set("process_date")
+    Repair(warehouse, events, catalog).store()
+    cycles = materialize(build_stored_cycles(warehouse.facts.scan(), warehouse.rules))
+    processes, days, operators, products = tables = warehouse.statistics_tables()
+    *changes, _ = side_by_side(
+        warehouse.spark,
+        lambda: _correct(processes, build_process_rows(cycles, catalog, warehouse.rules)),
+        lambda: _correct(days, daily_figures(cycles)),
+        lambda: _correct(operators, operator_figures(cycles)),
+        lambda: _correct(warehouse.cycles, cycles),
     )
-    corrected = true.where(on_dates("process_date", found["dates"]))
-    if not warehouse.processes.is_empty():
-        refresh_from_facts(warehouse, corrected, catalog, found["dates"])
-    warehouse.facts.replace(corrected, found["dates"])
-    return differences
+    changes.append(_correct(products, product_figures(processes.read(), catalog)))
+    return per_table(tables, changes)
+
+
+def _correct(table: Table, rows: DataFrame) -> DataFrame:
+    """Make ``rows`` the table's, writing only those that differ, and count them per date."""
+    date = table.spec.date_column
+    key = list(dict.fromkeys([*table.spec.key, date]))
+    versions = _versions(table.read(), rows, key)
+    changes = _count_changes(versions, [F.col(date).alias("process_date")], "rows")
+    changes, found = materialize_measuring(changes, dates=F.count("*"))
+    if found["dates"]:
+        wrong = materialize(versions.where(~F.col("old").eqNullSafe(F.col("new"))).drop("old"))
+        corrected = wrong.where(F.isnotnull("new")).select("new.*")
+        table.replace(corrected, scope=Lookup(wrong.select(key), key))
+    return changes
 
 
 def backfill_late_dates(
@@ -63,6 +155,7 @@ def backfill_late_dates(
     output_dir: str | None = None,
     dates: Dates = None,
     cutoffs: Sequence[dt.datetime] = PASS_CUTOFFS,
+    rules: Rules = USUAL_RULES,
 ) -> DataFrame:
     """Correct the stored facts for rows that came behind a cursor, and count the corrections.
 
@@ -70,7 +163,26 @@ def backfill_late_dates(
     this is a trial on the facts that passes at ``cutoffs`` would have left.
     """
     events, catalog = read_inputs(spark, data_dir)
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, rules)
     if output_dir is None:
-        replay_passes(warehouse.facts, warehouse.cursors, events, catalog, cutoffs)
+        replay_passes(warehouse.facts, warehouse.cursors, events, catalog, cutoffs, rules)
     return backfill(warehouse, events, catalog, dates)
+
+
+def restate_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: dt.datetime = defaults.CUTOFF,
+    rules: Rules = USUAL_RULES,
+) -> DataFrame:
+    """Correct the four statistics tables on any date, and say which published dates changed.
+
+    This also takes in a changed catalog or new rules. Rows that still hold keep their
+    ``updated_at``. An empty location is first filled from the rows logged before ``cutoff``.
+    """
+    events, catalog = read_inputs(spark, data_dir)
+    warehouse = Warehouse(spark, output_dir, rules)
+    if all(table.is_empty() for table in warehouse.data_tables()):
+        process_logs(warehouse, events.known_before(cutoff), catalog)
+    return restate(warehouse, events, catalog)

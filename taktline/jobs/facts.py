@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline import defaults
+from taktline.jobs.warning_log import log_warnings
 from taktline.operators.lookup import Lookup
 from taktline.plans.catalog import ProductCatalog
 from taktline.plans.correlation import (
@@ -27,7 +28,9 @@ from taktline.plans.cursors import (
     reconcile_cursors,
     valid_writes,
 )
+from taktline.plans.cycles import build_cycles
 from taktline.plans.statistics import fact_totals
+from taktline.rules import USUAL_RULES, Rules
 from taktline.sinks.table import Table, TableSpec, by_date
 from taktline.sinks.warehouse import FACTS, Warehouse
 from taktline.sources.files import CURSOR_WRITES
@@ -44,16 +47,20 @@ LATE_EVENTS = TableSpec(
 
 
 class Backlog:
-    """One pass's work: the matched windows from each line's starting point on, and their facts."""
+    """One pass's work: the windows from each line's starting point on, and their facts."""
 
     def __init__(
-        self, events: PlantEvents, catalog: ProductCatalog, starts: StartingPoints
+        self,
+        events: PlantEvents,
+        catalog: ProductCatalog,
+        starts: StartingPoints,
+        rules: Rules = USUAL_RULES,
     ) -> None:
         pending = starts.pending(events)
         self._starts = starts
-        self._selection = WindowSelection.of(match_scans(pending.requests, pending.scans))
-        self._facts = describe_facts(self._selection.facts(pending.readings), catalog)
-        self.dates = self._selection.dates()
+        self._rules = rules
+        self._taken = WindowSelection.of(windows_with_scans(pending.requests, pending.scans, rules))
+        self._facts = describe_facts(self._taken.facts(pending.readings), catalog)
 
     def add_facts(self, table: Table, **marks: Column) -> None:
         """Append the facts whose key is not stored yet, with any further columns.
@@ -61,18 +68,27 @@ class Backlog:
         Only stored facts from the starting points on can collide. Those are usually one window per
         line, so the new facts are checked against a broadcast instead of being shuffled.
         """
-        new = self._facts
-        if not table.is_empty():
-            stored = self._starts.due(table.read(self.dates), "timestamp_conveyor")
-            new = Lookup(stored.select(*FACTS.key), FACTS.key).join(new, "anti", skewed=False)
+        if table.is_empty():
+            table.append(self._facts.withColumns(marks))
+            # The table now holds just this pass's facts, which saves correlating them again.
+            self._facts = table.read()
+            return
+        dates = {first for first, _ in self._taken.spans}
+        stored = self._starts.due(table.read(dates), "timestamp_conveyor")
+        new = Lookup(stored.select(*FACTS.key), FACTS.key).join(self._facts, "anti", skewed=False)
         table.append(new.withColumns(marks))
 
+    def add_warnings(self, table: Table, number: int) -> None:
+        """Log what this pass, which has that number, finds wrong with its requests."""
+        cycles = build_cycles(self._facts, self._rules)
+        log_warnings(table, self._taken, cycles, number, self._rules)
+
     def move_cursors(self, table: Table) -> None:
         """Mark the pass as done, which must come after everything else it stores.
 
         A pass that fails then leaves the cursors, so the next one covers the same requests again.
         """
-        store_cursors(table, latest_requests(self._selection.windows))
+        store_cursors(table, latest_requests(self._taken.matched()))
 
 
 def load_cursors(table: Table) -> DataFrame | None:
@@ -94,22 +110,14 @@ def import_cursor_writes(table: Table, writes: DataFrame) -> None:
 
 
 def correlate_events(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    start_day: dt.date | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = USUAL_RULES
 ) -> DataFrame:
     """Turn the three logs into the facts table, on which all statistics rest, and return it.
 
-    Each line is taken up at its stored cursor, else on ``start_day``, else at its first request.
-    Stored facts are never changed, so the job can be repeated at will.
+    All requests are correlated, wherever the cursors stand. Facts that are stored already are
+    skipped and never changed, so the job can be repeated at will.
     """
-    warehouse = Warehouse(spark, output_dir)
-    events, catalog = read_inputs(spark, data_dir)
-    backlog = Backlog(events, catalog, StartingPoints(load_cursors(warehouse.cursors), start_day))
-    backlog.add_facts(warehouse.facts)
-    backlog.move_cursors(warehouse.cursors)
-    return warehouse.facts.read()
+    return _store_facts(Warehouse(spark, output_dir, rules), data_dir, StartingPoints(None))
 
 
 def resume_from_cursor(
@@ -117,14 +125,23 @@ def resume_from_cursor(
     data_dir: str,
     output_dir: str | None = None,
     start_day: dt.date = defaults.START_DAY,
+    rules: Rules = USUAL_RULES,
 ) -> DataFrame:
     """Carry on from the checkpoints that an interrupted run wrote, and return the stored facts.
 
     A line with no readable checkpoint starts on ``start_day``. Earlier requests are not revisited.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, rules)
     import_cursor_writes(warehouse.cursors, CURSOR_WRITES.read(spark, data_dir))
-    return correlate_events(spark, data_dir, warehouse.root, start_day)
+    starts = StartingPoints(load_cursors(warehouse.cursors), start_day)
+    return _store_facts(warehouse, data_dir, starts)
+
+
+def _store_facts(warehouse: Warehouse, data_dir: str, starts: StartingPoints) -> DataFrame:
+    backlog = Backlog(*read_inputs(warehouse.spark, data_dir), starts, warehouse.rules)
+    backlog.add_facts(warehouse.facts)
+    backlog.move_cursors(warehouse.cursors)
+    return warehouse.facts.read()
 
 
 def upsert_cursor_state(

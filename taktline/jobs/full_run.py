@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from taktline.jobs.facts import Backlog, load_cursors
-from taktline.jobs.maintenance import measure_tables, rows_per_date
+from taktline.jobs.maintenance import measure_tables, per_table, rows_per_date
 from taktline.jobs.statistics import outdated_dates, refresh_from_facts
+from taktline.jobs.totals import FactCounts
+from taktline.jobs.warning_log import WARNINGS, next_pass_number
 from taktline.plans.catalog import ProductCatalog
 from taktline.plans.correlation import read_inputs
 from taktline.plans.cursors import StartingPoints, latest_requests
+from taktline.rules import USUAL_RULES, Rules
 from taktline.sinks.warehouse import Warehouse
 from taktline.sources.logs import PlantEvents
-
-logger = logging.getLogger(__name__)
+from taktline.workspace import side_by_side
 
 
 def process_logs(
@@ -25,42 +25,35 @@ def process_logs(
     events: PlantEvents,
     catalog: ProductCatalog,
     start_day: dt.date | None = None,
-) -> None:
-    """Store the facts from the cursors on, refresh the dates that gained any, and move the cursors.
+) -> FactCounts:
+    """Store the facts and warnings from the cursors on, refresh the dates that gained facts.
 
     The cursors come last, so a run that stops at any step is simply made again. If they are lost,
-    they are recovered from the facts, and every date is checked for statistics that lag behind.
+    they are recovered from the facts. The facts' totals are reported before and after.
     """
     facts, *_ = warehouse.data_tables()
-    log_fact_totals(warehouse, "start")
-    cursors = saved = load_cursors(warehouse.cursors)
-    if saved is None and facts.has_finished_write():
+    warnings = warehouse.open(WARNINGS)
+    FactCounts(warehouse).report("start")
+    cursors = load_cursors(warehouse.cursors)
+    if cursors is None and facts.has_finished_write() and warnings.has_finished_write():
         cursors = latest_requests(facts.read())
 
-    backlog = Backlog(events, catalog, StartingPoints(cursors, start_day))
+    backlog = Backlog(events, catalog, StartingPoints(cursors, start_day), warehouse.rules)
     backlog.add_facts(facts)
-    if dates := outdated_dates(warehouse, None if saved is None else backlog.dates):
-        refresh_from_facts(warehouse, facts.scan(dates), catalog, dates)
-    backlog.move_cursors(warehouse.cursors)
-    log_fact_totals(warehouse, "end")
-
+    counts = FactCounts(warehouse)
 
-def log_fact_totals(warehouse: Warehouse, moment: str) -> None:
-    """Report the size and time range of the facts, if anybody listens.
+    def refresh_statistics() -> None:
+        if dates := outdated_dates(warehouse, counts.changed):
+            refresh_from_facts(warehouse, facts.scan(dates), catalog, dates)
 
-    Row counts come from file footers and times from the two outermost dates, so a long history is
-    not read again on every run. ``processing_statistics`` makes the full count.
-    """
-    if logger.isEnabledFor(logging.INFO):
-        dates, request = sorted(warehouse.facts.dates()), "timestamp_conveyor"
-        outermost = warehouse.facts.read(dates[:1] + dates[-1:])
-        logger.info(
-            "facts at the %s: total_records=%d, cycles=%d, requests from %s to %s",
-            moment,
-            warehouse.facts.scan().count(),
-            warehouse.cycles.scan().count(),
-            *outermost.agg(F.min(request), F.max(request)).first(),
-        )
+    side_by_side(
+        warehouse.spark,
+        refresh_statistics,
+        lambda: backlog.add_warnings(warnings, next_pass_number(warnings)),
+        lambda: counts.report("end"),
+    )
+    side_by_side(warehouse.spark, counts.save, lambda: backlog.move_cursors(warehouse.cursors))
+    return counts
 
 
 def full_processing_run(
@@ -68,6 +61,7 @@ def full_processing_run(
     data_dir: str,
     output_dir: str | None = None,
     start_day: dt.date | None = None,
+    rules: Rules = USUAL_RULES,
 ) -> DataFrame:
     """Bring every stored table up to date with the logs; this is the job to schedule.
 
@@ -75,9 +69,10 @@ def full_processing_run(
     the stored rows and cycles per table and date, so that the tables can be checked against each
     other.
     """
-    warehouse = Warehouse(spark, output_dir)
-    process_logs(warehouse, *read_inputs(spark, data_dir), start_day)
-    return rows_per_date(warehouse.data_tables())
+    warehouse = Warehouse(spark, output_dir, rules)
+    counts = process_logs(warehouse, *read_inputs(spark, data_dir), start_day)
+    facts = per_table([warehouse.facts], [counts.rows_per_date()])
+    return facts.unionByName(rows_per_date(warehouse.statistics_tables()))
 
 
 def table_size_report(

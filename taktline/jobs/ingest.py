@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 from functools import partial
 
@@ -13,7 +12,6 @@ from taktline.functions.columns import named
 from taktline.plans.catalog import apply_edits
 from taktline.sinks.table import TableSpec, by_date, by_hash, by_month
 from taktline.sinks.warehouse import Warehouse
-from taktline.sources.database import Database, read_logs
 from taktline.sources.files import CATALOG, CATALOG_UPDATES
 from taktline.sources.logs import ALL_LOGS, Log, stack_logs
 from taktline.workspace import materialize, side_by_side
@@ -94,20 +92,6 @@ def ingest_source_logs(
     return ingest_logs(Warehouse(spark, output_dir), logs)
 
 
-def ingest_databases(
-    spark: SparkSession,
-    equipment: Database,
-    scanner: Database,
-    output_dir: str,
-    since: dt.datetime | None = None,
-) -> DataFrame:
-    """Copy the logs out of the plant's databases into a folder that all other jobs can read.
-
-    Rows that are stored already are skipped, so ``since`` may safely reach back into the last copy.
-    """
-    return ingest_logs(Warehouse(spark, output_dir), read_logs(spark, equipment, scanner, since))
-
-
 def catalog_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the catalog with each code's latest edit applied, and say which codes changed.
 

@@ -12,10 +12,13 @@ from taktline.sinks.table import TableSpec, by_month
 from taktline.sinks.warehouse import Warehouse
 from taktline.sources.files import REPORT_PERIODS
 from taktline.sources.logs import SCANS
+from taktline.workspace import materialize_measuring
 
 # 2**14 HyperLogLog registers give a standard error of 0.8 percent in at most 16 KiB.
 REGISTER_BITS = 14
 
+RANGES_PER_SHARE = 200
+
 SKETCHED_COLUMNS = {"operators": "operator_id", "products": "product_code", "orders": "work_order"}
 
 SCAN_SKETCHES = TableSpec(
@@ -45,14 +48,17 @@ def estimate_periods(sketches: DataFrame, periods: DataFrame) -> DataFrame:
     first, last = map(date_literal, sketches.agg(F.min("event_date"), F.max("event_date")).first())
     covered = named(start_date=F.greatest("start_date", first), end_date=F.least("end_date", last))
     periods = valid_periods(periods).withColumn("covered", F.struct(covered))
-    # A range is a small row but much work, so its size says nothing about the tasks it needs.
-    tasks = sketches.sparkSession.sparkContext.defaultParallelism
-    ranges = valid_periods(periods.select("covered.*")).repartition(tasks, *PERIOD)
+    ranges, found = materialize_measuring(valid_periods(periods.select("covered.*")), n=F.count("*"))
+    # A range is a small row but much work. Each share of them gets its own copy of the sketches.
+    shares = found["n"] // RANGES_PER_SHARE + 1
+    ranges = ranges.withColumn("share", F.pmod(F.hash(*PERIOD), F.lit(shares)))
+    ranges = ranges.repartition(shares, *PERIOD)
+    sketches = sketches.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
     figures = {"scan_count": F.sum("scan_count")} | {
         f"approx_{name}": F.hll_sketch_estimate(F.hll_union_agg(name)) for name in SKETCHED_COLUMNS
     }
     estimates = (
-        join_periods(ranges, sketches, [], "event_date")
+        join_periods(ranges, sketches, ["share"], "event_date")
         .groupBy(PERIOD)
         .agg(*named(**figures))
         .select(F.struct(PERIOD).alias("covered"), *figures)

@@ -13,26 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline import defaults
+from taktline.functions.clock import date_literal, on_dates
 from taktline.operators.lookup import Lookup
 from taktline.plans.catalog import ProductCatalog
+from taktline.plans.correlation import Dates, describe_facts, read_facts
 from taktline.plans.cycles import build_process_rows, build_stored_cycles, read_cycles
-from taktline.plans.statistics import daily_figures, date_table, operator_figures, product_figures
-from taktline.sinks.warehouse import Warehouse
-from taktline.workspace import materialize, materialize_measuring, side_by_side
-
-Dates = Collection[dt.date] | None
-
-
-def refresh_statistics(
-    warehouse: Warehouse, cycles: DataFrame, catalog: ProductCatalog, dates: Dates = None
-) -> None:
-    """Recompute ``dates``, by default all that have cycles, in all four tables."""
-    cycles = materialize(cycles)
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse.days.upsert(daily_figures(cycles, dates)),
-        lambda: _refresh_details(warehouse, cycles, catalog, dates),
-    )
+from taktline.plans.statistics import (
+    daily_figures,
+    date_range,
+    day_totals,
+    finish_days,
+    operator_figures,
+    product_figures,
+)
+from taktline.rules import USUAL_RULES, Rules
+from taktline.sinks.table import Table
+from taktline.sinks.warehouse import PROCESSES, Warehouse
+from taktline.workspace import materialize, side_by_side
 
 
 def refresh_from_facts(
@@ -40,22 +37,19 @@ def refresh_from_facts(
 ) -> None:
     """Bring the four tables and the stored cycles in line with ``facts``: all those of ``dates``.
 
-    The daily table is kept as one unbroken run from the first to the last date with a cycle. The
-    cycles are written last, as they tell ``outdated_dates`` that a date is done.
+    The cycles are written last, as they tell ``outdated_dates`` that a date is done.
     """
-    cycles, found = materialize_measuring(
-        build_stored_cycles(facts), dates=F.collect_set("process_date")
-    )
+    cycles = materialize(build_stored_cycles(facts, warehouse.rules))
     side_by_side(
         warehouse.spark,
-        lambda: _refresh_calendar(warehouse, cycles, set(dates), set(found["dates"])),
+        lambda: refresh_calendar(warehouse.days, day_totals(cycles), dates),
         lambda: _refresh_details(warehouse, cycles, catalog, dates),
     )
     warehouse.cycles.replace(cycles, dates)
 
 
-def outdated_dates(warehouse: Warehouse, candidates: Dates = None) -> list[dt.date]:
-    """Of the candidates, by default all dates, those that gained facts since their last refresh.
+def outdated_dates(warehouse: Warehouse, candidates: Collection[dt.date]) -> list[dt.date]:
+    """Of the candidates, those that gained facts since their last refresh.
 
     Passes only ever add facts, so a date is up to date if its stored cycles account for as many
     facts as it has. Counting those reads none of their columns.
@@ -70,20 +64,22 @@ def outdated_dates(warehouse: Warehouse, candidates: Dates = None) -> list[dt.da
     return [row.process_date for row in balances.where(F.col("surplus") != 0).collect()]
 
 
-def _refresh_calendar(
-    warehouse: Warehouse, cycles: DataFrame, changed: set[dt.date], active: set[dt.date]
-) -> None:
-    """Write the changed dates and any gap they open, and drop idle dates at either end."""
-    stored = dict(warehouse.days.read().select("date", F.col("total_processes") > 0).collect())
-    active = active | {date for date, had_cycles in stored.items() if had_cycles} - changed
-    ordinals = range(min(active).toordinal(), max(active).toordinal() + 1) if active else ()
-    calendar = {dt.date.fromordinal(ordinal) for ordinal in ordinals}
-    outdated = changed | (calendar ^ stored.keys())
-    rows = daily_figures(cycles, outdated & calendar)
-    if stored.keys() <= calendar:
-        warehouse.days.upsert(rows)
-    else:
-        warehouse.days.replace(rows, scope=Lookup(date_table(warehouse.spark, outdated), ["date"]))
+def refresh_calendar(days: Table, totals: DataFrame, changed: Collection[dt.date]) -> None:
+    """Write the ``changed`` dates from their ``day_totals``, and keep the table one unbroken run.
+
+    It reaches from the first date with a cycle to the last, so any gap that opens is filled with
+    zeros, and idle dates at either end are dropped.
+    """
+    date, stored, is_changed = F.col("date"), days.read(), on_dates("date", changed)
+    was_active = F.when((F.col("total_processes") > 0) & ~is_changed, date).alias("active")
+    known = stored.select(date, was_active).union(totals.select(date, date))
+    first, last, *extent = known.agg(F.min("active"), F.max("active"), F.min(date), F.max(date)).first()
+    outdated = date_range(days.spark, first, last).join(stored.where(~is_changed), "date", "anti")
+    if extent == [first, last]:
+        return days.upsert(finish_days(totals, outdated))
+    is_inside = date.between(date_literal(first), date_literal(last)).eqNullSafe(True)
+    scope = Lookup(outdated.union(stored.where(~is_inside).select(date)), ["date"])
+    days.replace(finish_days(totals, outdated), scope=scope)
 
 
 def _refresh_details(
@@ -91,7 +87,7 @@ def _refresh_details(
 ) -> None:
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.operators.replace(operator_figures(cycles), dates),
+        lambda: warehouse.operators.replace_dates(operator_figures(cycles), dates),
         lambda: _refresh_processes_and_products(warehouse, cycles, catalog, dates),
     )
 
@@ -100,26 +96,55 @@ def _refresh_processes_and_products(
     warehouse: Warehouse, cycles: DataFrame, catalog: ProductCatalog, dates: Dates
 ) -> None:
     """Product figures are taken from the stored process rows, so those are written first."""
-    warehouse.processes.replace(build_process_rows(cycles, catalog), dates)
-    warehouse.products.replace(product_figures(warehouse.processes.read(dates), catalog), dates)
+    processes = warehouse.processes
+    processes.replace_dates(build_process_rows(cycles, catalog, warehouse.rules), dates)
+    warehouse.products.replace_dates(product_figures(processes.read(dates), catalog), dates)
+
+
+def _with_former_dates(warehouse: Warehouse, data_dir: str, dates: Dates) -> tuple[DataFrame, Dates]:
+    """The cycles to store and their dates: ``dates``, and any that one of their scans has left.
+
+    A late request can take a scan from the date before. Unless that date is recomputed as well, the
+    process table would hold the cycle twice.
+    """
+    cycles = read_cycles(warehouse.spark, data_dir, dates, warehouse.rules)
+    if dates is None or warehouse.processes.is_empty():
+        return cycles, dates
+    cycles, scanned = materialize(cycles), F.to_date("code_timestamp")
+    keys = Lookup(cycles.select(*PROCESSES.key), PROCESSES.key, first=F.min(scanned), last=F.max(scanned))
+    is_near = scanned.between(*(date_literal(keys.measured[end]) for end in ("first", "last")))
+    elsewhere = warehouse.processes.read().where(is_near & ~on_dates("process_date", dates))
+    moved = keys.join(elsewhere, "semi", skewed=False)
+    if former := moved.agg(F.collect_set("process_date")).first()[0]:
+        return _with_former_dates(warehouse, data_dir, {*dates, *former})
+    return cycles, dates
 
 
 def process_statistics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dates: Dates = None,
+    rules: Rules = USUAL_RULES,
 ) -> DataFrame:
     """Store the process table: every cycle with its minutes per phase, its waits and its flags.
 
     Unfinished and overlong cycles are flagged, not removed. Returns the rows of ``dates``, by
     default all.
     """
-    table = Warehouse(spark, output_dir).processes
-    cycles = read_cycles(spark, data_dir, dates)
-    table.replace(build_process_rows(cycles, ProductCatalog.read(spark, data_dir)), dates)
-    return table.read(dates)
+    warehouse = Warehouse(spark, output_dir, rules)
+    cycles, redone = _with_former_dates(warehouse, data_dir, dates)
+    rows = build_process_rows(cycles, ProductCatalog.read(spark, data_dir), rules)
+    warehouse.processes.replace_dates(rows, redone)
+    return warehouse.processes.read(dates)
 
 
 def daily_statistics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dates: Dates = None,
+    rules: Rules = USUAL_RULES,
 ) -> DataFrame:
     """Store the daily table: the plant's output, cycle times, waits and completion rate per date.
 
@@ -127,33 +152,45 @@ def daily_statistics(
     of zeros, so that it cannot be mistaken for one that was never computed.
     """
     table = Warehouse(spark, output_dir).days
-    table.upsert(daily_figures(read_cycles(spark, data_dir, dates), dates))
-    return table.read() if dates is None else table.read().where(F.col("date").isin(*dates))
+    rows = daily_figures(read_cycles(spark, data_dir, dates, rules), dates)
+    if dates is None:
+        table.replace_all(rows)
+        return table.read()
+    table.upsert(rows)
+    return table.read().where(on_dates("date", dates))
 
 
 def operator_statistics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dates: Dates = None,
+    rules: Rules = USUAL_RULES,
 ) -> DataFrame:
     """Store the operator table: each worker's output, times and completion rate per date.
 
     Badges compare exactly, and cycles scanned without one are left out.
     """
     table = Warehouse(spark, output_dir).operators
-    table.replace(operator_figures(read_cycles(spark, data_dir, dates)), dates)
+    table.replace_dates(operator_figures(read_cycles(spark, data_dir, dates, rules)), dates)
     return table.read(dates)
 
 
 def product_statistics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dates: Dates = None,
+    rules: Rules = USUAL_RULES,
 ) -> DataFrame:
     """Store the product table: each product's output, times and hourly rate per date.
 
     The process table is refreshed first and the figures come from its rounded minutes, so the two
     always agree.
     """
-    warehouse = Warehouse(spark, output_dir)
-    cycles = read_cycles(spark, data_dir, dates)
-    _refresh_processes_and_products(warehouse, cycles, ProductCatalog.read(spark, data_dir), dates)
+    warehouse = Warehouse(spark, output_dir, rules)
+    cycles, redone = _with_former_dates(warehouse, data_dir, dates)
+    _refresh_processes_and_products(warehouse, cycles, ProductCatalog.read(spark, data_dir), redone)
     return warehouse.products.read(dates)
 
 
@@ -162,13 +199,29 @@ def refresh_one_day(
     data_dir: str,
     output_dir: str | None = None,
     date: dt.date = defaults.TARGET_DATE,
+    rules: Rules = USUAL_RULES,
 ) -> DataFrame:
     """Redo a single date in the four statistics tables, and return its process rows.
 
-    This is the cheap way to take in corrected logs. Work that ran past midnight stays with its
-    request's date.
+    This is the cheap way to take in corrected logs. Where the location keeps facts, the date's facts
+    and cycles are redone too, so that later runs keep the correction. Work that ran past midnight
+    stays with its request's date. Another date changes only if it has lost a cycle to this one.
     """
-    warehouse = Warehouse(spark, output_dir)
-    cycles = read_cycles(spark, data_dir, [date])
-    refresh_statistics(warehouse, cycles, ProductCatalog.read(spark, data_dir), [date])
+    warehouse = Warehouse(spark, output_dir, rules)
+    (cycles, dates), catalog = side_by_side(
+        spark,
+        lambda: _with_former_dates(warehouse, data_dir, [date]),
+        lambda: ProductCatalog.read(spark, data_dir),
+    )
+    cycles, keeps_facts = materialize(cycles), not warehouse.facts.is_empty()
+    if keeps_facts:
+        facts = read_facts(spark, data_dir, dates, rules)
+        warehouse.facts.replace(describe_facts(facts, catalog), dates)
+    side_by_side(
+        spark,
+        lambda: warehouse.days.upsert(daily_figures(cycles, dates)),
+        lambda: _refresh_details(warehouse, cycles, catalog, dates),
+    )
+    if keeps_facts:
+        warehouse.cycles.replace(cycles, dates)
     return warehouse.processes.read([date])

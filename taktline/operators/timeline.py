@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from taktline.functions.clock import DAY, floor_time, plus_seconds, seconds_betw
 from taktline.functions.columns import named
 from taktline.functions.exact import quotient
 from taktline.operators.lookup import Lookup
+from taktline.workspace import materialize_measuring
 
 Keep = Literal["matches", "events", "intervals"]
 
@@ -105,21 +106,25 @@ def interval_join(
 ) -> DataFrame:
     """Give each event the columns of the interval ``(start, end]`` of its key that holds it.
 
-    A key's intervals must not overlap. Each is announced on every day it touches and sorted in
-    among that day's events, so no pairs are compared and the events are shuffled once.
+    A key's intervals must not overlap. Each is announced on the days it touches and sorted in
+    among that day's events, so no pairs are compared and the events are shuffled once. A long
+    interval skips the days without events, so one that lasts centuries costs no more than the data.
 
     ``keep="events"`` also returns the events outside all intervals, with null interval columns.
     ``keep="intervals"`` also returns the announcements, with null event columns, which lets a
     following aggregation see the empty intervals too.
     """
     payload = F.struct(*(name for name in intervals.columns if name not in keys))
+    dated, crowded, busy_days = _by_day(events, keys, time, raw)
+    first, last = _day_number(start), _day_number(end)
+    later = F.filter(busy_days, lambda day: (day > first) & (day <= last))
+    days = F.when(last - first > 1, F.array_prepend(later, first)).otherwise(F.sequence(first, last))
     announcements = intervals.select(
         *keys,
-        F.explode(F.sequence(_day_number(start), _day_number(end))).alias(_DAY),
+        F.explode(days).alias(_DAY),
         F.col(start).alias(time),
         *named(_announces=F.lit(True), _interval=payload),
     )
-    dated, crowded = _by_day(events, keys, time, raw)
     sweep = [*keys, _DAY]
     if crowded and raw.every_id:
         # A day that is still crowded is split by id, and each part hears all its announcements.
@@ -166,10 +171,12 @@ def collapse_runs(
     Runs are found within each day. Only a day's first and last run can continue on another day,
     so just those two go on to a second pass over the whole key.
     """
-    rows, _ = _by_day(rows, keys, time, raw)
     if raw:
         in_order = Window.partitionBy(*keys, _DAY).orderBy(time, raw.id_column)
+        rows = _by_day(rows, keys, time, raw).rows
         rows = rows.withColumn("_counts", _changes(time, in_order)).where("_counts")
+    else:
+        rows = _with_day(rows, time)
     single = named(
         run_value=value, run_start=F.col(time), run_end=F.col(end or time), run_rows=F.lit(1)
     )
@@ -220,25 +227,36 @@ def split_spans(spans: DataFrame, start: str, end: str, step_seconds: int, slot:
     )
 
 
-def _by_day(
-    rows: DataFrame, keys: Sequence[str], time: str, raw: RawRows | None
-) -> tuple[DataFrame, Lookup | None]:
-    """The rows with their day, those of crowded days aggregated; and those days, if any."""
-    date = (raw and raw.date_column) or time
-    rows = rows.withColumn(_DAY, F.coalesce(_day_number(date), F.lit(_NO_DAY)))
-    if raw is None:
-        return rows, None
-    day = [*keys, _DAY]
-    sizes = rows.groupBy(day).agg(F.ceil(F.count("*") / ROWS_PER_DAY).alias("_parts"))
-    crowded = Lookup(sizes.where(F.col("_parts") > 1), day, days=F.count("*"))
-    if not crowded.measured["days"]:
-        return rows, None
+class _Days(NamedTuple):
+    """Rows with their day, those of crowded days aggregated; those days; and all days with rows."""
+
+    rows: DataFrame
+    crowded: Lookup | None
+    busy: Column
+
+
+def _by_day(rows: DataFrame, keys: Sequence[str], time: str, raw: RawRows | None) -> _Days:
+    rows, day = _with_day(rows, (raw and raw.date_column) or time), [*keys, _DAY]
+    days, is_crowded = F.to_json(F.collect_set(_DAY)), F.col("_parts") > 1
+    if raw:
+        sizes = rows.groupBy(day).agg(F.ceil(F.count("*") / ROWS_PER_DAY).alias("_parts"))
+        sizes, found = materialize_measuring(sizes, days=days, crowded=F.count_if(is_crowded))
+    else:
+        rows, found = materialize_measuring(rows, days=days)
+    busy = F.from_json(F.lit(found["days"]), "array<int>")
+    if not found.get("crowded"):
+        return _Days(rows, None, busy)
+    crowded = Lookup(sizes.where(is_crowded), day)
     group = [*day, "_parts", raw.identity(time)]
     others = (name for name in rows.columns if name not in group)
     firsts = (F.min_by(name, raw.id_column).alias(name) for name in others)
     thinned = crowded.join(rows).groupBy(group).agg(*firsts)
     calm = crowded.join(rows, "anti")
-    return calm.unionByName(thinned, allowMissingColumns=True), crowded
+    return _Days(calm.unionByName(thinned, allowMissingColumns=True), crowded, busy)
+
+
+def _with_day(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn(_DAY, F.coalesce(_day_number(time), F.lit(_NO_DAY)))
 
 
 def _day_number(time: str) -> Column:

@@ -16,33 +16,32 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import MINUTE, bounded_date, floor_time, plus_seconds, within_dates
+from taktline.functions.clock import bounded_date, date_literal, floor_time, plus_seconds, within_dates
 from taktline.functions.columns import named
 from taktline.functions.status import current_label, current_state, history_text, status_word
+from taktline.operators.lookup import Lookup
 from taktline.operators.timeline import Keep, RawRows, interval_join, look_ahead
 from taktline.plans.catalog import ProductCatalog
+from taktline.rules import USUAL_RULES, Rules
 from taktline.sources.logs import READINGS, REQUESTS, SCANS, PlantEvents
 from taktline.workspace import materialize_measuring, side_by_side
 
-# How long a line's newest window stays open while no further request closes it.
-OPEN_WINDOW_SECONDS = 10 * MINUTE
-
 LINE = ["line_id"]
 SCAN_FIELDS = ("scan_id", "product_code", "operator_id", "work_order")
 
 
-def build_windows(requests: DataFrame, open_seconds: int = OPEN_WINDOW_SECONDS) -> DataFrame:
+def build_windows(requests: DataFrame, rules: Rules = USUAL_RULES) -> DataFrame:
     """One window per line and distinct request time, with ``next_conveyor`` and ``window_end``."""
     starts = requests.select("line_id", "event_time").distinct()
     ahead = look_ahead(starts, LINE, "event_time", next_conveyor=F.col("event_time"))
     windows = ahead.withColumnRenamed("event_time", "timestamp_conveyor")
-    return _with_window_end(windows, open_seconds)
+    return _with_window_end(windows, rules)
 
 
 def windows_with_scans(
     requests: DataFrame,
     scans: DataFrame,
-    open_seconds: int = OPEN_WINDOW_SECONDS,
+    rules: Rules = USUAL_RULES,
     scan_fields: Sequence[str] = SCAN_FIELDS,
 ) -> DataFrame:
     """Every window with its matched scan's time (``code_timestamp``) and fields, null if none.
@@ -62,7 +61,7 @@ def windows_with_scans(
     ahead = look_ahead(
         seconds, LINE, "event_time", next_conveyor=F.col("timestamp_conveyor"), scan=F.col("scan")
     )
-    windows = _with_window_end(ahead.where(F.isnotnull("timestamp_conveyor")), open_seconds)
+    windows = _with_window_end(ahead.where(F.isnotnull("timestamp_conveyor")), rules)
     in_time = F.when(F.col("scan.code_timestamp") <= F.col("window_end"), F.col("scan"))
     return windows.withColumn("scan", in_time).select(
         "line_id", "timestamp_conveyor", "next_conveyor", "window_end", "scan.*"
@@ -74,8 +73,8 @@ def match_scans(requests: DataFrame, scans: DataFrame, **options: Any) -> DataFr
     return windows_with_scans(requests, scans, **options).where(F.isnotnull("code_timestamp"))
 
 
-def _with_window_end(windows: DataFrame, open_seconds: int) -> DataFrame:
-    still_open = plus_seconds("timestamp_conveyor", open_seconds)
+def _with_window_end(windows: DataFrame, rules: Rules) -> DataFrame:
+    still_open = plus_seconds("timestamp_conveyor", rules.open_window_seconds)
     return windows.withColumn("window_end", F.coalesce("next_conveyor", still_open))
 
 
@@ -119,38 +118,92 @@ def describe_facts(facts: DataFrame, catalog: ProductCatalog) -> DataFrame:
 
 @dataclass(frozen=True)
 class WindowSelection:
-    """Some of the matched windows, materialized, and the first and last date of their spans."""
+    """Some windows with scans, materialized, with their request ``dates``.
+
+    ``spans`` are the first and last dates of those that have a matched scan.
+    """
 
     windows: DataFrame
+    dates: list[dt.date]
     spans: list[tuple[dt.date, dt.date]]
 
     @classmethod
     def of(cls, windows: DataFrame) -> WindowSelection:
         """Compute the windows. Only their distinct pairs of dates leave the cluster."""
-        span = F.array(F.to_date("timestamp_conveyor"), bounded_date("window_end"))
-        windows, found = materialize_measuring(windows, spans=F.collect_set(span))
-        return cls(windows, [tuple(span) for span in found["spans"]])
+        date = F.to_date("timestamp_conveyor")
+        span = F.when(F.isnotnull("code_timestamp"), F.array(date, bounded_date("window_end")))
+        measures = {"dates": F.collect_set(date), "spans": F.collect_set(span)}
+        windows, found = materialize_measuring(windows, **measures)
+        return cls(windows, found["dates"], [tuple(span) for span in found["spans"]])
 
-    def dates(self) -> set[dt.date]:
-        """The dates of the requests."""
-        return {first for first, _ in self.spans}
+    def matched(self) -> DataFrame:
+        """The windows that have a matched scan."""
+        return self.windows.where(F.isnotnull("code_timestamp"))
+
+    def near(self, readings: DataFrame) -> DataFrame:
+        """The readings of the dates that a matched window touches. The scan skips the others."""
+        return readings.where(within_dates("event_date", self.spans))
 
     def facts(self, readings: DataFrame) -> DataFrame:
-        """The windows' facts. Readings of dates that no window touches are skipped in the scan."""
-        return build_facts(self.windows, readings.where(within_dates("event_date", self.spans)))
+        """The windows' facts."""
+        return build_facts(self.matched(), self.near(readings))
+
 
+@dataclass(frozen=True)
+class Choice:
+    """The cycles requested in inclusive ``periods``, optionally of one operator or product."""
+
+    periods: Sequence[tuple[dt.date, dt.date]]
+    operator: str | None = None
+    product: str | None = None
+
+    @classmethod
+    def of(cls, wanted: Choice | Collection[dt.date]) -> Choice:
+        """The choice itself, or that of all cycles on some dates."""
+        return wanted if isinstance(wanted, cls) else cls([(date, date) for date in wanted])
 
-def correlate(events: PlantEvents, dates: Collection[dt.date] | None = None) -> DataFrame:
-    """The facts of all requests, or of those made on ``dates``.
+    def pick(self, rows: DataFrame, operator_column: str = "operator_code") -> DataFrame:
+        """The chosen ones among windows or cycles with a ``process_date``."""
+        for column, code in ((operator_column, self.operator), ("product_code", self.product)):
+            if code is not None:
+                rows = rows.where(F.col(column) == code)
+        return rows.where(within_dates("process_date", self.periods))
 
-    Dates are selected after the windows are built, since a day's last window ends on a later day.
+
+Dates = Collection[dt.date] | None
+Wanted = Choice | Dates
+
+
+def correlate(events: PlantEvents, wanted: Wanted = None, rules: Rules = USUAL_RULES) -> DataFrame:
+    """The facts of all requests, of those made on some dates, or of a ``Choice``."""
+    if wanted is None:
+        return build_facts(match_scans(events.requests, events.scans, rules=rules), events.readings)
+    windows = chosen_windows(events, Choice.of(wanted), rules)
+    return WindowSelection.of(windows).facts(events.readings)
+
+
+def chosen_windows(events: PlantEvents, choice: Choice, rules: Rules = USUAL_RULES) -> DataFrame:
+    """The chosen ``windows_with_scans``, with their ``process_date``.
+
+    A line's last chosen window ends at its next request, however far away. One aggregate finds that
+    request for every line, and only the requests and scans up to it are shuffled.
     """
-    if dates is None:
-        return build_facts(match_scans(events.requests, events.scans), events.readings)
-    events = events.where(F.col("event_date") >= min(dates, default=None))
-    windows = match_scans(events.requests, events.scans)
-    wanted = windows.where(F.to_date("timestamp_conveyor").isin(list(dates)))
-    return WindowSelection.of(wanted).facts(events.readings)
+    first = date_literal(min((first for first, _ in choice.periods), default=None))
+    last = date_literal(max((last for _, last in choice.periods), default=None))
+    date, time = F.col("event_date"), F.col("event_time")
+    own, following = F.max(F.when(date <= last, time)), F.min(F.when(date > last, time))
+    end = F.coalesce(following, plus_seconds(own, rules.open_window_seconds))
+    lines = events.requests.where(date >= first).groupBy(LINE)
+    lines = lines.agg(F.when(own.isNotNull(), end).alias("_end")).dropna()
+    ends = Lookup(lines, LINE, last_date=F.max(bounded_date("_end")))
+
+    def needed(rows: DataFrame) -> DataFrame:
+        bounded = rows.where(date.between(first, date_literal(ends.measured["last_date"])))
+        return ends.join(bounded).where(time <= F.col("_end"))
+
+    windows = windows_with_scans(needed(events.requests), needed(events.scans), rules)
+    dated = windows.withColumn("process_date", F.to_date("timestamp_conveyor"))
+    return choice.pick(dated, "operator_id")
 
 
 def correlate_single_line(requests: DataFrame, scans: DataFrame, readings: DataFrame) -> DataFrame:
@@ -186,10 +239,10 @@ def read_inputs(spark: SparkSession, data_dir: str) -> tuple[PlantEvents, Produc
 
 
 def read_facts(
-    spark: SparkSession, data_dir: str, dates: Collection[dt.date] | None = None
+    spark: SparkSession, data_dir: str, wanted: Wanted = None, rules: Rules = USUAL_RULES
 ) -> DataFrame:
     """Correlate the logs in ``data_dir``."""
-    return correlate(PlantEvents.read(spark, data_dir), dates)
+    return correlate(PlantEvents.read(spark, data_dir), wanted, rules)
 
 
 def request_windows(spark: SparkSession, data_dir: str) -> DataFrame:

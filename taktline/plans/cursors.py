@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ from taktline.sources.logs import READINGS, REQUESTS, PlantEvents
 
 CURSOR = "last_processed_time"
 
+# This many idle or new lines are named in a scan's filter, so as not to hold back its date bound.
+NAMED_LINES = 200
+
 
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the saved checkpoints' text strictly, and mark each write as valid or not.
@@ -95,23 +100,37 @@ class StartingPoints:
         self._starts = None
         if cursors is not None:
             parts = named(_start=F.col(CURSOR), _date=F.to_date(CURSOR), _clock=time_of_day(CURSOR))
-            oldest = F.least(F.min("_date"), F.lit(start_day))
-            self._starts = Lookup(cursors.select("line_id", *parts), LINE, oldest=oldest)
+            self._starts = Lookup(cursors.select("line_id", *parts), LINE)
 
     def pending(self, events: PlantEvents) -> PlantEvents:
-        """The events from each line's start on. Given a ``start_day``, older files are not read."""
+        """The events from each line's start on. The scans of the logs skip what lies before."""
         date = F.col("event_date")
-        if self._start_day is not None:
-            oldest = self._starts.measured["oldest"] if self._starts else self._start_day
-            events = events.where(date >= date_literal(oldest))
+        if self._starts is not None:
+            events = events.where(self._scan_bounds(events.lines))
         # Usable time text sorts like the time, so readings that are done need not be parsed.
         later_that_day = (date == F.col("_date")) & (F.col(READINGS.time_column) >= F.col("_clock"))
         return PlantEvents(
             self.due(events.requests, "event_time"),
             self.due(events.scans, "event_time"),
             self._keep(events.readings, date, (date > F.col("_date")) | later_that_day),
+            events.lines,
         )
 
+    def _scan_bounds(self, lines: DataFrame) -> Column:
+        """A filter that file scans take: one date for most lines, and their own for the earliest."""
+        starts = self._starts.table.select("line_id", "_date")
+        if self._start_day is None:
+            unseen = self._starts.join(lines.distinct(), "anti", skewed=False)
+            starts = starts.union(unseen.withColumn("_date", date_literal(dt.date.min)))
+        earliest = starts.orderBy("_date").limit(NAMED_LINES).collect()
+        common = min(earliest[-1]["_date"] if earliest else dt.date.max, self._start_day or dt.date.max)
+        bounds = F.col("event_date") >= date_literal(common)
+        for date, behind in groupby(earliest, key=itemgetter("_date")):
+            if date < common:
+                is_behind = F.col("line_id").isin([row.line_id for row in behind])
+                bounds |= is_behind & (F.col("event_date") >= date_literal(date))
+        return bounds
+
     def due(self, rows: DataFrame, time: str) -> DataFrame:
         """The rows whose ``time`` is not before their line's start."""
         return self._keep(rows, F.to_date(time), F.col(time) >= F.col("_start"))

@@ -6,8 +6,6 @@ midnight. A *milestone* is the time of its earliest fact with that status bit.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Collection
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,21 +15,27 @@ from taktline.functions.clock import (
     MINUTE,
     at_time_of_day,
     elapsed_minutes,
-    on_dates,
     seconds_between,
     time_of_day,
 )
 from taktline.functions.columns import named
 from taktline.functions.exact import quotient
-from taktline.functions.status import COMPLETED_WORDS, MILESTONE_BITS, has_milestone, phase_bits
+from taktline.functions.status import MILESTONE_BITS, has_milestone, phase_bits
 from taktline.plans.catalog import ProductCatalog
-from taktline.plans.correlation import build_facts, read_facts, windows_with_scans
+from taktline.plans.correlation import (
+    Choice,
+    Dates,
+    Wanted,
+    WindowSelection,
+    build_facts,
+    chosen_windows,
+    read_facts,
+    windows_with_scans,
+)
+from taktline.rules import USUAL_RULES, Rules
 from taktline.sources.files import CYCLES
 from taktline.sources.logs import READINGS, PlantEvents
 
-# A cycle that takes longer than this is flagged as discarded.
-OVERLONG_SECONDS = 30 * MINUTE
-
 SCAN_LABELS = ("product_code", "operator_code", "order_id")
 
 # The milestones that every finished unit should pass, and the phases between them.
@@ -39,13 +43,13 @@ WORK_MILESTONES = ("side_a_start", "side_a_end", "side_b_start", "side_b_end", "
 WORK_PHASES = dict(zip(("side_a", "flip", "side_b", "final"), pairwise(WORK_MILESTONES)))
 
 
-def build_cycles(facts: DataFrame) -> DataFrame:
+def build_cycles(facts: DataFrame, rules: Rules = USUAL_RULES) -> DataFrame:
     """One row per window with facts: its scan's labels, milestones and summary figures."""
     window = ["line_id", "timestamp_conveyor", "code_timestamp", *SCAN_LABELS]
-    return _with_spans(facts.groupBy(*window).agg(*_fact_measures()))
+    return _with_spans(facts.groupBy(*window).agg(*_fact_measures(rules)))
 
 
-def build_stored_cycles(facts: DataFrame) -> DataFrame:
+def build_stored_cycles(facts: DataFrame, rules: Rules = USUAL_RULES) -> DataFrame:
     """``build_cycles`` for a table that only ever gains facts.
 
     There a late row can leave one scan under two requests or with two sets of labels. All facts of
@@ -53,27 +57,36 @@ def build_stored_cycles(facts: DataFrame) -> DataFrame:
     """
     least = [F.min(name).alias(name) for name in ("timestamp_conveyor", *SCAN_LABELS)]
     scans = facts.groupBy("line_id", "process_date", "code_timestamp")
-    return _with_spans(scans.agg(*least, *_fact_measures()))
+    return _with_spans(scans.agg(*least, *_fact_measures(rules)))
 
 
-def build_request_ledger(events: PlantEvents) -> DataFrame:
+def build_request_ledger(
+    events: PlantEvents, dates: Dates = None, rules: Rules = USUAL_RULES
+) -> DataFrame:
     """One row per window, scanned or not, with a cycle's columns and ``next_conveyor``.
 
-    ``is_cycle`` marks the windows that have both a scan and a reading.
+    ``is_cycle`` marks the windows that have both a scan and a reading. With ``dates``, only these
+    are sure to have all their readings.
     """
-    return summarize_windows(windows_with_scans(events.requests, events.scans), events.readings)
+    if dates is None:
+        windows = windows_with_scans(events.requests, events.scans, rules)
+        return summarize_windows(windows, events.readings, rules)
+    chosen = WindowSelection.of(chosen_windows(events, Choice.of(dates), rules))
+    return summarize_windows(chosen.windows, chosen.near(events.readings), rules)
 
 
-def summarize_windows(windows: DataFrame, readings: DataFrame) -> DataFrame:
+def summarize_windows(
+    windows: DataFrame, readings: DataFrame, rules: Rules = USUAL_RULES
+) -> DataFrame:
     """The rows of ``build_request_ledger`` for the given windows."""
     window = ["line_id", "timestamp_conveyor", "next_conveyor", "code_timestamp", *SCAN_LABELS]
     facts = build_facts(windows, readings, keep="intervals")
-    ledger = facts.groupBy(*window).agg(*_fact_measures())
+    ledger = facts.groupBy(*window).agg(*_fact_measures(rules))
     is_cycle = F.isnotnull("code_timestamp") & F.isnotnull("first_equipment")
     return _with_spans(ledger).withColumn("is_cycle", is_cycle)
 
 
-def _fact_measures() -> list[Column]:
+def _fact_measures(rules: Rules) -> list[Column]:
     time, word = F.col("timestamp_equipment"), F.col("field_24")
     return named(
         equipment_records_count=F.count(time),
@@ -81,7 +94,7 @@ def _fact_measures() -> list[Column]:
         last_equipment=F.max(time),
         **{name: F.min(F.when(has_milestone(word, name), time)) for name in MILESTONE_BITS},
         fresh_start=F.min(F.when(phase_bits(word) == MILESTONE_BITS["side_a_start"], time)),
-        is_completed=F.max(F.when(word.isin(*COMPLETED_WORDS), 1).otherwise(0)),
+        is_completed=F.max(F.when(word.isin(list(rules.completed_words)), 1).otherwise(0)),
     )
 
 
@@ -103,19 +116,20 @@ def is_finished() -> Column:
     return F.isnotnull("process_end")
 
 
-def is_worked_through() -> Column:
-    """Whether a cycle got at least as far as the end of side B or the process end."""
-    return F.isnotnull("side_b_end") | is_finished()
+def is_worked_through(rules: Rules = USUAL_RULES) -> Column:
+    """Whether a cycle showed an audit bit: usually the end of side B or the process end."""
+    audited = (name for name, bit in MILESTONE_BITS.items() if bit in rules.audit_bits)
+    return F.coalesce(*audited, F.lit(None)).isNotNull()
 
 
-def is_overlong() -> Column:
-    """Whether a cycle took strictly longer than ``OVERLONG_SECONDS``."""
-    return F.col("total_seconds") > OVERLONG_SECONDS
+def is_overlong(rules: Rules = USUAL_RULES) -> Column:
+    """Whether a cycle took strictly longer than the rules allow."""
+    return F.col("total_seconds") > rules.overlong_seconds
 
 
 def has_plausible_time() -> Column:
     """Whether a cycle took some time without being overlong."""
-    return F.col("total_seconds").between(1, OVERLONG_SECONDS)
+    return F.col("total_seconds").between(1, USUAL_RULES.overlong_seconds)
 
 
 def calendar_keys() -> dict[str, Column]:
@@ -133,12 +147,15 @@ def overall_minutes() -> dict[str, Column]:
     }
 
 
-def wait_minutes() -> dict[str, Column]:
-    """Idle time since the line's previous cycle of the day, and the delays before work began."""
-    line_day = Window.partitionBy("line_id", "process_date").orderBy(
-        "timestamp_conveyor", "code_timestamp"
-    )
-    previous_end = F.lag("process_end").over(line_day)
+def wait_minutes(previous_end: Column | None = None) -> dict[str, Column]:
+    """Idle time since the line's previous cycle of the day, and the delays before work began.
+
+    Where the rows are not the line's whole day, ``previous_end`` gives that cycle's process end.
+    """
+    if previous_end is None:
+        line_day = Window.partitionBy("line_id", "process_date")
+        in_order = line_day.orderBy("timestamp_conveyor", "code_timestamp")
+        previous_end = F.lag("process_end").over(in_order)
     to_equipment = elapsed_minutes("timestamp_conveyor", "first_equipment")
     return {
         "wait_time_minutes": elapsed_minutes(previous_end, "timestamp_conveyor"),
@@ -165,45 +182,49 @@ def phase_minutes() -> dict[str, Column]:
     }
 
 
-def quality_flags() -> dict[str, Column]:
+def quality_flags(rules: Rules = USUAL_RULES) -> dict[str, Column]:
     """Marks for unfinished and overlong cycles. Marked cycles stay in every figure."""
     return {
         "is_incomplete": (~is_finished()).cast("int"),
-        "is_discarded": is_overlong().cast("int"),
+        "is_discarded": is_overlong(rules).cast("int"),
     }
 
 
-def time_cycles(cycles: DataFrame) -> DataFrame:
+def time_cycles(
+    cycles: DataFrame, rules: Rules = USUAL_RULES, previous_end: Column | None = None
+) -> DataFrame:
     """The cycles with their full breakdown: times, waits, phases and flags."""
-    minutes = overall_minutes() | wait_minutes() | phase_minutes()
-    return cycles.withColumns(calendar_keys() | minutes | quality_flags())
+    minutes = overall_minutes() | wait_minutes(previous_end) | phase_minutes()
+    return cycles.withColumns(calendar_keys() | minutes | quality_flags(rules))
 
 
-def build_process_rows(cycles: DataFrame, catalog: ProductCatalog) -> DataFrame:
+def build_process_rows(
+    cycles: DataFrame, catalog: ProductCatalog, rules: Rules = USUAL_RULES
+) -> DataFrame:
     """The rows of the process table: timed cycles with their product's description."""
-    return catalog.describe(time_cycles(cycles))
+    return catalog.describe(time_cycles(cycles, rules))
 
 
 def read_cycles(
-    spark: SparkSession, data_dir: str, dates: Collection[dt.date] | None = None
+    spark: SparkSession, data_dir: str, wanted: Wanted = None, rules: Rules = USUAL_RULES
 ) -> DataFrame:
-    """The cycles of ``data_dir``, on all request dates or the given ones.
+    """The cycles of ``data_dir``: all, those of some request dates, or those of a ``Choice``.
 
     A folder of logs is correlated. The output location of a full run or a stream has its cycles
-    ready, which spares every report the logs and their shuffle.
+    ready, under its own rules, which spares every report the logs and their shuffle.
     """
     if READINGS.exists(spark, data_dir) or not CYCLES.exists(spark, data_dir):
-        return build_cycles(read_facts(spark, data_dir, dates))
+        return build_cycles(read_facts(spark, data_dir, wanted, rules), rules)
     cycles = CYCLES.read(spark, data_dir)
-    return cycles if dates is None else cycles.where(on_dates("process_date", dates))
+    return cycles if wanted is None else Choice.of(wanted).pick(cycles)
 
 
-def cycle_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycle_milestones(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """One row per cycle: its product, worker and order, and when each status bit first showed.
 
     Milestones are reported as seen, so they can be missing or out of order.
     """
-    return read_cycles(spark, data_dir).select(
+    return read_cycles(spark, data_dir, dates).select(
         "line_id",
         "timestamp_conveyor",
         "code_timestamp",
@@ -217,13 +238,13 @@ def cycle_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycle_summary(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Show the three per-cycle figures that the daily and operator tables are made of.
 
     They are whole minutes between the outermost facts, seconds from the request until side A alone
     was running, and whether a completed word was seen. Use it to explain a day's average.
     """
-    return read_cycles(spark, data_dir).select(
+    return read_cycles(spark, data_dir, dates).select(
         "line_id",
         "code_timestamp",
         "process_date",
@@ -234,21 +255,21 @@ def cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cycle_phase_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycle_phase_durations(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Split each cycle's machine time into its phases, in minutes.
 
     The gap between the sides is booked as an automatic or a manual flip. A phase with a missing end
     counts as 0; ``phase_minutes`` has the one exception.
     """
     phases = named(**phase_minutes())
-    return read_cycles(spark, data_dir).select("line_id", "code_timestamp", *phases)
+    return read_cycles(spark, data_dir, dates).select("line_id", "code_timestamp", *phases)
 
 
-def cycle_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycle_waits(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Show how long each cycle was waited for, and how slowly it got going, in minutes.
 
     The idle time is 0 for a line's first cycle of a date and after an unfinished cycle.
     """
-    return read_cycles(spark, data_dir).select(
+    return read_cycles(spark, data_dir, dates).select(
         "line_id", "code_timestamp", "process_date", *named(**wait_minutes())
     )

@@ -7,16 +7,19 @@ therefore computed from daily subtotals, and is exactly what its cycles would gi
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from taktline.functions.clock import date_literal
 from taktline.functions.columns import ColumnOrName, named
 from taktline.functions.exact import hundredths, rounded_deviation, rounded_ratio, squared
 from taktline.operators.periods import PERIOD, join_periods, valid_periods
 from taktline.plans.catalog import ProductCatalog
+from taktline.plans.cycles import overall_minutes, phase_minutes
 from taktline.workspace import materialize_measuring
 
 
@@ -58,21 +61,35 @@ def date_table(spark: SparkSession, dates: Collection[dt.date]) -> DataFrame:
     return spark.createDataFrame(pa.table({"date": pa.array(sorted(set(dates)), pa.date32())}))
 
 
-def daily_figures(cycles: DataFrame, dates: Collection[dt.date] | None = None) -> DataFrame:
-    """One row for each of ``dates``, by default from the first to the last date with a cycle.
+def date_range(spark: SparkSession, first: dt.date | None, last: dt.date | None) -> DataFrame:
+    """Every ``date`` from the first to the last, made by the executors; none without them."""
+    days = spark.range((last - first).days + 1 if first else 0)
+    return days.select(F.date_add(date_literal(first), F.col("id").cast("int")).alias("date"))
 
-    A date without cycles gets a row of zeros.
-    """
+
+def _waits() -> list[Column]:
     wait = F.col("wait_time_seconds")
-    days = cycles.groupBy(F.col("process_date").alias("date")).agg(
-        *_moments("time_minutes", "is_completed"),
-        *named(waits=F.count(wait), waited=F.sum(wait), most=F.max(wait), least=F.min(wait)),
-    )
-    if dates is None:
-        days, span = materialize_measuring(days, dates=F.sequence(F.min("date"), F.max("date")))
-        dates = span["dates"] or []
-    calendar = date_table(cycles.sparkSession, dates)
-    return calendar.join(days, "date", "left").select(
+    return named(waits=F.count(wait), waited=F.sum(wait), most=F.max(wait), least=F.min(wait))
+
+
+def day_totals(cycles: DataFrame) -> DataFrame:
+    """The sums behind the daily table, for each ``date`` with cycles."""
+    days = cycles.groupBy(F.col("process_date").alias("date"))
+    return days.agg(*_moments("time_minutes", "is_completed"), *_waits())
+
+
+def daily_figures(cycles: DataFrame, dates: Collection[dt.date] | None = None) -> DataFrame:
+    """One row for each of ``dates``, by default from the first to the last date with a cycle."""
+    spark, days = cycles.sparkSession, day_totals(cycles)
+    if dates is not None:
+        return finish_days(days, date_table(spark, dates))
+    days, span = materialize_measuring(days, first=F.min("date"), last=F.max("date"))
+    return finish_days(days, date_range(spark, **span))
+
+
+def finish_days(totals: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The daily table's row for each date of the calendar; zeros where there are no totals."""
+    return calendar.join(totals, "date", "left").select(
         "date",
         *_span_figures(),
         *named(
@@ -87,7 +104,11 @@ def daily_figures(cycles: DataFrame, dates: Collection[dt.date] | None = None) -
 
 def operator_figures(cycles: DataFrame) -> DataFrame:
     """One row per operator and date with cycles, as a period of one day."""
-    days = _operator_product_days(cycles).groupBy("operator_code", *_one_day_period())
+    return _operator_days(_operator_product_days(cycles))
+
+
+def _operator_days(per_product: DataFrame) -> DataFrame:
+    days = per_product.groupBy("operator_code", *_one_day_period())
     return _finish_operator(days.agg(*_merged_moments(), F.count("product_code").alias("products")))
 
 
@@ -162,15 +183,16 @@ def product_period_figures(
 
 
 def _product_days(process_rows: DataFrame) -> DataFrame:
+    coded = process_rows.where(F.isnotnull("product_code"))
+    return coded.groupBy("product_code", "process_date").agg(*_product_sums())
+
+
+def _product_sums() -> list[Column]:
     both_sides = (F.col("time_side_a_minutes") > 0) & (F.col("time_side_b_minutes") > 0)
-    return (
-        process_rows.where(F.isnotnull("product_code"))
-        .groupBy("product_code", "process_date")
-        .agg(
-            *_moments(hundredths("total_time_minutes"), both_sides.cast("int")),
-            F.sum(hundredths("production_time_minutes")).alias("production"),
-        )
-    )
+    return [
+        *_moments(hundredths("total_time_minutes"), both_sides.cast("int")),
+        F.sum(hundredths("production_time_minutes")).alias("production"),
+    ]
 
 
 def _finish_product(totals: DataFrame, catalog: ProductCatalog) -> DataFrame:
@@ -193,6 +215,47 @@ def _finish_product(totals: DataFrame, catalog: ProductCatalog) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Subtotals:
+    """Sums per date, operator, product and further keys, from which a day's figures add up."""
+
+    rows: DataFrame
+
+    _MOMENTS = """total_processes: bigint, successes: bigint, total: bigint,
+        squares: decimal(38, 0), longest: bigint, shortest: bigint"""
+    COLUMNS = f"""process_date date, operator_code string, product_code string,
+        spans struct<{_MOMENTS}, waits: bigint, waited: bigint, most: bigint, least: bigint>,
+        times struct<{_MOMENTS}, production: bigint>"""
+
+    @classmethod
+    def of(cls, cycles: DataFrame, keys: Sequence[ColumnOrName], *more: Column) -> Subtotals:
+        """The subtotals of ``cycles``, with any ``more`` aggregates."""
+        timed = cycles.withColumns(overall_minutes() | phase_minutes())
+        spans = F.struct(*_moments("time_minutes", "is_completed"), *_waits())
+        groups = timed.groupBy(*keys, "process_date", "operator_code", "product_code")
+        return cls(groups.agg(*named(spans=spans, times=F.struct(*_product_sums())), *more))
+
+    def day_totals(self) -> DataFrame:
+        """What ``day_totals`` gives for their cycles."""
+        sums = named(waits=F.sum("waits"), waited=F.sum("waited"))
+        extremes = named(most=F.max("most"), least=F.min("least"))
+        days = self.rows.select(F.col("process_date").alias("date"), "spans.*").groupBy("date")
+        return days.agg(*_merged_moments(), *sums, *extremes)
+
+    def operator_figures(self) -> DataFrame:
+        """What ``operator_figures`` gives for their cycles."""
+        keys = ["operator_code", "product_code", "process_date"]
+        staffed = self.rows.where(F.isnotnull("operator_code")).select(*keys, "spans.*")
+        return _operator_days(staffed.groupBy(keys).agg(*_merged_moments()))
+
+    def product_figures(self, catalog: ProductCatalog) -> DataFrame:
+        """What ``product_figures`` gives for their cycles' process rows."""
+        coded = self.rows.where(F.isnotnull("product_code")).select("*", "times.*")
+        days = coded.groupBy("product_code", *_one_day_period())
+        totals = days.agg(*_merged_moments(), F.sum("production").alias("production"))
+        return _finish_product(totals, catalog)
+
+
 def fact_totals(facts: DataFrame) -> DataFrame:
     """One row with the size and time range of a facts table."""
     cycles = facts.groupBy("line_id", "timestamp_conveyor", "code_timestamp").count()

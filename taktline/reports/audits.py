@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from taktline.functions.columns import named
 from taktline.operators.timeline import RawRows
 from taktline.plans.catalog import ProductCatalog
-from taktline.plans.correlation import place_in_windows, windows_with_scans
+from taktline.plans.correlation import Dates, place_in_windows, windows_with_scans
 from taktline.plans.cycles import (
     build_request_ledger,
     is_finished,
     is_worked_through,
     read_cycles,
 )
+from taktline.rules import USUAL_RULES, Rules
 from taktline.sources.logs import READINGS, REQUESTS, SCANS, PlantEvents
 
 
@@ -37,12 +38,14 @@ def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cycle_completion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycle_completion_audit(
+    spark: SparkSession, data_dir: str, dates: Dates = None, rules: Rules = USUAL_RULES
+) -> DataFrame:
     """Say for each closed window whether its unit got through side B before the next request.
 
     A window without facts counts as not complete. The audit has no effect on any table.
     """
-    ledger = build_request_ledger(PlantEvents.read(spark, data_dir))
+    ledger = build_request_ledger(PlantEvents.read(spark, data_dir), dates, rules)
     is_cycle = F.col("is_cycle")
     return ledger.where(F.isnotnull("next_conveyor")).select(
         "line_id",
@@ -74,7 +77,9 @@ def request_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def completion_definitions_compared(spark: SparkSession, data_dir: str) -> DataFrame:
+def completion_definitions_compared(
+    spark: SparkSession, data_dir: str, dates: Dates = None
+) -> DataFrame:
     """Count each line's cycles under the four meanings that "complete" has in the reports.
 
     Rows whose flags disagree are the cycles that make one table's rate differ from another's.
@@ -90,7 +95,7 @@ def completion_definitions_compared(spark: SparkSession, data_dir: str) -> DataF
     )
     line_cycles = F.sum("cycles").over(Window.partitionBy("line_id"))
     return (
-        read_cycles(spark, data_dir)
+        read_cycles(spark, data_dir, dates)
         .groupBy("line_id", *meanings)
         .agg(F.count("*").alias("cycles"))
         .withColumn("line_share", F.col("cycles") / line_cycles)

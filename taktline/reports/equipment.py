@@ -20,7 +20,7 @@ from taktline.functions.status import (
 )
 from taktline.operators.ranking import medians
 from taktline.operators.timeline import collapse_runs
-from taktline.plans.correlation import LINE, read_facts
+from taktline.plans.correlation import LINE, Dates, read_facts
 from taktline.plans.paths import state_paths
 from taktline.sources.logs import READINGS
 from taktline.workspace import materialize_measuring
@@ -108,12 +108,12 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cycle_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycle_variants(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Group the cycles by the sequence of phases they showed, such as ``1>2>4>5>6``.
 
     The share of paths that are not standard measures rework, aborts and lost readings.
     """
-    paths = state_paths(read_facts(spark, data_dir), F.nullifzero(current_phase("field_24")))
+    paths = state_paths(read_facts(spark, data_dir, dates), F.nullifzero(current_phase("field_24")))
     variants = paths.groupBy("path").agg(
         *named(
             cycles=F.count("*"),

@@ -12,7 +12,8 @@ WITH islands AS (
 )
 SELECT line_id, sum(size)::BIGINT AS cycles, count(*) FILTER (failed) AS failures,
        coalesce(max(size) FILTER (failed), 0) AS longest_failure_cycles,
-       avg(size) FILTER (NOT failed) AS mean_cycles_between_failures,
+       coalesce(sum(size) FILTER (NOT failed), 0) / nullif(failures, 0)
+           AS mean_cycles_between_failures,
        avg(epoch(ended - began)) FILTER (failed) AS mean_recovery_seconds
 FROM streaks
 GROUP BY line_id

@@ -10,7 +10,7 @@ from taktline.functions.columns import all_present, named
 from taktline.operators.lookup import Lookup
 from taktline.operators.ranking import number_rows
 from taktline.operators.timeline import collapse_runs, look_back, split_spans
-from taktline.plans.correlation import LINE
+from taktline.plans.correlation import LINE, Dates
 from taktline.plans.cycles import (
     WORK_MILESTONES,
     WORK_PHASES,
@@ -26,7 +26,7 @@ from taktline.workspace import materialize
 STOPPAGE_SECONDS = 10 * MINUTE
 
 
-def cycle_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycle_timeline(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Give the order in which each date's cycles were requested, in the plant and on their line.
 
     The rows come sorted, ready to be printed as a production log.
@@ -34,7 +34,7 @@ def cycle_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     line_day = Window.partitionBy("line_id", "process_date").orderBy("timestamp_conveyor")
     details = ["timestamp_conveyor", "product_code", "operator_code", "total_seconds"]
     line_position = F.row_number().over(line_day).cast("bigint").alias("line_position")
-    cycles = read_cycles(spark, data_dir).select("process_date", "line_id", line_position, *details)
+    cycles = read_cycles(spark, data_dir, dates).select("process_date", "line_id", line_position, *details)
     return (
         number_rows(cycles, ["process_date"], ["timestamp_conveyor", "line_id"], "day_position")
         .select("process_date", "day_position", "line_id", "line_position", *details)
@@ -42,7 +42,7 @@ def cycle_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def line_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_period_rollup(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Total each line's cycles by day, week and month, one ``grain`` per row.
 
     Products and workers are counted anew for each period, as they cannot be added up from days.
@@ -51,7 +51,7 @@ def line_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = {"day": date, "week": week_start(date), "month": F.trunc(date, "month")}
     periods = (F.struct(*named(grain=F.lit(g), period_start=start)) for g, start in starts.items())
     return (
-        read_cycles(spark, data_dir)
+        read_cycles(spark, data_dir, dates)
         .groupBy("line_id", date, "product_code", "operator_code")
         .agg(
             *named(
@@ -76,7 +76,7 @@ def line_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rolling_line_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_line_trends(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """For each line and working date, set the week up to it against the week before that.
 
     Whole calendar weeks cancel out the weekend, so ``output_ratio`` shows real change.
@@ -87,7 +87,7 @@ def rolling_line_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = named(
         cycles=F.count("*"), finished=F.count_if(is_finished()), seconds=F.sum("total_seconds")
     )
-    days = read_cycles(spark, data_dir).groupBy("line_id", "process_date").agg(*totals)
+    days = read_cycles(spark, data_dir, dates).groupBy("line_id", "process_date").agg(*totals)
     return days.withColumn("day_number", F.unix_date("process_date")).select(
         "line_id",
         "process_date",
@@ -102,13 +102,13 @@ def rolling_line_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hourly_line_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_line_utilization(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Measure the share of each clock hour in which a line's machine was busy.
 
     A cycle is divided among the hours it covers. Overlong cycles are left out, since they mostly
     stand for a machine that was left idle.
     """
-    cycles = read_cycles(spark, data_dir).where(has_plausible_time())
+    cycles = read_cycles(spark, data_dir, dates).where(has_plausible_time())
     busy = cycles.withColumn("busy_from", F.col("first_equipment"))
     busy_seconds = F.sum(seconds_between("busy_from", "closed_at"))
     return (
@@ -164,7 +164,7 @@ def line_stoppages(
     return find_stoppages(build_request_ledger(PlantEvents.read(spark, data_dir)), longer_than)
 
 
-def phase_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+def phase_bottlenecks(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Rank the five phases of each line by their mean time, beside the plant's mean.
 
     Only cycles with every milestone and a normal length count, so the phases describe the same
@@ -173,7 +173,7 @@ def phase_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     phases = {"lead_in": ("timestamp_conveyor", "side_a_start"), **WORK_PHASES}
     seconds = {phase: F.sum(elapsed_seconds(*bounds)) for phase, bounds in phases.items()}
     by_line = materialize(
-        read_cycles(spark, data_dir)
+        read_cycles(spark, data_dir, dates)
         .where(all_present(*WORK_MILESTONES) & ~is_overlong())
         .groupBy("line_id")
         .agg(*named(cycles=F.count("*"), **seconds))
@@ -217,9 +217,9 @@ def find_product_runs(cycles: DataFrame) -> DataFrame:
     )
 
 
-def product_changeovers(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_changeovers(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """List each line's batches of one product, with the time lost in switching to each.
 
     Only another product ends a batch; a pause or a cycle without a code does not.
     """
-    return find_product_runs(read_cycles(spark, data_dir))
+    return find_product_runs(read_cycles(spark, data_dir, dates))

@@ -9,12 +9,12 @@ from taktline.functions.clock import seconds_between
 from taktline.functions.columns import named
 from taktline.operators.components import connected_components
 from taktline.operators.lookup import Lookup
-from taktline.plans.correlation import asof_first_scan
+from taktline.plans.correlation import Dates, asof_first_scan
 from taktline.plans.cycles import is_finished, read_cycles
 from taktline.workspace import materialize
 
 
-def work_order_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_order_statistics(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Sum up each work order: its units, the lines and workers involved, and how long it took.
 
     ``lead_seconds`` is elapsed time and ``machine_seconds`` the total over all lines, so either can
@@ -22,7 +22,7 @@ def work_order_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     first_request, last_close = F.min("first_request"), F.max("last_close")
     return (
-        read_cycles(spark, data_dir)
+        read_cycles(spark, data_dir, dates)
         .where(F.col("order_id") != "")
         .groupBy("order_id", "line_id", "operator_code", "product_code")
         .agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,11 @@ from taktline.functions.columns import all_present, named
 from taktline.operators.lookup import Lookup
 from taktline.operators.ranking import medians, top_rows
 from taktline.plans.catalog import ProductCatalog
+from taktline.plans.correlation import Dates
 from taktline.plans.cycles import is_finished, is_overlong, read_cycles, time_cycles
 from taktline.plans.statistics import product_period_figures
-from taktline.sources.files import read_requested_periods
+from taktline.reports.asks import read_asks
+from taktline.rules import USUAL_RULES, Rules
 from taktline.sources.logs import SCANS
 from taktline.workspace import materialize
 
@@ -28,41 +31,49 @@ TIME_ACCURACY = 2_000
 TRACKED_PRODUCTS = 10_000
 
 
-def _finished_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def _finished_cycles(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """The cycles that reached their process end and have a product."""
-    return read_cycles(spark, data_dir).where(is_finished() & all_present(*PRODUCT))
+    return read_cycles(spark, data_dir, dates).where(is_finished() & all_present(*PRODUCT))
 
 
-def active_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_products(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """List what was made on each date."""
-    return read_cycles(spark, data_dir).select("process_date", "product_code").dropna().distinct()
+    return read_cycles(spark, data_dir, dates).select("process_date", "product_code").dropna().distinct()
 
 
-def product_period_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_period_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    product: str | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> DataFrame:
     """Compute the product table's figures for each product and date range that users asked for.
 
     Means are taken over the range's cycles, not over its days. An ask that covers no cycle gives no
-    row.
+    row. With a ``product`` and a ``start``, that is the only ask.
     """
-    process_rows = time_cycles(read_cycles(spark, data_dir))
-    periods = read_requested_periods(spark, data_dir, "product")
-    return product_period_figures(process_rows, ProductCatalog.read(spark, data_dir), periods)
+    cycles, periods = read_asks(spark, data_dir, "product", product, start, end)
+    catalog = ProductCatalog.read(spark, data_dir)
+    return product_period_figures(time_cycles(cycles), catalog, periods)
 
 
-def discarded_product_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def discarded_product_days(
+    spark: SparkSession, data_dir: str, dates: Dates = None, rules: Rules = USUAL_RULES
+) -> DataFrame:
     """Count the overlong cycles per product and date, with the longest of them.
 
     They stay in the averages, so this says which rows of the product table to doubt.
     """
     return (
-        read_cycles(spark, data_dir)
-        .where(is_overlong())
+        read_cycles(spark, data_dir, dates, rules)
+        .where(is_overlong(rules))
         .groupBy("product_code", "process_date")
         .agg(*named(discarded_cycles=F.count("*"), longest_seconds=F.max("total_seconds")))
     )
 
 
-def flip_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def flip_mode_comparison(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Set each product's flips by hand against its automatic ones, in number and in time.
 
     A high share and a high ratio together mark the products worth adapting the machine for.
@@ -70,7 +81,7 @@ def flip_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     flip, by_hand = elapsed_seconds("side_a_end", "side_b_start"), F.isnull("auto_flip")
     auto_mean, manual_mean = F.avg(F.when(~by_hand, flip)), F.avg(F.when(by_hand, flip))
     return (
-        read_cycles(spark, data_dir)
+        read_cycles(spark, data_dir, dates)
         .where(all_present("product_code", "side_a_end", "side_b_start") & ~is_overlong())
         .groupBy("product_code")
         .agg(
@@ -86,11 +97,13 @@ def flip_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def slowest_cycles_per_product(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def slowest_cycles_per_product(
+    spark: SparkSession, data_dir: str, limit: int = 5, dates: Dates = None
+) -> DataFrame:
     """Pick the slowest finished cycles of every product for a closer look."""
     details = ["line_id", "timestamp_conveyor", "operator_code", "order_id", "total_seconds"]
     slowest_first = [F.desc("total_seconds"), "timestamp_conveyor", "line_id"]
-    cycles = _finished_cycles(spark, data_dir)
+    cycles = _finished_cycles(spark, data_dir, dates)
     slowest = top_rows(cycles, PRODUCT, slowest_first, limit, "slow_rank")
     described = ProductCatalog.read(spark, data_dir).describe(slowest)
     return described.select("product_code", "slow_rank", "code_description", *details)
@@ -118,22 +131,26 @@ def find_outliers(cycles: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def cycle_time_outliers(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
+def cycle_time_outliers(
+    spark: SparkSession, data_dir: str, threshold: float = 5.0, dates: Dates = None
+) -> DataFrame:
     """List the finished cycles whose time is far from what their product usually takes.
 
     Distance is counted in median absolute deviations, which the outliers themselves cannot inflate.
     """
-    return find_outliers(_finished_cycles(spark, data_dir), threshold)
+    return find_outliers(_finished_cycles(spark, data_dir, dates), threshold)
 
 
-def approx_cycle_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cycle_time_quantiles(
+    spark: SparkSession, data_dir: str, dates: Dates = None
+) -> DataFrame:
     """Estimate the time within which half, 90 and 99 percent of a product's cycles finish.
 
     Planners need the slow tail as well as the typical time. Each estimate is a time that occurred.
     """
     estimates = F.percentile_approx("total_seconds", list(TIME_QUANTILES.values()), TIME_ACCURACY)
     quantiles = (estimates[place].alias(name) for place, name in enumerate(TIME_QUANTILES))
-    by_product = _finished_cycles(spark, data_dir).groupBy("product_code")
+    by_product = _finished_cycles(spark, data_dir, dates).groupBy("product_code")
     return by_product.agg(F.count("*").alias("cycles"), *quantiles)
 
 

@@ -1,73 +1,43 @@
-"""Figures for maintenance planning: equipment effectiveness, reliability and failing sensors."""
+"""Figures for maintenance planning: reliability and failing sensors."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import seconds_between, shift_name, shift_start
+from taktline.functions.clock import seconds_between
 from taktline.functions.columns import named
 from taktline.operators.lookup import Lookup
-from taktline.operators.ranking import medians
 from taktline.operators.timeline import collapse_runs
-from taktline.plans.correlation import LINE
-from taktline.plans.cycles import WORK_MILESTONES, has_plausible_time, is_finished, read_cycles
+from taktline.plans.correlation import LINE, Dates
+from taktline.plans.cycles import WORK_MILESTONES, is_finished, read_cycles
 from taktline.workspace import materialize
 
 
-def shift_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each line and shift its overall equipment effectiveness and the three parts of that.
-
-    Cycles of plausible length count in the shift of their request. ``availability`` is their share
-    of the time from the first request to the last close. ``performance`` is the products' median
-    time over the time taken, for finished cycles with a product. ``quality`` is the share finished.
-    """
-    request, seconds, finished = "timestamp_conveyor", F.col("total_seconds"), F.col("finished")
-    cycles = materialize(
-        read_cycles(spark, data_dir)
-        .where(has_plausible_time())
-        .withColumn("finished", is_finished())
-        .select("line_id", request, "closed_at", "product_code", seconds, finished)
-    )
-    standards = medians(cycles.where(finished), ["product_code"], "total_seconds")
-    rated = finished & F.isnotnull("median")
-    parts = {
-        "availability": F.sum(seconds) / seconds_between(F.min(request), F.max("closed_at")),
-        "performance": F.sum(F.when(rated, F.col("median"))) / F.sum(F.when(rated, seconds)),
-        "quality": F.count_if(finished) / F.count("*"),
-    }
-    return (
-        Lookup(standards, ["product_code"])
-        .join(cycles, "left")
-        .groupBy("line_id", *named(shift_start=shift_start(request), shift=shift_name(request)))
-        .agg(*named(cycles=F.count("*"), **parts, effectiveness=math.prod(parts.values())))
-    )
-
-
-def line_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_reliability(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Measure how often each line fails and how long it takes to recover.
 
     A failure is a streak of unfinished cycles. It lasts from its first request to the request of
-    the next finished cycle, so one that is still going on has no recovery time yet.
+    the next finished cycle, so one that is still going on has no recovery time yet. The mean
+    between failures is the line's finished cycles per failure, and null if it never failed.
     """
-    cycles = read_cycles(spark, data_dir)
+    cycles = read_cycles(spark, data_dir, dates)
     streaks = collapse_runs(cycles, LINE, time="timestamp_conveyor", value=is_finished())
     failed, length = ~F.col("run_value"), F.col("run_rows")
+    finished = F.zeroifnull(F.sum(F.when(~failed, length)))
     lasted = seconds_between("run_start", "next_start")
     return streaks.groupBy("line_id").agg(
         *named(
             cycles=F.sum(length),
             failures=F.count_if(failed),
             longest_failure_cycles=F.zeroifnull(F.max(F.when(failed, length))),
-            mean_cycles_between_failures=F.avg(F.when(~failed, length)),
+            mean_cycles_between_failures=F.try_divide(finished, F.count_if(failed)),
             mean_recovery_seconds=F.avg(F.when(failed, lasted)),
         )
     )
 
 
-def sensor_miss_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_miss_rates(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Find the sensors that fail to report their milestone although the unit went on past it.
 
     A milestone was due in every cycle that reached a later one. ``excess_score`` says by how many
@@ -82,7 +52,7 @@ def sensor_miss_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         for later, milestone in enumerate(WORK_MILESTONES[:-1], start=1)
     )
     sensors = materialize(
-        read_cycles(spark, data_dir)
+        read_cycles(spark, data_dir, dates)
         .select("line_id", F.inline(F.array(*checks)))
         .where("due")
         .groupBy("line_id", "milestone")

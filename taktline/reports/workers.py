@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,32 +14,40 @@ from taktline.functions.text import fold_spelling
 from taktline.operators.lookup import Lookup
 from taktline.operators.ranking import medians, rank_by_count
 from taktline.operators.timeline import split_spans
+from taktline.plans.correlation import Dates
 from taktline.plans.cycles import has_plausible_time, is_finished, read_cycles
 from taktline.plans.statistics import operator_period_figures
-from taktline.sources.files import read_requested_periods
+from taktline.reports.asks import read_asks
 from taktline.workspace import materialize
 
 
-def _staffed_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_cycles(spark, data_dir).where(F.isnotnull("operator_code"))
+def _staffed_cycles(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
+    return read_cycles(spark, data_dir, dates).where(F.isnotnull("operator_code"))
 
 
-def active_operators(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_operators(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """List who worked on each date."""
-    return _staffed_cycles(spark, data_dir).select("process_date", "operator_code").distinct()
+    return _staffed_cycles(spark, data_dir, dates).select("process_date", "operator_code").distinct()
 
 
-def operator_period_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def operator_period_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    operator: str | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> DataFrame:
     """Compute the operator table's figures for each worker and date range that users asked for.
 
     Means are taken over the range's cycles, not over its days. An idle or unknown worker gets
-    zeros.
+    zeros. With an ``operator`` and a ``start``, that is the only ask.
     """
-    periods = read_requested_periods(spark, data_dir, "operator")
-    return operator_period_figures(read_cycles(spark, data_dir), periods)
+    return operator_period_figures(*read_asks(spark, data_dir, "operator", operator, start, end))
 
 
-def operator_statistics_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+def operator_statistics_folded(
+    spark: SparkSession, data_dir: str, dates: Dates = None
+) -> DataFrame:
     """Daily figures per worker, ignoring case, accents and trailing spaces in the badge.
 
     Many databases compare text this way. More than one in ``spellings`` means that the operator
@@ -46,7 +56,7 @@ def operator_statistics_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = named(cycles=F.count("*"), minutes=F.sum("time_minutes"), done=F.sum("is_completed"))
     cycles = F.sum("cycles")
     return (
-        _staffed_cycles(spark, data_dir)
+        _staffed_cycles(spark, data_dir, dates)
         .groupBy("operator_code", "process_date")
         .agg(*totals)
         .groupBy(fold_spelling("operator_code").alias("operator_key"), "process_date")
@@ -61,14 +71,14 @@ def operator_statistics_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def operator_weekly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def operator_weekly_ranking(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Build the weekly league table of workers by finished units.
 
     The hourly rate counts only the hours in which the worker had a request, so part-timers compare
     fairly.
     """
     weeks = materialize(
-        _staffed_cycles(spark, data_dir)
+        _staffed_cycles(spark, data_dir, dates)
         .groupBy(week_start("process_date").alias("week_start"), "operator_code")
         .agg(
             *named(
@@ -85,14 +95,14 @@ def operator_weekly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*weeks.columns, "week_rank", previous_rank.alias("previous_rank"))
 
 
-def operator_pace_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def operator_pace_index(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Rate each worker's speed against the median times of their products; above 1 is faster.
 
     A plain mean would favour whoever is given the easy products.
     """
     codes = ["operator_code", "product_code"]
     cycles = materialize(
-        read_cycles(spark, data_dir)
+        read_cycles(spark, data_dir, dates)
         .where(is_finished() & has_plausible_time() & all_present(*codes))
         .select(*codes, "total_seconds")
     )
@@ -148,10 +158,10 @@ def measure_overlaps(cycles: DataFrame) -> DataFrame:
     )
 
 
-def operator_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def operator_double_bookings(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """List the badges that had two or more cycles running at the same moment.
 
     Such a badge is shared or was left logged in, so its figures do not describe one person.
     """
-    cycles = _staffed_cycles(spark, data_dir).where(has_plausible_time())
+    cycles = _staffed_cycles(spark, data_dir, dates).where(has_plausible_time())
     return measure_overlaps(cycles).where(F.col("peak_lines") >= 2)

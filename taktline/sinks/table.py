@@ -16,12 +16,14 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from taktline.functions.clock import date_of_hour, hour_number
 from taktline.functions.columns import named
 from taktline.operators.lookup import Lookup
+from taktline.sinks.hours import UNTIL_HOUR, HourSpans, Stretches, dates_within
 from taktline.sources.files import require_columns
 from taktline.workspace import find_paths, has_path, make_folder, materialize_measuring
 
@@ -36,7 +38,8 @@ _SWAPPED = "_SWAPPED"
 class Partitioning:
     """A partition column, and the SQL expression that derives it from the column ``source``.
 
-    All versions of a key must fall in the same partition.
+    Inserts and upserts look for a key in its new row's partition alone. Where a key can move, its
+    old partition has to be replaced along with the new one.
     """
 
     column: str
@@ -56,6 +59,11 @@ def by_month(of: str) -> Partitioning:
     return Partitioning("month", "date", of, f"trunc(to_date({of}), 'month')")
 
 
+def by_century(of: str) -> Partitioning:
+    """For tables with a row for every date, where one stray date would open thousands of months."""
+    return Partitioning("century", "int", of, f"int(year({of}) / 100)")
+
+
 def by_hash(column: str, buckets: int = 4) -> Partitioning:
     """A fixed number of partitions, for tables without a date."""
     return Partitioning("bucket", "int", column, f"pmod(hash({column}), {buckets})")
@@ -65,7 +73,8 @@ def by_hash(column: str, buckets: int = 4) -> Partitioning:
 class TableSpec:
     """A table's folder name, columns as a DDL string, unique key and layout.
 
-    An ``audited`` table also records when each row was created and last written.
+    An ``audited`` table also records when each row was created and last written. A table that is
+    partitioned by date can be cut into hours if it has an SQL expression for each row's ``time``.
     """
 
     name: str
@@ -73,6 +82,7 @@ class TableSpec:
     key: tuple[str, ...]
     partitioning: Partitioning
     audited: bool = False
+    time: str | None = None
 
     @property
     def names(self) -> list[str]:
@@ -80,9 +90,10 @@ class TableSpec:
 
     @property
     def date_column(self) -> str:
-        """The column that dates the rows of a table which is partitioned by date or by month."""
+        """The column that dates the rows of a table which is partitioned by the calendar."""
         layout = self.partitioning
-        return layout.source if layout == by_month(layout.source) else layout.column
+        is_coarse = layout in (by_month(layout.source), by_century(layout.source))
+        return layout.source if is_coarse else layout.column
 
     def extended(self, name: str, columns: str) -> TableSpec:
         """Another table like this one, with further columns."""
@@ -93,24 +104,35 @@ class Table:
     """A stored table under ``root``. Opening checks its columns, and creates it if absent.
 
     A table opened ``read_only`` is left exactly as it is found, which is safe beside its writer.
+    One that is first written ``by_hour`` is laid out as ``sinks.hours`` describes, and stays so.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, spec: TableSpec, *, read_only: bool = False
+        self,
+        spark: SparkSession,
+        root: str,
+        spec: TableSpec,
+        *,
+        read_only: bool = False,
+        by_hour: bool = False,
     ) -> None:
         self.spark = spark
         self.spec = spec
         self.path = f"{root.rstrip('/')}/{spec.name}"
         self.columns = spec.names
         self._partition = spec.partitioning.column
+        self._levels = [self._partition]
         stored = [spec.columns, AUDIT_COLUMNS] if spec.audited else [spec.columns]
         if self._partition not in self.columns:
             stored.append(f"{self._partition} {spec.partitioning.data_type}")
+        found = self._stored_schema()
+        if spec.time and (UNTIL_HOUR in found.names if found else by_hour):
+            self._levels.append(UNTIL_HOUR)
+            stored.append(f"{UNTIL_HOUR} int")
         self._ddl = ", ".join(stored)
         self._schema = StructType.fromDDL(self._ddl)
 
-        if folders := find_paths(spark, self.path, f"{self._partition}=*"):
-            found = spark.read.option("basePath", self.path).parquet(folders[-1]).schema
+        if found:
             require_columns(spec.name, found, self._schema)
         if not read_only:
             make_folder(spark, self.path)
@@ -118,7 +140,7 @@ class Table:
 
     def is_empty(self) -> bool:
         """Whether the table has no rows, as its folder alone tells."""
-        return not has_path(self.spark, self.path, f"{self._partition}=*")
+        return not has_path(self.spark, self.path, self._pattern())
 
     def dates(self) -> list[dt.date]:
         """The partitions of a table that is partitioned by date, from its folder alone."""
@@ -135,23 +157,25 @@ class Table:
 
     def scan(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """Like ``read``, with the partition and audit columns. Other partitions are not listed."""
-        reader = self.spark.read.schema(self._ddl).option("basePath", self.path)
-        if partitions is None:
-            return reader.parquet(self.path)
-        wanted = ",".join(map(str, set(partitions)))
-        if folders := find_paths(self.spark, self.path, f"{self._partition}={{{wanted}}}"):
-            return reader.parquet(*folders)
-        return self.spark.range(0).select().to(self._schema)
+        return self._load([""] if partitions is None else self._folders(partitions))
+
+    def read_hours(self, spans: HourSpans) -> DataFrame:
+        """The rows of these hours, and whichever others share their folders."""
+        stretches = Stretches(self._folders(dates_within(self.dates(), spans)))
+        return self._load(stretches.holding(spans)).selectExpr(*self.columns)
 
     def files(self) -> DataFrame:
-        """One row per data file with its ``partition`` and ``bytes``, from the listing alone."""
+        """Each data file's ``partition``, ``folder``, ``name`` and ``bytes``, from the listing."""
         reader = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-        partition = F.regexp_extract("path", f"/{self._partition}=([^/]+)/[^/]+$", 1)
-        return reader.load(self.path).select(*named(partition=partition, bytes=F.col("length")))
+        deeper = "/[^/]+" * (len(self._levels) - 1)
+        pattern = f"/({self._partition}=([^/]+){deeper})/([^/]+)$"
+        folder, partition, name = (F.regexp_extract("path", pattern, group) for group in (1, 2, 3))
+        described = named(partition=partition, folder=folder, name=name, bytes=F.col("length"))
+        return reader.load(self.path).select(described)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at the stored keys."""
-        self._append(self._shaped(rows))
+    def append(self, rows: DataFrame, hours: Collection[int] | None = None) -> None:
+        """Add rows without looking at the stored keys. A stream names the ``hours`` they lie in."""
+        self._append(self._shaped(rows, hours))
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add those of the rows, unique on the key, that are not stored: the first write wins."""
@@ -197,34 +221,89 @@ class Table:
         elif partitions is None:
             partition = F.expr(self.spec.partitioning.expression)
             partitions = scope.table.agg(F.collect_set(partition)).first()[0]
-        stored = self.scan(partitions)
-        if self.spec.audited:
-            rows = self._merged(stored, rows).where(_IS_NEW).drop(_IS_NEW)
-        if scope is not None:
-            rows = rows.unionByName(scope.join(stored, "anti"))
-        for emptied in set(partitions) - self._overwrite(rows):
-            self._clear(emptied)
+        self._rewrite(self._folders(partitions), rows, scope)
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the only rows of the table."""
+        if self.is_empty():
+            return self.append(rows)
+        self._rewrite(self._folders(), self._shaped(rows), scope=None)
+
+    def replace_dates(self, rows: DataFrame, dates: Collection[dt.date] | None) -> None:
+        """Make ``rows`` the only rows of ``dates``, or without dates those of the whole table."""
+        if dates is None:
+            return self.replace_all(rows)
+        self.replace(rows, dates)
+
+    def replace_hours(self, rows: DataFrame, hours: Collection[int], scope: Lookup) -> None:
+        """Like ``replace``, in the folders of these hours. The scope may have the key ``hour``."""
+        if self.is_empty():
+            return self.append(rows, hours)
+        stretches = Stretches(self._folders(set(map(date_of_hour, hours))))
+        folders = stretches.holding([(hour, hour) for hour in hours])
+        self._rewrite(folders, self._shaped(rows, hours), scope, hour=self._hour())
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
         """Rewrite, unchanged, the partitions that are scattered over small files."""
         scattered = (
             self.files()
-            .groupBy("partition")
+            .groupBy("folder")
             .agg(((F.count("*") > 1) & (F.avg("bytes") < small_file_bytes)).alias("is_scattered"))
             .where("is_scattered")
         )
-        if partitions := [row.partition for row in scattered.collect()]:
-            self._overwrite(self.scan(partitions))
-
-    def _shaped(self, rows: DataFrame) -> DataFrame:
+        if folders := [row.folder for row in scattered.collect()]:
+            self._overwrite(self._load(folders))
+
+    def _stored_schema(self) -> StructType | None:
+        """The columns of one stored partition, if there is any."""
+        for folder in find_paths(self.spark, self.path, f"{self._partition}=*"):
+            if has_path(self.spark, folder, "*"):
+                return self.spark.read.option("basePath", self.path).parquet(folder).schema
+        return None
+
+    def _pattern(self, partitions: Collection[Any] | None = None) -> str:
+        wanted = "*" if partitions is None else f"{{{','.join(map(str, set(partitions)))}}}"
+        return "/".join([f"{self._partition}={wanted}", *(f"{n}=*" for n in self._levels[1:])])
+
+    def _folders(self, partitions: Collection[Any] | None = None, root: str = "") -> list[str]:
+        """The folders that hold the partitions' files, as paths from the table or from ``root``."""
+        paths = find_paths(self.spark, root or self.path, self._pattern(partitions))
+        return ["/".join(path.split("/")[-len(self._levels) :]) for path in paths]
+
+    def _load(self, folders: Sequence[str], root: str = "") -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select().to(self._schema)
+        reader = self.spark.read.schema(self._ddl).option("basePath", root or self.path)
+        return reader.parquet(*(f"{root or self.path}/{folder}" for folder in folders))
+
+    def _hour(self) -> Column:
+        return hour_number(F.expr(self.spec.time))
+
+    def _shaped(self, rows: DataFrame, hours: Collection[int] | None = None) -> DataFrame:
         """``rows`` with exactly the stored columns."""
         added = {self._partition: F.expr(self.spec.partitioning.expression)}
+        if UNTIL_HOUR in self._levels:
+            stretches = Stretches(self._folders(hours and set(map(date_of_hour, hours))))
+            added[UNTIL_HOUR] = stretches.place(self._hour(), hours or ())
         if self.spec.audited:
             added |= {"created_at": F.current_timestamp(), "updated_at": F.current_timestamp()}
         rows = rows.withColumns(added)
         require_columns(self.spec.name, rows.schema, self._schema)
         return rows.selectExpr(*self._schema.names)
 
+    def _rewrite(
+        self, folders: Sequence[str], rows: DataFrame, scope: Lookup | None, **keys: Column
+    ) -> None:
+        """Replace the folders' rows in ``scope``, which may use further ``keys`` derived from them."""
+        stored = self._load(folders)
+        if self.spec.audited:
+            rows = self._merged(stored, rows).where(_IS_NEW).drop(_IS_NEW)
+        if scope is not None:
+            others = scope.join(stored.withColumns(keys), "anti")
+            rows = rows.unionByName(others.selectExpr(*self._schema.names))
+        for emptied in set(folders) - self._overwrite(rows):
+            self._clear(emptied)
+
     def _staged(self, rows: DataFrame) -> tuple[DataFrame, list[Any]]:
         """``rows`` computed once, and the partitions they fall in."""
         rows, found = materialize_measuring(rows, partitions=F.collect_set(self._partition))
@@ -238,7 +317,7 @@ class Table:
         order: Sequence[str] = (),
     ) -> DataFrame:
         """One row per key: the kept columns of its first version and the rest of its last."""
-        key = dict.fromkeys([*self.spec.key, self._partition])
+        key = dict.fromkeys([*self.spec.key, *self._levels])
         kept = [*keep, "created_at"] if self.spec.audited else keep
         rest = [name for name in self._schema.names if name not in (*key, *kept)]
         return (
@@ -257,13 +336,13 @@ class Table:
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(30))}
         self._save(self._balanced(rows), "append", attempt)
 
-    def _overwrite(self, rows: DataFrame) -> set[Any]:
-        """Swap in the partitions that ``rows`` fall in, and return them."""
+    def _overwrite(self, rows: DataFrame) -> set[str]:
+        """Swap in the folders that ``rows`` fall in, and return them."""
         written = Observation()
-        partitions = F.collect_set(self._partition).alias("partitions")
-        rows = self._balanced(rows).observe(written, partitions)
+        folder = F.concat_ws("/", *(F.concat_ws("=", F.lit(name), name) for name in self._levels))
+        rows = self._balanced(rows).observe(written, F.collect_set(folder).alias("folders"))
         self._save(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
-        return set(written.get["partitions"])
+        return set(written.get["folders"])
 
     def _complete_swaps(self) -> None:
         """Swap in the partitions that a killed writer had fully written but not yet put in place.
@@ -272,31 +351,28 @@ class Table:
         """
         for marker in find_paths(self.spark, self.path, ".spark-staging-*/_SUCCESS"):
             staging = marker.rpartition("/")[0]
-            waiting = find_paths(self.spark, staging, f"{self._partition}=*")
+            waiting = self._folders(root=staging)
             if waiting and not has_path(self.spark, staging, _SWAPPED):
-                reader = self.spark.read.schema(self._ddl).option("basePath", staging)
-                self._overwrite(reader.parquet(*waiting))
+                self._overwrite(self._load(waiting, staging))
                 make_folder(self.spark, f"{staging}/{_SWAPPED}")
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows; adaptive execution splits the large ones over tasks."""
-        return rows.selectExpr(*self._schema.names).hint("rebalance", self._partition)
+        return rows.selectExpr(*self._schema.names).hint("rebalance", *self._levels)
 
     def _save(self, rows: DataFrame, mode: str, options: dict[str, str]) -> None:
-        writer = rows.sortWithinPartitions(self._partition, *self.spec.key).write.options(**options)
-        writer.parquet(self.path, mode=mode, partitionBy=self._partition)
+        writer = rows.sortWithinPartitions(*self._levels, *self.spec.key).write.options(**options)
+        writer.parquet(self.path, mode=mode, partitionBy=self._levels)
 
-    def _clear(self, partition: Any) -> None:
+    def _clear(self, folder: str) -> None:
         """Overwrite a partition with no rows, which a dynamic overwrite cannot express."""
-        if not has_path(self.spark, self.path, f"{self._partition}={partition}"):
-            return
         view = f"table_{uuid.uuid4().hex}"
-        no_values = ", ".join("NULL" for name in self._schema.names if name != self._partition)
+        partition = ", ".join("{} = '{}'".format(*level.split("=")) for level in folder.split("/"))
+        no_values = ", ".join("NULL" for name in self._schema.names if name not in self._levels)
         self.scan().createTempView(view)
         try:
             self.spark.sql(
-                f"INSERT OVERWRITE {view} PARTITION ({self._partition} = '{partition}') "
-                f"SELECT {no_values} WHERE false"
+                f"INSERT OVERWRITE {view} PARTITION ({partition}) SELECT {no_values} WHERE false"
             )
         finally:
             self.spark.catalog.dropTempView(view)

@@ -6,7 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from taktline.sinks.table import Table, TableSpec, by_date, by_hash, by_month
+from taktline.rules import USUAL_RULES, Rules
+from taktline.sinks.table import Table, TableSpec, by_century, by_date, by_hash
 from taktline.sources.files import CYCLES
 from taktline.workspace import output_folder
 
@@ -18,6 +19,7 @@ FACTS = TableSpec(
     order_id string""",
     key=("line_id", "timestamp_conveyor", "code_timestamp", "timestamp_equipment"),
     partitioning=by_date("process_date", of="timestamp_conveyor"),
+    time="timestamp_conveyor",
 )
 
 CURSORS = TableSpec(
@@ -32,6 +34,7 @@ STORED_CYCLES = TableSpec(
     CYCLES.columns,
     key=("line_id", "timestamp_conveyor", "code_timestamp"),
     partitioning=by_date("process_date"),
+    time="timestamp_conveyor",
 )
 
 PROCESSES = TableSpec(
@@ -48,6 +51,8 @@ PROCESSES = TableSpec(
     key=("line_id", "code_timestamp"),
     partitioning=by_date("process_date"),
     audited=True,
+    # The request's time. Hundredths of a minute are fine enough to give back whole seconds.
+    time="code_timestamp - CAST(bigint(round(conveyor_to_code_minutes * 60)) AS INTERVAL SECOND)",
 )
 
 DAYS = TableSpec(
@@ -57,7 +62,7 @@ DAYS = TableSpec(
     incomplete_processes bigint, average_efficiency double, average_wait_time_seconds double,
     max_wait_time_seconds double, min_wait_time_seconds double""",
     key=("date",),
-    partitioning=by_month("date"),
+    partitioning=by_century("date"),
     audited=True,
 )
 
@@ -89,19 +94,28 @@ class Warehouse:
     """An output location. Its tables are created, or checked, when they are first used.
 
     Without ``output_dir`` it is a new folder inside the session's shared folder. Jobs that only
-    look at the tables open them ``read_only``.
+    look at the tables open them ``read_only``, and streams create them ``by_hour``. All jobs that
+    write to one location should follow the same ``rules``.
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str | None = None, *, read_only: bool = False
+        self,
+        spark: SparkSession,
+        output_dir: str | None = None,
+        rules: Rules = USUAL_RULES,
+        *,
+        read_only: bool = False,
+        by_hour: bool = False,
     ) -> None:
         self.spark = spark
+        self.rules = rules
         self.read_only = read_only
+        self.by_hour = by_hour
         self.root = output_folder(spark, output_dir)
 
     def open(self, spec: TableSpec) -> Table:
         """Any table at this location."""
-        return Table(self.spark, self.root, spec, read_only=self.read_only)
+        return Table(self.spark, self.root, spec, read_only=self.read_only, by_hour=self.by_hour)
 
     @cached_property
     def facts(self) -> Table:

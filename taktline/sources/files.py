@@ -106,6 +106,12 @@ REPORT_PERIODS = Source(
     "report_periods",
     "report_id bigint, subject_type string, subject_code string, start_date date, end_date date",
 )
+SHIFT_CALENDAR = Source(
+    "shift_calendar",
+    "shift_id bigint, line_id bigint, shift_start timestamp_ntz, shift_end timestamp_ntz, "
+    "planned_break_seconds bigint",
+)
+PRODUCT_STANDARDS = Source("product_standards", "product_code string, ideal_cycle_seconds bigint")
 CYCLES = Source(
     "cycles",
     """line_id bigint, timestamp_conveyor timestamp_ntz, code_timestamp timestamp_ntz,
@@ -116,10 +122,3 @@ CYCLES = Source(
     is_completed int, process_date date, closed_at timestamp_ntz, total_seconds bigint,
     time_minutes bigint, wait_time_seconds bigint""",
 )
-
-
-def read_requested_periods(spark: SparkSession, data_dir: str, subject: str) -> DataFrame:
-    """The reports asked for on ``"operator"`` or ``"product"``, the code as ``<subject>_code``."""
-    asks = REPORT_PERIODS.read(spark, data_dir)
-    on_subject = asks.where(asks["subject_type"] == subject)
-    return on_subject.withColumnRenamed("subject_code", f"{subject}_code")

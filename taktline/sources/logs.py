@@ -131,16 +131,20 @@ class PlantEvents:
     """The rows of the three logs, with ``line_id``, ``event_time`` and ``event_date``.
 
     Requests and scans all have a time. A reading's is null if malformed; see ``Log.dated``.
+    ``lines`` has the ``line_id`` of every request, and maybe more: no filter applies to it, so it
+    is read from that one column.
     """
 
     requests: DataFrame
     scans: DataFrame
     readings: DataFrame
+    lines: DataFrame
 
     @classmethod
     def from_logs(cls, requests: DataFrame, scans: DataFrame, readings: DataFrame) -> PlantEvents:
         """From raw log rows, wherever they were read."""
-        return cls(REQUESTS.events(requests), SCANS.events(scans), READINGS.dated(readings))
+        logs = REQUESTS.events(requests), SCANS.events(scans), READINGS.dated(readings)
+        return cls(*logs, lines=requests.select("line_id"))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> PlantEvents:
@@ -159,7 +163,7 @@ class PlantEvents:
                 *(name for name in rows.columns if name in own - {log.id_column}),
             )
 
-        return cls(*map(part, ALL_LOGS))
+        return cls(*map(part, ALL_LOGS), lines=rows.select("line_id"))
 
     def stacked(self) -> DataFrame:
         """All log rows that have a usable time, in one table; see ``stack_logs``."""
@@ -168,7 +172,7 @@ class PlantEvents:
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> PlantEvents:
         """Apply the same step to all three logs."""
-        return PlantEvents(step(self.requests), step(self.scans), step(self.readings))
+        return PlantEvents(step(self.requests), step(self.scans), step(self.readings), self.lines)
 
     def where(self, condition: Column) -> PlantEvents:
         """Apply the same filter to all three logs."""

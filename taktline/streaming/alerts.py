@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.plans.cycles import is_overlong, is_worked_through, summarize_windows
+from taktline.rules import USUAL_RULES, Rules
 from taktline.sinks.table import TableSpec, by_date
 from taktline.sources.logs import ALL_LOGS, REQUESTS, SCANS
 from taktline.streaming.job import StreamingJob
@@ -21,6 +22,7 @@ class UnmatchedRequestsStream(StreamingJob):
         key=("line_id", "timestamp_conveyor"),
         partitioning=by_date("process_date", of="timestamp_conveyor"),
         audited=True,
+        time="timestamp_conveyor",
     )
 
     def update(self, batch: DataFrame) -> None:
@@ -39,14 +41,15 @@ class CycleAlertsStream(StreamingJob):
         key=("line_id", "timestamp_conveyor", "alert"),
         partitioning=by_date("process_date", of="timestamp_conveyor"),
         audited=True,
+        time="timestamp_conveyor",
     )
 
     def update(self, batch: DataFrame) -> None:
-        revision = self.archive.revise_windows(batch)
-        ledger = summarize_windows(revision.matched_windows(), revision.events.readings)
+        revision, rules = self.archive.revise_windows(batch), self.warehouse.rules
+        ledger = summarize_windows(revision.matched_windows(), revision.events.readings, rules)
         alerts = F.array(
-            F.when(is_overlong(), "overlong"),
-            F.when(F.isnotnull("next_conveyor") & ~is_worked_through(), "interrupted"),
+            F.when(is_overlong(rules), "overlong"),
+            F.when(F.isnotnull("next_conveyor") & ~is_worked_through(rules), "interrupted"),
         )
         raised = ledger.where("is_cycle").withColumn("alert", F.explode(alerts))
         revision.apply(self.table, raised.where(F.isnotnull("alert")))
@@ -64,11 +67,15 @@ def stream_unmatched_requests(
 
 
 def stream_cycle_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    live: bool = False,
+    rules: Rules = USUAL_RULES,
 ) -> DataFrame:
     """Keep a table of the cycles that need attention: overlong ones and interrupted ones.
 
     A cycle is interrupted if the next request came before the end of side B. An alert is withdrawn
     when further rows disprove it.
     """
-    return CycleAlertsStream(spark, data_dir, output_dir).run(live=live)
+    return CycleAlertsStream(spark, data_dir, output_dir, rules).run(live=live)

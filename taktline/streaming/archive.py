@@ -1,8 +1,8 @@
 """The memory of a streaming job: every event seen so far, and which results a batch outdates.
 
 A window has no longest length and no row may be dropped for being late, so no watermark could ever
-release Spark's own streaming state. Events are kept in a table partitioned by date instead. A batch
-then recomputes only the lines and dates that its rows can change, from only the events these need.
+release Spark's own streaming state. Events are kept in a table laid out by hour instead. A batch
+then recomputes only the lines and hours that its rows can change, from only the events these need.
 
 All results ignore repeated rows, so a batch that is archived twice after a restart does no harm.
 """
@@ -10,22 +10,25 @@ All results ignore repeated rows, so a batch that is archived twice after a rest
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import bounded_date, plus_seconds
+from taktline.functions.clock import DAY_HOURS, HOUR, date_of_hour, hour_number, plus_seconds
 from taktline.functions.columns import named
 from taktline.operators.lookup import Lookup
-from taktline.plans.correlation import OPEN_WINDOW_SECONDS, windows_with_scans
-from taktline.sinks.table import Table, TableSpec, by_date, by_month
+from taktline.plans.correlation import LINE, windows_with_scans
+from taktline.rules import Rules
+from taktline.sinks.hours import dates_within
+from taktline.sinks.table import Table, TableSpec, by_date, by_hash
 from taktline.sinks.warehouse import Warehouse
 from taktline.sources.logs import REQUESTS, PlantEvents
-from taktline.workspace import materialize, side_by_side
+from taktline.workspace import materialize_measuring, side_by_side
 
-LINE_DAY = ["line_id", "process_date"]
-EVENT_DAY = ["line_id", "event_date"]
+LINE_HOUR = ["line_id", "hour"]
 
 EVENTS = TableSpec(
     "events",
@@ -34,44 +37,61 @@ EVENTS = TableSpec(
     status_field double""",
     key=("source_table", "line_id", "event_time", "source_id"),
     partitioning=by_date("event_date"),
+    time="event_time",
 )
 
-REQUEST_DAYS = TableSpec(
-    "request_days",
-    "line_id bigint, process_date date, first_request timestamp_ntz, last_request timestamp_ntz",
-    key=tuple(LINE_DAY),
-    partitioning=by_month("process_date"),
+# The first and last request of each line and hour, and of each line.
+HOUR_EXTENTS = TableSpec(
+    "hour_extents",
+    "line_id bigint, hour int, first_request timestamp_ntz, last_request timestamp_ntz",
+    key=tuple(LINE_HOUR),
+    partitioning=by_date("process_date", of="first_request"),
+)
+LINE_EXTENTS = TableSpec(
+    "line_extents",
+    "line_id bigint, first_request timestamp_ntz, last_request timestamp_ntz",
+    key=tuple(LINE),
+    partitioning=by_hash("line_id", buckets=1),
 )
 
 
 @dataclass(frozen=True)
 class Revision:
-    """The lines and dates whose results are outdated, and the events to recompute them from."""
+    """The lines and hours whose results are outdated, and the events to recompute them from."""
 
-    line_days: Lookup
-    dates: set[dt.date]
+    line_hours: Lookup
+    hours: set[int]
     events: PlantEvents
+    rules: Rules
+
+    @property
+    def dates(self) -> set[dt.date]:
+        """The dates of the outdated hours."""
+        return set(map(date_of_hour, self.hours))
 
     def restrict(self, rows: DataFrame, time: str) -> DataFrame:
-        """The rows whose ``time`` lies on an outdated date of their line, with ``process_date``.
+        """The rows whose ``time`` lies in an outdated ``hour`` of their line, with that column.
 
-        The events reach a little further than these dates, but are complete only for them.
+        The events reach further than these hours, but are complete only for them.
         """
-        dated = rows.withColumn("process_date", bounded_date(time))
-        return self.line_days.join(dated, "semi")
+        return self.line_hours.join(rows.withColumn("hour", hour_number(time)), "semi")
 
     def windows(self) -> DataFrame:
         """The outdated windows, with their scans as they are now."""
-        windows = windows_with_scans(self.events.requests, self.events.scans)
+        windows = windows_with_scans(self.events.requests, self.events.scans, self.rules)
         return self.restrict(windows, "timestamp_conveyor")
 
     def matched_windows(self) -> DataFrame:
         """The outdated windows that have a scan."""
         return self.windows().where(F.isnotnull("code_timestamp"))
 
+    def read(self, table: Table) -> DataFrame:
+        """The rows that a table holds for the outdated lines and hours."""
+        return self.restrict(table.read_hours([(hour, hour) for hour in self.hours]), table.spec.time)
+
     def apply(self, table: Table, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the outdated ones in a table partitioned by ``process_date``."""
-        table.replace(rows, self.dates, scope=self.line_days)
+        """Put ``rows`` in place of the outdated ones."""
+        table.replace_hours(rows, self.hours, self.line_hours)
 
 
 class EventArchive:
@@ -81,74 +101,111 @@ class EventArchive:
         self.state = state
         self.events = state.open(EVENTS)
 
-    def revise_days(self, batch: DataFrame, reach_back_seconds: int = 0) -> Revision:
-        """Archive a batch, for results that each cover a fixed stretch of time.
-
-        An event outdates its own date, and the one before if that is within ``reach_back_seconds``.
-        """
-        earliest = bounded_date(plus_seconds("first_new", -reach_back_seconds))
-        dates = F.explode(F.sequence(earliest, "event_date")).alias("process_date")
-        outdated = self._store(batch).select("line_id", dates)
-        last_needed = bounded_date(F.date_add("process_date", 1 if reach_back_seconds else 0))
-        return self._revision(outdated.withColumn("last_needed", last_needed))
+    def revise_hours(self, batch: DataFrame, reach_hours: int = 0) -> Revision:
+        """Archive a batch, for results that cover at most ``reach_hours`` beyond their own hour."""
+        arrivals, hours = _arrivals(batch)
+        self._store(batch, hours)
+        back = F.explode(F.sequence(F.lit(0), F.lit(reach_hours))).alias("back")
+        earlier = plus_seconds("first_new", -F.col("back") * HOUR)
+        last_needed = hour_number(plus_seconds(earlier, reach_hours * HOUR))
+        outdated = arrivals.select("line_id", "first_new", back)
+        outdated = outdated.groupBy("line_id", hour_number(earlier).alias("hour"))
+        return self._revision(_measured(outdated.agg(F.max(last_needed).alias("last_needed"))))
 
     def revise_windows(self, batch: DataFrame) -> Revision:
-        """Archive a batch, for results that belong to request windows.
+        """Archive a batch, for results that belong to request windows."""
+        arrivals, hours = _arrivals(batch)
+        steps = (lambda: self._outdate(arrivals, hours), lambda: self._store(batch, hours))
+        return self._revision(side_by_side(self.state.spark, *steps)[0])
 
-        The windows of a line's date span from its first request to the first request of a later
-        date. A new event outdates the date whose span holds it, both ends included, since a request
-        at the end of a span has just cut that span short.
-        """
-        arrivals = self._store(batch)
-        first_new, last_new = F.col("first_new"), F.col("last_new")
-        by_date = Window.partitionBy("line_id").orderBy("process_date")
-        next_day = F.lead("first_request").over(by_date)
-        span_end = F.coalesce(next_day, plus_seconds("last_request", OPEN_WINDOW_SECONDS))
-        return self._revision(
-            self._request_days(arrivals)
-            .withColumn("span_end", span_end)
-            .withColumn("last_needed", bounded_date("span_end"))
-            .transform(_per_needed_date)
-            .join(arrivals.drop("first_request", "last_request"), EVENT_DAY)
-            .where((last_new >= F.col("first_request")) & (first_new <= F.col("span_end")))
-        )
+    @cached_property
+    def _extents(self) -> list[Table]:
+        return [self.state.open(spec) for spec in (HOUR_EXTENTS, LINE_EXTENTS)]
 
-    def _store(self, batch: DataFrame) -> DataFrame:
-        """Append the batch, and return the times it covers per line and date."""
-        time = F.col("event_time")
-        request = F.when(F.col("source_table") == REQUESTS.name, time)
-        arrivals = batch.groupBy(EVENT_DAY).agg(
-            *named(first_new=F.min(time), last_new=F.max(time)),
-            *named(first_request=F.min(request), last_request=F.max(request)),
-        )
+    def _store(self, batch: DataFrame, hours: Sequence[int]) -> None:
         padded = self.events.read([]).unionByName(batch, allowMissingColumns=True)
-        steps = (lambda: materialize(arrivals), lambda: self.events.append(padded))
-        return side_by_side(self.state.spark, *steps)[0]
-
-    def _request_days(self, arrivals: DataFrame) -> DataFrame:
-        """Each line's first and last request per date, kept so that no batch rereads them all."""
-        table = self.state.open(REQUEST_DAYS)
-        dated = arrivals.withColumnRenamed("event_date", "process_date")
-        new = dated.select(table.columns).dropna()
-        both = new.unionByName(table.read().join(new, LINE_DAY, "semi"))
-        extent = named(first_request=F.min("first_request"), last_request=F.max("last_request"))
-        table.upsert(both.groupBy(LINE_DAY).agg(*extent))
-        return table.read()
-
-    def _revision(self, outdated: DataFrame) -> Revision:
-        span = F.array("process_date", "last_needed")
-        outdated = outdated.select(*LINE_DAY, "last_needed").distinct()
-        line_days = Lookup(outdated, LINE_DAY, spans=F.collect_set(span))
-        spans = line_days.measured["spans"]
-        needed = Lookup(_per_needed_date(line_days.table).select(EVENT_DAY), EVENT_DAY)
-        dates = [
-            date
-            for date in self.events.dates()
-            if any(first <= date <= last for first, last in spans)
-        ]
-        events = needed.join(self.events.read(dates), "semi")
-        return Revision(line_days, {first for first, _ in spans}, PlantEvents.from_stacked(events))
-
-
-def _per_needed_date(line_days: DataFrame) -> DataFrame:
-    return line_days.withColumn("event_date", F.explode(F.sequence("process_date", "last_needed")))
+        self.events.append(padded, hours)
+
+    def _outdate(self, arrivals: DataFrame, hours: Sequence[int]) -> Lookup:
+        """Find the outdated hours among the requests around the arrivals, and note the new ones.
+
+        At first only the adjoining dates are read, with each line's outermost requests. If that
+        leaves a span across dates that were not read, they may divide it, and are read as well.
+        """
+        by_hour, by_line = self._extents
+        request = F.explode(F.array("first_request", "last_request")).alias("first_request")
+        outermost = by_line.read().select("line_id", request).withColumns(
+            {"hour": hour_number("first_request"), "last_request": F.col("first_request")}
+        )
+        stored = by_hour.dates()
+        dates = set(dates_within(stored, [(hour - DAY_HOURS, hour + DAY_HOURS) for hour in hours]))
+        while True:
+            requests = by_hour.read(dates).unionByName(outermost)
+            outdated = _measured(_touched_hours(requests, arrivals, self.state.rules))
+            crossed = set(dates_within(stored, outdated.measured["spans"]))
+            if crossed <= dates:
+                break
+            dates |= crossed
+
+        def widen(table: Table) -> None:
+            new, key = arrivals.select(table.columns).dropna(), list(table.spec.key)
+            known = table.read(dates if table is by_hour else None).join(new, key, "semi")
+            table.upsert(new.unionByName(known).groupBy(key).agg(*_extent("request")))
+
+        side_by_side(self.state.spark, lambda: widen(by_hour), lambda: widen(by_line))
+        return outdated
+
+    def _revision(self, line_hours: Lookup) -> Revision:
+        spans = line_hours.measured["spans"]
+        reach = named(_first=F.min("hour"), _last=F.max("last_needed"))
+        lines = Lookup(line_hours.table.groupBy(LINE).agg(*reach), LINE)
+        is_needed = hour_number("event_time").between(F.col("_first"), F.col("_last"))
+        events = PlantEvents.from_stacked(lines.join(self.events.read_hours(spans)).where(is_needed))
+        return Revision(line_hours, {first for first, _ in spans}, events, self.state.rules)
+
+
+def _arrivals(batch: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The times that a batch covers per line and hour, and its hours."""
+    time = F.col("event_time")
+    request = F.when(F.col("source_table") == REQUESTS.name, time)
+    arrivals = batch.groupBy("line_id", hour_number(time).alias("hour")).agg(
+        *named(first_new=F.min(time), last_new=F.max(time)),
+        *named(first_request=F.min(request), last_request=F.max(request)),
+    )
+    arrivals, found = materialize_measuring(arrivals, hours=F.collect_set("hour"))
+    return arrivals, found["hours"]
+
+
+def _touched_hours(requests: DataFrame, arrivals: DataFrame, rules: Rules) -> DataFrame:
+    """The lines and hours whose windows hold a new event, with the last hour that they reach.
+
+    The windows of a line's hour span from its first request to the first request of a later hour.
+    Both ends count, since a new request at the end of a span has just cut that span short.
+    """
+    backwards = Window.partitionBy(LINE).orderBy(F.desc("hour"))
+
+    def following(column: str) -> Column:
+        return F.last(column, True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+
+    still_open = plus_seconds("last_request", rules.open_window_seconds)
+    own_new = F.when(F.col("last_new") >= F.col("first_request"), F.col("first_new"))
+    ahead = {
+        "span_end": F.coalesce(following("first_request"), still_open),
+        "next_new": F.coalesce(own_new, following("first_new")),
+    }
+    return (
+        requests.unionByName(arrivals, allowMissingColumns=True)
+        .groupBy(LINE_HOUR)
+        .agg(*_extent("request"), *_extent("new"))
+        .withColumns(ahead)
+        .where(F.isnotnull("first_request") & (F.col("next_new") <= F.col("span_end")))
+        .select(*LINE_HOUR, hour_number("span_end").alias("last_needed"))
+    )
+
+
+def _extent(of: str) -> list[Column]:
+    return [F.min(f"first_{of}").alias(f"first_{of}"), F.max(f"last_{of}").alias(f"last_{of}")]
+
+
+def _measured(line_hours: DataFrame) -> Lookup:
+    return Lookup(line_hours, LINE_HOUR, spans=F.collect_set(F.array("hour", "last_needed")))

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import HOUR, MINUTE
+from taktline.functions.clock import HOUR, MINUTE, on_dates
 from taktline.functions.columns import all_present, named
 from taktline.functions.status import current_label, has_milestone, history_text, status_word
 from taktline.operators.lookup import Lookup
 from taktline.plans.catalog import ProductCatalog
 from taktline.sinks.table import TableSpec, by_date, by_hash
 from taktline.sources.logs import READINGS, REQUESTS, SCANS
-from taktline.streaming.archive import LINE_DAY
+from taktline.streaming.archive import LINE_HOUR
 from taktline.streaming.job import StreamingJob
+from taktline.workspace import materialize_measuring
 
 SPAN_SECONDS = HOUR
 SPAN_STEP_SECONDS = 15 * MINUTE
@@ -75,54 +76,72 @@ class ScanThroughputStream(StreamingJob):
         unknown_scans bigint""",
         key=("line_id", "span_start"),
         partitioning=by_date("process_date", of="span_start"),
+        time="span_start",
     )
 
     def update(self, batch: DataFrame) -> None:
-        revision = self.archive.revise_days(batch, reach_back_seconds=SPAN_SECONDS)
+        revision = self.archive.revise_hours(batch, reach_hours=SPAN_SECONDS // HOUR)
         spans = count_scans_per_span(revision.events.scans, self.catalog())
         revision.apply(self.table, revision.restrict(spans, "span_start"))
 
 
 class WorkOrderProgressStream(StreamingJob):
-    """Units started per work order and product, added up from subtotals per line and date."""
+    """Units started per work order and product, added up from subtotals per line and hour.
+
+    A row carries its sums per request date in ``days``, so a batch needs the subtotals of its own
+    dates alone. Rows lie by the date of their last scan, so finished orders are not rewritten.
+    """
 
     logs = (REQUESTS, SCANS)
     result = TableSpec(
         "work_order_progress",
         """work_order string, product_code string, code_description string, units bigint,
-        first_scan timestamp_ntz, last_scan timestamp_ntz""",
+        first_scan timestamp_ntz, last_scan timestamp_ntz, days array<struct<process_date: date,
+        units: bigint, first_scan: timestamp_ntz, last_scan: timestamp_ntz>>""",
         key=tuple(ORDER_ITEM),
-        partitioning=by_hash("work_order"),
+        partitioning=by_date("last_date", of="last_scan"),
     )
     subtotals = TableSpec(
-        "daily_units",
-        """line_id bigint, process_date date, work_order string, product_code string, units bigint,
-        first_scan timestamp_ntz, last_scan timestamp_ntz""",
-        key=(*LINE_DAY, *ORDER_ITEM),
-        partitioning=by_date("process_date"),
+        "hourly_units",
+        """line_id bigint, first_request timestamp_ntz, work_order string, product_code string,
+        units bigint, first_scan timestamp_ntz, last_scan timestamp_ntz""",
+        key=("line_id", "first_request"),
+        partitioning=by_date("process_date", of="first_request"),
+        time="first_request",
     )
 
     def update(self, batch: DataFrame) -> None:
         revision = self.archive.revise_windows(batch)
-        subtotals = self.state.open(self.subtotals)
-        scan = F.col("code_timestamp")
+        subtotals, scan = self.state.open(self.subtotals), F.col("code_timestamp")
+        counts = named(units=F.count("*"), first_scan=F.min(scan), last_scan=F.max(scan))
         revision.apply(
             subtotals,
             revision.matched_windows()
             .where(all_present(*ORDER_ITEM))
-            .groupBy(*LINE_DAY, *ORDER_ITEM)
-            .agg(*named(units=F.count("*"), first_scan=F.min(scan), last_scan=F.max(scan))),
+            .groupBy(*LINE_HOUR, *ORDER_ITEM)
+            .agg(F.min("timestamp_conveyor").alias("first_request"), *counts),
         )
         # Every scan that has just won or lost a window is among the revision's events.
         changed = Lookup(revision.events.scans.select(ORDER_ITEM).dropna().distinct(), ORDER_ITEM)
-        extent = named(first_scan=F.min("first_scan"), last_scan=F.max("last_scan"))
-        totals = (
-            changed.join(subtotals.read(), "semi")
+        last_dates = F.collect_set(F.to_date("last_scan"))
+        stored, old = materialize_measuring(changed.join(self.table.read(), "semi"), dates=last_dates)
+        other_days = stored.select(*ORDER_ITEM, F.inline("days")).distinct()
+
+        sums = named(
+            units=F.sum("units"), first_scan=F.min("first_scan"), last_scan=F.max("last_scan")
+        )
+        day = F.struct("process_date", "units", "first_scan", "last_scan")
+        totals, new = materialize_measuring(
+            changed.join(subtotals.scan(revision.dates), "semi")
+            .groupBy(*ORDER_ITEM, "process_date")
+            .agg(*sums)
+            .unionByName(other_days.where(~on_dates("process_date", revision.dates)))
             .groupBy(ORDER_ITEM)
-            .agg(F.sum("units").alias("units"), *extent)
+            .agg(*sums, F.sort_array(F.collect_list(day)).alias("days")),
+            dates=last_dates,
         )
         progress = self.catalog().describe(totals, missing="")
-        self.table.replace(progress, scope=changed)
+        self.table.replace(progress, {*old["dates"], *new["dates"]}, scope=changed)
 
 
 def stream_line_status(
@@ -155,4 +174,4 @@ def stream_work_order_progress(
     Only a window's matched scan is a unit, so scanning a label twice adds nothing. A late scan can
     move a unit to another order.
     """
-    return WorkOrderProgressStream(spark, data_dir, output_dir).run(live=live)
+    return WorkOrderProgressStream(spark, data_dir, output_dir).run(live=live).drop("days")

@@ -2,20 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
 
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from taktline.functions.clock import DAY_HOURS, hour_number
+from taktline.functions.columns import named
+from taktline.functions.exact import quotient
 from taktline.jobs.facts import store_cursors
-from taktline.jobs.full_run import log_fact_totals
-from taktline.jobs.statistics import refresh_from_facts
+from taktline.jobs.statistics import refresh_calendar
+from taktline.jobs.totals import FactCounts
+from taktline.operators.lookup import Lookup
 from taktline.plans.catalog import ProductCatalog
 from taktline.plans.correlation import build_facts, describe_facts
 from taktline.plans.cursors import latest_requests
+from taktline.plans.cycles import build_cycles, time_cycles
+from taktline.plans.statistics import Subtotals
+from taktline.rules import USUAL_RULES, Rules
+from taktline.sinks.table import Table, TableSpec, by_date
 from taktline.sinks.warehouse import DAYS, FACTS
 from taktline.sources.logs import ALL_LOGS
-from taktline.streaming.archive import Revision
+from taktline.streaming.archive import LINE_HOUR, Revision
 from taktline.streaming.job import POLL_SECONDS, StreamingJob
 from taktline.workspace import materialize, side_by_side
 
+# Beside its sums, a row notes its last cycle, on which the wait of the next one depends.
+HOURLY_SUBTOTALS = TableSpec(
+    "subtotals",
+    f"""line_id bigint, hour int, {Subtotals.COLUMNS},
+    last_cycle struct<timestamp_conveyor: timestamp_ntz, process_end: timestamp_ntz>""",
+    key=(*LINE_HOUR, "operator_code", "product_code"),
+    partitioning=by_date("process_date"),
+    time="last_cycle.timestamp_conveyor",
+)
+
 
 class FactsStream(StreamingJob):
     """Facts appear as their rows arrive, and are withdrawn when late rows outdate them."""
@@ -34,33 +55,101 @@ class FactsStream(StreamingJob):
 
 
 class PlantStream(FactsStream):
-    """The facts, then the cursors and the statistics of every date that a batch has changed."""
+    """The facts, then the cursors, the cycles and the statistics.
+
+    Only the outdated hours' cycles are rebuilt. Their dates' figures are added up from subtotals.
+    """
 
     result = DAYS
 
+    @cached_property
+    def subtotals(self) -> Table:
+        """The sums of each line and hour."""
+        return self.state.open(HOURLY_SUBTOTALS)
+
     def update(self, batch: DataFrame) -> None:
-        revision = self.archive.revise_windows(batch)
-        windows, catalog = side_by_side(
-            self.spark, lambda: materialize(revision.matched_windows()), self.catalog
+        warehouse = self.warehouse
+        revision, catalog = side_by_side(
+            self.spark, lambda: self.archive.revise_windows(batch), self.catalog
         )
+        windows, dates = materialize(revision.matched_windows()), revision.dates
         self.revise_facts(revision, windows, catalog)
-        facts = self.warehouse.facts.scan(revision.dates)
+        cycles = _with_hour(materialize(build_cycles(revision.read(warehouse.facts), revision.rules)))
+
+        last_cycle = F.max(F.struct("timestamp_conveyor", "process_end")).alias("last_cycle")
+        fresh = materialize(Subtotals.of(cycles, LINE_HOUR, last_cycle).rows)
+        sums = Subtotals(fresh)
+        if not self.subtotals.is_empty():
+            kept = revision.line_hours.join(self.subtotals.read(dates), "anti")
+            sums = Subtotals(fresh.unionByName(materialize(kept)))
+
+        side_by_side(
+            self.spark,
+            lambda: self._revise_details(revision, cycles, sums, catalog),
+            lambda: refresh_calendar(warehouse.days, sums.day_totals(), dates),
+            lambda: warehouse.operators.replace(sums.operator_figures(), dates),
+            lambda: revision.apply(self.subtotals, fresh),
+            lambda: store_cursors(warehouse.cursors, latest_requests(windows), forward=True),
+        )
+
+    def _revise_details(
+        self, revision: Revision, cycles: DataFrame, sums: Subtotals, catalog: ProductCatalog
+    ) -> None:
+        """Write the process rows, and then the product rows and the cycles."""
+        warehouse, retimed = self.warehouse, _hours_to_retime(revision, sums)
+        following = retimed.measured["following"]
+        stored = _with_hour(warehouse.cycles.read_hours([(hour, hour) for hour in following]))
+        rows = retimed.join(cycles.unionByName(revision.line_hours.join(stored, "anti")))
+
+        in_order = Window.partitionBy(LINE_HOUR).orderBy("timestamp_conveyor")
+        previous_end = F.when(F.row_number().over(in_order) == 1, F.col("earlier_end"))
+        previous_end = previous_end.otherwise(F.lag("process_end").over(in_order))
+        timed = catalog.describe(time_cycles(rows, revision.rules, previous_end))
+        warehouse.processes.replace_hours(timed, revision.hours.union(following), retimed)
         side_by_side(
             self.spark,
-            lambda: store_cursors(self.warehouse.cursors, latest_requests(windows), forward=True),
-            lambda: refresh_from_facts(self.warehouse, facts, catalog, revision.dates),
+            lambda: warehouse.products.replace(sums.product_figures(catalog), revision.dates),
+            lambda: revision.apply(warehouse.cycles, cycles),
         )
 
 
+def _with_hour(cycles: DataFrame) -> DataFrame:
+    return cycles.withColumn("hour", hour_number("timestamp_conveyor"))
+
+
+def _hours_to_retime(revision: Revision, sums: Subtotals) -> Lookup:
+    """The outdated hours, and after each the line's next one of the day, whose first wait may move.
+
+    ``earlier_end`` is the process end of the line's last cycle of the day before the hour.
+    """
+    outdated = revision.line_hours.table.select(*LINE_HOUR, F.lit(True).alias("is_outdated"))
+    day = Window.partitionBy("line_id", quotient("hour", DAY_HOURS)).orderBy("hour")
+    earlier = F.last("last_cycle", True).over(day.rowsBetween(Window.unboundedPreceding, -1))
+    hours = (
+        sums.rows.unionByName(outdated, allowMissingColumns=True)
+        .groupBy(LINE_HOUR)
+        .agg(*named(last_cycle=F.max("last_cycle"), is_outdated=F.max("is_outdated")))
+        .withColumns({"earlier": earlier, "follows": F.lag("is_outdated").over(day)})
+        .where("is_outdated OR follows")
+        .select(*LINE_HOUR, "is_outdated", F.col("earlier.process_end").alias("earlier_end"))
+    )
+    following = F.collect_set(F.when(F.isnull("is_outdated"), F.col("hour")))
+    return Lookup(hours, LINE_HOUR, following=following)
+
+
 def stream_correlate_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    live: bool = False,
+    rules: Rules = USUAL_RULES,
 ) -> DataFrame:
     """Keep the facts table current while the logs stream in.
 
     After every batch it holds what a batch run over all rows so far would give, whatever order they
     came in.
     """
-    return FactsStream(spark, data_dir, output_dir).run(live=live)
+    return FactsStream(spark, data_dir, output_dir, rules).run(live=live)
 
 
 def continuous_processing(
@@ -69,14 +158,17 @@ def continuous_processing(
     output_dir: str | None = None,
     live: bool = False,
     poll_seconds: int = POLL_SECONDS,
+    rules: Rules = USUAL_RULES,
 ) -> DataFrame:
     """Run the whole system as one stream, and return the daily table when it stops.
 
     Facts, cycles, statistics and cursors follow each batch, on every date that it touches. With the
     same ``output_dir`` it resumes where it left off.
     """
-    job = PlantStream(spark, data_dir, output_dir)
-    log_fact_totals(job.warehouse, "start")
+    job = PlantStream(spark, data_dir, output_dir, rules)
+    FactCounts(job.warehouse).report("start")
     days = job.run(live=live, poll_seconds=poll_seconds)
-    log_fact_totals(job.warehouse, "end")
+    counts = FactCounts(job.warehouse)
+    counts.report("end")
+    counts.save()
     return days

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from taktline.plans.catalog import ProductCatalog
+from taktline.rules import USUAL_RULES, Rules
 from taktline.sinks.table import TableSpec
 from taktline.sinks.warehouse import Warehouse
 from taktline.sources.logs import Log, stack_logs
@@ -35,12 +36,19 @@ class StreamingJob(ABC):
     logs: ClassVar[tuple[Log, ...]]
     result: ClassVar[TableSpec]
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        rules: Rules = USUAL_RULES,
+    ) -> None:
         self.spark = spark
         self.data_dir = data_dir
-        self.warehouse = Warehouse(spark, output_dir)
+        self.warehouse = Warehouse(spark, output_dir, rules, by_hour=True)
         self.table = self.warehouse.open(self.result)
-        self.state = Warehouse(spark, f"{self.warehouse.root}/streams/{self.result.name}")
+        own_folder = f"{self.warehouse.root}/streams/{self.result.name}"
+        self.state = Warehouse(spark, own_folder, rules, by_hour=True)
         self._stopping = False
 
     @cached_property
@@ -48,7 +56,7 @@ class StreamingJob(ABC):
         """The events that this job has taken in."""
         return EventArchive(self.state)
 
-    def catalog(self) -> DataFrame:
+    def catalog(self) -> ProductCatalog:
         """The product catalog as it is now."""
         return ProductCatalog.read(self.spark, self.data_dir)
 

@@ -29,6 +29,7 @@ SLOTS = TableSpec(
     first_scan timestamp_ntz, last_scan timestamp_ntz""",
     key=("operator_id", "slot", "line_id"),
     partitioning=by_date("process_date", of="slot"),
+    time="slot",
 )
 
 
@@ -78,9 +79,9 @@ class OperatorSessionsStream(StreamingJob):
     )
 
     def update(self, batch: DataFrame) -> None:
-        revision = self.archive.revise_days(batch)
+        revision = self.archive.revise_hours(batch)
         slots = self.state.open(SLOTS)
-        revision.apply(slots, count_slots(revision.events.scans))
+        revision.apply(slots, count_slots(revision.restrict(revision.events.scans, "event_time")))
         if not revision.dates:
             return
 

@@ -12,10 +12,25 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from taktline.sources.files import CATALOG, CATALOG_UPDATES, CURSOR_WRITES, REPORT_PERIODS, Source
+from taktline.sources.files import (
+    CATALOG,
+    CATALOG_UPDATES,
+    CURSOR_WRITES,
+    PRODUCT_STANDARDS,
+    REPORT_PERIODS,
+    SHIFT_CALENDAR,
+    Source,
+)
 from taktline.sources.logs import ALL_LOGS, READINGS, REQUESTS, SCANS
 
-OTHER_TABLES = (CATALOG, CATALOG_UPDATES, CURSOR_WRITES, REPORT_PERIODS)
+OTHER_TABLES = (
+    CATALOG,
+    CATALOG_UPDATES,
+    CURSOR_WRITES,
+    REPORT_PERIODS,
+    SHIFT_CALENDAR,
+    PRODUCT_STANDARDS,
+)
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -200,9 +215,20 @@ def awkward_plant(seed: int) -> Plant:
         if source is not CATALOG:
             rows.extend(rng.sample(rows, len(rows) // 10))
         rng.shuffle(rows)
+    _add_plans(plant, rng)
     return plant
 
 
+def _add_plans(plant: Plant, rng: random.Random) -> None:
+    """Short shifts that overlap each other and cut through cycles, and the planner's times."""
+    plant.rows[PRODUCT_STANDARDS] += [("P1", 100), ("P2", 90_000), ("P3", 0), ("", None)]
+    for _ in range(250):
+        start = at(rng.choice(BURSTS)) + seconds(rng.randrange(12) * 300 + rng.choice((0, 0.5)))
+        end = start + seconds(rng.choice((-60, 0, 40, 300, 1200, 7 * 86_400)))
+        pause = rng.choice((None, -5, 0, 30, 300))
+        plant.add(SHIFT_CALENDAR, rng.randint(1, 7), rng.choice((*[start] * 9, None)), end, pause)
+
+
 def _add_other_tables(plant: Plant, rng: random.Random) -> None:
     plant.describe(P1=' Ünit "one"\n', P2=None, P3="", P4="x" * 5_000)
     for _ in range(20):

@@ -8,6 +8,7 @@ import pytest
 
 from taktline.cli import OPERATIONS, build_parser, main
 from taktline.registry import available_queries
+from taktline.rules import Rules
 from taktline.workspace import materialize, output_folder, shared_folder
 
 
@@ -19,8 +20,10 @@ def test_a_job_runs_with_its_options_and_saves_the_result(spark, data, tmp_path)
         assert rows.total_processes.tolist() == [6, 0]
 
 
-def test_options_follow_the_parameters():
-    parse = build_parser().parse_args
+def test_options_follow_the_parameters(tmp_path):
+    parse, rules = build_parser().parse_args, tmp_path / "rules.json"
+    rules.write_text('{"overlong_seconds": 900}')
+    assert parse(["full_processing_run", "logs", "--rules", str(rules)]).rules == Rules(600, 900)
     assert parse(["refresh_one_day", "logs", "--date", "2024-05-06"]).date == dt.date(2024, 5, 6)
     assert parse(["continuous_processing", "logs", "--live"]).live
     with pytest.raises(SystemExit):

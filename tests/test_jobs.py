@@ -2,25 +2,40 @@
 
 import datetime as dt
 import logging
-from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
 
 from taktline import defaults
-from taktline.jobs.backfill import backfill_late_dates
-from taktline.jobs.facts import correlate_events, recover_cursor
+from taktline.jobs.backfill import backfill_late_dates, restate_statistics
+from taktline.jobs.facts import advance_cursor, correlate_events, recover_cursor
 from taktline.jobs.full_run import full_processing_run, process_logs, table_size_report
 from taktline.jobs.ingest import QUARANTINE, clean_table, ingest_source_logs
 from taktline.jobs.replay import upsert_process_statistics
-from taktline.jobs.statistics import process_statistics, refresh_one_day
+from taktline.jobs.statistics import (
+    daily_statistics,
+    operator_statistics,
+    process_statistics,
+    product_statistics,
+    refresh_one_day,
+)
+from taktline.jobs.totals import FactCounts
+from taktline.jobs.warning_log import WARNINGS
 from taktline.plans.correlation import read_inputs
+from taktline.plans.cycles import cycle_milestones
 from taktline.registry import available_queries
-from taktline.sinks.table import Table
+from taktline.rules import Rules
 from taktline.sinks.warehouse import Warehouse
 from taktline.sources.files import CURSOR_WRITES, SchemaMismatch
 from taktline.sources.logs import ALL_LOGS, READINGS
-from tests.helpers import assert_same_rows, assert_tables_match, data_files, rows_of, stated
+from tests.helpers import (
+    assert_same_rows,
+    assert_tables_match,
+    data_files,
+    failing_write,
+    rows_of,
+    stated,
+)
 from tests.plants import ODD_TIMES, Plant, at, seconds, worked_day
 
 REPEATABLE = [
@@ -37,24 +52,10 @@ REPEATABLE = [
     "full_processing_run",
     "upsert_daily_statistics",
     "upsert_process_statistics",
+    "scheduled_pass_warnings",
 ]
 
 
-@contextmanager
-def failing_write(table_name):
-    """Expect the job inside to stop at its write to the named table."""
-    save = Table._save
-
-    def save_or_fail(table, *arguments):
-        if table.spec.name == table_name:
-            raise OSError("made to fail")
-        save(table, *arguments)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made to fail"):
-        patch.setattr(Table, "_save", save_or_fail)
-        yield
-
-
 @pytest.mark.parametrize("name", REPEATABLE)
 def test_a_second_run_changes_nothing(spark, data, overlapped, name):
     def run_twice(name):
@@ -74,6 +75,8 @@ def test_a_run_that_stopped_is_completed_by_the_next(spark, data, failing):
 
     full_processing_run(spark, data["worked"], warehouse.root)
     assert_tables_match(warehouse, data["worked"])
+    warned = warehouse.open(WARNINGS).read()
+    assert_same_rows(warned, stated("scheduled_pass_warnings", data["worked"]))
 
 
 @pytest.mark.parametrize(
@@ -134,10 +137,11 @@ def test_an_idle_line_costs_its_old_date_nothing_until_it_gains_a_reading(spark,
 def test_refreshing_a_day_leaves_the_other_dates_alone(spark, data):
     warehouse = Warehouse(spark)
     refresh_one_day(spark, data["awkward"], warehouse.root, dt.date(2024, 3, 4))
-    march = data_files(warehouse.root)
+    march = data_files(warehouse.root) - data_files(warehouse.days.path)
+    daily_row = warehouse.days.scan().first()
     refresh_one_day(spark, data["awkward"], warehouse.root)
 
-    assert march < data_files(warehouse.root)
+    assert march < data_files(warehouse.root) and daily_row in warehouse.days.scan().collect()
     refreshed = (dt.date(2024, 3, 4), defaults.TARGET_DATE)
     for table in warehouse.statistics_tables():
         date = table.spec.partitioning.source
@@ -168,6 +172,94 @@ def test_backfill_repairs_facts_and_statistics_and_then_finds_nothing(spark, dat
     assert data_files(warehouse.root) == repaired
 
 
+def test_a_restatement_that_stopped_is_completed_and_spares_what_holds(spark, tmp_path):
+    plant, warehouse = Plant(), Warehouse(spark)
+    for time in ("08:00", "++08:00", "++09:00"):
+        plant.cycle(at(time), gaps=(60, 10, 60))
+    full_processing_run(spark, plant.write(tmp_path), warehouse.root)
+    first_day = data_files(f"{warehouse.processes.path}/process_date=2024-01-01")
+    plant.reading(at("++08:05"), 59)
+    logs = plant.write(tmp_path)
+    with failing_write("product_statistics"):
+        restate_statistics(spark, logs, warehouse.root)
+
+    left = [("product_statistics", dt.date(2024, 1, 3), 0, 0, 1, 1)]
+    assert rows_of(restate_statistics(spark, logs, warehouse.root)) == left
+    assert data_files(f"{warehouse.processes.path}/process_date=2024-01-01") == first_day
+    rows = warehouse.processes.scan().orderBy("code_timestamp").collect()
+    assert [row.updated_at > row.created_at for row in rows] == [False, True, True]
+    full_processing_run(spark, logs, warehouse.root)
+    assert_tables_match(warehouse, logs)
+    assert restate_statistics(spark, logs, warehouse.root).isEmpty()
+
+
+@pytest.mark.parametrize("dates", [None, [dt.date(2024, 1, 1)]], ids=["all_dates", "one_date"])
+def test_a_cycle_that_moves_across_midnight_is_stored_once(spark, tmp_path_factory, overlapped, dates):
+    def run_before_and_after_a_late_request(dates):
+        plant, warehouse, folder = Plant(), Warehouse(spark), tmp_path_factory.mktemp("moved")
+        plant.request(at("2023-12-31 23:58:00"))
+        plant.cycle(at("00:01:00"))
+        plant.cycle(at("+++08:00:00"), line=2)
+        jobs = [product_statistics, *([] if dates else [operator_statistics, daily_statistics])]
+        for is_late, chosen in ((False, None), (True, dates)):
+            logs = plant.deliver(folder, str(is_late), lambda row: (row[-1] == at("00:01")) == is_late)
+            for job in jobs:
+                job(spark, logs, warehouse.root, chosen)
+        for table in (warehouse.processes, warehouse.products) if dates else warehouse.statistics_tables():
+            assert_same_rows(table.read(), stated(table.spec.name, logs))
+
+    overlapped(run_before_and_after_a_late_request)
+
+
+@pytest.mark.parametrize("first_job", [correlate_events, advance_cursor])
+def test_correlation_takes_requests_behind_a_stored_cursor(spark, tmp_path, first_job):
+    plant, output = Plant(), Warehouse(spark).root
+    plant.cycle(at("09:00"))
+    first_job(spark, plant.write(tmp_path), output)
+    plant.cycle(at("08:00"))
+    assert correlate_events(spark, plant.write(tmp_path), output).count() == 10
+
+
+def test_the_next_scheduled_run_keeps_and_counts_what_other_jobs_stored(spark, tmp_path, caplog):
+    plant, warehouse = Plant(), Warehouse(spark)
+    plant.cycle(at("+09:00"))
+    full_processing_run(spark, plant.write(tmp_path), warehouse.root)
+    plant.cycle(at("+08:00"))
+    refresh_one_day(spark, plant.write(tmp_path), warehouse.root, dt.date(2024, 1, 2))
+    assert cycle_milestones(spark, warehouse.root).count() == 2
+    plant.cycle(at("08:00"))
+    logs = plant.write(tmp_path)
+    correlate_events(spark, logs, warehouse.root)
+
+    with caplog.at_level(logging.INFO, "taktline"):
+        full_processing_run(spark, logs, warehouse.root)
+    assert_tables_match(warehouse, logs)
+    assert "start: total_records=15, cycles=3, first_request=2024-01-01 08:00:00" in caplog.text
+    assert FactCounts(warehouse).changed == []
+
+
+def test_other_rules_reach_every_table_of_a_run(spark, data):
+    warehouse = Warehouse(spark)
+    rules = Rules(601, overlong_seconds=330, completed_words=[27], audit_bits=[32])
+    full_processing_run(spark, data["worked"], warehouse.root, rules=rules)
+    rows = warehouse.processes.read().orderBy("code_timestamp").collect()
+    assert [row.is_discarded for row in rows] == [0, 1, 0, 1, 0, 1] and not rows[-1].is_incomplete
+    assert warehouse.days.read().first().completed_processes == 2
+    warned = warehouse.open(WARNINGS).read().where("warning = 'interrupted'").collect()
+    assert {row.timestamp_conveyor for row in warned} == set(map(at, ("08:20", "08:30", "08:40", "09:40")))
+
+
+def test_stray_years_fill_the_calendar_without_a_folder_per_month(spark, tmp_path):
+    plant, warehouse = Plant(), Warehouse(spark)
+    for time in ("1970-01-01 08:00", "08:00", "9999-12-30 08:00"):
+        plant.cycle(at(time))
+    full_processing_run(spark, plant.write(tmp_path), warehouse.root)
+    days = (dt.date(9999, 12, 30) - dt.date(1970, 1, 1)).days + 1
+    counts = warehouse.days.read().selectExpr("count(*)", "count(DISTINCT date)", "sum(total_processes)")
+    assert rows_of(counts) == [(days, days, 3)]
+    assert len({path.parent for path in data_files(warehouse.days.path)}) == 81
+
+
 def test_cursors_are_recovered_from_the_stored_facts_once(spark, data):
     warehouse = Warehouse(spark)
     correlate_events(spark, data["awkward"], warehouse.root)

@@ -89,6 +89,14 @@ def test_interval_join(spark, keep):
     assert announced == (set(intervals) if keep == "intervals" else set())
 
 
+def test_a_long_interval_is_announced_only_on_days_with_events(spark):
+    forever = [(1, at("1970-01-01 00:00"), at("9999-01-01 00:00"))]
+    intervals = table(spark, forever, "key int, opens timestamp_ntz, closes timestamp_ntz")
+    events = table(spark, [(1, at("08:00"), 5)], TIMELINE)
+    joined = interval_join(intervals, events, ["key"], **BOUNDS, keep="intervals")
+    assert rows_of(joined.select("value")) == [(5,), (None,), (None,)]
+
+
 def test_a_crowded_day_is_thinned_to_the_same_first_rows(spark, join_strategy):
     noon = F.lit("2024-01-01 12:00:00").cast("timestamp_ntz")
     events = spark.range(100_000).select(
@@ -177,6 +185,17 @@ def test_copies_of_one_row_are_joined_in_many_tasks(spark, monkeypatch, hot_key)
     assert max(size for _, size, _ in tasks) < 32_000 / 3
 
 
+def test_a_hot_key_that_arrives_in_one_partition_is_joined_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 500)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(0, 32_000, numPartitions=1).selectExpr("id", "0L AS key", "map() AS extra")
+    joined = lookup.Lookup(session.range(1).toDF("key"), ["key"]).join(rows)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 32_000 and max(sizes) < 32_000 / 3
+
+
 def test_lookup_size_counts_text_and_nested_values(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 10_000)
     for large in (F.repeat(F.lit("é"), 6_000), F.array_repeat(F.lit(0.123456), 2_000)):

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from taktline import defaults
 from taktline.functions.clock import clock_time, plus_seconds
 from taktline.models.limits import cycle_time_control_limits
-from taktline.plans.correlation import correlate_single_line, read_facts
+from taktline.plans.correlation import Choice, chosen_windows, correlate, correlate_single_line, read_facts
+from taktline.plans.cursors import StartingPoints
 from taktline.plans.cycles import cycle_milestones
 from taktline.reports.equipment import equipment_time_range
 from taktline.reports.lines import cycle_timeline
 from taktline.reports.orders import linked_line_groups
 from taktline.reports.products import slowest_cycles_per_product
+from taktline.sources.logs import PlantEvents
 from tests.helpers import assert_same_rows, rows_of, table
-from tests.plants import at
+from tests.plants import Plant, at
 
 
 def executed_plan(rows, capsys):
@@ -38,6 +40,42 @@ def test_date_bounds_reach_the_scan_of_the_readings(spark, data, capsys):
         assert "GreaterThanOrEqual(date_field" in plan and "LessThanOrEqual(date_field" in plan
 
 
+def test_one_date_bounds_the_requests_and_scans_by_its_longest_window(spark, tmp_path, capsys):
+    plant, date = Plant(), at("08:00").date()
+    plant.request(at("08:00"))
+    plant.scan(at("2024-01-15 08:00"))
+    plant.reading(at("2024-01-22 08:00"), 63)
+    for time in ("2023-12-01 08:00", "2024-01-22 08:00", "2024-06-01 08:00"):
+        plant.cycle(at(time))
+    events = PlantEvents.read(spark, plant.write(tmp_path))
+
+    plan = executed_plan(chosen_windows(events, Choice.of([date])), capsys)
+    for column in ("code_timestamp", "scanner_timestamp"):
+        assert f"GreaterThanOrEqual({column},2024-01-01" in plan
+        assert f"LessThan({column},2024-01-23" in plan
+    assert [fact.field_24 for fact in correlate(events, [date]).collect()] == [63]
+
+
+@pytest.mark.parametrize("named_lines", [200, 2])
+def test_a_pass_reads_history_only_for_new_and_idle_lines(
+    spark, tmp_path, capsys, monkeypatch, named_lines
+):
+    monkeypatch.setattr("taktline.plans.cursors.NAMED_LINES", named_lines)
+    plant, times = Plant(), [at(f"2024-0{month}-01 08:00") for month in (1, 2, 3)]
+    for line in (1, 2, 3):
+        for time in times:
+            plant.cycle(time, line=line)
+    saved = [(1, times[2]), (2, times[1])]
+    cursors = table(spark, saved, "line_id bigint, last_processed_time timestamp_ntz")
+    pending = StartingPoints(cursors).pending(PlantEvents.read(spark, plant.write(tmp_path)))
+
+    assert rows_of(correlate(pending).groupBy("line_id").count()) == [(1, 5), (2, 10), (3, 15)]
+    if named_lines > 2:
+        for rows, column in ((pending.requests, "code_timestamp"), (pending.scans, "scanner_timestamp")):
+            plan = executed_plan(rows, capsys)
+            assert f"GreaterThanOrEqual({column},2024-03-01" in plan and "EqualTo(line_id,3)" in plan
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, data, capsys):
     plan = executed_plan(slowest_cycles_per_product(spark, data["small"]), capsys)
     assert re.search("WindowGroupLimit .* Partial", plan)

@@ -1,15 +1,20 @@
 """Streams are current after every batch, whatever the order of arrival and wherever they stop."""
 
+import logging
 import threading
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from taktline.jobs.backfill import restate_statistics
 from taktline.registry import available_queries
+from taktline.sinks.table import Table
 from taktline.sinks.warehouse import Warehouse
 from taktline.streaming.alerts import UnmatchedRequestsStream
 from taktline.streaming.boards import LineStatusStream, ScanThroughputStream
-from taktline.streaming.facts import continuous_processing, stream_correlate_events
+from taktline.streaming.facts import PlantStream, continuous_processing, stream_correlate_events
 from taktline.streaming.sessions import stream_operator_sessions
 from tests.helpers import assert_same_rows, assert_tables_match, data_files, rows_of, stated
 from tests.plants import Plant, at, awkward_plant, seconds
@@ -54,6 +59,61 @@ def test_a_late_request_moves_the_only_cycle_of_a_date(spark, tmp_path):
     assert data_files(f"{warehouse.facts.path}/process_date=2024-01-04") == unaffected
 
 
+def test_two_minutes_cost_the_same_however_long_the_day_has_been(spark, tmp_path, monkeypatch):
+    load, opened = Table._load, set()
+
+    def load_and_note(table, folders, root=""):
+        rows = load(table, folders, root)
+        opened.update(urlparse(path).path for path in rows.inputFiles() if table.spec.time)
+        return rows
+
+    def rows_in(paths, root):
+        bulk = ("combined_data", "cycles", "process_statistics", "streams/daily_statistics/events")
+        own = ([path for path in paths if str(path).startswith(f"{root}/{name}/")] for name in bulk)
+        return [sum(pq.read_metadata(path).num_rows for path in files) for files in own]
+
+    def cost_after(hours):
+        plant, folder = Plant(), tmp_path / str(hours)
+        for minutes in range(3, 60 * hours + 31, 3):
+            plant.cycle(at("22:30") - seconds(60 * minutes))
+        job = PlantStream(spark, plant.deliver(folder, "day"))
+        job.run()
+        root = job.warehouse.root
+        before = {str(path): rows_in([path], root) for path in data_files(root)}
+        plant.cycle(at("22:30"), gaps=(30, 10, 30, 5))
+        logs = plant.deliver(folder, "minutes", lambda row: row[-1] >= at("22:30"))
+        opened.clear()
+        job.run()
+        read = [sum(counts) for counts in zip(*(before[path] for path in opened & before.keys()))]
+        written = rows_in(set(map(str, data_files(root))) - before.keys(), root)
+        assert_tables_match(job.warehouse, logs)
+        return read, written
+
+    monkeypatch.setattr(Table, "_load", load_and_note)
+    assert cost_after(4) == cost_after(22) == ([50, 10, 10, 70], [55, 11, 11, 7])
+
+
+def test_a_late_end_changes_a_wait_hours_later_and_totals_are_reported(spark, tmp_path, caplog):
+    plant, warehouse = Plant(), Warehouse(spark)
+    plant.cycle(at("08:00"), gaps=(60, 10, 60))
+    for time in ("08:30", "11:00"):
+        plant.request(at(time))
+    plant.cycle(at("15:00"))
+    continuous_processing(spark, plant.deliver(tmp_path, "early"), warehouse.root)
+    plant.reading(at("08:10"), 59)
+    logs = plant.deliver(tmp_path, "late", lambda row: row[-1] == at("08:10"))
+    with caplog.at_level(logging.INFO, "taktline"):
+        continuous_processing(spark, logs, warehouse.root)
+    assert rows_of(warehouse.processes.read().select("wait_time_minutes")) == [(0.0,), (410.0,)]
+    assert "start: total_records=9, cycles=2" in caplog.text
+    assert "end: total_records=10, cycles=2" in caplog.text
+
+    # A batch job can take over the tables that a stream laid out by hour.
+    plant.cycle(at("14:00"))
+    restate_statistics(spark, plant.deliver(tmp_path, "all"), warehouse.root)
+    assert_tables_match(warehouse, logs)
+
+
 def test_a_window_may_last_for_decades(spark, tmp_path):
     plant, output = Plant(), Warehouse(spark).root
     plant.cycle(at("1970-01-01 08:00"))
