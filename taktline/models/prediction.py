@@ -1,20 +1,21 @@
 """Predict at scan time how long a cycle will take and whether it will finish.
 
-Both models are penalized linear ones over what is known at the scan: the line, product, worker and
-shift, how long the scan took to come, and whether the product has just changed. Codes are hashed,
-so the model's size is bounded and a code it has never seen simply counts as average.
+Both models rest on what is known at the scan: the line, product, worker and shift, how long the scan
+took to come, and whether the product has just changed. Every code has an effect of its own in a
+table, so there can be any number of them, and a code that is not there counts as average. A small
+regression then weighs the four effects and the other figures.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from taktline import defaults
 from taktline.functions.clock import seconds_between, shift_name
 from taktline.functions.columns import named
+from taktline.operators.lookup import Lookup
 from taktline.operators.timeline import look_back
 from taktline.plans.correlation import LINE
 from taktline.plans.cycles import has_plausible_time, is_finished, quality_flags, read_cycles
@@ -37,8 +39,7 @@ NUMBER_FEATURES = ["changeover", "scan_delay", "stray_scan"]
 USUAL_SCAN_SECONDS = 20
 STRAY_SCAN_SECONDS = 240
 
-SLOTS_PER_CODE = 16
-MAX_SLOTS = 2**22
+MAX_STEPS = 300
 
 MODELS = TableSpec(
     "models",
@@ -67,11 +68,42 @@ def with_scan_features(cycles: DataFrame) -> DataFrame:
     )
 
 
+def _code(feature: str) -> Column:
+    """A code as a key under which null is a code like any other."""
+    return F.struct(F.col(feature).alias("value"))
+
+
+def _with_sums(rows: DataFrame, feature: str, effects: Lookup) -> DataFrame:
+    joined = effects.join(rows.withColumn("_code", _code(feature)), "left")
+    return joined.drop("_code").fillna(0, ["_excess", "_cycles"])
+
+
+@dataclass(frozen=True)
+class Model:
+    """Per code feature a table of each code's cycles and their summed excess, and the regression."""
+
+    effects: Mapping[str, Lookup]
+    regression: PipelineModel
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        self.regression.save(f"{path}/regression")
+        for feature, effects in self.effects.items():
+            effects.table.write.parquet(f"{path}/{feature}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Model:
+        """The model in a folder."""
+        tables = {feature: spark.read.parquet(f"{path}/{feature}") for feature in CODE_FEATURES}
+        effects = {feature: Lookup(table, ["_code"]) for feature, table in tables.items()}
+        return cls(effects, PipelineModel.load(f"{path}/regression"))
+
+
 @dataclass(frozen=True)
 class Predictor:
     """One kind of model: what it learns, with which estimator, and how its output is read.
 
-    ``prior_cycles`` sets the penalty, which keeps codes with few cycles close to the average.
+    An effect is shrunk as if its code had ``prior_cycles`` more average cycles.
     """
 
     name: str
@@ -80,47 +112,79 @@ class Predictor:
     prior_cycles: float
     output: Callable[[], Column]
 
-    def fit(self, features: DataFrame, warehouse: Warehouse) -> PipelineModel | None:
-        """Train on ``with_scan_features`` rows and save the model; None if there are no rows."""
-        codes = sum(F.approx_count_distinct(name) for name in CODE_FEATURES)
+    def fit(
+        self, features: DataFrame, warehouse: Warehouse, max_steps: int = MAX_STEPS
+    ) -> Model | None:
+        """Train on ``with_scan_features`` rows and save the model; None if there are no rows.
+
+        A regression that has not converged within ``max_steps`` is an error.
+        """
         examples = features.select(*CODE_FEATURES, *NUMBER_FEATURES, self.label().alias("label"))
-        examples, found = materialize_measuring(examples, rows=F.count("*"), codes=codes)
+        examples, found = materialize_measuring(examples, rows=F.count("*"), mean=F.avg("label"))
         if not found["rows"]:
             return None
-        hasher = FeatureHasher(
-            inputCols=CODE_FEATURES + NUMBER_FEATURES,
-            categoricalCols=CODE_FEATURES,
-            outputCol="features",
-            numFeatures=min(2 ** (SLOTS_PER_CODE * found["codes"]).bit_length(), MAX_SLOTS),
-        )
-        penalty = self.prior_cycles / found["rows"]
-        estimator = self.estimator(regParam=penalty, standardization=False, tol=1e-4, maxIter=40)
-        model = Pipeline(stages=[hasher, estimator]).fit(examples)
+        effects, examples = self._fit_effects(examples, **found)
+        inputs = [*(f"{feature}_effect" for feature in CODE_FEATURES), *NUMBER_FEATURES]
+        estimator = self.estimator(regParam=1 / found["rows"], maxIter=max_steps)
+        stages = [VectorAssembler(inputCols=inputs, outputCol="features"), estimator]
+        regression = Pipeline(stages=stages).fit(materialize(examples.select(*inputs, "label")))
+        if regression.stages[-1].summary.totalIterations >= max_steps:
+            raise ArithmeticError(f"no convergence within {max_steps} steps")
 
         # Each fit gets a folder of its own, and is listed as current only once it is complete.
         path = f"{warehouse.root}/model_versions/{self.name}-{uuid.uuid4().hex}"
-        model.save(path)
+        Model(effects, regression).save(path)
         rows = F.lit(found["rows"]).cast("bigint")
         entry = named(model=F.lit(self.name), path=F.lit(path), training_cycles=rows)
         warehouse.open(MODELS).upsert(warehouse.spark.range(1).select(entry))
-        # Unlike the fitted model, its saved copy holds no session and can be sent to executors.
-        return PipelineModel.load(path)
-
-    def load(self, warehouse: Warehouse) -> PipelineModel | None:
+        # Unlike the fitted regression, its saved copy holds no session and can be sent to executors.
+        return Model(effects, PipelineModel.load(f"{path}/regression"))
+
+    def _fit_effects(
+        self, examples: DataFrame, mean: float, rows: int
+    ) -> tuple[dict[str, Lookup], DataFrame]:
+        """Let each kind of code in turn explain what the earlier ones left unexplained.
+
+        An example's own effects leave it out, of its code's sum and of the mean. Otherwise they
+        would give its label away, and the regression would trust them too much.
+        """
+        effects, left = {}, F.col("unexplained")
+        examples = examples.withColumn("unexplained", F.col("label") - mean)
+        others = F.col("_cycles") - 1
+        excess = F.col("_excess") - left + others * left / max(rows - 1, 1)
+        of_others = F.round(excess / (others + self.prior_cycles), 9)
+        for feature in CODE_FEATURES:
+            codes = examples.groupBy(_code(feature).alias("_code"))
+            sums = codes.agg(*named(_excess=F.sum(left), _cycles=F.count("*")))
+            effects[feature] = Lookup(sums, ["_code"])
+            explained = {f"{feature}_effect": of_others, "unexplained": left - of_others}
+            examples = _with_sums(examples, feature, effects[feature]).withColumns(explained)
+            examples = examples.drop("_excess", "_cycles")
+        return effects, examples
+
+    def load(self, warehouse: Warehouse) -> Model | None:
         """The model that was last saved at this location, if any."""
         entry = warehouse.open(MODELS).read().where(F.col("model") == self.name).first()
-        return PipelineModel.load(entry.path) if entry else None
+        return Model.load(warehouse.spark, entry.path) if entry else None
 
-    def score(self, model: PipelineModel | None, features: DataFrame) -> DataFrame:
+    def score(self, model: Model | None, features: DataFrame) -> DataFrame:
         """Add the prediction, in a column named after the predictor; null without a model."""
         if model is None:
             return features.withColumn(self.name, F.lit(None).cast("double"))
-        return model.transform(features).select(*features.columns, self.output().alias(self.name))
-
-    def backtest(self, features: DataFrame, warehouse: Warehouse, start: dt.date) -> DataFrame:
+        rows, effect = features, F.col("_excess") / (F.col("_cycles") + self.prior_cycles)
+        for feature, effects in model.effects.items():
+            rows = _with_sums(rows, feature, effects).withColumn(f"{feature}_effect", effect)
+            rows = rows.drop("_excess", "_cycles")
+        scored = model.regression.transform(rows)
+        return scored.select(*features.columns, self.output().alias(self.name))
+
+    def backtest(
+        self, features: DataFrame, warehouse: Warehouse, start: dt.date, max_steps: int = MAX_STEPS
+    ) -> DataFrame:
         """Fit on the cycles before ``start`` and score the others."""
         earlier = F.col("process_date") < start
-        return self.score(self.fit(features.where(earlier), warehouse), features.where(~earlier))
+        model = self.fit(features.where(earlier), warehouse, max_steps)
+        return self.score(model, features.where(~earlier))
 
 
 # Effects on time multiply, and the mean of the logarithm comes back as the typical time.
@@ -128,7 +192,7 @@ CYCLE_TIME = Predictor(
     "predicted_seconds",
     label=lambda: F.log("total_seconds"),
     estimator=lambda **settings: LinearRegression(solver="l-bfgs", **settings),
-    prior_cycles=0.25,
+    prior_cycles=1.0,
     output=lambda: F.exp("prediction"),
 )
 
@@ -136,7 +200,7 @@ INCOMPLETE_RISK = Predictor(
     "risk",
     label=lambda: (~is_finished()).cast("double"),
     estimator=lambda **settings: LogisticRegression(family="binomial", **settings),
-    prior_cycles=12.0,
+    prior_cycles=100.0,
     output=lambda: vector_to_array(F.col("probability"))[1],
 )
 
@@ -146,11 +210,12 @@ def predict_cycle_time(
     data_dir: str,
     output_dir: str | None = None,
     start: dt.date = defaults.HOLDOUT_START,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Learn from the regular cycles before ``start``, and predict the time of those from it on."""
     features = with_scan_features(read_cycles(spark, data_dir))
     regular = features.where(is_finished() & has_plausible_time())
-    scored = CYCLE_TIME.backtest(regular, Warehouse(spark, output_dir), start)
+    scored = CYCLE_TIME.backtest(regular, Warehouse(spark, output_dir), start, max_steps)
     return scored.select("line_id", "timestamp_conveyor", "total_seconds", CYCLE_TIME.name)
 
 
@@ -159,8 +224,9 @@ def predict_incomplete_cycles(
     data_dir: str,
     output_dir: str | None = None,
     start: dt.date = defaults.HOLDOUT_START,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Learn from the cycles before ``start``, and score the risk that later ones never finish."""
     features = with_scan_features(read_cycles(spark, data_dir)).withColumns(quality_flags())
-    scored = INCOMPLETE_RISK.backtest(features, Warehouse(spark, output_dir), start)
+    scored = INCOMPLETE_RISK.backtest(features, Warehouse(spark, output_dir), start, max_steps)
     return scored.select("line_id", "timestamp_conveyor", "is_incomplete", INCOMPLETE_RISK.name)

@@ -25,6 +25,7 @@ GAPS = [f"{phase}_seconds" for phase in WORK_PHASES]
 AXES = range(len(GAPS))
 
 CLUSTERS = 4
+MAX_STEPS = 300
 
 # K-means can settle on a poor grouping, so the best of several starts is taken.
 RESTARTS = 3
@@ -68,21 +69,27 @@ def _distances(centres: Sequence[Sequence[float]]) -> Column:
     return F.array(*(sum((own[axis] - centre[axis]) ** 2 for axis in AXES) for centre in centres))
 
 
-def _fit_centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
+def _fit_centres(profiles: DataFrame, clusters: int, max_steps: int) -> list[list[float]]:
     points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    attempts = (KMeans(k=clusters, maxIter=50, tol=1e-3, seed=seed) for seed in range(RESTARTS))
+    attempts = (KMeans(k=clusters, maxIter=max_steps, tol=1e-3, seed=n) for n in range(RESTARTS))
     models = side_by_side(profiles.sparkSession, *(partial(each.fit, points) for each in attempts))
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    settled = [model for model in models if model.summary.numIter < max_steps]
+    if not settled:
+        raise ArithmeticError(f"no convergence within {max_steps} steps")
+    tightest = min(settled, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in tightest.clusterCenters()]
 
 
-def find_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> tuple[DataFrame, DataFrame]:
+def find_clusters(
+    profiles: DataFrame, clusters: int = CLUSTERS, max_steps: int = MAX_STEPS
+) -> tuple[DataFrame, DataFrame]:
     """Cluster materialized profiles by k-means: the rows with ``cluster_id``, and the clusters.
 
     K-means can leave a cluster empty when a few profiles hold nearly all the cycles. Such a cluster
     is restarted at the outermost profile of the widest other one.
     """
-    centres = [[0.0] * len(GAPS)] if profiles.isEmpty() else _fit_centres(profiles, clusters)
+    origin = [0.0] * len(GAPS)
+    centres = [origin] if profiles.isEmpty() else _fit_centres(profiles, clusters, max_steps)
     while True:
         nearest = F.array_min("distances")
         assigned = profiles.withColumn("distances", _distances(centres)).withColumn(
@@ -105,14 +112,19 @@ def find_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> tuple[DataFr
 
 
 def cluster_cycle_profiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = CLUSTERS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clusters: int = CLUSTERS,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Sort the regular cycles into a few groups with similar phase times, and store the centres.
 
-    Times are compared as logarithms, so a slow flip weighs as much as a slow side.
+    Times are compared as logarithms, so a slow flip weighs as much as a slow side. A fit that has
+    not settled within ``max_steps`` is an error.
     """
     profiles = materialize(build_profiles(read_cycles(spark, data_dir).where(~is_overlong())))
-    assigned, summary = find_clusters(profiles, clusters)
+    assigned, summary = find_clusters(profiles, clusters, max_steps)
     Warehouse(spark, output_dir).open(CLUSTER_CENTRES).replace(summary)
     return assigned.select("line_id", "timestamp_conveyor", *GAPS, "cluster_id")
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from taktline.functions.columns import named
 from taktline.operators.lookup import Lookup
+from taktline.workspace import materialize
+
+ENTRIES_PER_PACK = 10_000
 
 
 def conjugate_gradient(
@@ -34,7 +37,7 @@ def conjugate_gradient(
         "stretch": F.sum(image * image / diagonal),
         "curvature": F.sum(direction * image),
     }
-    zero = F.lit(0.0)
+    packs, zero = _pack_columns(couplings, key), F.lit(0.0)
     start = {"solution": zero, "residual": F.col("target"), "direction": zero, "image": zero}
     state = Lookup(unknowns.withColumns(start), key, **sums)
     kept = [F.max(name).alias(name) for name in state.table.columns if name not in (*key, "image")]
@@ -49,9 +52,8 @@ def conjugate_gradient(
         heading = remainder / diagonal + momentum * direction
         moved = {"solution": solution, "residual": remainder, "direction": heading}
         own_terms = state.table.withColumns({**moved, "image": diagonal * heading})
-        other_terms = state.join(couplings).select(
-            "row.*", (F.col("weight") * heading).alias("image")
-        )
+        entries = state.join(packs, skewed=False).select(heading.alias("by"), F.inline("entries"))
+        other_terms = entries.select("row.*", (F.col("weight") * F.col("by")).alias("image"))
         terms = own_terms.unionByName(other_terms, allowMissingColumns=True)
         state = Lookup(terms.groupBy(*key).agg(*kept, *named(image=F.sum(image))), key, **sums)
 
@@ -63,3 +65,11 @@ def conjugate_gradient(
         error = found["error"] - 2 * stride * found["overlap"] + stride**2 * found["stretch"]
         momentum = error / found["error"]
     raise ArithmeticError(f"no convergence within {max_steps} steps")
+
+
+def _pack_columns(couplings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each column's ``entries`` in a few bounded arrays, so that no step meets or counts a hot key."""
+    counts = couplings.groupBy(*key).agg(F.ceil(F.count("*") / ENTRIES_PER_PACK).alias("_packs"))
+    packs = Lookup(counts, key).join(couplings).groupBy(*key, F.pmod(F.hash("row"), F.col("_packs")))
+    entries = F.collect_list(F.struct("row", "weight")).alias("entries")
+    return materialize(packs.agg(entries).select(*key, "entries"))

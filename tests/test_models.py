@@ -219,6 +219,25 @@ def test_predictions_with_next_to_no_history(spark, tmp_path, predict, history):
     assert row[-1] == (pytest.approx(like_the_history) if history else None)
 
 
+def test_every_code_has_its_own_effect_and_an_unseen_one_is_average(spark, tmp_path):
+    plant, times = Plant(), {"fast": 100, "slow": 400, "new": 1, "newer": 1}
+    for number in range(40):
+        product = ("fast", "slow")[number % 2]
+        gaps = (times[product] - 3, 1, 1, 1)
+        plant.cycle(at("06:00") + seconds(600 * number), gaps, (product, "A", ""))
+    for number, product in enumerate(times):
+        plant.cycle(at(f"2024-03-11 08:{number}0"), labels=(product, "A", ""))
+    found = predict_cycle_time(spark, plant.write(tmp_path)).orderBy("timestamp_conveyor").collect()
+    assert [row.predicted_seconds for row in found] == pytest.approx([100, 400, 200, 200], rel=0.05)
+    assert found[2].predicted_seconds == found[3].predicted_seconds
+
+
+@pytest.mark.parametrize("fit", [predict_cycle_time, predict_incomplete_cycles, cluster_cycle_profiles])
+def test_a_fit_that_has_not_converged_is_refused(spark, data, overlapped, fit):
+    with pytest.raises(ArithmeticError, match="no convergence"):
+        overlapped(lambda fit: fit(spark, data["awkward"], max_steps=1))
+
+
 def test_forecast_beats_last_weeks_counts(spark, data):
     found = forecast_line_output(spark, data["medium"]).toPandas()
     counts = stated_frame("cycles", data["medium"]).groupby(["line_id", "process_date"]).size()
