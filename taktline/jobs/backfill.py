@@ -72,7 +72,11 @@ class Repair:
     """
 
     def __init__(
-        self, warehouse: Warehouse, events: PlantEvents, catalog: ProductCatalog, dates: Dates = None
+        self,
+        warehouse: Warehouse,
+        events: PlantEvents,
+        catalog: ProductCatalog,
+        dates: Dates = None,
     ) -> None:
         self._table, rules = warehouse.facts, warehouse.rules
         true = describe_facts(correlate(events, dates, rules), catalog)

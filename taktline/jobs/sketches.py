@@ -48,7 +48,9 @@ def estimate_periods(sketches: DataFrame, periods: DataFrame) -> DataFrame:
     first, last = map(date_literal, sketches.agg(F.min("event_date"), F.max("event_date")).first())
     covered = named(start_date=F.greatest("start_date", first), end_date=F.least("end_date", last))
     periods = valid_periods(periods).withColumn("covered", F.struct(covered))
-    ranges, found = materialize_measuring(valid_periods(periods.select("covered.*")), n=F.count("*"))
+    ranges, found = materialize_measuring(
+        valid_periods(periods.select("covered.*")), n=F.count("*")
+    )
     # A range is a small row but much work. Each share of them gets its own copy of the sketches.
     shares = found["n"] // RANGES_PER_SHARE + 1
     ranges = ranges.withColumn("share", F.pmod(F.hash(*PERIOD), F.lit(shares)))

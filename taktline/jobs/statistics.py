@@ -73,7 +73,8 @@ def refresh_calendar(days: Table, totals: DataFrame, changed: Collection[dt.date
     date, stored, is_changed = F.col("date"), days.read(), on_dates("date", changed)
     was_active = F.when((F.col("total_processes") > 0) & ~is_changed, date).alias("active")
     known = stored.select(date, was_active).union(totals.select(date, date))
-    first, last, *extent = known.agg(F.min("active"), F.max("active"), F.min(date), F.max(date)).first()
+    extremes = known.agg(F.min("active"), F.max("active"), F.min(date), F.max(date))
+    first, last, *extent = extremes.first()
     outdated = date_range(days.spark, first, last).join(stored.where(~is_changed), "date", "anti")
     if extent == [first, last]:
         return days.upsert(finish_days(totals, outdated))
@@ -101,7 +102,9 @@ def _refresh_processes_and_products(
     warehouse.products.replace_dates(product_figures(processes.read(dates), catalog), dates)
 
 
-def _with_former_dates(warehouse: Warehouse, data_dir: str, dates: Dates) -> tuple[DataFrame, Dates]:
+def _with_former_dates(
+    warehouse: Warehouse, data_dir: str, dates: Dates
+) -> tuple[DataFrame, Dates]:
     """The cycles to store and their dates: ``dates``, and any that one of their scans has left.
 
     A late request can take a scan from the date before. Unless that date is recomputed as well, the
@@ -111,7 +114,9 @@ def _with_former_dates(warehouse: Warehouse, data_dir: str, dates: Dates) -> tup
     if dates is None or warehouse.processes.is_empty():
         return cycles, dates
     cycles, scanned = materialize(cycles), F.to_date("code_timestamp")
-    keys = Lookup(cycles.select(*PROCESSES.key), PROCESSES.key, first=F.min(scanned), last=F.max(scanned))
+    keys = Lookup(
+        cycles.select(*PROCESSES.key), PROCESSES.key, first=F.min(scanned), last=F.max(scanned)
+    )
     is_near = scanned.between(*(date_literal(keys.measured[end]) for end in ("first", "last")))
     elsewhere = warehouse.processes.read().where(is_near & ~on_dates("process_date", dates))
     moved = keys.join(elsewhere, "semi", skewed=False)
@@ -203,9 +208,10 @@ def refresh_one_day(
 ) -> DataFrame:
     """Redo a single date in the four statistics tables, and return its process rows.
 
-    This is the cheap way to take in corrected logs. Where the location keeps facts, the date's facts
-    and cycles are redone too, so that later runs keep the correction. Work that ran past midnight
-    stays with its request's date. Another date changes only if it has lost a cycle to this one.
+    This is the cheap way to take in corrected logs. Where the location keeps facts, the date's
+    facts and cycles are redone too, so that later runs keep the correction. Work that ran past
+    midnight stays with its request's date. Another date changes only if it has lost a cycle to this
+    one.
     """
     warehouse = Warehouse(spark, output_dir, rules)
     (cycles, dates), catalog = side_by_side(

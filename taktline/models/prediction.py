@@ -1,8 +1,8 @@
 """Predict at scan time how long a cycle will take and whether it will finish.
 
-Both models rest on what is known at the scan: the line, product, worker and shift, how long the scan
-took to come, and whether the product has just changed. Every code has an effect of its own in a
-table, so there can be any number of them, and a code that is not there counts as average. A small
+Both models rest on what is known at the scan: the line, product, worker and shift, how long the
+scan took to come, and whether the product has just changed. Every code has an effect of its own in
+a table, so there can be any number of them, and a code that is not there counts as average. A small
 regression then weighs the four effects and the other figures.
 """
 
@@ -80,7 +80,7 @@ def _with_sums(rows: DataFrame, feature: str, effects: Lookup) -> DataFrame:
 
 @dataclass(frozen=True)
 class Model:
-    """Per code feature a table of each code's cycles and their summed excess, and the regression."""
+    """Per feature a table of each code's cycles and their summed excess, and the regression."""
 
     effects: Mapping[str, Lookup]
     regression: PipelineModel
@@ -137,7 +137,7 @@ class Predictor:
         rows = F.lit(found["rows"]).cast("bigint")
         entry = named(model=F.lit(self.name), path=F.lit(path), training_cycles=rows)
         warehouse.open(MODELS).upsert(warehouse.spark.range(1).select(entry))
-        # Unlike the fitted regression, its saved copy holds no session and can be sent to executors.
+        # Unlike the fitted regression, its saved copy holds no session and can go to executors.
         return Model(effects, PipelineModel.load(f"{path}/regression"))
 
     def _fit_effects(

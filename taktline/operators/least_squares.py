@@ -68,8 +68,10 @@ def conjugate_gradient(
 
 
 def _pack_columns(couplings: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each column's ``entries`` in a few bounded arrays, so that no step meets or counts a hot key."""
+    """Each column's ``entries`` in a few bounded arrays, so that no step meets a hot key."""
     counts = couplings.groupBy(*key).agg(F.ceil(F.count("*") / ENTRIES_PER_PACK).alias("_packs"))
-    packs = Lookup(counts, key).join(couplings).groupBy(*key, F.pmod(F.hash("row"), F.col("_packs")))
+    packs = Lookup(counts, key).join(couplings).groupBy(
+        *key, F.pmod(F.hash("row"), F.col("_packs"))
+    )
     entries = F.collect_list(F.struct("row", "weight")).alias("entries")
     return materialize(packs.agg(entries).select(*key, "entries"))

@@ -118,7 +118,8 @@ def interval_join(
     dated, crowded, busy_days = _by_day(events, keys, time, raw)
     first, last = _day_number(start), _day_number(end)
     later = F.filter(busy_days, lambda day: (day > first) & (day <= last))
-    days = F.when(last - first > 1, F.array_prepend(later, first)).otherwise(F.sequence(first, last))
+    is_long = last - first > 1
+    days = F.when(is_long, F.array_prepend(later, first)).otherwise(F.sequence(first, last))
     announcements = intervals.select(
         *keys,
         F.explode(days).alias(_DAY),

@@ -16,7 +16,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import bounded_date, date_literal, floor_time, plus_seconds, within_dates
+from taktline.functions.clock import (
+    bounded_date,
+    date_literal,
+    floor_time,
+    plus_seconds,
+    within_dates,
+)
 from taktline.functions.columns import named
 from taktline.functions.status import current_label, current_state, history_text, status_word
 from taktline.operators.lookup import Lookup

@@ -117,13 +117,14 @@ class StartingPoints:
         )
 
     def _scan_bounds(self, lines: DataFrame) -> Column:
-        """A filter that file scans take: one date for most lines, and their own for the earliest."""
+        """A filter for file scans: one date for most lines, and their own for the earliest."""
         starts = self._starts.table.select("line_id", "_date")
         if self._start_day is None:
             unseen = self._starts.join(lines.distinct(), "anti", skewed=False)
             starts = starts.union(unseen.withColumn("_date", date_literal(dt.date.min)))
         earliest = starts.orderBy("_date").limit(NAMED_LINES).collect()
-        common = min(earliest[-1]["_date"] if earliest else dt.date.max, self._start_day or dt.date.max)
+        unnamed_start = earliest[-1]["_date"] if earliest else dt.date.max
+        common = min(unnamed_start, self._start_day or dt.date.max)
         bounds = F.col("event_date") >= date_literal(common)
         for date, behind in groupby(earliest, key=itemgetter("_date")):
             if date < common:

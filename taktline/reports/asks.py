@@ -29,7 +29,8 @@ def read_asks(
     """
     if code is None and start is None and end is None:
         asks = REPORT_PERIODS.read(spark, data_dir).where(F.col("subject_type") == subject)
-        return read_cycles(spark, data_dir), asks.withColumnRenamed("subject_code", f"{subject}_code")
+        periods = asks.withColumnRenamed("subject_code", f"{subject}_code")
+        return read_cycles(spark, data_dir), periods
     if code is None or start is None:
         raise ValueError(f"a single report needs both the {subject} and the start date")
     period = (start, end or start)

@@ -55,19 +55,26 @@ def ideal_times(cycles: DataFrame, standards: DataFrame) -> DataFrame:
 
 def rate_shifts(shifts: DataFrame, cycles: DataFrame, standards: DataFrame) -> DataFrame:
     """Add to ``planned_shifts`` the figures of ``shift_effectiveness``."""
-    is_regular = F.least(*(F.zeroifnull(seconds_between(*ends)) for ends in WORK_PHASES.values())) > 0
+    phases = (F.zeroifnull(seconds_between(*ends)) for ends in WORK_PHASES.values())
+    is_regular = F.least(*phases) > 0
     spans = ["line_id", *PRODUCT, "first_equipment", "closed_at", "total_seconds"]
-    cycles = materialize(cycles.select(*spans, *named(finished=is_finished(), is_regular=is_regular)))
+    cycles = materialize(
+        cycles.select(*spans, *named(finished=is_finished(), is_regular=is_regular))
+    )
     pace = F.least(F.try_divide("ideal", "total_seconds"), F.lit(1.0))
-    paced = Lookup(ideal_times(cycles, standards), PRODUCT).join(cycles, "left").withColumn("pace", pace)
+    ideals = Lookup(ideal_times(cycles, standards), PRODUCT)
+    paced = ideals.join(cycles, "left").withColumn("pace", pace)
     shifts = materialize(shifts)
 
     # A shift is busy for all of each cycle that closes in it. The part that a cycle had run before
     # the shift's start is taken off, and the part that one has run by its end is added.
-    closing = interval_join(shifts, paced, LINE, start="shift_start", end="shift_end", time="closed_at")
-    ends = F.stack(F.lit(2), "shift_start", F.lit(-1), "shift_end", F.lit(1)).alias("moment", "sign")
+    closing = interval_join(
+        shifts, paced, LINE, start="shift_start", end="shift_end", time="closed_at"
+    )
+    ends = F.stack(F.lit(2), "shift_start", F.lit(-1), "shift_end", F.lit(1))
+    moments = shifts.select("*", ends.alias("moment", "sign"))
     running = interval_join(
-        paced, shifts.select("*", ends), LINE, start="first_equipment", end="closed_at", time="moment"
+        paced, moments, LINE, start="first_equipment", end="closed_at", time="moment"
     ).where(F.col("moment") < F.col("closed_at"))
 
     def worked(rows: DataFrame, seconds: Column, *more: str) -> DataFrame:
@@ -98,9 +105,11 @@ def shift_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``availability`` is the share of the planned time, without breaks, in which cycles ran; a cycle
     across a shift's end is divided. ``performance`` is the share of that time which the products
-    would need at their ideal pace; a cycle that beats it, or has none, loses nothing. ``quality`` is
-    the share of the cycles closed in the shift that finished, however long they took. Each lies
+    would need at their ideal pace; a cycle that beats it, or has none, loses nothing. ``quality``
+    is the share of the cycles closed in the shift that finished, however long they took. Each lies
     between 0 and 1, and a shift that stood still or finished nothing scores 0.
     """
     shifts = planned_shifts(SHIFT_CALENDAR.read(spark, data_dir))
-    return rate_shifts(shifts, read_cycles(spark, data_dir), PRODUCT_STANDARDS.read(spark, data_dir))
+    return rate_shifts(
+        shifts, read_cycles(spark, data_dir), PRODUCT_STANDARDS.read(spark, data_dir)
+    )

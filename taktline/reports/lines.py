@@ -34,7 +34,9 @@ def cycle_timeline(spark: SparkSession, data_dir: str, dates: Dates = None) -> D
     line_day = Window.partitionBy("line_id", "process_date").orderBy("timestamp_conveyor")
     details = ["timestamp_conveyor", "product_code", "operator_code", "total_seconds"]
     line_position = F.row_number().over(line_day).cast("bigint").alias("line_position")
-    cycles = read_cycles(spark, data_dir, dates).select("process_date", "line_id", line_position, *details)
+    cycles = read_cycles(spark, data_dir, dates).select(
+        "process_date", "line_id", line_position, *details
+    )
     return (
         number_rows(cycles, ["process_date"], ["timestamp_conveyor", "line_id"], "day_position")
         .select("process_date", "day_position", "line_id", "line_position", *details)

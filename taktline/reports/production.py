@@ -7,7 +7,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline import defaults
@@ -30,7 +30,9 @@ LEVELS = {
 
 RULE_SETS = {
     "current": USUAL_RULES,
-    "proposed": Rules(30 * MINUTE, 15 * MINUTE, completed_words=(59, 63, 123, 127), audit_bits=(32,)),
+    "proposed": Rules(
+        30 * MINUTE, 15 * MINUTE, completed_words=(59, 63, 123, 127), audit_bits=(32,)
+    ),
 }
 
 _RULE_SET = """rule_set: string, open_window_seconds: bigint, overlong_seconds: bigint,
@@ -55,7 +57,7 @@ def production_report(
     cycles = read_cycles(spark, data_dir, Choice([(start, end or start)], operator, product), rules)
     columns = LEVELS["detail"]
 
-    def group(level: str):
+    def group(level: str) -> Column:
         keys = {name: F.when(F.lit(name in LEVELS[level]), F.col(name)) for name in columns}
         return F.struct(*named(level=F.lit(level), **keys))
 
@@ -81,7 +83,9 @@ def count_under_rules(events: PlantEvents, rule_sets: Mapping[str, Rules]) -> Da
     The logs are correlated once, with the longest open window. A shorter one only loses the facts
     whose reading or scan comes too late for it.
     """
-    widest = max(rule_sets.values(), key=lambda rules: rules.open_window_seconds, default=USUAL_RULES)
+    widest = max(
+        rule_sets.values(), key=lambda rules: rules.open_window_seconds, default=USUAL_RULES
+    )
     windows = windows_with_scans(events.requests, events.scans, widest)
     listed = [
         {"rule_set": name, **asdict(rules), "audit_mask": sum(set(rules.audit_bits))}
@@ -90,14 +94,18 @@ def count_under_rules(events: PlantEvents, rule_sets: Mapping[str, Rules]) -> Da
     each_set = F.inline(F.from_json(F.lit(json.dumps(listed)), f"array<struct<{_RULE_SET}>>"))
 
     time, word = F.col("timestamp_equipment"), F.col("field_24")
-    end = F.coalesce("next_conveyor", plus_seconds("timestamp_conveyor", F.col("open_window_seconds")))
+    end = F.coalesce(
+        "next_conveyor", plus_seconds("timestamp_conveyor", F.col("open_window_seconds"))
+    )
     counts = (F.col("code_timestamp") <= end) & (time <= end)
     process_end = F.min(F.when(counts & has_milestone(word, "process_end"), time))
     closed = F.coalesce(process_end, F.max(F.when(counts, time)))
+    total_seconds = seconds_between(F.min(F.when(counts, time)), closed)
+    is_interrupted = F.isnotnull("next_conveyor") & ~F.col("is_audited")
     per_window = named(
         facts=F.count_if(counts),
         is_completed=F.count_if(counts & F.array_contains("completed_words", word)) > 0,
-        is_overlong=seconds_between(F.min(F.when(counts, time)), closed) > F.max("overlong_seconds"),
+        is_overlong=total_seconds > F.max("overlong_seconds"),
         is_audited=F.count_if(counts & (word.bitwiseAND(F.col("audit_mask")) != 0)) > 0,
     )
     return (
@@ -113,7 +121,7 @@ def count_under_rules(events: PlantEvents, rule_sets: Mapping[str, Rules]) -> Da
                 cycles=F.count_if(F.col("facts") > 0),
                 completed_cycles=F.count_if("is_completed"),
                 discarded_cycles=F.count_if("is_overlong"),
-                interrupted_requests=F.count_if(F.isnotnull("next_conveyor") & ~F.col("is_audited")),
+                interrupted_requests=F.count_if(is_interrupted),
             )
         )
     )

@@ -38,7 +38,8 @@ def _finished_cycles(spark: SparkSession, data_dir: str, dates: Dates = None) ->
 
 def active_products(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """List what was made on each date."""
-    return read_cycles(spark, data_dir, dates).select("process_date", "product_code").dropna().distinct()
+    cycles = read_cycles(spark, data_dir, dates)
+    return cycles.select("process_date", "product_code").dropna().distinct()
 
 
 def product_period_statistics(

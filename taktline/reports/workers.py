@@ -27,7 +27,8 @@ def _staffed_cycles(spark: SparkSession, data_dir: str, dates: Dates = None) ->
 
 def active_operators(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """List who worked on each date."""
-    return _staffed_cycles(spark, data_dir, dates).select("process_date", "operator_code").distinct()
+    cycles = _staffed_cycles(spark, data_dir, dates)
+    return cycles.select("process_date", "operator_code").distinct()
 
 
 def operator_period_statistics(

@@ -59,7 +59,9 @@ class Stretches:
                 cuts[date].update(range(max(last - RECENT_HOURS, opened + 1), last + 1))
 
         def entry(date: dt.date) -> str:
-            ends = (min(end for end in (*cuts[date], _LAST_HOUR) if end >= n) for n in range(DAY_HOURS))
+            ends = (
+                min(end for end in (*cuts[date], _LAST_HOUR) if end >= n) for n in range(DAY_HOURS)
+            )
             return f"{first_hour_of(date)}, array({', '.join(map(str, ends))})"
 
         if entries := ", ".join(entry(date) for date in cuts if cuts[date] != {_LAST_HOUR}):

@@ -294,7 +294,7 @@ class Table:
     def _rewrite(
         self, folders: Sequence[str], rows: DataFrame, scope: Lookup | None, **keys: Column
     ) -> None:
-        """Replace the folders' rows in ``scope``, which may use further ``keys`` derived from them."""
+        """Replace the folders' rows in ``scope``, which may use further derived ``keys``."""
         stored = self._load(folders)
         if self.spec.audited:
             rows = self._merged(stored, rows).where(_IS_NEW).drop(_IS_NEW)

@@ -87,7 +87,9 @@ class Revision:
 
     def read(self, table: Table) -> DataFrame:
         """The rows that a table holds for the outdated lines and hours."""
-        return self.restrict(table.read_hours([(hour, hour) for hour in self.hours]), table.spec.time)
+        return self.restrict(
+            table.read_hours([(hour, hour) for hour in self.hours]), table.spec.time
+        )
 
     def apply(self, table: Table, rows: DataFrame) -> None:
         """Put ``rows`` in place of the outdated ones."""
@@ -160,7 +162,9 @@ class EventArchive:
         reach = named(_first=F.min("hour"), _last=F.max("last_needed"))
         lines = Lookup(line_hours.table.groupBy(LINE).agg(*reach), LINE)
         is_needed = hour_number("event_time").between(F.col("_first"), F.col("_last"))
-        events = PlantEvents.from_stacked(lines.join(self.events.read_hours(spans)).where(is_needed))
+        events = PlantEvents.from_stacked(
+            lines.join(self.events.read_hours(spans)).where(is_needed)
+        )
         return Revision(line_hours, {first for first, _ in spans}, events, self.state.rules)
 
 

@@ -124,7 +124,9 @@ class WorkOrderProgressStream(StreamingJob):
         # Every scan that has just won or lost a window is among the revision's events.
         changed = Lookup(revision.events.scans.select(ORDER_ITEM).dropna().distinct(), ORDER_ITEM)
         last_dates = F.collect_set(F.to_date("last_scan"))
-        stored, old = materialize_measuring(changed.join(self.table.read(), "semi"), dates=last_dates)
+        stored, old = materialize_measuring(
+            changed.join(self.table.read(), "semi"), dates=last_dates
+        )
         other_days = stored.select(*ORDER_ITEM, F.inline("days")).distinct()
 
         sums = named(

@@ -74,7 +74,9 @@ class PlantStream(FactsStream):
         )
         windows, dates = materialize(revision.matched_windows()), revision.dates
         self.revise_facts(revision, windows, catalog)
-        cycles = _with_hour(materialize(build_cycles(revision.read(warehouse.facts), revision.rules)))
+        cycles = _with_hour(
+            materialize(build_cycles(revision.read(warehouse.facts), revision.rules))
+        )
 
         last_cycle = F.max(F.struct("timestamp_conveyor", "process_end")).alias("last_cycle")
         fresh = materialize(Subtotals.of(cycles, LINE_HOUR, last_cycle).rows)

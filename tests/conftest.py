@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+import inspect
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from taktline.session import local_session
+from taktline.sinks.table import Table
 from tests.plants import Plant, awkward_plant, worked_day
 
 
@@ -22,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setSystemProperty("derby.system.home", str(scratch))
     yield session
+    _pool.shutdown(cancel_futures=True)
     session.stop()
 
 
@@ -46,25 +50,60 @@ def data(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     )
 
 
-@pytest.fixture(scope="session")
-def _started(spark: SparkSession) -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
-    pool = ThreadPoolExecutor(5)
-    yield pool, {}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.fixture
-def overlapped(request: pytest.FixtureRequest, _started) -> Callable:
-    """Call ``work`` with this case's parameters, starting the test's other cases alongside.
-
-    On inputs this small Spark mostly plans on one thread, so overlapping the cases saves minutes.
-    """
-    pool, futures = _started
-
-    def result(work: Callable):
-        for item in request.session.items:
-            if item.function is request.function and item.nodeid not in futures:
-                futures[item.nodeid] = pool.submit(work, **item.callspec.params)
-        return futures[request.node.nodeid].result()
-
-    return result
+def failing_write(monkeypatch: pytest.MonkeyPatch) -> Callable:
+    """A context that expects the job inside to stop at its write to the named table."""
+    save = Table._save
+
+    @contextmanager
+    def expect_failure(table_name: str) -> Iterator[None]:
+        def save_or_fail(table: Table, *arguments) -> None:
+            if table.spec.name == table_name:
+                raise OSError("made to fail")
+            save(table, *arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+            patch.setattr(Table, "_save", save_or_fail)
+            yield
+
+    return expect_failure
+
+
+# On inputs this small Spark mostly plans on one thread, so overlapping tests saves many minutes.
+# Tests run side by side if they need only harmless fixtures, or beyond those the same shared ones.
+_HARMLESS = {"spark", "data", "tmp_path", "tmp_path_factory", "request"}
+_SHARED = {"everything_is_large", "warehouse", "three_days"}
+_pool = ThreadPoolExecutor(6)
+_started: dict[str, Future] = {}
+
+
+def _parameters(item: pytest.Function) -> dict:
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def _group(item: pytest.Function) -> list[str] | None:
+    """The shared fixtures of a test that can overlap with others, else None."""
+    needed = set(item.fixturenames) - _HARMLESS - _parameters(item).keys()
+    return sorted(needed) if "spark" in item.fixturenames and needed <= _SHARED else None
+
+
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    items.sort(key=lambda item: (_group(item) is None, _group(item) or []))
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Let the first test of a group start them all, and each wait for its own outcome."""
+    if (group := _group(pyfuncitem)) is None:
+        return None
+    if pyfuncitem.nodeid not in _started:
+        fixture = pyfuncitem.funcargs["request"].getfixturevalue
+        shared = {name: fixture(name) for name in ("spark", "data", "tmp_path_factory", *group)}
+        for item in pyfuncitem.session.items:
+            if _group(item) == group:
+                given = {**shared, **_parameters(item)}
+                given["tmp_path"] = shared["tmp_path_factory"].mktemp("case")
+                asked = {name: given[name] for name in inspect.signature(item.function).parameters}
+                _started[item.nodeid] = _pool.submit(item.function, **asked)
+    _started[pyfuncitem.nodeid].result()
+    return True

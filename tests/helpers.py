@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,7 +12,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from taktline.plain_sql import plain_sql
-from taktline.sinks.table import Table
 from taktline.sinks.warehouse import Warehouse
 
 
@@ -72,21 +70,6 @@ def table(spark, rows: list[tuple], columns: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, schema), frame.schema)
 
 
-@contextmanager
-def failing_write(table_name):
-    """Expect the job inside to stop at its write to the named table."""
-    save = Table._save
-
-    def save_or_fail(table, *arguments):
-        if table.spec.name == table_name:
-            raise OSError("made to fail")
-        save(table, *arguments)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made to fail"):
-        patch.setattr(Table, "_save", save_or_fail)
-        yield
-
-
 def assert_tables_match(warehouse: Warehouse, data_dir: str) -> None:
     """The five data tables and the cursors hold what the whole logs give."""
     assert_same_rows(warehouse.facts.read(), stated("correlate_events", data_dir))

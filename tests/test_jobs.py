@@ -28,14 +28,7 @@ from taktline.rules import Rules
 from taktline.sinks.warehouse import Warehouse
 from taktline.sources.files import CURSOR_WRITES, SchemaMismatch
 from taktline.sources.logs import ALL_LOGS, READINGS
-from tests.helpers import (
-    assert_same_rows,
-    assert_tables_match,
-    data_files,
-    failing_write,
-    rows_of,
-    stated,
-)
+from tests.helpers import assert_same_rows, assert_tables_match, data_files, rows_of, stated
 from tests.plants import ODD_TIMES, Plant, at, seconds, worked_day
 
 REPEATABLE = [
@@ -57,17 +50,14 @@ REPEATABLE = [
 
 
 @pytest.mark.parametrize("name", REPEATABLE)
-def test_a_second_run_changes_nothing(spark, data, overlapped, name):
-    def run_twice(name):
-        job, output = available_queries()[name], Warehouse(spark).root
-        job(spark, data["awkward"], output)
-        return job(spark, data["awkward"], output).toArrow()
-
-    assert_same_rows(overlapped(run_twice), stated(name, data["awkward"]))
+def test_a_second_run_changes_nothing(spark, data, name):
+    job, output = available_queries()[name], Warehouse(spark).root
+    job(spark, data["awkward"], output)
+    assert_same_rows(job(spark, data["awkward"], output).toArrow(), stated(name, data["awkward"]))
 
 
 @pytest.mark.parametrize("failing", ["combined_data", "process_statistics", "cycles", "cursors"])
-def test_a_run_that_stopped_is_completed_by_the_next(spark, data, failing):
+def test_a_run_that_stopped_is_completed_by_the_next(spark, data, failing, failing_write):
     warehouse = Warehouse(spark)
     with failing_write(failing):
         full_processing_run(spark, data["worked"], warehouse.root)
@@ -82,18 +72,15 @@ def test_a_run_that_stopped_is_completed_by_the_next(spark, data, failing):
 @pytest.mark.parametrize(
     "name", ["resume_from_cursor", "full_processing_run", "stream_operator_sessions"]
 )
-def test_times_at_the_ends_of_the_calendar_stop_no_job(spark, tmp_path_factory, overlapped, name):
-    def run_with_unset_times(name):
-        plant, logged = Plant(), at("2024-03-05 08:00")
-        plant.cycle(logged)
-        for line, unset in enumerate((dt.datetime.min, at("9999-12-31 23:59:58")), start=2):
-            plant.request(unset, line, logged)
-            plant.scan(unset + seconds(1), line=line, logged=logged)
-            plant.add(CURSOR_WRITES, line, str(unset), logged)
-        logs = plant.write(tmp_path_factory.mktemp(name))
-        assert_same_rows(available_queries()[name](spark, logs).toArrow(), stated(name, logs))
-
-    overlapped(run_with_unset_times)
+def test_times_at_the_ends_of_the_calendar_stop_no_job(spark, tmp_path, name):
+    plant, logged = Plant(), at("2024-03-05 08:00")
+    plant.cycle(logged)
+    for line, unset in enumerate((dt.datetime.min, at("9999-12-31 23:59:58")), start=2):
+        plant.request(unset, line, logged)
+        plant.scan(unset + seconds(1), line=line, logged=logged)
+        plant.add(CURSOR_WRITES, line, str(unset), logged)
+    logs = plant.write(tmp_path)
+    assert_same_rows(available_queries()[name](spark, logs).toArrow(), stated(name, logs))
 
 
 def test_scheduled_runs_extend_an_open_cycle_and_report_totals(spark, tmp_path, caplog):
@@ -111,7 +98,9 @@ def test_scheduled_runs_extend_an_open_cycle_and_report_totals(spark, tmp_path,
     assert "start: total_records=9," in caplog.text and "end: total_records=29," in caplog.text
 
 
-def test_an_idle_line_costs_its_old_date_nothing_until_it_gains_a_reading(spark, tmp_path):
+def test_an_idle_line_costs_its_old_date_nothing_until_it_gains_a_reading(
+    spark, tmp_path, failing_write
+):
     plant, warehouse = Plant(), Warehouse(spark)
 
     def old_files():
@@ -172,7 +161,9 @@ def test_backfill_repairs_facts_and_statistics_and_then_finds_nothing(spark, dat
     assert data_files(warehouse.root) == repaired
 
 
-def test_a_restatement_that_stopped_is_completed_and_spares_what_holds(spark, tmp_path):
+def test_a_restatement_that_stopped_is_completed_and_spares_what_holds(
+    spark, tmp_path, failing_write
+):
     plant, warehouse = Plant(), Warehouse(spark)
     for time in ("08:00", "++08:00", "++09:00"):
         plant.cycle(at(time), gaps=(60, 10, 60))
@@ -194,21 +185,19 @@ def test_a_restatement_that_stopped_is_completed_and_spares_what_holds(spark, tm
 
 
 @pytest.mark.parametrize("dates", [None, [dt.date(2024, 1, 1)]], ids=["all_dates", "one_date"])
-def test_a_cycle_that_moves_across_midnight_is_stored_once(spark, tmp_path_factory, overlapped, dates):
-    def run_before_and_after_a_late_request(dates):
-        plant, warehouse, folder = Plant(), Warehouse(spark), tmp_path_factory.mktemp("moved")
-        plant.request(at("2023-12-31 23:58:00"))
-        plant.cycle(at("00:01:00"))
-        plant.cycle(at("+++08:00:00"), line=2)
-        jobs = [product_statistics, *([] if dates else [operator_statistics, daily_statistics])]
-        for is_late, chosen in ((False, None), (True, dates)):
-            logs = plant.deliver(folder, str(is_late), lambda row: (row[-1] == at("00:01")) == is_late)
-            for job in jobs:
-                job(spark, logs, warehouse.root, chosen)
-        for table in (warehouse.processes, warehouse.products) if dates else warehouse.statistics_tables():
-            assert_same_rows(table.read(), stated(table.spec.name, logs))
-
-    overlapped(run_before_and_after_a_late_request)
+def test_a_cycle_that_moves_across_midnight_is_stored_once(spark, tmp_path, dates):
+    plant, warehouse = Plant(), Warehouse(spark)
+    plant.request(at("2023-12-31 23:58:00"))
+    plant.cycle(at("00:01:00"))
+    plant.cycle(at("+++08:00:00"), line=2)
+    jobs = [product_statistics, *([] if dates else [operator_statistics, daily_statistics])]
+    for late, chosen in ((False, None), (True, dates)):
+        logs = plant.deliver(tmp_path, str(late), lambda row: (row[-1] == at("00:01")) == late)
+        for job in jobs:
+            job(spark, logs, warehouse.root, chosen)
+    others = [] if dates else [warehouse.operators, warehouse.days]
+    for table in (warehouse.processes, warehouse.products, *others):
+        assert_same_rows(table.read(), stated(table.spec.name, logs))
 
 
 @pytest.mark.parametrize("first_job", [correlate_events, advance_cursor])
@@ -246,7 +235,9 @@ def test_other_rules_reach_every_table_of_a_run(spark, data):
     assert [row.is_discarded for row in rows] == [0, 1, 0, 1, 0, 1] and not rows[-1].is_incomplete
     assert warehouse.days.read().first().completed_processes == 2
     warned = warehouse.open(WARNINGS).read().where("warning = 'interrupted'").collect()
-    assert {row.timestamp_conveyor for row in warned} == set(map(at, ("08:20", "08:30", "08:40", "09:40")))
+    assert {row.timestamp_conveyor for row in warned} == set(
+        map(at, ("08:20", "08:30", "08:40", "09:40"))
+    )
 
 
 def test_stray_years_fill_the_calendar_without_a_folder_per_month(spark, tmp_path):
@@ -255,7 +246,9 @@ def test_stray_years_fill_the_calendar_without_a_folder_per_month(spark, tmp_pat
         plant.cycle(at(time))
     full_processing_run(spark, plant.write(tmp_path), warehouse.root)
     days = (dt.date(9999, 12, 30) - dt.date(1970, 1, 1)).days + 1
-    counts = warehouse.days.read().selectExpr("count(*)", "count(DISTINCT date)", "sum(total_processes)")
+    counts = warehouse.days.read().selectExpr(
+        "count(*)", "count(DISTINCT date)", "sum(total_processes)"
+    )
     assert rows_of(counts) == [(days, days, 3)]
     assert len({path.parent for path in data_files(warehouse.days.path)}) == 81
 

@@ -67,8 +67,8 @@ def trimmed_limits(product, times):
 
 
 @pytest.mark.parametrize("name", MODELS)
-def test_empty_logs_give_no_rows(spark, data, overlapped, name):
-    assert overlapped(lambda name: MODELS[name](spark, data["empty"]).collect()) == []
+def test_empty_logs_give_no_rows(spark, data, name):
+    assert MODELS[name](spark, data["empty"]).collect() == []
 
 
 @pytest.mark.parametrize("dataset", ["awkward", "medium"])
@@ -115,14 +115,14 @@ def test_a_state_that_never_leads_to_the_end_has_no_chance(spark, tmp_path):
 
 
 @pytest.mark.parametrize("dataset", ["awkward", "small"])
-def test_effects_minimize_the_penalized_error(spark, data, overlapped, dataset):
+def test_effects_minimize_the_penalized_error(spark, data, dataset):
     cycles = regular_cycles(data[dataset]).dropna(subset=["operator_code", "product_code"])
     blocks = {name: pd.get_dummies(cycles[f"{name}_code"]) for name in ("operator", "product")}
     design, mean = pd.concat(blocks, axis=1).astype(int), cycles.total_seconds.mean()
     normal = design.T @ design + 10 * np.eye(design.shape[1])
     effects = np.linalg.solve(normal, design.T @ (cycles.total_seconds - mean))
     expected = [(*level, n, mean + e) for (level, n), e in zip(design.sum().items(), effects)]
-    found = overlapped(lambda dataset: operator_product_effects(spark, data[dataset]))
+    found = operator_product_effects(spark, data[dataset])
     assert_same_rows(found, expected)
 
 
@@ -232,10 +232,12 @@ def test_every_code_has_its_own_effect_and_an_unseen_one_is_average(spark, tmp_p
     assert found[2].predicted_seconds == found[3].predicted_seconds
 
 
-@pytest.mark.parametrize("fit", [predict_cycle_time, predict_incomplete_cycles, cluster_cycle_profiles])
-def test_a_fit_that_has_not_converged_is_refused(spark, data, overlapped, fit):
+@pytest.mark.parametrize(
+    "fit", [predict_cycle_time, predict_incomplete_cycles, cluster_cycle_profiles]
+)
+def test_a_fit_that_has_not_converged_is_refused(spark, data, fit):
     with pytest.raises(ArithmeticError, match="no convergence"):
-        overlapped(lambda fit: fit(spark, data["awkward"], max_steps=1))
+        fit(spark, data["awkward"], max_steps=1)
 
 
 def test_forecast_beats_last_weeks_counts(spark, data):

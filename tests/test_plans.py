@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from taktline import defaults
 from taktline.functions.clock import clock_time, plus_seconds
 from taktline.models.limits import cycle_time_control_limits
-from taktline.plans.correlation import Choice, chosen_windows, correlate, correlate_single_line, read_facts
+from taktline.plans.correlation import (
+    Choice,
+    chosen_windows,
+    correlate,
+    correlate_single_line,
+    read_facts,
+)
 from taktline.plans.cursors import StartingPoints
 from taktline.plans.cycles import cycle_milestones
 from taktline.reports.equipment import equipment_time_range
@@ -71,9 +77,12 @@ def test_a_pass_reads_history_only_for_new_and_idle_lines(
 
     assert rows_of(correlate(pending).groupBy("line_id").count()) == [(1, 5), (2, 10), (3, 15)]
     if named_lines > 2:
-        for rows, column in ((pending.requests, "code_timestamp"), (pending.scans, "scanner_timestamp")):
+        for rows, column in (
+            (pending.requests, "code_timestamp"), (pending.scans, "scanner_timestamp")
+        ):
             plan = executed_plan(rows, capsys)
-            assert f"GreaterThanOrEqual({column},2024-03-01" in plan and "EqualTo(line_id,3)" in plan
+            assert f"GreaterThanOrEqual({column},2024-03-01" in plan
+            assert "EqualTo(line_id,3)" in plan
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, data, capsys):

@@ -30,17 +30,13 @@ ARRIVAL_ORDERS = {
 
 @pytest.mark.parametrize("order", ARRIVAL_ORDERS)
 @pytest.mark.parametrize("name", STREAMS)
-def test_the_table_is_current_after_each_restart(spark, tmp_path_factory, overlapped, name, order):
-    def deliver_in_parts(name, order):
-        plant, output = awkward_plant(seed=2), Warehouse(spark).root
-        folder = tmp_path_factory.mktemp(f"{name}-{order}")
-        for part in range(3):
-            logs = plant.deliver(folder, str(part), lambda row: ARRIVAL_ORDERS[order](row) == part)
-            assert_same_rows(STREAMS[name](spark, logs, output), stated(name, logs))
-        if STREAMS[name] is continuous_processing:
-            assert_tables_match(Warehouse(spark, output), logs)
-
-    overlapped(deliver_in_parts)
+def test_the_table_is_current_after_each_restart(spark, tmp_path, name, order):
+    plant, output = awkward_plant(seed=2), Warehouse(spark).root
+    for part in range(3):
+        logs = plant.deliver(tmp_path, str(part), lambda row: ARRIVAL_ORDERS[order](row) == part)
+        assert_same_rows(STREAMS[name](spark, logs, output), stated(name, logs))
+    if STREAMS[name] is continuous_processing:
+        assert_tables_match(Warehouse(spark, output), logs)
 
 
 def test_a_late_request_moves_the_only_cycle_of_a_date(spark, tmp_path):

@@ -71,7 +71,9 @@ def test_a_line_without_a_failure_has_no_mean_between_failures(spark, tmp_path):
     plant = Plant()
     for line, outcomes in {1: "+", 2: "+--++-", 3: "-"}.items():
         for number, outcome in enumerate(outcomes):
-            plant.cycle(at(f"08:{number}0"), lasting(99) if outcome == "+" else UNFINISHED, line=line)
+            plant.cycle(
+                at(f"08:{number}0"), lasting(99) if outcome == "+" else UNFINISHED, line=line
+            )
     assert_same_rows(
         line_reliability(spark, plant.write(tmp_path)),
         [(1, 1, 0, 0, None, None), (2, 6, 2, 2, 1.5, 1_200.0), (3, 1, 1, 1, 0.0, None)],
@@ -114,7 +116,9 @@ def test_exactly_five_deviations_is_no_outlier(spark, tmp_path):
 
 def test_cycles_that_only_touch_are_no_double_booking(spark, tmp_path):
     plant = Plant()
-    starts = [("touching", "08:00:00"), ("touching", "08:01:40"), ("two", "23:59:00"), ("two", "23:59:30")]
+    starts = [
+        ("touching", "08:00:00"), ("touching", "08:01:40"), ("two", "23:59:00"), ("two", "23:59:30")
+    ]
     for line, (badge, time) in enumerate(starts):
         plant.cycle(at(time), lasting(100), ("P1", badge, "WO1"), line)
     expected = [("two", 70, 130, 2, at("23:59:50"))]
@@ -175,7 +179,8 @@ def three_days(tmp_path_factory):
         plant.cycle(at(time), lasting(total))
     plant.cycle(at("+08:00"), UNFINISHED, (None, "", None), line=2)
     for subject, code in (("operator", "OP1"), ("product", "P1")):
-        for ask in [(code, MONDAY, TUESDAY)] * 2 + [(code, TUESDAY, MONDAY), ("idle", MONDAY, MONDAY)]:
+        twice = [(code, MONDAY, TUESDAY)] * 2
+        for ask in (*twice, (code, TUESDAY, MONDAY), ("idle", MONDAY, MONDAY)):
             plant.add(REPORT_PERIODS, subject, *ask)
     return plant.write(tmp_path_factory.mktemp("three_days"))
 
@@ -195,7 +200,9 @@ def test_a_products_period_is_taken_over_its_cycles_and_not_its_days(spark, thre
 
 
 def test_who_and_what_was_active_on_one_date(spark, three_days):
-    assert_same_rows(active_operators(spark, three_days, [TUESDAY]), [(TUESDAY, "OP1"), (TUESDAY, "")])
+    assert_same_rows(
+        active_operators(spark, three_days, [TUESDAY]), [(TUESDAY, "OP1"), (TUESDAY, "")]
+    )
     assert_same_rows(active_products(spark, three_days, [TUESDAY]), [(TUESDAY, "P1")])
 
 
@@ -214,9 +221,9 @@ def test_every_level_of_the_production_report_has_the_chosen_cycles(spark, three
 
 
 @pytest.mark.parametrize("name", ["cycle_waits", "cycle_timeline", "cycle_completion_audit"])
-def test_a_report_on_some_dates_is_that_part_of_the_whole(spark, data, overlapped, name):
+def test_a_report_on_some_dates_is_that_part_of_the_whole(spark, data, name):
     dates = [dt.date(2024, 2, 18), dt.date(2024, 2, 29)]
-    found = overlapped(lambda name: available_queries()[name](spark, data["awkward"], dates).collect())
+    found = available_queries()[name](spark, data["awkward"], dates).collect()
     rows = stated(name, data["awkward"]).to_pylist()
     dated = [(row.get("process_date") or row["timestamp_conveyor"].date(), row) for row in rows]
     assert_same_rows(found, [row.values() for date, row in dated if date in dates])
@@ -238,7 +245,9 @@ def test_a_refresh_gives_only_recent_product_rows_the_edited_description(spark,
         plant.cycle(at(time))
     found = upsert_product_statistics(spark, plant.write(tmp_path), cutoff=at("+12:00"))
     assert_same_rows(
-        found.select("start_date", "code_description", "total_processes", "created_run", "updated_run"),
+        found.select(
+            "start_date", "code_description", "total_processes", "created_run", "updated_run"
+        ),
         [(MONDAY, "old", 1, 1, 1), (TUESDAY, "new", 2, 1, 2), (WEDNESDAY, "new", 1, 2, 2)],
     )
 
