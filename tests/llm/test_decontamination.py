@@ -68,7 +68,9 @@ def test_the_answer_convicts_a_reordered_question(spark):
     parts = [prose(rng, 14) for _ in range(3)]
     item = [(7, " ".join(parts), "Forty-two!")]
     asked = " ".join(reversed(parts))
-    texts = [f"{asked} it is forty two", f"{asked} who knows", *(prose(rng, 300) for _ in range(20))]
+    texts = [
+        f"{asked} it is forty two", f"{asked} who knows", *(prose(rng, 300) for _ in range(20))
+    ]
     benchmark = table(spark, item, f"{ITEMS}, answer string")
     (leak,) = find_leaks(documents(spark, enumerate(texts)), benchmark).collect()
     assert (leak.doc.doc_id, leak.item_id, leak.has_answer) == (0, 7, True) and leak.lcs_share < 0.6
@@ -79,7 +81,9 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark, monkeypatch):
     rng = random.Random(4)
     items = [prose(rng, 30) for _ in range(4)]
     listed = [*enumerate(items[:3]), (0, items[0]), (None, items[3]), (5, None), (6, "one")]
-    leaking = [(1, items[0]), (1, items[0]), (None, items[1]), (2, f"{prose(rng, 30_000)} {items[3]}")]
+    leaking = [
+        (1, items[0]), (1, items[0]), (None, items[1]), (2, f"{prose(rng, 30_000)} {items[3]}")
+    ]
     clean = [(1, prose(rng, 80)), *odd_texts(10)]
     kept = drop_contaminated(documents(spark, leaking + clean), table(spark, listed, ITEMS))
     assert rows_of(kept) == rows_of(documents(spark, clean))
@@ -90,7 +94,9 @@ def test_an_empty_benchmark_matches_nothing(spark):
 
 
 def test_the_query_finds_every_item_that_a_text_search_does(spark, data):
-    docs, items = (read_table(spark, data["medium"], n).collect() for n in ("documents", "benchmark"))
+    docs, items = (
+        read_table(spark, data["medium"], n).collect() for n in ("documents", "benchmark")
+    )
     quoted = {(doc.doc_id, item.item_id) for doc in docs for item in items if item.text in doc.text}
     leaks = benchmark_leaks(spark, data["medium"]).collect()
     assert quoted and quoted <= {(leak.doc_id, leak.item_id) for leak in leaks}

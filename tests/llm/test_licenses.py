@@ -81,7 +81,9 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark):
         ("a", "./lib//x/util.py", None): ("GPL-2.0", "inherited", "lib/COPYING"),
         ("a", "library/util.py", ""): ("MIT", "inherited", "LICENSE"),
         ("a", "lib/own.py", WORDINGS["ISC"]): ("ISC", "header", "lib/own.py"),
-        ("a", "odd/LICENSE.txt", "Ask Jo first."): (UNRECOGNISED, "license_file", "odd/LICENSE.txt"),
+        ("a", "odd/LICENSE.txt", "Ask Jo first."): (
+            UNRECOGNISED, "license_file", "odd/LICENSE.txt"
+        ),
         ("a", "odd/license.py", "code"): (UNRECOGNISED, "inherited", "odd/LICENSE.txt"),
         ("a", None, "code"): ("MIT", "inherited", "LICENSE"),
         ("b", "lib/util.py", "code"): (None, None, None),

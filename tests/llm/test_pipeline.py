@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from taktline.llm import queries
 from taktline.llm.licenses import scan_licenses
-from tests.helpers import table
+from taktline.operators import lookup
+from taktline.workspace import side_by_side
+from tests.helpers import rows_of, table
 from tests.llm.corpora import documents, odd_texts, prose
 
 
@@ -30,6 +32,7 @@ JOBS = [
     queries.simhash_groups,
     queries.personal_data,
 ]
+SECRET = hashlib.sha1(b"made up").hexdigest()
 ITEM = prose(random.Random(0), 30)
 
 
@@ -41,7 +44,7 @@ def write_inputs(spark, folder, texts):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
-    rng, secret = random.Random(1), hashlib.sha1(b"made up").hexdigest()
+    rng = random.Random(1)
     clean = [(n, prose(rng, 400), "web" if n > 4 else None) for n in range(40)]
     texts = [
         *clean,
@@ -49,7 +52,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         (50, " | ".join(clean[8][1].split())),
         (51, clean[9][1].replace(" ", "\n", 3)),
         (52, f"{prose(rng, 100)} {ITEM} {prose(rng, 100)}"),
-        (53, f"{prose(rng, 400)} token={secret}", None),
+        (53, f"{prose(rng, 400)} token={SECRET}", None),
         *odd_texts(60),
     ]
     inputs, output = write_inputs(spark, tmp_path, texts), tmp_path / "stages"
@@ -66,8 +69,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path_factory, overlapped, job):
-    def run(job):
-        return job(spark, write_inputs(spark, tmp_path_factory.mktemp(job.__name__), [])).collect()
+def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path, job):
+    assert job(spark, write_inputs(spark, tmp_path, [])).collect() == []
 
-    assert overlapped(run) == []
+
+def test_the_paths_for_large_tables_and_hot_keys_give_the_same_rows(spark, tmp_path, monkeypatch):
+    rng = random.Random(2)
+    endings = ["", ITEM, "\nReleased under the MIT License.", f"token={SECRET}", f"key {SECRET}0"]
+    texts = [(n, f"{prose(rng, 60)} {endings[n % 5]}", "aaab"[n % 4]) for n in range(60)]
+    texts += [(n, texts[3][1], None) for n in (None, *range(60, 90))] + odd_texts(90)
+    inputs = write_inputs(spark, tmp_path, texts)
+
+    def results():
+        jobs = (corpus_pipeline.run, licenses_by_source, queries.secret_ownership)
+        return side_by_side(spark, *(lambda job=job: rows_of(job(spark, inputs)) for job in jobs))
+
+    expected = results()
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 5)
+    assert results() == expected and all(expected)

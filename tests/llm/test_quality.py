@@ -54,19 +54,21 @@ def test_each_kind_of_junk_breaks_its_rule(spark):
 
 
 def test_a_value_on_a_bound_passes(spark):
-    rules = [Rule("symbols", "symbol_ratio", most=0.25), Rule("long", "n_words", 4, 5, from_words=2)]
+    rules = [
+        Rule("symbols", "symbol_ratio", most=0.25), Rule("long", "n_words", 4, 5, from_words=2)
+    ]
     docs = documents(spark, enumerate(["a b c #", "a b # #", "a", "a b", "a b c d e f"]))
     found = assess_quality(docs, rules).orderBy("doc_id").collect()
     assert [row.failed_rules for row in found] == ["", "symbols", "", "long", "long"]
 
 
 def test_verdicts_agree_with_the_labels_without_a_shuffle_or_python(spark, data, capsys):
-    judged = quality_rules(spark, data["medium"])
-    judged.explain()
+    rated = quality_rules(spark, data["medium"])
+    rated.explain()
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and "Python" not in plan and plan.count("FileScan") == 1
 
-    labelled = judged.join(read_table(spark, data["medium"], "labels"), "doc_id").toPandas()
+    labelled = rated.join(read_table(spark, data["medium"], "labels"), "doc_id").toPandas()
     decided = labelled[~labelled.base_failed]
     assert (decided.kept == (decided.quality == 1)).mean() > 0.99
     assert not labelled[labelled.base_failed].kept.any()

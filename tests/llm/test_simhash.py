@@ -32,7 +32,9 @@ def components(nodes, links):
 
 
 def near_pairs(prints, radius=3):
-    return [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) & ALL_BITS).bit_count() <= radius]
+    return [
+        (a, b) for a, b in combinations(prints, 2) if ((a ^ b) & ALL_BITS).bit_count() <= radius
+    ]
 
 
 def clustered_prints(seed):
@@ -70,7 +72,9 @@ def test_split_trees_and_shuffled_shards_lose_no_link(spark, monkeypatch):
 def test_groups_equal_those_of_all_pairs(spark):
     rng = random.Random(3)
     originals = [prose(rng, 600) for _ in range(6)]
-    variants = [reworded(rng, rng.choice(originals), rng.choice((0, 0.002, 0.01))) for _ in range(50)]
+    variants = [
+        reworded(rng, rng.choice(originals), rng.choice((0, 0.002, 0.01))) for _ in range(50)
+    ]
     texts = [*enumerate([*variants, "Two WORDS", "two\nwords", "a b c d"]), *odd_texts(100)]
     texts.append((None, variants[0]))
     prints = [fingerprint_directly(text) for _, text in texts]

@@ -66,14 +66,18 @@ def test_stretches_agree_with_a_comparison_of_all_passages(spark, monkeypatch):
     runs = list(passages(texts))
     exact, near = [], []
     for doc_id, start, run, shingles in runs:
-        earlier = [other for other in runs if other[0] < doc_id and not shingles.isdisjoint(other[3])]
+        earlier = [
+            other for other in runs if other[0] < doc_id and not shingles.isdisjoint(other[3])
+        ]
         if any(other[2] == run for other in earlier):
             exact.append((doc_id, start, start + 50))
         if any(len(shingles & other[3]) >= 0.8 * len(shingles | other[3]) for other in earlier):
             near.append((doc_id, start, start + 50))
 
     docs = documents(spark, [*texts, texts[9], (None, texts[4][1]), *odd_texts(100)])
-    found = covered(find_repeated_passages(docs).select("doc_id", "start_word", "end_word").collect())
+    found = covered(
+        find_repeated_passages(docs).select("doc_id", "start_word", "end_word").collect()
+    )
     assert covered(exact) < found <= covered(near)
     inner = covered((doc_id, start + 5, end - 5) for doc_id, start, end in near)
     assert len(found & inner) >= 0.99 * len(inner)
