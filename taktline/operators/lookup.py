@@ -74,7 +74,7 @@ class Lookup:
     def _split_hot_keys(self, rows: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``rows`` with a salt each, and the table with a copy of each row per salt of its key.
 
-        The salt is a hash of a row and of its input partition. The first parts the rows of a key
+        The salt is the hash of a row plus its input partition. The first parts the rows of a key
         that arrive together, the second even exact copies. A retried task reads the same partition
         and sends every row where the first attempt did.
         """
@@ -83,7 +83,7 @@ class Lookup:
         hot = F.broadcast(materialize(largest))
         hashable = [name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
         salts = F.coalesce(_SALTS, F.lit(1))
-        origin = F.shiftrightunsigned(F.xxhash64(F.spark_partition_id(), *hashable), 1)
+        origin = F.shiftrightunsigned(F.xxhash64(*hashable), 2) + F.spark_partition_id()
 
         def with_salt(side: DataFrame, salt: Column) -> DataFrame:
             return side.join(hot, self.keys, "left").withColumn(_SALT, salt).drop(_SALTS)
