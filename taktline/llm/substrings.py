@@ -148,7 +148,7 @@ def _collide(windows: DataFrame, *preference: Column) -> DataFrame:
         F.col("origin.centre").alias("origin_centre"),
         "holders",
     )
-    origins = Lookup(shared, ["signature"])
+    origins = Lookup(shared, ["signature"], grows=True)
     release_shuffles(windows.sparkSession)
     paired = origins.join(windows, rows_per_key="holders")
     paired = paired.withColumn("shift", F.col("origin_centre") - F.col("centre"))
@@ -195,7 +195,7 @@ def _shingles(
     named = candidates.select(F.explode(F.array("doc_id", "origin_id")).alias("doc_id"))
     involved = Lookup(named.union(claimed.select("doc_id")).distinct(), ["doc_id"])
     packed = involved.join(texts, "semi").mapInArrow(pack, "holder long, shingles binary")
-    return Lookup(packed.dropDuplicates(["holder"]), ["holder"])
+    return Lookup(packed.dropDuplicates(["holder"]), ["holder"], grows=True)
 
 
 def _in_pieces(ranges: DataFrame) -> DataFrame:
