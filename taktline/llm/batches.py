@@ -3,22 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from xxhash import xxh64_intdigest
 
 Batches = Iterator[pa.RecordBatch]
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 48
 
 
+@contextmanager
+def small_batches(spark: SparkSession, batch_bytes: int) -> Iterator[None]:
+    """Have the jobs run inside send tasks batches of that size. Each is held several times over."""
+    usual = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, batch_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, usual)
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], text_bytes: int = 2**20) -> Batches:
     """The same rows, in slices with about that much ``text``. No text is ever cut."""
     for batch in batches:

@@ -6,22 +6,22 @@ broadcast. The rare ones are many but seldom occur, so they are joined. No unit
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.batches import Batches, in_slices
+from taktline.llm.batches import Batches, small_batches
 from taktline.llm.documents import IDENTITY_FIELD
 from taktline.workspace import materialize_as_table
 
 FREQUENT_UNITS_BYTES = 24 * 1024**2
 
-_SLICE_BYTES = 2**21
+_BATCH_BYTES = 2**21
 _VALUE_BYTES = 8
 
 
@@ -43,7 +43,7 @@ def count_units(texts: DataFrame, units: Units) -> DataFrame:
     """Each ``unit`` with its count ``n`` in all texts and ``n_train`` in those that ``train``."""
 
     def count(batches: Batches) -> Batches:
-        for batch in in_slices(batches, _SLICE_BYTES):
+        for batch in batches:
             distinct, unit, owner = units.encode(batch["text"])
             trains = batch["train"].to_numpy(zero_copy_only=False)[owner]
             held_out = np.bincount(unit[~trains], minlength=len(distinct))
@@ -52,7 +52,8 @@ def count_units(texts: DataFrame, units: Units) -> DataFrame:
 
     schema = f"unit {units.kind}, n long, n_train long"
     counted = texts.select("text", "train").mapInArrow(count, schema).groupBy("unit")
-    return materialize_as_table(counted.agg(*(F.sum(name).alias(name) for name in ("n", "n_train"))))
+    with small_batches(texts.sparkSession, _BATCH_BYTES):
+        return materialize_as_table(counted.agg(*_sums(["n", "n_train"])))
 
 
 def sum_over_units(texts: DataFrame, units: Units, table: DataFrame) -> DataFrame:
@@ -60,14 +61,14 @@ def sum_over_units(texts: DataFrame, units: Units, table: DataFrame) -> DataFram
 
     ``table`` begins with the ``unit`` and ``n`` of ``count_units``. The sums are doubles.
     """
-    table = materialize_as_table(table)
+    spark, table = texts.sparkSession, materialize_as_table(table)
     names = table.columns[2:]
     is_frequent = F.col("n") >= _least_frequent_count(table)
-    frequent = texts.sparkSession.sparkContext.broadcast(table.where(is_frequent).drop("n").toArrow())
+    frequent = spark.sparkContext.broadcast(table.where(is_frequent).drop("n").toArrow())
 
     def add_up(batches: Batches) -> Batches:
         known = frequent.value
-        for batch in in_slices(batches, _SLICE_BYTES):
+        for batch in batches:
             distinct, unit, owner = units.encode(batch["text"])
             place = pc.index_in(known["unit"].cast(distinct.type), value_set=distinct)
             present, place = known.filter(pc.is_valid(place)), place.drop_null().to_numpy()
@@ -85,11 +86,18 @@ def sum_over_units(texts: DataFrame, units: Units, table: DataFrame) -> DataFram
     fields = [IDENTITY_FIELD, *(f"{name} double" for name in names)]
     schema = ", ".join([*fields, f"rare array<struct<unit: {units.kind}, times: long>>"])
     begun = texts.select("doc", "text").mapInArrow(add_up, schema).dropDuplicates(["doc"])
-    begun = materialize_as_table(begun)
-    rare = begun.select("doc", F.inline("rare")).join(table.where(~is_frequent).hint("merge"), "unit")
+    with small_batches(spark, _BATCH_BYTES):
+        begun = materialize_as_table(begun)
+    frequent.destroy()
+    rare = begun.select("doc", F.inline("rare"))
+    rare = rare.join(table.where(~is_frequent).hint("merge"), "unit")
     rest = rare.select("doc", *((F.col(name) * F.col("times")).alias(name) for name in names))
     parts = begun.drop("rare").unionByName(rest)
-    return parts.groupBy("doc").agg(*(F.sum(name).alias(name) for name in names))
+    return parts.groupBy("doc").agg(*_sums(names))
+
+
+def _sums(names: Sequence[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 def _least_frequent_count(table: DataFrame) -> int:
