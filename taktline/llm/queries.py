@@ -119,7 +119,7 @@ def code_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir)
     train = ~_is_held_out(F.col("doc_id"))
     baseline = materialize(unigram_scores(docs, train))
-    scores = Lookup(baseline.join(context_tree_scores(docs, train), "doc"), ["doc"])
+    scores = Lookup(baseline.join(context_tree_scores(docs, train), "doc"), ["doc"], grows=True)
     return scores.join(docs.select(identity())).select(
         "doc.doc_id", _is_held_out(F.col("doc.doc_id")).alias("held_out"), *scores.table.columns[1:]
     )
