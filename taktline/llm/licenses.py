@@ -81,7 +81,7 @@ def template_cosines(notices: DataFrame, templates: DataFrame) -> DataFrame:
     file's result does not depend on the rest of the corpus. Terms of no template weigh one.
     """
     templates = templates.select("license", whole_text()).distinct()
-    terms = materialize(_term_frequencies(templates, "license", F.md5("text").alias("template")))
+    terms = materialize(_term_frequencies(templates.withColumn("template", F.md5("text"))))
     idf = 1 + F.log(templates.count() / F.count("*"))
     rarities = Lookup(terms.groupBy("term").agg(idf.alias("idf")), ["term"])
     weight = (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("weight")
@@ -92,35 +92,54 @@ def template_cosines(notices: DataFrame, templates: DataFrame) -> DataFrame:
     index = weighted.join(norms, ["license", "template"]).groupBy("term")
     index = Lookup(index.agg(F.collect_list(posting).alias("postings")), ["term"])
 
-    texts = notices.select("text").distinct()
-    found = rarities.join(_term_frequencies(texts, F.md5("text").alias("notice")), "left")
-    found = materialize(found.select("notice", "term", weight))
+    # All that follows is grouped by notice, so the texts are shuffled and not their many terms.
+    texts = notices.select("text").distinct().withColumn("notice", F.md5("text"))
+    found = rarities.join(_term_frequencies(texts.repartition("notice")), "left")
+    found = found.select("notice", "term", weight)
     products = index.join(found).select("notice", "weight", F.inline("postings"))
     dots = products.groupBy("notice", "license", "template")
     dots = dots.agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
     best = dots.groupBy("notice", "license").agg(F.max("dot").alias("dot"))
-    cosines = best.join(found.groupBy("notice").agg(_norm("weight").alias("norm")), "notice")
-    return cosines.select("notice", "license", F.round(F.col("dot") / F.col("norm"), 6).alias("cosine"))
+    lengths = found.groupBy("notice").agg(_norm("weight").alias("norm")).hint("merge")
+    cosine = F.round(F.col("dot") / F.col("norm"), 6).alias("cosine")
+    return best.join(lengths, "notice").select("notice", "license", cosine)
 
 
 def _norm(weights: str) -> Column:
     return F.sqrt(F.sum(F.col(weights) ** 2))
 
 
-def _term_frequencies(texts: DataFrame, *keys: Column | str) -> DataFrame:
+def _term_frequencies(texts: DataFrame) -> DataFrame:
+    """In place of each ``text``, a row for each ``term`` with its damped frequency ``tf``."""
+
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(F.get(words, at - 1), F.lit(" "), word))
+        pairs = F.transform(
+            words, lambda word, at: F.concat(F.get(words, at - 1), F.lit(" "), word)
+        )
         return F.concat(words, F.array_compact(pairs))
 
     spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
     terms = let(F.regexp_extract_all(spelled, F.lit(_TERM), 0), with_pairs)
-    found = texts.select(*keys, F.explode(terms).alias("term"))
+    found = texts.withColumn("term", F.explode(terms)).drop("text")
     return found.groupBy(found.columns).agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _notices(text: Column, is_license_file: Column) -> Column:
-    """The lines and paragraphs that speak of rights, anywhere in a text, and a licence file whole."""
-    parts = F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK))
+    """The notices anywhere in a text, and a licence file also as a whole.
+
+    Each line that speaks of rights is one. So is each paragraph of such lines and their neighbours,
+    since a header is wrapped over several lines.
+    """
+
+    def with_paragraphs(lines: Column) -> Column:
+        def if_near_a_cue(line: Column, at: Column) -> Column:
+            around = F.concat_ws(" ", F.get(lines, at - 1), line, F.get(lines, at + 1))
+            return F.when(around.rlike(_CUE), line)
+
+        near = F.array_join(F.transform(lines, if_near_a_cue), "\n", "")
+        return F.concat(lines, F.split(near, _PARAGRAPH_BREAK))
+
+    parts = let(F.split(text, "\n"), with_paragraphs)
     headers = F.array_distinct(F.filter(parts, lambda part: part.rlike(_CUE)))
     return F.when(is_license_file, F.array_append(headers, text)).when(text.rlike(_CUE), headers)
 
@@ -128,7 +147,9 @@ def _notices(text: Column, is_license_file: Column) -> Column:
 def _own_licenses(placed: DataFrame, templates: DataFrame, least_cosine: float) -> DataFrame:
     """Per ``file`` with a notice its finding ``own``, a struct that sorts the best one first."""
     found = F.explode_outer(_notices(F.col("text"), F.col("is_license_file"))).alias("text")
-    notices = materialize(placed.select("file", "is_license_file", found).where(F.isnotnull("text")))
+    notices = materialize(
+        placed.select("file", "is_license_file", found).where(F.isnotnull("text"))
+    )
 
     def finding(rank: Column, cosine: Column, name: Column) -> Column:
         return F.struct(rank.alias("rank"), (1 - cosine).alias("distance"), name.alias("license"))
@@ -136,10 +157,10 @@ def _own_licenses(placed: DataFrame, templates: DataFrame, least_cosine: float)
     matches = template_cosines(notices, templates).where(F.col("cosine") >= least_cosine)
     match = finding((F.col("license") == RESERVED).cast("int"), F.col("cosine"), F.col("license"))
     best = Lookup(matches.groupBy("notice").agg(F.min(match).alias("match")), ["notice"])
-    judged = best.join(notices.withColumn("notice", F.md5("text")).drop("text"), "left")
+    rated = best.join(notices.withColumn("notice", F.md5("text")).drop("text"), "left")
     unknown = F.when(F.col("is_license_file"), finding(F.lit(2), F.lit(0.0), F.lit(UNRECOGNISED)))
     own = F.coalesce("match", unknown).withField("stated_in", F.col("file.path"))
-    return judged.groupBy("file").agg(F.min(own).alias("own")).where(F.isnotnull("own"))
+    return rated.groupBy("file").agg(F.min(own).alias("own")).where(F.isnotnull("own"))
 
 
 def _folder(repository: Column, directories: Column) -> Column:
