@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from taktline.llm.batches import Batches, Words, in_slices, to_batch
+from taktline.llm.batches import Batches, Words, in_slices, scramble, to_batch
 from taktline.llm.documents import identity, keyed_rows, whole_text
 from taktline.llm.latent import (
     PASSAGE_WORDS,
@@ -44,6 +44,7 @@ _LEAK = pa.schema(
         "lcs_share": pa.float64(),
         "term_share": pa.float64(),
         "has_answer": pa.bool_(),
+        "has_quote": pa.bool_(),
     }
 )
 
@@ -54,6 +55,7 @@ class Criteria(NamedTuple):
     A passage is a candidate at ``cosine`` times the cosine that a word-for-word copy would reach.
     It is a leak if one stretch of the document holds ``term_share`` of the item's TF-IDF weight and
     ``lcs_share`` of its words in order, or only ``lcs_share_with_answer`` and the whole answer.
+    An excerpt of a long item falls short of these, and is a leak from ``quote_words`` in a row.
     Items without an answer are taken to end in one, of ``answer_words`` words. Items of fewer than
     ``least_words`` words occur by chance and prove nothing.
     """
@@ -65,6 +67,7 @@ class Criteria(NamedTuple):
     term_share: float = 0.5
     lcs_share: float = 0.6
     lcs_share_with_answer: float = 0.3
+    quote_words: int = 13
     answer_words: int = 5
     least_words: int = 8
 
@@ -75,6 +78,7 @@ class Evidence(NamedTuple):
     lcs_share: float
     term_share: float
     has_answer: bool
+    has_quote: bool
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
@@ -108,7 +112,7 @@ def drop_contaminated(
 
 
 class _Retriever(NamedTuple):
-    """A block of items in their latent space. Each column of ``targets`` is a passage of an item."""
+    """A block of items in their latent space. Each column of ``targets`` is an item's passage."""
 
     criteria: Criteria
     item_ids: list[int | None]
@@ -157,7 +161,9 @@ class _Retriever(NamedTuple):
                 cosines, begins = zip(*hits)
                 if evidence := self.convict(item, words.of(text), np.array(begins)):
                     cosine = round(min(max(cosines), 1.0), 3)
-                    leaks.append((batch["doc"][text].as_py(), self.item_ids[item], cosine, *evidence))
+                    leaks.append(
+                        (batch["doc"][text].as_py(), self.item_ids[item], cosine, *evidence)
+                    )
             yield to_batch(leaks, _LEAK)
 
     def candidates(self, words: Words) -> dict[tuple[int, int], list[tuple[float, int]]]:
@@ -180,16 +186,19 @@ class _Retriever(NamedTuple):
         width, step = len(wanted) * 3 // 2, max(len(wanted) // 4, 1)
         near = np.add.outer(begins, np.arange(-PASSAGE_WORDS, PASSAGE_WORDS + step, step))
         starts = np.unique(np.maximum(near, 0) // step * step)
-        shares = self._term_shares(wanted, text.take(starts[:, None] + np.arange(width), mode="clip"))
-        for best in np.argsort(-shares, kind="stable"):
-            if shares[best] < self.criteria.term_share:
-                break
+        stretches = text.take(starts[:, None] + np.arange(width), mode="clip")
+        shares, criteria = self._term_shares(wanted, stretches), self.criteria
+        quotes = np.isin(*(_run_hashes(rows, criteria.quote_words) for rows in (stretches, wanted)))
+        has_quote, has_terms = quotes.any(axis=1), shares >= criteria.term_share
+
+        answer = wanted[-self.answer_words[item] :]
+        for best in sorted(np.flatnonzero(has_quote | has_terms), key=lambda row: -shares[row]):
             stretch = text[starts[best] :]
             in_order = lcs_length(wanted.tolist(), stretch[:width].tolist()) / len(wanted)
-            has_answer = _holds(stretch[: width + PASSAGE_WORDS], wanted[-self.answer_words[item] :])
-            needed = self.criteria.lcs_share_with_answer if has_answer else self.criteria.lcs_share
-            if in_order >= needed:
-                return Evidence(in_order, shares[best], has_answer)
+            has_answer = _holds(stretch[: width + PASSAGE_WORDS], answer)
+            needed = criteria.lcs_share_with_answer if has_answer else criteria.lcs_share
+            if in_order >= needed or has_quote[best]:
+                return Evidence(in_order, shares[best], has_answer, bool(has_quote[best]))
         return None
 
     def _term_shares(self, wanted: np.ndarray, stretches: np.ndarray) -> np.ndarray:
@@ -203,6 +212,14 @@ class _Retriever(NamedTuple):
         return np.round(present @ weights / weights.sum(), 3)
 
 
+def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Along the last axis, a hash of every ``size`` consecutive words."""
+    if words.shape[-1] < size:
+        return words[..., :0]
+    factors = scramble(np.arange(size, dtype=np.uint64)) | np.uint64(1)
+    return sliding_window_view(words, size, axis=-1) @ factors
+
+
 def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
     if len(words) < len(phrase):
         return False

@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from taktline.llm import decontamination
-from taktline.llm.decontamination import drop_contaminated, find_leaks, lcs_length
+from taktline.llm.decontamination import Criteria, drop_contaminated, find_leaks, lcs_length
 from taktline.llm.latent import Passages, Vocabulary, randomised_svd, read_terms
 from taktline.llm.queries import benchmark_leaks, read_table
 from tests.helpers import rows_of, table
@@ -65,7 +65,7 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark):
 
 def test_the_answer_convicts_a_reordered_question(spark):
     rng = random.Random(3)
-    parts = [prose(rng, 14) for _ in range(3)]
+    parts = [prose(rng, Criteria().quote_words - 1) for _ in range(3)]
     item = [(7, " ".join(parts), "Forty-two!")]
     asked = " ".join(reversed(parts))
     texts = [
@@ -76,6 +76,15 @@ def test_the_answer_convicts_a_reordered_question(spark):
     assert (leak.doc.doc_id, leak.item_id, leak.has_answer) == (0, 7, True) and leak.lcs_share < 0.6
 
 
+def test_an_excerpt_of_a_long_item_is_a_leak(spark):
+    rng = random.Random(5)
+    item = prose(rng, 400)
+    excerpts = [" ".join(item.split()[100 : 100 + size]) for size in (40, 9, *[0] * 20)]
+    docs = documents(spark, enumerate(f"{prose(rng, 200)} {part}" for part in excerpts))
+    (leak,) = find_leaks(docs, table(spark, [(1, item)], ITEMS)).collect()
+    assert (leak.doc.doc_id, leak.has_quote) == (0, True) and leak.lcs_share < 0.3
+
+
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 500)
     rng = random.Random(4)
