@@ -19,7 +19,7 @@ _DISTANCES = 65
 
 
 class Forest(NamedTuple):
-    """Named trees. An edge is ``parent * 65 + distance``, and leads to its entry in ``children``."""
+    """Named trees. An edge is ``parent * 65 + distance``, and leads to one of ``children``."""
 
     names: np.ndarray
     roots: np.ndarray

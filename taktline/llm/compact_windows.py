@@ -63,7 +63,9 @@ def compact_windows(shingles: Words, span: int, hashes: int) -> Iterator[Windows
         closes = np.append(opens[1:], len(start)) - 1
         offset = shingles.bounds[text[opens]]
         places = (centre[opens], start[opens], start[closes])
-        yield Windows(min_hash[opens], text[opens], *((p - offset).astype(np.int32) for p in places))
+        yield Windows(
+            min_hash[opens], text[opens], *((p - offset).astype(np.int32) for p in places)
+        )
 
 
 def _sliding_minimum(values: np.ndarray, span: int) -> np.ndarray:

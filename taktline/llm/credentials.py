@@ -79,8 +79,8 @@ def scan_secrets(
         .when(F.col("looks_random"), "live")
         .otherwise("placeholder")
     )
-    judged = Lookup(spread, ["value_hash"]).join(found.drop("owner", "repository").distinct())
-    return judged.withColumn("verdict", verdict).drop("looks_random")
+    rated = Lookup(spread, ["value_hash"]).join(found.drop("owner", "repository").distinct())
+    return rated.withColumn("verdict", verdict).drop("looks_random")
 
 
 def redact_secrets(

@@ -91,11 +91,11 @@ def locate_damage(levels: Sequence[DataFrame]) -> DataFrame:
     counted = reached.withColumn("voters", F.count("*").over(record))
     counted = counted.withColumn("votes", F.count("*").over(Window.partitionBy("node", "digest")))
     is_settled = 2 * F.max("votes").over(record) > F.col("voters")
-    judged = counted.withColumn("verdict", F.when(is_settled, "corrupt").otherwise("disputed"))
+    rated = counted.withColumn("verdict", F.when(is_settled, "corrupt").otherwise("disputed"))
     found, expected = F.col("found_bytes"), F.col("expected_bytes")
     fault = F.when(found.isNull(), "missing").when(found < expected, "truncated")
     fault = fault.when(found > expected, "extended").otherwise("altered")
-    outvoted = judged.where(2 * F.col("votes") <= F.col("voters"))
+    outvoted = rated.where(2 * F.col("votes") <= F.col("voters"))
     return outvoted.select("replica", "file", "offset", "verdict", fault.alias("fault"))
 
 

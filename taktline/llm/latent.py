@@ -2,8 +2,8 @@
 
 The matrix has one row per passage and one column per term: TF-IDF weights with binary term
 frequency, each row of length one. It is never stored. Every task multiplies its own rows with a
-thin matrix, and only those products are added up (Halko, Martinsson and Tropp, 2011). What reaches
-the driver has the size of the vocabulary, whatever the size of the corpus.
+thin matrix, and only those products are added up (Halko, Martinsson and Tropp, 2011). What leaves
+the cluster has the size of the vocabulary, whatever the size of the corpus.
 """
 
 from __future__ import annotations

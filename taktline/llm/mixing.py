@@ -156,6 +156,7 @@ def _permute_blocks(placed: DataFrame, seed: int) -> DataFrame:
     bucket = ["pool", "epoch", "bucket"]
     buckets = blocks.groupBy(bucket).agg(F.sum("tokens").alias("tokens"))
     buckets = buckets.select(*bucket, earlier(bucket[:2], "bucket").alias("offset"))
-    before = F.col("epoch") * F.col("pool_tokens") + F.col("offset") + earlier(bucket, "order", "block")
+    in_epoch = F.col("offset") + earlier(bucket, "order", "block")
+    before = F.col("epoch") * F.col("pool_tokens") + in_epoch
     ordered = blocks.join(buckets, bucket).withColumn("before", before)
-    return ordered.where(F.col("before") < F.col("quota")).select("pool", "block", "epoch", "before")
+    return ordered.where("before < quota").select("pool", "block", "epoch", "before")

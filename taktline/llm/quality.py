@@ -70,8 +70,8 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     every count and ratio, and is too short. A value exactly on a bound passes. A line counts if it
     has a word, and an echo is a word equal to the one before it.
     """
-    judged = docs.select("doc_id", compile_rules(whole_text(), rules).alias("verdict"))
-    return judged.select("doc_id", "verdict.counts.*", "verdict.failed_rules", "verdict.kept")
+    rated = docs.select("doc_id", compile_rules(whole_text(), rules).alias("verdict"))
+    return rated.select("doc_id", "verdict.counts.*", "verdict.failed_rules", "verdict.kept")
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -80,16 +80,16 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
 
 
 def compile_rules(text: Column, rules: Sequence[Rule]) -> Column:
-    """One expression that gives a text's ``counts``, its ``failed_rules`` and whether it is kept."""
+    """One expression for a text's ``counts``, its ``failed_rules`` and whether it is kept."""
 
-    def judge(counts: Column) -> Column:
+    def decide(counts: Column) -> Column:
         failed = F.concat_ws(",", *(F.when(_breaks(rule, counts), rule.name) for rule in rules))
         kept = (failed == "").alias("kept")
         return F.struct(counts.alias("counts"), failed.alias("failed_rules"), kept)
 
     words = F.regexp_extract_all(text, F.lit(WORD), 0).alias("words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines")
-    return let(let(F.struct(words, lines), lambda cut: _counts(text, cut.words, cut.lines)), judge)
+    return let(let(F.struct(words, lines), lambda cut: _counts(text, cut.words, cut.lines)), decide)
 
 
 def _breaks(rule: Rule, counts: Column) -> Column:

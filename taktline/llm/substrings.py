@@ -6,8 +6,8 @@
 3. An interval join of a document's collisions keeps the passages on which enough hash functions
    point at the same place of the same origin.
 4. Those are verified by their Jaccard similarity.
-5. The first holder may itself be an edited copy. Documents that depart from it in the same words are
-   therefore also compared with the one among them that is least edited there.
+5. The first holder may itself be an edited copy. Documents that depart from it in the same words
+   are therefore also compared with the one among them that is least edited there.
 6. A third document that holds only part of a passage can be the first holder of its min-hashes, and
    hide its true origin. Passages that collided without a match are therefore compared whole, by
    hash, which recovers the exact repeats.
@@ -96,9 +96,9 @@ def find_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
 
 def first_occurrences(repeats: DataFrame) -> DataFrame:
-    """The stretches that ``repeats`` refer to, merged, as rows of that table with their own origin."""
-    cited = repeats.select("origin_id", "origin_start_word", F.col("origin_end_word") - 1).distinct()
-    merged = _overlaps(cited.toDF("doc_id", "first", "last"), ["doc_id"], 1)
+    """The stretches that ``repeats`` refer to, merged, in rows that are their own origin."""
+    cited = repeats.select("origin_id", "origin_start_word", F.col("origin_end_word") - 1)
+    merged = _overlaps(cited.toDF("doc_id", "first", "last").distinct(), ["doc_id"], 1)
     place = ("first", F.col("last") + 1)
     return merged.select("doc_id", "doc_id", *place, *place, F.lit(1.0)).toDF(*repeats.columns)
 
@@ -125,7 +125,8 @@ def _windows(texts: DataFrame, likeness: Likeness) -> DataFrame:
         for batch in in_slices(batches):
             ids = batch["doc_id"].to_numpy()
             shingles = hash_shingles(hash_words(batch["text"]), likeness.shingle_words)
-            for min_hash, text, *places in compact_windows(shingles, likeness.span, likeness.hashes):
+            per_hash = compact_windows(shingles, likeness.span, likeness.hashes)
+            for min_hash, text, *places in per_hash:
                 names = ["signature", "doc_id", "centre", "first", "last"]
                 yield pa.record_batch([min_hash, ids[text], *places], names=names)
 
@@ -209,7 +210,7 @@ def _cut(packed: str, first: Column, count: Column) -> Column:
 
 
 def _compare(candidates: DataFrame, shingles: Lookup, likeness: Likeness) -> DataFrame:
-    """For each piece of a candidate, its similar ``runs`` and its ``departures`` from the origin."""
+    """Per piece of a candidate, its similar ``runs`` and its ``departures`` from the origin."""
     first, last, shift = F.col("first"), F.col("last"), F.col("shift")
     inside = candidates.withColumn("first", F.greatest(first, -shift)).where(first <= last)
     span = likeness.span
@@ -269,7 +270,9 @@ def _exact_matches(ranges: DataFrame, shingles: Lookup, likeness: Likeness) -> D
         F.sequence(F.lit(0), reach),
         lambda skip: F.xxhash64(_cut("shingles", skip, F.lit(likeness.span))),
     )
-    passages = pieces.select("doc_id", "first", F.posexplode_outer(hashes).alias("skip", "signature"))
+    passages = pieces.select(
+        "doc_id", "first", F.posexplode_outer(hashes).alias("skip", "signature")
+    )
     start = first + F.col("skip")
     passages = passages.withColumns({"centre": start, "first": start, "last": start}).drop("skip")
     equal = _collide(materialize_as_table(passages)).where(F.col("doc_id") != F.col("origin_id"))
