@@ -78,12 +78,19 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 def _group(members: DataFrame, max_distance: int) -> DataFrame:
     """Add to each ``doc`` and ``fingerprint`` the ``keeper`` of its component."""
     rank = F.struct(F.isnull("doc.doc_id").alias("is_unnamed"), "doc")
-    classes = materialize(members.groupBy("fingerprint").agg(F.min(rank).alias("rank")))
+    summary = (F.min("rank").alias("rank"), F.count("*").alias("size"))
+    classes = materialize(members.withColumn("rank", rank).groupBy("fingerprint").agg(*summary))
     roots = connected_components(link_fingerprints(classes, max_distance))
-    rooted = classes.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    keepers = Lookup(rooted.groupBy("root").agg(F.min("rank").doc.alias("keeper")), ["root"])
-    return Lookup(keepers.join(rooted).select("fingerprint", "keeper"), ["fingerprint"]).join(members)
+    roots = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
+    linked = materialize(classes.join(roots, "fingerprint"))
+
+    # Most fingerprints link to no other, and are their own component.
+    components = Lookup(linked.groupBy("root").agg(*summary), ["root"], grows=True)
+    led = components.join(linked.select("root", "fingerprint"), rows_per_key="size")
+    led = led.select("fingerprint", F.col("rank").alias("best"))
+    keeper = F.coalesce("best", "rank").doc.alias("keeper")
+    keepers = classes.join(led, "fingerprint", "left").select("fingerprint", "size", keeper)
+    return Lookup(keepers, ["fingerprint"], grows=True).join(members, rows_per_key="size")
 
 
 def link_fingerprints(
@@ -103,7 +110,9 @@ def link_fingerprints(
     def build(batches: Batches) -> Batches:
         for batch in batches:
             packed = [Forest.build(*_unzip(members)).to_bytes() for members in batch["members"]]
-            yield pa.record_batch({"shard": batch["shard"], "forest": pa.array(packed, pa.binary())})
+            yield pa.record_batch(
+                {"shard": batch["shard"], "forest": pa.array(packed, pa.binary())}
+            )
 
     def search(batches: Batches) -> Batches:
         for batch in batches:
