@@ -82,9 +82,11 @@ def _parameters(item: pytest.Function) -> dict:
 
 
 def _group(item: pytest.Function) -> list[str] | None:
-    """The shared fixtures of a test that can overlap with others, else None."""
+    """For a test that can overlap with others, its shared fixtures after their module's name."""
     needed = set(item.fixturenames) - _HARMLESS - _parameters(item).keys()
-    return sorted(needed) if "spark" in item.fixturenames and needed <= _SHARED else None
+    if "spark" not in item.fixturenames or not needed <= _SHARED:
+        return None
+    return [item.module.__name__, *sorted(needed)] if needed else []
 
 
 def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
@@ -98,7 +100,8 @@ def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
         return None
     if pyfuncitem.nodeid not in _started:
         fixture = pyfuncitem.funcargs["request"].getfixturevalue
-        shared = {name: fixture(name) for name in ("spark", "data", "tmp_path_factory", *group)}
+        names = ("spark", "data", "tmp_path_factory", *group[1:])
+        shared = {name: fixture(name) for name in names}
         for item in pyfuncitem.session.items:
             if _group(item) == group:
                 given = {**shared, **_parameters(item)}
