@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_IDENTITY_TYPE = "struct<doc_id: long, text_hash: long>"
+IDENTITY_FIELD = f"doc {_IDENTITY_TYPE}"
+
 
 def whole_text() -> Column:
     """The ``text`` column, never null."""
@@ -21,12 +24,11 @@ def whole_text() -> Column:
 
 
 def identity() -> Column:
-    """The key ``doc`` that tells documents apart. As a struct it also joins on a null id."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(whole_text()).alias("text_hash")).alias("doc")
-
+    """The key ``doc`` that tells documents apart. As a struct it also joins on a null id.
 
-IDENTITY_FIELD = "doc struct<doc_id: long, text_hash: long>"
+    It has exactly the type of stored keys, or a join would cast it and shuffle once more.
+    """
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(_IDENTITY_TYPE).alias("doc")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def span_list(spans: Column, kinds: Sequence[str]) -> Column:
-    """Spans as ``kind:start:end``, joined by commas, by start and then in the order of ``kinds``."""
+    """Spans as ``kind:start:end``, joined by commas and ordered by start, then by ``kinds``."""
     ranks = F.lit(list(kinds))
 
     def sortable(span: Column) -> Column:
