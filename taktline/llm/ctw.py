@@ -34,8 +34,9 @@ def context_tree_scores(docs: DataFrame, train: Column, depth: int = CONTEXT_BYT
     """Per ``doc`` the log10 probability ``score`` of its text, and its ``bits_per_byte``.
 
     The model learns from the rows where ``train`` is true, repeated rows each time, and then stays
-    fixed. It sees the UTF-8 bytes with A-Z lower-cased and one end mark, which ``n_bytes`` includes;
-    a null or empty text is that mark alone. With nothing to learn from, a byte costs eight bits.
+    fixed. It sees the UTF-8 bytes with A-Z lower-cased and one end mark, which ``n_bytes``
+    includes; a null or empty text is that mark alone. With nothing to learn from, a byte costs
+    eight bits.
     """
     if not 0 <= depth <= 6:
         raise ValueError("the context must be between 0 and 6 bytes")
@@ -88,7 +89,8 @@ def _byte_grams(texts: pa.Array, depth: int) -> pa.ListArray:
         np.ndarray(len(text) + 1, ">i8", BOUNDARY * 7 + text.lower() + BOUNDARY, strides=1)
         for text in as_bytes(texts)
     ]
-    values = np.concatenate(grams, dtype=np.int64) & 256 ** (depth + 1) - 1
+    values = np.concatenate(grams, dtype=np.int64)
+    values &= 256 ** (depth + 1) - 1
     return pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, grams)]), values)
 
 

@@ -26,17 +26,18 @@ _VALUE_BYTES = 8
 
 
 class Units(NamedTuple):
-    """A way to ``cut`` texts into one list each of units of the SQL type ``kind``."""
+    """A way to ``cut`` each text into a non-empty list of units of the SQL type ``kind``."""
 
     kind: str
     cut: Callable[[pa.Array], pa.ListArray]
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The distinct units, and for each occurrence the index of its unit and of its text."""
+        """The distinct units, each occurrence's index among them, and each text's length."""
         lists = self.cut(texts)
-        encoded = pc.dictionary_encode(lists.flatten())
-        owner = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
-        return encoded.dictionary, encoded.indices.to_numpy().astype(np.intp), owner
+        encoded, sizes = pc.dictionary_encode(lists.flatten()), pc.list_value_length(lists)
+        # Arrow's allocator would keep the freed hash tables, which NumPy cannot reuse.
+        pa.default_memory_pool().release_unused()
+        return encoded.dictionary, encoded.indices.to_numpy(), sizes.to_numpy()
 
 
 def count_units(texts: DataFrame, units: Units) -> DataFrame:
@@ -44,8 +45,8 @@ def count_units(texts: DataFrame, units: Units) -> DataFrame:
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
-            distinct, unit, owner = units.encode(batch["text"])
-            trains = batch["train"].to_numpy(zero_copy_only=False)[owner]
+            distinct, unit, sizes = units.encode(batch["text"])
+            trains = np.repeat(batch["train"].to_numpy(zero_copy_only=False), sizes)
             held_out = np.bincount(unit[~trains], minlength=len(distinct))
             total = np.bincount(unit)
             yield pa.record_batch({"unit": distinct, "n": total, "n_train": total - held_out})
@@ -69,18 +70,19 @@ def sum_over_units(texts: DataFrame, units: Units, table: DataFrame) -> DataFram
     def add_up(batches: Batches) -> Batches:
         known = frequent.value
         for batch in batches:
-            distinct, unit, owner = units.encode(batch["text"])
+            distinct, unit, sizes = units.encode(batch["text"])
             place = pc.index_in(known["unit"].cast(distinct.type), value_set=distinct)
             present, place = known.filter(pc.is_valid(place)), place.drop_null().to_numpy()
-            sums = {}
+            sums, starts = {}, np.cumsum(sizes) - sizes
             for name in names:
                 values = np.zeros(len(distinct))
                 values[place] = present[name].to_numpy()
-                sums[name] = np.bincount(owner, values[unit], len(batch))
+                sums[name] = np.add.reduceat(values[unit], starts)
             is_rare = np.ones(len(distinct), bool)
             is_rare[place] = False
-            left = is_rare[unit]
-            rare = _tally(distinct, unit[left], owner[left], len(batch))
+            left = np.flatnonzero(is_rare[unit])
+            owner = np.searchsorted(starts, left, side="right") - 1
+            rare = _tally(distinct, unit[left], owner, len(batch))
             yield pa.record_batch({"doc": batch["doc"], **sums, "rare": rare})
 
     fields = [IDENTITY_FIELD, *(f"{name} double" for name in names)]
