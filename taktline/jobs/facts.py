@@ -37,6 +37,8 @@ from taktline.sources.files import CURSOR_WRITES
 from taktline.sources.logs import REQUESTS, SCANS, PlantEvents
 from taktline.workspace import materialize
 
+LINE_SECOND = ["line_id", "timestamp_equipment"]
+
 LATE_EVENTS = TableSpec(
     "late_events",
     """source_table string, source_id bigint, line_id bigint, event_time timestamp_ntz,
@@ -78,6 +80,13 @@ class Backlog:
         new = Lookup(stored.select(*FACTS.key), FACTS.key).join(self._facts, "anti", skewed=False)
         table.append(new.withColumns(marks))
 
+    def add_new_seconds(self, table: Table) -> None:
+        """Like ``add_facts``, but skip each second that its line has stored under any request."""
+        if table.is_empty():
+            return self.add_facts(table)
+        stored = Lookup(table.read().select(LINE_SECOND), LINE_SECOND)
+        table.append(stored.join(self._facts, "anti", skewed=False))
+
     def add_warnings(self, table: Table, number: int) -> None:
         """Log what this pass, which has that number, finds wrong with its requests."""
         cycles = build_cycles(self._facts, self._rules)
@@ -114,10 +123,15 @@ def correlate_events(
 ) -> DataFrame:
     """Turn the three logs into the facts table, on which all statistics rest, and return it.
 
-    All requests are correlated, wherever the cursors stand. Facts that are stored already are
-    skipped and never changed, so the job can be repeated at will.
+    All requests are correlated, wherever the cursors stand. A line's second that is stored already
+    is skipped and never changed, even if a late request or scan would now give it to another cycle.
+    So the job can be repeated at will, and stores no reading twice.
     """
-    return _store_facts(Warehouse(spark, output_dir, rules), data_dir, StartingPoints(None))
+    warehouse = Warehouse(spark, output_dir, rules)
+    backlog = Backlog(*read_inputs(spark, data_dir), StartingPoints(None), rules)
+    backlog.add_new_seconds(warehouse.facts)
+    backlog.move_cursors(warehouse.cursors)
+    return warehouse.facts.read()
 
 
 def resume_from_cursor(
@@ -134,11 +148,7 @@ def resume_from_cursor(
     warehouse = Warehouse(spark, output_dir, rules)
     import_cursor_writes(warehouse.cursors, CURSOR_WRITES.read(spark, data_dir))
     starts = StartingPoints(load_cursors(warehouse.cursors), start_day)
-    return _store_facts(warehouse, data_dir, starts)
-
-
-def _store_facts(warehouse: Warehouse, data_dir: str, starts: StartingPoints) -> DataFrame:
-    backlog = Backlog(*read_inputs(warehouse.spark, data_dir), starts, warehouse.rules)
+    backlog = Backlog(*read_inputs(spark, data_dir), starts, rules)
     backlog.add_facts(warehouse.facts)
     backlog.move_cursors(warehouse.cursors)
     return warehouse.facts.read()

@@ -200,6 +200,21 @@ def test_a_cycle_that_moves_across_midnight_is_stored_once(spark, tmp_path, date
         assert_same_rows(table.read(), stated(table.spec.name, logs))
 
 
+def test_a_late_request_makes_correlation_store_no_reading_twice(spark, tmp_path):
+    plant, output = Plant(), Warehouse(spark).root
+    plant.request(at("23:59"))
+    plant.scan(at("+00:01"))
+    plant.reading(at("+00:02"), 1)
+    correlate_events(spark, plant.write(tmp_path), output)
+    plant.request(at("+00:00:30"))
+    plant.reading(at("+00:03"), 3)
+    facts = correlate_events(spark, plant.write(tmp_path), output)
+    assert_same_rows(
+        facts.select("timestamp_conveyor", "timestamp_equipment"),
+        [(at("23:59"), at("+00:02")), (at("+00:00:30"), at("+00:03"))],
+    )
+
+
 @pytest.mark.parametrize("first_job", [correlate_events, advance_cursor])
 def test_correlation_takes_requests_behind_a_stored_cursor(spark, tmp_path, first_job):
     plant, output = Plant(), Warehouse(spark).root
