@@ -8,7 +8,7 @@ made and by whom, and each second in it with an equipment reading becomes a *fac
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -126,7 +126,8 @@ def describe_facts(facts: DataFrame, catalog: ProductCatalog) -> DataFrame:
 class WindowSelection:
     """Some windows with scans, materialized, with their request ``dates``.
 
-    ``spans`` are the first and last dates of those that have a matched scan.
+    ``spans`` are the first and last dates of those whose readings matter, by default the ones that
+    have a matched scan.
     """
 
     windows: DataFrame
@@ -134,10 +135,11 @@ class WindowSelection:
     spans: list[tuple[dt.date, dt.date]]
 
     @classmethod
-    def of(cls, windows: DataFrame) -> WindowSelection:
+    def of(cls, windows: DataFrame, *, scanned_only: bool = True) -> WindowSelection:
         """Compute the windows. Only their distinct pairs of dates leave the cluster."""
         date = F.to_date("timestamp_conveyor")
-        span = F.when(F.isnotnull("code_timestamp"), F.array(date, bounded_date("window_end")))
+        span = F.array(date, bounded_date("window_end"))
+        span = F.when(F.isnotnull("code_timestamp"), span) if scanned_only else span
         measures = {"dates": F.collect_set(date), "spans": F.collect_set(span)}
         windows, found = materialize_measuring(windows, **measures)
         return cls(windows, found["dates"], [tuple(span) for span in found["spans"]])
@@ -147,7 +149,7 @@ class WindowSelection:
         return self.windows.where(F.isnotnull("code_timestamp"))
 
     def near(self, readings: DataFrame) -> DataFrame:
-        """The readings of the dates that a matched window touches. The scan skips the others."""
+        """The readings of the dates within the ``spans``. The scan skips the others."""
         return readings.where(within_dates("event_date", self.spans))
 
     def facts(self, readings: DataFrame) -> DataFrame:
@@ -189,7 +191,39 @@ def correlate(events: PlantEvents, wanted: Wanted = None, rules: Rules = USUAL_R
 
 
 def chosen_windows(events: PlantEvents, choice: Choice, rules: Rules = USUAL_RULES) -> DataFrame:
-    """The chosen ``windows_with_scans``, with their ``process_date``.
+    """The chosen ``windows_with_scans``, with their ``process_date``."""
+    needed = _cut_to(choice, events.requests, rules)
+    windows = windows_with_scans(needed(events.requests), needed(events.scans), rules)
+    return choice.pick(_with_process_date(windows), "operator_id")
+
+
+def windows_on(
+    dates: Dates, build: Callable[..., DataFrame], requests: DataFrame, *other_logs: DataFrame
+) -> DataFrame:
+    """Of the windows that ``build`` makes from the logs, those requested on ``dates``, or all."""
+    if dates is None:
+        return build(requests, *other_logs)
+    choice = Choice.of(dates)
+    windows = build(*map(_cut_to(choice, requests, USUAL_RULES), (requests, *other_logs)))
+    return choice.pick(_with_process_date(windows)).drop("process_date")
+
+
+def place_readings(
+    windows: DataFrame, readings: DataFrame, dates: Dates, **options: Any
+) -> DataFrame:
+    """``place_in_windows`` for ``windows_on`` these dates, reading only the days they touch."""
+    if dates is not None:
+        chosen = WindowSelection.of(windows, scanned_only=False)
+        windows, readings = chosen.windows, chosen.near(readings)
+    return place_in_windows(windows, readings, **options)
+
+
+def _with_process_date(windows: DataFrame) -> DataFrame:
+    return windows.withColumn("process_date", F.to_date("timestamp_conveyor"))
+
+
+def _cut_to(choice: Choice, requests: DataFrame, rules: Rules) -> Callable[[DataFrame], DataFrame]:
+    """A filter that leaves of a log what the chosen windows need.
 
     A line's last chosen window ends at its next request, however far away. One aggregate finds that
     request for every line, and only the requests and scans up to it are shuffled.
@@ -199,7 +233,7 @@ def chosen_windows(events: PlantEvents, choice: Choice, rules: Rules = USUAL_RUL
     date, time = F.col("event_date"), F.col("event_time")
     own, following = F.max(F.when(date <= last, time)), F.min(F.when(date > last, time))
     end = F.coalesce(following, plus_seconds(own, rules.open_window_seconds))
-    lines = events.requests.where(date >= first).groupBy(LINE)
+    lines = requests.where(date >= first).groupBy(LINE)
     lines = lines.agg(F.when(own.isNotNull(), end).alias("_end")).dropna()
     ends = Lookup(lines, LINE, last_date=F.max(bounded_date("_end")))
 
@@ -207,9 +241,7 @@ def chosen_windows(events: PlantEvents, choice: Choice, rules: Rules = USUAL_RUL
         bounded = rows.where(date.between(first, date_literal(ends.measured["last_date"])))
         return ends.join(bounded).where(time <= F.col("_end"))
 
-    windows = windows_with_scans(needed(events.requests), needed(events.scans), rules)
-    dated = windows.withColumn("process_date", F.to_date("timestamp_conveyor"))
-    return choice.pick(dated, "operator_id")
+    return needed
 
 
 def correlate_single_line(requests: DataFrame, scans: DataFrame, readings: DataFrame) -> DataFrame:
@@ -251,31 +283,33 @@ def read_facts(
     return correlate(PlantEvents.read(spark, data_dir), wanted, rules)
 
 
-def request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_windows(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Cut each line's time into windows, one per conveyor request.
 
     Every other job uses these to decide which unit a scan or reading is about. Presses within one
     second are one request, and the newest window, which nothing has closed yet, gets ten minutes.
     """
-    return build_windows(REQUESTS.read_events(spark, data_dir))
+    return windows_on(dates, build_windows, REQUESTS.read_events(spark, data_dir))
 
 
-def asof_first_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def asof_first_scan(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Say what was made in each window, and by whom, from its earliest scan.
 
     Windows without a scan give no row. All fields come from the one winning scan, nulls included.
     """
-    matched = match_scans(REQUESTS.read_events(spark, data_dir), SCANS.read_events(spark, data_dir))
+    requests, scans = REQUESTS.read_events(spark, data_dir), SCANS.read_events(spark, data_dir)
+    matched = windows_on(dates, match_scans, requests, scans)
     return matched.select("line_id", "timestamp_conveyor", "code_timestamp", *SCAN_FIELDS)
 
 
-def interval_join_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
+def interval_join_equipment(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """List each distinct reading with the window it fell in, whether that was scanned or not.
 
     Unlike the facts, this keeps all readings of a second, so it suits tracing single records.
     """
-    windows, readings = request_windows(spark, data_dir), READINGS.read_dated(spark, data_dir)
-    return place_in_windows(windows, readings, raw=READINGS.raw_rows(every_id=True)).select(
+    windows = request_windows(spark, data_dir, dates)
+    readings = READINGS.read_dated(spark, data_dir)
+    return place_readings(windows, readings, dates, raw=READINGS.raw_rows(every_id=True)).select(
         "record_id",
         "line_id",
         F.col("event_time").alias("timestamp_equipment"),

@@ -8,10 +8,17 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from taktline.functions.clock import on_dates
 from taktline.functions.columns import named
 from taktline.operators.timeline import RawRows
 from taktline.plans.catalog import ProductCatalog
-from taktline.plans.correlation import Dates, place_in_windows, windows_with_scans
+from taktline.plans.correlation import (
+    Dates,
+    place_in_windows,
+    place_readings,
+    windows_on,
+    windows_with_scans,
+)
 from taktline.plans.cycles import (
     build_request_ledger,
     is_finished,
@@ -22,17 +29,17 @@ from taktline.rules import USUAL_RULES, Rules
 from taktline.sources.logs import READINGS, REQUESTS, SCANS, PlantEvents
 
 
-def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_requests(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """List the windows in which nothing was scanned, and how many seconds of readings they hold.
 
     Many ``lost_readings`` mean that a unit was made but is missing from every statistic.
     """
     events = PlantEvents.read(spark, data_dir)
     window = ["line_id", "timestamp_conveyor", "window_end"]
-    windows = windows_with_scans(events.requests, events.scans)
+    windows = windows_on(dates, windows_with_scans, events.requests, events.scans)
     unmatched = windows.where(F.isnull("code_timestamp")).select(window)
     return (
-        place_in_windows(unmatched, events.readings, raw=READINGS.raw_rows(), keep="intervals")
+        place_readings(unmatched, events.readings, dates, raw=READINGS.raw_rows(), keep="intervals")
         .groupBy(window)
         .agg(F.count("event_time").alias("lost_readings"))
     )
@@ -52,11 +59,11 @@ def cycle_completion_audit(
         "timestamp_conveyor",
         "next_conveyor",
         F.when(is_cycle, F.col("equipment_records_count")).otherwise(0).alias("fact_count"),
-        (is_cycle & is_worked_through()).alias("is_complete"),
+        (is_cycle & is_worked_through(rules)).alias("is_complete"),
     )
 
 
-def request_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_funnel(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Count per line and date how many requests survive each step up to a finished unit.
 
     Each column is a subset of the one before, so the largest drop names the device to look at.
@@ -71,7 +78,7 @@ def request_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     reached = zip(steps, accumulate(steps.values(), and_))
     return (
-        build_request_ledger(PlantEvents.read(spark, data_dir))
+        build_request_ledger(PlantEvents.read(spark, data_dir), dates)
         .groupBy("line_id", "process_date")
         .agg(*(F.count_if(condition).alias(step) for step, condition in reached))
     )
@@ -163,13 +170,16 @@ def equipment_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unknown_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_product_codes(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """List the scanned codes that are not in the catalog, with how often and when they were seen.
 
-    A code on many lines is probably a missing entry, and one on a single line a misread.
+    A code on many lines is probably a missing entry, and one on a single line a misread. With
+    ``dates``, only the scans made on them count.
     """
     catalog = ProductCatalog.read(spark, data_dir)
     coded = SCANS.read(spark, data_dir).where(F.isnotnull("product_code"))
+    if dates is not None:
+        coded = SCANS.events(coded).where(on_dates("event_date", dates))
     time = SCANS.event_time()
     return (
         catalog.describe(coded)

@@ -6,7 +6,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 from collections.abc import Callable
-from itertools import count
+from itertools import accumulate, count
 from pathlib import Path
 
 import pyarrow as pa
@@ -40,6 +40,15 @@ ARROW_TYPES = {
 }
 AUTOMATIC_WORDS = (1, 3, 7, 15, 31, 63)
 MANUAL_WORDS = (1, 3, 11, 27, 59)
+MONDAY, TUESDAY, WEDNESDAY = (dt.date(2024, 1, day) for day in (1, 2, 3))
+
+# A cycle's first reading comes 20 seconds after its request, and by default it takes 135 seconds.
+UNFINISHED = (60, 10, 60)
+
+
+def lasting(total: int) -> tuple[int, ...]:
+    """The phase times of a finished cycle of ``total`` seconds."""
+    return total - 3, 1, 1, 1
 
 
 def at(text: str) -> dt.datetime:
@@ -75,10 +84,14 @@ class Plant:
 
     def cycle(self, request, gaps=(60, 10, 60, 5), labels=("P1", "OP1", "WO1"), line=1) -> None:
         """A request, its scan, and a unit flipped by hand whose phases take ``gaps`` seconds."""
+        self.unit(request, dict(zip(accumulate(gaps, initial=20), MANUAL_WORDS)), labels, line)
+
+    def unit(self, request, words, labels=("P1", "OP1", "WO1"), line=1) -> None:
+        """A request, its scan, and status ``words`` by their seconds after the request."""
         self.request(request, line)
         self.scan(request + seconds(10), labels, line)
-        for step, word in enumerate(MANUAL_WORDS[: len(gaps) + 1]):
-            self.reading(request + seconds(20 + sum(gaps[:step])), word, line)
+        for after, word in words.items():
+            self.reading(request + seconds(after), word, line)
 
     def describe(self, **descriptions: str | None) -> None:
         self.rows[CATALOG].extend(descriptions.items())

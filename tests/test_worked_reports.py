@@ -30,17 +30,7 @@ from taktline.sources.files import (
     SHIFT_CALENDAR,
 )
 from tests.helpers import assert_same_rows, stated
-from tests.plants import Plant, at, seconds
-
-MONDAY, TUESDAY, WEDNESDAY = (dt.date(2024, 1, day) for day in (1, 2, 3))
-
-# A cycle's first reading comes 20 seconds after its request, and by default it takes 135 seconds.
-UNFINISHED = (60, 10, 60)
-
-
-def lasting(total):
-    """The phase times of a finished cycle of ``total`` seconds."""
-    return total - 3, 1, 1, 1
+from tests.plants import MONDAY, TUESDAY, UNFINISHED, WEDNESDAY, Plant, at, lasting, seconds
 
 
 def test_effectiveness_is_measured_against_the_planned_shift(spark, tmp_path):
@@ -220,7 +210,19 @@ def test_every_level_of_the_production_report_has_the_chosen_cycles(spark, three
     )
 
 
-@pytest.mark.parametrize("name", ["cycle_waits", "cycle_timeline", "cycle_completion_audit"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cycle_waits",
+        "cycle_timeline",
+        "cycle_completion_audit",
+        "request_windows",
+        "asof_first_scan",
+        "interval_join_equipment",
+        "unmatched_requests",
+        "request_funnel",
+    ],
+)
 def test_a_report_on_some_dates_is_that_part_of_the_whole(spark, data, name):
     dates = [dt.date(2024, 2, 18), dt.date(2024, 2, 29)]
     found = available_queries()[name](spark, data["awkward"], dates).collect()
