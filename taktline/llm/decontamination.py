@@ -26,6 +26,7 @@ from taktline.llm.latent import (
     PASSAGE_WORDS,
     Passages,
     Vocabulary,
+    passage_frequencies,
     randomised_svd,
     read_terms,
     term_slots,
@@ -96,9 +97,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
 
     texts = docs.select(identity(), whole_text())
     found = [docs.sparkSession.createDataFrame([], from_arrow_schema(_LEAK))]
+    frequencies = passage_frequencies(texts) if blocks else None
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        if retriever := _Retriever.fit(texts, some.toArrow().sort_by("text"), criteria):
+        if retriever := _Retriever.fit(texts, frequencies, some.toArrow().sort_by("text"), criteria):
             found.append(texts.mapInArrow(retriever.search, from_arrow_schema(_LEAK)))
     return reduce(DataFrame.union, found).dropDuplicates(["doc", "item_id"])
 
@@ -125,7 +127,9 @@ class _Retriever(NamedTuple):
     thresholds: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame, block: pa.Table, criteria: Criteria) -> _Retriever | None:
+    def fit(
+        cls, texts: DataFrame, frequencies: np.ndarray, block: pa.Table, criteria: Criteria
+    ) -> _Retriever | None:
         """Build the space of these items and all of ``texts``, if any item is long enough."""
         block = block.filter(np.diff(read_terms(block["text"]).bounds) >= criteria.least_words)
         if not block.num_rows:
@@ -133,7 +137,7 @@ class _Retriever(NamedTuple):
         items = read_terms(block["text"])
         given = np.diff(read_terms(block["answer"]).bounds)
         passages = Passages.cut(items)
-        vocabulary = Vocabulary.fit(texts, passages, criteria.common_terms)
+        vocabulary = Vocabulary.fit(frequencies, passages, criteria.common_terms)
         basis, _ = randomised_svd(
             texts, passages, vocabulary, criteria.rank, criteria.power_iterations
         )

@@ -107,6 +107,11 @@ def _sum_rows(picks: np.ndarray, dense: np.ndarray) -> np.ndarray:
     return sums
 
 
+def passage_frequencies(texts: DataFrame) -> np.ndarray:
+    """``Passages.frequencies`` of all of ``texts``, in one pass."""
+    return _sum_over_passages(texts, Passages.frequencies, np.zeros(TERM_SLOTS, np.int64))
+
+
 class Vocabulary(NamedTuple):
     """The ``idf`` and matrix ``column`` of every slot, and the slot of every column.
 
@@ -118,9 +123,12 @@ class Vocabulary(NamedTuple):
     slots: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame, queries: Passages, common_terms: int) -> Vocabulary:
-        """Weigh terms over all passages. Those of the queries and the most common get a column."""
-        counts = _sum_over_passages(texts, Passages.frequencies, queries.frequencies())
+    def fit(cls, corpus: np.ndarray, queries: Passages, common_terms: int) -> Vocabulary:
+        """Weigh terms over the queries and the ``passage_frequencies`` of the ``corpus``.
+
+        The queries' terms and the most common ones get a column.
+        """
+        counts = corpus + queries.frequencies()
         idf = np.log((counts[0] + 1) / (counts + 0.5)).astype(np.float32)
         idf[0] = 0
         common = np.argsort(-counts, kind="stable")[: common_terms + 1]

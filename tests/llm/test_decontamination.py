@@ -7,7 +7,13 @@ from hypothesis import strategies as st
 
 from taktline.llm import decontamination
 from taktline.llm.decontamination import Criteria, drop_contaminated, find_leaks, lcs_length
-from taktline.llm.latent import Passages, Vocabulary, randomised_svd, read_terms
+from taktline.llm.latent import (
+    Passages,
+    Vocabulary,
+    passage_frequencies,
+    randomised_svd,
+    read_terms,
+)
 from taktline.llm.queries import benchmark_leaks, read_table
 from tests.helpers import rows_of, table
 from tests.llm.corpora import documents, odd_texts, prose, reworded
@@ -30,7 +36,7 @@ def test_the_distributed_svd_equals_a_dense_one(spark):
     texts = [" ".join(rng.choices(topics[min(n % 7, 3)], k=rng.randrange(90))) for n in range(80)]
     queries = Passages.cut(read_terms(pa.array(texts[:5])))
     spread = documents(spark, enumerate(texts)).repartition(20)
-    vocabulary = Vocabulary.fit(spread, queries, common_terms=100)
+    vocabulary = Vocabulary.fit(passage_frequencies(spread), queries, common_terms=100)
     vectors, values = randomised_svd(spread, queries, vocabulary, rank=4, power_iterations=1)
 
     def dense(passages):
@@ -63,6 +69,22 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark):
     assert len(found) - 150 >= 0.95 * 150
 
 
+def test_retrieval_finds_nine_in_ten_of_the_leaks_that_checking_every_pair_does(spark):
+    rng = random.Random(6)
+    items = [prose(rng, rng.randrange(30, 90)) for _ in range(40)]
+    planted = [reworded(rng, item, share) for item in items for share in (0.2, 0.35)]
+    planted += [" ".join(item.split()[5 : 5 + rng.randrange(13, 26)]) for item in items]
+    texts = (f"{prose(rng, rng.randrange(60))} {part} {prose(rng, 40)}" for part in planted)
+    docs, benchmark = documents(spark, enumerate(texts)), table(spark, [*enumerate(items)], ITEMS)
+
+    def leaks(criteria):
+        return set(rows_of(find_leaks(docs, benchmark, criteria).select("doc.doc_id", "item_id")))
+
+    found, every = leaks(Criteria()), leaks(Criteria(cosine=-np.inf))
+    assert len(every) > 100 and found <= every
+    assert len(found) >= 0.9 * len(every)
+
+
 def test_the_answer_convicts_a_reordered_question(spark):
     rng = random.Random(3)
     parts = [prose(rng, Criteria().quote_words - 1) for _ in range(3)]
