@@ -14,7 +14,7 @@ from taktline.llm.documents import identity, span_list
 from taktline.llm.mixing import plan_mix
 from taktline.llm.quality import assess_quality
 from taktline.llm.simhash import find_near_duplicates
-from taktline.llm.substrings import find_repeated_passages, first_occurrences
+from taktline.llm.substrings import find_repeated_passages
 from taktline.operators.lookup import Lookup
 from taktline.workspace import materialize
 
@@ -35,8 +35,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A first occurrence names itself as its origin. Documents that share nothing have no row.
     """
-    repeats = materialize(find_repeated_passages(read_table(spark, data_dir)))
-    return repeats.unionByName(first_occurrences(repeats))
+    return find_repeated_passages(read_table(spark, data_dir), with_origins=True)
 
 
 def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:

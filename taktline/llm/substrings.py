@@ -27,8 +27,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from taktline.llm.batches import Batches, hash_words, in_slices, to_batch
 from taktline.llm.compact_windows import compact_windows, departures, hash_shingles, similar_runs
 from taktline.llm.documents import WORD, rewrite_texts, whole_text
+from taktline.llm.numbering import Numbering
 from taktline.operators.lookup import Lookup
-from taktline.workspace import materialize_as_table, release_shuffles
+from taktline.workspace import materialize, materialize_as_table, release_shuffles
 
 # Long candidates are verified in pieces of this many passages.
 PIECE_PASSAGES = 4096
@@ -67,26 +68,56 @@ class Likeness(NamedTuple):
         return self.passage_words - self.shingle_words + 1
 
 
-def find_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+def find_repeated_passages(
+    docs: DataFrame, likeness: Likeness = Likeness(), *, with_origins: bool = False
+) -> DataFrame:
     """Each stretch of a document that repeats one of a document with a lower id.
 
     The stretch runs from ``start_word`` to ``end_word``, exclusive, and likewise in ``origin_id``.
     Its ``similarity`` is that of its closest passage. Stretches with different origins may overlap.
-    Words are split at ASCII white space and compared with A-Z lower-cased.
+    Words are split at ASCII white space and compared with A-Z lower-cased. ``with_origins`` adds
+    the stretches that are repeated, merged, in rows that are their own origin.
 
-    Texts shorter than a passage, null ones too, have no stretches. Rows with the same id are taken
-    to be copies and count once. Rows without an id have no rank among the others and take no part.
+    Texts shorter than a passage, null ones too, have no stretches, and repeated rows count once.
+    Texts without an id, and all but one of those that share an id, rank after all others.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text()).where(F.isnotnull("doc_id"))
+    numbering = Numbering(docs)
+    stretches = _repeats(numbering.rows(), likeness)
+    if with_origins:
+        stretches = materialize(stretches)
+        stretches = stretches.unionByName(_first_occurrences(stretches))
+    return numbering.restore_ids(stretches, "doc_id", "origin_id")
+
+
+def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """All rows, without the stretches of ``find_repeated_passages``. First occurrences stay."""
+    stretch = F.struct(F.col("start_word").alias("start"), F.col("end_word").alias("end"))
+    rows = Numbering(docs).rows()
+    repeats = _repeats(rows, likeness).groupBy("doc_id")
+    spans = Lookup(repeats.agg(F.collect_set(stretch).alias("spans")), ["doc_id"])
+
+    def without(text: Column, spans: Column) -> Column:
+        def stays(word: Column, at: Column) -> Column:
+            return ~F.exists(spans, lambda span: (span.start <= at) & (at < span.end))
+
+        words = F.regexp_extract_all(text, F.lit(rf"(?:^\s+)?{WORD}\s*"), 0)
+        return F.concat_ws("", F.filter(words, stays))
+
+    return rewrite_texts(spans.join(rows, "left"), without)
+
+
+def _repeats(rows: DataFrame, likeness: Likeness) -> DataFrame:
+    """The stretches of numbered rows. From here on, an id is a document's number."""
+    texts = rows.select("doc_id", "row.text").withColumn("text", whole_text())
     collisions = materialize_as_table(_collide(_windows(texts, likeness)))
-    release_shuffles(docs.sparkSession)
+    release_shuffles(rows.sparkSession)
 
     foreign = collisions.where(F.col("doc_id") != F.col("origin_id"))
     candidates = materialize_as_table(_overlaps(foreign, _ALIGNMENT, likeness.votes))
     outvoted = likeness.hashes - likeness.votes + 1
     claimed = materialize_as_table(_overlaps(collisions, ["doc_id"], outvoted))
     shingles = _shingles(texts, candidates, claimed, likeness)
-    release_shuffles(docs.sparkSession)
+    release_shuffles(rows.sparkSession)
 
     compared = _compare(candidates, shingles, likeness)
     compared = compared.union(_compare(_variant_pairs(compared, likeness), shingles, likeness))
@@ -95,7 +126,7 @@ def find_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
     return _merge(verified.unionByName(_exact_matches(unexplained, shingles, likeness)))
 
 
-def first_occurrences(repeats: DataFrame) -> DataFrame:
+def _first_occurrences(repeats: DataFrame) -> DataFrame:
     """The stretches that ``repeats`` refer to, merged, in rows that are their own origin."""
     cited = repeats.select("origin_id", "origin_start_word", F.col("origin_end_word") - 1)
     merged = _overlaps(cited.toDF("doc_id", "first", "last").distinct(), ["doc_id"], 1)
@@ -103,23 +134,6 @@ def first_occurrences(repeats: DataFrame) -> DataFrame:
     return merged.select("doc_id", "doc_id", *place, *place, F.lit(1.0)).toDF(*repeats.columns)
 
 
-def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """All rows, without the stretches of ``find_repeated_passages``. First occurrences stay."""
-    stretch = F.struct(F.col("start_word").alias("start"), F.col("end_word").alias("end"))
-    repeats = find_repeated_passages(docs, likeness).groupBy("doc_id")
-    spans = Lookup(repeats.agg(F.collect_set(stretch).alias("spans")), ["doc_id"])
-
-    def without(text: Column, spans: Column) -> Column:
-        def stays(word: Column, at: Column) -> Column:
-            return ~F.exists(spans, lambda span: (span.start <= at) & (at < span.end))
-
-        words = F.regexp_extract_all(text, F.lit(rf"(?:^\s+)?{WORD}\s*"), 0)
-        return F.concat_ws("", F.filter(words, stays))
-
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rewrite_texts(spans.join(rows, "left"), without)
-
-
 def _windows(texts: DataFrame, likeness: Likeness) -> DataFrame:
     def cut(batches: Batches) -> Batches:
         for batch in in_slices(batches):

@@ -9,6 +9,7 @@ from taktline.llm import substrings
 from taktline.llm.batches import Words, hash_words, scramble
 from taktline.llm.compact_windows import compact_windows
 from taktline.llm.substrings import find_repeated_passages, remove_repeated_passages
+from tests.helpers import rows_of
 from tests.llm.corpora import documents, odd_texts, prose, reworded, split_words, words
 
 LONG_WORDS = st.text("abÄ\0", max_size=3).map(lambda end: "x" * 47 + end)
@@ -74,6 +75,8 @@ def test_stretches_agree_with_a_comparison_of_all_passages(spark, monkeypatch):
         if any(len(shingles & other[3]) >= 0.8 * len(shingles | other[3]) for other in earlier):
             near.append((doc_id, start, start + 50))
 
+    unnamed_copy = (None, 0, len(split_words(texts[4][1])))
+    exact, near = [*exact, unnamed_copy], [*near, unnamed_copy]
     docs = documents(spark, [*texts, texts[9], (None, texts[4][1]), *odd_texts(100)])
     found = covered(
         find_repeated_passages(docs).select("doc_id", "start_word", "end_word").collect()
@@ -94,6 +97,29 @@ def test_an_earlier_holder_of_most_of_a_passage_hides_no_repeat(spark):
     assert sorted(found) == [(n + 2, n + 1, 61, 111, 61, 111, 1.0) for n in range(0, 90, 3)]
 
 
+def test_texts_that_share_an_id_or_have_none_are_told_apart(spark):
+    rng = random.Random(5)
+    passage, unnamed, *clean = (prose(rng, 60) for _ in range(6))
+    cases = [
+        (1, passage, passage),
+        (2, f"one {passage}", "one "),
+        (2, f"one two {passage}", "one two "),
+        *((2, text, text) for text in clean),
+        (None, f"{unnamed} three", "three"),
+        (9, unnamed, unnamed),
+    ]
+    docs = documents(spark, (case[:2] for case in cases))
+    assert rows_of(find_repeated_passages(docs, with_origins=True)) == [
+        (1, 1, 0, 60, 0, 60, 1.0),
+        (2, 1, 1, 61, 0, 60, 1.0),
+        (2, 1, 2, 62, 0, 60, 1.0),
+        (9, 9, 0, 60, 0, 60, 1.0),
+        (None, 9, 0, 60, 0, 60, 1.0),
+    ]
+    cleaned = remove_repeated_passages(docs).select("doc_id", "text")
+    assert rows_of(cleaned) == rows_of((doc_id, left) for doc_id, _, left in cases)
+
+
 def test_removal_keeps_the_first_occurrence_and_all_other_words(spark):
     rng = random.Random(4)
     passage, long = prose(rng, 70), prose(rng, 20_000)
