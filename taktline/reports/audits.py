@@ -85,7 +85,7 @@ def request_funnel(spark: SparkSession, data_dir: str, dates: Dates = None) -> D
 
 
 def completion_definitions_compared(
-    spark: SparkSession, data_dir: str, dates: Dates = None
+    spark: SparkSession, data_dir: str, dates: Dates = None, rules: Rules = USUAL_RULES
 ) -> DataFrame:
     """Count each line's cycles under the four meanings that "complete" has in the reports.
 
@@ -98,11 +98,11 @@ def completion_definitions_compared(
         by_status=F.col("is_completed") == 1,
         by_end_bit=is_finished(),
         by_both_sides=both_sides.eqNullSafe(True),
-        by_audit=is_worked_through(),
+        by_audit=is_worked_through(rules),
     )
     line_cycles = F.sum("cycles").over(Window.partitionBy("line_id"))
     return (
-        read_cycles(spark, data_dir, dates)
+        read_cycles(spark, data_dir, dates, rules)
         .groupBy("line_id", *meanings)
         .agg(F.count("*").alias("cycles"))
         .withColumn("line_share", F.col("cycles") / line_cycles)

@@ -20,6 +20,7 @@ from taktline.plans.cycles import (
     is_overlong,
     read_cycles,
 )
+from taktline.rules import USUAL_RULES, Rules
 from taktline.sources.logs import PlantEvents
 from taktline.workspace import materialize
 
@@ -44,7 +45,9 @@ def cycle_timeline(spark: SparkSession, data_dir: str, dates: Dates = None) -> D
     )
 
 
-def line_period_rollup(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
+def line_period_rollup(
+    spark: SparkSession, data_dir: str, dates: Dates = None, rules: Rules = USUAL_RULES
+) -> DataFrame:
     """Total each line's cycles by day, week and month, one ``grain`` per row.
 
     Products and workers are counted anew for each period, as they cannot be added up from days.
@@ -53,13 +56,13 @@ def line_period_rollup(spark: SparkSession, data_dir: str, dates: Dates = None)
     starts = {"day": date, "week": week_start(date), "month": F.trunc(date, "month")}
     periods = (F.struct(*named(grain=F.lit(g), period_start=start)) for g, start in starts.items())
     return (
-        read_cycles(spark, data_dir, dates)
+        read_cycles(spark, data_dir, dates, rules)
         .groupBy("line_id", date, "product_code", "operator_code")
         .agg(
             *named(
                 cycles=F.count("*"),
                 finished=F.count_if(is_finished()),
-                discarded=F.count_if(is_overlong()),
+                discarded=F.count_if(is_overlong(rules)),
                 seconds=F.sum("total_seconds"),
             )
         )
@@ -166,7 +169,9 @@ def line_stoppages(
     return find_stoppages(build_request_ledger(PlantEvents.read(spark, data_dir)), longer_than)
 
 
-def phase_bottlenecks(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
+def phase_bottlenecks(
+    spark: SparkSession, data_dir: str, dates: Dates = None, rules: Rules = USUAL_RULES
+) -> DataFrame:
     """Rank the five phases of each line by their mean time, beside the plant's mean.
 
     Only cycles with every milestone and a normal length count, so the phases describe the same
@@ -175,8 +180,8 @@ def phase_bottlenecks(spark: SparkSession, data_dir: str, dates: Dates = None) -
     phases = {"lead_in": ("timestamp_conveyor", "side_a_start"), **WORK_PHASES}
     seconds = {phase: F.sum(elapsed_seconds(*bounds)) for phase, bounds in phases.items()}
     by_line = materialize(
-        read_cycles(spark, data_dir, dates)
-        .where(all_present(*WORK_MILESTONES) & ~is_overlong())
+        read_cycles(spark, data_dir, dates, rules)
+        .where(all_present(*WORK_MILESTONES) & ~is_overlong(rules))
         .groupBy("line_id")
         .agg(*named(cycles=F.count("*"), **seconds))
         .unpivot(["line_id", "cycles"], list(phases), "phase", "seconds")

@@ -74,7 +74,9 @@ def discarded_product_days(
     )
 
 
-def flip_mode_comparison(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
+def flip_mode_comparison(
+    spark: SparkSession, data_dir: str, dates: Dates = None, rules: Rules = USUAL_RULES
+) -> DataFrame:
     """Set each product's flips by hand against its automatic ones, in number and in time.
 
     A high share and a high ratio together mark the products worth adapting the machine for.
@@ -82,8 +84,8 @@ def flip_mode_comparison(spark: SparkSession, data_dir: str, dates: Dates = None
     flip, by_hand = elapsed_seconds("side_a_end", "side_b_start"), F.isnull("auto_flip")
     auto_mean, manual_mean = F.avg(F.when(~by_hand, flip)), F.avg(F.when(by_hand, flip))
     return (
-        read_cycles(spark, data_dir, dates)
-        .where(all_present("product_code", "side_a_end", "side_b_start") & ~is_overlong())
+        read_cycles(spark, data_dir, dates, rules)
+        .where(all_present("product_code", "side_a_end", "side_b_start") & ~is_overlong(rules))
         .groupBy("product_code")
         .agg(
             *named(

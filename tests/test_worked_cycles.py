@@ -5,11 +5,13 @@ import datetime as dt
 from taktline.jobs.replay import upsert_operator_statistics
 from taktline.models.pace import cycle_time_drift
 from taktline.plans.cycles import cycle_phase_durations
+from taktline.reports.audits import completion_definitions_compared
 from taktline.reports.equipment import cycle_variants
 from taktline.reports.lines import line_period_rollup, phase_bottlenecks, rolling_line_trends
 from taktline.reports.orders import work_order_statistics
 from taktline.reports.products import discarded_product_days, flip_mode_comparison
 from taktline.reports.workers import operator_statistics_folded
+from taktline.rules import Rules
 from taktline.streaming.alerts import stream_cycle_alerts
 from taktline.streaming.boards import stream_work_order_progress
 from tests.helpers import assert_same_rows
@@ -162,6 +164,17 @@ def test_flips_have_no_ratio_where_the_automatic_one_takes_no_time(spark, tmp_pa
     )
 
 
+def test_reports_follow_the_rules_they_are_given(spark, tmp_path):
+    plant, strict = Plant(), Rules(overlong_seconds=134, completed_words=(63,), audit_bits=(4,))
+    plant.cycle(at("08:00"))
+    logs = plant.write(tmp_path)
+    assert phase_bottlenecks(spark, logs, rules=strict).isEmpty()
+    assert flip_mode_comparison(spark, logs, rules=strict).isEmpty()
+    assert line_period_rollup(spark, logs, rules=strict).first().discarded_cycles == 1
+    meanings = completion_definitions_compared(spark, logs, rules=strict)
+    assert_same_rows(meanings, [(1, False, True, True, False, 1, 1.0)])
+
+
 def test_drift_is_the_fitted_line_and_needs_two_dates(spark, tmp_path):
     plant = Plant()
     for time, total in {"08:00": 80, "+08:00": 130, "++08:00": 90}.items():
