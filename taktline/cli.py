@@ -8,7 +8,7 @@ import inspect
 import json
 import logging
 import signal
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from taktline.jobs.export import publish_tables
@@ -73,10 +73,16 @@ _OPTION_HELP = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One sub-command per query."""
+    """The command line of the plant's queries and jobs."""
     parser = argparse.ArgumentParser(prog="taktline", description="Production-cycle analytics.")
+    add_commands(parser, available_queries() | {job.__name__: job for job in OPERATIONS})
+    return parser
+
+
+def add_commands(parser: argparse.ArgumentParser, queries: Mapping[str, Callable]) -> None:
+    """One sub-command per query."""
     commands = parser.add_subparsers(title="queries and jobs", metavar="NAME", required=True)
-    for name, query in (available_queries() | {job.__name__: job for job in OPERATIONS}).items():
+    for name, query in queries.items():
         text = inspect.getdoc(query)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(query=query)
@@ -91,12 +97,16 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="NEW_DIR", help="write the result there as Parquet")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="0 shows none")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one of the plant's queries or jobs."""
+    run_command(build_parser().parse_args(arguments))
+
+
+def run_command(command: argparse.Namespace) -> None:
     """Run the named query, then save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = dict(vars(command))
     query, save, shown, cores = (options.pop(name) for name in ("query", "save", "show", "local"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("taktline").setLevel(logging.INFO)

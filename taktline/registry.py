@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,16 +14,22 @@ _PACKAGES = ("plans", "jobs", "streaming", "reports", "models")
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, data_dir, ...)``, apart from the ``read_*`` helpers."""
+    """The queries and jobs on the plant's logs."""
     found = {}
     for package in _PACKAGES:
         parent = importlib.import_module(f"taktline.{package}")
         for listed in pkgutil.iter_modules(parent.__path__, f"{parent.__name__}."):
-            module = importlib.import_module(listed.name)
-            for name, function in vars(module).items():
-                is_own = inspect.isfunction(function) and function.__module__ == module.__name__
-                if is_own and not name.startswith(("_", "read_")) and _takes_data_dir(function):
-                    found[name] = function
+            found |= queries_of(importlib.import_module(listed.name))
+    return found
+
+
+def queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of ``(spark, data_dir, ...)``, apart from the ``read_*`` helpers."""
+    found = {}
+    for name, function in vars(module).items():
+        is_own = inspect.isfunction(function) and function.__module__ == module.__name__
+        if is_own and not name.startswith(("_", "read_")) and _takes_data_dir(function):
+            found[name] = function
     return found
 
 
