@@ -100,7 +100,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
     frequencies = passage_frequencies(texts) if blocks else None
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        if retriever := _Retriever.fit(texts, frequencies, some.toArrow().sort_by("text"), criteria):
+        listed = some.toArrow().sort_by("text")
+        if retriever := _Retriever.fit(texts, frequencies, listed, criteria):
             found.append(texts.mapInArrow(retriever.search, from_arrow_schema(_LEAK)))
     return reduce(DataFrame.union, found).dropDuplicates(["doc", "item_id"])
 
