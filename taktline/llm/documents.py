@@ -7,6 +7,7 @@ other column may have any name.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_UTF32_BYTES = 4
 _IDENTITY_TYPE = "struct<doc_id: long, text_hash: long>"
 IDENTITY_FIELD = f"doc {_IDENTITY_TYPE}"
 
@@ -62,24 +64,36 @@ def span_list(spans: Column, kinds: Sequence[str]) -> Column:
     return F.concat_ws(",", F.sort_array(F.transform(spans, sortable))["label"])
 
 
-def redact(text: Column, spans: Column, marker: str) -> Column:
-    """``text`` with ``marker`` in place of each stretch that ``spans`` cover.
+def gaps(spans: Column, length: Column) -> Column:
+    """The ``start`` and ``size`` of what lies before, between and after ``spans``, to ``length``.
 
-    Spans are structs that begin with ``start`` and ``end``, in code points, and may overlap.
+    Spans are structs with ``start`` and ``end``, and may overlap. With starts and ends sorted
+    apart, a gap runs from an end to the start of the next rank. Spans that touch have an empty gap.
     """
 
-    def state(done: Column, position: Column) -> Column:
-        return F.struct(done.alias("done"), position.cast("int").alias("position"))
+    def gap(end: Column, next_start: Column) -> Column:
+        return F.struct(end, next_start - end).cast("struct<start: int, size: int>")
+
+    ends = F.array_prepend(F.sort_array(spans["end"]).cast("array<int>"), 0)
+    starts = F.array_append(F.sort_array(spans["start"]).cast("array<int>"), length)
+    return F.filter(F.zip_with(ends, starts, gap), lambda found: found.size >= 0)
+
+
+def redact(text: Column, spans: Column, marker: str) -> Column:
+    """``text`` with ``marker`` in place of each stretch that ``spans`` cover, in code points.
+
+    The text is cut in UTF-32, where an offset is found without walking there from the beginning.
+    """
 
-    def hide(so_far: Column, span: Column) -> Column:
-        gap = F.substring(text, so_far.position + 1, (span.start - so_far.position).cast("int"))
-        piece = F.when(span.start >= so_far.position, F.concat(gap, F.lit(marker))).otherwise("")
-        return state(F.concat(so_far.done, piece), F.greatest(so_far.position, span.end))
+    def join_gaps(encoded: Column) -> Column:
+        def piece(gap: Column) -> Column:
+            cut = F.substring(encoded, gap.start * _UTF32_BYTES + 1, gap.size * _UTF32_BYTES)
+            # The decoder drops one leading byte order mark, which must not be the text's own.
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
 
-    def finish(so_far: Column) -> Column:
-        return F.concat(so_far.done, F.substr(text, so_far.position + 1))
+        return F.array_join(F.transform(gaps(spans, F.length(text)), piece), marker)
 
-    return F.aggregate(F.sort_array(spans), state(F.lit(""), F.lit(0)), hide, finish)
+    return let(F.encode(text, "UTF-32"), join_gaps)
 
 
 def rewrite_texts(rows: DataFrame, rewrite: Callable[[Column, Column], Column]) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from taktline.llm.batches import Batches, hash_words, in_slices, to_batch
 from taktline.llm.compact_windows import compact_windows, departures, hash_shingles, similar_runs
-from taktline.llm.documents import WORD, rewrite_texts, whole_text
+from taktline.llm.documents import WORD, gaps, let, rewrite_texts, whole_text
 from taktline.llm.numbering import Numbering
 from taktline.operators.lookup import Lookup
 from taktline.workspace import materialize, materialize_as_table, release_shuffles
@@ -97,11 +97,12 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
     spans = Lookup(repeats.agg(F.collect_set(stretch).alias("spans")), ["doc_id"])
 
     def without(text: Column, spans: Column) -> Column:
-        def stays(word: Column, at: Column) -> Column:
-            return ~F.exists(spans, lambda span: (span.start <= at) & (at < span.end))
+        def join_gaps(words: Column) -> Column:
+            kept = gaps(spans, F.size(words))
+            pieces = F.transform(kept, lambda gap: F.slice(words, gap.start + 1, gap.size))
+            return F.concat_ws("", F.flatten(pieces))
 
-        words = F.regexp_extract_all(text, F.lit(rf"(?:^\s+)?{WORD}\s*"), 0)
-        return F.concat_ws("", F.filter(words, stays))
+        return let(F.regexp_extract_all(text, F.lit(rf"(?:^\s+)?{WORD}\s*"), 0), join_gaps)
 
     return rewrite_texts(spans.join(rows, "left"), without)
 
