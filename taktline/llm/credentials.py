@@ -40,12 +40,19 @@ GENERIC_DETECTORS = {
     "hex": Detector(r"[0-9a-f]{32,}"),
 }
 
-# The published formats of service tokens, web tokens, PEM keys and passwords in URLs.
+# The published formats of service tokens, web tokens, PEM keys (also inside a JSON string),
+# passwords in URLs, bearer tokens and the usual names of keys in settings.
 FORMAT_DETECTORS = {
     "service": Detector(r"(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{20,}"),
     "jwt": Detector(r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
-    "private_key": Detector(r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----([A-Za-z0-9+/=\s]{32,})", 1),
+    "private_key": Detector(r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----([A-Za-z0-9+/=\s\\]{32,})", 1),
     "url_password": Detector(r"://[^\s:/@]++:([^\s/@]{6,}+)(?=@)", 1),
+    "bearer": Detector(r"Bearer ([A-Za-z0-9+/_.~=-]{20,})", 1),
+    "named_key": Detector(
+        r"(?=[aAeEpPsS])(?i:(?:access|account|encryption|private|secret|signing)[_-]?key)"
+        r"""["']? *+[:=] *+["']?([A-Za-z0-9+/_=-]{16,})""",
+        group=1,
+    ),
 }
 DETECTORS = GENERIC_DETECTORS | FORMAT_DETECTORS
 

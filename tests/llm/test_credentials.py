@@ -63,6 +63,11 @@ def test_redaction_hides_live_values_of_every_format_and_nothing_else(spark):
         f"use ghp_{value} now": "use # now",
         f"eyJ{value}.eyJ{value}.{value}!": "#!",
         f"-----BEGIN PRIVATE KEY-----\n{value}\n-----END": "-----BEGIN PRIVATE KEY-----#-----END",
+        rf"-----BEGIN PRIVATE KEY-----\n{value}\n{value}\n--": "-----BEGIN PRIVATE KEY-----#--",
+        f"aws_secret_access_key = {value}": "aws_secret_access_key = #",
+        f'"SecretKey": "{value}" sort_key={value}': f'"SecretKey": "#" sort_key={value}',
+        f"Authorization: Bearer {value}": "Authorization: Bearer #",
+        "the Bearer of the access key: nobody": "the Bearer of the access key: nobody",
         f"db://jo:{value}@example.org/": "db://jo:#@example.org/",
         "password = changeme123": "password = changeme123",
         None: None,
