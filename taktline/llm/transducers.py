@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # Cyrillic letters, Greek letters and punctuation that look like ASCII characters in either case.
 LOOKALIKES = {
@@ -23,6 +25,9 @@ DIGIT_NAMES = {
     "fr": "zéro un deux trois quatre cinq six sept huit neuf",
 }
 
+# How often a digit is meant after each of these words.
+MULTIPLES = {"double": 2, "triple": 3}
+
 
 class Edit(NamedTuple):
     """A stretch of output and the stretch of input that it replaced."""
@@ -87,31 +92,46 @@ def _plain_character(match: re.Match[str]) -> str:
     return plain.lower() if plain.isascii() else character
 
 
+def _spelled_digits(match: re.Match[str]) -> str:
+    return _DIGITS[match["digit"]] * MULTIPLES.get(match["multiple"], 1)
+
+
 def _bracketed(names: str) -> str:
     return rf" ?[\[({{<] ?(?:{names}) ?[\])}}>] ?"
 
 
 _DIGITS = {
     name: str(digit) for names in DIGIT_NAMES.values() for digit, name in enumerate(names.split())
-}
+} | {"oh": "0"}
 _DIGIT = "|".join(_DIGITS)
+_MULTIPLE = "|".join(MULTIPLES)
 _DOT = _bracketed(r"dot|punkt|punto|point|\.") + "| (?:dot|punkt|punto) "
 _AT = _bracketed("at|arroba|arobase|@") + "| (?:@|arroba|arobase) "
 # A bare "at" is an everyday word, and stands for the sign only before a disguised domain.
-_BARE_AT = rf" at (?=[a-z0-9.-]+(?:{_DOT}))"
+_BARE_AT = rf" at (?=[a-z0-9.-]+(?:{_DOT}))|_at_(?=[a-z0-9.-]+_dot_)|-at-(?=[a-z0-9.]+-dot-)"
+
+# HTML character references, and the signs of an address as a URL escapes them.
+ESCAPES = Transducer(
+    re.compile(r"&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus|nbsp);|%(?:40|2b|2e)"),
+    lambda match: fold_case(html.unescape(unquote(match[0]))),
+)
 
 # Accented Latin letters are left alone: they are ordinary spelling.
 HOMOGLYPHS = Transducer(re.compile(r"[^\x00-\x7f\xc0-\xff]"), _plain_character)
 
 # Digits that are spelled one after the other close up, so that they can form one number.
 SPELLED_DIGITS = Transducer(
-    re.compile(rf"\b({_DIGIT})\b(?:[ -](?=(?:{_DIGIT})\b))?"), lambda match: _DIGITS[match[1]]
+    re.compile(
+        rf"\b(?:(?P<multiple>{_MULTIPLE})[ -])?(?P<digit>{_DIGIT})\b"
+        rf"(?:[ -](?=(?:(?:{_MULTIPLE})[ -])?(?:{_DIGIT})\b))?"
+    ),
+    _spelled_digits,
 )
 
 SPELLED_SIGNS = Transducer(
-    re.compile(rf"(?=[ \[({{<p])(?:({_DOT})|({_AT}|{_BARE_AT})|(\bplus (?=[0-9])))"),
+    re.compile(rf"(?=[ \[({{<p_-])(?:({_DOT}|_dot_|-dot-)|({_AT}|{_BARE_AT})|(\bplus (?=[0-9])))"),
     lambda match: ".@+"[match.lastindex - 1],
 )
 
 # The chain expects its input from ``fold_case``.
-DISGUISES = (HOMOGLYPHS, SPELLED_DIGITS, SPELLED_SIGNS)
+DISGUISES = (ESCAPES, HOMOGLYPHS, SPELLED_DIGITS, SPELLED_SIGNS)

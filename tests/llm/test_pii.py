@@ -22,13 +22,25 @@ DISGUISED = [
     ("email", "Jo DOT doe AT mail dot example DOT org"),
     ("email", "jo(at)example.org"),
     ("email", "j\u043e\u200b@\u0435xample\uff0eorg"),
+    ("email", "&#74;o&#x40;example&period;or&#103;"),
+    ("email", "jo%40example%2Eorg"),
+    ("email", "jo_at_example_dot_org"),
+    ("email", "jo-at-mail-dot-example-dot-org"),
+    ("phone", "plus one two oh two triple five oh one double four"),
     ("ip", "192 dot 0 dot two dot one seven"),
     ("ip", "192[.]0[.]2[.]17"),
     ("card", "four one one one 1111 １１１１ eins uno un one"),
     ("phone", "plus one (two zero two) five five five-0143"),
     ("phone", "\uff0b١ 202 555 0143"),
 ]
-HARMLESS = ["we meet at example.org", "one of two dots at five", "İstanbul at noon. Dot ﬁnds it"]
+HARMLESS = [
+    "we meet at example.org",
+    "one of two dots at five",
+    "İstanbul at noon. Dot ﬁnds it",
+    "look at polka-dot-dresses",
+    "created_at_noon.csv",
+    "oh, a double room, 40%40 &#0; &#1; &#xd800; &#9999999;",
+]
 
 
 def passes(kind, found):
@@ -73,7 +85,7 @@ def test_disguised_spans_cover_exactly_their_source_characters(spark):
     assert spans == [[(*case, True)] for case in DISGUISED] + [[]] * len(HARMLESS)
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "one ", " at a", "a@"])
+@pytest.mark.parametrize("unit", ["a", "1", "1.", "one ", " at a", "-at-a", "a@"])
 def test_very_long_runs_are_searched_to_their_end(spark, unit):
     text = f"{unit * 100_000}, jo@example.org"
     last = find_personal_data(documents(spark, [(1, text)])).first().spans[-1]
