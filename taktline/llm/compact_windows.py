@@ -10,6 +10,7 @@ without building the lower tree.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -106,10 +107,54 @@ def similar_runs(one: np.ndarray, other: np.ndarray, span: int, least: float) ->
         yield Run(first, beyond - 1, shared[0], shared[-1], jaccard[first:beyond].max())
 
 
+def equal_runs(one: np.ndarray, other: np.ndarray, span: int) -> list[tuple[int, int]]:
+    """The first and last passage of each run in which two rows of shingles are the same."""
+    size = min(len(one), len(other))
+    unequal = [-1, *np.flatnonzero(one[:size] != other[:size]).tolist(), size]
+    return [(low + 1, high - span) for low, high in pairwise(unequal) if high - low > span]
+
+
 def _distinct_per_row(rows: np.ndarray) -> np.ndarray:
     return np.count_nonzero(np.diff(np.sort(rows, axis=1), axis=1), axis=1) + 1
 
 
+def fewest_distinct(shingles: np.ndarray, span: int) -> np.ndarray:
+    """Per shingle, how many distinct ones a passage that includes it has at least."""
+    order = np.argsort(shingles, kind="stable")
+    recurs = np.flatnonzero((np.diff(shingles[order]) == 0) & (np.diff(order) < span))
+    enters, leaves = (
+        np.bincount(ends, minlength=len(shingles) + span)
+        for ends in (order[recurs + 1], order[recurs] + span)
+    )
+    return _sliding_minimum(span - np.cumsum(enters - leaves)[:-1], span)
+
+
+def rarest_shingles(
+    shingles: np.ndarray, holders: np.ndarray, span: int, least: float
+) -> list[tuple[int, int, int, int]]:
+    """The shingles with fewest ``holders`` of which a similar passage must have one.
+
+    Each place comes with the first and last passage that need it, and with the most distinct
+    shingles that a passage can have if it lacks all rarer ones and still reaches ``least``.
+    Shingles without holders are left out.
+    """
+    order = np.lexsort((shingles, holders))
+    places = order[np.sort(sliding_window_view(np.argsort(order), span), axis=1)]
+    ranked = shingles[places]
+    rarer = np.cumsum(np.diff(ranked, axis=1, prepend=ranked[:, :1]) != 0, axis=1)
+    common = rarer[:, -1:] + 1 - rarer
+    most = np.minimum(common / least + 1e-9 - rarer, span).astype(int)
+    needed = (most >= common) & (holders[places] > 0)
+    if not needed.any():
+        return []
+    found = np.stack([needed.nonzero()[0], most[needed], places[needed]])
+    passage, most, place = found[:, np.lexsort(found)]
+    breaks = np.flatnonzero((np.diff(passage) != 1) | (np.diff(most) != 0) | (np.diff(place) != 0))
+    opens, closes = np.append(0, breaks + 1), np.append(breaks, -1)
+    columns = place[opens], passage[opens], passage[closes], most[opens]
+    return list(zip(*(column.tolist() for column in columns)))
+
+
 def departures(
     one: np.ndarray, other: np.ndarray, span: int, reach: int
 ) -> list[tuple[int, int, int]]:

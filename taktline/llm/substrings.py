@@ -11,11 +11,14 @@
 6. A third document that holds only part of a passage can be the first holder of its min-hashes, and
    hide its true origin. Passages that collided without a match are therefore compared whole, by
    hash, which recovers the exact repeats.
+7. What is still unexplained is compared with the earlier holders of its rarest shingles, of which a
+   similar passage must have one, until it has an origin or no holder is left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +27,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from taktline.llm.batches import Batches, hash_words, in_slices, to_batch
-from taktline.llm.compact_windows import compact_windows, departures, hash_shingles, similar_runs
+from taktline.llm.batches import Batches, expand_ranges, hash_words, in_slices, to_batch
+from taktline.llm.compact_windows import (
+    compact_windows,
+    departures,
+    equal_runs,
+    fewest_distinct,
+    hash_shingles,
+    rarest_shingles,
+    similar_runs,
+)
 from taktline.llm.documents import WORD, gaps, let, rewrite_texts, whole_text
 from taktline.llm.numbering import Numbering
 from taktline.operators.lookup import Lookup
@@ -34,6 +45,10 @@ from taktline.workspace import materialize, materialize_as_table, release_shuffl
 # Long candidates are verified in pieces of this many passages.
 PIECE_PASSAGES = 4096
 
+# An unexplained passage meets this many holders of a shingle at first, and then this many times
+# more at each step, so a large group of copies is explained before all of its pairs are formed.
+HOLDERS_AT_ONCE = 32
+
 _SHINGLE = np.dtype("<u4")
 _ALIGNMENT = ["doc_id", "origin_id", "shift"]
 _RUN = dict.fromkeys(["first", "last", "start_word", "end_word"], pa.int32())
@@ -45,15 +60,21 @@ _COMPARISON = pa.schema(
         "shift": pa.int32(),
         "runs": pa.list_(pa.struct({**_RUN, "similarity": pa.float64()})),
         "departures": pa.list_(pa.struct(_DEPARTURE)),
+        "copies": pa.list_(pa.struct(dict.fromkeys(["first", "last"], pa.int32()))),
     }
 )
+_PROBE = pa.schema(
+    dict.fromkeys(["doc_id", "signature"], pa.int64())
+    | dict.fromkeys(["centre", "first", "last", "most"], pa.int32())
+)
 
 
 class Likeness(NamedTuple):
     """Two runs of ``passage_words`` words repeat if their shingles reach that Jaccard similarity.
 
-    A pair is examined if ``votes`` of ``hashes`` min-hashes agree. With the defaults that holds for
-    99.3 percent of the pairs right at the threshold, and for all equal ones.
+    A passage is first compared with an origin on which ``votes`` of ``hashes`` min-hashes agree.
+    Failing that, one shared min-hash is enough for a search. With the defaults 99.97 percent of the
+    pairs right at the threshold have one, and all equal ones.
     """
 
     passage_words: int = 50
@@ -116,15 +137,28 @@ def _repeats(rows: DataFrame, likeness: Likeness) -> DataFrame:
     foreign = collisions.where(F.col("doc_id") != F.col("origin_id"))
     candidates = materialize_as_table(_overlaps(foreign, _ALIGNMENT, likeness.votes))
     outvoted = likeness.hashes - likeness.votes + 1
-    claimed = materialize_as_table(_overlaps(collisions, ["doc_id"], outvoted))
-    shingles = _shingles(texts, candidates, claimed, likeness)
+    later = collisions.where((F.col("doc_id") != F.col("origin_id")) | (F.col("shift") != 0))
+    claimed = materialize_as_table(_overlaps(later, ["doc_id"], outvoted))
+    shingles = _shingles(texts, _named(candidates).union(claimed.select("doc_id")), likeness)
     release_shuffles(rows.sparkSession)
 
     compared = _compare(candidates, shingles, likeness)
     compared = compared.union(_compare(_variant_pairs(compared, likeness), shingles, likeness))
     verified = compared.select(*_ALIGNMENT, F.inline("runs"))
     unexplained = _overlaps(claimed, ["doc_id"], 1, without=verified)
-    return _merge(verified.unionByName(_exact_matches(unexplained, shingles, likeness)))
+    exact = materialize_as_table(_exact_matches(unexplained, shingles, likeness))
+    matches = verified.unionByName(exact)
+    release_shuffles(rows.sparkSession)
+
+    def passages(windows: DataFrame, without: DataFrame) -> DataFrame:
+        return _overlaps(_overlaps(windows, ["doc_id"], 1), ["doc_id"], 1, without)
+
+    # A word-for-word copy is never needed as an origin, since what it copies serves as well.
+    copies = compared.select("doc_id", F.inline("copies"))
+    wordings = passages(collisions, copies.union(exact.select(copies.columns)))
+    steps = _hidden_matches(texts, passages(foreign, matches), wordings, likeness)
+    hidden = reduce(DataFrame.unionByName, steps, matches.limit(0))
+    return _merge(matches.unionByName(_with_new_words(hidden, matches)))
 
 
 def _first_occurrences(repeats: DataFrame) -> DataFrame:
@@ -151,7 +185,8 @@ def _windows(texts: DataFrame, likeness: Likeness) -> DataFrame:
 def _collide(windows: DataFrame, *preference: Column) -> DataFrame:
     """Align each window with the first one of its ``signature``, if several documents have it.
 
-    That is the one with the least ``preference``, if any is given, and then the earliest.
+    That is the one with the least ``preference``, if any is given, and then the earliest. It is
+    aligned with itself.
     """
     holders = windows.groupBy("signature").agg(
         F.min(F.struct(*preference, "doc_id", "centre")).alias("origin"),
@@ -168,8 +203,7 @@ def _collide(windows: DataFrame, *preference: Column) -> DataFrame:
     release_shuffles(windows.sparkSession)
     paired = origins.join(windows, rows_per_key="holders")
     paired = paired.withColumn("shift", F.col("origin_centre") - F.col("centre"))
-    later = paired.where((F.col("doc_id") != F.col("origin_id")) | (F.col("shift") != 0))
-    return later.select("signature", *_ALIGNMENT, "first", "last").distinct().drop("signature")
+    return paired.select("signature", *_ALIGNMENT, "first", "last").distinct().drop("signature")
 
 
 def _overlaps(
@@ -196,9 +230,11 @@ def _overlaps(
     return borders.where(is_deep).select(*keys, F.col("at").alias("first"), "last")
 
 
-def _shingles(
-    texts: DataFrame, candidates: DataFrame, claimed: DataFrame, likeness: Likeness
-) -> Lookup:
+def _named(candidates: DataFrame) -> DataFrame:
+    return candidates.select(F.explode(F.array("doc_id", "origin_id")).alias("doc_id"))
+
+
+def _shingles(texts: DataFrame, named: DataFrame, likeness: Likeness) -> Lookup:
     """The packed shingle hashes of just the documents that have something to verify."""
 
     def pack(batches: Batches) -> Batches:
@@ -208,8 +244,7 @@ def _shingles(
             packed = [narrow.of(text).tobytes() for text in range(len(batch))]
             yield pa.record_batch({"holder": batch["doc_id"], "shingles": packed})
 
-    named = candidates.select(F.explode(F.array("doc_id", "origin_id")).alias("doc_id"))
-    involved = Lookup(named.union(claimed.select("doc_id")).distinct(), ["doc_id"])
+    involved = Lookup(named.distinct(), ["doc_id"])
     packed = involved.join(texts, "semi").mapInArrow(pack, "holder long, shingles binary")
     return Lookup(packed.dropDuplicates(["holder"]), ["holder"], grows=True)
 
@@ -225,7 +260,7 @@ def _cut(packed: str, first: Column, count: Column) -> Column:
 
 
 def _compare(candidates: DataFrame, shingles: Lookup, likeness: Likeness) -> DataFrame:
-    """Per piece of a candidate, its similar ``runs`` and its ``departures`` from the origin."""
+    """Per piece of a candidate, its similar ``runs``, ``departures`` and exact ``copies``."""
     first, last, shift = F.col("first"), F.col("last"), F.col("shift")
     inside = candidates.withColumn("first", F.greatest(first, -shift)).where(first <= last)
     span = likeness.span
@@ -234,14 +269,15 @@ def _compare(candidates: DataFrame, shingles: Lookup, likeness: Likeness) -> Dat
     pairs = pairs.withColumn("theirs", _cut("shingles", first + shift, count)).drop("shingles")
     pairs = shingles.join(pairs.withColumn("holder", F.col("doc_id")), skewed=False)
 
-    def compare(first: int, *packed: bytes) -> tuple[list[tuple], list[tuple]]:
+    def compare(first: int, *packed: bytes) -> tuple[list[tuple], ...]:
         sides, words = [np.frombuffer(side, _SHINGLE) for side in packed], likeness.shingle_words
         runs = [
             (*(first + place for place in places), first + last_shared + words, similarity)
             for *places, last_shared, similarity in similar_runs(*sides, span, likeness.similarity)
         ]
         leaving = departures(*sides, span, reach=max(words - 2, 0))
-        return runs, [(first + place, *rest) for place, *rest in leaving]
+        copies = [(first + low, first + high) for low, high in equal_runs(*sides, span)]
+        return runs, [(first + place, *rest) for place, *rest in leaving], copies
 
     def compare_all(batches: Batches) -> Batches:
         for batch in batches:
@@ -296,6 +332,124 @@ def _exact_matches(ranges: DataFrame, shingles: Lookup, likeness: Likeness) -> D
     return _overlaps(equal, _ALIGNMENT, 1).withColumns(found)
 
 
+def _hidden_matches(
+    texts: DataFrame, unexplained: DataFrame, wordings: DataFrame, likeness: Likeness
+) -> Iterator[DataFrame]:
+    """Match the ``unexplained`` passages with the earlier ones in ``wordings``, which has both."""
+    unexplained = materialize_as_table(unexplained)
+    recurring = _recurring_shingles(texts, wordings, likeness)
+    release_shuffles(texts.sparkSession)
+    probes = _probes(unexplained, recurring, likeness)
+    wanted = Lookup(probes.select("signature").distinct(), ["signature"])
+    turn = F.pmod(F.xxhash64("doc_id", "centre"), F.col("holders"))
+    origins = materialize_as_table(
+        wanted.join(recurring, "semi")
+        .withColumn("turn", F.when(F.col("doc_id") == F.col("earliest"), 0).otherwise(turn))
+        .withColumnsRenamed({"doc_id": "origin_id", "centre": "origin_centre"})
+    )
+    bucket = ["signature", "fewest"]
+    buckets = origins.groupBy(bucket).agg(F.max("turn").alias("last_turn")).hint("merge")
+    probes = probes.join(buckets, "signature").where(F.col("fewest") <= F.col("most"))
+
+    met, limit = 0, HOLDERS_AT_ONCE
+    while not (probes := materialize_as_table(probes)).isEmpty():
+        due = origins.where(F.col("turn").between(met, limit - 1)).hint("merge")
+        pairs = probes.join(due, bucket).where(F.col("origin_id") < F.col("doc_id"))
+        pairs = pairs.withColumn("shift", F.col("origin_centre") - F.col("centre"))
+        candidates = materialize_as_table(_overlaps(pairs, _ALIGNMENT, 1))
+        compared = _compare(candidates, _shingles(texts, _named(candidates), likeness), likeness)
+        runs = compared.select(*_ALIGNMENT, F.inline("runs"))
+        earliest = F.min(F.struct(*runs.columns)).alias("run")
+        yield runs.groupBy("doc_id", "start_word", "end_word").agg(earliest).select("run.*")
+
+        unexplained = _overlaps(unexplained, ["doc_id"], 1, without=runs)
+        probes = _within(probes.where(F.col("last_turn") >= limit), unexplained)
+        met, limit = limit, limit * HOLDERS_AT_ONCE
+
+
+def _recurring_shingles(texts: DataFrame, ranges: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each place of a shingle that ``ranges`` have twice, with its ``holders`` and the earliest."""
+
+    def spread(batches: Batches) -> Batches:
+        for batch in in_slices(batches):
+            shingles = hash_shingles(hash_words(batch["text"]), likeness.shingle_words)
+            text = np.repeat(np.arange(len(batch)), batch["ranges"].value_lengths().to_numpy())
+            first, last = (end.to_numpy() for end in batch["ranges"].flatten().flatten())
+            owner, centre = expand_ranges(first, last - first + likeness.span)
+            hashes = shingles.hashes[shingles.bounds[text[owner]] + centre]
+            fewest = fewest_distinct(hashes + owner.astype(np.uint64), likeness.span)
+            yield pa.record_batch(
+                {
+                    "signature": hashes.view(np.int64),
+                    "doc_id": batch["doc_id"].to_numpy()[text[owner]],
+                    "centre": centre.astype(np.int32),
+                    "fewest": fewest.astype(np.int32),
+                }
+            )
+
+    listed = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    held = Lookup(listed, ["doc_id"]).join(texts)
+    held = held.mapInArrow(spread, "signature long, doc_id long, centre int, fewest int")
+    counts = held.groupBy("signature").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("earliest")
+    )
+    recurring = Lookup(counts.where(F.col("holders") > 1), ["signature"], grows=True)
+    release_shuffles(texts.sparkSession)
+    return materialize_as_table(recurring.join(held, rows_per_key="holders"))
+
+
+def _probes(ranges: DataFrame, recurring: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``rarest_shingles`` of the passages in ``ranges``, where an earlier document has them."""
+    span = likeness.span
+
+    def choose(doc_id: int, first: int, last: int, listed: pa.StructArray) -> list[tuple]:
+        centre, signature, count = (field.to_numpy() for field in listed.flatten())
+        # A shingle that is not listed occurs only once, so its place can stand in for its hash.
+        shingles = np.arange(last - first + span)
+        holders = np.zeros_like(shingles)
+        shingles[centre - first], holders[centre - first] = signature, count
+        return [
+            (doc_id, shingles[places[0]], *(first + place for place in places), most)
+            for *places, most in rarest_shingles(shingles, holders, span, likeness.similarity)
+        ]
+
+    def choose_all(batches: Batches) -> Batches:
+        for batch in batches:
+            rows = zip(*(batch[name].to_pylist() for name in piece), batch["listed"])
+            chosen = (choose(*place, listed.values) for *place, listed in rows)
+            yield to_batch([probe for probes in chosen for probe in probes], _PROBE)
+
+    piece = ["doc_id", "first", "last"]
+    is_later, repeats_itself = F.col("doc_id") > F.col("earliest"), F.col("fewest") < span
+    inside = recurring.where(is_later | repeats_itself)
+    inside = inside.join(_in_pieces(ranges).hint("merge"), "doc_id")
+    inside = inside.where(F.col("centre").between(F.col("first"), F.col("last") + span - 1))
+    shingle = F.struct("centre", "signature", F.when(is_later, F.col("holders")).otherwise(0))
+    may_match = (F.count("*") / span >= likeness.similarity) | F.bool_or(repeats_itself)
+    pieces = inside.groupBy(piece).agg(
+        F.collect_list(shingle).alias("listed"), may_match.alias("may_match")
+    )
+    pieces = pieces.where("may_match")
+    return materialize_as_table(pieces.mapInArrow(choose_all, from_arrow_schema(_PROBE)))
+
+
+def _within(intervals: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The parts of ``intervals`` that lie in the ``ranges`` of their document."""
+    bounds = ranges.withColumnsRenamed({"first": "low", "last": "high"}).hint("merge")
+    ends = {"first": F.greatest("first", "low"), "last": F.least("last", "high")}
+    parts = intervals.join(bounds, "doc_id").withColumns(ends).drop("low", "high")
+    return parts.where(F.col("first") <= F.col("last"))
+
+
+def _with_new_words(matches: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``matches`` that have a word outside all ``known`` ones."""
+    words = known.select("doc_id", "start_word", F.col("end_word") - 1)
+    covered = _overlaps(words.toDF("doc_id", "first", "last"), ["doc_id"], 1)
+    covered = covered.toDF("holder", "low", "high").hint("merge")
+    is_inside = (F.col("low") <= F.col("start_word")) & (F.col("end_word") - 1 <= F.col("high"))
+    return matches.join(covered, (F.col("doc_id") == F.col("holder")) & is_inside, "anti")
+
+
 def _merge(matches: DataFrame) -> DataFrame:
     """Join matches that touch and continue one alignment, or that cite one place over and over."""
     ends = {"start_word": F.min, "end_word": F.max}

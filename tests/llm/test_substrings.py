@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from taktline.llm import substrings
 from taktline.llm.batches import Words, hash_words, scramble
-from taktline.llm.compact_windows import compact_windows
+from taktline.llm.compact_windows import compact_windows, fewest_distinct, rarest_shingles
 from taktline.llm.substrings import find_repeated_passages, remove_repeated_passages
 from tests.helpers import rows_of
 from tests.llm.corpora import documents, odd_texts, prose, reworded, split_words, words
@@ -97,6 +97,42 @@ def test_an_earlier_holder_of_most_of_a_passage_hides_no_repeat(spark):
     assert sorted(found) == [(n + 2, n + 1, 61, 111, 61, 111, 1.0) for n in range(0, 90, 3)]
 
 
+def test_edited_copies_behind_holders_of_fragments_agree_with_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "HOLDERS_AT_ONCE", 2)
+    rng, texts, expected = random.Random(6), [], set()
+    for _ in range(60):
+        # Made-up copies: one with a changed word, and one that resembles only that copy.
+        passage = words(rng, 50)
+        edited = [*passage[:25], "changed", *passage[26:]]
+        for held in (passage[7:], passage[:43], passage, edited, [*edited[:9], "x", *edited[10:]]):
+            own = [f"own{len(texts)}x{n}" for n in range(rng.randrange(12))]
+            texts.append((len(texts), " ".join([*own, *held, *own[::-1]])))
+        runs = list(passages(texts[-5:]))
+        expected |= {
+            (doc_id, origin_id)
+            for doc_id, _, _, ours in runs
+            for origin_id, _, _, theirs in runs
+            if origin_id < doc_id and len(ours & theirs) >= 0.8 * len(ours | theirs)
+        }
+    found = find_repeated_passages(documents(spark, texts)).select("doc_id", "origin_id")
+    found = set(rows_of(found))
+    assert found <= expected and len(found) == len(expected) == 120
+
+
+@given(*[st.lists(st.integers(0, 7), min_size=6, max_size=20).map(np.array)] * 2)
+def test_a_similar_passage_has_one_of_the_rarest_shingles(ours, theirs):
+    span, least = 6, 0.6
+    probes = rarest_shingles(ours, np.bincount(theirs, minlength=8)[ours], span, least)
+    fewest = fewest_distinct(theirs, span)
+    for start, origin in np.ndindex(len(ours) - span + 1, len(theirs) - span + 1):
+        one, other = set(ours[start : start + span]), set(theirs[origin : origin + span])
+        assert len(one & other) / len(one | other) < least or any(
+            first <= start <= last and ours[place] == theirs[at] and fewest[at] <= most
+            for place, first, last, most in probes
+            for at in range(origin, origin + span)
+        )
+
+
 def test_texts_that_share_an_id_or_have_none_are_told_apart(spark):
     rng = random.Random(5)
     passage, unnamed, *clean = (prose(rng, 60) for _ in range(6))
