@@ -24,6 +24,7 @@ _CUE = (
     r"|rights\W+reserved|public\W+domain|released\W+under)"
 )
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+_WORD_START = r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}])"
 # Numbers of three digits or more are years and addresses, which say nothing of the licence.
 _TERM = r"\p{L}+|(?<![0-9])[0-9]{1,2}(?:\.[0-9])?(?![0-9])"
 
@@ -124,31 +125,68 @@ def _term_frequencies(texts: DataFrame) -> DataFrame:
     return found.groupBy(found.columns).agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _notices(text: Column, is_license_file: Column) -> Column:
-    """The notices anywhere in a text, and a licence file also as a whole.
+def _headers(text: Column, reach: int) -> Column:
+    """The paragraphs that speak of rights, as far as they lie within ``reach`` words of a cue."""
 
-    Each line that speaks of rights is one. So is each paragraph of such lines and their neighbours,
-    since a header is wrapped over several lines.
-    """
+    def near_cues(gaps: Column) -> Column:
+        def ends(words: Column, at: Column) -> Column:
+            after = F.when(at > 0, reach).otherwise(0)
+            before = F.when(at < F.size(gaps) - 1, reach).otherwise(0)
+            head, tail = F.slice(words, 1, after), F.slice(words, -reach, before)
+            parted = F.concat(head, F.array(F.lit("\n\n")), tail)
+            return F.concat_ws("", F.when(F.size(words) > after + before, parted).otherwise(words))
+
+        worded = F.transform(gaps, lambda gap: F.split(gap, _WORD_START))
+        return F.concat_ws("", F.transform(worded, ends))
+
+    near = let(F.split(F.concat(F.lit(" "), text), f"(?={_CUE})"), near_cues)
+    return _with_cues(F.split(near, _PARAGRAPH_BREAK))
 
-    def with_paragraphs(lines: Column) -> Column:
+
+def _cores(header: Column) -> Column:
+    """The runs of a header's lines that have a cue or stand next to one."""
+
+    def near_cues(lines: Column) -> Column:
         def if_near_a_cue(line: Column, at: Column) -> Column:
             around = F.concat_ws(" ", F.get(lines, at - 1), line, F.get(lines, at + 1))
             return F.when(around.rlike(_CUE), line)
 
-        near = F.array_join(F.transform(lines, if_near_a_cue), "\n", "")
-        return F.concat(lines, F.split(near, _PARAGRAPH_BREAK))
+        return F.array_join(F.transform(lines, if_near_a_cue), "\n", "")
+
+    return _with_cues(F.split(let(F.split(header, "\n"), near_cues), _PARAGRAPH_BREAK))
+
+
+def _with_cues(parts: Column) -> Column:
+    return F.array_distinct(F.filter(parts, lambda part: part.rlike(_CUE)))
+
+
+def _notices(text: Column, is_license_file: Column, reach: int) -> Column:
+    """The notices anywhere in a text, and a licence file also as a whole.
+
+    Each line that speaks of rights is one. So is each numbered ``header``, since it is wrapped over
+    several lines, and each of its cores, since other text around a short notice can drown it.
+    """
+
+    def notices(texts: Column, header: Column, is_core: bool = False) -> Column:
+        place = header.alias("header"), F.lit(is_core).alias("is_core")
+        return F.transform(texts, lambda part: F.struct(part.alias("text"), *place))
+
+    def with_cores(header: Column, at: Column) -> Column:
+        cores = F.array_remove(_cores(header), header)
+        return F.concat(notices(F.array(header), at), notices(cores, at, is_core=True))
 
-    parts = let(F.split(text, "\n"), with_paragraphs)
-    headers = F.array_distinct(F.filter(parts, lambda part: part.rlike(_CUE)))
-    return F.when(is_license_file, F.array_append(headers, text)).when(text.rlike(_CUE), headers)
+    lines = _with_cues(F.split(text, "\n"))
+    single = F.when(is_license_file, F.array_append(lines, text)).otherwise(lines)
+    wrapped = F.flatten(F.transform(_headers(text, reach), with_cores))
+    return F.when(is_license_file | text.rlike(_CUE), F.concat(notices(single, F.lit(-1)), wrapped))
 
 
 def _own_licenses(placed: DataFrame, templates: DataFrame, least_cosine: float) -> DataFrame:
     """Per ``file`` with a notice its finding ``own``, a struct that sorts the best one first."""
-    found = F.explode_outer(_notices(F.col("text"), F.col("is_license_file"))).alias("text")
+    lengths = templates.select(whole_text()).agg(F.max(F.size(F.split("text", _WORD_START))))
+    found = _notices(F.col("text"), F.col("is_license_file"), reach=lengths.first()[0] or 1)
     notices = materialize(
-        placed.select("file", "is_license_file", found).where(F.isnotnull("text"))
+        placed.select("file", "is_license_file", F.inline_outer(found)).where(F.isnotnull("text"))
     )
 
     def finding(rank: Column, cosine: Column, name: Column) -> Column:
@@ -160,7 +198,11 @@ def _own_licenses(placed: DataFrame, templates: DataFrame, least_cosine: float)
     rated = best.join(notices.withColumn("notice", F.md5("text")).drop("text"), "left")
     unknown = F.when(F.col("is_license_file"), finding(F.lit(2), F.lit(0.0), F.lit(UNRECOGNISED)))
     own = F.coalesce("match", unknown).withField("stated_in", F.col("file.path"))
-    return rated.groupBy("file").agg(F.min(own).alias("own")).where(F.isnotnull("own"))
+    rated = rated.withColumn("own", own).where(F.isnotnull("own"))
+    # A header outranks its cores, because part of one licence can be the whole of another.
+    whole_first = F.min_by("own", F.struct("own.rank", "is_core", "own")).alias("own")
+    headers = rated.groupBy("file", "header").agg(whole_first)
+    return headers.groupBy("file").agg(F.min("own").alias("own"))
 
 
 def _folder(repository: Column, directories: Column) -> Column:

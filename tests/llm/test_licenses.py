@@ -14,6 +14,25 @@ from taktline.llm.licenses import UNRECOGNISED, scan_licenses, template_cosines
 from tests.helpers import assert_same_rows, rows_of, table
 from tests.llm.corpora import CLASHING, prose
 
+# Not made up: the published header of Go, with its own line breaks.
+GO_HEADER = """\
+Copyright (c) 2009 The Go Authors. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:
+
+   * Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer.
+   * Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the
+distribution.
+   * Neither the name of Google Inc. nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.
+"""
+
 
 def source_files(spark, files):
     rows = [(number, *file) for number, file in enumerate(files)]
@@ -73,6 +92,31 @@ def test_notices_are_recognised_wherever_they_stand(spark):
     assert [row.license for row in found] == [name for name, _ in cases]
 
 
+def test_a_wrapped_header_is_scored_with_all_its_clauses(spark):
+    code = "".join(f"value = compute(item{n}, other)\n" for n in range(300))
+    filler = textwrap.fill(prose(random.Random(2), 600))
+    comment = textwrap.indent(GO_HEADER.replace("\n\n", "\n"), "// ")
+    short = "Licensed under the GNU General\nPublic License,\nversion 3"
+    cases = [
+        ("BSD-3-Clause", GO_HEADER),
+        ("BSD-3-Clause", comment),
+        ("BSD-3-Clause", f"{code}{comment}{code}"),
+        ("GPL-3.0", f"{filler}\n{short}\n{filler}"),
+    ]
+    files = source_files(spark, [("code", f"{n}.go", text) for n, (_, text) in enumerate(cases)])
+    found = scan_licenses(files).orderBy("doc_id").collect()
+    assert [row.license for row in found] == [name for name, _ in cases]
+
+
+def test_a_header_reaches_as_far_as_the_longest_given_template(spark):
+    rng = random.Random(3)
+    wordings = {"Opens": f"Permission {prose(rng, 400)}", "Ends": f"{prose(rng, 400)} license"}
+    templates = table(spark, list(wordings.items()), "license string, text string")
+    files = [("code", name, as_comment(wording)) for name, wording in wordings.items()]
+    found = scan_licenses(source_files(spark, files), templates).select("path", "license", "cosine")
+    assert rows_of(found) == rows_of((name, name, 1.0) for name in wordings)
+
+
 def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark):
     cases = {
         ("a", "LICENSE", WORDINGS["MIT"]): ("MIT", "license_file", "LICENSE"),
