@@ -1,15 +1,16 @@
 """Find benchmark items in a corpus, word for word or paraphrased.
 
 Every passage of every document is compared with the benchmark's passages by cosine in a latent
-semantic space. Around each candidate the item is then aligned with the document by their longest
-common subsequence, and its answer is looked for.
+semantic space. A quotation can be too short to show there, and is looked up by hash. Around each
+candidate the item is then aligned with the document by their longest common subsequence, and its
+answer is looked for.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -20,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from taktline.llm.batches import Batches, Words, in_slices, scramble, to_batch
+from taktline.llm.batches import Batches, Words, expand_ranges, in_slices, scramble, to_batch
 from taktline.llm.documents import identity, keyed_rows, whole_text
 from taktline.llm.latent import (
     PASSAGE_WORDS,
+    TERM_SLOTS,
     Passages,
     Vocabulary,
     passage_frequencies,
@@ -56,9 +58,9 @@ class Criteria(NamedTuple):
     A passage is a candidate at ``cosine`` times the cosine that a word-for-word copy would reach.
     It is a leak if one stretch of the document holds ``term_share`` of the item's TF-IDF weight and
     ``lcs_share`` of its words in order, or only ``lcs_share_with_answer`` and the whole answer.
-    An excerpt of a long item falls short of these, and is a leak from ``quote_words`` in a row.
-    Items without an answer are taken to end in one, of ``answer_words`` words. Items of fewer than
-    ``least_words`` words occur by chance and prove nothing.
+    An excerpt of a long item falls short of these, and is a leak from ``quote_words`` in a row,
+    whatever its cosine. Items without an answer are taken to end in one, of ``answer_words`` words.
+    Items of fewer than ``least_words`` words occur by chance and prove nothing.
     """
 
     rank: int = 64
@@ -114,6 +116,39 @@ def drop_contaminated(
     return leaked.join(keyed_rows(docs), "anti").select("row.*")
 
 
+class _Quotes(NamedTuple):
+    """Each item's distinct runs of ``size`` words, sorted by hash, and the slots that they fill."""
+
+    size: int
+    hashes: np.ndarray
+    item: np.ndarray
+    start: np.ndarray
+    is_filled: np.ndarray
+
+    @classmethod
+    def of(cls, items: Words, size: int) -> _Quotes:
+        """List the runs of these items."""
+        runs = np.maximum(np.diff(items.bounds) - size + 1, 0)
+        item, place = expand_ranges(items.bounds[:-1], runs)
+        hashes = _run_hashes(items.hashes, size)[place]
+        _, kept = np.unique(np.rec.fromarrays([hashes, item]), return_index=True)
+        is_filled = np.bincount(term_slots(hashes), minlength=TERM_SLOTS) > 0
+        return cls(size, hashes[kept], item[kept], (place - items.bounds[item])[kept], is_filled)
+
+    def find(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """The text, the item and the first word in each, once per alignment with a quotation."""
+        hashes = _run_hashes(words.hashes, self.size)
+        place = np.flatnonzero(self.is_filled[term_slots(hashes)])
+        low, high = (self.hashes.searchsorted(hashes[place], side) for side in ("left", "right"))
+        text = words.bounds.searchsorted(place, "right") - 1
+        is_in_one_text = place + self.size <= words.bounds[text + 1]
+        hit, run = expand_ranges(low, (high - low) * is_in_one_text)
+        text, start = text[hit], (place - words.bounds[text])[hit]
+        item, item_start = self.item[run], self.start[run]
+        _, kept = np.unique(np.rec.fromarrays([text, item, start - item_start]), return_index=True)
+        return zip(text[kept], item[kept], start[kept], item_start[kept])
+
+
 class _Retriever(NamedTuple):
     """A block of items in their latent space. Each column of ``targets`` is an item's passage."""
 
@@ -126,6 +161,7 @@ class _Retriever(NamedTuple):
     basis: np.ndarray
     targets: np.ndarray
     thresholds: np.ndarray
+    quotes: _Quotes
 
     @classmethod
     def fit(
@@ -156,6 +192,7 @@ class _Retriever(NamedTuple):
             basis,
             targets,
             (criteria.cosine * np.sqrt(filled)).astype(np.float32),
+            _Quotes.of(items, criteria.quote_words),
         )
 
     def search(self, batches: Batches) -> Batches:
@@ -172,7 +209,7 @@ class _Retriever(NamedTuple):
             yield to_batch(leaks, _LEAK)
 
     def candidates(self, words: Words) -> dict[tuple[int, int], list[tuple[float, int]]]:
-        """Per text and item, the cosine of each close passage and about where the item begins."""
+        """Per text and item, each close or quoting passage's cosine and where the item begins."""
         found, hits = Passages.cut(words), defaultdict(list)
         latent = self.vocabulary.weigh(found).times(self.basis)
         at_once = max(_COSINES_AT_ONCE // len(self.thresholds), 1)
@@ -183,6 +220,10 @@ class _Retriever(NamedTuple):
                 begins = found.start[first + row] - self.passages.start[target]
                 pair = found.text[first + row], self.passages.text[target]
                 hits[pair].append((float(cosines[row, target]), begins))
+        for text, item, start, item_start in self.quotes.find(words):
+            target = self.targets[:, _passage_at(self.passages, item, item_start)]
+            cosine = latent[_passage_at(found, text, start)] @ target
+            hits[text, item].append((float(cosine), start - item_start))
         return hits
 
     def convict(self, item: int, text: np.ndarray, begins: np.ndarray) -> Evidence | None:
@@ -217,6 +258,12 @@ class _Retriever(NamedTuple):
         return np.round(present @ weights / weights.sum(), 3)
 
 
+def _passage_at(passages: Passages, text: int, word: int) -> int:
+    """The last passage of a text that starts at or before a word."""
+    low, high = passages.text.searchsorted([text, text + 1])
+    return low + passages.start[low:high].searchsorted(word, "right") - 1
+
+
 def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Along the last axis, a hash of every ``size`` consecutive words."""
     if words.shape[-1] < size:

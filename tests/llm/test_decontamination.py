@@ -107,6 +107,22 @@ def test_an_excerpt_of_a_long_item_is_a_leak(spark):
     assert (leak.doc.doc_id, leak.has_quote) == (0, True) and leak.lcs_share < 0.3
 
 
+def test_every_excerpt_of_13_to_16_words_is_a_leak_and_no_shorter_one(spark):
+    rng = random.Random(7)
+    items, texts = [prose(rng, rng.randrange(60, 200)) for _ in range(100)], []
+    for n in range(500):
+        item, size = items[n // 5].split(), 12 + n % 5
+        start = rng.randrange(len(item) - size + 1)
+        before, after = (prose(rng, rng.randrange(80)) for _ in range(2))
+        texts.append(" ".join([before, "quote", *item[start : start + size], "unquote", after]))
+    halves = [" ".join(items[0].split()[start : start + 8]) for start in (0, 8)]
+    docs = documents(spark, enumerate([*texts, *halves]))
+    leaks = find_leaks(docs, table(spark, [*enumerate(items)], ITEMS))
+    found = set(rows_of(leaks.select("doc.doc_id", "item_id", "has_quote")))
+    assert found <= {(n, n // 5, True) for n in range(500) if n % 5}
+    assert len(found) == 400
+
+
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 500)
     rng = random.Random(4)
