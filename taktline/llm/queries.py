@@ -12,8 +12,11 @@ from taktline.llm.ctw import context_tree_scores, unigram_scores
 from taktline.llm.decontamination import find_leaks
 from taktline.llm.documents import identity, span_list
 from taktline.llm.mixing import plan_mix
+from taktline.llm.negatives import mine_hard_negatives
+from taktline.llm.neighbours import build_index, search_index
 from taktline.llm.quality import assess_quality
 from taktline.llm.simhash import find_near_duplicates
+from taktline.llm.spelling import group_spellings, letter_runs
 from taktline.llm.substrings import find_repeated_passages
 from taktline.operators.lookup import Lookup
 from taktline.workspace import materialize
@@ -124,6 +127,26 @@ def code_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word of the corpus, its count and the more usual spelling that is one edit away."""
+    return group_spellings(letter_runs(read_table(spark, data_dir)))
+
+
+def nearest_neighbours(
+    spark: SparkSession, data_dir: str, every: int = 20, count: int = 20
+) -> DataFrame:
+    """For each embedding whose id is a multiple of ``every``, the ``count`` nearest other ones."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % every == 0)
+    return search_index(build_index(embeddings), queries, count)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, every: int = 50) -> DataFrame:
+    """Training triples for the embeddings whose id is a multiple of ``every``."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(embeddings, F.col("vec_id") % every == 0)
+
+
 def _is_held_out(doc_id: Column) -> Column:
     return (F.crc32(doc_id.cast("string").cast("binary")) % 7).eqNullSafe(2)
 
