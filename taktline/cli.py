@@ -12,15 +12,24 @@ from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from taktline.jobs.export import publish_tables
+from taktline.jobs.lookups import index_stored_cycles, trace_cycles
 from taktline.jobs.maintenance import compact_warehouse
 from taktline.jobs.polling import ingest_databases
+from taktline.jobs.publishing import publish_statistics
 from taktline.registry import available_queries
 from taktline.rules import Rules
 from taktline.session import build_session, local_session
 from taktline.sources.database import Database
 
 # The jobs that start from databases or from stored tables instead of a folder of logs.
-OPERATIONS = (ingest_databases, publish_tables, compact_warehouse)
+OPERATIONS = (
+    ingest_databases,
+    publish_tables,
+    publish_statistics,
+    compact_warehouse,
+    index_stored_cycles,
+    trace_cycles,
+)
 
 
 def _json_file(path: str) -> dict:
@@ -63,6 +72,9 @@ _OPTION_HELP = {
     "data_dir": "the folder that holds the input tables",
     "output_dir": "where the tables are kept",
     "dates": "the request dates to work on; all by default",
+    "audit": "examine all dates, not just those that late rows point to",
+    "archive_dir": "where the archive is kept; by default beside the other tables",
+    "prefix": "what the published tables' names begin with, such as reports.plant_",
     "live": "keep polling for new files until interrupted",
     "cutoffs": "the moments at which runs are replayed before the final one",
     "since": "where a log without saved progress starts; by default at its beginning",

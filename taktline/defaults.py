@@ -1,4 +1,4 @@
-"""Dates that jobs use when the caller names none. No job takes a date from the wall clock."""
+"""What jobs use when the caller names nothing else. No job takes a date from the wall clock."""
 
 import datetime as dt
 
@@ -11,6 +11,14 @@ START_DAY = dt.date(2024, 3, 4)
 # Moments at which a replay of the logs pauses to process what had arrived.
 EARLY_CUTOFF = dt.datetime(2024, 2, 19, 12)
 CUTOFF = dt.datetime(2024, 3, 4, 12)
+TWO_MINUTE_CUTOFFS = tuple(CUTOFF + dt.timedelta(minutes=minutes) for minutes in (0, 2, 4))
+
+# Facts requested before this date move to the archive.
+ARCHIVE_BEFORE = dt.date(2024, 3, 11)
+
+# The worker and the order to look up.
+OPERATOR = "OP001004"
+ORDER = "WO-001000007"
 
 # Models learn from the cycles before this date and are applied to those from it on.
 HOLDOUT_START = dt.date(2024, 3, 11)

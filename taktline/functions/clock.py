@@ -8,7 +8,7 @@ here is built on interval arithmetic, which does not.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ HOUR = 60 * MINUTE
 DAY_HOURS = 24
 DAY = DAY_HOURS * HOUR
 
+# Pairs of a first and a last date, both included.
+Periods = Sequence[Sequence[dt.date]]
+
 # The plant's shifts, in order from the first of the day.
 SHIFTS = ("early", "late", "night")
 SHIFT_HOURS = 8
@@ -50,6 +53,11 @@ def bounded_date(time: ColumnOrName) -> Column:
     return F.least(F.greatest(F.to_date(time), earliest), latest)
 
 
+def plus_days(date: dt.date, days: int) -> dt.date:
+    """``date`` moved by whole days, but not beyond the ends of the calendar."""
+    return dt.date.fromordinal(min(max(date.toordinal() + days, 1), dt.date.max.toordinal()))
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds from ``start`` to ``end``, truncated toward zero."""
     return (as_column(end) - as_column(start)).cast("bigint")
@@ -99,14 +107,20 @@ def week_start(date: ColumnOrName) -> Column:
     return F.trunc(date, "week")
 
 
-def within_dates(date: str, ranges: Iterable[tuple[dt.date, dt.date]]) -> Column:
-    """Whether a date column lies in any of the inclusive ranges, in a form that file scans take."""
+def merge_periods(periods: Iterable[Sequence[dt.date]]) -> Periods:
+    """Inclusive periods in order, with those that overlap or adjoin made one."""
     merged: list[list[dt.date]] = []
-    for first, last in sorted(ranges):
+    for first, last in sorted(periods):
         if merged and (first - merged[-1][1]).days <= 1:
             merged[-1][1] = max(merged[-1][1], last)
         else:
             merged.append([first, last])
+    return merged
+
+
+def within_dates(date: str, ranges: Iterable[Sequence[dt.date]]) -> Column:
+    """Whether a date column lies in any of the inclusive ranges, in a form that file scans take."""
+    merged = merge_periods(ranges)
     tests = (f"`{date}` >= DATE '{first}' AND `{date}` <= DATE '{last}'" for first, last in merged)
     return F.expr(" OR ".join(tests) or "false")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,18 @@ def named(**expressions: Column) -> list[Column]:
     return [expression.alias(name) for name, expression in expressions.items()]
 
 
+def any_of(tests: Sequence[Column]) -> Column:
+    """Whether any of the tests holds, as a tree that stays shallow however many they are."""
+    if len(tests) < 2:
+        return tests[0] if tests else F.lit(False)
+    return any_of(tests[: len(tests) // 2]) | any_of(tests[len(tests) // 2 :])
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns, which also tells where the nulls are."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def all_present(*columns: str) -> Column:
     """True where none of the columns is null."""
     return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))

@@ -1,4 +1,9 @@
-"""Repair what incremental passes got wrong because rows arrived behind their line's cursor."""
+"""Repair what incremental passes got wrong because rows arrived out of order.
+
+Passes log the lines and dates of such rows, so a repair looks only at what those can have changed.
+It audits the whole history instead if asked to, or if that log cannot vouch for the rest: where no
+pass filled the location, the logs were rewritten, or the rules or the catalog have changed.
+"""
 
 from __future__ import annotations
 
@@ -9,33 +14,88 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline import defaults
-from taktline.functions.columns import named
+from taktline.functions.clock import bounded_date
+from taktline.functions.columns import named, row_hash
+from taktline.jobs.file_index import with_file_index
 from taktline.jobs.full_run import process_logs
 from taktline.jobs.maintenance import per_table
-from taktline.jobs.replay import PASS_CUTOFFS, replay_passes
-from taktline.jobs.statistics import refresh_from_facts
-from taktline.operators.lookup import Lookup
+from taktline.jobs.passes import LATE_ROWS, Schedule
+from taktline.jobs.replay import PASS_CUTOFFS
+from taktline.jobs.statistics import refresh_outdated, refreshed_calendar, unrefreshed
+from taktline.operators.lookup import Lookup, scan_filter
 from taktline.plans.catalog import ProductCatalog
 from taktline.plans.correlation import (
     Choice,
     Dates,
     WindowSelection,
-    chosen_windows,
-    correlate,
+    choose,
     describe_facts,
+    match_scans,
     read_inputs,
 )
 from taktline.plans.cycles import build_process_rows, build_stored_cycles
-from taktline.plans.statistics import daily_figures, operator_figures, product_figures
+from taktline.plans.nearest import previous_requests
+from taktline.plans.statistics import daily_figures, day_totals, operator_figures, product_figures
 from taktline.rules import USUAL_RULES, Rules
+from taktline.sinks.journal import Journal
 from taktline.sinks.table import Table
 from taktline.sinks.warehouse import FACTS, Warehouse
+from taktline.sources.arrivals import Arrivals
 from taktline.sources.logs import PlantEvents
 from taktline.workspace import materialize, materialize_measuring, side_by_side
 
 LINE_DAY = ["line_id", "process_date"]
 
 
+class Suspects:
+    """The ``line_days`` whose facts may have gone wrong since the repair ``job`` was last ``done``.
+
+    They are None if any may have. Rows that no pass has taken in yet count as late. The
+    ``events`` are the given ones, able to locate their dates where that helps.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        events: PlantEvents,
+        catalog: ProductCatalog,
+        job: str,
+        *,
+        audit: bool = False,
+    ) -> None:
+        schedule = Schedule(warehouse)
+        self._repairs = Journal(warehouse.spark, schedule.state.root, job)
+        last_pass, basis = schedule.journal.last(), schedule.basis(catalog)
+        self._note = {"pass": last_pass.get("number", 0), "basis": basis}
+        repaired = self._repairs.last() or {"pass": 0, "basis": basis}
+        self.line_days, self.events = None, events
+        if audit or not last_pass or {last_pass["basis"], repaired["basis"]} != {basis}:
+            return
+        arrivals = Arrivals(events, last_pass["logs"])
+        if arrivals.is_continued and last_pass["unbroken_since"] <= repaired["pass"]:
+            passes = range(repaired["pass"] + 1, last_pass["number"] + 1)
+            logged = schedule.state.open(LATE_ROWS).read(passes).select("line_id", "first_event")
+            late = logged.union(arrivals.events().select("line_id", "event_time"))
+            self.events = with_file_index(schedule, events, arrivals)
+            self.line_days = _outdated_by(late, self.events)
+
+    def done(self) -> None:
+        """Note that the repair is complete. One that stops before finds the same suspects again."""
+        self._repairs.add(self._note)
+
+
+def _outdated_by(late: DataFrame, events: PlantEvents) -> Lookup:
+    """A late row outdates its own date, and that of the request whose window it may fall in."""
+    days = late.groupBy("line_id", bounded_date("first_event").alias("origin"))
+    days, found = materialize_measuring(
+        days.agg(F.min("first_event").alias("time")), origins=F.collect_set("origin")
+    )
+    asks = previous_requests(events.requests_within, days, found["origins"]).asks
+    date = F.explode(F.array("origin", F.to_date("found"))).alias("process_date")
+    outdated = asks.select("line_id", date).dropna().distinct()
+    return Lookup(outdated, LINE_DAY, dates=F.collect_set("process_date"))
+
+
 def _versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key the ``old`` and the ``new`` row as structs, in which null equals null."""
     row = F.struct(*old.columns)
@@ -43,32 +103,31 @@ def _versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     return sides[0].join(sides[1], list(key), "full")
 
 
-def _count_changes(versions: DataFrame, groups: Sequence[Column | str], noun: str) -> DataFrame:
-    """Per group in which the versions differ, what would turn the old into the new."""
-    changes = {
+def _changes(noun: str) -> dict[str, Column]:
+    """Counts of what would turn the old versions into the new."""
+    return {
         f"{noun}_added": F.count_if(F.isnull("old")),
         f"{noun}_removed": F.count_if(F.isnull("new")),
         f"{noun}_changed": F.count_if(F.col("old") != F.col("new")),
     }
-    after = F.count("new").alias(f"{noun}_after")
-    return versions.groupBy(*groups).agg(*named(**changes), after).where(F.greatest(*changes) > 0)
 
 
-def _dated(facts: DataFrame) -> DataFrame:
-    return facts.select(*FACTS.names, F.to_date("timestamp_conveyor").alias("process_date"))
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("process_date", F.to_date("timestamp_conveyor"))
 
 
 def _unequal_line_days(stored: DataFrame, true: DataFrame) -> DataFrame:
     """The lines and dates on which the facts differ. The hashes of equal facts cancel out."""
-    content = F.xxhash64(*FACTS.names, *map(F.isnull, FACTS.names))
-    both = _dated(stored).union(_dated(true)).groupBy(LINE_DAY)
-    return both.agg(F.bit_xor(content).alias("digest")).where("digest != 0").drop("digest")
+    digest = F.bit_xor(row_hash(FACTS.names)).alias("digest")
+    both = stored.unionByName(true).groupBy(LINE_DAY)
+    return both.agg(digest).where("digest != 0").drop("digest")
 
 
 class Repair:
     """The true facts of the lines and ``dates`` on which the stored ones are wrong.
 
-    These are found by one digest per line and date, so only their facts are kept and compared.
+    They are sought among some dates, among suspect lines and dates, or else everywhere. One digest
+    per line and date finds them, so only their facts are kept and compared.
     """
 
     def __init__(
@@ -76,81 +135,118 @@ class Repair:
         warehouse: Warehouse,
         events: PlantEvents,
         catalog: ProductCatalog,
-        dates: Dates = None,
+        among: Lookup | Dates = None,
     ) -> None:
-        self._table, rules = warehouse.facts, warehouse.rules
-        true = describe_facts(correlate(events, dates, rules), catalog)
-        unequal = _unequal_line_days(self._table.read(dates), true)
+        self._warehouse, suspects = warehouse, among if isinstance(among, Lookup) else None
+        dates = suspects.measured["dates"] if suspects else among
+        stored = warehouse.all_facts(dates)
+        if suspects:
+            events = events.where(scan_filter(suspects.table, "line_id"))
+        if dates is None:
+            matched = match_scans(events.requests, events.scans, rules=warehouse.rules)
+            windows, readings = _dated(matched), events.readings
+        else:
+            windows, readings = choose(events, Choice.of(dates), warehouse.rules)
+        if suspects:
+            windows, stored = suspects.join(windows, "semi"), suspects.join(stored, "semi")
+
+        def true_facts(chosen: WindowSelection) -> DataFrame:
+            return _dated(describe_facts(chosen.facts(readings), catalog).select(FACTS.names))
+
+        examined = WindowSelection.of(windows)
+        unequal = _unequal_line_days(stored, true_facts(examined))
         self._scope = Lookup(unequal, LINE_DAY, dates=F.collect_set("process_date"))
         self.dates = self._scope.measured["dates"]
-        windows = self._scope.join(chosen_windows(events, Choice.of(self.dates), rules), "semi")
-        corrected = describe_facts(WindowSelection.of(windows).facts(events.readings), catalog)
-        self._corrected = materialize(_dated(corrected))
-        self._stored = _dated(self._table.read(self.dates))
+        self._corrected = warehouse.all_facts([])
+        if self.dates:
+            wrong = WindowSelection.of(self._scope.join(examined.windows, "semi"))
+            self._corrected = materialize(true_facts(wrong))
 
     def changes(self) -> DataFrame:
         """Per line and date, the facts that ``store`` will add, remove and change."""
-        wrong = self._scope.join(self._stored, "semi")
+        wrong = self._scope.join(self._warehouse.all_facts(self.dates), "semi")
         versions = _versions(wrong, self._corrected, [*FACTS.key, "process_date"])
-        return materialize(_count_changes(versions, LINE_DAY, "facts"))
-
-    def outcome(self) -> DataFrame:
-        """All facts of the dates as ``store`` will leave them."""
-        return self._scope.join(self._stored, "anti").unionByName(self._corrected)
+        counts = named(**_changes("facts"), facts_after=F.count("new"))
+        return materialize(versions.groupBy(LINE_DAY).agg(*counts))
 
     def store(self) -> None:
         """Overwrite the dates."""
-        self._table.replace(self._corrected, self.dates, scope=self._scope)
+        if self.dates:
+            self._warehouse.replace_facts(self._corrected, self.dates, self._scope)
 
 
 def backfill(
-    warehouse: Warehouse, events: PlantEvents, catalog: ProductCatalog, dates: Dates = None
+    warehouse: Warehouse,
+    events: PlantEvents,
+    catalog: ProductCatalog,
+    dates: Dates = None,
+    *,
+    audit: bool = False,
 ) -> DataFrame:
-    """Correlate ``dates``, by default all, afresh and overwrite those that turn out different.
+    """Correlate ``dates``, by default the suspect ones, afresh and overwrite those that differ.
 
-    Statistics that the location keeps are corrected too. The facts are written last, so a repair
-    that stopped midway finds the unfinished dates again. Returns ``Repair.changes``.
+    Statistics that the location keeps are corrected too. Returns ``Repair.changes``.
     """
-    repair = Repair(warehouse, events, catalog, dates)
+    suspects = Suspects(warehouse, events, catalog, "backfills", audit=audit or dates is not None)
+    repair = Repair(warehouse, suspects.events, catalog, suspects.line_days or dates)
     changes = repair.changes()
-    if repair.dates:
-        if not warehouse.processes.is_empty():
-            refresh_from_facts(warehouse, repair.outcome(), catalog, repair.dates)
-        repair.store()
+    repair.store()
+    if not warehouse.processes.is_empty():
+        refresh_outdated(warehouse, catalog)
+    if dates is None:
+        suspects.done()
     return changes
 
 
-def restate(warehouse: Warehouse, events: PlantEvents, catalog: ProductCatalog) -> DataFrame:
+def restate(
+    warehouse: Warehouse, events: PlantEvents, catalog: ProductCatalog, *, audit: bool = False
+) -> DataFrame:
     """Make the facts, cycles and statistics what the whole logs give, and count what changed.
 
-    Every table is compared with what it should hold, so a run that stopped is simply made again.
+    On the dates whose facts have changed, or in an audit on all, every table is compared with what
+    it should hold. A run that stopped is therefore simply made again.
     """
-    Repair(warehouse, events, catalog).store()
-    cycles = materialize(build_stored_cycles(warehouse.facts.scan(), warehouse.rules))
+    suspects = Suspects(warehouse, events, catalog, "restatements", audit=audit)
+    Repair(warehouse, suspects.events, catalog, suspects.line_days).store()
+    outdated, rules = unrefreshed(warehouse), warehouse.rules
+    dates = outdated.dates if suspects.line_days else None
+    cycles = materialize(build_stored_cycles(warehouse.all_facts(dates), rules))
     processes, days, operators, products = tables = warehouse.statistics_tables()
+
+    def calendar() -> DataFrame:
+        if dates is None:
+            return daily_figures(cycles)
+        return refreshed_calendar(days, day_totals(cycles), dates)
+
     *changes, _ = side_by_side(
         warehouse.spark,
-        lambda: _correct(processes, build_process_rows(cycles, catalog, warehouse.rules)),
-        lambda: _correct(days, daily_figures(cycles)),
-        lambda: _correct(operators, operator_figures(cycles)),
-        lambda: _correct(warehouse.cycles, cycles),
+        lambda: _correct(processes, build_process_rows(cycles, catalog, rules), dates),
+        lambda: _correct(days, calendar(), None),
+        lambda: _correct(operators, operator_figures(cycles), dates),
+        lambda: _correct(warehouse.cycles, cycles, dates),
     )
-    changes.append(_correct(products, product_figures(processes.read(), catalog)))
+    changes.append(_correct(products, product_figures(processes.read(dates), catalog), dates))
+    outdated.done()
+    suspects.done()
     return per_table(tables, changes)
 
 
-def _correct(table: Table, rows: DataFrame) -> DataFrame:
-    """Make ``rows`` the table's, writing only those that differ, and count them per date."""
+def _correct(table: Table, rows: DataFrame, dates: Dates) -> DataFrame:
+    """Make ``rows`` those of ``dates``, writing only the ones that differ, and count per date."""
     date = table.spec.date_column
     key = list(dict.fromkeys([*table.spec.key, date]))
-    versions = _versions(table.read(), rows, key)
-    changes = _count_changes(versions, [F.col(date).alias("process_date")], "rows")
-    changes, found = materialize_measuring(changes, dates=F.count("*"))
-    if found["dates"]:
-        wrong = materialize(versions.where(~F.col("old").eqNullSafe(F.col("new"))).drop("old"))
+    versions = _versions(table.read(dates), rows, key)
+    wrong, found = materialize_measuring(
+        versions.where(~F.col("old").eqNullSafe(F.col("new"))),
+        partitions=F.collect_set(F.expr(table.spec.partitioning.expression)),
+    )
+    if found["partitions"]:
         corrected = wrong.where(F.isnotnull("new")).select("new.*")
-        table.replace(corrected, scope=Lookup(wrong.select(key), key))
-    return changes
+        table.replace(corrected, found["partitions"], Lookup(wrong.select(key), key))
+    after = table.read(found["partitions"]).groupBy(date).count()
+    counts = wrong.groupBy(date).agg(*named(**_changes("rows"))).join(after, date, "left")
+    counts = counts.withColumn("rows_after", F.zeroifnull("count")).drop("count")
+    return materialize(counts.withColumnRenamed(date, "process_date"))
 
 
 def backfill_late_dates(
@@ -160,17 +256,19 @@ def backfill_late_dates(
     dates: Dates = None,
     cutoffs: Sequence[dt.datetime] = PASS_CUTOFFS,
     rules: Rules = USUAL_RULES,
+    audit: bool = False,
 ) -> DataFrame:
     """Correct the stored facts for rows that came behind a cursor, and count the corrections.
 
-    A line and date is listed only if facts were added, removed or changed. Without ``output_dir``
-    this is a trial on the facts that passes at ``cutoffs`` would have left.
+    A line and date is listed only if facts were added, removed or changed. An ``audit`` examines
+    all of them, not just those that late rows point to. Without ``output_dir`` this is a trial on
+    the facts that passes at ``cutoffs`` would have left.
     """
     events, catalog = read_inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir, rules)
     if output_dir is None:
-        replay_passes(warehouse.facts, warehouse.cursors, events, catalog, cutoffs, rules)
-    return backfill(warehouse, events, catalog, dates)
+        Schedule(warehouse).replay(events, catalog, cutoffs)
+    return backfill(warehouse, events, catalog, dates, audit=audit)
 
 
 def restate_statistics(
@@ -179,14 +277,16 @@ def restate_statistics(
     output_dir: str | None = None,
     cutoff: dt.datetime = defaults.CUTOFF,
     rules: Rules = USUAL_RULES,
+    audit: bool = False,
 ) -> DataFrame:
     """Correct the four statistics tables on any date, and say which published dates changed.
 
-    This also takes in a changed catalog or new rules. Rows that still hold keep their
-    ``updated_at``. An empty location is first filled from the rows logged before ``cutoff``.
+    This also takes in a changed catalog or new rules, for which it makes an ``audit`` of all dates.
+    Rows that still hold keep their ``updated_at``. An empty location is first filled from the rows
+    logged before ``cutoff``.
     """
     events, catalog = read_inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir, rules)
     if all(table.is_empty() for table in warehouse.data_tables()):
         process_logs(warehouse, events.known_before(cutoff), catalog)
-    return restate(warehouse, events, catalog)
+    return restate(warehouse, events, catalog, audit=audit)

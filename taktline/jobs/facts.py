@@ -38,6 +38,7 @@ from taktline.sources.logs import REQUESTS, SCANS, PlantEvents
 from taktline.workspace import materialize
 
 LINE_SECOND = ["line_id", "timestamp_equipment"]
+LINE_DAY = ["line_id", "event_date"]
 
 LATE_EVENTS = TableSpec(
     "late_events",
@@ -59,13 +60,14 @@ class Backlog:
         rules: Rules = USUAL_RULES,
     ) -> None:
         pending = starts.pending(events)
-        self._starts = starts
-        self._rules = rules
+        self._starts, self._rules, self._catalog = starts, rules, catalog
         self._taken = WindowSelection.of(windows_with_scans(pending.requests, pending.scans, rules))
-        self._facts = describe_facts(self._taken.facts(pending.readings), catalog)
+        self._readings, self.windows = pending.readings, self._taken.windows
+        self._facts = describe_facts(self._taken.facts(self._readings), catalog)
+        self._dates = {first for first, _ in self._taken.spans}
 
-    def add_facts(self, table: Table, **marks: Column) -> None:
-        """Append the facts whose key is not stored yet, with any further columns.
+    def add_facts(self, table: Table, **marks: Column) -> DataFrame:
+        """Append the facts whose key is new, with any further columns; return the keys found there.
 
         Only stored facts from the starting points on can collide. Those are usually one window per
         line, so the new facts are checked against a broadcast instead of being shuffled.
@@ -74,30 +76,60 @@ class Backlog:
             table.append(self._facts.withColumns(marks))
             # The table now holds just this pass's facts, which saves correlating them again.
             self._facts = table.read()
-            return
-        dates = {first for first, _ in self._taken.spans}
-        stored = self._starts.due(table.read(dates), "timestamp_conveyor")
-        new = Lookup(stored.select(*FACTS.key), FACTS.key).join(self._facts, "anti", skewed=False)
-        table.append(new.withColumns(marks))
+            return table.read([]).select(*FACTS.key)
+        stored = Lookup(self.within_reach(table).select(*FACTS.key), FACTS.key)
+        new = stored.join(self._facts, "anti", skewed=False)
+        table.append_within(new.withColumns(marks), self._dates)
+        return stored.table
 
-    def add_new_seconds(self, table: Table) -> None:
-        """Like ``add_facts``, but skip each second that its line has stored under any request."""
-        if table.is_empty():
-            return self.add_facts(table)
-        stored = Lookup(table.read().select(LINE_SECOND), LINE_SECOND)
-        table.append(stored.join(self._facts, "anti", skewed=False))
+    def within_reach(self, table: Table) -> DataFrame:
+        """The facts that are stored now from the starting points on."""
+        return self._starts.due(table.read(self._dates | self._starts.dates), "timestamp_conveyor")
+
+    def add_new_seconds(self, warehouse: Warehouse) -> None:
+        """Like ``add_facts``, but skip each second that its line has stored under any request.
+
+        Stored and fresh seconds are first folded into a digest per line and day. Only the days that
+        differ are joined, so a rerun neither copies nor shuffles the stored keys.
+        """
+        if warehouse.facts.is_empty() and warehouse.archive() is None:
+            self.add_facts(warehouse.facts)
+            return
+        stored = warehouse.all_facts().select(LINE_SECOND)
+        days = Lookup(unequal_days(stored, self._facts), LINE_DAY, days=F.count("*"))
+        if days.measured["days"]:
+            fresh = self._taken.facts(days.join(self._readings, "semi"))
+            known = days.join(stored.withColumn("event_date", _reading_date()), "semi")
+            new = fresh.join(known.hint("merge"), LINE_SECOND, "anti")
+            warehouse.facts.append_within(describe_facts(new, self._catalog), self._dates)
 
     def add_warnings(self, table: Table, number: int) -> None:
         """Log what this pass, which has that number, finds wrong with its requests."""
         cycles = build_cycles(self._facts, self._rules)
         log_warnings(table, self._taken, cycles, number, self._rules)
 
+    def cursors(self) -> DataFrame:
+        """The new cursor of each line that matched a scan."""
+        return latest_requests(self._taken.matched())
+
     def move_cursors(self, table: Table) -> None:
         """Mark the pass as done, which must come after everything else it stores.
 
         A pass that fails then leaves the cursors, so the next one covers the same requests again.
         """
-        store_cursors(table, latest_requests(self._taken.matched()))
+        store_cursors(table, self.cursors())
+
+
+def unequal_days(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Each line and ``event_date`` on which two sets of facts differ in their readings' seconds."""
+    seconds = stored.select(LINE_SECOND).union(fresh.select(LINE_SECOND))
+    days = seconds.groupBy("line_id", _reading_date().alias("event_date"))
+    digests = days.agg(F.bit_xor(F.xxhash64("timestamp_equipment")).alias("digest"))
+    return digests.where("digest != 0").drop("digest")
+
+
+def _reading_date() -> Column:
+    return F.to_date("timestamp_equipment")
 
 
 def load_cursors(table: Table) -> DataFrame | None:
@@ -129,7 +161,7 @@ def correlate_events(
     """
     warehouse = Warehouse(spark, output_dir, rules)
     backlog = Backlog(*read_inputs(spark, data_dir), StartingPoints(None), rules)
-    backlog.add_new_seconds(warehouse.facts)
+    backlog.add_new_seconds(warehouse)
     backlog.move_cursors(warehouse.cursors)
     return warehouse.facts.read()
 

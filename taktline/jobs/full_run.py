@@ -6,18 +6,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taktline.jobs.facts import Backlog, load_cursors
+from taktline.jobs.ledger import Ledger
 from taktline.jobs.maintenance import measure_tables, per_table, rows_per_date
-from taktline.jobs.statistics import outdated_dates, refresh_from_facts
-from taktline.jobs.totals import FactCounts
-from taktline.jobs.warning_log import WARNINGS, next_pass_number
+from taktline.jobs.passes import Pass, Schedule, warning_duty
+from taktline.jobs.statistics import refresh_outdated
+from taktline.jobs.totals import FACT_COUNTS, FactCounts
+from taktline.jobs.warning_log import WARNINGS
 from taktline.plans.catalog import ProductCatalog
 from taktline.plans.correlation import read_inputs
-from taktline.plans.cursors import StartingPoints, latest_requests
 from taktline.rules import USUAL_RULES, Rules
 from taktline.sinks.warehouse import Warehouse
 from taktline.sources.logs import PlantEvents
-from taktline.workspace import side_by_side
 
 
 def process_logs(
@@ -25,35 +24,30 @@ def process_logs(
     events: PlantEvents,
     catalog: ProductCatalog,
     start_day: dt.date | None = None,
-) -> FactCounts:
-    """Store the facts and warnings from the cursors on, refresh the dates that gained facts.
+    *,
+    ledger: bool = False,
+) -> None:
+    """Make a pass that also logs its warnings and refreshes the dates whose facts have changed.
 
     The cursors come last, so a run that stops at any step is simply made again. If they are lost,
     they are recovered from the facts. The facts' totals are reported before and after.
     """
-    facts, *_ = warehouse.data_tables()
-    warnings = warehouse.open(WARNINGS)
-    FactCounts(warehouse).report("start")
-    cursors = load_cursors(warehouse.cursors)
-    if cursors is None and facts.has_finished_write() and warnings.has_finished_write():
-        cursors = latest_requests(facts.read())
 
-    backlog = Backlog(events, catalog, StartingPoints(cursors, start_day), warehouse.rules)
-    backlog.add_facts(facts)
-    counts = FactCounts(warehouse)
+    def refresh_statistics(_: Pass) -> None:
+        refresh_outdated(warehouse, catalog)
 
-    def refresh_statistics() -> None:
-        if dates := outdated_dates(warehouse, counts.changed):
-            refresh_from_facts(warehouse, facts.scan(dates), catalog, dates)
+    def count_facts(_: Pass) -> None:
+        counts = FactCounts(warehouse)
+        counts.save()
+        counts.report("end")
 
-    side_by_side(
-        warehouse.spark,
-        refresh_statistics,
-        lambda: backlog.add_warnings(warnings, next_pass_number(warnings)),
-        lambda: counts.report("end"),
-    )
-    side_by_side(warehouse.spark, counts.save, lambda: backlog.move_cursors(warehouse.cursors))
-    return counts
+    warehouse.data_tables()
+    schedule = Schedule(warehouse)
+    duties = [refresh_statistics, count_facts, warning_duty(warehouse.open(WARNINGS))]
+    if ledger:
+        duties.append(Ledger(schedule).enter)
+    FactCounts(warehouse).report("start")
+    schedule.run(events, catalog, *duties, start_day=start_day)
 
 
 def full_processing_run(
@@ -62,16 +56,18 @@ def full_processing_run(
     output_dir: str | None = None,
     start_day: dt.date | None = None,
     rules: Rules = USUAL_RULES,
+    ledger: bool = False,
 ) -> DataFrame:
     """Bring every stored table up to date with the logs; this is the job to schedule.
 
     Lines without a cursor start on ``start_day``, or else at their first request. The result counts
     the stored rows and cycles per table and date, so that the tables can be checked against each
-    other.
+    other. With ``ledger`` the run also keeps the table of ``scheduled_pass_ledger``.
     """
     warehouse = Warehouse(spark, output_dir, rules)
-    counts = process_logs(warehouse, *read_inputs(spark, data_dir), start_day)
-    facts = per_table([warehouse.facts], [counts.rows_per_date()])
+    process_logs(warehouse, *read_inputs(spark, data_dir), start_day, ledger=ledger)
+    counts = warehouse.open(FACT_COUNTS).read().select("process_date", "row_count", "cycles")
+    facts = per_table([warehouse.facts], [counts])
     return facts.unionByName(rows_per_date(warehouse.statistics_tables()))
 
 

@@ -9,14 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import named
-from taktline.sinks.table import Table
+from taktline.sinks.published import PublishedTable
+from taktline.sinks.table import Table, TableSpec
 from taktline.sinks.warehouse import Warehouse
 from taktline.workspace import side_by_side
 
 MEBIBYTE = 1024**2
 
+AnyTable = Table | PublishedTable
 
-def per_table(tables: Sequence[Table], summaries: Iterable[DataFrame]) -> DataFrame:
+
+def per_table(tables: Sequence[AnyTable], summaries: Iterable[DataFrame]) -> DataFrame:
     """The tables' summaries in one, each row with its ``table_name``."""
     labelled = (
         summary.select(F.lit(table.spec.name).alias("table_name"), "*")
@@ -25,21 +28,21 @@ def per_table(tables: Sequence[Table], summaries: Iterable[DataFrame]) -> DataFr
     return reduce(lambda upper, lower: upper.unionByName(lower), labelled)
 
 
-def _cycle_count(table: Table) -> Column:
+def _cycle_count(spec: TableSpec) -> Column:
     """How many cycles the aggregated rows of a data table stand for."""
-    if "total_processes" in table.columns:
+    if "total_processes" in spec.names:
         return F.zeroifnull(F.sum("total_processes"))
-    if "timestamp_equipment" in table.columns:
+    if "timestamp_equipment" in spec.names:
         return F.count_distinct("line_id", "timestamp_conveyor")
     return F.count("*")
 
 
-def rows_per_date(tables: Sequence[Table]) -> DataFrame:
+def rows_per_date(tables: Sequence[AnyTable]) -> DataFrame:
     """The stored rows and the cycles behind them per table and date, to reconcile the tables."""
     counts = (
         table.scan()
         .groupBy(F.col(table.spec.date_column).alias("process_date"))
-        .agg(*named(row_count=F.count("*"), cycles=_cycle_count(table)))
+        .agg(*named(row_count=F.count("*"), cycles=_cycle_count(table.spec)))
         for table in tables
     )
     return per_table(tables, counts)
@@ -81,7 +84,7 @@ def _compact(table: Table) -> DataFrame:
         *named(
             rows_before=F.lit(rows).cast("bigint"),
             rows_after=F.count("*"),
-            cycles=_cycle_count(table),
+            cycles=_cycle_count(table.spec),
             files_before=F.lit(files).cast("bigint"),
             files_after=F.lit(table.files().count()).cast("bigint"),
         )

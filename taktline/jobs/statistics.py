@@ -7,17 +7,22 @@ A date is always recomputed as a whole. Its stored rows are updated in place and
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection
+import logging
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline import defaults
 from taktline.functions.clock import date_literal, on_dates
+from taktline.jobs.cycle_dates import Placement
+from taktline.jobs.file_index import with_file_index
+from taktline.jobs.passes import Schedule
 from taktline.operators.lookup import Lookup
 from taktline.plans.catalog import ProductCatalog
-from taktline.plans.correlation import Dates, describe_facts, read_facts
-from taktline.plans.cycles import build_process_rows, build_stored_cycles, read_cycles
+from taktline.plans.correlation import Dates, correlate, describe_facts, read_inputs
+from taktline.plans.cycles import build_cycles, build_process_rows, build_stored_cycles, read_cycles
 from taktline.plans.statistics import (
     daily_figures,
     date_range,
@@ -27,41 +32,49 @@ from taktline.plans.statistics import (
     product_figures,
 )
 from taktline.rules import USUAL_RULES, Rules
+from taktline.sinks.journal import ChangeReader
 from taktline.sinks.table import Table
-from taktline.sinks.warehouse import PROCESSES, Warehouse
-from taktline.workspace import materialize, side_by_side
+from taktline.sinks.warehouse import ARCHIVED_FACTS, Warehouse
+from taktline.workspace import side_by_side
 
+logger = logging.getLogger(__name__)
+
+
+def unrefreshed(warehouse: Warehouse) -> ChangeReader:
+    """The changes to the facts that the statistics have yet to follow. Archiving is none."""
+    return warehouse.facts.changes.reader("statistics", ignoring=ARCHIVED_FACTS.name)
 
-def refresh_from_facts(
-    warehouse: Warehouse, facts: DataFrame, catalog: ProductCatalog, dates: Collection[dt.date]
-) -> None:
-    """Bring the four tables and the stored cycles in line with ``facts``: all those of ``dates``.
 
-    The cycles are written last, as they tell ``outdated_dates`` that a date is done.
+def refresh_outdated(warehouse: Warehouse, catalog: ProductCatalog) -> None:
+    """Bring the four tables and the stored cycles in line with the dates whose facts have changed.
+
+    Facts are never retracted by a pass, so a late request can leave a scan's facts on both sides of
+    midnight. The scan then counts on the later date alone, and the date it has left is redone too.
     """
-    cycles = materialize(build_stored_cycles(facts, warehouse.rules))
+    changes = unrefreshed(warehouse)
+    dates = changes.dates
+    if dates is None or warehouse.cycles.is_empty():
+        tables = filter(None, (warehouse.facts, warehouse.archive(), warehouse.cycles))
+        dates = {date for table in tables for date in table.dates()}
+    if not dates:
+        return
+    while True:
+        cycles = build_stored_cycles(warehouse.all_facts(dates), warehouse.rules)
+        placement = Placement(warehouse, cycles, dates)
+        if not placement.earlier:
+            break
+        # Once its process row is gone, nothing else would tell that a date is still to be redone.
+        dates = dates | placement.earlier
+        changes.done(postponed=dates)
+
+    cycles = placement.not_moved_on()
     side_by_side(
         warehouse.spark,
         lambda: refresh_calendar(warehouse.days, day_totals(cycles), dates),
         lambda: _refresh_details(warehouse, cycles, catalog, dates),
+        lambda: warehouse.cycles.replace(cycles, dates),
     )
-    warehouse.cycles.replace(cycles, dates)
-
-
-def outdated_dates(warehouse: Warehouse, candidates: Collection[dt.date]) -> list[dt.date]:
-    """Of the candidates, those that gained facts since their last refresh.
-
-    Passes only ever add facts, so a date is up to date if its stored cycles account for as many
-    facts as it has. Counting those reads none of their columns.
-    """
-    if warehouse.cycles.is_empty():
-        return warehouse.facts.dates()
-    stored = warehouse.facts.scan(candidates).select("process_date", F.lit(1).alias("surplus"))
-    counted = warehouse.cycles.scan(candidates).select(
-        "process_date", -F.col("equipment_records_count")
-    )
-    balances = stored.union(counted).groupBy("process_date").agg(F.sum("surplus").alias("surplus"))
-    return [row.process_date for row in balances.where(F.col("surplus") != 0).collect()]
+    changes.done()
 
 
 def refresh_calendar(days: Table, totals: DataFrame, changed: Collection[dt.date]) -> None:
@@ -70,17 +83,32 @@ def refresh_calendar(days: Table, totals: DataFrame, changed: Collection[dt.date
     It reaches from the first date with a cycle to the last, so any gap that opens is filled with
     zeros, and idle dates at either end are dropped.
     """
-    date, stored, is_changed = F.col("date"), days.read(), on_dates("date", changed)
+    outdated, dropped = _calendar_changes(days.read(), totals, changed)
+    if dropped is None:
+        return days.upsert(finish_days(totals, outdated))
+    days.replace(finish_days(totals, outdated), scope=Lookup(outdated.union(dropped), ["date"]))
+
+
+def refreshed_calendar(days: Table, totals: DataFrame, changed: Collection[dt.date]) -> DataFrame:
+    """The whole daily table as ``refresh_calendar`` would leave it."""
+    outdated, dropped = _calendar_changes(days.read(), totals, changed)
+    replaced = outdated if dropped is None else outdated.union(dropped)
+    return days.read().join(replaced, "date", "anti").unionByName(finish_days(totals, outdated))
+
+
+def _calendar_changes(
+    stored: DataFrame, totals: DataFrame, changed: Collection[dt.date]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The dates to write, and those to drop if there are any."""
+    date, is_changed = F.col("date"), on_dates("date", changed)
     was_active = F.when((F.col("total_processes") > 0) & ~is_changed, date).alias("active")
     known = stored.select(date, was_active).union(totals.select(date, date))
     extremes = known.agg(F.min("active"), F.max("active"), F.min(date), F.max(date))
     first, last, *extent = extremes.first()
-    outdated = date_range(days.spark, first, last).join(stored.where(~is_changed), "date", "anti")
-    if extent == [first, last]:
-        return days.upsert(finish_days(totals, outdated))
+    calendar = date_range(stored.sparkSession, first, last)
+    outdated = calendar.join(stored.where(~is_changed), "date", "anti")
     is_inside = date.between(date_literal(first), date_literal(last)).eqNullSafe(True)
-    scope = Lookup(outdated.union(stored.where(~is_inside).select(date)), ["date"])
-    days.replace(finish_days(totals, outdated), scope=scope)
+    return outdated, None if extent == [first, last] else stored.where(~is_inside).select(date)
 
 
 def _refresh_details(
@@ -103,26 +131,29 @@ def _refresh_processes_and_products(
 
 
 def _with_former_dates(
-    warehouse: Warehouse, data_dir: str, dates: Dates
+    warehouse: Warehouse, cycles_on: Callable[[Dates], DataFrame], dates: Dates
 ) -> tuple[DataFrame, Dates]:
     """The cycles to store and their dates: ``dates``, and any that one of their scans has left.
 
     A late request can take a scan from the date before. Unless that date is recomputed as well, the
     process table would hold the cycle twice.
     """
-    cycles = read_cycles(warehouse.spark, data_dir, dates, warehouse.rules)
-    if dates is None or warehouse.processes.is_empty():
-        return cycles, dates
-    cycles, scanned = materialize(cycles), F.to_date("code_timestamp")
-    keys = Lookup(
-        cycles.select(*PROCESSES.key), PROCESSES.key, first=F.min(scanned), last=F.max(scanned)
-    )
-    is_near = scanned.between(*(date_literal(keys.measured[end]) for end in ("first", "last")))
-    elsewhere = warehouse.processes.read().where(is_near & ~on_dates("process_date", dates))
-    moved = keys.join(elsewhere, "semi", skewed=False)
-    if former := moved.agg(F.collect_set("process_date")).first()[0]:
-        return _with_former_dates(warehouse, data_dir, {*dates, *former})
-    return cycles, dates
+    if dates is None:
+        return cycles_on(dates), dates
+    placement = Placement(warehouse, cycles_on(dates), dates)
+    if former := placement.earlier | placement.later:
+        return _with_former_dates(warehouse, cycles_on, {*dates, *former})
+    return placement.cycles, dates
+
+
+def _alone(
+    warehouse: Warehouse, cycles_on: Callable[[Dates], DataFrame], dates: Dates
+) -> tuple[DataFrame, Dates]:
+    """The cycles of just these dates, with a warning for each date that one of them has left."""
+    placement = Placement(warehouse, cycles_on(dates), dates)
+    for stale in sorted(placement.earlier | placement.later):
+        logger.warning("%s still holds a cycle that has moved, and needs a refresh too", stale)
+    return placement.cycles, dates
 
 
 def process_statistics(
@@ -138,7 +169,8 @@ def process_statistics(
     default all.
     """
     warehouse = Warehouse(spark, output_dir, rules)
-    cycles, redone = _with_former_dates(warehouse, data_dir, dates)
+    cycles_on = partial(read_cycles, spark, data_dir, rules=rules)
+    cycles, redone = _with_former_dates(warehouse, cycles_on, dates)
     rows = build_process_rows(cycles, ProductCatalog.read(spark, data_dir), rules)
     warehouse.processes.replace_dates(rows, redone)
     return warehouse.processes.read(dates)
@@ -194,7 +226,8 @@ def product_statistics(
     always agree.
     """
     warehouse = Warehouse(spark, output_dir, rules)
-    cycles, redone = _with_former_dates(warehouse, data_dir, dates)
+    cycles_on = partial(read_cycles, spark, data_dir, rules=rules)
+    cycles, redone = _with_former_dates(warehouse, cycles_on, dates)
     _refresh_processes_and_products(warehouse, cycles, ProductCatalog.read(spark, data_dir), redone)
     return warehouse.products.read(dates)
 
@@ -205,24 +238,26 @@ def refresh_one_day(
     output_dir: str | None = None,
     date: dt.date = defaults.TARGET_DATE,
     rules: Rules = USUAL_RULES,
+    cascade: bool = False,
 ) -> DataFrame:
     """Redo a single date in the four statistics tables, and return its process rows.
 
     This is the cheap way to take in corrected logs. Where the location keeps facts, the date's
     facts and cycles are redone too, so that later runs keep the correction. Work that ran past
-    midnight stays with its request's date. Another date changes only if it has lost a cycle to this
-    one.
+    midnight stays with its request's date. No other date is written. One that has lost a cycle to
+    this one is named in a warning and left to the next scheduled run, or redone with ``cascade``.
     """
     warehouse = Warehouse(spark, output_dir, rules)
-    (cycles, dates), catalog = side_by_side(
-        spark,
-        lambda: _with_former_dates(warehouse, data_dir, [date]),
-        lambda: ProductCatalog.read(spark, data_dir),
-    )
-    cycles, keeps_facts = materialize(cycles), not warehouse.facts.is_empty()
+    events, catalog = read_inputs(spark, data_dir)
+    if keeps_facts := not warehouse.facts.is_empty():
+        events = with_file_index(Schedule(warehouse), events)
+
+    def cycles_on(wanted: Dates) -> DataFrame:
+        return build_cycles(correlate(events, wanted, rules), rules)
+
+    cycles, dates = (_with_former_dates if cascade else _alone)(warehouse, cycles_on, [date])
     if keeps_facts:
-        facts = read_facts(spark, data_dir, dates, rules)
-        warehouse.facts.replace(describe_facts(facts, catalog), dates)
+        warehouse.replace_facts(describe_facts(correlate(events, dates, rules), catalog), dates)
     side_by_side(
         spark,
         lambda: warehouse.days.upsert(daily_figures(cycles, dates)),

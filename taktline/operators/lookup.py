@@ -21,6 +21,9 @@ ROWS_PER_SALT = 1_000_000
 # other key is joined whole, and holds less than one part in this many of the rows.
 SPLIT_KEYS = 20_000
 
+# A filter for file scans names up to this many values, and beyond that only their range.
+NAMED_VALUES = 1000
+
 _SALT = "_salt"
 _SALTS = "_salts"
 _ROWS = "_rows"
@@ -94,6 +97,18 @@ class Lookup:
         return with_salt(rows, own_salt), with_salt(self.table, every_salt)
 
 
+def scan_filter(rows: DataFrame, column: str) -> Column:
+    """A filter that keeps at least the values of ``column`` in ``rows``.
+
+    Unlike a join it reaches a file scan, which then skips the row groups that hold none of them.
+    """
+    values = rows.select(column).dropna()
+    listed = [row[0] for row in values.distinct().limit(NAMED_VALUES + 1).collect()]
+    if len(listed) <= NAMED_VALUES:
+        return F.col(column).isin(listed)
+    return F.col(column).between(*values.agg(F.min(column), F.max(column)).first())
+
+
 def _row_bytes(schema: StructType) -> Column:
     size = F.lit(_SLOT_BYTES * (len(schema) + 1)).cast("bigint")
     for field in schema:

@@ -17,7 +17,9 @@ class ProductCatalog:
 
     def __init__(self, entries: DataFrame) -> None:
         listed = entries.select("product_code", "code_description", F.lit(True).alias("_listed"))
-        self._entries = Lookup(listed, ["product_code"])
+        digest = F.bit_xor(F.xxhash64("product_code", "code_description"))
+        self._entries = Lookup(listed, ["product_code"], digest=digest)
+        self.digest = self._entries.measured["digest"]
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> ProductCatalog:

@@ -8,6 +8,7 @@ made and by whom, and each second in it with an equipment reading becomes a *fac
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,17 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.functions.clock import (
+    DAY,
+    Periods,
     bounded_date,
-    date_literal,
     floor_time,
+    plus_days,
     plus_seconds,
     within_dates,
 )
 from taktline.functions.columns import named
 from taktline.functions.status import current_label, current_state, history_text, status_word
-from taktline.operators.lookup import Lookup
 from taktline.operators.timeline import Keep, RawRows, interval_join, look_ahead
 from taktline.plans.catalog import ProductCatalog
+from taktline.plans.nearest import next_requests
 from taktline.rules import USUAL_RULES, Rules
 from taktline.sources.logs import READINGS, REQUESTS, SCANS, PlantEvents
 from taktline.workspace import materialize_measuring, side_by_side
@@ -186,15 +189,17 @@ def correlate(events: PlantEvents, wanted: Wanted = None, rules: Rules = USUAL_R
     """The facts of all requests, of those made on some dates, or of a ``Choice``."""
     if wanted is None:
         return build_facts(match_scans(events.requests, events.scans, rules=rules), events.readings)
-    windows = chosen_windows(events, Choice.of(wanted), rules)
-    return WindowSelection.of(windows).facts(events.readings)
+    windows, readings = choose(events, Choice.of(wanted), rules)
+    return WindowSelection.of(windows).facts(readings)
 
 
-def chosen_windows(events: PlantEvents, choice: Choice, rules: Rules = USUAL_RULES) -> DataFrame:
-    """The chosen ``windows_with_scans``, with their ``process_date``."""
-    needed = _cut_to(choice, events.requests, rules)
-    windows = windows_with_scans(needed(events.requests), needed(events.scans), rules)
-    return choice.pick(_with_process_date(windows), "operator_id")
+def choose(
+    events: PlantEvents, choice: Choice, rules: Rules = USUAL_RULES
+) -> tuple[DataFrame, DataFrame]:
+    """The chosen ``windows_with_scans`` with their ``process_date``, and the readings they need."""
+    requests, scans, readings = _needed(choice, lambda days: events.within(days).logs(), rules)
+    windows = windows_with_scans(requests, scans, rules)
+    return choice.pick(_with_process_date(windows), "operator_id"), readings
 
 
 def windows_on(
@@ -203,8 +208,12 @@ def windows_on(
     """Of the windows that ``build`` makes from the logs, those requested on ``dates``, or all."""
     if dates is None:
         return build(requests, *other_logs)
+
+    def logs_within(periods: Periods) -> list[DataFrame]:
+        return [log.where(within_dates("event_date", periods)) for log in (requests, *other_logs)]
+
     choice = Choice.of(dates)
-    windows = build(*map(_cut_to(choice, requests, USUAL_RULES), (requests, *other_logs)))
+    windows = build(*_needed(choice, logs_within, USUAL_RULES))
     return choice.pick(_with_process_date(windows)).drop("process_date")
 
 
@@ -222,26 +231,23 @@ def _with_process_date(windows: DataFrame) -> DataFrame:
     return windows.withColumn("process_date", F.to_date("timestamp_conveyor"))
 
 
-def _cut_to(choice: Choice, requests: DataFrame, rules: Rules) -> Callable[[DataFrame], DataFrame]:
-    """A filter that leaves of a log what the chosen windows need.
+def _needed(
+    choice: Choice, logs_within: Callable[[Periods], Sequence[DataFrame]], rules: Rules
+) -> Sequence[DataFrame]:
+    """What the chosen windows need of some logs, of which the requests are the first.
 
-    A line's last chosen window ends at its next request, however far away. One aggregate finds that
-    request for every line, and only the requests and scans up to it are shuffled.
+    A line's last window of a period ends at its next request, however far away. That is searched
+    for step by step, so later dates are read only for the lines whose window is still open.
     """
-    first = date_literal(min((first for first, _ in choice.periods), default=None))
-    last = date_literal(max((last for _, last in choice.periods), default=None))
-    date, time = F.col("event_date"), F.col("event_time")
-    own, following = F.max(F.when(date <= last, time)), F.min(F.when(date > last, time))
-    end = F.coalesce(following, plus_seconds(own, rules.open_window_seconds))
-    lines = requests.where(date >= first).groupBy(LINE)
-    lines = lines.agg(F.when(own.isNotNull(), end).alias("_end")).dropna()
-    ends = Lookup(lines, LINE, last_date=F.max(bounded_date("_end")))
-
-    def needed(rows: DataFrame) -> DataFrame:
-        bounded = rows.where(date.between(first, date_literal(ends.measured["last_date"])))
-        return ends.join(bounded).where(time <= F.col("_end"))
-
-    return needed
+    search = next_requests(lambda periods: logs_within(periods)[0], choice.periods)
+    open_days = math.ceil(rules.open_window_seconds / DAY)
+    ends = [(origin, found or plus_days(origin, open_days)) for origin, found in search.dates]
+    far = [(plus_days(origin, 2), end) for origin, end in ends if (end - origin).days > 1]
+    if not far:
+        return logs_within(search.near)
+    is_wanted = search.went_on & ~within_dates("event_date", search.near)
+    pairs = zip(logs_within(search.near), logs_within(far))
+    return [near.union(later.where(is_wanted)) for near, later in pairs]
 
 
 def correlate_single_line(requests: DataFrame, scans: DataFrame, readings: DataFrame) -> DataFrame:
@@ -272,8 +278,8 @@ def correlate_single_line(requests: DataFrame, scans: DataFrame, readings: DataF
 
 def read_inputs(spark: SparkSession, data_dir: str) -> tuple[PlantEvents, ProductCatalog]:
     """The logs and the catalog in ``data_dir``."""
-    readers = (partial(kind.read, spark, data_dir) for kind in (PlantEvents, ProductCatalog))
-    return tuple(side_by_side(spark, *readers))
+    logs = partial(PlantEvents.read, spark, data_dir, with_files=True)
+    return tuple(side_by_side(spark, logs, partial(ProductCatalog.read, spark, data_dir)))
 
 
 def read_facts(

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from itertools import groupby
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +22,6 @@ from taktline.sources.logs import READINGS, REQUESTS, PlantEvents
 
 CURSOR = "last_processed_time"
 
-# This many idle or new lines are named in a scan's filter, so as not to hold back its date bound.
-NAMED_LINES = 200
-
 
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the saved checkpoints' text strictly, and mark each write as valid or not.
@@ -93,45 +88,37 @@ class StartingPoints:
     """Where a pass takes up each line: at its cursor, else on ``start_day``, else at its beginning.
 
     The cursor's own request is read again, so that a cycle which was still running gains its rows.
+    With ``only_listed``, other lines are not taken up. ``dates`` are those of the cursors.
     """
 
-    def __init__(self, cursors: DataFrame | None, start_day: dt.date | None = None) -> None:
-        self._start_day = start_day
-        self._starts = None
+    def __init__(
+        self,
+        cursors: DataFrame | None,
+        start_day: dt.date | None = None,
+        *,
+        only_listed: bool = False,
+    ) -> None:
+        self._start_day, self._join = start_day, "inner" if only_listed else "left"
+        self._starts, self.dates = None, set()
         if cursors is not None:
             parts = named(_start=F.col(CURSOR), _date=F.to_date(CURSOR), _clock=time_of_day(CURSOR))
-            self._starts = Lookup(cursors.select("line_id", *parts), LINE)
+            dates = F.collect_set(F.col("_date").cast("string"))
+            self._starts = Lookup(cursors.select("line_id", *parts), LINE, dates=dates)
+            self.dates = set(map(dt.date.fromisoformat, self._starts.measured["dates"]))
 
     def pending(self, events: PlantEvents) -> PlantEvents:
-        """The events from each line's start on. The scans of the logs skip what lies before."""
+        """The events from each line's start on."""
         date = F.col("event_date")
-        if self._starts is not None:
-            events = events.where(self._scan_bounds(events.lines))
+        if self._start_day:
+            events = events.where(date >= date_literal(min([self._start_day, *self.dates])))
         # Usable time text sorts like the time, so readings that are done need not be parsed.
         later_that_day = (date == F.col("_date")) & (F.col(READINGS.time_column) >= F.col("_clock"))
         return PlantEvents(
             self.due(events.requests, "event_time"),
             self.due(events.scans, "event_time"),
             self._keep(events.readings, date, (date > F.col("_date")) | later_that_day),
-            events.lines,
         )
 
-    def _scan_bounds(self, lines: DataFrame) -> Column:
-        """A filter for file scans: one date for most lines, and their own for the earliest."""
-        starts = self._starts.table.select("line_id", "_date")
-        if self._start_day is None:
-            unseen = self._starts.join(lines.distinct(), "anti", skewed=False)
-            starts = starts.union(unseen.withColumn("_date", date_literal(dt.date.min)))
-        earliest = starts.orderBy("_date").limit(NAMED_LINES).collect()
-        unnamed_start = earliest[-1]["_date"] if earliest else dt.date.max
-        common = min(unnamed_start, self._start_day or dt.date.max)
-        bounds = F.col("event_date") >= date_literal(common)
-        for date, behind in groupby(earliest, key=itemgetter("_date")):
-            if date < common:
-                is_behind = F.col("line_id").isin([row.line_id for row in behind])
-                bounds |= is_behind & (F.col("event_date") >= date_literal(date))
-        return bounds
-
     def due(self, rows: DataFrame, time: str) -> DataFrame:
         """The rows whose ``time`` is not before their line's start."""
         return self._keep(rows, F.to_date(time), F.col(time) >= F.col("_start"))
@@ -141,7 +128,7 @@ class StartingPoints:
         if self._starts is None:
             return rows.where(reaches_start_day)
         is_due = F.when(F.isnull("_start"), reaches_start_day).otherwise(reaches_cursor)
-        return self._starts.join(rows, "left").where(is_due).drop("_start", "_date", "_clock")
+        return self._starts.join(rows, self._join).where(is_due).drop("_start", "_date", "_clock")
 
 
 def behind_cursors(events: PlantEvents, cursors: DataFrame) -> DataFrame:

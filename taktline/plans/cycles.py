@@ -28,7 +28,7 @@ from taktline.plans.correlation import (
     Wanted,
     WindowSelection,
     build_facts,
-    chosen_windows,
+    choose,
     read_facts,
     windows_with_scans,
 )
@@ -53,11 +53,14 @@ def build_stored_cycles(facts: DataFrame, rules: Rules = USUAL_RULES) -> DataFra
     """``build_cycles`` for a table that only ever gains facts.
 
     There a late row can leave one scan under two requests or with two sets of labels. All facts of
-    a scan and date still make one cycle, with the least request time and labels.
+    a scan and date still make one cycle, with the least request time and labels. Of several dates
+    the scan belongs to the latest, whose request is the nearest to it.
     """
     least = [F.min(name).alias(name) for name in ("timestamp_conveyor", *SCAN_LABELS)]
     scans = facts.groupBy("line_id", "process_date", "code_timestamp")
-    return _with_spans(scans.agg(*least, *_fact_measures(rules)))
+    latest = F.max("process_date").over(Window.partitionBy("line_id", "code_timestamp"))
+    cycles = scans.agg(*least, *_fact_measures(rules)).withColumn("latest", latest)
+    return _with_spans(cycles.where("process_date = latest").drop("latest"))
 
 
 def build_request_ledger(
@@ -71,8 +74,9 @@ def build_request_ledger(
     if dates is None:
         windows = windows_with_scans(events.requests, events.scans, rules)
         return summarize_windows(windows, events.readings, rules)
-    chosen = WindowSelection.of(chosen_windows(events, Choice.of(dates), rules))
-    return summarize_windows(chosen.windows, chosen.near(events.readings), rules)
+    windows, readings = choose(events, Choice.of(dates), rules)
+    chosen = WindowSelection.of(windows)
+    return summarize_windows(chosen.windows, chosen.near(readings), rules)
 
 
 def summarize_windows(

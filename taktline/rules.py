@@ -25,6 +25,8 @@ class Rules:
     audit_bits: Sequence[int] = (MILESTONE_BITS["side_b_end"], MILESTONE_BITS["process_end"])
 
     def __post_init__(self) -> None:
+        for name in ("completed_words", "audit_bits"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
         if not set(self.audit_bits) <= set(MILESTONE_BITS.values()):
             raise ValueError(f"audit bits must be among {list(MILESTONE_BITS.values())}")
 

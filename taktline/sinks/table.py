@@ -24,12 +24,17 @@ from taktline.functions.clock import date_of_hour, hour_number
 from taktline.functions.columns import named
 from taktline.operators.lookup import Lookup
 from taktline.sinks.hours import UNTIL_HOUR, HourSpans, Stretches, dates_within
+from taktline.sinks.journal import ChangeLog
 from taktline.sources.files import require_columns
 from taktline.workspace import find_paths, has_path, make_folder, materialize_measuring
 
 AUDIT_COLUMNS = "created_at timestamp, updated_at timestamp"
 SMALL_FILE_BYTES = 16 * 1024**2
 
+# Row groups of tables that are searched by value. Smaller ones are skipped more often.
+SEARCHED_GROUP_BYTES = 8 * 1024**2
+BLOOM_FILTER_BYTES = 256 * 1024
+
 _IS_NEW = "_is_new"
 _SWAPPED = "_SWAPPED"
 
@@ -64,6 +69,11 @@ def by_century(of: str) -> Partitioning:
     return Partitioning("century", "int", of, f"int(year({of}) / 100)")
 
 
+def by_number(column: str) -> Partitioning:
+    """One partition per value of an integer column."""
+    return Partitioning(column, "int", column, column)
+
+
 def by_hash(column: str, buckets: int = 4) -> Partitioning:
     """A fixed number of partitions, for tables without a date."""
     return Partitioning("bucket", "int", column, f"pmod(hash({column}), {buckets})")
@@ -75,6 +85,8 @@ class TableSpec:
 
     An ``audited`` table also records when each row was created and last written. A table that is
     partitioned by date can be cut into hours if it has an SQL expression for each row's ``time``.
+    If it is ``tracked``, every write first names its dates in a change log. Scans can skip the row
+    groups that lack a wanted value in a column that the table is ``searched_by``.
     """
 
     name: str
@@ -83,6 +95,8 @@ class TableSpec:
     partitioning: Partitioning
     audited: bool = False
     time: str | None = None
+    tracked: bool = False
+    searched_by: tuple[str, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -95,6 +109,23 @@ class TableSpec:
         is_coarse = layout in (by_month(layout.source), by_century(layout.source))
         return layout.source if is_coarse else layout.column
 
+    def file_options(self) -> dict[str, Any]:
+        """Options for the Parquet writer.
+
+        A searched column gets a Bloom filter in each row group whose dictionary does not list it.
+        """
+        if not self.searched_by:
+            return {}
+        options = {
+            "parquet.block.size": SEARCHED_GROUP_BYTES,
+            "parquet.bloom.filter.max.bytes": BLOOM_FILTER_BYTES,
+            "parquet.bloom.filter.adaptive.enabled": True,
+        }
+        for column in self.searched_by:
+            options[f"parquet.bloom.filter.enabled#{column}"] = True
+            options[f"parquet.bloom.filter.candidates.number#{column}"] = 8
+        return options
+
     def extended(self, name: str, columns: str) -> TableSpec:
         """Another table like this one, with further columns."""
         return replace(self, name=name, columns=f"{self.columns}, {columns}")
@@ -120,6 +151,7 @@ class Table:
         self.spec = spec
         self.path = f"{root.rstrip('/')}/{spec.name}"
         self.columns = spec.names
+        self.changes = ChangeLog(spark, root, spec.name)
         self._partition = spec.partitioning.column
         self._levels = [self._partition]
         stored = [spec.columns, AUDIT_COLUMNS] if spec.audited else [spec.columns]
@@ -175,8 +207,17 @@ class Table:
 
     def append(self, rows: DataFrame, hours: Collection[int] | None = None) -> None:
         """Add rows without looking at the stored keys. A stream names the ``hours`` they lie in."""
+        self._announce(hours and set(map(date_of_hour, hours)))
         self._append(self._shaped(rows, hours))
 
+    def append_within(self, rows: DataFrame, dates: Collection[dt.date]) -> None:
+        """Like ``append``, for rows on some of ``dates``. The change log learns on which."""
+        self.changes.announce(dates)
+        written, balanced = Observation(), self._balanced(self._shaped(rows))
+        observed = balanced.observe(written, F.collect_set(self._partition).alias("dates"))
+        self._save(observed, "append", _own_attempt())
+        self.changes.narrow(written.get["dates"])
+
     def insert_new(self, rows: DataFrame) -> None:
         """Add those of the rows, unique on the key, that are not stored: the first write wins."""
         if self.is_empty():
@@ -198,6 +239,7 @@ class Table:
         """
         rows = self._shaped(rows)
         if self.is_empty():
+            self._announce(None)
             return self._append(self._merged(rows.limit(0), rows, keep, order) if order else rows)
         rows, partitions = self._staged(rows)
         self._overwrite(self._merged(self.scan(partitions), rows, keep, order))
@@ -218,15 +260,18 @@ class Table:
         rows = self._shaped(rows)
         if partitions is None and scope is None:
             rows, partitions = self._staged(rows)
-        elif partitions is None:
-            partition = F.expr(self.spec.partitioning.expression)
-            partitions = scope.table.agg(F.collect_set(partition)).first()[0]
+        else:
+            if partitions is None:
+                partition = F.expr(self.spec.partitioning.expression)
+                partitions = scope.table.agg(F.collect_set(partition)).first()[0]
+            self._announce(partitions)
         self._rewrite(self._folders(partitions), rows, scope)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of the table."""
         if self.is_empty():
             return self.append(rows)
+        self._announce(None)
         self._rewrite(self._folders(), self._shaped(rows), scope=None)
 
     def replace_dates(self, rows: DataFrame, dates: Collection[dt.date] | None) -> None:
@@ -239,8 +284,9 @@ class Table:
         """Like ``replace``, in the folders of these hours. The scope may have the key ``hour``."""
         if self.is_empty():
             return self.append(rows, hours)
-        stretches = Stretches(self._folders(set(map(date_of_hour, hours))))
-        folders = stretches.holding([(hour, hour) for hour in hours])
+        dates = set(map(date_of_hour, hours))
+        self._announce(dates)
+        folders = Stretches(self._folders(dates)).holding([(hour, hour) for hour in hours])
         self._rewrite(folders, self._shaped(rows, hours), scope, hour=self._hour())
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
@@ -254,6 +300,10 @@ class Table:
         if folders := [row.folder for row in scattered.collect()]:
             self._overwrite(self._load(folders))
 
+    def _announce(self, partitions: Collection[dt.date] | None) -> None:
+        if self.spec.tracked:
+            self.changes.announce(partitions)
+
     def _stored_schema(self) -> StructType | None:
         """The columns of one stored partition, if there is any."""
         for folder in find_paths(self.spark, self.path, f"{self._partition}=*"):
@@ -301,12 +351,13 @@ class Table:
         if scope is not None:
             others = scope.join(stored.withColumns(keys), "anti")
             rows = rows.unionByName(others.selectExpr(*self._schema.names))
-        for emptied in set(folders) - self._overwrite(rows):
+        if emptied := set(folders) - self._overwrite(rows):
             self._clear(emptied)
 
     def _staged(self, rows: DataFrame) -> tuple[DataFrame, list[Any]]:
-        """``rows`` computed once, and the partitions they fall in."""
+        """``rows`` computed once, and the partitions they fall in, which are announced."""
         rows, found = materialize_measuring(rows, partitions=F.collect_set(self._partition))
+        self._announce(found["partitions"])
         return rows, found["partitions"]
 
     def _merged(
@@ -332,9 +383,7 @@ class Table:
         )
 
     def _append(self, rows: DataFrame) -> None:
-        # With an attempt id of its own, the commit leaves out task files of a run that was killed.
-        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(30))}
-        self._save(self._balanced(rows), "append", attempt)
+        self._save(self._balanced(rows), "append", _own_attempt())
 
     def _overwrite(self, rows: DataFrame) -> set[str]:
         """Swap in the folders that ``rows`` fall in, and return them."""
@@ -361,18 +410,24 @@ class Table:
         return rows.selectExpr(*self._schema.names).hint("rebalance", *self._levels)
 
     def _save(self, rows: DataFrame, mode: str, options: dict[str, str]) -> None:
-        writer = rows.sortWithinPartitions(*self._levels, *self.spec.key).write.options(**options)
+        writer = rows.sortWithinPartitions(*self._levels, *self.spec.key).write
+        writer = writer.options(**options, **self.spec.file_options())
         writer.parquet(self.path, mode=mode, partitionBy=self._levels)
 
-    def _clear(self, folder: str) -> None:
-        """Overwrite a partition with no rows, which a dynamic overwrite cannot express."""
+    def _clear(self, folders: Collection[str]) -> None:
+        """Overwrite partitions with no rows, which a dynamic overwrite cannot express."""
         view = f"table_{uuid.uuid4().hex}"
-        partition = ", ".join("{} = '{}'".format(*level.split("=")) for level in folder.split("/"))
         no_values = ", ".join("NULL" for name in self._schema.names if name not in self._levels)
         self.scan().createTempView(view)
         try:
-            self.spark.sql(
-                f"INSERT OVERWRITE {view} PARTITION ({partition}) SELECT {no_values} WHERE false"
-            )
+            for folder in folders:
+                levels = ("{} = '{}'".format(*level.split("=")) for level in folder.split("/"))
+                target = f"{view} PARTITION ({', '.join(levels)})"
+                self.spark.sql(f"INSERT OVERWRITE {target} SELECT {no_values} WHERE false")
         finally:
             self.spark.catalog.dropTempView(view)
+
+
+def _own_attempt() -> dict[str, str]:
+    """With an attempt id of its own, a commit leaves out task files of a run that was killed."""
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbits(30))}

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
+from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from taktline.operators.lookup import Lookup
 from taktline.rules import USUAL_RULES, Rules
+from taktline.sinks.journal import Journal
 from taktline.sinks.table import Table, TableSpec, by_century, by_date, by_hash
 from taktline.sources.files import CYCLES
 from taktline.workspace import output_folder
@@ -20,7 +25,12 @@ FACTS = TableSpec(
     key=("line_id", "timestamp_conveyor", "code_timestamp", "timestamp_equipment"),
     partitioning=by_date("process_date", of="timestamp_conveyor"),
     time="timestamp_conveyor",
+    tracked=True,
 )
+ARCHIVED_FACTS = replace(FACTS, name="archived_facts", time=None, tracked=False)
+
+# The codes by which stored cycles are looked up.
+CYCLE_CODES = {"operator": "operator_code", "order": "order_id", "product": "product_code"}
 
 CURSORS = TableSpec(
     "cursors",
@@ -35,6 +45,7 @@ STORED_CYCLES = TableSpec(
     key=("line_id", "timestamp_conveyor", "code_timestamp"),
     partitioning=by_date("process_date"),
     time="timestamp_conveyor",
+    searched_by=tuple(CYCLE_CODES.values()),
 )
 
 PROCESSES = TableSpec(
@@ -53,6 +64,8 @@ PROCESSES = TableSpec(
     audited=True,
     # The request's time. Hundredths of a minute are fine enough to give back whole seconds.
     time="code_timestamp - CAST(bigint(round(conveyor_to_code_minutes * 60)) AS INTERVAL SECOND)",
+    tracked=True,
+    searched_by=tuple(CYCLE_CODES.values()),
 )
 
 DAYS = TableSpec(
@@ -145,6 +158,37 @@ class Warehouse:
     def products(self) -> Table:
         return self.open(PRODUCTS)
 
+    @cached_property
+    def archiving(self) -> Journal:
+        """Notes on the ``location`` of the archive, and on whether facts are ``moving`` to it."""
+        return Journal(self.spark, self.root, ARCHIVED_FACTS.name)
+
+    def archive(self) -> Table | None:
+        """The table to which old facts were moved, if any were."""
+        location = self.archiving.last().get("location")
+        return location and Table(self.spark, location, ARCHIVED_FACTS, read_only=self.read_only)
+
+    def all_facts(self, dates: Collection[dt.date] | None = None) -> DataFrame:
+        """The live and the archived facts of these dates, or of all, with ``process_date``."""
+        columns = [*FACTS.names, "process_date"]
+        live, archive = self.facts.scan(dates).select(columns), self.archive()
+        if archive is None:
+            return live
+        archived = archive.scan(dates)
+        if self.archiving.last()["moving"]:
+            archived = archived.join(live.hint("merge"), list(FACTS.key), "anti")
+        return live.unionByName(archived)
+
+    def replace_facts(
+        self, rows: DataFrame, dates: Collection[dt.date], scope: Lookup | None = None
+    ) -> None:
+        """``Table.replace`` for ``all_facts``. The new rows are live until archived again."""
+        archive = self.archive()
+        if archive and (archived := set(archive.dates()).intersection(dates)):
+            self.facts.changes.announce(archived)
+            archive.replace(rows.limit(0), archived, scope)
+        self.facts.replace(rows, dates, scope)
+
     def statistics_tables(self) -> list[Table]:
         """The four tables that are derived from the facts."""
         return [self.processes, self.days, self.operators, self.products]

@@ -53,10 +53,16 @@ class Source:
         """Whether ``data_dir`` holds this table."""
         return has_path(spark, data_dir, self._entry(spark, data_dir))
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The declared columns of the table."""
+    def read(self, spark: SparkSession, data_dir: str, partition: str | None = None) -> DataFrame:
+        """The declared columns, and the column ``partition`` if the table's folders have it."""
         path = f"{data_dir}/{self._checked_entry(spark, data_dir)}"
-        return spark.read.schema(self.columns).parquet(path).selectExpr(*self.schema.names)
+        rows = spark.read.schema(self.columns).parquet(path)
+        return rows.selectExpr(*self.schema.names, *{partition}.intersection(rows.columns))
+
+    def list_files(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The ``path``, ``modificationTime`` and ``length`` of the files that are there now."""
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(f"{data_dir}/{self._entry(spark, data_dir)}").drop("content")
 
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None

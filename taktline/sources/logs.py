@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import at_time_of_day, clock_time, floor_time, is_time_of_day
+from taktline.functions.clock import (
+    Periods,
+    at_time_of_day,
+    clock_time,
+    floor_time,
+    is_time_of_day,
+    within_dates,
+)
 from taktline.operators.timeline import RawRows
 from taktline.sources.files import Source
 from taktline.workspace import side_by_side
@@ -38,9 +45,10 @@ class Log(Source):
     def events(self, rows: DataFrame) -> DataFrame:
         """The rows with a usable time, plus ``event_time`` and ``event_date``.
 
-        Unlike a filter on the computed time, one on ``event_date`` reaches the file scan.
+        Unlike a filter on the computed time, one on ``event_date`` reaches the file scan. In a log
+        that is partitioned by it, such as a clean copy, it skips whole folders.
         """
-        timing = {"event_time": self._time(), "event_date": self._date()}
+        timing = {"event_time": self._time(), "event_date": self._date_in(rows)}
         return rows.where(self.is_timed()).withColumns(timing)
 
     def dated(self, rows: DataFrame) -> DataFrame:
@@ -48,7 +56,7 @@ class Log(Source):
 
         The timeline operators pass over such rows, and can size the days without parsing any text.
         """
-        timing = {"event_time": self.event_time(), "event_date": self._date()}
+        timing = {"event_time": self.event_time(), "event_date": self._date_in(rows)}
         return rows.withColumns(timing).where(F.isnotnull("event_date"))
 
     def raw_rows(self, *, every_id: bool = False) -> RawRows:
@@ -57,11 +65,14 @@ class Log(Source):
 
     def read_events(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the log and keep its ``events``."""
-        return self.events(self.read(spark, data_dir))
+        return self.events(self.read(spark, data_dir, "event_date"))
 
     def read_dated(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the log and keep its ``dated`` rows."""
-        return self.dated(self.read(spark, data_dir))
+        return self.dated(self.read(spark, data_dir, "event_date"))
+
+    def _date_in(self, rows: DataFrame) -> Column:
+        return F.col("event_date") if "event_date" in rows.columns else self._date()
 
     def _time(self) -> Column:
         return floor_time(self.time_column)
@@ -126,31 +137,47 @@ def stack_logs(logs: Iterable[tuple[Log, DataFrame]]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
 
 
+@dataclass(frozen=True)
+class LogFiles:
+    """The files that events were read from: their ``listing``, and the ``rows`` of each log.
+
+    The events are all that these files hold, or in a replay all that was logged before ``until``.
+    """
+
+    listing: DataFrame
+    rows: Sequence[DataFrame]
+    until: dt.datetime | None = None
+
+
 @dataclass(frozen=True)
 class PlantEvents:
     """The rows of the three logs, with ``line_id``, ``event_time`` and ``event_date``.
 
-    Requests and scans all have a time. A reading's is null if malformed; see ``Log.dated``.
-    ``lines`` has the ``line_id`` of every request, and maybe more: no filter applies to it, so it
-    is read from that one column.
+    Requests and scans all have a time. A reading's is null if malformed; see ``Log.dated``. Where
+    the events know their ``files``, a pass can tell the new ones without reading the others.
+    ``locate`` may give a filter that keeps only those files of a log that matter for some dates.
     """
 
     requests: DataFrame
     scans: DataFrame
     readings: DataFrame
-    lines: DataFrame
+    files: LogFiles | None = None
+    locate: Callable[[Log, Periods], Column] | None = None
 
     @classmethod
     def from_logs(cls, requests: DataFrame, scans: DataFrame, readings: DataFrame) -> PlantEvents:
         """From raw log rows, wherever they were read."""
-        logs = REQUESTS.events(requests), SCANS.events(scans), READINGS.dated(readings)
-        return cls(*logs, lines=requests.select("line_id"))
+        return cls(REQUESTS.events(requests), SCANS.events(scans), READINGS.dated(readings))
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> PlantEvents:
+    def read(cls, spark: SparkSession, data_dir: str, *, with_files: bool = False) -> PlantEvents:
         """From the Parquet logs in ``data_dir``."""
-        readers = (partial(log.read, spark, data_dir) for log in ALL_LOGS)
-        return cls.from_logs(*side_by_side(spark, *readers))
+        # Listed first, so that a file which lands in between is not taken to have been read.
+        listings = [log.list_files(spark, data_dir) for log in ALL_LOGS if with_files]
+        readers = (partial(log.read, spark, data_dir, "event_date") for log in ALL_LOGS)
+        rows = side_by_side(spark, *readers)
+        files = LogFiles(reduce(DataFrame.union, listings), rows) if with_files else None
+        return replace(cls.from_logs(*rows), files=files)
 
     @classmethod
     def from_stacked(cls, rows: DataFrame) -> PlantEvents:
@@ -163,24 +190,49 @@ class PlantEvents:
                 *(name for name in rows.columns if name in own - {log.id_column}),
             )
 
-        return cls(*map(part, ALL_LOGS), lines=rows.select("line_id"))
+        return cls(*map(part, ALL_LOGS))
+
+    def logs(self) -> Sequence[DataFrame]:
+        """The events of each of ``ALL_LOGS``."""
+        return self.requests, self.scans, self.readings
+
+    def raw_logs(self) -> Sequence[DataFrame]:
+        """Like ``logs``, and where the files are known also with the rows without a usable time."""
+        return self.files.rows if self.files else self.logs()
 
     def stacked(self) -> DataFrame:
         """All log rows that have a usable time, in one table; see ``stack_logs``."""
-        logs = zip(ALL_LOGS, (self.requests, self.scans, self.readings))
-        return stack_logs((log, log.events(rows)) for log, rows in logs)
+        return stack_logs((log, log.events(rows)) for log, rows in zip(ALL_LOGS, self.logs()))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> PlantEvents:
         """Apply the same step to all three logs."""
-        return PlantEvents(step(self.requests), step(self.scans), step(self.readings), self.lines)
+        return PlantEvents(*map(step, self.logs()))
 
     def where(self, condition: Column) -> PlantEvents:
         """Apply the same filter to all three logs."""
-        return self.transform(lambda rows: rows.where(condition))
+        return replace(self.transform(lambda rows: rows.where(condition)), locate=self.locate)
+
+    def within(self, periods: Periods) -> PlantEvents:
+        """The events of these dates, read from as few files as is known to be enough."""
+        events = self.where(within_dates("event_date", periods))
+        if self.locate is None:
+            return events
+        logs = zip(ALL_LOGS, events.logs())
+        return PlantEvents(*(rows.where(self.locate(log, periods)) for log, rows in logs))
+
+    def requests_within(self, periods: Periods) -> DataFrame:
+        """The requests of these dates."""
+        return self.within(periods).requests
 
     def known_before(self, moment: dt.datetime | None) -> PlantEvents:
         """The rows that had reached the logs before ``moment``; all rows if it is None."""
-        return self if moment is None else self.where(F.col("logged_at") < clock_time(moment))
+        if moment is None:
+            return self
+        is_known, files = F.col("logged_at") < clock_time(moment), self.files
+        if files:
+            known = [rows.where(is_known) for rows in files.rows]
+            files = LogFiles(files.listing, known, min(moment, files.until or moment))
+        return replace(self.where(is_known), files=files)
 
     def logged_since(self, moment: dt.datetime) -> PlantEvents:
         """The rows that reached the logs at or after ``moment``."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taktline.functions.clock import HOUR, MINUTE, on_dates
 from taktline.functions.columns import all_present, named
 from taktline.functions.status import current_label, has_milestone, history_text, status_word
-from taktline.operators.lookup import Lookup
+from taktline.operators.lookup import Lookup, scan_filter
 from taktline.plans.catalog import ProductCatalog
 from taktline.sinks.table import TableSpec, by_date, by_hash
 from taktline.sources.logs import READINGS, REQUESTS, SCANS
@@ -89,7 +89,8 @@ class WorkOrderProgressStream(StreamingJob):
     """Units started per work order and product, added up from subtotals per line and hour.
 
     A row carries its sums per request date in ``days``, so a batch needs the subtotals of its own
-    dates alone. Rows lie by the date of their last scan, so finished orders are not rewritten.
+    dates alone. Rows lie by the date of their last scan, so finished orders are not rewritten,
+    and the row groups that hold none of the batch's orders are not read.
     """
 
     logs = (REQUESTS, SCANS)
@@ -100,6 +101,7 @@ class WorkOrderProgressStream(StreamingJob):
         units: bigint, first_scan: timestamp_ntz, last_scan: timestamp_ntz>>""",
         key=tuple(ORDER_ITEM),
         partitioning=by_date("last_date", of="last_scan"),
+        searched_by=("work_order",),
     )
     subtotals = TableSpec(
         "hourly_units",
@@ -124,9 +126,8 @@ class WorkOrderProgressStream(StreamingJob):
         # Every scan that has just won or lost a window is among the revision's events.
         changed = Lookup(revision.events.scans.select(ORDER_ITEM).dropna().distinct(), ORDER_ITEM)
         last_dates = F.collect_set(F.to_date("last_scan"))
-        stored, old = materialize_measuring(
-            changed.join(self.table.read(), "semi"), dates=last_dates
-        )
+        orders = self.table.read().where(scan_filter(changed.table, "work_order"))
+        stored, old = materialize_measuring(changed.join(orders, "semi"), dates=last_dates)
         other_days = stored.select(*ORDER_ITEM, F.inline("days")).distinct()
 
         sums = named(

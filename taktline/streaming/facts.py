@@ -20,23 +20,13 @@ from taktline.plans.cursors import latest_requests
 from taktline.plans.cycles import build_cycles, time_cycles
 from taktline.plans.statistics import Subtotals
 from taktline.rules import USUAL_RULES, Rules
-from taktline.sinks.table import Table, TableSpec, by_date
 from taktline.sinks.warehouse import DAYS, FACTS
 from taktline.sources.logs import ALL_LOGS
 from taktline.streaming.archive import LINE_HOUR, Revision
 from taktline.streaming.job import POLL_SECONDS, StreamingJob
+from taktline.streaming.sums import RunningSums, hourly_subtotals
 from taktline.workspace import materialize, side_by_side
 
-# Beside its sums, a row notes its last cycle, on which the wait of the next one depends.
-HOURLY_SUBTOTALS = TableSpec(
-    "subtotals",
-    f"""line_id bigint, hour int, {Subtotals.COLUMNS},
-    last_cycle struct<timestamp_conveyor: timestamp_ntz, process_end: timestamp_ntz>""",
-    key=(*LINE_HOUR, "operator_code", "product_code"),
-    partitioning=by_date("process_date"),
-    time="last_cycle.timestamp_conveyor",
-)
-
 
 class FactsStream(StreamingJob):
     """Facts appear as their rows arrive, and are withdrawn when late rows outdate them."""
@@ -57,15 +47,15 @@ class FactsStream(StreamingJob):
 class PlantStream(FactsStream):
     """The facts, then the cursors, the cycles and the statistics.
 
-    Only the outdated hours' cycles are rebuilt. Their dates' figures are added up from subtotals.
+    Only the outdated hours' cycles are rebuilt. Their dates' figures come from ``RunningSums``.
     """
 
     result = DAYS
 
     @cached_property
-    def subtotals(self) -> Table:
-        """The sums of each line and hour."""
-        return self.state.open(HOURLY_SUBTOTALS)
+    def sums(self) -> RunningSums:
+        """The sums behind each date's figures."""
+        return RunningSums(self.state)
 
     def update(self, batch: DataFrame) -> None:
         warehouse = self.warehouse
@@ -78,19 +68,14 @@ class PlantStream(FactsStream):
             materialize(build_cycles(revision.read(warehouse.facts), revision.rules))
         )
 
-        last_cycle = F.max(F.struct("timestamp_conveyor", "process_end")).alias("last_cycle")
-        fresh = materialize(Subtotals.of(cycles, LINE_HOUR, last_cycle).rows)
-        sums = Subtotals(fresh)
-        if not self.subtotals.is_empty():
-            kept = revision.line_hours.join(self.subtotals.read(dates), "anti")
-            sums = Subtotals(fresh.unionByName(materialize(kept)))
-
+        fresh = materialize(hourly_subtotals(cycles))
+        sums = self.sums.revise(revision, fresh, self.batch_id)
         side_by_side(
             self.spark,
             lambda: self._revise_details(revision, cycles, sums, catalog),
             lambda: refresh_calendar(warehouse.days, sums.day_totals(), dates),
             lambda: warehouse.operators.replace(sums.operator_figures(), dates),
-            lambda: revision.apply(self.subtotals, fresh),
+            lambda: revision.apply(self.sums.hourly, fresh),
             lambda: store_cursors(warehouse.cursors, latest_requests(windows), forward=True),
         )
 
@@ -127,8 +112,10 @@ def _hours_to_retime(revision: Revision, sums: Subtotals) -> Lookup:
     outdated = revision.line_hours.table.select(*LINE_HOUR, F.lit(True).alias("is_outdated"))
     day = Window.partitionBy("line_id", quotient("hour", DAY_HOURS)).orderBy("hour")
     earlier = F.last("last_cycle", True).over(day.rowsBetween(Window.unboundedPreceding, -1))
+    ends = sums.rows.select("line_id", F.explode("last_cycles").alias("last_cycle"))
     hours = (
-        sums.rows.unionByName(outdated, allowMissingColumns=True)
+        ends.withColumn("hour", hour_number("last_cycle.timestamp_conveyor"))
+        .unionByName(outdated, allowMissingColumns=True)
         .groupBy(LINE_HOUR)
         .agg(*named(last_cycle=F.max("last_cycle"), is_outdated=F.max("is_outdated")))
         .withColumns({"earlier": earlier, "follows": F.lag("is_outdated").over(day)})

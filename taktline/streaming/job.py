@@ -49,6 +49,7 @@ class StreamingJob(ABC):
         self.table = self.warehouse.open(self.result)
         own_folder = f"{self.warehouse.root}/streams/{self.result.name}"
         self.state = Warehouse(spark, own_folder, rules, by_hour=True)
+        self.batch_id = 0
         self._stopping = False
 
     @cached_property
@@ -115,6 +116,7 @@ class StreamingJob(ABC):
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._stopping:
             raise InterruptedError(f"batch {batch_id} is left for the next start")
+        self.batch_id = batch_id
         self.update(batch)
         if (batch_id + 1) % COMPACT_EVERY == 0:
             self.archive.events.compact()

@@ -8,6 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from typing import Any, TypeVar
 from urllib.parse import urlparse
 
@@ -67,10 +68,28 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def full_uri(spark: SparkSession, location: str) -> str:
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_new_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a small file, which appears whole or not at all."""
+    file_system, path = _resolve(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, path):
+        raise OSError(f"could not write {location}")
+
+
+def full_uri(spark: SparkSession, location: str, *, escaped: bool = True) -> str:
     """``location`` with the scheme and host that Spark takes it to have."""
     file_system, path = _resolve(spark, location)
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    qualified = file_system.makeQualified(path)
+    return qualified.toUri().toASCIIString() if escaped else qualified.toString()
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

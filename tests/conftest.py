@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from taktline.session import local_session
 from taktline.sinks.table import Table
+from taktline.sinks.warehouse import Warehouse
 from tests.plants import Plant, awkward_plant, worked_day
 
 
@@ -21,7 +22,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
     }
-    session = local_session(8, folders)
+    # Tests that measure a job look up its stages afterwards, while others go on beside them.
+    history = dict.fromkeys(("spark.ui.retainedJobs", "spark.ui.retainedStages"), "8000")
+    session = local_session(8, folders | history)
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setSystemProperty("derby.system.home", str(scratch))
     yield session
@@ -50,28 +53,32 @@ def data(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     )
 
 
-@pytest.fixture
-def failing_write(monkeypatch: pytest.MonkeyPatch) -> Callable:
-    """A context that expects the job inside to stop at its write to the named table."""
-    save = Table._save
+@pytest.fixture(scope="session")
+def failing_write() -> Iterator[Callable]:
+    """A context that expects the job inside to stop at its write to a table of a location."""
+    save, doomed = Table._save, {}
 
-    @contextmanager
-    def expect_failure(table_name: str) -> Iterator[None]:
-        def save_or_fail(table: Table, *arguments) -> None:
-            if table.spec.name == table_name:
+    def save_or_fail(table: Table, *arguments) -> None:
+        for root, name in list(doomed.items()):
+            if table.spec.name == name and table.path.startswith(root):
                 raise OSError("made to fail")
-            save(table, *arguments)
+        save(table, *arguments)
 
-        with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
-            patch.setattr(Table, "_save", save_or_fail)
+    @contextmanager
+    def expect_failure(name: str, warehouse: Warehouse, error: type = OSError) -> Iterator[None]:
+        doomed[warehouse.root] = name
+        with pytest.raises(error, match="made to fail"):
             yield
+        del doomed[warehouse.root]
 
-    return expect_failure
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_save", save_or_fail)
+        yield expect_failure
 
 
 # On inputs this small Spark mostly plans on one thread, so overlapping tests saves many minutes.
 # Tests run side by side if they need only harmless fixtures, or beyond those the same shared ones.
-_HARMLESS = {"spark", "data", "tmp_path", "tmp_path_factory", "request"}
+_HARMLESS = {"spark", "data", "failing_write", "tmp_path", "tmp_path_factory", "request"}
 _SHARED = {"everything_is_large", "warehouse", "three_days"}
 _pool = ThreadPoolExecutor(6)
 _started: dict[str, Future] = {}
@@ -100,7 +107,7 @@ def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
         return None
     if pyfuncitem.nodeid not in _started:
         fixture = pyfuncitem.funcargs["request"].getfixturevalue
-        names = ("spark", "data", "tmp_path_factory", *group[1:])
+        names = ("spark", "data", "failing_write", "tmp_path_factory", *group[1:])
         shared = {name: fixture(name) for name in names}
         for item in pyfuncitem.session.items:
             if _group(item) == group:

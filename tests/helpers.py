@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import os
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -62,6 +66,30 @@ def data_files(folder: Path | str) -> set[Path]:
     return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
+@contextmanager
+def measured(spark) -> Iterator[Counter]:
+    """Afterwards, the rows that the Spark jobs started inside have ``read`` and ``shuffled``."""
+    context, group, cost = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(group, "measured")
+    try:
+        yield cost
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        cost.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Make files unreadable but keep their size and time, to prove that no job opens them."""
+    for path in files:
+        before = path.stat()
+        path.write_bytes(bytes(before.st_size))
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def table(spark, rows: list[tuple], columns: str) -> DataFrame:
     """A small DataFrame that is made without starting Python workers."""
     frame = spark.createDataFrame([], columns)

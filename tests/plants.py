@@ -67,7 +67,8 @@ class Plant:
 
     def __init__(self) -> None:
         self.rows: dict[Source, list[tuple]] = defaultdict(list)
-        self._ids = count(1)
+        self._ids, self._deliveries = count(1), count()
+        self._delivered: dict[Source, int] = defaultdict(int)
 
     def add(self, source: Source, *values: object, row_id: int | None = None) -> None:
         self.rows[source].append((next(self._ids) if row_id is None else row_id, *values))
@@ -111,6 +112,16 @@ class Plant:
             _write(log, rows, folder / f"{log.name}.parquet" / f"{name}.parquet")
         return str(folder)
 
+    def deliver_new(self, folder: Path) -> str:
+        """Deliver the rows added since the last such call, all logged at one later moment."""
+        number = next(self._deliveries)
+        logged = at("2025-01-01 00:00") + seconds(number)
+        for log in ALL_LOGS:
+            rows, known = self.rows[log], self._delivered[log]
+            rows[known:] = [(*row[:-1], logged) for row in rows[known:]]
+            self._delivered[log] = len(rows)
+        return self.deliver(folder, f"{number:04}", lambda row: row[-1] == logged)
+
 
 def _write(source: Source, rows: list[tuple], path: Path) -> None:
     fields = [column.split() for column in source.columns.split(",")]
@@ -157,7 +168,7 @@ def worked_day() -> Plant:
 
 
 PRODUCTS = ("P1", "P1", "P1", "P2", "P2", "P3", "p1", "P1 ", "", "NOREAD", None)
-OPERATORS = ("OP1", "OP1", "OP2", "TEMP", "TEMP", "op1", "ÓP1 ", " OP1", "Straße", "", None)
+OPERATORS = ("OP1", "OP1", "OP001004", "TEMP", "TEMP", "op1", "ÓP1 ", " OP1", "Straße", "", None)
 ODD_STATUSES = (None, 0, 2.7, -1, -2.5, 13, 64, 65, 127, 1e300, 2.0**63, -(2.0**63), float("nan"))
 ODD_TIMES = (None, "", "24:00:00", "7:05:09", " 09:15:22", "09:15:22\n", "09:15:22.1234567")
 ODD_CURSORS = (
@@ -214,7 +225,7 @@ def awkward_plant(seed: int) -> Plant:
             time, product = at(burst), rng.choice(PRODUCTS)
             for _ in range(rng.randint(3, 14)):
                 product = rng.choice((product, rng.choice(PRODUCTS)))
-                order = rng.choice((f"WO{line // 2}", f"WO{line}-{burst}", "", None))
+                order = rng.choice((f"WO-00100000{6 + line // 2}", f"WO{line}-{burst}", "", None))
                 time = work(line, time, (product, rng.choice(OPERATORS), order))
             plant.reading(time + dt.timedelta(days=2), 63, **arrival(time, line))
         plant.request(None, **arrival(time, line))

@@ -46,6 +46,8 @@ REPEATABLE = [
     "upsert_daily_statistics",
     "upsert_process_statistics",
     "scheduled_pass_warnings",
+    "scheduled_pass_ledger",
+    "archive_old_facts",
 ]
 
 
@@ -59,7 +61,7 @@ def test_a_second_run_changes_nothing(spark, data, name):
 @pytest.mark.parametrize("failing", ["combined_data", "process_statistics", "cycles", "cursors"])
 def test_a_run_that_stopped_is_completed_by_the_next(spark, data, failing, failing_write):
     warehouse = Warehouse(spark)
-    with failing_write(failing):
+    with failing_write(failing, warehouse):
         full_processing_run(spark, data["worked"], warehouse.root)
     assert warehouse.cursors.is_empty()
 
@@ -117,7 +119,7 @@ def test_an_idle_line_costs_its_old_date_nothing_until_it_gains_a_reading(
 
     # The pass that stores this reading moves no cursor and stops before the statistics are done.
     plant.reading(at("08:05"), 59, line=1)
-    with failing_write("product_statistics"):
+    with failing_write("product_statistics", warehouse):
         full_processing_run(spark, plant.deliver(tmp_path, "all"), warehouse.root)
     full_processing_run(spark, logs, warehouse.root)
     assert_tables_match(warehouse, logs)
@@ -171,7 +173,7 @@ def test_a_restatement_that_stopped_is_completed_and_spares_what_holds(
     first_day = data_files(f"{warehouse.processes.path}/process_date=2024-01-01")
     plant.reading(at("++08:05"), 59)
     logs = plant.write(tmp_path)
-    with failing_write("product_statistics"):
+    with failing_write("product_statistics", warehouse):
         restate_statistics(spark, logs, warehouse.root)
 
     left = [("product_statistics", dt.date(2024, 1, 3), 0, 0, 1, 1)]

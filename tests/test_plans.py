@@ -10,7 +10,7 @@ from taktline.functions.clock import clock_time, plus_seconds
 from taktline.models.limits import cycle_time_control_limits
 from taktline.plans.correlation import (
     Choice,
-    chosen_windows,
+    choose,
     correlate,
     correlate_single_line,
     read_facts,
@@ -55,34 +55,27 @@ def test_one_date_bounds_the_requests_and_scans_by_its_longest_window(spark, tmp
         plant.cycle(at(time))
     events = PlantEvents.read(spark, plant.write(tmp_path))
 
-    plan = executed_plan(chosen_windows(events, Choice.of([date])), capsys)
+    plan = executed_plan(choose(events, Choice.of([date]))[0], capsys)
     for column in ("code_timestamp", "scanner_timestamp"):
         assert f"GreaterThanOrEqual({column},2024-01-01" in plan
         assert f"LessThan({column},2024-01-23" in plan
     assert [fact.field_24 for fact in correlate(events, [date]).collect()] == [63]
 
 
-@pytest.mark.parametrize("named_lines", [200, 2])
-def test_a_pass_reads_history_only_for_new_and_idle_lines(
-    spark, tmp_path, capsys, monkeypatch, named_lines
-):
-    monkeypatch.setattr("taktline.plans.cursors.NAMED_LINES", named_lines)
+def test_a_pass_starts_each_line_at_its_own_cursor(spark, tmp_path, capsys):
     plant, times = Plant(), [at(f"2024-0{month}-01 08:00") for month in (1, 2, 3)]
     for line in (1, 2, 3):
         for time in times:
             plant.cycle(time, line=line)
     saved = [(1, times[2]), (2, times[1])]
     cursors = table(spark, saved, "line_id bigint, last_processed_time timestamp_ntz")
-    pending = StartingPoints(cursors).pending(PlantEvents.read(spark, plant.write(tmp_path)))
-
+    events = PlantEvents.read(spark, plant.write(tmp_path))
+    pending = StartingPoints(cursors).pending(events)
     assert rows_of(correlate(pending).groupBy("line_id").count()) == [(1, 5), (2, 10), (3, 15)]
-    if named_lines > 2:
-        for rows, column in (
-            (pending.requests, "code_timestamp"), (pending.scans, "scanner_timestamp")
-        ):
-            plan = executed_plan(rows, capsys)
-            assert f"GreaterThanOrEqual({column},2024-03-01" in plan
-            assert "EqualTo(line_id,3)" in plan
+
+    pending = StartingPoints(cursors, times[2].date()).pending(events)
+    for rows, column in zip(pending.logs(), ("code_timestamp", "scanner_timestamp")):
+        assert f"GreaterThanOrEqual({column},2024-02-01" in executed_plan(rows, capsys)
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, data, capsys):
