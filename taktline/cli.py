@@ -61,6 +61,7 @@ _OPTION_STYLES = {
     "dt.datetime | None": {"type": dt.datetime.fromisoformat},
     "Dates": {"type": dt.date.fromisoformat, "nargs": "+"},
     "Sequence[dt.datetime]": {"type": dt.datetime.fromisoformat, "nargs": "*"},
+    "Sequence[str]": {"nargs": "+"},
     "Rules": {"type": _rules_file},
     "Mapping[str, Rules]": {"type": _rule_sets_file},
     "Database": {"type": _database_file},
