@@ -1,9 +1,10 @@
 """Find benchmark items in a corpus, word for word or paraphrased.
 
 Every passage of every document is compared with the benchmark's passages by cosine in a latent
-semantic space. A quotation can be too short to show there, and is looked up by hash. Around each
-candidate the item is then aligned with the document by their longest common subsequence, and its
-answer is looked for.
+semantic space. Close pairs are rechecked, all at once, by the cosine of their sparse TF-IDF rows. A
+quotation can be too short to show in either, and is looked up by hash. Around each candidate the
+item is then aligned with the document by their longest common subsequence, and its answer is looked
+for.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -36,9 +38,17 @@ from taktline.llm.latent import (
 from taktline.operators.lookup import Lookup
 
 # The benchmark is searched for in blocks of about this size, which bounds what tasks are sent.
-BLOCK_BYTES = 2**20
+BLOCK_BYTES = 2**23
 
-_COSINES_AT_ONCE = 2**18
+# Chance cosines shrink as the rank grows, so each doubling of the benchmark adds these dimensions.
+RANK_PER_DOUBLING = 16
+LEAST_RANK = 64
+
+# A word's rarity is judged as if the corpus had this many more passages without it.
+_PRIOR_PASSAGES = 1024
+
+_COSINES_AT_ONCE = 2**20
+_LEAST_ROWS_AT_ONCE = 32
 _LEAK = pa.schema(
     {
         "doc": pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()}),
@@ -55,24 +65,28 @@ _LEAK = pa.schema(
 class Criteria(NamedTuple):
     """How candidates are found, and what makes one a leak.
 
-    A passage is a candidate at ``cosine`` times the cosine that a word-for-word copy would reach.
+    A passage is a candidate at ``cosine`` times the latent cosine that a word-for-word copy would
+    reach, and ``term_cosine`` times the sparse one. By default the ``rank`` suits the benchmark.
     It is a leak if one stretch of the document holds ``term_share`` of the item's TF-IDF weight and
     ``lcs_share`` of its words in order, or only ``lcs_share_with_answer`` and the whole answer.
     An excerpt of a long item falls short of these, and is a leak from ``quote_words`` in a row,
     whatever its cosine. Items without an answer are taken to end in one, of ``answer_words`` words.
-    Items of fewer than ``least_words`` words occur by chance and prove nothing.
+    An item of fewer than ``least_words`` words is a leak only word for word, and only if its words
+    are so rare that their chance of meeting has ``least_surprise`` as its negative logarithm.
     """
 
-    rank: int = 64
+    rank: int | None = None
     power_iterations: int = 0
     common_terms: int = 2048
-    cosine: float = 0.4
+    cosine: float = 0.45
+    term_cosine: float = 0.3
     term_share: float = 0.5
     lcs_share: float = 0.6
     lcs_share_with_answer: float = 0.3
     quote_words: int = 13
     answer_words: int = 5
     least_words: int = 8
+    least_surprise: float = 40.0
 
 
 class Evidence(NamedTuple):
@@ -89,7 +103,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Null and empty texts match
     nothing, on either side, and repeated rows are reported once. Items with equal texts are all
-    reported. Of several places in a document, the one with most of the terms counts.
+    reported. Of several places in a document, the one with most of the terms counts. Texts of any
+    length are searched whole, and an empty table on either side gives no rows.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     answer = F.coalesce(answer.cast("string"), F.lit("")).alias("answer")
@@ -126,9 +141,9 @@ class _Quotes(NamedTuple):
     is_filled: np.ndarray
 
     @classmethod
-    def of(cls, items: Words, size: int) -> _Quotes:
-        """List the runs of these items."""
-        runs = np.maximum(np.diff(items.bounds) - size + 1, 0)
+    def of(cls, items: Words, size: int, is_wanted: np.ndarray) -> _Quotes:
+        """List the runs of the wanted items."""
+        runs = np.maximum(np.diff(items.bounds) - size + 1, 0) * is_wanted
         item, place = expand_ranges(items.bounds[:-1], runs)
         hashes = _run_hashes(items.hashes, size)[place]
         _, kept = np.unique(np.rec.fromarrays([hashes, item]), return_index=True)
@@ -150,7 +165,10 @@ class _Quotes(NamedTuple):
 
 
 class _Retriever(NamedTuple):
-    """A block of items in their latent space. Each column of ``targets`` is an item's passage."""
+    """A block of items in their latent space. Each column of ``targets`` is an item's passage.
+
+    Its entry in ``copy_cosines`` is not a number if the item only counts word for word.
+    """
 
     criteria: Criteria
     item_ids: list[int | None]
@@ -160,28 +178,32 @@ class _Retriever(NamedTuple):
     vocabulary: Vocabulary
     basis: np.ndarray
     targets: np.ndarray
-    thresholds: np.ndarray
-    quotes: _Quotes
+    copy_cosines: np.ndarray
+    quotes: list[_Quotes]
 
     @classmethod
     def fit(
         cls, texts: DataFrame, frequencies: np.ndarray, block: pa.Table, criteria: Criteria
     ) -> _Retriever | None:
-        """Build the space of these items and all of ``texts``, if any item is long enough."""
-        block = block.filter(np.diff(read_terms(block["text"]).bounds) >= criteria.least_words)
-        if not block.num_rows:
-            return None
+        """Build the space of these items and all of ``texts``, if any item has a word."""
         items = read_terms(block["text"])
-        given = np.diff(read_terms(block["answer"]).bounds)
+        if not len(items.hashes):
+            return None
+        sizes, given = np.diff(items.bounds), np.diff(read_terms(block["answer"]).bounds)
         passages = Passages.cut(items)
         vocabulary = Vocabulary.fit(frequencies, passages, criteria.common_terms)
-        basis, _ = randomised_svd(
-            texts, passages, vocabulary, criteria.rank, criteria.power_iterations
-        )
-        # The space keeps only part of each passage, so scale it to a cosine of one with itself.
-        latent = vocabulary.weigh(passages).times(basis)
-        targets = latent.T / np.maximum(np.square(latent).sum(axis=1), 1e-6)
-        filled = np.minimum(np.diff(items.bounds)[passages.text] / PASSAGE_WORDS, 1)
+        rank = criteria.rank or _suitable_rank(len(passages.text))
+        basis, values = randomised_svd(texts, passages, vocabulary, rank, criteria.power_iterations)
+        # The corpus is made to vary alike in all dimensions, or common words would make all close.
+        variances = values**2 - np.square(vocabulary.weigh(passages).times(basis)).mean(axis=0)
+        basis /= np.sqrt(np.maximum(variances, values[-1] ** 2 / 2)).astype(np.float32)
+
+        is_short = sizes < criteria.least_words
+        surprise = np.bincount(passages.text, _surprise(passages, frequencies), len(sizes))
+        is_telling = is_short & (surprise >= criteria.least_surprise) & (sizes > 0)
+        quotes = [_Quotes.of(items, criteria.quote_words, ~is_short)]
+        quotes += [_Quotes.of(items, n, is_telling & (sizes == n)) for n in set(sizes[is_telling])]
+        copy_cosines = np.where(is_short, np.nan, np.sqrt(np.minimum(sizes / PASSAGE_WORDS, 1)))
         return cls(
             criteria,
             block["item_id"].to_pylist(),
@@ -190,9 +212,9 @@ class _Retriever(NamedTuple):
             passages,
             vocabulary,
             basis,
-            targets,
-            (criteria.cosine * np.sqrt(filled)).astype(np.float32),
-            _Quotes.of(items, criteria.quote_words),
+            _directions(vocabulary.weigh(passages).times(basis)).T,
+            copy_cosines[passages.text].astype(np.float32),
+            quotes,
         )
 
     def search(self, batches: Batches) -> Batches:
@@ -211,16 +233,19 @@ class _Retriever(NamedTuple):
     def candidates(self, words: Words) -> dict[tuple[int, int], list[tuple[float, int]]]:
         """Per text and item, each close or quoting passage's cosine and where the item begins."""
         found, hits = Passages.cut(words), defaultdict(list)
-        latent = self.vocabulary.weigh(found).times(self.basis)
-        at_once = max(_COSINES_AT_ONCE // len(self.thresholds), 1)
+        latent = _directions(self.vocabulary.weigh(found).times(self.basis))
+        thresholds = self.criteria.cosine * self.copy_cosines
+        at_once = max(_COSINES_AT_ONCE // len(thresholds), _LEAST_ROWS_AT_ONCE)
         for first in range(0, len(latent), at_once):
             cosines = latent[first : first + at_once] @ self.targets
-            for hit in np.flatnonzero(cosines >= self.thresholds).tolist():
-                row, target = divmod(hit, len(self.thresholds))
+            rows, targets = np.divmod(np.flatnonzero(cosines >= thresholds), len(thresholds))
+            sparse = self.vocabulary.cosines(found, first + rows, self.passages, targets)
+            is_close = sparse >= self.criteria.term_cosine * self.copy_cosines[targets]
+            for row, target in zip(rows[is_close].tolist(), targets[is_close].tolist()):
                 begins = found.start[first + row] - self.passages.start[target]
                 pair = found.text[first + row], self.passages.text[target]
                 hits[pair].append((float(cosines[row, target]), begins))
-        for text, item, start, item_start in self.quotes.find(words):
+        for text, item, start, item_start in chain(*(runs.find(words) for runs in self.quotes)):
             target = self.targets[:, _passage_at(self.passages, item, item_start)]
             cosine = latent[_passage_at(found, text, start)] @ target
             hits[text, item].append((float(cosine), start - item_start))
@@ -258,6 +283,21 @@ class _Retriever(NamedTuple):
         return np.round(present @ weights / weights.sum(), 3)
 
 
+def _suitable_rank(passages: int) -> int:
+    return LEAST_RANK + RANK_PER_DOUBLING * (passages // 1024).bit_length()
+
+
+def _directions(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+
+
+def _surprise(passages: Passages, frequencies: np.ndarray) -> np.ndarray:
+    """The negative logarithm of the chance that each passage's words meet, were they unrelated."""
+    words = PASSAGE_WORDS * (frequencies[0] + _PRIOR_PASSAGES)
+    each = np.log(words / (frequencies[passages.terms] + 1))
+    return each.sum(axis=1, where=passages.terms > 0)
+
+
 def _passage_at(passages: Passages, text: int, word: int) -> int:
     """The last passage of a text that starts at or before a word."""
     low, high = passages.text.searchsorted([text, text + 1])

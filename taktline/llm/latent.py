@@ -29,6 +29,7 @@ TERM_SLOTS = 2**20
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _FAN_IN = 16
 _ROWS_IN_CACHE = 256
+_PAIRS_IN_CACHE = 4096
 _GROUP = 8
 
 
@@ -143,6 +144,20 @@ class Vocabulary(NamedTuple):
         columns = self.column.take(passages.terms)
         return PassageMatrix(columns, self.idf[self.slots, None], 1 / lengths)
 
+    def cosines(
+        self, ours: Passages, rows: np.ndarray, theirs: Passages, partners: np.ndarray
+    ) -> np.ndarray:
+        """The exact TF-IDF cosine of each of our ``rows`` with its partner among theirs."""
+        cosines = np.empty(len(rows), np.float32)
+        for first in range(0, len(rows), _PAIRS_IN_CACHE):
+            some = slice(first, first + _PAIRS_IN_CACHE)
+            sides = ours.terms[rows[some]], theirs.terms[partners[some]]
+            both = np.sort(np.hstack(sides), axis=1)
+            shared = both[:, 1:] * (both[:, 1:] == both[:, :-1])
+            dot, *squares = (np.square(self.idf.take(t)).sum(axis=1) for t in (shared, *sides))
+            cosines[some] = dot / np.sqrt(np.multiply(*squares))
+        return cosines
+
 
 def randomised_svd(
     texts: DataFrame,

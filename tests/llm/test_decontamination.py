@@ -2,11 +2,13 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from taktline.llm import decontamination
+from taktline.llm import decontamination, latent
 from taktline.llm.decontamination import Criteria, drop_contaminated, find_leaks, lcs_length
+from taktline.llm.documents import identity
 from taktline.llm.latent import (
     Passages,
     Vocabulary,
@@ -80,11 +82,69 @@ def test_retrieval_finds_nine_in_ten_of_the_leaks_that_checking_every_pair_does(
     def leaks(criteria):
         return set(rows_of(find_leaks(docs, benchmark, criteria).select("doc.doc_id", "item_id")))
 
-    found, every = leaks(Criteria()), leaks(Criteria(cosine=-np.inf))
+    found, every = leaks(Criteria()), leaks(Criteria(cosine=-np.inf, term_cosine=0))
     assert len(every) > 100 and found <= every
     assert len(found) >= 0.9 * len(every)
 
 
+def common_subsequence(one, other):
+    lengths = [0] * (len(other) + 1)
+    for word in one:
+        above = list(lengths)
+        for j, theirs in enumerate(other):
+            lengths[j + 1] = max(above[j] + (word == theirs), above[j + 1], lengths[j])
+    return lengths[-1]
+
+
+def holds_most_in_order(text, item):
+    """Whether a stretch half as long again as the item has 60 percent of its words in order."""
+    stretches = (text[start : start + len(item) * 3 // 2] for start in range(len(text)))
+    is_enough = (common_subsequence(item, part) >= 0.6 * len(item) for part in (text, *stretches))
+    return next(is_enough) and any(is_enough)
+
+
+@pytest.mark.parametrize("count", [4_000, 20_000])
+def test_a_large_benchmark_takes_no_more_passes_and_gives_few_candidates(spark, monkeypatch, count):
+    rng, passes, retrievers = random.Random(count), [], []
+    items = [prose(rng, rng.randrange(15, 60)) for _ in range(count)]
+    paraphrases = (reworded(rng, item, 0.25) for item in items[:60])
+    planted = [f"{prose(rng, 30)} {paraphrase} {prose(rng, 30)}" for paraphrase in paraphrases]
+    clean = [prose(rng, 400) for _ in range(40)]
+    sweep, fit = latent._sum_over_passages, decontamination._Retriever.fit
+    monkeypatch.setattr(latent, "_sum_over_passages", lambda *a: passes.append(1) or sweep(*a))
+    monkeypatch.setattr(
+        decontamination._Retriever, "fit", lambda *a: retrievers.append(fit(*a)) or None
+    )
+    docs, benchmark = documents(spark, enumerate(planted + clean)), [*enumerate(items)]
+    find_leaks(docs, table(spark, benchmark, ITEMS), Criteria(quote_words=99))
+    (retriever,) = retrievers
+    assert len(passes) == 2 and len(retriever.candidates(read_terms(pa.array(clean)))) < len(clean)
+
+    # Every item against every text. Only one with enough of its words can have them in order.
+    texts = [(text.split(), set(text.split())) for text in planted]
+    expected = {
+        (number, item_id)
+        for item_id, item in enumerate(map(str.split, items))
+        for number, (text, vocabulary) in enumerate(texts)
+        if sum(map(vocabulary.__contains__, item)) >= 0.6 * len(item)
+        and holds_most_in_order(text, item)
+    }
+    rows = docs.select(identity(), "text").toArrow().to_batches()
+    leaks = pa.Table.from_batches(retriever.search(rows)).to_pylist()
+    found = {(leak["doc"]["doc_id"], leak["item_id"]) for leak in leaks}
+    assert found <= expected and len(found) >= 0.9 * len(expected)
+
+
+def test_a_short_item_counts_word_for_word_if_its_words_are_rare(spark):
+    rng, rare, common = random.Random(8), "Who painted Guernica? Pablo Picasso", "it is in the a"
+    texts = [rare, f"{prose(rng, 90)} {rare.upper()} {prose(rng, 90)}", "Pablo Picasso painted it"]
+    texts += [f"{prose(rng, 300)} {common}" for _ in range(10)]
+    benchmark = table(spark, [(1, rare), (2, common)], ITEMS)
+    for corpus in (texts, texts[:1]):
+        leaks = find_leaks(documents(spark, enumerate(corpus)), benchmark)
+        assert rows_of(leaks.select("doc.doc_id", "item_id")) == [(0, 1), (1, 1)][: len(corpus)]
+
+
 def test_the_answer_convicts_a_reordered_question(spark):
     rng = random.Random(3)
     parts = [prose(rng, Criteria().quote_words - 1) for _ in range(3)]
