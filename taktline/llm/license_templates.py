@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 RESERVED = "LicenseRef-all-rights-reserved"
 
 # SPDX identifiers, with the other names by which notices refer to them.
@@ -15,14 +17,17 @@ NAMES = {
     "EPL-2.0": ["Eclipse Public License, version 2.0"],
     "GPL-2.0": ["GNU General Public License, version 2", "GPLv2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GPLv3"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPLv3"],
-    "CC0-1.0": ["Creative Commons Zero 1.0 Universal"],
+    "CC0-1.0": ["Creative Commons Zero 1.0 Universal", "CC0 1.0 Universal"],
     "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": [],
+    "CC-BY-NC-ND-4.0": [],
     "Unlicense": [],
 }
 
@@ -70,6 +75,7 @@ WORDINGS = {
     ),
     "GPL-2.0": _GNU_HEADER.format(kind="", version="2"),
     "GPL-3.0": _GNU_HEADER.format(kind="", version="3"),
+    "LGPL-2.0": _GNU_HEADER.format(kind="Library ", version="2"),
     "LGPL-2.1": _GNU_HEADER.format(kind="Lesser ", version="2.1"),
     "LGPL-3.0": _GNU_HEADER.format(kind="Lesser ", version="3"),
     "AGPL-3.0": _GNU_HEADER.format(kind="Affero ", version="3"),
@@ -77,13 +83,42 @@ WORDINGS = {
     RESERVED: "All rights reserved.",
 }
 
+# The words without which a text is not that wording, however much else it shares with it.
+WORDING_MARKS = {
+    "MIT": "without restriction sublicense sell",
+    "ISC": "any purpose with without fee",
+    "Apache-2.0": "Apache 2.0",
+    "BSD-2-Clause": "redistributions binary retain reproduce",
+    "BSD-3-Clause": "redistributions binary retain reproduce endorse",
+    "MPL-2.0": "Mozilla 2.0",
+    "GPL-2.0": "GNU General 2",
+    "GPL-3.0": "GNU General 3",
+    "LGPL-2.0": "GNU Library 2",
+    "LGPL-2.1": "GNU Lesser 2.1",
+    "LGPL-3.0": "GNU Lesser 3",
+    "AGPL-3.0": "GNU Affero 3",
+    "Unlicense": "unencumbered",
+    RESERVED: "rights reserved",
+}
+
+TAG = "SPDX-License-Identifier: "
+_GRANT = "Licensed under the "
+
 
 def built_in_templates() -> list[tuple[str, str]]:
     """Pairs of a licence and one text that stands for it."""
     notices = [
-        (spdx_id, f"Licensed under the {name}")
+        (spdx_id, _GRANT + name)
         for spdx_id, names in NAMES.items()
         for name in (spdx_id, *names)
     ]
-    tags = [(spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in NAMES]
+    tags = [(spdx_id, TAG + spdx_id) for spdx_id in NAMES]
     return [*notices, *tags, *WORDINGS.items()]
+
+
+def marks_of(spdx_id: str, text: str) -> str:
+    """The words that distinguish a built-in template. Of a name, those are all but the filler."""
+    if text == WORDINGS.get(spdx_id):
+        return WORDING_MARKS[spdx_id]
+    name = text.removeprefix(_GRANT).removeprefix(TAG)
+    return re.sub(r"(?i)\b(license|version|international|universal)\b", "", name)

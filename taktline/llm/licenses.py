@@ -10,20 +10,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taktline.functions.columns import named
 from taktline.llm.documents import identity, let, whole_text
-from taktline.llm.license_templates import RESERVED, built_in_templates
+from taktline.llm.license_templates import RESERVED, TAG, built_in_templates, marks_of
 from taktline.operators.lookup import Lookup
 from taktline.workspace import materialize
 
 LEAST_COSINE = 0.5
+
+# Licences often name others, so a paragraph deep inside a licence file has to match this well.
+LEAST_INNER_COSINE = 0.8
+
+CUES_PER_TEMPLATE = 3
 UNRECOGNISED = "NOASSERTION"
 
+_PRECEDENCE = ["tag", "unknown tag", "grant", "claim", "reservation", "licence file"]
 _LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)(-[\w.-]+|\.lesser|\.md|\.rst|\.txt)?$"
 _CUE = (
     r"(?=[cClLpPrR])(?i:licen[sc]|copyright|permission|redistribut"
     r"|rights\W+reserved|public\W+domain|released\W+under)"
 )
+_TAG = r"(?i)SPDX-License-Identifier:([\w.+() \t-]*)"
+_CLAIM = r"(?i)licen[sc]ed\s+under\s+(?:the\b\s*)?+\w|released\s+under\b[^.]{1,80}licen[sc]e"
+_DENIAL = (
+    r"(?i)(?:\b(?:not|never|no\s+longer)|n't)\s+(?:\w+\s+)?"
+    r"(?:licen[sc]ed|released|distributed|available|covered)\s+(?:under|by)\b"
+    r"(?:[^.;]|\.(?=\d)){0,200}"
+)
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+_OPENING = r"\A(?:[^\p{L}\p{N}]*+[^\n]*+){4}"
 _WORD_START = r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}])"
 # Numbers of three digits or more are years and addresses, which say nothing of the licence.
 _TERM = r"\p{L}+|(?<![0-9])[0-9]{1,2}(?:\.[0-9])?(?![0-9])"
@@ -35,18 +50,22 @@ def scan_licenses(
     """Per row its ``doc_id``, ``repository`` and ``path``, with the ``license`` that covers it.
 
     ``basis`` is ``header``, ``license_file`` or ``inherited``, and ``stated_in`` the path of the
-    file that matched with that ``cosine``. All four are null where nothing applies. A licence file
-    that matches no template gives ``NOASSERTION``, and still hides the licences above it. Among
-    several notices a grant beats a bare reservation of rights, then the higher cosine wins, and
-    then the licence that sorts first.
-
-    ``templates`` has ``license`` and ``text``. Null and empty texts have no notice. All null
-    repositories are one, and a null path lies at the top. Repeated rows get a result each.
+    file that matched with that ``cosine``. All four are null where nothing applies. A file has
+    ``NOASSERTION``, and inherits nothing, if it names a licence that matches no template or denies
+    having one. So has an unmatched licence file, which still hides the licences above it. Among
+    several notices an SPDX tag comes first, then a grant, and last a bare reservation of rights.
+    Then the higher cosine wins, and then the licence that sorts first.
+
+    ``templates`` has ``license``, ``text`` and optionally ``marks``, the words that a notice must
+    all hold to match that text. Null and empty texts have no notice, and long ones are searched
+    whole. All null repositories are one, and a null path lies at the top. Repeated rows get a
+    result each, and an empty table gives none.
     """
+    cue = _CUE if templates is None else _cue_for(templates)
     if templates is None:
-        pairs = (F.struct(*map(F.lit, pair)) for pair in built_in_templates())
-        templates = files.sparkSession.range(1).select(F.inline(F.array(*pairs)))
-        templates = templates.toDF("license", "text")
+        rows = (F.struct(*map(F.lit, (*pair, marks_of(*pair)))) for pair in built_in_templates())
+        templates = files.sparkSession.range(1).select(F.inline(F.array(*rows)))
+        templates = templates.toDF("license", "text", "marks")
     path = F.coalesce(F.col("path").cast("string"), F.lit(""))
     names = F.filter(F.split(path, "/"), lambda name: ~name.isin("", "."))
     directories = F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0)))
@@ -56,7 +75,7 @@ def scan_licenses(
         path.rlike(_LICENSE_FILE).alias("is_license_file"),
         whole_text(),
     )
-    own = Lookup(_own_licenses(placed, templates, least_cosine), ["file"])
+    own = Lookup(_own_licenses(placed, templates, cue, least_cosine), ["file"])
     listed = materialize(placed.drop("text"))
     stated = own.join(listed, "left")
     covered = Lookup(_inherit(listed, stated), ["folder"]).join(stated, "left")
@@ -79,17 +98,25 @@ def template_cosines(notices: DataFrame, templates: DataFrame) -> DataFrame:
     """For each ``notice`` hash and ``license`` with a term in common, the best ``cosine``.
 
     Terms are words and pairs of words. They are weighted by how few templates have them, so a
-    file's result does not depend on the rest of the corpus. Terms of no template weigh one.
+    file's result does not depend on the rest of the corpus. Terms of no template weigh one. A
+    template counts only for the notices that hold all its ``marks``.
     """
-    templates = templates.select("license", whole_text()).distinct()
+    marks = F.col("marks") if "marks" in templates.columns else F.lit(None)
+    marks = F.array_intersect(_words(F.coalesce(marks, F.lit(""))), _words(whole_text()))
+    templates = templates.select("license", whole_text(), marks.alias("marks")).distinct()
     terms = materialize(_term_frequencies(templates.withColumn("template", F.md5("text"))))
     idf = 1 + F.log(templates.count() / F.count("*"))
     rarities = Lookup(terms.groupBy("term").agg(idf.alias("idf")), ["term"])
     weight = (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("weight")
 
-    weighted = rarities.join(terms).select("license", "template", "term", weight)
+    weighted = rarities.join(terms).select("license", "template", "term", "marks", weight)
     norms = weighted.groupBy("license", "template").agg(_norm("weight").alias("norm"))
-    posting = F.struct("license", "template", (F.col("weight") / F.col("norm")).alias("share"))
+    posting = F.struct(
+        "license",
+        "template",
+        *named(share=F.col("weight") / F.col("norm"), needed=F.size("marks")),
+        F.array_contains("marks", F.col("term")).alias("is_mark"),
+    )
     index = weighted.join(norms, ["license", "template"]).groupBy("term")
     index = Lookup(index.agg(F.collect_list(posting).alias("postings")), ["term"])
 
@@ -99,7 +126,8 @@ def template_cosines(notices: DataFrame, templates: DataFrame) -> DataFrame:
     found = found.select("notice", "term", weight)
     products = index.join(found).select("notice", "weight", F.inline("postings"))
     dots = products.groupBy("notice", "license", "template")
-    dots = dots.agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
+    is_marked = (F.count_if("is_mark") == F.max("needed")).alias("is_marked")
+    dots = dots.agg(F.sum(F.expr("weight * share")).alias("dot"), is_marked).where("is_marked")
     best = dots.groupBy("notice", "license").agg(F.max("dot").alias("dot"))
     lengths = found.groupBy("notice").agg(_norm("weight").alias("norm")).hint("merge")
     cosine = F.round(F.col("dot") / F.col("norm"), 6).alias("cosine")
@@ -110,6 +138,21 @@ def _norm(weights: str) -> Column:
     return F.sqrt(F.sum(F.col(weights) ** 2))
 
 
+def _words(text: Column) -> Column:
+    spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    whole_versions = F.regexp_replace(spelled, r"(?<=[0-9])\.0(?![0-9])", "")
+    return F.regexp_extract_all(whole_versions, F.lit(_TERM), 0)
+
+
+def _cue_for(templates: DataFrame) -> str:
+    """A pattern for the usual words about rights, and for the longest words of each template."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(r"\p{L}+"), 0))
+    by_length = F.transform(words, lambda word: F.struct(-F.length(word), word.alias("word")))
+    longest = F.explode(F.slice(F.sort_array(by_length), 1, CUES_PER_TEMPLATE)["word"])
+    cues = sorted(row[0] for row in templates.select(longest).distinct().collect())
+    return "(?:{})".format("|".join([_CUE, *(f"(?iu:{cue})" for cue in cues)]))
+
+
 def _term_frequencies(texts: DataFrame) -> DataFrame:
     """In place of each ``text``, a row for each ``term`` with its damped frequency ``tf``."""
 
@@ -119,13 +162,12 @@ def _term_frequencies(texts: DataFrame) -> DataFrame:
         )
         return F.concat(words, F.array_compact(pairs))
 
-    spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    terms = let(F.regexp_extract_all(spelled, F.lit(_TERM), 0), with_pairs)
+    terms = let(_words(F.col("text")), with_pairs)
     found = texts.withColumn("term", F.explode(terms)).drop("text")
     return found.groupBy(found.columns).agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _headers(text: Column, reach: int) -> Column:
+def _headers(text: Column, cue: str, reach: int) -> Column:
     """The paragraphs that speak of rights, as far as they lie within ``reach`` words of a cue."""
 
     def near_cues(gaps: Column) -> Column:
@@ -139,69 +181,117 @@ def _headers(text: Column, reach: int) -> Column:
         worded = F.transform(gaps, lambda gap: F.split(gap, _WORD_START))
         return F.concat_ws("", F.transform(worded, ends))
 
-    near = let(F.split(F.concat(F.lit(" "), text), f"(?={_CUE})"), near_cues)
-    return _with_cues(F.split(near, _PARAGRAPH_BREAK))
+    near = let(F.split(F.concat(F.lit(" "), text), f"(?={cue})"), near_cues)
+    if cue == _CUE:
+        return _with_cues(F.split(near, _PARAGRAPH_BREAK), cue)
+    # Unlike the built-in templates, a caller's may have several paragraphs.
+    parts = let(near, lambda whole: F.array_append(F.split(whole, _PARAGRAPH_BREAK), whole))
+    return _with_cues(parts, cue)
 
 
-def _cores(header: Column) -> Column:
+def _cores(header: Column, cue: str) -> Column:
     """The runs of a header's lines that have a cue or stand next to one."""
 
     def near_cues(lines: Column) -> Column:
         def if_near_a_cue(line: Column, at: Column) -> Column:
             around = F.concat_ws(" ", F.get(lines, at - 1), line, F.get(lines, at + 1))
-            return F.when(around.rlike(_CUE), line)
+            return F.when(around.rlike(cue), line)
 
         return F.array_join(F.transform(lines, if_near_a_cue), "\n", "")
 
-    return _with_cues(F.split(let(F.split(header, "\n"), near_cues), _PARAGRAPH_BREAK))
+    return _with_cues(F.split(let(F.split(header, "\n"), near_cues), _PARAGRAPH_BREAK), cue)
 
 
-def _with_cues(parts: Column) -> Column:
-    return F.array_distinct(F.filter(parts, lambda part: part.rlike(_CUE)))
+def _with_cues(parts: Column, cue: str) -> Column:
+    return F.array_distinct(F.filter(parts, lambda part: part.rlike(cue)))
 
 
-def _notices(text: Column, is_license_file: Column, reach: int) -> Column:
-    """The notices anywhere in a text, and a licence file also as a whole.
+def _tags(text: Column) -> Column:
+    """A bare SPDX tag for each licence that a text's tags offer. One with AND stays whole."""
+
+    def choices(expression: Column) -> Column:
+        bare = F.regexp_replace(expression, r"(?i)-only|-or-later|\sWITH\s+\S+", "")
+        offered = F.when(bare.rlike(r"(?i)\sAND\s"), F.array(bare))
+        offered = offered.otherwise(F.split(bare, r"(?i)\sOR\s"))
+        return F.transform(offered, lambda choice: F.concat(F.lit(TAG), choice))
+
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_TAG), 1), choices))
+
+
+def _notices(text: Column, is_license_file: Column, cue: str, reach: int, tagged: bool) -> Column:
+    """The notices anywhere in a text, each with its ``kind``.
 
     Each line that speaks of rights is one. So is each numbered ``header``, since it is wrapped over
-    several lines, and each of its cores, since other text around a short notice can drown it.
+    several lines, and each of its cores, since other text around a short notice can drown it. A
+    licence file has those only in its opening lines. Beyond them it counts as a whole, and by
+    paragraphs. Denials, and tags where templates are ``tagged``, are taken out and stand alone.
     """
 
-    def notices(texts: Column, header: Column, is_core: bool = False) -> Column:
-        place = header.alias("header"), F.lit(is_core).alias("is_core")
+    def notices(texts: Column, kind: str, header: Column | int = -1) -> Column:
+        place = named(header=F.lit(header), kind=F.lit(kind))
         return F.transform(texts, lambda part: F.struct(part.alias("text"), *place))
 
     def with_cores(header: Column, at: Column) -> Column:
-        cores = F.array_remove(_cores(header), header)
-        return F.concat(notices(F.array(header), at), notices(cores, at, is_core=True))
+        cores = F.array_remove(_cores(header, cue), header)
+        return F.concat(notices(F.array(header), "header", at), notices(cores, "core", at))
 
-    lines = _with_cues(F.split(text, "\n"))
-    single = F.when(is_license_file, F.array_append(lines, text)).otherwise(lines)
-    wrapped = F.flatten(F.transform(_headers(text, reach), with_cores))
-    return F.when(is_license_file | text.rlike(_CUE), F.concat(notices(single, F.lit(-1)), wrapped))
+    def stated_in(part: Column) -> Column:
+        wrapped = F.flatten(F.transform(_headers(part, cue, reach), with_cores))
+        return F.concat(notices(_with_cues(F.split(part, "\n"), cue), "line"), wrapped)
 
+    def in_prose(prose: Column) -> Column:
+        opening = F.regexp_extract(prose, _OPENING, 0)
+        titles = notices(F.array_append(F.split(opening, _PARAGRAPH_BREAK), prose), "line")
+        inner = notices(_headers(prose, cue, reach), "inner")
+        further = F.when(is_license_file, F.concat(titles, inner)).otherwise(F.array())
+        return F.concat(let(F.when(is_license_file, opening).otherwise(prose), stated_in), further)
 
-def _own_licenses(placed: DataFrame, templates: DataFrame, least_cosine: float) -> DataFrame:
+    prose = F.regexp_replace(text, f"{_DENIAL}|{_TAG}" if tagged else _DENIAL, "\n\n")
+    found = [let(prose, in_prose), notices(F.regexp_extract_all(text, F.lit(_DENIAL), 0), "denial")]
+    if tagged:
+        found.append(notices(_tags(text), "tag"))
+    return F.when(is_license_file | text.rlike(cue), F.concat(*found))
+
+
+def _own_licenses(
+    placed: DataFrame, templates: DataFrame, cue: str, least_cosine: float
+) -> DataFrame:
     """Per ``file`` with a notice its finding ``own``, a struct that sorts the best one first."""
-    lengths = templates.select(whole_text()).agg(F.max(F.size(F.split("text", _WORD_START))))
-    found = _notices(F.col("text"), F.col("is_license_file"), reach=lengths.first()[0] or 1)
+    text, kind = F.col("text"), F.col("kind")
+    sizes = F.max(F.size(F.split(text, _WORD_START))), F.bool_or(text.rlike(_TAG))
+    reach, tagged = templates.select(whole_text()).agg(*sizes).first()
+    found = _notices(text, F.col("is_license_file"), cue, reach or 1, tagged)
     notices = materialize(
-        placed.select("file", "is_license_file", F.inline_outer(found)).where(F.isnotnull("text"))
+        placed.select("file", "is_license_file", F.inline_outer(found)).where(F.isnotnull(text))
     )
 
     def finding(rank: Column, cosine: Column, name: Column) -> Column:
+        rank = F.array_position(F.lit(_PRECEDENCE), rank)
         return F.struct(rank.alias("rank"), (1 - cosine).alias("distance"), name.alias("license"))
 
     matches = template_cosines(notices, templates).where(F.col("cosine") >= least_cosine)
-    match = finding((F.col("license") == RESERVED).cast("int"), F.col("cosine"), F.col("license"))
+    rank = F.when(F.col("license") == RESERVED, "reservation").otherwise("grant")
+    match = finding(rank, F.col("cosine"), F.col("license"))
     best = Lookup(matches.groupBy("notice").agg(F.min(match).alias("match")), ["notice"])
-    rated = best.join(notices.withColumn("notice", F.md5("text")).drop("text"), "left")
-    unknown = F.when(F.col("is_license_file"), finding(F.lit(2), F.lit(0.0), F.lit(UNRECOGNISED)))
-    own = F.coalesce("match", unknown).withField("stated_in", F.col("file.path"))
-    rated = rated.withColumn("own", own).where(F.isnotnull("own"))
+    rated = best.join(notices.withColumn("notice", F.md5(text)), "left")
+
+    def unknown(rank: str) -> Column:
+        return finding(F.lit(rank), F.lit(0.0), F.lit(UNRECOGNISED))
+
+    match, cosine = F.col("match"), 1 - F.col("match.distance")
+    is_claim = (kind == "line") & text.rlike(_CLAIM)
+    own = (
+        F.when((kind == "tag") & (cosine == 1), finding(F.lit("tag"), cosine, match.license))
+        .when(kind == "tag", unknown("unknown tag"))
+        .when((kind == "denial") & text.rlike("(?i)licen[sc]"), unknown("claim"))
+        .when((kind == "denial") | ((kind == "inner") & (cosine < LEAST_INNER_COSINE)), None)
+        .when(is_claim & F.coalesce(match.license == RESERVED, F.lit(True)), unknown("claim"))
+        .otherwise(F.coalesce(match, F.when(F.col("is_license_file"), unknown("licence file"))))
+    )
+    rated = rated.withColumn("own", own.withField("stated_in", F.col("file.path")))
     # A header outranks its cores, because part of one licence can be the whole of another.
-    whole_first = F.min_by("own", F.struct("own.rank", "is_core", "own")).alias("own")
-    headers = rated.groupBy("file", "header").agg(whole_first)
+    whole_first = F.min_by("own", F.struct("own.rank", kind == "core", "own")).alias("own")
+    headers = rated.where(F.isnotnull("own")).groupBy("file", "header").agg(whole_first)
     return headers.groupBy("file").agg(F.min("own").alias("own"))
 
 

@@ -6,10 +6,12 @@ import random
 import textwrap
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path, PurePosixPath
 
+import pytest
 from pyspark.sql import functions as F
 
-from taktline.llm.license_templates import WORDINGS, built_in_templates
+from taktline.llm.license_templates import TAG, WORDINGS, built_in_templates
 from taktline.llm.licenses import UNRECOGNISED, scan_licenses, template_cosines
 from tests.helpers import assert_same_rows, rows_of, table
 from tests.llm.corpora import CLASHING, prose
@@ -92,6 +94,65 @@ def test_notices_are_recognised_wherever_they_stand(spark):
     assert [row.license for row in found] == [name for name, _ in cases]
 
 
+def test_restricted_code_gets_no_permissive_licence_and_inherits_none(spark):
+    cases = [
+        *((UNRECOGNISED, TAG + name) for name in ("Proprietary", "BUSL-1.1", "SSPL-1.0", "MIT-0")),
+        (UNRECOGNISED, f"{TAG}(MIT OR ISC) AND Proprietary"),
+        (UNRECOGNISED, f"{TAG}BUSL-1.1\nChange License: Apache License, Version 2.0"),
+        (UNRECOGNISED, "Licensed under the Elastic License, Version 2.0"),
+        (UNRECOGNISED, "All rights reserved. Licensed under the Apache License, Version 1.1"),
+        (UNRECOGNISED, "This file is not licensed under the MIT License."),
+        ("MIT", f"/* {TAG}MIT OR Proprietary */"),
+        ("GPL-2.0", f"// {TAG}GPL-2.0-or-later WITH Some-exception"),
+        ("ISC", "The roof was not covered by the permission."),
+        ("ISC", WORDINGS["ISC"]),
+    ]
+    paths = [*(f"{n}.c" for n in range(len(cases) - 1)), "LICENSE"]
+    files = source_files(spark, [("code", path, text) for path, (_, text) in zip(paths, cases)])
+    found = scan_licenses(files).orderBy("doc_id").collect()
+    assert [row.license for row in found] == [name for name, _ in cases]
+
+
+def test_full_licence_texts_are_named_rightly_or_not_at_all(spark):
+    names = {"BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0"}
+    names |= {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    names |= {"LGPL-3": "LGPL-3.0"}
+    names |= dict.fromkeys(("Artistic", "GFDL-1.3", "GPL-1", "MPL-1.1"), UNRECOGNISED)
+    texts = [path for path in Path("/usr/share/common-licenses").glob("*") if path.name in names]
+    if not texts:
+        pytest.skip("this system has no folder of licence texts")
+    files = source_files(spark, [(path.name, "LICENSE", path.read_text()) for path in texts])
+    found = dict(scan_licenses(files).select("repository", "license").collect())
+    assert found == {path.name: names[path.name] for path in texts}
+
+
+def test_a_given_template_needs_no_english_word_about_rights(spark):
+    german = "Die Nutzung dieser Datei ist jedermann erlaubt.\n\nÄnderungen sind zu kennzeichnen."
+    templates = table(spark, [("Frei", german), ("Leer", None)], "license string, text string")
+    files = [("code", "a", german), ("code", "b", as_comment(german)), ("code", "c", "Nutzung")]
+    found = scan_licenses(source_files(spark, files), templates).select("path", "license")
+    assert rows_of(found) == [("a", "Frei"), ("b", "Frei"), ("c", None)]
+
+
+def test_random_trees_equal_a_walk_up_from_every_file(spark):
+    rng, tree = random.Random(4), {}
+    notices = [*WORDINGS.items(), (UNRECOGNISED, f"{TAG}Proprietary")]
+    for _ in range(200):
+        name = rng.choice(("LICENSE", "a.c", "b.c", "c.c", "d.c"))
+        path = PurePosixPath(*rng.choices("xyz", k=rng.randrange(5)), name)
+        has_notice = name == "LICENSE" or rng.random() < 0.2
+        tree[rng.choice("rst"), path] = rng.choice(notices) if has_notice else (None, prose(rng, 9))
+
+    def covering(repository, path):
+        upwards = (path, *(folder / "LICENSE" for folder in path.parents))
+        stated = ((tree.get((repository, place), [None])[0], str(place)) for place in upwards)
+        return next((pair for pair in stated if pair[0]), (None, None))
+
+    files = [(repository, str(path), text) for (repository, path), (_, text) in tree.items()]
+    found = scan_licenses(source_files(spark, files)).select("doc_id", "license", "stated_in")
+    assert rows_of(found) == rows_of((n, *covering(*file)) for n, file in enumerate(tree))
+
+
 def test_a_wrapped_header_is_scored_with_all_its_clauses(spark):
     code = "".join(f"value = compute(item{n}, other)\n" for n in range(300))
     filler = textwrap.fill(prose(random.Random(2), 600))
