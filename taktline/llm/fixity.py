@@ -2,14 +2,16 @@
 
 A leaf is the hash of one record's range of bytes. A node is the hash of up to ``FAN_OUT`` adjacent
 ranges, and so on up to one root per file; those are grouped by the hash of their names up to one
-root per replica. Replicas whose roots agree are equal. Otherwise only the children of nodes that
-differ are compared, level by level, down to the damaged records.
+root per replica. A leaf is *sound* if it is what the index says, and a node if all below it are.
+Replicas whose roots agree and are sound are intact. Otherwise only the children of nodes that
+differ or are unsound are compared, level by level, down to the damaged records.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise, starmap
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -18,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from taktline.llm.batches import Batches, to_batch
-from taktline.workspace import full_uri, materialize_as_table, materialize_measuring
+from taktline.llm.warc import task_uri
+from taktline.workspace import materialize_as_table, materialize_measuring
 
 FAN_OUT = 16
 RECORDS_PER_RUN = 1024
@@ -31,6 +34,7 @@ _LEAF = pa.schema(
         **dict.fromkeys(["replica", "file"], pa.utf8()),
         **dict.fromkeys(["rank", "offset", "expected_bytes", "found_bytes"], pa.int64()),
         "digest": pa.binary(),
+        "is_sound": pa.bool_(),
     }
 )
 
@@ -40,13 +44,15 @@ def audit_replicas(
 ) -> DataFrame:
     """One row per ``replica`` and record, by ``file`` and ``offset``, that is out of step.
 
-    ``index`` lists each record's ``file``, ``offset`` and ``length``, and ``replicas`` maps names
-    to folders. The ``verdict`` is ``corrupt`` where over half of the replicas agree on other bytes,
-    and ``disputed``, for all of them, where there is no such majority. The ``fault`` compares with
-    the index: ``missing`` file, ``truncated``, ``extended`` or else ``altered``.
+    ``index`` lists each record's ``file``, ``offset``, ``length`` and, if known, binary ``digest``.
+    ``replicas`` maps names to folders. A copy that contradicts the index is ``corrupt``, however
+    many others agree with it. The rest vote: a copy is also ``corrupt`` where over half of those
+    agree on other bytes, and all are ``disputed`` where there is no such majority. The ``fault`` is
+    a ``missing`` file, ``truncated``, ``extended`` or else ``altered``.
 
-    Bytes between records count with the record before them. Repeated index rows count once, and
-    rows with a null are ignored. Equal replicas, or an empty index, give no rows.
+    Bytes between records count with the record before them, and records of any size are read in
+    pieces. Repeated index rows count once, and those without a place are ignored. Intact replicas,
+    or an empty index, give no rows.
     """
     return locate_damage(build_trees(index, replicas, fan_out))
 
@@ -56,10 +62,13 @@ def build_trees(
 ) -> list[DataFrame]:
     """The replicas' trees as one table per level, leaves first and roots last.
 
-    Each has ``replica``, ``node``, ``digest`` and, below the roots, ``parent``.
+    Each has ``replica``, ``node``, ``digest``, ``is_sound`` and, below the roots, ``parent``.
     """
-    records = index.select("file", "offset", "length").dropna().groupBy("file", "offset")
-    records = materialize_as_table(records.agg(F.max("length").alias("length")))
+    place = ["file", "offset", "length"]
+    digest = F.col("digest") if ("digest", "binary") in index.dtypes else F.lit(None).cast("binary")
+    records = index.select(*place, digest.alias("digest")).dropna(subset=place).groupBy(place[:2])
+    records = records.agg(*(F.max(name).alias(name) for name in ("length", "digest")))
+    records = materialize_as_table(records)
     files, most = records.groupBy("file").count().agg(F.count("*"), F.max("count")).first()
 
     narrower = _node(F.col("node.file"), F.expr(f"node.rank div {fan_out}"))
@@ -71,7 +80,8 @@ def build_trees(
         children = F.sort_array(F.collect_list(F.struct("node", "digest")))["digest"]
         joined = F.aggregate(children, F.lit(_NODE_MARK), lambda done, more: F.concat(done, more))
         siblings = levels[-1].groupBy("replica", F.col("parent").alias("node"))
-        nodes = siblings.agg(F.unhex(F.sha2(joined, 256)).alias("digest"))
+        is_sound = F.bool_and("is_sound").alias("is_sound")
+        nodes = siblings.agg(F.unhex(F.sha2(joined, 256)).alias("digest"), is_sound)
     return [*levels, nodes]
 
 
@@ -79,7 +89,7 @@ def locate_damage(levels: Sequence[DataFrame]) -> DataFrame:
     """Descend the trees of ``build_trees``. See ``audit_replicas`` for the result."""
     reached = levels[-1]
     for level in reversed(levels[:-1]):
-        differs = (F.min("digest") != F.max("digest")).alias("differs")
+        differs = ((F.min("digest") != F.max("digest")) | ~F.bool_and("is_sound")).alias("differs")
         parents = reached.groupBy(F.col("node").alias("parent")).agg(differs).where("differs")
         parents, measured = materialize_measuring(parents, nodes=F.count("*"))
         if not measured["nodes"]:
@@ -87,10 +97,10 @@ def locate_damage(levels: Sequence[DataFrame]) -> DataFrame:
             break
         reached = level.join(parents, "parent", "semi")
 
-    record = Window.partitionBy("node")
-    counted = reached.withColumn("voters", F.count("*").over(record))
-    counted = counted.withColumn("votes", F.count("*").over(Window.partitionBy("node", "digest")))
-    is_settled = 2 * F.max("votes").over(record) > F.col("voters")
+    record, alike = Window.partitionBy("node"), Window.partitionBy("node", "digest")
+    sound = F.count_if("is_sound")
+    counted = reached.withColumns({"voters": sound.over(record), "votes": sound.over(alike)})
+    is_settled = ~F.col("is_sound") | (2 * F.max("votes").over(record) > F.col("voters"))
     rated = counted.withColumn("verdict", F.when(is_settled, "corrupt").otherwise("disputed"))
     found, expected = F.col("found_bytes"), F.col("expected_bytes")
     fault = F.when(found.isNull(), "missing").when(found < expected, "truncated")
@@ -112,13 +122,13 @@ def _height(leaves: int, fan_out: int) -> int:
 
 def _hash_records(records: DataFrame, replicas: Mapping[str, str]) -> DataFrame:
     """The leaves. A task reads runs of adjacent records, so a large file is hashed in parallel."""
-    uris = {name: full_uri(records.sparkSession, folder) for name, folder in replicas.items()}
+    uris = {name: task_uri(records.sparkSession, folder) for name, folder in replicas.items()}
     along = Window.partitionBy("file").orderBy("offset")
     ranges = records.withColumns(
         {"rank": F.row_number().over(along) - 1, "next": F.lead("offset").over(along)}
     )
     runs = ranges.groupBy("file", F.expr(f"rank div {RECORDS_PER_RUN}").alias("run"))
-    listed = F.sort_array(F.collect_list(F.struct("rank", "offset", "length", "next")))
+    listed = F.sort_array(F.collect_list(F.struct("rank", "offset", "length", "next", "digest")))
     runs, measured = materialize_measuring(runs.agg(listed.alias("ranges")), runs=F.count("*"))
 
     def hash_runs(batches: Batches) -> Batches:
@@ -143,10 +153,18 @@ def _hash_ranges(uri: str, name: str, ranges: Sequence[dict]) -> Iterator[tuple]
     exists = store.get_file_info(f"{root}/{name}").is_file
     with store.open_input_file(f"{root}/{name}") if exists else pa.BufferReader(b"") as file:
         size = file.size()
-        for rank, offset, length, following in map(dict.values, ranges):
-            start, end = offset if rank else 0, min(following or size, size)
-            digest = hashlib.sha256(_LEAF_MARK + offset.to_bytes(8, "big"))
+
+        def digest_of(start: int, end: int) -> bytes:
+            digest, end = hashlib.sha256(), min(end, size)
             for position in range(start, end, _READ_BYTES):
                 digest.update(file.read_at(min(_READ_BYTES, end - position), position))
+            return digest.digest()
+
+        for rank, offset, length, following, listed in map(dict.values, ranges):
+            start, end = offset if rank else 0, min(following or size, size)
+            before, own, after = starmap(digest_of, pairwise((start, offset, offset + length, end)))
+            leaf = hashlib.sha256(_LEAF_MARK + offset.to_bytes(8, "big") + before + own + after)
+            expected = (following or offset + length) - start
             found = max(end - start, 0) if exists else None
-            yield rank, offset, (following or offset + length) - start, found, digest.digest()
+            is_sound = found == expected and listed in (None, own)
+            yield rank, offset, expected, found, leaf.digest(), is_sound

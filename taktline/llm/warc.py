@@ -29,9 +29,12 @@ from taktline.workspace import full_uri, make_folder, materialize_as_table
 FILE_BYTES = 256 * 1024**2
 SUFFIX = ".warc.gz"
 
+# Hadoop's names for the stores that Arrow, which opens the files, knows under another.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 _READ_BYTES = 2**16
 _BATCH_BYTES = 2**24
-_PLACE = {"file": pa.utf8(), "offset": pa.int64(), "length": pa.int64()}
+_PLACE = {"file": pa.utf8(), "offset": pa.int64(), "length": pa.int64(), "digest": pa.binary()}
 _INDEX = pa.schema({"page_id": pa.int64(), **_PLACE})
 _RECORD = pa.schema({**_PLACE, "headers": pa.map_(pa.utf8(), pa.utf8()), "block": pa.binary()})
 
@@ -39,8 +42,9 @@ _RECORD = pa.schema({**_PLACE, "headers": pa.map_(pa.utf8(), pa.utf8()), "block"
 def write_warc(
     pages: DataFrame, folder: str, captured_at: dt.datetime, file_bytes: int = FILE_BYTES
 ) -> DataFrame:
-    """Store each row's ``html`` as a record, and give its ``page_id``, file, offset and length.
+    """Store each row's ``html`` as a record, and give its ``page_id``, place and ``digest``.
 
+    The place is a file, an offset and a length, and the digest the SHA-256 of the stored bytes.
     ``captured_at`` is in UTC. A null page is stored empty, a null ``url`` as ``about:blank``, and
     repeated rows each time. A file gets its name, from its content, only when it is complete, so a
     task that is lost or run twice leaves no partial archive. The index lists the files that count.
@@ -60,20 +64,20 @@ def write_warc(
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record in a folder's archives: file, offset, length, ``headers`` and ``block``.
+    """Every record in a folder's archives: its place, ``digest``, ``headers`` and ``block``.
 
     This also serves as the index of archives that were written elsewhere. A damaged file fails the
     job; ``fixity.audit_replicas`` tells where the damage is.
     """
-    uri = full_uri(spark, folder)
+    uri = task_uri(spark, folder)
 
     def read(batches: Batches) -> Batches:
         store, root = FileSystem.from_uri(uri)
         records, size = [], 0
         for name in (name for batch in batches for name in batch["file"].to_pylist()):
             with store.open_input_file(f"{root}/{name}") as file:
-                for offset, length, content in _members(file):
-                    records.append((name, offset, length, *_parse(content)))
+                for *place, content in _members(file):
+                    records.append((name, *place, *_parse(content)))
                     size += len(content)
                     if size >= _BATCH_BYTES:
                         yield to_batch(records, _RECORD)
@@ -85,7 +89,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 def replicate(spark: SparkSession, folder: str, replica: str) -> int:
     """Copy a folder's archives that the folder ``replica`` lacks, and give their number."""
-    source_uri, target_uri = full_uri(spark, folder), _prepare(spark, replica)
+    source_uri, target_uri = task_uri(spark, folder), _prepare(spark, replica)
 
     def copy(batches: Batches) -> Batches:
         source, source_root = FileSystem.from_uri(source_uri)
@@ -104,9 +108,18 @@ def replicate(spark: SparkSession, folder: str, replica: str) -> int:
     return _list_files(spark, folder).mapInArrow(copy, "file string").count()
 
 
+def task_uri(spark: SparkSession, folder: str) -> str:
+    """One of Spark's folders as tasks have to name it to Arrow."""
+    scheme, _, rest = folder.partition("://")
+    if scheme in ARROW_SCHEMES:
+        return f"{ARROW_SCHEMES[scheme]}://{quote(rest.rstrip('/'))}"
+    scheme, _, rest = full_uri(spark, folder).partition(":")
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
 def _prepare(spark: SparkSession, folder: str) -> str:
     make_folder(spark, folder)
-    return full_uri(spark, folder)
+    return task_uri(spark, folder)
 
 
 def _list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,28 +155,32 @@ def _write_file(
     draft, content, places, size = _draft(root), hashlib.sha256(), [], 0
     with store.open_output_stream(draft, compression=None, buffer_size=2**20) as file:
         for page_id, record in records:
-            places.append((page_id, size, len(record)))
-            content.update(record)
+            digest = hashlib.sha256(record).digest()
+            places.append((page_id, size, len(record), digest))
+            content.update(digest)
             size += file.write(record)
             if size >= file_bytes:
                 break
     name = f"{stem}-{content.hexdigest()[:16]}{SUFFIX}"
     store.move(draft, f"{root}/{name}")
-    rows = [(page_id, name, offset, length) for page_id, offset, length in places]
+    rows = [(page_id, name, *place) for page_id, *place in places]
     return to_batch(rows, _INDEX)
 
 
-def _members(file: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
-    """The offset, stored length and content of each gzip member."""
+def _members(file: BinaryIO) -> Iterator[tuple[int, int, bytes, bytes]]:
+    """The offset, stored length, digest and content of each gzip member."""
     offset, unread = 0, b""
     while unread := unread or file.read(_READ_BYTES):
         inflater, parts, length = zlib.decompressobj(wbits=zlib.MAX_WBITS | 16), [], 0
+        stored = hashlib.sha256()
         while not inflater.eof:
             if not (unread := unread or file.read(_READ_BYTES)):
                 raise EOFError(f"the record at offset {offset} is cut off")
             parts.append(inflater.decompress(unread))
-            length, unread = length + len(unread) - len(inflater.unused_data), inflater.unused_data
-        yield offset, length, b"".join(parts)
+            used = len(unread) - len(inflater.unused_data)
+            stored.update(unread[:used])
+            length, unread = length + used, inflater.unused_data
+        yield offset, length, stored.digest(), b"".join(parts)
         offset += length
 
 
