@@ -28,7 +28,8 @@ class Recipe(NamedTuple):
 
     The weights are flattened until their entropy is ``target_entropy`` of its maximum, but no
     further than lets every source stay within ``max_epochs`` repetitions. The mix holds at most
-    ``budget_ratio`` times the corpus's tokens, drawn in blocks of about ``block_tokens``.
+    ``budget_ratio`` times the corpus's tokens, drawn in blocks of about ``block_tokens``. Documents
+    that agree in the columns ``pooled_by`` are one source.
     """
 
     target_entropy: float = 0.95
@@ -36,24 +37,26 @@ class Recipe(NamedTuple):
     budget_ratio: float = 1.0
     block_tokens: int = 65_536
     seed: int = 0
+    pooled_by: tuple[str, ...] = ("source",)
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None) -> DataFrame:
     """One row for each time that a ``doc`` is drawn.
 
-    Each ``source`` gets its ``weight``'s share of the budget as its ``quota``. Every ``epoch`` goes
+    Each source gets its ``weight``'s share of the budget as its ``quota``. Every ``epoch`` goes
     through the source's blocks in a new order, and the last stops before the first document that
     would pass the quota. ``position``, from 0 to 1, is how far through its quota a draw lies, so
     sorting by it keeps the sources in proportion all along. The plan depends on the seed alone,
-    not on partitioning.
+    not on partitioning: ties in the order go to the lower block, and then to the lower id.
 
     ``tokens`` is a text's length, by default in words. Texts without tokens, null ones too, are
-    never drawn. A null source is a source of its own, and repeated rows count once.
+    never drawn. A null source is a source of its own, and repeated rows count once. A text is
+    counted and drawn whole, however long, and an empty table gives no rows.
     """
     if not 0 < recipe.budget_ratio <= recipe.max_epochs:
         raise ValueError("the budget must be positive and within the limit on epochs")
     tokens = F.regexp_count(whole_text(), F.lit(WORD)) if tokens is None else tokens
-    sized = docs.select(identity(), F.struct("source"), tokens.cast("long"))
+    sized = docs.select(identity(), F.struct(*recipe.pooled_by), tokens.cast("long"))
     # A filter before the checkpoint would be pushed down, and count each text's tokens twice.
     sized = materialize(sized.toDF("doc", "pool", "n_tokens").distinct()).where("n_tokens > 0")
     totals = materialize(sized.groupBy("pool").agg(F.sum("n_tokens").alias("pool_tokens")))
@@ -70,7 +73,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None =
     position = (F.col("reached") - F.col("n_tokens") / 2) / F.col("quota")
     return drawn.where(F.col("reached") <= F.col("quota")).select(
         "doc",
-        "pool.source",
+        "pool.*",
         "n_tokens",
         "epoch",
         "block",
@@ -84,12 +87,19 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None =
 def mix_documents(
     docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None
 ) -> DataFrame:
-    """The row of each draw of ``plan_mix``, with ``epoch`` and ``position`` added or replaced."""
-    draw = F.struct("source", "epoch", "position").alias("draw")
+    """The row of each draw of ``plan_mix``, with its ``epoch`` and ``position``.
+
+    Where the documents have a column of that name, the new one gets ``mix_`` in front.
+    """
+    draw = F.struct(*recipe.pooled_by, "epoch", "position").alias("draw")
     drawn = fetch_rows(docs, plan_mix(docs, recipe, tokens).select("doc", draw))
-    row = F.col("row")
-    for name in ("source", "epoch", "position"):
-        row = row.withField(name, F.col("draw")[name])
+    row, taken = F.col("row"), {name.lower() for name in docs.columns}
+
+    def unused(name: str) -> str:
+        return unused(f"mix_{name}") if name in taken else name
+
+    for name in (*recipe.pooled_by, "epoch", "position"):
+        row = row.withField(name if name in recipe.pooled_by else unused(name), F.col("draw")[name])
     return drawn.select(row.alias("row")).select("row.*")
 
 

@@ -24,13 +24,17 @@ STOP_WORDS = {
 
 
 class Rule(NamedTuple):
-    """A text of ``from_words`` words or more must have its ``measure`` within the bounds given."""
+    """A text of ``from_words`` words or more must have its ``measure`` within the bounds given.
+
+    A rule that ``needs_word_list`` spares the texts in languages for which there is none.
+    """
 
     name: str
     measure: str
     least: float | None = None
     most: float | None = None
     from_words: int = 0
+    needs_word_list: bool = False
 
 
 # Ratios say little about a few words, so some rules start at a length where they are reliable.
@@ -42,7 +46,7 @@ RULES = (
     Rule("symbols", "symbol_ratio", most=0.1),
     Rule("shouting", "capital_ratio", most=0.4),
     Rule("few_letters", "letter_ratio", least=0.5),
-    Rule("few_stop_words", "stop_word_ratio", least=0.05, from_words=50),
+    Rule("few_stop_words", "stop_word_ratio", least=0.05, from_words=50, needs_word_list=True),
     Rule("duplicate_lines", "dup_line_ratio", most=0.5),
     Rule("bullet_lines", "bullet_line_ratio", most=0.9, from_words=50),
     Rule("cut_off_lines", "ellipsis_line_ratio", most=0.5, from_words=50),
@@ -68,22 +72,36 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Nothing is shuffled, and repeated rows get a result each. A null or empty text has zero for
     every count and ratio, and is too short. A value exactly on a bound passes. A line counts if it
-    has a word, and an echo is a word equal to the one before it.
+    has a word, and an echo is a word equal to the one before it. Texts of any length are counted
+    whole, and an empty table gives no rows. A text's language is its column ``lang``; without one,
+    it is taken to have a word list if most of its letters are Latin.
     """
-    rated = docs.select("doc_id", compile_rules(whole_text(), rules).alias("verdict"))
+    rated = docs.select("doc_id", _verdict(docs, rules).alias("verdict"))
     return rated.select("doc_id", "verdict.counts.*", "verdict.failed_rules", "verdict.kept")
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows that pass every rule, unchanged. See ``assess_quality``."""
-    return docs.where(compile_rules(whole_text(), rules).kept)
+    return docs.where(_verdict(docs, rules).kept)
+
 
+def _verdict(docs: DataFrame, rules: Sequence[Rule]) -> Column:
+    language = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    return compile_rules(whole_text(), language.cast("string"), rules)
 
-def compile_rules(text: Column, rules: Sequence[Rule]) -> Column:
+
+def compile_rules(text: Column, language: Column, rules: Sequence[Rule]) -> Column:
     """One expression for a text's ``counts``, its ``failed_rules`` and whether it is kept."""
 
     def decide(counts: Column) -> Column:
-        failed = F.concat_ws(",", *(F.when(_breaks(rule, counts), rule.name) for rule in rules))
+        is_latin = 2 * F.length(F.regexp_replace(text, r"\P{IsLatin}+", "")) >= counts.n_letters
+        is_listed = F.coalesce(language.rlike(f"(?i)^({'|'.join(STOP_WORDS)})([-_]|$)"), is_latin)
+
+        def name_if_broken(rule: Rule) -> Column:
+            applies = is_listed if rule.needs_word_list else F.lit(True)
+            return F.when(_breaks(rule, counts).eqNullSafe(True) & applies, rule.name)
+
+        failed = F.concat_ws(",", *map(name_if_broken, rules))
         kept = (failed == "").alias("kept")
         return F.struct(counts.alias("counts"), failed.alias("failed_rules"), kept)
 

@@ -11,7 +11,9 @@ from taktline.llm import credentials, pii
 from taktline.llm.ctw import context_tree_scores, unigram_scores
 from taktline.llm.decontamination import find_leaks
 from taktline.llm.documents import identity, span_list
-from taktline.llm.mixing import plan_mix
+from taktline.llm.fixity import audit_replicas
+from taktline.llm.licenses import scan_licenses
+from taktline.llm.mixing import Recipe, plan_mix
 from taktline.llm.negatives import mine_hard_negatives
 from taktline.llm.neighbours import build_index, search_index
 from taktline.llm.quality import assess_quality
@@ -69,11 +71,25 @@ def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each draw of a document into the training mix, with its source's weight and quota."""
-    plan = plan_mix(read_table(spark, data_dir))
+    """Each draw of a document into the training mix, with its source's weight and quota.
+
+    Each language of a source is weighted on its own, so that rare languages are drawn more often.
+    """
+    plan = plan_mix(read_table(spark, data_dir), Recipe(pooled_by=("source", "lang")))
     return plan.select("doc.doc_id", *plan.columns[1:])
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that covers each row of the table ``files``, by its repository and path."""
+    return scan_licenses(read_table(spark, data_dir, "files"))
+
+
+def replica_damage(spark: SparkSession, data_dir: str, replicas: Sequence[str]) -> DataFrame:
+    """The records of the table ``warc_index`` that are damaged in any of these folders."""
+    index = read_table(spark, data_dir, "warc_index")
+    return audit_replicas(index, {folder: folder for folder in replicas})
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its length, symbol, stop-word and line counts, and the verdict of the rules.
 

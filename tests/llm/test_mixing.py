@@ -1,12 +1,15 @@
 import math
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from taktline.llm.mixing import Recipe, mix_documents, plan_mix, weigh_sources
+from taktline.llm.queries import read_table, temperature_mix
 from tests.helpers import assert_same_rows, rows_of, table
-from tests.llm.corpora import documents, odd_texts
+from tests.llm.corpora import documents, odd_texts, split_words
 
 SIZES = [1_000_000, 50_000, 50_000, 2_000]
 
@@ -56,12 +59,63 @@ def test_draws_fill_each_quota_epoch_by_epoch_whatever_the_partitioning(spark):
         assert len(set(orders)) == len(orders)
 
 
+def spark_hash(*values):
+    """Spark's ``xxhash64``, of integers given as their bytes and of text."""
+    digest = 42
+    for value in values:
+        content = value.encode() if isinstance(value, str) else value.tobytes()
+        digest = xxh64_intdigest(content, digest)
+    return np.uint64(digest).view(np.int64)
+
+
+def planned_one_by_one(docs, recipe):
+    """The exponent, and each draw's document, epoch and position."""
+    pools, seed = defaultdict(list), np.int32(recipe.seed)
+    for doc in docs:
+        key = np.int64(doc.doc_id), spark_hash(doc.text)
+        pools[doc.source, doc.lang].append((key, len(split_words(doc.text))))
+    sizes = np.array([sum(tokens for _, tokens in members) for members in pools.values()])
+
+    low, high = 0.0, 1.0
+    for _ in range(20):
+        weights = sizes ** (middle := (low + high) / 2) / (sizes**middle).sum()
+        is_within = (weights * sizes.sum() / sizes).max() <= recipe.max_epochs
+        is_within &= evenness(weights) <= recipe.target_entropy
+        low, high = (low, middle) if is_within else (middle, high)
+
+    draws = []
+    for (pool, members), size in zip(pools.items(), sizes):
+        quota, used = math.floor(size**high * sizes.sum() / (sizes**high).sum()), 0
+        for epoch in map(np.int32, range(math.ceil(quota / size))):
+
+            def turn(member):
+                block = spark_hash(*member[0], seed) % math.ceil(size / recipe.block_tokens)
+                return spark_hash(*pool, block, epoch, seed), spark_hash(*member[0], epoch, seed)
+
+            for (doc_id, _), tokens in sorted(members, key=turn):
+                if (used := used + tokens) <= quota:
+                    draws.append((int(doc_id), int(epoch), (used - tokens / 2) / quota))
+    return high, draws
+
+
+@pytest.mark.parametrize("block_tokens", [Recipe().block_tokens, 1000])
+def test_the_sample_is_reweighted_as_by_a_plain_planner(spark, data, block_tokens):
+    docs = read_table(spark, data["medium"])
+    recipe = Recipe(block_tokens=block_tokens, pooled_by=("source", "lang"))
+    plan = temperature_mix(spark, data["medium"])
+    if block_tokens != Recipe().block_tokens:
+        plan = plan_mix(docs, recipe).select("doc.doc_id", "*")
+    exponent, draws = planned_one_by_one(docs.collect(), recipe)
+    assert plan.first().exponent == exponent < 0.9 and any(epoch for _, epoch, _ in draws)
+    assert_same_rows(plan.select("doc_id", "epoch", "position"), draws)
+
+
 def test_mixed_rows_are_the_distinct_documents_with_words(spark):
     docs = documents(spark, odd_texts(0))
     mixed = mix_documents(docs)
-    assert mixed.columns == [*docs.columns, "position"]
+    assert mixed.columns == [*docs.columns, "mix_epoch", "position"]
     worded = docs.where(r"text rlike '\\S'").distinct()
-    assert rows_of(mixed.drop("epoch", "position")) == rows_of(worded.drop("epoch"))
+    assert rows_of(mixed.drop("mix_epoch", "position")) == rows_of(worded)
 
 
 def test_a_budget_beyond_the_repetition_limit_is_refused(spark):

@@ -68,6 +68,35 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sum(row.source == "web" for row in mix) < 35
 
 
+# What each stage keeps of the odd rows, by id. The text of 63 comes twice.
+ODD_ROWS_KEPT = {
+    "quality_rules": [],
+    "simhash_near_dedup": [60, 63, 64, 65, None],
+    "benchmark_decontamination": [60, 61, 62, 63, 63, 64, 65, None],
+    "secret_scans": [60, 61, 62, 63, 63, 64, 65, None],
+    "source_mixing": [63, 64, 65, None],
+}
+
+
+@pytest.mark.parametrize("name", ODD_ROWS_KEPT)
+def test_each_stage_takes_odd_rows_and_keeps_text_in_other_languages(spark, tmp_path, name):
+    # Made-up prose in Cyrillic letters, which has no stop word of any listed language.
+    cyrillic = str.maketrans("abdefghiklmnoprstuzüñ", "абдефгхиклмнопрстузюн")
+    texts = [(1, prose(random.Random(3), 200).translate(cyrillic)), *odd_texts(60)]
+    inputs = write_inputs(spark, tmp_path, texts)
+    docs = queries.read_table(spark, inputs)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, inputs).select(docs.columns)
+    assert rows_of(kept.select("doc_id")) == rows_of((n,) for n in (1, *ODD_ROWS_KEPT[name]))
+    assert set(rows_of(kept)) <= set(rows_of(docs))
+
+
+def test_stop_words_are_asked_only_of_languages_with_a_list(spark):
+    text = " ".join(f"word{letter}{other}" for letter in "abcdefgh" for other in "abcdefgh")
+    rows = [(n, text, lang) for n, lang in enumerate(("fi", "en", "DE-at", None))]
+    docs = table(spark, rows, "doc_id bigint, text string, lang string")
+    assert [row.lang for row in corpus_pipeline.STAGES[0][1](spark, docs, "").collect()] == ["fi"]
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path, job):
     assert job(spark, write_inputs(spark, tmp_path, [])).collect() == []
