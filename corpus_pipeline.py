@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. A
-null text counts as empty, other nulls and any further columns pass through, and an empty table
-gives an empty table.
+null text counts as empty, texts of any length are taken whole, other nulls and any further columns
+pass through, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
