@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import re
 from collections.abc import Sequence
 
@@ -49,6 +50,12 @@ class Lookup:
         self.table, self.measured = materialize_measuring(table, _bytes=size, **measures)
         self.is_small = self.measured.pop("_bytes") <= BROADCAST_LIMIT_BYTES and not grows
 
+    def among(self, wanted: Lookup) -> Lookup:
+        """The part of the table that has the keys of another, without computing it again."""
+        part = copy.copy(self)
+        part.table = wanted.join(self.table, "semi", skewed=False)
+        return part
+
     def join(
         self,
         rows: DataFrame,
