@@ -14,7 +14,6 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from taktline.llm.batches import Words, expand_ranges, scramble
 
@@ -44,22 +43,26 @@ class Windows(NamedTuple):
     last: np.ndarray
 
 
-def compact_windows(shingles: Words, span: int, hashes: int) -> Iterator[Windows]:
+def compact_windows(shingles: Words, span: int, hashes: int, parts: int = 1) -> Iterator[Windows]:
     """For each hash function, the windows that cover all passages of ``span`` shingles.
 
-    Of equal shingles the leftmost is the ancestor, and a chain of equal nodes is one window.
+    Of equal shingles the leftmost is the ancestor, and a chain of equal nodes is one window. A
+    compound function has several ``parts``, each with its own tree. Its windows are those on which
+    all of them keep their min-hash, and have the centre of the last.
     """
-    passages = np.maximum(np.diff(shingles.bounds) - span + 1, 0)
-    text, start = expand_ranges(shingles.bounds[:-1], passages)
+    text, start = _passages(shingles, span)
     if not len(start):
         return
     opens_text = np.diff(text, prepend=-1) != 0
     positions = np.arange(len(shingles.hashes), dtype=np.uint64)
-    for seed in scramble(np.arange(1, hashes + 1, dtype=np.uint64)):
-        values = scramble(shingles.hashes ^ seed)
-        lowest = _sliding_minimum(values & ~_POSITION_BITS | positions, span)
-        centre = (lowest[start] & _POSITION_BITS).view(np.int64)
-        min_hash = values[centre].view(np.int64)
+    numbers = np.arange(1, hashes * parts + 1, dtype=np.uint64) + np.uint64((parts - 1) << 32)
+    for seeds in scramble(numbers).reshape(hashes, parts):
+        min_hash = np.zeros(len(start), np.int64)
+        for seed in seeds:
+            values = scramble(shingles.hashes ^ seed)
+            lowest = _sliding_minimum(values & ~_POSITION_BITS | positions, span)
+            centre = (lowest[start] & _POSITION_BITS).view(np.int64)
+            min_hash += values[centre].view(np.int64)
         opens = np.flatnonzero(opens_text | (min_hash != np.roll(min_hash, 1)))
         closes = np.append(opens[1:], len(start)) - 1
         offset = shingles.bounds[text[opens]]
@@ -69,6 +72,18 @@ def compact_windows(shingles: Words, span: int, hashes: int) -> Iterator[Windows
         )
 
 
+def single_passages(shingles: Words, span: int) -> Windows:
+    """Every passage as a window of its own, with a hash of all its shingles."""
+    text, start = _passages(shingles, span)
+    sums = np.cumsum(np.append(np.uint64(0), scramble(shingles.hashes)))
+    place = (start - shingles.bounds[text]).astype(np.int32)
+    return Windows((sums[start + span] - sums[start]).view(np.int64), text, place, place, place)
+
+
+def _passages(shingles: Words, span: int) -> tuple[np.ndarray, np.ndarray]:
+    return expand_ranges(shingles.bounds[:-1], np.maximum(np.diff(shingles.bounds) - span + 1, 0))
+
+
 def _sliding_minimum(values: np.ndarray, span: int) -> np.ndarray:
     covered = 1
     while step := min(covered, span - covered):
@@ -91,19 +106,13 @@ def similar_runs(one: np.ndarray, other: np.ndarray, span: int, least: float) ->
     size = min(len(one), len(other))
     if size < span:
         return
-    differences = np.cumsum(np.append(0, one[:size] != other[:size]))
-    unequal = np.flatnonzero(differences[span:] != differences[:-span])
-    if not unequal.size:
-        yield Run(0, size - span, 0, size - 1, 1.0)
-        return
-    ours, theirs = (sliding_window_view(side, span)[unequal] for side in (one, other))
-    either = _distinct_per_row(np.hstack([ours, theirs]))
-    jaccard = np.ones(size - span + 1)
-    jaccard[unequal] = (_distinct_per_row(ours) + _distinct_per_row(theirs) - either) / either
+    sides = np.column_stack([one[:size], other[:size]])
+    ours, theirs, either = (_distinct(part, span) for part in (sides[:, :1], sides[:, 1:], sides))
+    jaccard = (ours + theirs - either) / either
     edges = np.flatnonzero(np.diff(jaccard >= least, prepend=False, append=False))
     for first, beyond in edges.reshape(-1, 2).tolist():
         stretch = slice(first, beyond + span - 1)
-        shared = first + np.flatnonzero(np.isin(one[stretch], other[stretch]))
+        shared = first + np.flatnonzero(_is_among(one[stretch], other[stretch]))
         yield Run(first, beyond - 1, shared[0], shared[-1], jaccard[first:beyond].max())
 
 
@@ -114,45 +123,26 @@ def equal_runs(one: np.ndarray, other: np.ndarray, span: int) -> list[tuple[int,
     return [(low + 1, high - span) for low, high in pairwise(unequal) if high - low > span]
 
 
-def _distinct_per_row(rows: np.ndarray) -> np.ndarray:
-    return np.count_nonzero(np.diff(np.sort(rows, axis=1), axis=1), axis=1) + 1
-
+def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    others = np.sort(others)
+    return others.take(others.searchsorted(values), mode="clip") == values
 
-def fewest_distinct(shingles: np.ndarray, span: int) -> np.ndarray:
-    """Per shingle, how many distinct ones a passage that includes it has at least."""
-    order = np.argsort(shingles, kind="stable")
-    recurs = np.flatnonzero((np.diff(shingles[order]) == 0) & (np.diff(order) < span))
-    enters, leaves = (
-        np.bincount(ends, minlength=len(shingles) + span)
-        for ends in (order[recurs + 1], order[recurs] + span)
-    )
-    return _sliding_minimum(span - np.cumsum(enters - leaves)[:-1], span)
 
+def _distinct(shingles: np.ndarray, span: int) -> np.ndarray:
+    """How many distinct 32-bit shingles every ``span`` consecutive rows hold.
 
-def rarest_shingles(
-    shingles: np.ndarray, holders: np.ndarray, span: int, least: float
-) -> list[tuple[int, int, int, int]]:
-    """The shingles with fewest ``holders`` of which a similar passage must have one.
-
-    Each place comes with the first and last passage that need it, and with the most distinct
-    shingles that a passage can have if it lacks all rarer ones and still reaches ``least``.
-    Shingles without holders are left out.
+    Each passage that holds both a shingle and its next occurrence has one fewer than it could.
     """
-    order = np.lexsort((shingles, holders))
-    places = order[np.sort(sliding_window_view(np.argsort(order), span), axis=1)]
-    ranked = shingles[places]
-    rarer = np.cumsum(np.diff(ranked, axis=1, prepend=ranked[:, :1]) != 0, axis=1)
-    common = rarer[:, -1:] + 1 - rarer
-    most = np.minimum(common / least + 1e-9 - rarer, span).astype(int)
-    needed = (most >= common) & (holders[places] > 0)
-    if not needed.any():
-        return []
-    found = np.stack([needed.nonzero()[0], most[needed], places[needed]])
-    passage, most, place = found[:, np.lexsort(found)]
-    breaks = np.flatnonzero((np.diff(passage) != 1) | (np.diff(most) != 0) | (np.diff(place) != 0))
-    opens, closes = np.append(0, breaks + 1), np.append(breaks, -1)
-    columns = place[opens], passage[opens], passage[closes], most[opens]
-    return list(zip(*(column.tolist() for column in columns)))
+    size, width = shingles.shape
+    keys = (shingles.astype(np.int64) << 31 | np.arange(size)[:, None]).ravel()
+    keys.sort()
+    steps = keys[1:] - keys[:-1]
+    if not len(recurs := np.flatnonzero(steps < span)):
+        return np.full(size - span + 1, span)
+    place = keys[recurs] & (2**31 - 1)
+    enters = np.bincount(np.maximum(place + steps[recurs] - span + 1, 0), minlength=size + 1)
+    leaves = np.bincount(place + 1, minlength=size + 1)
+    return span * width - np.cumsum(enters - leaves)[: size - span + 1]
 
 
 def departures(
@@ -163,9 +153,9 @@ def departures(
     Each place comes with a hash of the wording up to ``reach`` shingles on, and with the number of
     shingles within a passage of it that the two do share.
     """
-    if np.array_equal(one, other):
+    if not len(other):
         return []
-    is_shared = np.isin(one, other, kind="sort")
+    is_shared = _is_among(one, other)
     places = np.flatnonzero(is_shared[:-1] & ~is_shared[1:]) + 1
     places = places[places + reach < len(one)]
     wording = (one[places].astype(np.int64) << 32) | one[places + reach]

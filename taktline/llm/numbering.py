@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.documents import identity, keyed_rows
+from taktline.llm.documents import identity, keyed_rows, whole_text
 from taktline.operators.lookup import Lookup
-from taktline.workspace import materialize
+from taktline.workspace import materialize, materialize_measuring
 
 _FIRST_STAND_IN = 2**62
 
@@ -20,7 +20,14 @@ class Numbering:
     """
 
     def __init__(self, docs: DataFrame) -> None:
-        keys = materialize(docs.select(identity()).distinct())
+        keys, found = materialize_measuring(
+            docs.groupBy(identity(), F.octet_length(whole_text()).alias("bytes")).count(),
+            repeated=F.count_if(F.col("count") > 1),
+            text_bytes=F.zeroifnull(F.sum("bytes")),
+        )
+        self.text_bytes = found["text_bytes"]
+        self._repeated = keys.where("count > 1").select("doc") if found["repeated"] else None
+        keys = keys.select("doc")
         owners = keys.groupBy("doc.doc_id").agg(F.min("doc.text_hash").alias("text_hash")).dropna()
         owners = owners.select(F.struct("doc_id", "text_hash").alias("doc"))
         number = F.shiftrightunsigned(F.xxhash64("doc"), 2) + _FIRST_STAND_IN
@@ -29,7 +36,19 @@ class Numbering:
 
     def rows(self) -> DataFrame:
         """Each row as a struct ``row``, with its document's number as ``doc_id``."""
-        rows = self._stand_ins.join(keyed_rows(self._docs), "left")
+        return self._numbered(keyed_rows(self._docs))
+
+    def texts(self) -> DataFrame:
+        """Each document once, with its number as ``doc_id``. Only repeated rows are shuffled."""
+        rows = keyed_rows(self._docs.select("doc_id", "text"))
+        if self._repeated is not None:
+            repeated = Lookup(self._repeated, ["doc"])
+            once = materialize(repeated.join(rows, "semi").dropDuplicates(["doc"]))
+            rows = repeated.join(rows, "anti").union(once)
+        return self._numbered(rows).select("doc_id", "row.text").withColumn("text", whole_text())
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        rows = self._stand_ins.join(rows, "left")
         return rows.select(F.coalesce("number", "doc.doc_id").alias("doc_id"), "row")
 
     def restore_ids(self, found: DataFrame, *columns: str) -> DataFrame:

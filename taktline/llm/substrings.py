@@ -9,16 +9,16 @@
 5. The first holder may itself be an edited copy. Documents that depart from it in the same words
    are therefore also compared with the one among them that is least edited there.
 6. A third document that holds only part of a passage can be the first holder of its min-hashes, and
-   hide its true origin. Passages that collided without a match are therefore compared whole, by
-   hash, which recovers the exact repeats.
-7. What is still unexplained is compared with the earlier holders of its rarest shingles, of which a
-   similar passage must have one, until it has an origin or no holder is left.
+   hide its true origin. Passages with a min-hash of three holders therefore collide again, on
+   compound signatures of several. Where few windows share one, each meets all earlier holders.
+   Where many do, each meets the first and the one before it, and they are split by longer
+   signatures, at last by a hash of the whole passage. So no window has more than a few partners.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,28 +27,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from taktline.llm.batches import Batches, expand_ranges, hash_words, in_slices, to_batch
+from taktline.llm.batches import Batches, Words, hash_words, in_slices, to_batch
+from taktline.llm.collisions import collide, window_records
 from taktline.llm.compact_windows import (
     compact_windows,
     departures,
     equal_runs,
-    fewest_distinct,
     hash_shingles,
-    rarest_shingles,
     similar_runs,
+    single_passages,
 )
-from taktline.llm.documents import WORD, gaps, let, rewrite_texts, whole_text
+from taktline.llm.documents import WORD, gaps, let, rewrite_texts
+from taktline.llm.intervals import Layer, overlaps, sweep
 from taktline.llm.numbering import Numbering
 from taktline.operators.lookup import Lookup
-from taktline.workspace import materialize, materialize_as_table, release_shuffles
+from taktline.workspace import (
+    materialize,
+    materialize_as_table,
+    materialize_measuring,
+    release_shuffles,
+    side_by_side,
+)
 
 # Long candidates are verified in pieces of this many passages.
 PIECE_PASSAGES = 4096
 
-# An unexplained passage meets this many holders of a shingle at first, and then this many times
-# more at each step, so a large group of copies is explained before all of its pairs are formed.
-HOLDERS_AT_ONCE = 32
+# A window meets all earlier holders of a compound signature that has up to this many.
+HOLDERS_AT_ONCE = 8
+
+# The holders of a crowded signature are ordered in blocks of ids, so that no task has them all.
+_BLOCK_BITS = 16
 
+_OFFERS, _SEEKS = 1, 2
+_WORD_BYTES = 6
+_PLACE = ("centre", "first", "last")
 _SHINGLE = np.dtype("<u4")
 _ALIGNMENT = ["doc_id", "origin_id", "shift"]
 _RUN = dict.fromkeys(["first", "last", "start_word", "end_word"], pa.int32())
@@ -63,18 +75,26 @@ _COMPARISON = pa.schema(
         "copies": pa.list_(pa.struct(dict.fromkeys(["first", "last"], pa.int32()))),
     }
 )
-_PROBE = pa.schema(
-    dict.fromkeys(["doc_id", "signature"], pa.int64())
-    | dict.fromkeys(["centre", "first", "last", "most"], pa.int32())
-)
+
+
+class Compound(NamedTuple):
+    """Passages are compared if ``votes`` of ``hashes`` agree, each made of ``parts`` min-hashes."""
+
+    hashes: int
+    parts: int | None
+    votes: int
+
+
+# These find 99.7 and 97.4 percent of the pairs at a similarity of 0.8, and the last all equal ones.
+COMPOUNDS = (Compound(12, 3, votes=2), Compound(12, 6, votes=1), Compound(1, None, votes=1))
 
 
 class Likeness(NamedTuple):
     """Two runs of ``passage_words`` words repeat if their shingles reach that Jaccard similarity.
 
     A passage is first compared with an origin on which ``votes`` of ``hashes`` min-hashes agree.
-    Failing that, one shared min-hash is enough for a search. With the defaults 99.97 percent of the
-    pairs right at the threshold have one, and all equal ones.
+    With the defaults, that holds for 99.3 percent of the pairs right at the threshold, and for all
+    equal ones.
     """
 
     passage_words: int = 50
@@ -100,10 +120,11 @@ def find_repeated_passages(
     the stretches that are repeated, merged, in rows that are their own origin.
 
     Texts shorter than a passage, null ones too, have no stretches, and repeated rows count once.
-    Texts without an id, and all but one of those that share an id, rank after all others.
+    Texts without an id, and all but one of those that share an id, rank after all others. Texts of
+    any length are searched whole, and an empty table gives no rows.
     """
     numbering = Numbering(docs)
-    stretches = _repeats(numbering.rows(), likeness)
+    stretches = _repeats(numbering, likeness)
     if with_origins:
         stretches = materialize(stretches)
         stretches = stretches.unionByName(_first_occurrences(stretches))
@@ -113,8 +134,8 @@ def find_repeated_passages(
 def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """All rows, without the stretches of ``find_repeated_passages``. First occurrences stay."""
     stretch = F.struct(F.col("start_word").alias("start"), F.col("end_word").alias("end"))
-    rows = Numbering(docs).rows()
-    repeats = _repeats(rows, likeness).groupBy("doc_id")
+    numbering = Numbering(docs)
+    repeats = _repeats(numbering, likeness).groupBy("doc_id")
     spans = Lookup(repeats.agg(F.collect_set(stretch).alias("spans")), ["doc_id"])
 
     def without(text: Column, spans: Column) -> Column:
@@ -125,38 +146,33 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
 
         return let(F.regexp_extract_all(text, F.lit(rf"(?:^\s+)?{WORD}\s*"), 0), join_gaps)
 
-    return rewrite_texts(spans.join(rows, "left"), without)
+    return rewrite_texts(spans.join(numbering.rows(), "left"), without)
 
 
-def _repeats(rows: DataFrame, likeness: Likeness) -> DataFrame:
-    """The stretches of numbered rows. From here on, an id is a document's number."""
-    texts = rows.select("doc_id", "row.text").withColumn("text", whole_text())
-    collisions = materialize_as_table(_collide(_windows(texts, likeness)))
-    release_shuffles(rows.sparkSession)
+def _repeats(numbering: Numbering, likeness: Likeness) -> DataFrame:
+    """The stretches of the numbered texts. From here on, an id is a document's number."""
+    texts = numbering.texts()
+    windows = numbering.text_bytes / _WORD_BYTES * 2 * likeness.hashes / likeness.span
+    collisions = collide(texts, partial(_text_windows, likeness=likeness), windows)
+    release_shuffles(texts.sparkSession)
 
     foreign = collisions.where(F.col("doc_id") != F.col("origin_id"))
-    candidates = materialize_as_table(_overlaps(foreign, _ALIGNMENT, likeness.votes))
-    outvoted = likeness.hashes - likeness.votes + 1
-    later = collisions.where((F.col("doc_id") != F.col("origin_id")) | (F.col("shift") != 0))
-    claimed = materialize_as_table(_overlaps(later, ["doc_id"], outvoted))
-    shingles = _shingles(texts, _named(candidates).union(claimed.select("doc_id")), likeness)
-    release_shuffles(rows.sparkSession)
+    candidates, contested = side_by_side(
+        texts.sparkSession,
+        lambda: materialize_as_table(overlaps(foreign, _ALIGNMENT, likeness.votes)),
+        lambda: materialize_as_table(overlaps(collisions.where("holders > 2"), ["doc_id"])),
+    )
+    shingles = _shingles(texts, _named(candidates).union(contested.select("doc_id")), likeness)
 
     compared = _compare(candidates, shingles, likeness)
-    compared = compared.union(_compare(_variant_pairs(compared, likeness), shingles, likeness))
-    verified = compared.select(*_ALIGNMENT, F.inline("runs"))
-    unexplained = _overlaps(claimed, ["doc_id"], 1, without=verified)
-    exact = materialize_as_table(_exact_matches(unexplained, shingles, likeness))
-    matches = verified.unionByName(exact)
-    release_shuffles(rows.sparkSession)
-
-    def passages(windows: DataFrame, without: DataFrame) -> DataFrame:
-        return _overlaps(_overlaps(windows, ["doc_id"], 1), ["doc_id"], 1, without)
+    variants = _variant_pairs(compared, likeness)
+    compared = compared.union(_compare(variants, shingles, likeness))
+    matches = compared.select(*_ALIGNMENT, F.inline("runs"))
 
     # A word-for-word copy is never needed as an origin, since what it copies serves as well.
     copies = compared.select("doc_id", F.inline("copies"))
-    wordings = passages(collisions, copies.union(exact.select(copies.columns)))
-    steps = _hidden_matches(texts, passages(foreign, matches), wordings, likeness)
+    layers = Layer(contested, "wanted"), Layer(copies, "wanted", -1)
+    steps = _hidden_matches(layers, matches, candidates.union(variants), shingles, likeness)
     hidden = reduce(DataFrame.unionByName, steps, matches.limit(0))
     return _merge(matches.unionByName(_with_new_words(hidden, matches)))
 
@@ -164,70 +180,17 @@ def _repeats(rows: DataFrame, likeness: Likeness) -> DataFrame:
 def _first_occurrences(repeats: DataFrame) -> DataFrame:
     """The stretches that ``repeats`` refer to, merged, in rows that are their own origin."""
     cited = repeats.select("origin_id", "origin_start_word", F.col("origin_end_word") - 1)
-    merged = _overlaps(cited.toDF("doc_id", "first", "last").distinct(), ["doc_id"], 1)
+    merged = overlaps(cited.toDF("doc_id", "first", "last").distinct(), ["doc_id"])
     place = ("first", F.col("last") + 1)
     return merged.select("doc_id", "doc_id", *place, *place, F.lit(1.0)).toDF(*repeats.columns)
 
 
-def _windows(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    def cut(batches: Batches) -> Batches:
-        for batch in in_slices(batches):
-            ids = batch["doc_id"].to_numpy()
-            shingles = hash_shingles(hash_words(batch["text"]), likeness.shingle_words)
-            per_hash = compact_windows(shingles, likeness.span, likeness.hashes)
-            for min_hash, text, *places in per_hash:
-                names = ["signature", "doc_id", "centre", "first", "last"]
-                yield pa.record_batch([min_hash, ids[text], *places], names=names)
-
-    return texts.mapInArrow(cut, "signature long, doc_id long, centre int, first int, last int")
-
-
-def _collide(windows: DataFrame, *preference: Column) -> DataFrame:
-    """Align each window with the first one of its ``signature``, if several documents have it.
-
-    That is the one with the least ``preference``, if any is given, and then the earliest. It is
-    aligned with itself.
-    """
-    holders = windows.groupBy("signature").agg(
-        F.min(F.struct(*preference, "doc_id", "centre")).alias("origin"),
-        (F.min("doc_id") != F.max("doc_id")).alias("is_shared"),
-        F.count("*").alias("holders"),
-    )
-    shared = holders.where("is_shared").select(
-        "signature",
-        F.col("origin.doc_id").alias("origin_id"),
-        F.col("origin.centre").alias("origin_centre"),
-        "holders",
-    )
-    origins = Lookup(shared, ["signature"], grows=True)
-    release_shuffles(windows.sparkSession)
-    paired = origins.join(windows, rows_per_key="holders")
-    paired = paired.withColumn("shift", F.col("origin_centre") - F.col("centre"))
-    return paired.select("signature", *_ALIGNMENT, "first", "last").distinct().drop("signature")
-
-
-def _overlaps(
-    intervals: DataFrame, keys: Sequence[str], depth: int, without: DataFrame | None = None
-) -> DataFrame:
-    """Per key, the longest ranges that ``depth`` more of ``intervals`` than of ``without`` cover.
-
-    This joins the intervals by one sweep over their ends. The keys lie within one document.
-    """
-
-    def ends(rows: DataFrame, sign: int) -> DataFrame:
-        steps = (F.col("first"), F.lit(sign), F.col("last") + 1, F.lit(-sign))
-        return rows.select(*keys, F.stack(F.lit(2), *steps).alias("at", "step"))
-
-    if without is None:
-        events = ends(intervals.repartition("doc_id"), 1)
-    else:
-        events = ends(intervals, 1).union(ends(without, -1)).repartition("doc_id")
-    along = Window.partitionBy(*keys).orderBy("at")
-    changes = events.groupBy(*keys, "at").agg(F.sum("step").alias("step"))
-    swept = changes.withColumn("depth", F.sum("step").over(along))
-    is_deep, was_deep = F.col("depth") >= depth, F.col("depth") - F.col("step") >= depth
-    borders = swept.where(is_deep != was_deep).withColumn("last", F.lead("at").over(along) - 1)
-    return borders.where(is_deep).select(*keys, F.col("at").alias("first"), "last")
+def _text_windows(batches: Batches, likeness: Likeness) -> Iterator[np.ndarray]:
+    for batch in in_slices(batches):
+        ids = batch["doc_id"].to_numpy()
+        shingles = hash_shingles(hash_words(batch["text"]), likeness.shingle_words)
+        for min_hash, text, *places in compact_windows(shingles, likeness.span, likeness.hashes):
+            yield window_records(min_hash, doc_id=ids[text], **dict(zip(_PLACE, places)))
 
 
 def _named(candidates: DataFrame) -> DataFrame:
@@ -246,7 +209,13 @@ def _shingles(texts: DataFrame, named: DataFrame, likeness: Likeness) -> Lookup:
 
     involved = Lookup(named.distinct(), ["doc_id"])
     packed = involved.join(texts, "semi").mapInArrow(pack, "holder long, shingles binary")
-    return Lookup(packed.dropDuplicates(["holder"]), ["holder"], grows=True)
+    return Lookup(packed, ["holder"], grows=True)
+
+
+def _among(shingles: Lookup, named: DataFrame) -> Lookup:
+    """The shingles of only the ``named`` documents, so that the others are not shuffled."""
+    wanted = named.select(F.col("doc_id").alias("holder")).distinct()
+    return shingles.among(Lookup(wanted, ["holder"]))
 
 
 def _in_pieces(ranges: DataFrame) -> DataFrame:
@@ -265,12 +234,15 @@ def _compare(candidates: DataFrame, shingles: Lookup, likeness: Likeness) -> Dat
     inside = candidates.withColumn("first", F.greatest(first, -shift)).where(first <= last)
     span = likeness.span
     count = last - first + span
+    shingles = _among(shingles, _named(candidates))
     pairs = shingles.join(_in_pieces(inside).withColumn("holder", F.col("origin_id")))
     pairs = pairs.withColumn("theirs", _cut("shingles", first + shift, count)).drop("shingles")
     pairs = shingles.join(pairs.withColumn("holder", F.col("doc_id")), skewed=False)
 
     def compare(first: int, *packed: bytes) -> tuple[list[tuple], ...]:
         sides, words = [np.frombuffer(side, _SHINGLE) for side in packed], likeness.shingle_words
+        if packed[0] == packed[1] and (last := first + len(sides[0]) - span) >= first:
+            return [(first, last, first, last + likeness.passage_words, 1.0)], [], [(first, last)]
         runs = [
             (*(first + place for place in places), first + last_shared + words, similarity)
             for *places, last_shared, similarity in similar_runs(*sides, span, likeness.similarity)
@@ -293,13 +265,16 @@ def _compare(candidates: DataFrame, shingles: Lookup, likeness: Likeness) -> Dat
 
 def _variant_pairs(compared: DataFrame, likeness: Likeness) -> DataFrame:
     """Candidates around each wording that several documents have in place of their origin's."""
-    centre, shift = F.col("centre"), F.col("shift")
-    around = {
-        "first": F.greatest(centre - likeness.span, F.lit(0)),
-        "last": centre + likeness.shingle_words,
-    }
-    wordings = compared.select("doc_id", F.inline("departures")).withColumns(around)
-    pairs = _collide(wordings, -F.col("agreement")).where(F.col("doc_id") != F.col("origin_id"))
+
+    def around(batches: Batches) -> Iterator[np.ndarray]:
+        for batch in batches:
+            doc_id, centre, signature, agreement = (column.to_numpy() for column in batch.columns)
+            places = centre, np.maximum(centre - likeness.span, 0), centre + likeness.shingle_words
+            places = dict(zip(_PLACE, places))
+            yield window_records(signature, doc_id=doc_id, preference=-agreement, **places)
+
+    wordings, shift = compared.select("doc_id", F.inline("departures")), F.col("shift")
+    pairs = collide(wordings, around, wordings.count()).where("doc_id != origin_id")
     # The least edited holder may be the later one, and is then the one that repeats.
     turn = F.when(F.col("doc_id") < F.col("origin_id"), shift).otherwise(0)
     turned = {
@@ -309,142 +284,100 @@ def _variant_pairs(compared: DataFrame, likeness: Likeness) -> DataFrame:
         "first": F.greatest(F.col("first") + turn, F.lit(0)),
         "last": F.col("last") + turn,
     }
-    return materialize_as_table(_overlaps(pairs.withColumns(turned), _ALIGNMENT, 1))
-
-
-def _exact_matches(ranges: DataFrame, shingles: Lookup, likeness: Likeness) -> DataFrame:
-    """Match the passages in ``ranges`` among themselves, by a hash of all their shingles."""
-    held = shingles.join(_in_pieces(ranges).withColumn("holder", F.col("doc_id")), skewed=False)
-    first, reach = F.col("first"), F.col("last") - F.col("first")
-    pieces = held.withColumn("shingles", _cut("shingles", first, reach + likeness.span))
-    hashes = F.transform(
-        F.sequence(F.lit(0), reach),
-        lambda skip: F.xxhash64(_cut("shingles", skip, F.lit(likeness.span))),
-    )
-    passages = pieces.select(
-        "doc_id", "first", F.posexplode_outer(hashes).alias("skip", "signature")
-    )
-    start = first + F.col("skip")
-    passages = passages.withColumns({"centre": start, "first": start, "last": start}).drop("skip")
-    equal = _collide(materialize_as_table(passages)).where(F.col("doc_id") != F.col("origin_id"))
-    end = F.col("last") + likeness.passage_words
-    found = {"start_word": first, "end_word": end, "similarity": F.lit(1.0)}
-    return _overlaps(equal, _ALIGNMENT, 1).withColumns(found)
+    return materialize_as_table(overlaps(pairs.withColumns(turned), _ALIGNMENT))
 
 
 def _hidden_matches(
-    texts: DataFrame, unexplained: DataFrame, wordings: DataFrame, likeness: Likeness
+    layers: Sequence[Layer],
+    matches: DataFrame,
+    tried: DataFrame,
+    shingles: Lookup,
+    likeness: Likeness,
 ) -> Iterator[DataFrame]:
-    """Match the ``unexplained`` passages with the earlier ones in ``wordings``, which has both."""
-    unexplained = materialize_as_table(unexplained)
-    recurring = _recurring_shingles(texts, wordings, likeness)
-    release_shuffles(texts.sparkSession)
-    probes = _probes(unexplained, recurring, likeness)
-    wanted = Lookup(probes.select("signature").distinct(), ["signature"])
-    turn = F.pmod(F.xxhash64("doc_id", "centre"), F.col("holders"))
-    origins = materialize_as_table(
-        wanted.join(recurring, "semi")
-        .withColumn("turn", F.when(F.col("doc_id") == F.col("earliest"), 0).otherwise(turn))
-        .withColumnsRenamed({"doc_id": "origin_id", "centre": "origin_centre"})
-    )
-    bucket = ["signature", "fewest"]
-    buckets = origins.groupBy(bucket).agg(F.max("turn").alias("last_turn")).hint("merge")
-    probes = probes.join(buckets, "signature").where(F.col("fewest") <= F.col("most"))
-
-    met, limit = 0, HOLDERS_AT_ONCE
-    while not (probes := materialize_as_table(probes)).isEmpty():
-        due = origins.where(F.col("turn").between(met, limit - 1)).hint("merge")
-        pairs = probes.join(due, bucket).where(F.col("origin_id") < F.col("doc_id"))
-        pairs = pairs.withColumn("shift", F.col("origin_centre") - F.col("centre"))
-        candidates = materialize_as_table(_overlaps(pairs, _ALIGNMENT, 1))
-        compared = _compare(candidates, _shingles(texts, _named(candidates), likeness), likeness)
-        runs = compared.select(*_ALIGNMENT, F.inline("runs"))
-        earliest = F.min(F.struct(*runs.columns)).alias("run")
-        yield runs.groupBy("doc_id", "start_word", "end_word").agg(earliest).select("run.*")
-
-        unexplained = _overlaps(unexplained, ["doc_id"], 1, without=runs)
-        probes = _within(probes.where(F.col("last_turn") >= limit), unexplained)
-        met, limit = limit, limit * HOLDERS_AT_ONCE
-
-
-def _recurring_shingles(texts: DataFrame, ranges: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each place of a shingle that ``ranges`` have twice, with its ``holders`` and the earliest."""
-
-    def spread(batches: Batches) -> Batches:
-        for batch in in_slices(batches):
-            shingles = hash_shingles(hash_words(batch["text"]), likeness.shingle_words)
-            text = np.repeat(np.arange(len(batch)), batch["ranges"].value_lengths().to_numpy())
-            first, last = (end.to_numpy() for end in batch["ranges"].flatten().flatten())
-            owner, centre = expand_ranges(first, last - first + likeness.span)
-            hashes = shingles.hashes[shingles.bounds[text[owner]] + centre]
-            fewest = fewest_distinct(hashes + owner.astype(np.uint64), likeness.span)
-            yield pa.record_batch(
-                {
-                    "signature": hashes.view(np.int64),
-                    "doc_id": batch["doc_id"].to_numpy()[text[owner]],
-                    "centre": centre.astype(np.int32),
-                    "fewest": fewest.astype(np.int32),
-                }
-            )
-
-    listed = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    held = Lookup(listed, ["doc_id"]).join(texts)
-    held = held.mapInArrow(spread, "signature long, doc_id long, centre int, fewest int")
-    counts = held.groupBy("signature").agg(
-        F.count("*").alias("holders"), F.min("doc_id").alias("earliest")
-    )
-    recurring = Lookup(counts.where(F.col("holders") > 1), ["signature"], grows=True)
-    release_shuffles(texts.sparkSession)
-    return materialize_as_table(recurring.join(held, rows_per_key="holders"))
-
+    """Collide again the passages to which the ``layers`` give a positive depth ``wanted``.
 
-def _probes(ranges: DataFrame, recurring: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``rarest_shingles`` of the passages in ``ranges``, where an earlier document has them."""
-    span = likeness.span
+    Those outside the ``matches`` seek an origin among all of them, in places not yet ``tried``.
+    """
 
-    def choose(doc_id: int, first: int, last: int, listed: pa.StructArray) -> list[tuple]:
-        centre, signature, count = (field.to_numpy() for field in listed.flatten())
-        # A shingle that is not listed occurs only once, so its place can stand in for its hash.
-        shingles = np.arange(last - first + span)
-        holders = np.zeros_like(shingles)
-        shingles[centre - first], holders[centre - first] = signature, count
-        return [
-            (doc_id, shingles[places[0]], *(first + place for place in places), most)
-            for *places, most in rarest_shingles(shingles, holders, span, likeness.similarity)
-        ]
+    def role(wanted: np.ndarray, matched: np.ndarray) -> np.ndarray:
+        return (wanted > 0) * np.where(matched, _OFFERS, _SEEKS)
 
-    def choose_all(batches: Batches) -> Batches:
-        for batch in batches:
-            rows = zip(*(batch[name].to_pylist() for name in piece), batch["listed"])
-            chosen = (choose(*place, listed.values) for *place, listed in rows)
-            yield to_batch([probe for probes in chosen for probe in probes], _PROBE)
-
-    piece = ["doc_id", "first", "last"]
-    is_later, repeats_itself = F.col("doc_id") > F.col("earliest"), F.col("fewest") < span
-    inside = recurring.where(is_later | repeats_itself)
-    inside = inside.join(_in_pieces(ranges).hint("merge"), "doc_id")
-    inside = inside.where(F.col("centre").between(F.col("first"), F.col("last") + span - 1))
-    shingle = F.struct("centre", "signature", F.when(is_later, F.col("holders")).otherwise(0))
-    may_match = (F.count("*") / span >= likeness.similarity) | F.bool_or(repeats_itself)
-    pieces = inside.groupBy(piece).agg(
-        F.collect_list(shingle).alias("listed"), may_match.alias("may_match")
+    for compound in COMPOUNDS:
+        ranges, found = materialize_measuring(
+            sweep(["doc_id"], role, *layers, Layer(matches, "matched")),
+            seeking=F.count_if(F.col("state") == _SEEKS),
+        )
+        if not found["seeking"]:
+            return
+        collisions = _collide_again(ranges, shingles, compound, likeness.span)
+        crowded = collisions.where(F.col("holders") > HOLDERS_AT_ONCE)
+        votes = collisions.where("seeks AND doc_id != origin_id"), _with_predecessors(crowded)
+        candidates = materialize_as_table(_untried(votes, compound.votes, tried))
+        release_shuffles(ranges.sparkSession)
+        if not candidates.isEmpty():
+            runs = _compare(candidates, shingles, likeness).select(*_ALIGNMENT, F.inline("runs"))
+            earliest = F.min(F.struct(*runs.columns)).alias("run")
+            yield runs.groupBy("doc_id", "start_word", "end_word").agg(earliest).select("run.*")
+            matches, tried = matches.union(runs), tried.union(candidates)
+        # A passage goes on if a third of its signatures are crowded.
+        layers = Layer(crowded, "wanted", 3), Layer(ranges, "wanted", 1 - compound.hashes)
+
+
+def _collide_again(ranges: DataFrame, shingles: Lookup, compound: Compound, span: int) -> DataFrame:
+    def cut(batches: Batches) -> Iterator[np.ndarray]:
+        for batch in in_slices(batches):
+            doc_id, offset, role = (column.to_numpy() for column in batch.columns[:3])
+            packed = batch["text"].to_pylist()
+            bounds = np.cumsum([0, *map(len, packed)]) // _SHINGLE.itemsize
+            held = Words(np.frombuffer(b"".join(packed), _SHINGLE).astype(np.uint64), bounds)
+            if compound.parts:
+                per_hash = compact_windows(held, span, compound.hashes, compound.parts)
+            else:
+                per_hash = [single_passages(held, span)]
+            for signature, piece, *places in per_hash:
+                places = {name: place + offset[piece] for name, place in zip(_PLACE, places)}
+                seeks = role[piece] == _SEEKS
+                yield window_records(signature, doc_id=doc_id[piece], seeks=seeks, **places)
+
+    first, passages = F.col("first"), F.col("last") - F.col("first") + 1
+    pieces = _in_pieces(ranges).withColumn("holder", F.col("doc_id"))
+    pieces = _among(shingles, ranges).join(pieces, skewed=False)
+    text = _cut("shingles", first, passages + span - 1).alias("text")
+    per_passage = 2 * compound.parts / span if compound.parts else 1
+    pieces, found = materialize_measuring(
+        pieces.select("doc_id", "first", "state", "last", text),
+        windows=compound.hashes * F.sum(1 + passages * per_passage),
+    )
+    release_shuffles(ranges.sparkSession)
+    return collide(pieces, cut, found["windows"], HOLDERS_AT_ONCE)
+
+
+def _with_predecessors(crowded: DataFrame) -> DataFrame:
+    """Each window that seeks, aligned with the previous document that has its signature."""
+    block = F.shiftright("doc_id", _BLOCK_BITS).alias("block")
+    in_order = Window.partitionBy("signature", "block").orderBy("doc_id", "centre", "first")
+    other = F.when(F.col("previous.doc_id") < F.col("doc_id"), F.col("previous"))
+    met = {"origin_id": F.col("other.doc_id"), "shift": F.col("other.centre") - F.col("centre")}
+    return (
+        crowded.where("doc_id != origin_id")
+        .select("*", block)
+        .withColumn("previous", F.lag(F.struct("doc_id", "centre")).over(in_order))
+        .withColumn("other", F.last(other, True).over(in_order))
+        .where(F.col("seeks") & F.isnotnull("other"))
+        .withColumns(met)
     )
-    pieces = pieces.where("may_match")
-    return materialize_as_table(pieces.mapInArrow(choose_all, from_arrow_schema(_PROBE)))
 
 
-def _within(intervals: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The parts of ``intervals`` that lie in the ``ranges`` of their document."""
-    bounds = ranges.withColumnsRenamed({"first": "low", "last": "high"}).hint("merge")
-    ends = {"first": F.greatest("first", "low"), "last": F.least("last", "high")}
-    parts = intervals.join(bounds, "doc_id").withColumns(ends).drop("low", "high")
-    return parts.where(F.col("first") <= F.col("last"))
+def _untried(votes: Sequence[DataFrame], needed: int, tried: DataFrame) -> DataFrame:
+    layers = *(Layer(part, "votes") for part in votes), Layer(tried, "tries")
+    due = sweep(_ALIGNMENT, lambda votes, tries: (votes >= needed) & (tries == 0), *layers)
+    return due.drop("state")
 
 
 def _with_new_words(matches: DataFrame, known: DataFrame) -> DataFrame:
     """The ``matches`` that have a word outside all ``known`` ones."""
     words = known.select("doc_id", "start_word", F.col("end_word") - 1)
-    covered = _overlaps(words.toDF("doc_id", "first", "last"), ["doc_id"], 1)
+    covered = overlaps(words.toDF("doc_id", "first", "last"), ["doc_id"])
     covered = covered.toDF("holder", "low", "high").hint("merge")
     is_inside = (F.col("low") <= F.col("start_word")) & (F.col("end_word") - 1 <= F.col("high"))
     return matches.join(covered, (F.col("doc_id") == F.col("holder")) & is_inside, "anti")

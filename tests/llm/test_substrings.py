@@ -1,15 +1,19 @@
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from numpy.lib.stride_tricks import sliding_window_view
 
-from taktline.llm import substrings
+from taktline.llm import collisions, substrings
 from taktline.llm.batches import Words, hash_words, scramble
-from taktline.llm.compact_windows import compact_windows, fewest_distinct, rarest_shingles
+from taktline.llm.collisions import window_records
+from taktline.llm.compact_windows import compact_windows, similar_runs
+from taktline.llm.intervals import overlaps
 from taktline.llm.substrings import find_repeated_passages, remove_repeated_passages
-from tests.helpers import rows_of
+from tests.helpers import rows_of, table
 from tests.llm.corpora import documents, odd_texts, prose, reworded, split_words, words
 
 LONG_WORDS = st.text("abÄ\0", max_size=3).map(lambda end: "x" * 47 + end)
@@ -43,6 +47,43 @@ def test_windows_are_the_wide_nodes_of_the_cartesian_tree():
     assert list(zip(found.centre, found.first, found.last)) == list(nodes(0, 400))
 
 
+def test_collisions_equal_a_plain_grouping_however_hot_a_signature_is(spark, monkeypatch):
+    monkeypatch.setattr(collisions, "CHUNK_WINDOWS", 100)
+    rng = random.Random(1)
+    signatures = [*[-1] * 40, *(rng.choice((0, rng.randrange(150))) for _ in range(600))]
+    rows = [(signature, rng.randrange(90), n) for n, signature in enumerate(signatures)]
+    holders, expected = defaultdict(list), []
+    for signature, *place in sorted(rows):
+        holders[signature].append(place)
+    for group in holders.values():
+        for doc_id, centre in group:
+            earlier = [place for place in group if place[0] < doc_id and centre % 2]
+            origins = group[:1] if len(group) > 3 else earlier
+            expected += [(doc_id, origin, at - centre, len(group)) for origin, at in origins]
+
+    def cut(batches):
+        for batch in batches:
+            signature, doc_id, centre = (column.to_numpy() for column in batch.columns)
+            records = window_records(signature, doc_id=doc_id, centre=centre, seeks=centre % 2)
+            yield from np.array_split(records, 9)
+
+    listed = table(spark, rows, "signature long, doc_id long, centre int").coalesce(2)
+    found = collisions.collide(listed, cut, len(rows), few=3)
+    assert rows_of(found.select("doc_id", "origin_id", "shift", "holders")) == rows_of(expected)
+
+
+def test_overlaps_equal_a_count_at_every_place(spark):
+    rng = random.Random(1)
+    starts = ((rng.choice((0, 0, rng.randrange(9))), rng.randrange(9000)) for _ in range(25_000))
+    rows = [(doc_id, first, first + rng.randrange(4)) for doc_id, first in starts]
+    depths = Counter((doc_id, at) for doc_id, first, last in rows for at in range(first, last + 1))
+    listed = table(spark, rows, "doc_id long, first int, last int")
+    found = overlaps(listed, ["doc_id"], 2).collect()
+    inside = covered((doc_id, first, last + 1) for doc_id, first, last in found)
+    assert inside == {place for place, depth in depths.items() if depth >= 2}
+    assert not any((doc_id, last + 1) in inside for doc_id, _, last in found)
+
+
 def passages(texts):
     """The document, start, words and shingles of every run of fifty words."""
     for doc_id, text in texts:
@@ -119,18 +160,44 @@ def test_edited_copies_behind_holders_of_fragments_agree_with_all_pairs(spark, m
     assert found <= expected and len(found) == len(expected) == 120
 
 
-@given(*[st.lists(st.integers(0, 7), min_size=6, max_size=20).map(np.array)] * 2)
-def test_a_similar_passage_has_one_of_the_rarest_shingles(ours, theirs):
+@given(*[st.lists(st.integers(0, 7), min_size=6, max_size=20).map(np.uint32)] * 2)
+def test_similar_runs_are_those_of_the_shingle_sets(ours, theirs):
     span, least = 6, 0.6
-    probes = rarest_shingles(ours, np.bincount(theirs, minlength=8)[ours], span, least)
-    fewest = fewest_distinct(theirs, span)
-    for start, origin in np.ndindex(len(ours) - span + 1, len(theirs) - span + 1):
-        one, other = set(ours[start : start + span]), set(theirs[origin : origin + span])
-        assert len(one & other) / len(one | other) < least or any(
-            first <= start <= last and ours[place] == theirs[at] and fewest[at] <= most
-            for place, first, last, most in probes
-            for at in range(origin, origin + span)
-        )
+    starts = range(min(len(ours), len(theirs)) - span + 1)
+    sets = [(set(ours[at : at + span]), set(theirs[at : at + span])) for at in starts]
+    runs = similar_runs(ours, theirs, span, least)
+    assert [at for run in runs for at in range(run.first, run.last + 1)] == [
+        at for at, (one, other) in enumerate(sets) if len(one & other) / len(one | other) >= least
+    ]
+
+
+def test_filled_in_forms_have_few_candidates_each_and_their_repeats_are_found(spark, monkeypatch):
+    compare, compared = substrings._compare, []
+    monkeypatch.setattr(
+        substrings, "_compare", lambda *given: compared.append(given[0].count()) or compare(*given)
+    )
+
+    def candidates_per_form(count):
+        # Made-up forms in which every third word has one of three values. Each tenth is an earlier
+        # one with a value changed, whose origin all the others could hide.
+        rng, forms = random.Random(count), []
+        for number in range(count):
+            form = [f"w{at}v{rng.randrange(3) if at % 3 == 0 else ''}" for at in range(100)]
+            if number % 10 == 9:
+                form = [*(origin := rng.choice(forms))[:48], "other", *origin[49:]]
+            forms.append(form)
+        compared.clear()
+        found = find_repeated_passages(documents(spark, enumerate(map(" ".join, forms))))
+        found = {row.doc_id for row in found.collect()}
+
+        shingles = np.array([[hash(tuple(f[at : at + 5])) for at in range(96)] for f in forms])
+        equal = sliding_window_view(shingles[:, None] == shingles, 46, axis=2)
+        repeats = {n for n in range(1, count) if equal[n, :n].sum(axis=2).max() >= 41}
+        assert found <= repeats and len(found) >= 0.95 * len(repeats)
+        return sum(compared) / count
+
+    # A form shares shingles with every other, so pairing all holders would give hundreds each.
+    assert candidates_per_form(800) < 25
 
 
 def test_texts_that_share_an_id_or_have_none_are_told_apart(spark):
