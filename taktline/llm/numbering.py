@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taktline.functions.columns import named
 from taktline.llm.documents import identity, keyed_rows, whole_text
 from taktline.operators.lookup import Lookup
 from taktline.workspace import materialize, materialize_measuring
@@ -20,14 +21,15 @@ class Numbering:
     """
 
     def __init__(self, docs: DataFrame) -> None:
-        keys, found = materialize_measuring(
-            docs.groupBy(identity(), F.octet_length(whole_text()).alias("bytes")).count(),
+        text = whole_text().cast("binary")
+        checks = F.struct(F.length(text).alias("bytes"), F.crc32(text)).alias("checks")
+        self._keys, found = materialize_measuring(
+            docs.groupBy(identity(), checks).count(),
             repeated=F.count_if(F.col("count") > 1),
-            text_bytes=F.zeroifnull(F.sum("bytes")),
+            text_bytes=F.zeroifnull(F.sum("checks.bytes")),
         )
-        self.text_bytes = found["text_bytes"]
-        self._repeated = keys.where("count > 1").select("doc") if found["repeated"] else None
-        keys = keys.select("doc")
+        self.text_bytes, self._has_repeats = found["text_bytes"], found["repeated"] > 0
+        keys = self._keys.select("doc")
         owners = keys.groupBy("doc.doc_id").agg(F.min("doc.text_hash").alias("text_hash")).dropna()
         owners = owners.select(F.struct("doc_id", "text_hash").alias("doc"))
         number = F.shiftrightunsigned(F.xxhash64("doc"), 2) + _FIRST_STAND_IN
@@ -41,12 +43,21 @@ class Numbering:
     def texts(self) -> DataFrame:
         """Each document once, with its number as ``doc_id``. Only repeated rows are shuffled."""
         rows = keyed_rows(self._docs.select("doc_id", "text"))
-        if self._repeated is not None:
-            repeated = Lookup(self._repeated, ["doc"])
+        if self._has_repeats:
+            repeated = Lookup(self._keys.where("count > 1").select("doc"), ["doc"])
             once = materialize(repeated.join(rows, "semi").dropDuplicates(["doc"]))
             rows = repeated.join(rows, "anti").union(once)
         return self._numbered(rows).select("doc_id", "row.text").withColumn("text", whole_text())
 
+    def copies(self) -> Lookup:
+        """Each ``doc_id`` whose whole text a lower number has, with the least as ``origin_id``."""
+        content = F.struct("doc.text_hash", "checks").alias("row")
+        texts = self._numbered(self._keys.select("doc", content))
+        classes = texts.groupBy("row").agg(*named(origin_id=F.min("doc_id"), members=F.count("*")))
+        classes = Lookup(classes.where("members > 1"), ["row"])
+        members = classes.join(texts, rows_per_key="members").select("doc_id", "origin_id")
+        return Lookup(members.where("doc_id != origin_id"), ["doc_id"])
+
     def _numbered(self, rows: DataFrame) -> DataFrame:
         rows = self._stand_ins.join(rows, "left")
         return rows.select(F.coalesce("number", "doc.doc_id").alias("doc_id"), "row")

@@ -1,6 +1,6 @@
 """Find and cut passages that repeat, exactly or nearly, across documents.
 
-1. Each document becomes compact windows under several min-hash functions.
+1. Each distinct text becomes compact windows under several min-hash functions.
 2. Every window is paired with the first holder of its min-hash alone, so a passage with a million
    copies gives a million collisions and not their square.
 3. An interval join of a document's collisions keeps the passages on which enough hash functions
@@ -56,7 +56,7 @@ PIECE_PASSAGES = 4096
 HOLDERS_AT_ONCE = 8
 
 # The holders of a crowded signature are ordered in blocks of ids, so that no task has them all.
-_BLOCK_BITS = 16
+_BLOCK_BITS = 12
 
 _OFFERS, _SEEKS = 1, 2
 _WORD_BYTES = 6
@@ -151,7 +151,8 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
 
 def _repeats(numbering: Numbering, likeness: Likeness) -> DataFrame:
     """The stretches of the numbered texts. From here on, an id is a document's number."""
-    texts = numbering.texts()
+    duplicates = numbering.copies()
+    texts = duplicates.join(numbering.texts(), "anti", skewed=False)
     windows = numbering.text_bytes / _WORD_BYTES * 2 * likeness.hashes / likeness.span
     collisions = collide(texts, partial(_text_windows, likeness=likeness), windows)
     release_shuffles(texts.sparkSession)
@@ -162,7 +163,8 @@ def _repeats(numbering: Numbering, likeness: Likeness) -> DataFrame:
         lambda: materialize_as_table(overlaps(foreign, _ALIGNMENT, likeness.votes)),
         lambda: materialize_as_table(overlaps(collisions.where("holders > 2"), ["doc_id"])),
     )
-    shingles = _shingles(texts, _named(candidates).union(contested.select("doc_id")), likeness)
+    further = contested.select("doc_id").union(duplicates.table.select("origin_id"))
+    shingles = _shingles(texts, _named(candidates).union(further), likeness)
 
     compared = _compare(candidates, shingles, likeness)
     variants = _variant_pairs(compared, likeness)
@@ -174,7 +176,18 @@ def _repeats(numbering: Numbering, likeness: Likeness) -> DataFrame:
     layers = Layer(contested, "wanted"), Layer(copies, "wanted", -1)
     steps = _hidden_matches(layers, matches, candidates.union(variants), shingles, likeness)
     hidden = reduce(DataFrame.unionByName, steps, matches.limit(0))
-    return _merge(matches.unionByName(_with_new_words(hidden, matches)))
+    stretches = _merge(matches.unionByName(_with_new_words(hidden, matches)))
+    return stretches.union(_whole_texts(duplicates.table, shingles, likeness))
+
+
+def _whole_texts(duplicates: DataFrame, shingles: Lookup, likeness: Likeness) -> DataFrame:
+    """The one stretch of each copy of a whole text that is as long as a passage."""
+    count = (F.length("shingles") / _SHINGLE.itemsize).cast("int") + likeness.shingle_words - 1
+    origins = _among(shingles, duplicates.selectExpr("origin_id AS doc_id"))
+    sizes = origins.table.select("holder", count).toDF("origin_id", "words")
+    sized = Lookup(sizes.where(F.col("words") >= likeness.passage_words), ["origin_id"])
+    extent = F.lit(0), "words"
+    return sized.join(duplicates).select("doc_id", "origin_id", *extent, *extent, F.lit(1.0))
 
 
 def _first_occurrences(repeats: DataFrame) -> DataFrame:
