@@ -74,6 +74,7 @@ def scan_secrets(
 
     Repositories of different owners are distinct. All null owners count as one, as do an owner's
     null repositories. Repeated rows count once, and null or empty texts give no rows.
+    Texts of any length are taken whole, and an empty table gives no rows.
     """
     found = materialize(_candidates(docs, repository, owner))
     held = found.select("value_hash", "owner", "repository").distinct()

@@ -37,6 +37,7 @@ def context_tree_scores(docs: DataFrame, train: Column, depth: int = CONTEXT_BYT
     fixed. It sees the UTF-8 bytes with A-Z lower-cased and one end mark, which ``n_bytes``
     includes; a null or empty text is that mark alone. With nothing to learn from, a byte costs
     eight bits.
+    Texts of any length are taken whole, and an empty table gives no rows.
     """
     if not 0 <= depth <= 6:
         raise ValueError("the context must be between 0 and 6 bytes")

@@ -71,6 +71,7 @@ def find_personal_data(docs: DataFrame, disguises: Sequence[Transducer] = DISGUI
     overlap, and one that fails its test is dropped without a retry. A disguised span is one that
     only the normalised text shows; it may overlap plain ones. Null and empty texts have no spans,
     and repeated rows get a result each.
+    Texts of any length are taken whole, and an empty table gives no rows.
     """
     return docs.select("doc_id", _spans(disguises))
 

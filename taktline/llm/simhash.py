@@ -42,6 +42,7 @@ def find_near_duplicates(
     Fingerprints link at ``max_distance`` or fewer differing bits, and a component is named by its
     least id. Texts without words, null ones too, have fingerprint zero and link like any other.
     Repeated rows get a result each. A null id names a component only if it has no other.
+    Texts of any length are taken whole, and an empty table gives no rows.
     """
     members = _group(_fingerprints(docs, shingle_words), max_distance)
     return members.select("doc.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
