@@ -2,6 +2,7 @@
 
 The location remembers its archive. Jobs that need a date's facts, such as a refresh of its
 statistics or a repair, read both tables, so archiving changes no figure and brings no fact back.
+Streams do not, so archive only a location that scheduled runs keep.
 """
 
 from __future__ import annotations

@@ -65,7 +65,8 @@ class LineRegistry:
             .agg(*_spans(), *notes, F.max(CURSOR).alias("left_at"))
         )
 
-        was_moved = ~F.col(CURSOR).eqNullSafe(F.col("left_at"))
+        has_rows = F.coalesce("first_new", "last_seen").isNotNull()
+        was_moved = has_rows & ~F.col(CURSOR).eqNullSafe(F.col("left_at"))
         self._lines = Lookup(
             self._hours.unionByName(cursors.select("line_id", CURSOR), allowMissingColumns=True)
             .groupBy(LINE)
