@@ -50,7 +50,10 @@ LATE_EVENTS = TableSpec(
 
 
 class Backlog:
-    """One pass's work: the windows from each line's starting point on, and their facts."""
+    """One pass's work: the windows from each line's starting point on, and their facts.
+
+    Stored facts from those points on can lie only on the ``dates_in_reach``.
+    """
 
     def __init__(
         self,
@@ -65,26 +68,29 @@ class Backlog:
         self._readings, self.windows = pending.readings, self._taken.windows
         self._facts = describe_facts(self._taken.facts(self._readings), catalog)
         self._dates = {first for first, _ in self._taken.spans}
+        self.dates_in_reach = self._dates | starts.dates
 
-    def add_facts(self, table: Table, **marks: Column) -> DataFrame:
+    def add_facts(self, table: Table, keys: DataFrame | None = None, **marks: Column) -> DataFrame:
         """Append the facts whose key is new, with any further columns; return the keys found there.
 
         Only stored facts from the starting points on can collide. Those are usually one window per
-        line, so the new facts are checked against a broadcast instead of being shuffled.
+        line, so the new facts are checked against a broadcast instead of being shuffled. A caller
+        that has their ``keys`` saves reading them from the table.
         """
         if table.is_empty():
             table.append(self._facts.withColumns(marks))
             # The table now holds just this pass's facts, which saves correlating them again.
             self._facts = table.read()
             return table.read([]).select(*FACTS.key)
-        stored = Lookup(self.within_reach(table).select(*FACTS.key), FACTS.key)
+        keys = table.read(self.dates_in_reach) if keys is None else keys
+        stored = Lookup(self.within_reach(keys), FACTS.key)
         new = stored.join(self._facts, "anti", skewed=False)
         table.append_within(new.withColumns(marks), self._dates)
         return stored.table
 
-    def within_reach(self, table: Table) -> DataFrame:
-        """The facts that are stored now from the starting points on."""
-        return self._starts.due(table.read(self._dates | self._starts.dates), "timestamp_conveyor")
+    def within_reach(self, facts: DataFrame) -> DataFrame:
+        """The keys of those ``facts`` that lie from the starting points on."""
+        return self._starts.due(facts.select(*FACTS.key), "timestamp_conveyor")
 
     def add_new_seconds(self, warehouse: Warehouse) -> None:
         """Like ``add_facts``, but skip each second that its line has stored under any request.

@@ -76,6 +76,7 @@ class LineRegistry:
                 CURSOR,
                 F.coalesce(CURSOR, clock_time(start_day or dt.date.min)).alias("start"),
                 F.col("last_seen").alias("reached"),
+                has_rows.alias("has_rows"),
                 was_moved.alias("was_moved"),
                 (F.isnotnull("first_new") | was_moved | F.lit(afresh)).alias("is_due"),
             ),
@@ -91,6 +92,12 @@ class LineRegistry:
         due = self._lines.table.where("is_due").select("line_id", F.col("start").alias(CURSOR))
         return StartingPoints(due, only_listed=True)
 
+    def not_passed(self, facts: DataFrame) -> DataFrame:
+        """The ``facts`` that a later pass can reach without any line counting as moved."""
+        is_passed = F.col("has_rows") & (F.col("timestamp_conveyor") < F.col(CURSOR))
+        kept = self._lines.join(facts, "left").where(~is_passed.eqNullSafe(True))
+        return kept.select(facts.columns)
+
     def narrow(self, events: PlantEvents) -> PlantEvents:
         """The events without the files and dates that hold nothing pending for a due line."""
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from taktline.jobs.facts import store_cursors
+from taktline.jobs.facts import correlate_events, store_cursors
 from taktline.jobs.full_run import full_processing_run, process_logs
 from taktline.jobs.ledger import LEDGER, Ledger, scheduled_pass_ledger
 from taktline.jobs.passes import Schedule
@@ -120,6 +120,59 @@ def test_two_minutes_cost_the_same_after_one_day_or_a_hundred(spark, tmp_path):
     assert cost_after(1) == cost_after(100)
 
 
+def test_a_pass_costs_no_more_as_the_day_goes_on(spark, tmp_path):
+    plant, schedule, costs, written = Plant(), Schedule(Warehouse(spark)), [], []
+    ledger = Ledger(schedule)
+    plant.cycle(at("06:00"), UNFINISHED, line=2)
+    for hour in range(8, 14):
+        plant.cycle(at(f"{hour:02}:00"))
+        with measured(spark) as cost:
+            schedule.run(*read_inputs(spark, plant.deliver_new(tmp_path)), ledger.enter)
+        # Spark counts each entry in the listing of the log folders as a row.
+        costs.append(cost["read"] - len(data_files(tmp_path)))
+        written.append(data_files(schedule.facts.path))
+    assert costs[-1] == costs[-2] == costs[-3]
+
+    # Line 2 has been idle since the first pass, whose files hold the start of its open cycle.
+    spoil(written[-2])
+    plant.reading(at("06:05"), 59, line=2, logged=at("14:00"))
+    schedule.run(*read_inputs(spark, plant.deliver_new(tmp_path)), ledger.enter)
+    assert rows_of(ledger.table.read([6, 7])) == [
+        (6, 1, 7, 2, 5, 30, 6, at("13:00")),
+        (7, 2, 1, 1, 1, 5, 1, at("06:00")),
+    ]
+
+
+@pytest.mark.parametrize("other_job", ["append", "refresh", "compact", "rewind", "lose", "stop"])
+def test_kept_keys_never_double_or_hide_a_fact(spark, tmp_path, other_job, failing_write):
+    plant, warehouse = Plant(), Warehouse(spark)
+
+    def make_pass():
+        Schedule(warehouse).run(*read_inputs(spark, plant.deliver_new(tmp_path)))
+
+    for time in ("08:00", "09:00", "10:00"):
+        plant.cycle(at(time), UNFINISHED)
+        make_pass()
+    plant.reading(at("10:05"), 59)
+    logs = plant.deliver_new(tmp_path)
+    if other_job == "append":
+        correlate_events(spark, logs, warehouse.root)
+    elif other_job == "refresh":
+        refresh_one_day(spark, logs, warehouse.root, MONDAY)
+    elif other_job == "compact":
+        warehouse.facts.compact()
+    elif other_job == "rewind":
+        columns = "line_id bigint, last_processed_time timestamp_ntz"
+        store_cursors(warehouse.cursors, table(spark, [(1, at("08:00"))], columns))
+    elif other_job == "lose":
+        warehouse.facts.replace(warehouse.facts.read().where("hour(timestamp_conveyor) < 10"))
+    else:
+        with failing_write("line_files", warehouse):
+            make_pass()
+    make_pass()
+    assert_same_rows(warehouse.facts.read(), stated("correlate_events", logs))
+
+
 def test_a_run_lists_only_the_dates_that_it_writes(spark, tmp_path, monkeypatch):
     plant, warehouse = Plant(), Warehouse(spark)
     for times in (("08:00", "+08:00", "++08:00"), ("++08:10",), ("++08:20",)):
@@ -135,7 +188,7 @@ def test_a_run_lists_only_the_dates_that_it_writes(spark, tmp_path, monkeypatch)
                 or load(own, folders),
             )
             process_logs(warehouse, *read_inputs(spark, plant.deliver_new(tmp_path)))
-    small = ("cursors", "daily_statistics", "fact_counts", "line_files")
+    small = ("cursors", "daily_statistics", "fact_counts", "line_files", "open_keys")
     dates = {folder.partition("=")[2] for name, folder in opened if name not in small}
     assert dates == {str(WEDNESDAY)}
     assert_tables_match(warehouse, str(tmp_path))
