@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from taktline.jobs.ledger import Ledger
+from taktline.jobs.lookups import has_code_index, update_code_index
 from taktline.jobs.maintenance import measure_tables, per_table, rows_per_date
 from taktline.jobs.passes import Pass, Schedule, warning_duty
+from taktline.jobs.publishing import publish_changes
 from taktline.jobs.statistics import refresh_outdated
 from taktline.jobs.totals import FACT_COUNTS, FactCounts
 from taktline.jobs.warning_log import WARNINGS
@@ -35,6 +37,8 @@ def process_logs(
 
     def refresh_statistics(_: Pass) -> None:
         refresh_outdated(warehouse, catalog)
+        if has_code_index(warehouse):
+            update_code_index(warehouse)
 
     def count_facts(_: Pass) -> None:
         counts = FactCounts(warehouse)
@@ -57,15 +61,21 @@ def full_processing_run(
     start_day: dt.date | None = None,
     rules: Rules = USUAL_RULES,
     ledger: bool = False,
+    publish: bool = False,
+    prefix: str | None = None,
 ) -> DataFrame:
     """Bring every stored table up to date with the logs; this is the job to schedule.
 
     Lines without a cursor start on ``start_day``, or else at their first request. The result counts
     the stored rows and cycles per table and date, so that the tables can be checked against each
-    other. With ``ledger`` the run also keeps the table of ``scheduled_pass_ledger``.
+    other. With ``ledger`` the run also keeps the table of ``scheduled_pass_ledger``. With
+    ``publish`` it ends by releasing the changed dates of the statistics in catalog tables, named
+    ``prefix`` plus their own name, where reports see each date change all at once.
     """
     warehouse = Warehouse(spark, output_dir, rules)
     process_logs(warehouse, *read_inputs(spark, data_dir), start_day, ledger=ledger)
+    if publish:
+        publish_changes(warehouse, prefix)
     counts = warehouse.open(FACT_COUNTS).read().select("process_date", "row_count", "cycles")
     facts = per_table([warehouse.facts], [counts])
     return facts.unionByName(rows_per_date(warehouse.statistics_tables()))

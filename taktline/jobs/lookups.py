@@ -19,7 +19,7 @@ from taktline import defaults
 from taktline.jobs.statistics import process_statistics
 from taktline.operators.lookup import Lookup, scan_filter
 from taktline.plans.statistics import date_table
-from taktline.sinks.table import TableSpec, by_month
+from taktline.sinks.table import Table, TableSpec, by_month
 from taktline.sinks.warehouse import CYCLE_CODES, Warehouse
 from taktline.workspace import materialize
 
@@ -48,6 +48,11 @@ TRACE_COLUMNS = (
 )
 
 
+def has_code_index(warehouse: Warehouse) -> bool:
+    """Whether the location's process table was ever indexed."""
+    return not Table(warehouse.spark, warehouse.root, CODE_DATES, read_only=True).is_empty()
+
+
 def update_code_index(warehouse: Warehouse) -> None:
     """Index the dates of the process table that have changed since the last time."""
     index, changes = warehouse.open(CODE_DATES), warehouse.processes.changes.reader(CODE_DATES.name)
@@ -98,7 +103,10 @@ def find_cycles(
 
 
 def index_stored_cycles(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Bring the index behind ``trace_cycles`` up to date, and count its entries."""
+    """Bring the index behind ``trace_cycles`` up to date, and count its entries.
+
+    Once a location has this index, ``full_processing_run`` keeps it current.
+    """
     warehouse = Warehouse(spark, output_dir)
     update_code_index(warehouse)
     return warehouse.open(CODE_DATES).read().groupBy("lookup_by").count()

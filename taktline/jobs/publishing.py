@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from taktline.plans.cycles import build_cycles, build_process_rows
 from taktline.plans.statistics import daily_figures, operator_figures, product_figures
 from taktline.rules import USUAL_RULES, Rules
 from taktline.sinks.published import Draft, PublishedTable
+from taktline.sinks.table import Table
 from taktline.sinks.warehouse import DAYS, OPERATORS, PROCESSES, PRODUCTS, Warehouse
 from taktline.sources.logs import PlantEvents
 from taktline.workspace import materialize, output_folder, side_by_side
@@ -47,29 +48,46 @@ class Publication:
     def update(
         self,
         contents: list[DataFrame],
-        dates: Dates = None,
+        dates: Sequence[Dates] = (None,) * 4,
         approve: Callable[[Draft], None] = lambda draft: None,
     ) -> None:
-        """Give the tables these contents: the daily one whole, the others on ``dates`` if given.
+        """Give the tables these contents, each on its own ``dates``, or whole if it has none.
 
         All four are written, and each passed to ``approve``, before the first is released. They are
         released in order, so the process table changes before the product table.
         """
 
-        def write(table: PublishedTable, rows: DataFrame) -> Draft:
+        def write(table: PublishedTable, rows: DataFrame, own_dates: Dates) -> Draft:
             try:
-                draft = table.draft(rows, None if table.spec is DAYS else dates)
+                draft = table.draft(rows, own_dates)
                 approve(draft)
             except Exception as error:
                 logger.error("%s keeps its rows, as its update failed: %s", table.name, error)
                 raise UpdateFailed(table.name) from error
             return draft
 
-        steps = (partial(write, *pair) for pair in zip(self.tables, contents, strict=True))
+        steps = (partial(write, *own) for own in zip(self.tables, contents, dates, strict=True))
         for table, draft in zip(self.tables, side_by_side(self._spark, *steps)):
             table.release(draft)
             logger.info("%s: published %d partitions", table.name, len(draft.changed))
 
+    def copy(self, stored: Sequence[Table], dates: Sequence[Dates]) -> None:
+        """Publish the four ``stored`` tables, each on its own ``dates`` and the daily one whole."""
+        dates = [None if table.spec is DAYS else own for table, own in zip(stored, dates)]
+        self.update([table.read(own) for table, own in zip(stored, dates)], dates)
+
+
+def publish_changes(warehouse: Warehouse, prefix: str | None = None) -> None:
+    """Publish the dates that any job has written since the last time, and read no others.
+
+    Only the location's one writer may call this, since a write still under way would count as done.
+    """
+    stored = warehouse.statistics_tables()
+    readers = [table.changes.reader("published") for table in stored]
+    Publication(warehouse.spark, warehouse.root, prefix).copy(stored, [r.dates for r in readers])
+    for reader in readers:
+        reader.done()
+
 
 def publish_statistics(
     spark: SparkSession, output_dir: str, prefix: str | None = None, dates: Dates = None
@@ -77,11 +95,11 @@ def publish_statistics(
     """Publish a location's stored statistics as catalog tables, and count their rows per date.
 
     Only ``dates``, by default all, are compared with what is published, and only those that differ
-    are written again.
+    are written again. ``full_processing_run`` can do the same for just the dates that it changes.
     """
     tables = Warehouse(spark, output_dir, read_only=True).statistics_tables()
     publication = Publication(spark, output_dir, prefix)
-    publication.update([t.read(None if t.spec is DAYS else dates) for t in tables], dates)
+    publication.copy(tables, [dates] * len(tables))
     return rows_per_date(publication.tables)
 
 
@@ -109,7 +127,7 @@ def publish_statistics_atomically(
 
     Tables without rows first get those of the logs before ``cutoff``. Unless ``skip_failure`` is
     set, the update is then made to fail once with all its rows written, to show that they stay
-    invisible and that a plain retry is enough. ``publish_statistics`` is the job to schedule.
+    invisible and that a plain retry is enough. ``full_processing_run`` is the job to schedule.
     """
     events, catalog = read_inputs(spark, data_dir)
     publication, stages = Publication(spark, output_dir, prefix), []

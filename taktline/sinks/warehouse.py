@@ -88,6 +88,7 @@ OPERATORS = TableSpec(
     key=("operator_code", "start_date", "end_date"),
     partitioning=by_date("start_date"),
     audited=True,
+    tracked=True,
 )
 
 PRODUCTS = TableSpec(
@@ -100,6 +101,7 @@ PRODUCTS = TableSpec(
     key=("product_code", "start_date", "end_date"),
     partitioning=by_date("start_date"),
     audited=True,
+    tracked=True,
 )
 
 

@@ -12,9 +12,9 @@ from taktline.jobs.backfill import backfill_late_dates
 from taktline.jobs.export import publish_table
 from taktline.jobs.facts import correlate_events
 from taktline.jobs.full_run import full_processing_run
-from taktline.jobs.lookups import find_cycles, trace_cycles, update_code_index
-from taktline.jobs.publishing import publish_statistics
-from taktline.jobs.statistics import process_statistics
+from taktline.jobs.lookups import CODE_DATES, find_cycles, trace_cycles, update_code_index
+from taktline.jobs.publishing import publish_changes, publish_statistics
+from taktline.jobs.statistics import operator_statistics, process_statistics
 from taktline.sinks.database import embedded_database
 from taktline.sinks.published import PublishedTable
 from taktline.sinks.table import TableSpec, by_date
@@ -134,6 +134,62 @@ def test_stored_statistics_are_published_with_all_their_columns(spark, data):
         assert_same_rows(shown, stated(stored.spec.name, data["awkward"]))
 
 
+def assert_published(spark, prefix, expected):
+    for name, rows in expected.items():
+        assert_same_rows(spark.table(prefix + name).select(rows.schema.names), rows)
+
+
+def stated_statistics(warehouse, logs):
+    return {own.spec.name: stated(own.spec.name, logs) for own in warehouse.statistics_tables()}
+
+
+def test_a_scheduled_run_that_fails_publishes_nothing(spark, tmp_path, failing_write):
+    plant, warehouse, logs = Plant(), Warehouse(spark), str(tmp_path)
+
+    def run():
+        plant.deliver_new(tmp_path)
+        full_processing_run(spark, logs, warehouse.root, publish=True, prefix="scheduled_")
+
+    plant.cycle(at("08:00"))
+    run()
+    old = stated_statistics(warehouse, logs)
+    plant.cycle(at("09:00"))
+    plant.cycle(at("+09:00"))
+    with failing_write("product_statistics", warehouse):
+        run()
+    assert_published(spark, "scheduled_", old)
+    run()
+    assert_published(spark, "scheduled_", stated_statistics(warehouse, logs))
+
+
+def test_publishing_reads_only_what_some_job_has_changed(spark, tmp_path):
+    plant, warehouse = three_days_stored(spark, tmp_path)
+    expected = stated_statistics(warehouse, str(tmp_path))
+    publish_changes(warehouse, "changed_")
+
+    plant.scan(at("++08:00:05"), ("P2", "OP2", "WO2"))
+    logs = plant.deliver_new(tmp_path)
+    operator_statistics(spark, logs, warehouse.root, [WEDNESDAY])
+    expected["operator_statistics"] = stated("operator_statistics", logs)
+    assert "OP2" in expected["operator_statistics"]["operator_code"].to_pylist()
+    spoil(data_files(warehouse.processes.path) | data_files(warehouse.products.path))
+    spoil(p for p in data_files(warehouse.operators.path) if str(WEDNESDAY) not in p.parent.name)
+    for _ in range(2):
+        publish_changes(warehouse, "changed_")
+        assert_published(spark, "changed_", expected)
+
+
+def test_a_scheduled_run_keeps_an_existing_index_current(spark, tmp_path):
+    plant, warehouse = three_days_stored(spark, tmp_path)
+    assert warehouse.open(CODE_DATES).is_empty()
+    update_code_index(warehouse)
+    plant.cycle(at("++09:00"), labels=("P1", "OP2", "WO1"))
+    full_processing_run(spark, plant.deliver_new(tmp_path), warehouse.root)
+    entries = warehouse.open(CODE_DATES).read().where("code = 'OP2'")
+    assert rows_of(entries) == [("operator", "OP2", WEDNESDAY)]
+    assert warehouse.processes.changes.reader(CODE_DATES.name).dates == set()
+
+
 def test_a_database_copy_loses_the_dates_that_were_emptied(spark):
     stored = Warehouse(spark).open(NOTES)
     with embedded_database(spark) as database:
