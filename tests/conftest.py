@@ -76,6 +76,11 @@ def failing_write() -> Iterator[Callable]:
         yield expect_failure
 
 
+@pytest.fixture
+def quiet_session() -> None:
+    """Keeps a test that compares exact costs from running beside others."""
+
+
 # On inputs this small Spark mostly plans on one thread, so overlapping tests saves many minutes.
 # Tests run side by side if they need only harmless fixtures, or beyond those the same shared ones.
 _HARMLESS = {"spark", "data", "failing_write", "tmp_path", "tmp_path_factory", "request"}

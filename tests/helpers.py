@@ -13,6 +13,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from taktline.plain_sql import plain_sql
@@ -78,7 +79,14 @@ def measured(spark) -> Iterator[Counter]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    for number in {stage for job in jobs for stage in job.stageIds}:
+        try:
+            stage = store.lastStageAttempt(number)
+        except Py4JJavaError as error:
+            # Once its history is full, Spark first forgets the skipped stages, which did no work.
+            if "NoSuchElementException" not in str(error):
+                raise
+            continue
         cost.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
 
 

@@ -116,6 +116,7 @@ def test_new_rules_or_a_changed_catalog_call_for_an_audit(spark, tmp_path):
 
 
 @pytest.mark.parametrize("located", ["by_passes", "by_partitions"])
+@pytest.mark.usefixtures("quiet_session")
 def test_an_old_date_reads_later_ones_only_for_lines_that_are_still_open(spark, tmp_path, located):
     def cost_after(days):
         plant, folder, schedule = Plant(), tmp_path / str(days), Schedule(Warehouse(spark))

@@ -92,6 +92,7 @@ def test_refreshing_a_day_reports_the_date_that_a_cycle_left(spark, tmp_path, ca
     assert cycles_by_date(warehouse) == {MONDAY: 1, TUESDAY: 1}
 
 
+@pytest.mark.usefixtures("quiet_session")
 def test_two_minutes_cost_the_same_after_one_day_or_a_hundred(spark, tmp_path):
     def cost_after(days):
         plant, folder, schedule = Plant(), tmp_path / str(days), Schedule(Warehouse(spark))
@@ -120,6 +121,7 @@ def test_two_minutes_cost_the_same_after_one_day_or_a_hundred(spark, tmp_path):
     assert cost_after(1) == cost_after(100)
 
 
+@pytest.mark.usefixtures("quiet_session")
 def test_a_pass_costs_no_more_as_the_day_goes_on(spark, tmp_path):
     plant, schedule, costs, written = Plant(), Schedule(Warehouse(spark)), [], []
     ledger = Ledger(schedule)
