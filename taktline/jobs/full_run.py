@@ -35,13 +35,13 @@ def process_logs(
     they are recovered from the facts. The facts' totals are reported before and after.
     """
 
-    def refresh_statistics(_: Pass) -> None:
-        refresh_outdated(warehouse, catalog)
+    def refresh_statistics(work: Pass) -> None:
+        refresh_outdated(warehouse, catalog, work.additions)
         if has_code_index(warehouse):
             update_code_index(warehouse)
 
-    def count_facts(_: Pass) -> None:
-        counts = FactCounts(warehouse)
+    def count_facts(work: Pass) -> None:
+        counts = FactCounts(warehouse, work)
         counts.save()
         counts.report("end")
 

@@ -1,7 +1,8 @@
 """Keep the four statistics tables up to date.
 
-A date is always recomputed as a whole. Its stored rows are updated in place and keep their
-``created_at``, and rows that late events have made obsolete are dropped. Other dates are kept.
+A date's figures are always recomputed from all its cycles. Its stored rows are updated in place and
+keep their ``created_at``, and rows that late events have made obsolete are dropped. Other dates are
+kept.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from taktline import defaults
 from taktline.functions.clock import date_literal, on_dates
+from taktline.jobs.additions import Additions
 from taktline.jobs.cycle_dates import Placement
 from taktline.jobs.file_index import with_file_index
 from taktline.jobs.passes import Schedule
@@ -32,7 +34,7 @@ from taktline.plans.statistics import (
     product_figures,
 )
 from taktline.rules import USUAL_RULES, Rules
-from taktline.sinks.journal import ChangeReader
+from taktline.sinks.journal import ChangeReader, Note
 from taktline.sinks.table import Table
 from taktline.sinks.warehouse import ARCHIVED_FACTS, Warehouse
 from taktline.workspace import side_by_side
@@ -45,21 +47,27 @@ def unrefreshed(warehouse: Warehouse) -> ChangeReader:
     return warehouse.facts.changes.reader("statistics", ignoring=ARCHIVED_FACTS.name)
 
 
-def refresh_outdated(warehouse: Warehouse, catalog: ProductCatalog) -> None:
+def refresh_outdated(
+    warehouse: Warehouse, catalog: ProductCatalog, additions: Additions | None = None
+) -> None:
     """Bring the four tables and the stored cycles in line with the dates whose facts have changed.
 
     Facts are never retracted by a pass, so a late request can leave a scan's facts on both sides of
     midnight. The scan then counts on the later date alone, and the date it has left is redone too.
+
+    A pass names its ``additions``. Where the stored cycles lack only those, they are merged in, and
+    the date's earlier facts are not read.
     """
-    changes = unrefreshed(warehouse)
+    changes, rules = unrefreshed(warehouse), str(warehouse.rules)
     dates = changes.dates
+    marks = changes.saved.get("marks", {}) if changes.saved.get("rules") == rules else {}
     if dates is None or warehouse.cycles.is_empty():
         tables = filter(None, (warehouse.facts, warehouse.archive(), warehouse.cycles))
-        dates = {date for table in tables for date in table.dates()}
+        dates, marks = {date for table in tables for date in table.dates()}, {}
     if not dates:
         return
     while True:
-        cycles = build_stored_cycles(warehouse.all_facts(dates), warehouse.rules)
+        cycles = _current_cycles(warehouse, dates, additions, marks)
         placement = Placement(warehouse, cycles, dates)
         if not placement.earlier:
             break
@@ -74,7 +82,19 @@ def refresh_outdated(warehouse: Warehouse, catalog: ProductCatalog) -> None:
         lambda: _refresh_details(warehouse, cycles, catalog, dates),
         lambda: warehouse.cycles.replace(cycles, dates),
     )
-    changes.done()
+    changes.done(rules=rules, marks=additions.marks(marks, dates) if additions else {})
+
+
+def _current_cycles(
+    warehouse: Warehouse, dates: set[dt.date], additions: Additions | None, marks: Note
+) -> DataFrame:
+    """The cycles of the stored facts of these dates. The ``marks`` say which are stored already."""
+    continued = additions.continued(marks) & dates if additions else set()
+    facts = warehouse.all_facts(dates - continued)
+    if not continued:
+        return build_stored_cycles(facts, warehouse.rules)
+    facts = facts.union(additions.scan(continued).select(facts.columns))
+    return build_stored_cycles(facts, warehouse.rules, warehouse.cycles.read(continued))
 
 
 def refresh_calendar(days: Table, totals: DataFrame, changed: Collection[dt.date]) -> None:

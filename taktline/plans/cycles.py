@@ -49,17 +49,25 @@ def build_cycles(facts: DataFrame, rules: Rules = USUAL_RULES) -> DataFrame:
     return _with_spans(facts.groupBy(*window).agg(*_fact_measures(rules)))
 
 
-def build_stored_cycles(facts: DataFrame, rules: Rules = USUAL_RULES) -> DataFrame:
+def build_stored_cycles(
+    facts: DataFrame, rules: Rules = USUAL_RULES, begun: DataFrame | None = None
+) -> DataFrame:
     """``build_cycles`` for a table that only ever gains facts.
 
     There a late row can leave one scan under two requests or with two sets of labels. All facts of
     a scan and date still make one cycle, with the least request time and labels. Of several dates
     the scan belongs to the latest, whose request is the nearest to it.
+
+    Cycles that other facts have ``begun`` stand in for those, which need not be read again.
     """
     least = [F.min(name).alias(name) for name in ("timestamp_conveyor", *SCAN_LABELS)]
-    scans = facts.groupBy("line_id", "process_date", "code_timestamp")
+    scan = ["line_id", "process_date", "code_timestamp"]
+    cycles = facts.groupBy(scan).agg(*least, *_fact_measures(rules))
+    if begun is not None:
+        parts = cycles.union(begun.select(cycles.columns))
+        cycles = parts.groupBy(scan).agg(*least, *_merged_measures()).select(cycles.columns)
     latest = F.max("process_date").over(Window.partitionBy("line_id", "code_timestamp"))
-    cycles = scans.agg(*least, *_fact_measures(rules)).withColumn("latest", latest)
+    cycles = cycles.withColumn("latest", latest)
     return _with_spans(cycles.where("process_date = latest").drop("latest"))
 
 
@@ -102,6 +110,13 @@ def _fact_measures(rules: Rules) -> list[Column]:
     )
 
 
+def _merged_measures() -> list[Column]:
+    """The ``_fact_measures`` of a cycle, from those of the parts that its facts came in."""
+    merges = dict.fromkeys(("first_equipment", *MILESTONE_BITS, "fresh_start"), F.min)
+    merges |= {"equipment_records_count": F.sum, "last_equipment": F.max, "is_completed": F.max}
+    return [merge(name).alias(name) for name, merge in merges.items()]
+
+
 def _with_spans(cycles: DataFrame) -> DataFrame:
     close = F.coalesce("process_end", "last_equipment")
     return cycles.withColumns(
