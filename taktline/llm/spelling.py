@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.documents import whole_text
+from taktline.functions.columns import named
+from taktline.llm.documents import gaps, identity, keyed_rows, let, rewrite_texts, whole_text
 from taktline.llm.edit_scan import SortedLists
 from taktline.operators.lookup import Lookup
 from taktline.workspace import materialize_as_table, materialize_measuring
@@ -40,10 +41,7 @@ def letter_runs(docs: DataFrame, pattern: str = LETTER_RUN) -> DataFrame:
     Texts of any length are read whole. A null text has no words, and a repeated row counts again.
     """
     run = F.explode(F.regexp_extract_all(whole_text(), F.lit(pattern), 0)).alias("word")
-    is_ascii = F.octet_length("word") == F.length("word")
-    by_letter = F.translate("word", string.ascii_uppercase, string.ascii_lowercase)
-    lowered = F.when(is_ascii, F.lower("word")).otherwise(by_letter)
-    return docs.select("doc_id", run).withColumn("word", lowered)
+    return docs.select("doc_id", run).withColumn("word", _lowered("word"))
 
 
 def group_spellings(
@@ -79,6 +77,56 @@ def group_spellings(
     return rooted.select("word", "form", root, "n", "n_near", "form_n")
 
 
+def respell(docs: DataFrame, groups: DataFrame, pattern: str = LETTER_RUN) -> DataFrame:
+    """All rows, with each ``word`` of the ``groups`` replaced by its ``root``.
+
+    A word in capitals or with a capital first keeps that in A-Z, and all else in a text stays as it
+    is. Counts cannot tell a slip from a rare word, so pass only the groups that are to be merged.
+
+    Texts of any length are rewritten whole. Null and empty texts, repeated rows and further columns
+    pass through, but for ``n_chars``, which follows the text. Of several roots a word takes the
+    least. An empty table gives an empty table.
+    """
+    roots = groups.where("word != root").groupBy("word").agg(F.min("root").alias("root"))
+    found = F.posexplode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("place", "run")
+    runs = docs.select(identity(), whole_text()).select("doc", found)
+    variants = Lookup(roots, ["word"]).join(runs.withColumn("word", _lowered("run")))
+
+    # A text is cut into pieces, in which the runs alternate with what lies between them.
+    start = 2 * F.col("place") + 1
+    change = F.struct(*named(start=start, end=start + 1, word=_in_case_of("run", "root")))
+    changes = variants.groupBy("doc").agg(F.sort_array(F.collect_set(change)).alias("spans"))
+
+    def rewrite(text: Column, spans: Column) -> Column:
+        def join_pieces(pieces: Column) -> Column:
+            def up_to(gap: Column, span: Column) -> Column:
+                return F.concat_ws("", F.slice(pieces, gap.start + 1, gap.size), span.word)
+
+            return F.concat_ws("", F.zip_with(gaps(spans, F.size(pieces)), spans, up_to))
+
+        between, words = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), 0)
+        pairs = F.zip_with(between, words, lambda before, word: F.array(before, word))
+        return let(F.flatten(pairs), join_pieces)
+
+    return rewrite_texts(Lookup(changes, ["doc"]).join(keyed_rows(docs), "left"), rewrite)
+
+
+def _lowered(word: str) -> Column:
+    is_ascii = F.octet_length(word) == F.length(word)
+    by_letter = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii, F.lower(word)).otherwise(by_letter)
+
+
+def _in_case_of(model: str, word: str) -> Column:
+    raised = F.translate(word, string.ascii_lowercase, string.ascii_uppercase)
+    capitalised = F.overlay(word, F.left(raised, F.lit(1)), 1)
+    return (
+        F.when(F.col(model).rlike(r"^\P{Ll}+$"), raised)
+        .when(F.col(model).rlike(r"^\p{Lu}"), capitalised)
+        .otherwise(F.col(word))
+    )
+
+
 def _neighbours(vocabulary: DataFrame) -> DataFrame:
     """Per word and list in which it has near words, their number and the ``best`` of them."""
     cores = vocabulary.sparkSession.sparkContext.defaultParallelism

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import product
 
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from taktline.llm import spelling
 from taktline.llm.edit_scan import SortedLists
-from taktline.llm.spelling import group_spellings, letter_runs
+from taktline.llm.spelling import LETTER_RUN, group_spellings, letter_runs, respell
 from tests.helpers import rows_of, table
 from tests.llm.corpora import documents, odd_texts
 
@@ -107,3 +108,30 @@ def test_odd_documents(spark):
     ]
     assert group_spellings(letter_runs(docs.limit(0))).isEmpty()
     assert group_spellings(table(spark, [(None, 1)] * 3, "word string, n int")).isEmpty()
+
+
+def test_respelling_keeps_capitals_and_all_that_lies_between_the_words(spark):
+    # The misspellings are made up for the test.
+    texts = [(1, "conveyor " * 12), (2, "Convyor,CONVYOR\n\U0001f600convyor2 convyors; convyor")]
+    docs = documents(spark, texts)
+    mended = "Conveyor,CONVEYOR\n\U0001f600conveyor2 convyors; conveyor"
+    found = respell(docs, group_spellings(letter_runs(docs)))
+    assert rows_of(found) == rows_of(documents(spark, [texts[0], (2, mended)]))
+
+
+def test_respelling_equals_a_substitution_on_odd_and_long_texts(spark):
+    rng, roots = random.Random(4), {"one": "once", "añe": "añejo", "any": "an", "text": "one"}
+    pieces = [*roots, "other", " ", ", ", "\n", "7", "\U0001f600"]
+    texts = [(n, "".join(rng.choices(pieces, k=n))) for n in (*range(1, 40), 200_000)]
+    texts += [(1, "any one"), *odd_texts(100)]
+    idle = [("one", "ones"), ("one", "once"), ("other", "other"), ("other", None), (None, "one")]
+    groups = table(spark, [*roots.items(), *idle], "word string, root string")
+
+    def mend(text):
+        return text and re.sub(LETTER_RUN, lambda run: roots.get(run[0], run[0]), text)
+
+    docs = documents(spark, texts)
+    expected = documents(spark, [(n, mend(text)) for n, text in texts])
+    assert rows_of(respell(docs, groups)) == rows_of(expected)
+    assert rows_of(respell(docs, groups.limit(0))) == rows_of(docs)
+    assert respell(docs.limit(0), groups).isEmpty()
