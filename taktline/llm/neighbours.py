@@ -54,6 +54,24 @@ def build_index(
     return materialize_as_table(shards.groupBy("shard").applyInArrow(build, INDEX_COLUMNS))
 
 
+def extend_index(
+    index: DataFrame, embeddings: DataFrame, shape: Shape = Shape(), shard_rows: int = SHARD_ROWS
+) -> DataFrame:
+    """The index with the rows whose id it lacks. An id that it has keeps its vector.
+
+    The new rows get shards of their own. They take in the last shard if that is under half full, so
+    many small additions do not leave many small shards. No other graph is built again.
+    """
+    members = _members(index)
+    last = members.groupBy("shard").count().agg(F.max(F.struct("shard", "count"))).first()[0]
+    kept = last["shard"] + (2 * last["count"] >= shard_rows) if last else 0
+    offered = _searchable(embeddings).toDF("vec_id", "embedding")
+    new = offered.join(members.select("vec_id").hint("merge"), "vec_id", "anti")
+    shard = F.col("shard")
+    added = build_index(new.union(members.where(shard >= kept).drop("shard")), shape, shard_rows)
+    return index.where(shard < kept).unionByName(added.withColumn("shard", shard + kept))
+
+
 def search_index(
     index: DataFrame, queries: DataFrame, count: int = 20, beam: int = 160, *, own_id: bool = False
 ) -> DataFrame:
@@ -96,6 +114,53 @@ def search_index(
     return best_of(found, ["query_id"], count).select("query_id", "rank", "vec_id", "score")
 
 
+def measure_recall(
+    index: DataFrame, queries: DataFrame, count: int = 20, beam: int = 160
+) -> DataFrame:
+    """Per ``query_id`` the share of its true neighbours that a search with this ``beam`` finds.
+
+    The queries are also scored against every indexed row, so choose a beam on a modest set of them.
+    A row that ties with the last true neighbour counts as one. The ``recall`` is ``n_found`` over
+    ``n_true``; a query with no other row in the index has no result.
+    """
+
+    def score_all(block: pa.Table, part: pa.Table) -> pa.Table:
+        asked, vectors = matrices(block, part)
+        query_ids, ids = block["vec_id"].to_numpy(), part["vec_id"].to_numpy()
+        taken = min(count + 1, len(part))
+
+        def nearest(batch: slice) -> pa.Table:
+            best = np.argpartition(asked[batch] @ vectors.T, -taken)[:, -taken:]
+            query, row = np.repeat(np.arange(len(best)), taken), best.ravel()
+            score = _inner_products(asked[batch], query, vectors, row)
+            hits = query_ids[batch][query], ids[row], score
+            return _best_hits(*(side[hits[0] != hits[1]] for side in hits), count)
+
+        firsts = range(0, len(block), _QUERIES_AT_ONCE)
+        return pa.concat_tables(nearest(slice(n, n + _QUERIES_AT_ONCE)) for n in firsts)
+
+    scored = meet(
+        deal(_searchable(queries), BLOCK_QUERIES),
+        deal(_members(index).selectExpr("vec_id", "embedding AS vector"), SHARD_ROWS),
+        score_all,
+        "query_id long, vec_id long, score double",
+    )
+    true = best_of(scored, ["query_id"], count).groupBy("query_id")
+    true = true.agg(F.count("*").alias("n_true"), F.min("score").alias("least"))
+    found = search_index(index, queries, count, beam).hint("merge")
+    return (
+        true.join(found, "query_id", "left")
+        .groupBy("query_id", "n_true")
+        .agg(F.count_if(F.col("score") >= F.col("least")).alias("n_found"))
+        .withColumn("recall", F.col("n_found") / F.col("n_true"))
+    )
+
+
+def _members(index: DataFrame) -> DataFrame:
+    """The indexed rows as embeddings, after their ``shard``."""
+    return index.selectExpr("shard", "explode(vec_ids) AS vec_id", "vector AS embedding")
+
+
 def _searchable(embeddings: DataFrame) -> DataFrame:
     return usable_vectors(embeddings).where(F.exists("vector", lambda component: component != 0))
 
