@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taktline.jobs.ledger import Ledger
 from taktline.jobs.lookups import has_code_index, update_code_index
-from taktline.jobs.maintenance import measure_tables, per_table, rows_per_date
+from taktline.jobs.maintenance import measure_tables, per_table
 from taktline.jobs.passes import Pass, Schedule, warning_duty
 from taktline.jobs.publishing import publish_changes
 from taktline.jobs.statistics import refresh_outdated
-from taktline.jobs.totals import FACT_COUNTS, FactCounts
+from taktline.jobs.totals import FACT_COUNTS, FactCounts, count_statistics
 from taktline.jobs.warning_log import WARNINGS
 from taktline.plans.catalog import ProductCatalog
 from taktline.plans.correlation import read_inputs
@@ -78,7 +78,7 @@ def full_processing_run(
         publish_changes(warehouse, prefix)
     counts = warehouse.open(FACT_COUNTS).read().select("process_date", "row_count", "cycles")
     facts = per_table([warehouse.facts], [counts])
-    return facts.unionByName(rows_per_date(warehouse.statistics_tables()))
+    return facts.unionByName(count_statistics(warehouse))
 
 
 def table_size_report(

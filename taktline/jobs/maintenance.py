@@ -37,15 +37,15 @@ def _cycle_count(spec: TableSpec) -> Column:
     return F.count("*")
 
 
+def count_per_date(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """The ``row_count`` and ``cycles`` of each date among some rows of a data table."""
+    dates = rows.groupBy(F.col(spec.date_column).alias("process_date"))
+    return dates.agg(*named(row_count=F.count("*"), cycles=_cycle_count(spec)))
+
+
 def rows_per_date(tables: Sequence[AnyTable]) -> DataFrame:
     """The stored rows and the cycles behind them per table and date, to reconcile the tables."""
-    counts = (
-        table.scan()
-        .groupBy(F.col(table.spec.date_column).alias("process_date"))
-        .agg(*named(row_count=F.count("*"), cycles=_cycle_count(table.spec)))
-        for table in tables
-    )
-    return per_table(tables, counts)
+    return per_table(tables, (count_per_date(table.spec, table.scan()) for table in tables))
 
 
 def measure_tables(tables: Sequence[Table]) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from taktline.jobs.additions import MARKED_DATES, Additions
 from taktline.jobs.full_run import full_processing_run
+from taktline.jobs.maintenance import rows_per_date
 from taktline.jobs.passes import Schedule
+from taktline.jobs.totals import count_statistics
 from taktline.plans.correlation import read_facts, read_inputs
 from taktline.plans.cycles import build_stored_cycles
 from taktline.rules import USUAL_RULES
@@ -77,6 +79,29 @@ def test_other_rules_judge_a_changed_date_whole(spark, tmp_path):
     assert rows_of(warehouse.cycles.read().select("is_completed")) == [(0,), (0,)]
 
 
+def test_the_counts_of_a_run_read_no_statistics_of_unchanged_dates(spark, tmp_path):
+    plant, warehouse = Plant(), Warehouse(spark)
+    for time in ("08:00", "+08:00", "++08:00"):
+        plant.cycle(at(time))
+    full_processing_run(spark, plant.deliver_new(tmp_path), warehouse.root)
+    plant.cycle(at("++09:00"))
+    full_processing_run(spark, plant.deliver_new(tmp_path), warehouse.root)
+    spoil(path for path in data_files(warehouse.root) if f"date={TUESDAY}" in str(path))
+    plant.cycle(at("++10:00"))
+    logs = plant.deliver_new(tmp_path)
+    counts = full_processing_run(spark, logs, warehouse.root)
+    assert_same_rows(counts, stated("full_processing_run", logs))
+
+
+def test_kept_counts_follow_another_jobs_write_even_after_a_stop(spark, tmp_path, failing_write):
+    _, warehouse = one_open_cycle(spark, tmp_path)
+    warehouse.operators.replace(warehouse.operators.read([]), [MONDAY])
+    with failing_write("statistics_counts", warehouse):
+        count_statistics(warehouse)
+    counts = rows_of(count_statistics(warehouse))
+    assert len(counts) == 7 and counts == rows_of(rows_per_date(warehouse.statistics_tables()))
+
+
 def test_cycles_do_not_depend_on_the_parts_that_their_facts_come_in(spark, data):
     facts = read_facts(spark, data["awkward"])
     facts = materialize(facts.withColumn("process_date", F.to_date("timestamp_conveyor")))
