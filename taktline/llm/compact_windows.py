@@ -138,7 +138,7 @@ def _distinct(shingles: np.ndarray, span: int) -> np.ndarray:
     keys.sort()
     steps = keys[1:] - keys[:-1]
     if not len(recurs := np.flatnonzero(steps < span)):
-        return np.full(size - span + 1, span)
+        return np.full(size - span + 1, span * width)
     place = keys[recurs] & (2**31 - 1)
     enters = np.bincount(np.maximum(place + steps[recurs] - span + 1, 0), minlength=size + 1)
     leaves = np.bincount(place + 1, minlength=size + 1)

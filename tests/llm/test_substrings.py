@@ -171,6 +171,13 @@ def test_similar_runs_are_those_of_the_shingle_sets(ours, theirs):
     ]
 
 
+def test_passages_that_share_no_shingle_are_not_similar():
+    ours = np.arange(20, dtype=np.uint32)
+    unrelated, far_apart = ours + 100, np.roll(ours, 10)
+    for theirs in (unrelated, far_apart):
+        assert list(similar_runs(ours, theirs, span=6, least=0.6)) == []
+
+
 def test_filled_in_forms_have_few_candidates_each_and_their_repeats_are_found(spark, monkeypatch):
     compare, compared = substrings._compare, []
     monkeypatch.setattr(
