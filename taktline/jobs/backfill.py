@@ -42,7 +42,12 @@ from taktline.sinks.table import Table
 from taktline.sinks.warehouse import FACTS, Warehouse
 from taktline.sources.arrivals import Arrivals
 from taktline.sources.logs import PlantEvents
-from taktline.workspace import materialize, materialize_measuring, side_by_side
+from taktline.workspace import (
+    materialize,
+    materialize_as_table,
+    materialize_measuring,
+    side_by_side,
+)
 
 LINE_DAY = ["line_id", "process_date"]
 
@@ -127,7 +132,8 @@ class Repair:
     """The true facts of the lines and ``dates`` on which the stored ones are wrong.
 
     They are sought among some dates, among suspect lines and dates, or else everywhere. One digest
-    per line and date finds them, so only their facts are kept and compared.
+    per line and date finds them, so only their facts are compared. Suspects are likely to be wrong,
+    so they are correlated once and kept. A wider search keeps nothing, and redoes the wrong ones.
     """
 
     def __init__(
@@ -151,21 +157,27 @@ class Repair:
             windows, stored = suspects.join(windows, "semi"), suspects.join(stored, "semi")
 
         def true_facts(chosen: WindowSelection) -> DataFrame:
-            return _dated(describe_facts(chosen.facts(readings), catalog).select(FACTS.names))
+            return describe_facts(chosen.facts(readings), catalog).select(FACTS.names)
 
         examined = WindowSelection.of(windows)
-        unequal = _unequal_line_days(stored, true_facts(examined))
+        true = true_facts(examined)
+        true = _dated(materialize_as_table(true) if suspects and dates else true)
+        unequal = _unequal_line_days(stored, true)
         self._scope = Lookup(unequal, LINE_DAY, dates=F.collect_set("process_date"))
         self.dates = self._scope.measured["dates"]
         self._corrected = warehouse.all_facts([])
-        if self.dates:
+        if self.dates and suspects:
+            self._corrected = self._scope.join(true, "semi")
+        elif self.dates:
             wrong = WindowSelection.of(self._scope.join(examined.windows, "semi"))
-            self._corrected = materialize(true_facts(wrong))
+            self._corrected = materialize(_dated(true_facts(wrong)))
 
     def changes(self) -> DataFrame:
         """Per line and date, the facts that ``store`` will add, remove and change."""
         wrong = self._scope.join(self._warehouse.all_facts(self.dates), "semi")
-        versions = _versions(wrong, self._corrected, [*FACTS.key, "process_date"])
+        key, content = [*FACTS.key, "process_date"], row_hash(FACTS.names)
+        old = wrong.select(*key, content.alias("old"))
+        versions = old.join(self._corrected.select(*key, content.alias("new")), key, "full")
         counts = named(**_changes("facts"), facts_after=F.count("new"))
         return materialize(versions.groupBy(LINE_DAY).agg(*counts))
 

@@ -10,7 +10,7 @@ from taktline.jobs.file_index import with_file_index
 from taktline.jobs.full_run import full_processing_run
 from taktline.jobs.ingest import ingest_source_logs
 from taktline.jobs.passes import Schedule
-from taktline.plans.correlation import correlate, read_inputs
+from taktline.plans.correlation import WindowSelection, correlate, read_inputs
 from taktline.rules import Rules
 from taktline.sinks.warehouse import Warehouse
 from taktline.sources.logs import PlantEvents
@@ -153,3 +153,13 @@ def test_a_rerun_of_the_correlation_does_not_shuffle_the_stored_keys(spark, tmp_
     logs = plant.write(tmp_path / "history")
     stored = correlate_events(spark, logs, warehouse.root)
     assert_same_rows(stored, stated("correlate_events", logs))
+
+
+def test_a_repair_correlates_its_suspects_once(spark, tmp_path, monkeypatch):
+    plant, warehouse = Plant(), Warehouse(spark)
+    Schedule(warehouse).run(*read_inputs(spark, daily_files(plant, tmp_path, range(2))))
+    plant.reading(at("+08:05"), 59)
+    facts, calls = WindowSelection.facts, []
+    monkeypatch.setattr(WindowSelection, "facts", lambda *given: calls.append(1) or facts(*given))
+    changes = backfill_late_dates(spark, plant.deliver_new(tmp_path), warehouse.root)
+    assert rows_of(changes) == [(1, TUESDAY, 1, 0, 0, 5)] and len(calls) == 1
