@@ -166,3 +166,13 @@ def test_tables_are_ranked_by_size_then_name(spark, notes, tmp_path):
     size = round(sum(path.stat().st_size for path in data_files(large.path)) / 2**20, 2)
     report = [tuple(row) for row in measure_tables([notes, large, empty]).collect()]
     assert report == [("z", 20_000, size, 1), ("e", 0, 0.0, 2), ("notes", 3, 0.0, 3)]
+
+
+def test_an_overwrite_names_its_folders_without_formatting_each_row(
+    notes, rows, monkeypatch, capsys
+):
+    save = notes._save
+    monkeypatch.setattr(notes, "_save", lambda rows, *how: rows.explain() or save(rows, *how))
+    notes.replace(rows((MONDAY, "b", "second", 6)), [MONDAY, TUESDAY])
+    assert "collect_set(struct(day, day#" in capsys.readouterr().out
+    assert rows_of(notes.read()) == [(MONDAY, "b", "second", 6)]
