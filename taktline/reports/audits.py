@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from taktline.functions.clock import on_dates
 from taktline.functions.columns import named
+from taktline.operators.spread import spread
 from taktline.operators.timeline import RawRows
 from taktline.plans.catalog import ProductCatalog
 from taktline.plans.correlation import (
@@ -28,6 +29,9 @@ from taktline.plans.cycles import (
 from taktline.rules import USUAL_RULES, Rules
 from taktline.sources.logs import READINGS, REQUESTS, SCANS, PlantEvents
 
+# Readings are first counted in lots of about this many, so that no task gets all of a stuck clock's.
+_LOT_ROWS = 10_000
+
 
 def unmatched_requests(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """List the windows in which nothing was scanned, and how many seconds of readings they hold.
@@ -147,11 +151,7 @@ def equipment_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     ``rows_read``.
     """
     requests, scans = REQUESTS.read_events(spark, data_dir), SCANS.read_events(spark, data_dir)
-    seconds = (
-        READINGS.read(spark, data_dir)
-        .groupBy("line_id", READINGS.event_time().alias("event_time"))
-        .agg(*named(rows=F.count("*"), records=F.count_distinct("record_id")))
-    )
+    seconds = _count_per_second(READINGS.read(spark, data_dir))
     timed, in_window, scanned = map(F.isnotnull, ("event_time", "window_end", "code_timestamp"))
     records = F.col("records")
     shares = {
@@ -170,6 +170,21 @@ def equipment_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _count_per_second(readings: DataFrame) -> DataFrame:
+    """Per line and ``event_time``, null included, its ``rows`` and its distinct ``records``."""
+    size, second = readings.count(), ["line_id", "event_time"]
+    lot = F.pmod(F.xxhash64("record_id"), F.lit(size // _LOT_ROWS + 1))
+    lots = readings.withColumns({"event_time": READINGS.event_time(), "lot": lot})
+    return (
+        spread(lots, ["lot"], size)
+        .groupBy(*second, "lot")
+        .agg(*named(rows=F.count("*"), records=F.count_distinct("record_id")))
+        .transform(spread, second, size)
+        .groupBy(second)
+        .agg(*named(rows=F.sum("rows"), records=F.sum("records")))
+    )
+
+
 def unknown_product_codes(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """List the scanned codes that are not in the catalog, with how often and when they were seen.
 

@@ -69,7 +69,10 @@ def data_files(folder: Path | str) -> set[Path]:
 
 @contextmanager
 def measured(spark) -> Iterator[Counter]:
-    """Afterwards, the rows that the Spark jobs started inside have ``read`` and ``shuffled``."""
+    """Afterwards, the rows that the Spark jobs started inside have ``read`` and ``shuffled``.
+
+    ``per_task`` is the greatest number of shuffled rows that a stage's tasks got on average.
+    """
     context, group, cost = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setJobGroup(group, "measured")
     try:
@@ -88,6 +91,8 @@ def measured(spark) -> Iterator[Counter]:
                 raise
             continue
         cost.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        per_task = stage.shuffleReadRecords() // max(stage.numTasks(), 1)
+        cost["per_task"] = max(cost["per_task"], per_task)
 
 
 def spoil(files: Iterable[Path]) -> None:
