@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import named
+from taktline.operators.spread import spread
 from taktline.plans.catalog import apply_edits
 from taktline.sinks.table import TableSpec, by_date, by_hash, by_month
 from taktline.sinks.warehouse import Warehouse
@@ -39,6 +40,7 @@ def clean_table(log: Log) -> TableSpec:
 
 def count_copies(log: Log, rows: DataFrame) -> DataFrame:
     """Each distinct raw row with its number of ``copies`` and its ``event_time``, if usable."""
+    rows = spread(rows, [log.id_column, "logged_at"], rows.count())
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     return distinct.withColumn("event_time", log.event_time())
 

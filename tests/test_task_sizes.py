@@ -4,8 +4,10 @@ import datetime as dt
 
 import pytest
 
+from taktline.jobs.ingest import count_copies, profile_logs
 from taktline.operators import spread
 from taktline.reports import audits
+from taktline.sources.logs import ALL_LOGS
 from tests.helpers import assert_same_rows, measured, stated
 from tests.plants import Plant, at
 
@@ -30,3 +32,11 @@ def test_readings_are_accounted_for_in_small_tasks(spark, logs, monkeypatch):
         found = audits.equipment_row_accounting(spark, logs).toArrow()
     assert_same_rows(found, stated("equipment_row_accounting", logs))
     assert cost["per_task"] <= ROWS_PER_TASK
+
+
+def test_copies_of_log_rows_are_counted_in_small_tasks(spark, logs):
+    with measured(spark) as cost:
+        counted = [(log, count_copies(log, log.read(spark, logs))) for log in ALL_LOGS]
+        found = profile_logs(counted).toArrow()
+    assert_same_rows(found, stated("ingest_source_logs", logs))
+    assert cost["per_task"] <= ROWS_PER_TASK
