@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from taktline import defaults
 from taktline.functions.clock import date_literal
-from taktline.functions.columns import named, row_hash
+from taktline.functions.columns import named
 from taktline.jobs.full_run import process_logs
+from taktline.operators.difference import missing_from
 from taktline.operators.lookup import Lookup
 from taktline.plans.correlation import LINE, read_inputs
 from taktline.plans.cursors import CURSOR, latest_requests
@@ -58,9 +59,8 @@ def archive_facts(warehouse: Warehouse, before: dt.date, archive_dir: str | None
 
 
 def _verify(moving: DataFrame, archived: DataFrame) -> None:
-    identity = [*FACTS.key, row_hash(FACTS.names).alias("content")]
-    held = archived.select(identity).hint("merge")
-    if missing := moving.select(identity).join(held, [*FACTS.key, "content"], "anti").count():
+    line_day = ["line_id", F.to_date("timestamp_conveyor")]
+    if missing := missing_from(archived, moving, FACTS.names, line_day).count():
         raise ArchiveMismatch(f"{missing} facts are missing or different in the archive")
 
 
