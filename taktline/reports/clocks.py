@@ -9,8 +9,9 @@ from taktline.functions.clock import MINUTE, floor_time, plus_seconds, seconds_b
 from taktline.functions.columns import named
 from taktline.operators.lookup import Lookup
 from taktline.operators.ranking import medians
+from taktline.operators.spread import spread
 from taktline.plans.correlation import LINE, build_windows, place_in_windows
-from taktline.sources.logs import READINGS, REQUESTS, SCANS, Log, PlantEvents
+from taktline.sources.logs import ALL_LOGS, READINGS, REQUESTS, SCANS, Log, PlantEvents, stack_logs
 from taktline.workspace import materialize
 
 LATE_SECONDS = 5 * MINUTE
@@ -23,7 +24,15 @@ LAG_ACCURACY = 10_000
 def arrival_lags(events: PlantEvents) -> DataFrame:
     """Each distinct event with its ``lag``: whole seconds from when it happened to when it came."""
     lag = seconds_between("event_time", floor_time("logged_at")).alias("lag")
-    return events.stacked().select("source_table", "source_id", "line_id", lag).distinct()
+
+    def distinct(log: Log, rows: DataFrame) -> tuple[Log, DataFrame]:
+        # In this order a task meets few lines, and so has few summaries of them to keep.
+        event = ["line_id", log.id_column]
+        lags = log.events(rows).select(*event, lag)
+        return log, spread(lags, event, rows.count(), in_order=True).distinct()
+
+    lags = stack_logs(map(distinct, ALL_LOGS, events.logs()))
+    return lags.select("source_table", "source_id", "line_id", "lag")
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 from taktline.jobs.ingest import count_copies, profile_logs
 from taktline.operators import spread
 from taktline.reports import audits
+from taktline.reports.clocks import approx_arrival_lag
 from taktline.sources.logs import ALL_LOGS
-from tests.helpers import assert_same_rows, measured, stated
+from tests.helpers import assert_same_rows, measured, rows_of, stated
 from tests.plants import Plant, at
 
 ROWS_PER_TASK = 400
@@ -40,3 +41,12 @@ def test_copies_of_log_rows_are_counted_in_small_tasks(spark, logs):
         found = profile_logs(counted).toArrow()
     assert_same_rows(found, stated("ingest_source_logs", logs))
     assert cost["per_task"] <= ROWS_PER_TASK
+
+
+def test_arrival_lags_are_taken_in_small_tasks(spark, logs):
+    with measured(spark) as cost:
+        found = rows_of(approx_arrival_lag(spark, logs))
+    accepted = ["source_table", "line_id", "accepted_rows"]
+    expected = stated("ingest_source_logs", logs).select(accepted)
+    assert_same_rows((row[:3] for row in found), expected)
+    assert cost["per_task"] <= ROWS_PER_TASK
