@@ -10,7 +10,8 @@ from taktline.jobs.maintenance import compact_all, measure_tables
 from taktline.operators.lookup import Lookup
 from taktline.sinks.table import Table, TableSpec, by_date
 from taktline.sources.files import SchemaMismatch
-from tests.helpers import assert_same_rows, data_files, rows_of, table
+from taktline.workspace import find_paths, shared_folder
+from tests.helpers import assert_same_rows, data_files, measured, rows_of, table
 
 MONDAY, TUESDAY = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 NOTES = TableSpec(
@@ -176,3 +177,18 @@ def test_an_overwrite_names_its_folders_without_formatting_each_row(
     notes.replace(rows((MONDAY, "b", "second", 6)), [MONDAY, TUESDAY])
     assert "collect_set(struct(day, day#" in capsys.readouterr().out
     assert rows_of(notes.read()) == [(MONDAY, "b", "second", 6)]
+
+
+@pytest.mark.usefixtures("quiet_session")
+def test_an_overlapping_load_shuffles_few_stored_rows_and_leaves_no_copy(spark, tmp_path):
+    def load(size):
+        columns = "DATE '2024-01-01' AS day", "string(id) AS code", "'' AS author", "1 AS version"
+        return spark.range(0, size, 1, 1).selectExpr(*columns)
+
+    notes = Table(spark, str(tmp_path), NOTES)
+    notes.insert_new(load(20_000))
+    folders = find_paths(spark, shared_folder(spark), "output-*")
+    with measured(spark) as cost:
+        notes.insert_new(load(20_001))
+    assert notes.read().count() == 20_001 and cost["shuffled"] < 1000
+    assert find_paths(spark, shared_folder(spark), "output-*") == folders
